@@ -1,0 +1,188 @@
+"""A Parquet table whose writes appear all at once, which plain Parquet folders can't offer.
+
+Each write puts its rows into a new segment folder and then publishes a small commit file that
+lists the live segments. A job that stops half-way has published nothing, and a reader keeps the
+version it started with. An upsert writes only the changed rows; reads hide what they replace.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfmark.session import Limits
+from shelfmark.sources.filesystem import Location
+from shelfmark.sources.tables import no_rows
+
+# Set this column to true in an upserted row to remove the row's key.
+REMOVED = "_removed"
+VERSION = "_version"
+
+MAX_SEGMENTS = 32
+KEY_OVERHEAD_BYTES = 32
+
+
+class Batch(NamedTuple):
+    """Names a micro-batch, so that writing it a second time can be recognised."""
+
+    stream_id: str
+    number: int
+
+
+class Segment(NamedTuple):
+    name: str
+    n_rows: int
+    key_bytes: int
+    replaces: bool
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int = 0
+    schema: dict = field(default_factory=dict)
+    key: Sequence[str] = ()
+    segments: Sequence[Segment] = ()
+    properties: dict = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """The table in ``folder``, for one writer at a time.
+
+    ``key`` names the columns by which upserts replace rows; one key may own several rows.
+    ``arrange`` lays rows out for writing, and ``partition_by`` names the folder columns.
+    """
+
+    spark: SparkSession
+    folder: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    arrange: Callable[[DataFrame], DataFrame] | None = None
+
+    def exists(self) -> bool:
+        return self._commit_file(1).exists()
+
+    def latest(self) -> Commit:
+        """The newest commit, found by doubling and halving so that a long history isn't listed."""
+        version, step = 0, 1
+        while self._commit_file(version + step).exists():
+            version, step = version + step, step * 2
+        while step := step // 2:
+            version += step * self._commit_file(version + step).exists()
+        if version == 0:
+            return Commit()
+        saved = json.loads(self._commit_file(version).read_text())
+        return Commit(**{**saved, "segments": [Segment(*segment) for segment in saved["segments"]]})
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows as of ``commit``, by default the newest. Later writes don't affect them."""
+        commit = commit or self.latest()
+        if commit.version == 0:
+            raise FileNotFoundError(f"No table has been saved in {self.folder}.")
+        return self._newest_rows(commit, commit.segments).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def overwrite(self, rows: DataFrame, properties: dict | None = None) -> int:
+        """Replace all rows, the schema and the properties; return the number of rows."""
+        last = self.latest()
+        segment = self._write(rows, last, replaces=False)
+        self._publish(last, schema=_schema_of(rows), segments=[segment], properties=properties or {})
+        return segment.n_rows
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows with new keys, unless this ``batch`` has been written before."""
+        self._add(rows, batch, replaces=False)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all stored rows of each key in ``rows``, unless this ``batch`` has been written before."""
+        if not self.key:
+            raise ValueError("An upsert needs a table with a key.")
+        self._add(rows, batch, replaces=True)
+
+    def compact(self) -> None:
+        """Rewrite the table as one segment that holds nothing replaced or removed."""
+        self._fold(self.latest(), 0)
+
+    def n_stored_rows(self) -> int:
+        """The rows in the live segments, known without a scan; replaced ones count until they are compacted."""
+        return sum(segment.n_rows for segment in self.latest().segments)
+
+    def live_folders(self) -> list[str]:
+        """The segment folders of the newest version; a retention job may clear the others."""
+        return [self._segment_folder(segment.name) for segment in self.latest().segments]
+
+    def _add(self, rows: DataFrame, batch: Batch | None, replaces: bool) -> None:
+        last = self.latest()
+        if batch and last.last_batches.get(batch.stream_id, -1) >= batch.number:
+            return
+        schema = last.schema or _schema_of(rows)
+        if _column_types(schema) != _column_types(_schema_of(rows)):
+            raise ValueError(f"{self.folder} holds {_column_types(schema)}, not {_column_types(_schema_of(rows))}.")
+        segment = self._write(rows, last, replaces and bool(last.segments))
+        segments = [kept for kept in (*last.segments, segment) if kept.n_rows]
+        batches = {**last.last_batches, **dict([batch] if batch else [])}
+        commit = self._publish(last, schema=schema, segments=segments, last_batches=batches)
+        if len(segments) > MAX_SEGMENTS:
+            # Folding only segments that the later ones outweigh rewrites a row O(log n) times.
+            sizes = [kept.n_rows for kept in segments]
+            self._fold(commit, next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 1))
+
+    def _fold(self, last: Commit, start: int) -> None:
+        older, newer = last.segments[:start], last.segments[start:]
+        rows = self._newest_rows(last, newer)
+        if not older:
+            rows = rows.where(~F.col(REMOVED))
+        segment = self._write(rows, last, bool(older) and any(folded.replaces for folded in newer))
+        self._publish(last, segments=[*older, segment])
+
+    def _newest_rows(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
+        rows = self._scan(commit, segments)
+        if patches := [segment for segment in segments if segment.replaces]:
+            newest = self._scan(commit, patches).groupBy(*commit.key).agg(F.max(VERSION).alias("_newest"))
+            if sum(patch.key_bytes for patch in patches) <= Limits.of(self.spark).broadcast_bytes:
+                newest = F.broadcast(newest)
+            rows = rows.join(newest, list(commit.key), "left").where(F.col(VERSION) >= F.coalesce("_newest", F.lit(0)))
+        return rows.select(*_column_types(commit.schema), REMOVED)
+
+    def _scan(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(VERSION, "long").add(REMOVED, "boolean")
+        if not segments:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
+        return reader.parquet(*(self._segment_folder(segment.name) for segment in segments))
+
+    def _write(self, rows: DataFrame, last: Commit, replaces: bool) -> Segment:
+        name, written = f"{last.version + 1}-{uuid.uuid4().hex}", Observation()
+        removed = F.coalesce(REMOVED, F.lit(False)) if REMOVED in rows.columns else F.lit(False)
+        rows = rows.withColumns({VERSION: F.lit(last.version + 1).cast("long"), REMOVED: removed})
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + KEY_OVERHEAD_BYTES)
+        rows = self.arrange(rows) if self.arrange else rows
+        measured = rows.observe(written, F.count("*").alias("n_rows"), key_bytes.alias("key_bytes"))
+        measured.write.partitionBy(*self.partition_by).parquet(self._segment_folder(name))
+        return Segment(name, written.get["n_rows"], written.get["key_bytes"] or 0, replaces)
+
+    def _publish(self, last: Commit, **changes) -> Commit:
+        commit = replace(last, version=last.version + 1, key=self.key or last.key, **changes)
+        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+        return commit
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")
+
+    def _segment_folder(self, name: str) -> str:
+        return f"{self.folder}/data/_segment={name}"
+
+
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.drop(REMOVED).schema.jsonValue()
+
+
+def _column_types(schema: dict) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
