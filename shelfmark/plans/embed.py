@@ -74,7 +74,8 @@ def resume_embedding(
     cuts = F.percentile_approx("id", [i / n_slices for i in range(1, n_slices + 1)])
     n_missing, last_ids = missing.agg(F.count("*"), cuts).first()
     n_total = n_done + n_missing
-    for after, last in list(pairwise([None, *sorted(set(last_ids or []))]))[:stop_after]:
+    # With nothing missing there is one empty slice, so that the table exists afterwards.
+    for after, last in list(pairwise([None, *sorted(set(last_ids or [0]))]))[:stop_after]:
         in_slice = (F.col("id") <= last) & (F.lit(True) if after is None else F.col("id") > after)
         embedded = meter.watch(embed(missing.where(in_slice), "chunk", embedder, batch_size, with_calls=True))
         n_done += append_to_table(embedded.withColumn("run", F.lit(run)), embedding_table)

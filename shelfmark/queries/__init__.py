@@ -3,3 +3,25 @@
 Queries that save tables or an index do so in a new scratch folder below ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB's SQL, where SQL can state them.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules that return a DataFrame."""
+    modules = [import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("return") == "DataFrame"
+    }

@@ -9,10 +9,10 @@ from shelfmark.functions import prompts
 from shelfmark.functions.text import file_name, preview
 from shelfmark.models.hosted import HostedChat
 from shelfmark.operators.answers import answer
-from shelfmark.operators.retrieval import SEARCH_THRESHOLD, with_sources
+from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, with_sources
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
 from shelfmark.queries.indexing import learned_index
-from shelfmark.queries.search import exact_top_k, relevant_hits
+from shelfmark.queries.search import exact_top_k
 from shelfmark.session import checkpoint, scratch_database, scratch_folder
 from shelfmark.sources.tables import load, load_spread
 
@@ -54,7 +54,8 @@ def generate_answers_with_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def format_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's hits as the text that the search tool hands to a model."""
-    sourced = with_sources(load(spark, data_dir, "questions"), relevant_hits(spark, data_dir))
+    questions, chunks = load(spark, data_dir, "questions"), load(spark, data_dir, "embedded_chunks")
+    sourced = with_sources(questions, exact_search(questions, chunks, k=SEARCH_K, threshold=SEARCH_THRESHOLD))
     output = prompts.search_output(F.col("sources"), F.lit(SEARCH_THRESHOLD))
     return sourced.select("question_id", F.size("sources").alias("n_hits"), output.alias("output"))
 

@@ -42,15 +42,11 @@ def retrieve_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("question_id", "rank", "id", "path", "chunk", "score")
 
 
-def relevant_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits, with their chunk texts, that a search with the default settings gives each question."""
-    questions, chunks = load(spark, data_dir, "questions"), load(spark, data_dir, "embedded_chunks")
-    return exact_search(questions, chunks, k=SEARCH_K, threshold=SEARCH_THRESHOLD)
-
-
 def search_with_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those of each question's three best chunks that score at least 0.65."""
-    return relevant_hits(spark, data_dir).select("question_id", "rank", "id", "path", "score")
+    questions, chunks = load(spark, data_dir, "questions"), load(spark, data_dir, "embedded_chunks")
+    hits = exact_search(questions, chunks, k=SEARCH_K, threshold=SEARCH_THRESHOLD)
+    return hits.select("question_id", "rank", "id", "path", "score")
 
 
 def search_within_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ class VersionedTable:
     """The table in ``folder``, for one writer at a time.
 
     ``key`` names the columns by which upserts replace rows; one key may own several rows.
-    ``arrange`` lays rows out for writing, and ``partition_by`` names the folder columns.
+    ``arrange`` lays rows out for writing, and ``partition_by`` names the folder columns. Added
+    rows may lack columns, but only an overwrite can bring new ones.
     """
 
     spark: SparkSession
@@ -123,8 +124,10 @@ class VersionedTable:
         if batch and last.last_batches.get(batch.stream_id, -1) >= batch.number:
             return
         schema = last.schema or _schema_of(rows)
-        if _column_types(schema) != _column_types(_schema_of(rows)):
-            raise ValueError(f"{self.folder} holds {_column_types(schema)}, not {_column_types(_schema_of(rows))}.")
+        stored, offered = _column_types(schema), _column_types(_schema_of(rows))
+        if strange := offered.items() - stored.items():
+            raise ValueError(f"{self.folder} holds no column like {sorted(strange)}.")
+        rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in stored.items() if name not in offered})
         segment = self._write(rows, last, replaces and bool(last.segments))
         segments = [kept for kept in (*last.segments, segment) if kept.n_rows]
         batches = {**last.last_batches, **dict([batch] if batch else [])}

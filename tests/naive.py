@@ -64,7 +64,7 @@ def file_pages(content):
     """Pages of a text file, or of a PDF that has one operator per string and a flat page tree."""
     if not content.startswith(b"%PDF-"):
         try:
-            text = content.decode().removeprefix("﻿")
+            text = content.decode().removeprefix("\ufeff")
         except UnicodeDecodeError:
             return []
         return [page.strip(SPACE) for page in text.split("\f")] if content and "\0" not in text else []

@@ -46,6 +46,15 @@ def at(minutes):
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
+def call(arguments, name="search_documents", call_id="c1"):
+    return item(type="function_call", name=name, call_id=call_id, arguments=arguments)
+
+
+def change(change_id, path, minute, text=None, deleted=False):
+    stamp = {"change_id": change_id, "path": path, "modification_time": at(minute)}
+    return {**stamp, "deleted": deleted, "clean_markdown_text": text}
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
