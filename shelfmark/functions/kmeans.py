@@ -12,12 +12,12 @@ MAX_PASSES = 8
 SETTLED_SHARE = 0.02
 
 
-def spherical_kmeans(vectors: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return ``k`` centres of length 1 and each vector's centre; ``k`` is at most the vector count.
+def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return ``k`` centres of length 1 and each unit vector's centre; ``k`` is at most their number.
 
     The result depends on nothing but the arguments, so a retried task repeats it.
     """
-    units = unit_rows(vectors).astype(np.float32)
+    units = units.astype(np.float32)
     weighted = units * weights[:, None].astype(np.float32)
     has_direction = row_norms(units) > 0
     draws = np.random.default_rng(0).exponential(size=len(units)) / weights

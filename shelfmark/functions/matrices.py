@@ -1,4 +1,10 @@
-"""Arrow vector columns as NumPy matrices, for the arithmetic that tasks do in bulk."""
+"""Arrow vector columns as NumPy matrices, for the arithmetic that tasks do in bulk.
+
+A vector column is either an array of numbers or a packed unit vector: a bitmap of the non-zero
+entries, their float32 values as bytes, and the norm to divide them by. Spark copies bytes where it
+would convert an array entry by entry, and the zeros of sparse vectors take no room. Nothing is
+rounded, so packed vectors give true cosines and equal scores stay equal.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +14,69 @@ import pyarrow.compute as pc
 
 from shelfmark.functions.vectors import TINY_NORM
 
+PACKED = "struct<width:int,norm:double,present:binary,values:binary>"
+
+Vectors = pa.Array | pa.ChunkedArray
+
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One row per vector; all vectors must exist and have one width."""
+def to_matrix(vectors: Vectors) -> np.ndarray:
+    """One row per array; all arrays must exist and have one width."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """One vector per row of the matrix."""
+    """One array per row of the matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.StructArray:
+    """One packed unit vector per row of a float32 matrix; null for a row that isn't finite."""
+    present = matrix != 0
+    bitmaps = np.packbits(present, axis=1)
+    norms = row_norms(matrix.astype(np.float64))
+    fields = {
+        "width": np.full(len(matrix), matrix.shape[1], np.int32),
+        "norm": norms,
+        "present": _to_binary(bitmaps, np.full(len(matrix), bitmaps.shape[1])),
+        "values": _to_binary(matrix[present], np.count_nonzero(present, axis=1)),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~np.isfinite(norms)))
+
+
+def to_units(vectors: Vectors) -> np.ndarray:
+    """Arrays or packed vectors of one width as double-precision rows of length 1; zeros stay zeros."""
+    if not pa.types.is_struct(vectors.type):
+        return unit_rows(to_matrix(vectors))
+    if len(vectors) == 0:
+        return np.empty((0, 0))
+    widths, norms, bitmaps, values = vectors.flatten()
+    bits = _from_binary(bitmaps, np.uint8).reshape(len(vectors), -1)
+    present = np.unpackbits(bits, axis=1, count=widths[0].as_py()).view(bool)
+    n_values = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    units = np.zeros(present.shape)
+    units[present] = _from_binary(values, np.float32) / np.repeat(norms.to_numpy(), n_values)
+    return units
+
+
+def usable_rows(vectors: Vectors, width: int) -> np.ndarray:
+    """The positions of the vectors that have exactly ``width`` finite entries."""
+    if pa.types.is_struct(vectors.type):
+        return np.flatnonzero(pc.struct_field(vectors, "width").to_numpy(zero_copy_only=False) == width)
+    sized = np.flatnonzero(pc.list_value_length(vectors).to_numpy(zero_copy_only=False) == width)
+    return sized[np.isfinite(to_matrix(vectors.take(sized))).all(axis=1)]
+
+
+def scatter(values: pa.Array, positions: np.ndarray, length: int) -> pa.Array:
+    """An array with the values at the given ascending positions, and nulls elsewhere."""
+    if len(positions) == length:
+        return values
+    sources = np.full(length, -1)
+    sources[positions] = np.arange(len(positions))
+    return values.take(pa.array(sources, mask=sources < 0))
+
+
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     """The Euclidean length of each row."""
     return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
@@ -34,12 +90,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return units
 
 
-def usable_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The positions of the vectors that have exactly ``width`` finite entries."""
-    sized = np.flatnonzero(pc.list_value_length(vectors).to_numpy(zero_copy_only=False) == width)
-    return sized[np.isfinite(to_matrix(vectors.take(sized))).all(axis=1)]
-
-
 def positions_by_value(values: np.ndarray) -> dict:
     """Map each distinct value to the positions at which it occurs."""
     order = np.argsort(values, kind="stable")
@@ -53,3 +103,16 @@ def sum_by_group(matrix: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nd
     for group, rows in positions_by_value(groups).items():
         sums[group] = matrix[rows].sum(axis=0)
     return sums
+
+
+def _to_binary(items: np.ndarray, per_row: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(per_row) * items.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(per_row), [None, pa.py_buffer(offsets), pa.py_buffer(items)])
+
+
+def _from_binary(column: Vectors, item_type: type) -> np.ndarray:
+    """All rows' bytes end to end, read as numbers."""
+    whole = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_binary())
+    _, offsets, data = whole.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[whole.offset, whole.offset + len(whole)]]
+    return np.frombuffer(data[start:end], item_type)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.matrices import positions_by_value, to_matrix, unit_rows, usable_rows
+from shelfmark.functions.matrices import positions_by_value, to_units, usable_rows
 from shelfmark.functions.vectors import SCORE_SCALE
 
 # Queries are scored this many at a time, which bounds the score matrix.
@@ -35,7 +35,7 @@ class Candidates:
             rows = rows.take(usable)
         self.rows = rows
         self.ids = rows["id"].to_numpy()
-        self.units = unit_rows(to_matrix(rows["embedding"]))
+        self.units = to_units(rows["embedding"])
         self.by_list = positions_by_value(rows["list_id"].to_numpy()) if "list_id" in rows.schema.names else {}
 
     def under(self, folder: str) -> np.ndarray:
@@ -47,7 +47,8 @@ class Queries:
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
         self.rows = rows
-        self.units = unit_rows(to_matrix(rows["embedding"]))
+        self.units = to_units(rows["embedding"])
+        self.width = self.units.shape[1]
         self.k = rows["k"].to_numpy()
         self.floor = np.rint(np.clip(rows["threshold"].to_numpy(), -2, 2) * SCORE_SCALE)
         lists = rows["lists"] if "lists" in rows.schema.names else pa.nulls(len(rows), pa.list_(pa.int64()))
@@ -60,8 +61,9 @@ class Queries:
             self.by_folder.setdefault(folders[row], []).append(row)
 
     @classmethod
-    def in_blocks(cls, rows: pa.Table | pa.RecordBatch) -> Iterator[Queries]:
-        return (cls(rows.slice(start, QUERIES_PER_PRODUCT)) for start in range(0, len(rows), QUERIES_PER_PRODUCT))
+    def in_blocks(cls, rows: pa.Table | pa.RecordBatch) -> list[Queries]:
+        """At least one block, even for no rows."""
+        return [cls(rows.slice(start, QUERIES_PER_PRODUCT)) for start in range(0, len(rows) or 1, QUERIES_PER_PRODUCT)]
 
     def best_matches(self, candidates: Candidates) -> Matches:
         """Each query's best ``k`` candidates that reach its threshold: by row, best first, lower id first."""

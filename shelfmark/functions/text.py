@@ -42,7 +42,7 @@ def token_set(text: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """Cut at line feeds and after ``.``, ``!`` or ``?`` followed by white space; untrimmed."""
-    return F.split(text, r"(?U)\n|(?<=[.!?])\s")
+    return F.split(text, r"(?U)\s(?<=\n|[.!?]\s)")
 
 
 def preview(text: Column | str, length: int = PREVIEW_LENGTH) -> Column:

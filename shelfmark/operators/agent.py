@@ -24,7 +24,7 @@ from shelfmark.operators.generation import call_model
 from shelfmark.operators.requests import session_id
 from shelfmark.operators.tools import Tool, output_item, result_of, with_results
 from shelfmark.schemas import ITEM, SOURCES
-from shelfmark.session import checkpoint_measured
+from shelfmark.session import Limits, checkpoint_measured, spread
 
 MAX_STEPS = 10
 
@@ -38,7 +38,7 @@ class AgentModel:
     wherever one is wanted.
 
     A model that knows its next calls in advance offers ``foresee``, the array of up to that many.
-    They are run ahead in one job, which reads the index once instead of once per step.
+    While few histories are open they are run ahead, which reads the index once instead of once per step.
     """
 
     reply: Callable[[DataFrame], DataFrame]
@@ -104,9 +104,7 @@ class Agent:
         is_open, wants_tool, wants_model = action != "stop", action == "run_tool", action == "call_model"
         last, result, no_sources = history.last_item("messages"), F.col("result"), F.array().cast(SOURCES)
 
-        n_ahead = ceil(self.max_steps / 2) if self.model.foresee else 0
-        calls = F.when(wants_tool, F.array(last)).otherwise(F.array())
-        calls = F.when(is_open, F.concat(calls, self.model.foresee(n_ahead))) if n_ahead else calls
+        pending = F.when(wants_tool, F.array(last)).otherwise(F.array())
         known_result = F.when(wants_tool, result_of(last))
         after_tool = {
             "messages": _appended(output_item(last, result), result.isNotNull()),
@@ -114,16 +112,22 @@ class Agent:
         }
         after_model = _appended(F.col("reply"), F.col("wanted"))
 
+        def ask_model(state: DataFrame) -> DataFrame:
+            return self.model.reply(state.withColumn("wanted", wants_model)).withColumn("messages", after_model)
+
         state = requests.withColumn("messages", history.with_system_message("input")).drop("input")
-        state, stopped, n_open = state.withColumns({"n_given": F.size("messages"), "sources": no_sources}), [], None
-        while n_open != 0:
-            state = with_results(state, calls, self.tools)
-            for _ in range(n_ahead + 1):
-                state = state.withColumn("result", known_result).withColumns(after_tool).withColumn("wanted", wants_model)
-                state = self.model.reply(state).withColumn("messages", after_model)
+        state = ask_model(spread(state).withColumns({"n_given": F.size("messages"), "sources": no_sources}))
+        stopped, calls_left = [], ceil(self.max_steps / 2)
+        while True:
             state, seen = checkpoint_measured(state.drop("results", "result", "wanted", "reply"), n_open=F.count_if(is_open))
             stopped.append(state.where(~is_open))
-            state, n_open = state.where(is_open), seen["n_open"]
+            if seen["n_open"] == 0:
+                break
+            n_ahead = self._calls_ahead(state, seen["n_open"], calls_left)
+            calls = F.concat(pending, self.model.foresee(n_ahead)) if n_ahead else pending
+            state, calls_left = with_results(state.where(is_open), calls, self.tools), calls_left - 1 - n_ahead
+            for _ in range(1 + n_ahead):
+                state = ask_model(state.withColumn("result", known_result).withColumns(after_tool))
 
         ended = reduce(DataFrame.unionByName, stopped)
         ended = ended.withColumn("messages", _appended(history.assistant_message(STEP_LIMIT_REACHED), out_of_steps))
@@ -153,6 +157,11 @@ class Agent:
             "messages",
         )
 
+    def _calls_ahead(self, state: DataFrame, n_open: int, calls_left: int) -> int:
+        """Calls run ahead may prove needless, so there are only as many as one broadcast scan of the index serves."""
+        room = Limits.of(state.sparkSession).broadcast_vectors // n_open
+        return max(0, min(room, calls_left) - 1) if self.model.foresee else 0
+
 
 def as_events(responses: DataFrame) -> DataFrame:
     """One finished-item event per item of each response."""

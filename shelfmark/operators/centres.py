@@ -11,8 +11,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import sum_by_group, to_matrix, to_vectors, unit_rows
+from shelfmark.functions.matrices import sum_by_group, to_matrix, to_units, to_vectors
 from shelfmark.functions.vectors import SCORE_SCALE, WIDTH, inner_product, is_usable, norm, unit
+from shelfmark.operators.packing import pack_usable
 from shelfmark.operators.similarity import NearestFinder
 from shelfmark.session import Limits, checkpoint, checkpoint_measured
 
@@ -38,7 +39,7 @@ def refine_centres(chunks: DataFrame, centres: DataFrame, passes: int = 10, widt
     assignment, and ``likeness``, the cosine of the first and the final centre. A centre without
     vectors stays where it is.
     """
-    vectors = checkpoint(chunks.where(is_usable("embedding", width)).select("id", "embedding"))
+    vectors = checkpoint(pack_usable(chunks.select("id", "embedding"), width))
     start = centres.where(is_usable("centre", width)).select("list_id", unit("centre", "double").alias("centre"))
     current, counted = checkpoint_measured(start.withColumn("start", F.col("centre")), n=F.count("*"))
     for _ in range(passes + 1):
@@ -76,7 +77,7 @@ def _list_totals(vectors: DataFrame, centres: DataFrame, n_centres: int, width:
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if n_centres else ():
-            units = unit_rows(to_matrix(batch["embedding"]))
+            units = to_units(batch["embedding"])
             if shared is None:
                 chosen = batch["list_id"].to_numpy()
             else:

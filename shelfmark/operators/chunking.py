@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
 from shelfmark.functions.text import PAGE_MARKER, file_name, has_text, preview, strip
-from shelfmark.operators.numbering import with_running_total
+from shelfmark.operators.numbering import with_running_totals
 
 TEXT = "clean_markdown_text"
 
@@ -45,7 +45,7 @@ def numbered_chunks(documents: DataFrame, text: str = TEXT, splitter: Splitter =
     Sorting the documents before they are split keeps the sort's sampling pass from splitting them too.
     """
     chunks = chunk(documents.select("path", text).orderBy("path"), text, splitter)
-    return with_running_total(chunks, "id").select("id", "path", "chunk_no", "chunk")
+    return with_running_totals(chunks, "id").select("id", "path", "chunk_no", "chunk")
 
 
 def fixed_windows(rows: DataFrame, text: str = "text", size: int = 2000, overlap: int = 200) -> DataFrame:

@@ -9,6 +9,7 @@ The work is O(n log n), and a vector with millions of copies is one weighted poi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.kmeans import spherical_kmeans
-from shelfmark.functions.matrices import to_matrix, to_vectors
-from shelfmark.operators.numbering import with_running_total
+from shelfmark.functions.matrices import to_units, to_vectors
+from shelfmark.functions.vectors import WIDTH
+from shelfmark.operators.numbering import with_running_totals
 from shelfmark.operators.similarity import NearestFinder
 from shelfmark.session import Limits, checkpoint, checkpoint_measured, lookup_side
 
@@ -26,6 +28,9 @@ MAX_CHILDREN = 128
 POINTS_PER_CHILD_SEED = 64
 MEMBER_BYTES = 32
 
+# Cells come out uneven, so splitting may go this much deeper than even cells would need.
+SPARE_LEVELS = 3
+
 
 def fingerprint(vector: str = "embedding") -> Column:
     """A number that equal vectors share."""
@@ -46,7 +51,7 @@ class Lists:
         return vectors.withColumn("fingerprint", fingerprint()).join(self.members, "fingerprint").drop("fingerprint")
 
 
-def learn_lists(vectors: DataFrame, vectors_per_list: int) -> Lists:
+def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -> Lists:
     """Cluster the usable ``embedding`` column into ``max(1, n // vectors_per_list)`` lists, none for no rows."""
     if vectors_per_list < 1:
         raise ValueError("vectors_per_list must be at least 1.")
@@ -56,14 +61,13 @@ def learn_lists(vectors: DataFrame, vectors_per_list: int) -> Lists:
         ),
         n_points=F.count("*"),
         n_vectors=F.coalesce(F.sum("weight"), F.lit(0)),
-        width=F.coalesce(F.max(F.size("embedding")), F.lit(1)),
     )
     n_lists = max(min(1, seen["n_vectors"]), seen["n_vectors"] // vectors_per_list)
     n_filled = min(n_lists, seen["n_points"])
     centres, members = _cluster(points, seen["n_points"], n_filled)
 
     # Lists beyond the number of distinct vectors stay empty and point along the first axis.
-    axis = F.concat(F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), seen["width"] - 1)).cast("array<float>")
+    axis = F.concat(F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), width - 1)).cast("array<float>")
     if n_filled < n_lists:
         spare = vectors.sparkSession.range(n_filled, n_lists).toDF("list_id")
         centres = centres.unionByName(spare.withColumns({"centre": axis, "n_vectors": F.lit(0)}))
@@ -81,8 +85,8 @@ def _cluster(points: DataFrame, n_points: int, n_lists: int) -> tuple[DataFrame,
         return _cluster_cells(points.withColumns(shares))
 
     points = _split_into_cells(points, n_points, capacity)
-    cells = with_running_total(points.groupBy("cell").agg(F.count("*").alias("size")), "cells_before")
-    n_cells = cells.count()
+    cells, counted = checkpoint_measured(points.groupBy("cell").agg(F.count("*").alias("size")), n=F.count("*"))
+    n_cells = counted["n"]
     centres, members = _cluster_cells(points.join(_share_out(cells, n_cells, n_points, max(n_lists, n_cells)), "cell"))
     if n_cells <= n_lists:
         return centres, members
@@ -95,21 +99,21 @@ def _cluster(points: DataFrame, n_points: int, n_lists: int) -> tuple[DataFrame,
 
 def _share_out(cells: DataFrame, n_cells: int, n_points: int, n_lists: int) -> DataFrame:
     """Give each cell a run of list ids: one, and of the rest a share by its size. They add up exactly."""
-    cells = with_running_total(cells, "extra_before", F.col("size") - 1)
+    cells = with_running_totals(cells, "cells_before", extra_before=F.col("size") - 1)
 
     def extra_lists(extra_points: str) -> Column:
         return F.expr(f"cast({extra_points} AS decimal(19)) * {n_lists - n_cells} div {max(1, n_points - n_cells)}")
 
+    first_list = F.col("cells_before") + extra_lists("extra_before")
     share = 1 + extra_lists("extra_before + size - 1") - extra_lists("extra_before")
-    shares = with_running_total(cells.select("cell", share.alias("n_lists")), "first_list", F.col("n_lists"))
-    return lookup_side(shares)
+    return lookup_side(cells.select("cell", first_list.alias("first_list"), share.alias("n_lists")))
 
 
 def _cluster_cells(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     def cluster(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("point")
         k, weights = cell["n_lists"][0].as_py(), cell["weight"].to_numpy()
-        centres, groups = spherical_kmeans(to_matrix(cell["embedding"]), weights, k)
+        centres, groups = spherical_kmeans(to_units(cell["embedding"]), weights, k)
         order = np.argsort(groups, kind="stable")
         starts = np.searchsorted(groups[order], np.arange(k + 1)).astype(np.int32)
         return pa.table(
@@ -128,25 +132,21 @@ def _cluster_cells(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _split_into_cells(points: DataFrame, n_points: int, capacity: int) -> DataFrame:
     """Add ``cell``, so that similar points share one and none is much above ``capacity``."""
-    n_wanted = ceil(3 * n_points / capacity)
-    depth = ceil(log(n_wanted, MAX_CHILDREN))
-    n_children = ceil(n_wanted ** (1 / depth))
-    points = points.withColumn("cell", F.lit(0).cast("bigint"))
-    for level in range(depth):
-        sized = points.withColumn("size", F.lit(n_points)) if level == 0 else _with_cell_size(points)
-        seeds, counted = checkpoint_measured(
-            _child_centres(sized, n_points / n_children ** (level + 1), level), n=F.count("*")
-        )
-        moved = NearestFinder(seeds, counted["n"]).attach(points, "point", lists=F.array("cell"))
-        points = checkpoint(moved.withColumn("cell", F.col("nearest")[0]["id"]).drop("nearest"))
-
-    # Points that are too alike to be told apart are dealt out by hash.
-    part = F.pmod("point", F.ceil(F.col("size") / capacity))
-    return _with_cell_size(points).withColumn("cell", F.xxhash64("cell", part)).drop("size")
-
-
-def _with_cell_size(points: DataFrame) -> DataFrame:
-    return points.join(lookup_side(points.groupBy("cell").agg(F.count("*").alias("size"))), "cell")
+    oversized, settled = points.withColumns({"cell": F.lit(1).cast("bigint"), "size": F.lit(n_points)}), []
+    for level in range(ceil(log(n_points / capacity, MAX_CHILDREN)) + SPARE_LEVELS):
+        seeds, counted = checkpoint_measured(_child_centres(oversized, capacity / 3, level), n=F.count("*"))
+        moved = NearestFinder(seeds, counted["n"]).attach(oversized.drop("size"), "point", lists=F.array("cell"))
+        moved = checkpoint(moved.withColumn("cell", F.col("nearest")[0]["id"]).drop("nearest"))
+        sizes = lookup_side(moved.groupBy("cell").agg(F.count("*").alias("size")))
+        sized = moved.join(sizes, "cell")
+        settled.append(sized.where(F.col("size") <= capacity))
+        oversized = sized.where(F.col("size") > capacity)
+        if sizes.where(F.col("size") > capacity).isEmpty():
+            break
+    else:
+        # What is left is too alike to be told apart, and is dealt out by hash.
+        settled.append(oversized.withColumn("cell", F.xxhash64("cell", F.pmod("point", F.ceil(F.col("size") / capacity)))))
+    return reduce(DataFrame.unionByName, settled).drop("size")
 
 
 def _child_centres(points: DataFrame, child_size: float, level: int) -> DataFrame:
@@ -158,7 +158,7 @@ def _child_centres(points: DataFrame, child_size: float, level: int) -> DataFram
     def place(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("point")
         parent, k = cell["cell"][0].as_py(), min(len(cell), cell["n_children"][0].as_py())
-        centres, _ = spherical_kmeans(to_matrix(cell["embedding"]), np.ones(len(cell)), k)
+        centres, _ = spherical_kmeans(to_units(cell["embedding"]), np.ones(len(cell)), k)
         ids = parent * MAX_CHILDREN + np.arange(k)
         return pa.table({"id": ids, "list_id": np.full(k, parent), "embedding": to_vectors(centres)})
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import to_vectors, unit_rows
+from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors, unit_rows
 from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm
 from shelfmark.models.hashing import Embedder, HashingEmbedder
 from shelfmark.operators.generation import within_concurrency
@@ -19,6 +20,14 @@ from shelfmark.operators.generation import within_concurrency
 DOCUMENT_BATCH_SIZE = 15
 PAGE_BATCH_SIZE = 50
 
+# The forms in which vectors can be had: as the model gave them, as doubles of length 1, or packed for search.
+Form = Literal["raw", "unit", "packed"]
+FORMS = {
+    "raw": ("array<float>", to_vectors),
+    "unit": ("array<double>", lambda matrix: to_vectors(unit_rows(matrix))),
+    "packed": (PACKED, to_packed),
+}
+
 BROKEN_VECTORS = ("missing", "wrong_width", "not_finite")
 
 
@@ -27,38 +36,34 @@ def embed(
     text: Column | str = "chunk",
     embedder: Embedder | None = None,
     batch_size: int = DOCUMENT_BATCH_SIZE,
-    normalize: bool = False,
+    form: Form = "raw",
     with_calls: bool = False,
 ) -> DataFrame:
     """Set ``embedding`` to the vector of each row's text; a null text isn't sent and gets null.
 
     Every task calls the embedder, by default the built-in one, with at most ``batch_size`` texts.
-    Vectors are float32, or with ``normalize`` doubles of length 1. ``with_calls`` adds the
-    ``batch_id`` and ``batch_size`` of the call that carried the row.
+    ``with_calls`` adds the ``batch_id`` and ``batch_size`` of the call that carried the row.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1.")
     model = embedder or HashingEmbedder()
-    element = np.float64 if normalize else np.float32
+    column_type, to_column = FORMS[form]
 
-    @F.arrow_udf(f"struct<embedding:array<{'double' if normalize else 'float'}>,batch_id:string,batch_size:int>")
+    @F.arrow_udf(f"struct<embedding:{column_type},batch_id:string,batch_size:int>")
     def embedded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         widths: set[int] = set()
         for batch in batches:
             texts = batch.drop_null().to_pylist()
             calls = [texts[start : start + batch_size] for start in range(0, len(texts), batch_size)]
-            replies = [_checked(model(call), len(call), widths, element) for call in calls]
-            matrix = np.concatenate(replies) if replies else np.empty((0, 0), element)
+            replies = [_checked(model(call), len(call), widths) for call in calls]
             sizes = np.array([len(call) for call in calls], np.int32)
             columns = [
-                to_vectors(unit_rows(matrix) if normalize else matrix),
+                to_column(np.concatenate(replies) if replies else np.empty((0, 0), np.float32)),
                 pa.array([uuid.uuid4().hex for _ in calls], pa.string()).take(np.repeat(np.arange(len(calls)), sizes)),
                 pa.array(np.repeat(sizes, sizes)),
             ]
-            if batch.null_count:
-                sent = batch.is_valid().to_numpy(zero_copy_only=False)
-                columns = [column.take(pa.array(np.cumsum(sent) - 1, mask=~sent)) for column in columns]
-            yield pa.StructArray.from_arrays(columns, ["embedding", "batch_id", "batch_size"])
+            sent = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
+            yield scatter(pa.StructArray.from_arrays(columns, ["embedding", "batch_id", "batch_size"]), sent, len(batch))
 
     # Marked non-deterministic so that the optimizer never copies a paid call into a filter.
     called = within_concurrency(rows, model).withColumn("_reply", embedded.asNondeterministic()(text))
@@ -66,13 +71,13 @@ def embed(
     return called.withColumns({name: F.col("_reply")[name] for name in kept}).drop("_reply")
 
 
-def _checked(vectors, n_texts: int, widths: set[int], element: type) -> np.ndarray:
+def _checked(vectors, n_texts: int, widths: set[int]) -> np.ndarray:
     if len(vectors) != n_texts:
         raise ValueError(f"The embedder returned {len(vectors)} vectors for {n_texts} texts.")
     widths.update(map(len, vectors))
     if len(widths) > 1:
         raise ValueError(f"The embedder returned vectors of uneven widths: {sorted(widths)}.")
-    return np.asarray(vectors, element)
+    return np.asarray(vectors, np.float32)
 
 
 def with_unit_vectors(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """A clustered cosine index: chunks grouped into lists, and centres that lead a query to its lists.
 
-An entry keeps its unit vector in two factors, the model's float32 ``embedding`` and its ``norm``.
-That is half the bytes of a double-precision vector and, unlike a rounded float32 one, still gives
-true cosines, so equal scores stay equal. Loaded entries offer the product as ``unit``.
+An entry has its chunk's id, path and text, and its unit vector packed in ``embedding``. Loaded
+entries also offer that vector as the plain array ``unit``.
 
 Centres too many to broadcast are themselves clustered, level upon level, until the top one is
 small. A query descends that tree and keeps its best few nodes at each level.
@@ -19,12 +18,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_usable, norm
+from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.operators.centres import with_best_list
 from shelfmark.operators.clustering import learn_lists
+from shelfmark.operators.packing import pack_usable, unit_array
 from shelfmark.operators.similarity import NearestFinder, in_lists, nearest
 from shelfmark.schemas import TABLES
-from shelfmark.session import Limits, checkpoint_measured
+from shelfmark.session import Limits, checkpoint, checkpoint_measured
 from shelfmark.sources.tables import no_rows
 from shelfmark.sources.versioned import Batch, VersionedTable
 
@@ -78,9 +78,9 @@ class VectorIndex:
     @classmethod
     def learn(cls, chunks: DataFrame, vectors_per_list: int = 10, width: int = WIDTH) -> VectorIndex:
         """Index the chunks with a usable ``embedding`` in lists learned from them."""
-        usable = chunks.where(is_usable("embedding", width))
-        lists = learn_lists(usable, vectors_per_list)
-        nodes, sizes = _centre_tree(lists.centres, lists.n_lists)
+        usable = checkpoint(pack_usable(chunks.drop("unit"), width))
+        lists = learn_lists(usable, vectors_per_list, width)
+        nodes, sizes = _centre_tree(lists.centres, lists.n_lists, width)
         n_files = max(chunks.sparkSession.sparkContext.defaultParallelism, lists.n_vectors / VECTORS_PER_FILE)
         layout = Layout(width, sizes, vectors_per_list, max(1, ceil(lists.n_lists / n_files)))
         return cls(nodes, lists.assign(usable), layout)
@@ -93,9 +93,9 @@ class VectorIndex:
         usable, counted = checkpoint_measured(
             centres.where(is_usable("centre", width)).select("list_id", "centre"), n=F.count("*")
         )
-        nodes, sizes = _centre_tree(usable.withColumn("n_vectors", F.lit(None).cast("bigint")), counted["n"])
+        nodes, sizes = _centre_tree(usable.withColumn("n_vectors", F.lit(None).cast("bigint")), counted["n"], width)
         empty = cls(nodes, chunks.limit(0), Layout(width, sizes, VECTORS_PER_FILE, 1))
-        entries = empty.assign(chunks.where(is_usable("embedding", width)), "id")
+        entries = empty.assign(chunks, "id")
         return cls(nodes, entries.where(F.col("list_id").isNotNull()), empty.layout)
 
     @classmethod
@@ -107,7 +107,7 @@ class VectorIndex:
         layout = Layout(**commit.properties["layout"])
         entries = _entry_table(spark, folder, layout).read(commit)
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/{commit.properties['centres']}")
-        return cls(nodes, entries.withColumn("unit", divide_by_norm("embedding", F.col("norm"))), layout, folder)
+        return cls(nodes, entries.withColumn("unit", unit_array()), layout, folder)
 
     def save(self, folder: str) -> VectorIndex:
         """Replace the index in ``folder``, centres and entries in one step, and open it."""
@@ -145,12 +145,12 @@ class VectorIndex:
         return self.entries.where(self._in_lists(list_ids))
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the ``list_id`` and ``score`` of the nearest centre to rows with a usable embedding."""
+        """The rows with a usable embedding, with the ``list_id`` and ``score`` of their nearest centre."""
         return with_best_list(self.route(rows, key, 1))
 
     def route(self, rows: DataFrame, key: str, n_probes: Column | int) -> DataFrame:
-        """Add ``nearest``: each row's best lists as ``(id, score)``. Lists built empty are passed over."""
-        within = None
+        """The rows with a usable embedding, with their ``nearest`` lists. Lists built empty are passed over."""
+        rows, within = pack_usable(rows, self.layout.width), None
         for level, finder in reversed(list(enumerate(self._finders))):
             beam = F.greatest(F.lit(n_probes), F.lit(DEFAULT_PROBES)) if level else n_probes
             rows, within = finder.attach(rows, key, beam, within), F.col("nearest.id")
@@ -163,13 +163,13 @@ class VectorIndex:
         an unusable embedding get no hits. With ``fill`` a query probes at least ``k`` lists, so
         short lists can't leave it with fewer than ``k`` candidates.
         """
-        queries = queries.where(is_usable("embedding", self.layout.width))
+        queries = pack_usable(queries, self.layout.width)
         if n_probes is not None and n_probes < self.n_lists:
             routed = F.col("k") <= MAX_ROUTED_K if fill else F.lit(True)
             probes = F.when(routed & F.lit(fill), F.greatest("k", F.lit(n_probes))).otherwise(n_probes)
             queries = self.route(queries, "query_id", probes).withColumn("lists", F.when(routed, F.col("nearest.id")))
         per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
-        entries = self.entries.drop("score", "norm", "unit")
+        entries = self.entries.drop("score", "unit")
         return nearest(queries, entries, max(1, per_block), self._in_lists).drop("shelf")
 
     @cached_property
@@ -189,21 +189,21 @@ class VectorIndex:
         shelf = F.pmod(self.layout.file_group(), F.lit(MAX_SHELVES)).cast("int")
         unset = {"score": F.lit(None).cast("double"), "stale": F.lit(False)}
         filled = entries.withColumns({name: value for name, value in unset.items() if name not in entries.columns})
-        return filled.drop("unit").withColumns({"norm": norm("embedding"), "shelf": shelf})
+        return filled.drop("unit").withColumn("shelf", shelf)
 
 
 def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
     return VersionedTable(spark, folder, key=["id"], partition_by=["shelf"], arrange=layout.arrange)
 
 
-def _centre_tree(centres: DataFrame, n_lists: int) -> tuple[DataFrame, list[int]]:
+def _centre_tree(centres: DataFrame, n_lists: int, width: int) -> tuple[DataFrame, list[int]]:
     """Stack levels of parents on the centres until the top level can be broadcast."""
     limit = Limits.of(centres.sparkSession).broadcast_vectors
     levels, sizes = [], [n_lists]
     while sizes[-1] > max(1, limit):
         children = centres.withColumnsRenamed({"list_id": "child_id", "centre": "embedding"})
         unused = F.col("n_vectors").eqNullSafe(0)
-        parents = learn_lists(children.where(~unused), NODES_PER_PARENT)
+        parents = learn_lists(children.where(~unused), NODES_PER_PARENT, width)
         linked = parents.assign(children.where(~unused)).unionByName(children.where(unused), allowMissingColumns=True)
         levels.append(linked.select("child_id", "list_id", "embedding", "n_vectors"))
         centres = parents.centres

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.vectors import is_usable
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.retrieval import ANSWER_K, index_search
 
@@ -20,8 +19,8 @@ def list_stats(index: VectorIndex, searches: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score"),
         F.min("score").alias("min_score"),
     )
-    usable = searches.where(is_usable("embedding", index.layout.width)).select("search_id", "embedding")
-    traffic = index.assign(usable, "search_id").groupBy("list_id").agg(F.countDistinct("search_id").alias("n_searches"))
+    routed = index.assign(searches.select("search_id", "embedding"), "search_id")
+    traffic = routed.groupBy("list_id").agg(F.countDistinct("search_id").alias("n_searches"))
     lists = index.centres.select("list_id").join(members, "list_id", "left").join(traffic, "list_id", "left")
     return lists.fillna(0, ["n_vectors", "n_paths", "n_searches"])
 
@@ -58,11 +57,10 @@ def recall_by_probes(index: VectorIndex, questions: DataFrame, probe_counts: Seq
 
     Lists are ranked once per question. Every setting is a prefix of that ranking, so no search is repeated.
     """
-    usable = questions.where(is_usable("embedding", index.layout.width)).select("question_id", "embedding")
-    probes = index.route(usable, "question_id", max(probe_counts)).select(
+    probes = index.route(questions, "question_id", max(probe_counts)).select(
         "question_id", F.posexplode("nearest.id").alias("place", "list_id")
     )
-    exact = index_search(usable, index, k=k, n_probes=None).join(probes, ["question_id", "list_id"], "left")
+    exact = index_search(questions, index, k=k, n_probes=None).join(probes, ["question_id", "list_id"], "left")
     found = exact.groupBy("place").agg(F.count("*").alias("n_hits"), F.lit(0).alias("n_compared"))
     costs = probes.join(index.entries.groupBy("list_id").count(), "list_id").groupBy("place").agg(F.lit(0), F.sum("count"))
     by_place = found.union(costs).union(questions.sparkSession.sql("SELECT 0, 0L, 0L"))

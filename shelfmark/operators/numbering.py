@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from shelfmark.session import checkpoint
 
+# The low bits of a monotonically increasing id, which count the rows of its partition.
+ROW_BITS = (1 << 33) - 1
 
-def with_running_total(rows: DataFrame, name: str, weight: Column | None = None) -> DataFrame:
-    """Add ``name``: the weight of all earlier rows in the present order, or their count.
 
-    The order is frozen by a checkpoint, so that a retried task sees the same rows. Only one
-    total per partition is collected.
+def with_running_totals(rows: DataFrame, number: str, **weights: Column) -> DataFrame:
+    """Add ``number``, the count of earlier rows in the present order, and their sum of each named weight.
+
+    The order is frozen by a checkpoint, so that a retried task sees the same rows. Only one row
+    of totals per partition is collected.
     """
     placed = checkpoint(rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-    totals = dict(placed.groupBy("_part").agg(F.count("*") if weight is None else F.sum(weight)).collect())
-    starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
-    before_part = F.expr(f"array({','.join(f'{start}L' for start in starts)})")[F.col("_part")]
-    if weight is None:
-        # The low 33 bits of a monotonically increasing id count the rows of its partition.
-        within_part = F.col("_place").bitwiseAND((1 << 33) - 1)
-    else:
-        within_part = F.sum(weight).over(Window.partitionBy("_part").orderBy("_place")) - weight
-    return placed.withColumn(name, before_part + within_part).drop("_part", "_place")
+    sums = (F.sum(weight).alias(name) for name, weight in weights.items())
+    totals = {row["_part"]: row for row in placed.groupBy("_part").agg(F.count("*").alias(number), *sums).collect()}
+
+    def before_part(name: str) -> Column:
+        per_part = (totals[part][name] if part in totals else 0 for part in range(max(totals, default=0)))
+        return F.expr(f"array({','.join(f'{start}L' for start in accumulate(per_part, initial=0))})[_part]")
+
+    in_part = Window.partitionBy("_part").orderBy("_place")
+    added = {name: before_part(name) + F.sum(weight).over(in_part) - weight for name, weight in weights.items()}
+    added[number] = before_part(number) + F.col("_place").bitwiseAND(ROW_BITS)
+    return placed.withColumns(added).drop("_part", "_place")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
-from shelfmark.functions.vectors import WIDTH, is_finite, is_usable
+from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.models.hashing import Embedder
 from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
@@ -67,8 +67,8 @@ def text_search(
     if not isinstance(questions, DataFrame):
         questions = chunks.sparkSession.createDataFrame(list(enumerate(questions)), f"{key} bigint, question string")
     asked = questions.where(F.size(tokens("question")) > 0).select(key, "question")
-    vectors = embed(asked, "question", embedder, batch_size).where(is_finite("embedding"))
-    hits = nearest(_queries(vectors, key, k), embed(chunks.drop("embedding"), "chunk", embedder, batch_size))
+    vectors = embed(asked, "question", embedder, batch_size, "packed").where(F.isnotnull("embedding"))
+    hits = nearest(_queries(vectors, key, k), embed(chunks.drop("embedding"), "chunk", embedder, batch_size, "packed"))
     return hits.withColumnRenamed("query_id", key)
 
 

@@ -7,7 +7,7 @@ Otherwise both are cut into tiles of bounded size, however uneven the lists are.
 Queries have ``query_id`` and ``embedding``, and optionally ``k``, ``threshold`` and one
 restriction: ``lists`` (the ``list_id`` values to search) or ``folder`` (a prefix of ``path``).
 A null restriction allows all. Query vectors must be finite and of one width. Candidates have a
-unique ``id`` and ``embedding``.
+unique ``id`` and ``embedding``. Vectors on either side may be arrays or packed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import to_matrix, unit_rows, usable_rows
+from shelfmark.functions.matrices import scatter, to_units, usable_rows
 from shelfmark.functions.ranking import Candidates, Queries, match_lists
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
@@ -60,7 +60,6 @@ def nearest(
         n_listed=F.count("lists"),
         n_foldered=F.count("folder"),
         n_hits=F.sum("k"),
-        width=F.coalesce(F.max(F.size("embedding")), F.lit(0)),
         extra_bytes=F.sum(F.coalesce(F.array_size("lists") * LIST_ID_BYTES, F.octet_length("folder"), F.lit(0))),
     )
     fits = asked["n"] <= limits.broadcast_vectors and (asked["extra_bytes"] or 0) <= limits.broadcast_bytes
@@ -75,14 +74,14 @@ def nearest(
     vectors = candidates.select("id", "embedding", *restricted_by)
     schema = f"query_id {dict(queries.dtypes)['query_id']}, k int, id bigint, score double"
     if fits:
-        matches = _scan(block, vectors, asked["width"], schema)
+        matches = _scan(block, vectors, schema)
     else:
         tilings = []
         if asked["n_listed"]:
             tilings.append(_tiles_by_list(queries, vectors, lists_per_block, limits.task_vectors))
         if n_unlisted := asked["n"] - asked["n_listed"]:
             tilings.append(_tiles_over_all(queries, n_unlisted, vectors, limits.task_vectors))
-        matches = reduce(DataFrame.unionByName, (_match_tiles(*tiling, asked["width"], schema) for tiling in tilings))
+        matches = reduce(DataFrame.unionByName, (_match_tiles(*tiling, schema) for tiling in tilings))
 
     order = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
     hits = matches.withColumn("rank", F.row_number().over(order)).where("rank <= k")
@@ -137,9 +136,8 @@ def cosine_udf(width: int):
     @F.arrow_udf("double")
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
         rows = np.intersect1d(usable_rows(left, width), usable_rows(right, width))
-        scores = np.full(len(left), np.nan)
-        scores[rows] = np.einsum("ij,ij->i", *(unit_rows(to_matrix(side.take(rows))) for side in (left, right)))
-        return pa.array(scores, mask=np.isnan(scores))
+        scores = np.einsum("ij,ij->i", to_units(left.take(rows)), to_units(right.take(rows)))
+        return scatter(pa.array(scores), rows, len(left))
 
     return cosine
 
@@ -163,22 +161,23 @@ def _with_defaults(queries: DataFrame) -> DataFrame:
     return queries.withColumns({name: value for name, value in _defaults().items() if name not in queries.columns})
 
 
-def _match_rows(queries: Queries, candidates: Candidates) -> pa.Table:
-    rows, ids, scores = queries.best_matches(candidates)
-    return pa.table({"query_id": queries.rows["query_id"].take(rows), "k": queries.k[rows], "id": ids, "score": scores})
+def _match_blocks(blocks: list[Queries], vectors: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
+    candidates = Candidates(vectors, blocks[0].width)
+    for block in blocks:
+        rows, ids, scores = block.best_matches(candidates)
+        yield pa.table({"query_id": block.rows["query_id"].take(rows), "k": block.k[rows], "id": ids, "score": scores})
 
 
-def _scan(queries: pa.Table, vectors: DataFrame, width: int, schema: str) -> DataFrame:
+def _scan(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:
     """Match broadcast queries against each batch of candidates where it lies."""
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = None
         for batch in batches:
-            blocks = blocks or list(Queries.in_blocks(shared.value))
-            candidates = Candidates(batch, width)
-            for block in blocks:
-                yield from _match_rows(block, candidates).to_batches()
+            blocks = blocks or Queries.in_blocks(shared.value)
+            for matches in _match_blocks(blocks, batch):
+                yield from matches.to_batches()
 
     return vectors.mapInArrow(match, schema)
 
@@ -208,7 +207,7 @@ def _tiles_by_list(queries: DataFrame, vectors: DataFrame, per_block: int, side:
     return queries.join(grids, "block"), vectors.join(grids, "block")
 
 
-def _match_tiles(queries: DataFrame, vectors: DataFrame, width: int, schema: str) -> DataFrame:
+def _match_tiles(queries: DataFrame, vectors: DataFrame, schema: str) -> DataFrame:
     """Send each query along one row of its grid and each candidate down one column: they meet once."""
 
     def lay_out(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
@@ -217,9 +216,7 @@ def _match_tiles(queries: DataFrame, vectors: DataFrame, width: int, schema: str
         return copied.drop("n_rows", "n_columns")
 
     def match(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
-        candidates = Candidates(tile_vectors, width)
-        blocks = list(Queries.in_blocks(tile_queries)) or [Queries(tile_queries)]
-        return pa.concat_tables(_match_rows(block, candidates) for block in blocks)
+        return pa.concat_tables(_match_blocks(Queries.in_blocks(tile_queries), tile_vectors))
 
     tile = ("block", "row", "column")
     by_query = lay_out(queries, "query_id", "row", "column").groupBy(*tile)

@@ -76,7 +76,7 @@ def search_tool(index: VectorIndex, embedder: Embedder | None = None, n_probes:
     """Document search over an index whose chunks were embedded by ``embedder``."""
 
     def run(calls: DataFrame) -> DataFrame:
-        queries = embed(calls.select("call_key", "query", "k", "threshold"), "query", embedder)
+        queries = embed(calls.select("call_key", "query", "k", "threshold"), "query", embedder, form="packed")
         hits = index_search(queries, index, "call_key", F.col("k"), F.col("threshold"), n_probes)
         return with_sources(calls, hits, "call_key").withColumn("output", search_output(F.col("sources"), F.col("threshold")))
 

@@ -16,11 +16,11 @@ from shelfmark.operators.agent import MAX_STEPS, Agent, AgentModel, keyword_mode
 from shelfmark.operators.answers import answer
 from shelfmark.operators.embedding import PAGE_BATCH_SIZE, embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
-from shelfmark.operators.numbering import with_running_total
+from shelfmark.operators.numbering import with_running_totals
 from shelfmark.operators.requests import distinct_requests
 from shelfmark.operators.retrieval import ANSWER_K, index_search, text_search, with_sources
 from shelfmark.operators.tools import Tool, output_item, result_of, search_tool, with_results
-from shelfmark.session import checkpoint, checkpoint_measured
+from shelfmark.session import checkpoint, checkpoint_measured, spread
 from shelfmark.sources.files import read_files
 from shelfmark.sources.tables import as_frame, overwrite_table
 
@@ -51,7 +51,7 @@ def answer_from_index(
     if seen["widest"] and not seen["any_fits"]:
         raise ValueError(f"The questions' vectors are {seen['widest']} wide, but the index's are {index.layout.width}.")
     sourced = with_sources(asked.drop("embedding"), index_search(asked, index, key, k, n_probes=n_probes), key)
-    overwrite_table(answer(sourced, chat).select(key, "question", "answer", "sources", "answered_by"), answer_table)
+    overwrite_table(answer(spread(sourced), chat).select(key, "question", "answer", "sources", "answered_by"), answer_table)
     return spark.table(answer_table)
 
 
@@ -68,7 +68,7 @@ def answer_from_pages(
     pages = checkpoint(landing.file_pages(landing.parse_pdfs(read_files(spark, source))))
     # Numbering the chunks in reading order makes that order decide between equal scores.
     chunks = chunking.chunk_each_page(pages.orderBy("path", "page_num")).select("path", F.col("id").alias("label"), "chunk")
-    hits = text_search(asked, with_running_total(chunks, "id"), k=k, embedder=embedder, batch_size=PAGE_BATCH_SIZE)
+    hits = text_search(asked, with_running_totals(chunks, "id"), k=k, embedder=embedder, batch_size=PAGE_BATCH_SIZE)
     sourced = with_sources(asked, hits.withColumn("id", F.col("label")), fields=("path", "id", "chunk"))
     return answer(sourced, chat, plain_prompt).select("question_id", "question", "answer", "sources")
 

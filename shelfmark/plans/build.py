@@ -147,7 +147,7 @@ def build_page_table(
     pdfs, counted = checkpoint_measured(landing.parse_pdfs(read_files(spark, source)), n_pages=F.sum(F.size("pages")))
     n_set_aside = overwrite_table(landing.unreadable_files(pdfs), quarantine_table)
     chunks = chunking.chunk_each_page(landing.file_pages(pdfs), recipe.splitter).withColumnRenamed("chunk", "text")
-    embedded = embed_table(spark, chunks, table, recipe.embedder, recipe.batch_size, "text", normalize=True)
+    embedded = embed_table(spark, chunks, table, recipe.embedder, recipe.batch_size, "text", form="unit")
     return _logged(PageTableReport(counted["n_pages"] or 0, embedded.n_done, embedded.width, n_set_aside))
 
 

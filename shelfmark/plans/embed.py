@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.latent import DEFAULT_WIDTH, LatentEmbedder
-from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, embed
+from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, Form, embed
 from shelfmark.operators.quality import RELEVANT_GRADE, score_pairs
 from shelfmark.operators.scoring import area_under_curve
 from shelfmark.sources.tables import append_to_table, as_frame, overwrite_table
@@ -38,12 +38,12 @@ def embed_table(
     embedder: Embedder | None = None,
     batch_size: int = DOCUMENT_BATCH_SIZE,
     text: str = "chunk",
-    normalize: bool = False,
+    form: Form = "raw",
     with_calls: bool = False,
 ) -> EmbeddingReport:
     """Overwrite ``embedding_table`` with the chunks and their vectors; the options are those of ``embed``."""
     started, meter = time.monotonic(), _Meter()
-    embedded = meter.watch(embed(as_frame(spark, chunks), text, embedder, batch_size, normalize, True), with_calls)
+    embedded = meter.watch(embed(as_frame(spark, chunks), text, embedder, batch_size, form, True), with_calls)
     n_chunks = overwrite_table(embedded, embedding_table)
     return meter.report(n_chunks, n_chunks, started)
 

@@ -16,6 +16,7 @@ from shelfmark.operators.changes import as_versions, newer_versions, newest_vers
 from shelfmark.operators.chunking import TEXT
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.packing import unit_array
 from shelfmark.plans.build import Recipe
 from shelfmark.session import lookup_side
 from shelfmark.sources.tables import as_frame
@@ -70,17 +71,20 @@ class ChunkStore(DocumentStore):
         return first_rows.select("path", "modification_time", "change_id", "n_chunks", "digest")
 
     def read(self) -> DataFrame:
-        """The chunks that exist now; ``id`` is a hash of path and position, for searching them."""
+        """The chunks that exist now, ready to search or index: ``id`` is a hash of path and position.
+
+        Each has its unit vector packed in ``embedding`` and as the plain array ``unit``.
+        """
         chunks = self.table.read().where(F.isnotnull("chunk_no"))
         chunk_id = F.xxhash64("path", "chunk_no").alias("id")
-        return chunks.select(chunk_id, "path", "chunk_no", "chunk", "modification_time", "embedding")
+        return chunks.select(chunk_id, "path", "chunk_no", "chunk", "modification_time", "embedding", unit_array().alias("unit"))
 
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")
         split = versions.select(*stamp, self.recipe.splitter.as_udf()(TEXT).alias("chunks"))
         described = split.withColumns({"n_chunks": F.size("chunks"), "digest": F.unhex(F.sha2(F.to_json("chunks"), 256))})
         rows = described.select(*stamp, "n_chunks", "digest", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
-        return embed(rows, "chunk", self.recipe.embedder, self.recipe.batch_size)
+        return embed(rows, "chunk", self.recipe.embedder, self.recipe.batch_size, "packed")
 
 
 def refresh_chunks(store: ChunkStore, changes: DataFrame | str) -> DataFrame:

@@ -27,7 +27,7 @@ def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's question as a unit vector of the built-in embedder."""
     searches = load(spark, data_dir, "search_log").select("search_id", "question").distinct()
-    return embed(searches, "question", normalize=True).select(
+    return embed(searches, "question", form="unit").select(
         "search_id",
         F.when(F.isnotnull("question"), F.size(tokens("question"))).alias("n_tokens"),
         F.col("embedding").cast("array<float>").alias("unit"),

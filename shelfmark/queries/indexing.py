@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.vectors import is_usable
 from shelfmark.operators import index_health
 from shelfmark.operators.centres import refine_centres
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.packing import pack_usable
 from shelfmark.plans import build, refresh
 from shelfmark.session import checkpoint, scratch_database, scratch_folder
 from shelfmark.sources.tables import load, load_spread, overwrite_table
@@ -26,17 +26,17 @@ BUILT_COLUMNS = ("path", "chunk_no", "chunk", "id", "unit", "list_id")
 
 def index_in_service(spark: SparkSession, data_dir: str) -> VectorIndex:
     """The stored chunks grouped around the stored list centres, not saved."""
-    return VectorIndex.around(load(spark, data_dir, "list_centres"), load(spark, data_dir, "embedded_chunks"))
+    return VectorIndex.around(load(spark, data_dir, "list_centres"), load_spread(spark, data_dir, "embedded_chunks"))
 
 
 def learned_index(spark: SparkSession, data_dir: str) -> VectorIndex:
     """The stored chunks in lists learned from their stored vectors, not saved."""
-    return VectorIndex.learn(load(spark, data_dir, "embedded_chunks"), VECTORS_PER_SEARCH_LIST)
+    return VectorIndex.learn(load_spread(spark, data_dir, "embedded_chunks"), VECTORS_PER_SEARCH_LIST)
 
 
 def saved_text_index(spark: SparkSession, data_dir: str) -> str:
     """Save an index of the chunk texts under the built-in embedder, for searching by text; return its folder."""
-    embedded = checkpoint(embed(load_spread(spark, data_dir, "embedded_chunks").drop("embedding")))
+    embedded = embed(load_spread(spark, data_dir, "embedded_chunks"), form="packed")
     return VectorIndex.learn(embedded, VECTORS_PER_SEARCH_LIST).save(scratch_folder(spark, "index")).folder
 
 
@@ -80,7 +80,7 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_list_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved list centres learned from the stored vectors, one for every 50."""
     table, chunks = f"{scratch_database(spark)}.list_centres", load(spark, data_dir, "embedded_chunks")
-    overwrite_table(learn_lists(chunks.where(is_usable("embedding")), VECTORS_PER_SEARCH_LIST).centres, table)
+    overwrite_table(learn_lists(pack_usable(chunks), VECTORS_PER_SEARCH_LIST).centres, table)
     return spark.table(table).select("list_id", "centre")
 
 

@@ -15,7 +15,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -28,6 +29,15 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def n_row_groups(self) -> int:
+        """The number of pieces in which this Parquet file can be read."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

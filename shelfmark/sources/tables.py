@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import ceil
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +13,8 @@ from pyspark.sql.types import StructType
 from shelfmark.schemas import TABLES
 from shelfmark.sources.filesystem import Location
 
-# Below this many bytes per core a table tends to have fewer row groups than there are cores.
-SPREAD_BYTES_PER_CORE = 16 << 20
+# The smallest piece into which Spark cuts a file by default.
+SPLIT_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,15 +23,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load a table for costly per-row work: a small one is dealt out to all cores by its key.
+    """Load a table for costly per-row work: one that would leave most cores idle is dealt out by its key.
 
-    A large table has enough splits of its own and is not shuffled.
+    A table with enough files or row groups of its own is not shuffled.
     """
     rows = load(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, f"{data_dir}/{name}.parquet").size() >= cores * SPREAD_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    files = (Location(spark, unquote(uri)) for uri in rows.inputFiles())
+    n_splits = accumulate(min(file.n_row_groups(), ceil(file.size() / SPLIT_BYTES)) for file in files)
+    return rows if any(2 * n > cores for n in n_splits) else rows.repartition(cores, rows.columns[0])
 
 
 def as_frame(spark: SparkSession, table: DataFrame | str, schema: str | None = None) -> DataFrame:

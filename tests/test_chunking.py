@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
 from shelfmark.operators import chunking
-from shelfmark.operators.numbering import with_running_total
+from shelfmark.operators.numbering import with_running_totals
 from tests import naive
 from tests.support import frame, plan_of, tuples
 
@@ -71,4 +71,5 @@ def test_ids_follow_code_point_order_across_partitions(spark, settings):
 def test_running_total_skips_empty_partitions(spark):
     rows = spark.range(0, 40, 1, 8).where("id < 7 OR id > 30")
     ids = [*range(7), *range(31, 40)]
-    assert sorted(tuples(with_running_total(rows, "before", F.col("id")))) == [(n, sum(ids[:i])) for i, n in enumerate(ids)]
+    totals = with_running_totals(rows, "number", before=F.col("id"))
+    assert sorted(tuples(totals)) == [(key, sum(ids[:place]), place) for place, key in enumerate(ids)]

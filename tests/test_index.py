@@ -38,7 +38,7 @@ def list_of(vector):
 def test_learned_lists_are_complete_and_tight(spark, either_plan, monkeypatch, vectors_per_list):
     monkeypatch.setattr(clustering, "MAX_CHILDREN", 5)
     usable = frame(spark, "embedded_chunks", CORPUS.chunks)
-    lists = learn_lists(usable, vectors_per_list)
+    lists = learn_lists(usable, vectors_per_list, WIDTH)
     list_ids, centres, sizes = zip(*sorted(tuples(lists.centres)))
     member_of = dict(tuples(lists.assign(usable).select("id", "list_id")))
     groups = [member_of[chunk["id"]] for chunk in CORPUS.chunks]
@@ -54,7 +54,7 @@ def test_learned_lists_are_complete_and_tight(spark, either_plan, monkeypatch, v
 @pytest.mark.parametrize("vectors", [[[0.0, 0.0]] * 30, [[float(n), 0.0] for n in range(1, 121)]], ids=["zeros", "one direction"])
 def test_vectors_that_cant_be_told_apart_still_get_their_lists(spark, tiny_limits, vectors):
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
-    lists = learn_lists(rows, 10)
+    lists = learn_lists(rows, 10, width=2)
     assert sorted(tuples(lists.centres.drop("n_vectors"))) == [(n, [1.0, 0.0]) for n in range(len(vectors) // 10)]
     assert lists.assign(rows).count() == len(vectors)
 
