@@ -18,6 +18,11 @@ ITEM_DONE = "response.output_item.done"
 TEXT_DELTA = "response.output_text.delta"
 ERROR = "error"
 
+# What the agent can do next.
+STOP = "stop"
+RUN_TOOL = "run_tool"
+CALL_MODEL = "call_model"
+
 SEARCH_TOOL = "search_documents"
 
 
@@ -55,7 +60,7 @@ def with_system_message(history: Column | str, prompt: str = SYSTEM_PROMPT) -> C
 def next_action(history: Column | str) -> Column:
     """``stop`` after the assistant has spoken, ``run_tool`` after a call, else ``call_model``."""
     last = last_item(history)
-    return F.when(last["role"] == "assistant", "stop").when(last["type"] == CALL, "run_tool").otherwise("call_model")
+    return F.when(last["role"] == "assistant", STOP).when(last["type"] == CALL, RUN_TOOL).otherwise(CALL_MODEL)
 
 
 def item_text(entry: Column) -> Column:

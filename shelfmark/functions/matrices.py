@@ -68,6 +68,11 @@ def usable_rows(vectors: Vectors, width: int) -> np.ndarray:
     return sized[np.isfinite(to_matrix(vectors.take(sized))).all(axis=1)]
 
 
+def true_positions(flags: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The positions at which a boolean column is true."""
+    return np.flatnonzero(flags.to_numpy(zero_copy_only=False))
+
+
 def scatter(values: pa.Array, positions: np.ndarray, length: int) -> pa.Array:
     """An array with the values at the given ascending positions, and nulls elsewhere."""
     if len(positions) == length:

@@ -1,4 +1,4 @@
-"""The best matches between two bounded blocks of vectors, by matrix product inside one task."""
+"""The best matches between bounded blocks of vectors, by matrix product inside one task."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.matrices import positions_by_value, to_units, usable_rows
+from shelfmark.functions.matrices import positions_by_value, to_units, true_positions, usable_rows
 from shelfmark.functions.vectors import SCORE_SCALE
 
-# Queries are scored this many at a time, which bounds the score matrix.
-QUERIES_PER_PRODUCT = 1024
+# The size of the largest score matrix that is computed at once.
+SCORES_PER_PRODUCT = 1 << 20
+
+Rows = pa.Table | pa.RecordBatch
 
 
 class Matches(NamedTuple):
@@ -24,13 +26,16 @@ class Matches(NamedTuple):
     scores: np.ndarray
 
 
+NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
 class Candidates:
     """Rows of ``id`` and ``embedding``, with ``list_id`` and ``path`` where queries restrict by them.
 
     With a ``width``, rows whose vector hasn't that many finite entries are left out.
     """
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, width: int | None = None):
+    def __init__(self, rows: Rows, width: int | None = None):
         if width is not None and len(usable := usable_rows(rows["embedding"], width)) < len(rows):
             rows = rows.take(usable)
         self.rows = rows
@@ -38,58 +43,71 @@ class Candidates:
         self.units = to_units(rows["embedding"])
         self.by_list = positions_by_value(rows["list_id"].to_numpy()) if "list_id" in rows.schema.names else {}
 
-    def under(self, folder: str) -> np.ndarray:
-        return np.flatnonzero(pc.starts_with(self.rows["path"], folder).to_numpy(zero_copy_only=False))
+    def under(self, folder: str | None) -> np.ndarray | slice:
+        """The positions of the rows whose path starts with ``folder``, or all for ``None``."""
+        return slice(None) if folder is None else true_positions(pc.starts_with(self.rows["path"], folder))
 
 
 class Queries:
     """Rows of ``embedding``, ``k``, ``threshold`` and the optional restrictions ``lists`` or ``folder``."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch):
+    def __init__(self, rows: Rows):
         self.rows = rows
         self.units = to_units(rows["embedding"])
         self.width = self.units.shape[1]
         self.k = rows["k"].to_numpy()
-        self.floor = np.rint(np.clip(rows["threshold"].to_numpy(), -2, 2) * SCORE_SCALE)
+        self._least_level = np.rint(np.clip(rows["threshold"].to_numpy(), -2, 2) * SCORE_SCALE)
+
         lists = rows["lists"] if "lists" in rows.schema.names else pa.nulls(len(rows), pa.list_(pa.int64()))
+        probing_rows = pc.list_parent_indices(lists).to_numpy()
+        probes = positions_by_value(pc.list_flatten(lists).to_numpy())
+        self._by_list = {list_id: probing_rows[places] for list_id, places in probes.items()}
+
         folders = rows["folder"].to_pylist() if "folder" in rows.schema.names else [None] * len(rows)
-        probing = pc.list_parent_indices(lists).to_numpy()
-        probed = positions_by_value(pc.list_flatten(lists).to_numpy())
-        self.by_list = {list_id: probing[places] for list_id, places in probed.items()}
-        self.by_folder: dict[str | None, list[int]] = {}
-        for row in np.flatnonzero(lists.is_null().to_numpy(zero_copy_only=False)):
-            self.by_folder.setdefault(folders[row], []).append(row)
-
-    @classmethod
-    def in_blocks(cls, rows: pa.Table | pa.RecordBatch) -> list[Queries]:
-        """At least one block, even for no rows."""
-        return [cls(rows.slice(start, QUERIES_PER_PRODUCT)) for start in range(0, len(rows) or 1, QUERIES_PER_PRODUCT)]
-
-    def best_matches(self, candidates: Candidates) -> Matches:
-        """Each query's best ``k`` candidates that reach its threshold: by row, best first, lower id first."""
-        found = [self._shortlist(rows, candidates, among) for rows, among in self._scopes(candidates)]
-        if not found:
-            return Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        self._by_folder: dict[str | None, list[int]] = {}
+        for row in true_positions(lists.is_null()):
+            self._by_folder.setdefault(folders[row], []).append(row)
+
+    def best_matches(self, candidates: Candidates, earlier: Matches = NO_MATCHES) -> Matches:
+        """Each query's best ``k`` of the candidates that reach its threshold and of the ``earlier`` matches.
+
+        The result is ordered by query, then best first, then by lower id.
+        """
+        found = [earlier]
+        for rows, among in self._scopes(candidates):
+            ids, units = candidates.ids[among], candidates.units[among]
+            step = max(1, SCORES_PER_PRODUCT // max(1, len(ids)))
+            found += [self._shortlist(rows[start : start + step], ids, units) for start in range(0, len(rows), step)]
         rows, ids, scores = (np.concatenate(column) for column in zip(*found))
         order = np.lexsort((ids, -np.rint(scores * SCORE_SCALE), rows))
         place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         kept = order[place < self.k[rows[order]]]
         return Matches(rows[kept], ids[kept], scores[kept])
 
+    def match_lists(self, candidates: Candidates) -> pa.ListArray:
+        """One list of ``(id, score)`` per query, best first."""
+        rows, ids, scores = self.best_matches(candidates)
+        offsets = np.searchsorted(rows, np.arange(len(self.rows) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([ids, scores], ["id", "score"]))
+
+    def match_table(self, matches: Matches) -> pa.Table:
+        """The matches as rows of ``query_id, k, id, score``."""
+        rows, ids, scores = matches
+        return pa.table({"query_id": self.rows["query_id"].take(rows), "k": self.k[rows], "id": ids, "score": scores})
+
     def _scopes(self, candidates: Candidates) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
         """Pair the queries that share a restriction with the candidates it allows."""
         if len(candidates.ids) == 0:
             return
-        for folder, rows in self.by_folder.items():
-            yield np.array(rows), slice(None) if folder is None else candidates.under(folder)
-        for list_id in self.by_list.keys() & candidates.by_list.keys():
-            yield self.by_list[list_id], candidates.by_list[list_id]
-
-    def _shortlist(self, rows: np.ndarray, candidates: Candidates, among: np.ndarray | slice) -> Matches:
-        ids = candidates.ids[among]
-        scores = self.units[rows] @ candidates.units[among].T
+        for folder, rows in self._by_folder.items():
+            yield np.array(rows), candidates.under(folder)
+        for list_id in self._by_list.keys() & candidates.by_list.keys():
+            yield self._by_list[list_id], candidates.by_list[list_id]
+
+    def _shortlist(self, rows: np.ndarray, ids: np.ndarray, units: np.ndarray) -> Matches:
+        scores = self.units[rows] @ units.T
         levels = np.rint(scores * SCORE_SCALE)
-        wanted = levels >= self.floor[rows, None]
+        wanted = levels >= self._least_level[rows, None]
         depth = self.k[rows].max()
         if depth < len(ids):
             # A fraction for the id makes all levels distinct, so a mass of copies can't swell the shortlist.
@@ -97,12 +115,3 @@ class Queries:
             wanted &= levels >= np.partition(levels, -depth, axis=1)[:, -depth, None]
         row, column = np.nonzero(wanted)
         return Matches(rows[row], ids[column], scores[row, column])
-
-
-def match_lists(queries: pa.Table | pa.RecordBatch, candidates: Candidates) -> Iterator[pa.ListArray]:
-    """One list of ``(id, score)`` per query, best first, a block of queries at a time."""
-    for block in Queries.in_blocks(queries):
-        matches = block.best_matches(candidates)
-        offsets = np.searchsorted(matches.rows, np.arange(len(block.k) + 1)).astype(np.int32)
-        pairs = pa.StructArray.from_arrays([matches.ids, matches.scores], ["id", "score"])
-        yield pa.ListArray.from_arrays(offsets, pairs)

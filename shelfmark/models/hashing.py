@@ -14,25 +14,35 @@ from shelfmark.functions.vectors import WIDTH
 Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 TOKEN = re.compile(r"[^\W_]+")
-MAX_REMEMBERED_TOKENS = 500_000
+
+# Bounds on the words whose slots a task remembers.
+MAX_REMEMBERED_WORDS = 300_000
+MAX_REMEMBERED_LENGTH = 40
 
 
 class TokenSlots(dict):
-    """Maps a token to the first 8 hex digits of its MD5 modulo ``n_slots``, remembering recent ones."""
+    """Gives each token the first 8 hex digits of its MD5, modulo ``n_slots``.
+
+    No token spans white space, so the slots are remembered per word as it is written. Most of a
+    text then costs one lookup per word, with no lower-casing, pattern matching or hashing.
+    """
 
     def __init__(self, n_slots: int):
         super().__init__()
         self.n_slots = n_slots
 
-    def __missing__(self, token: str) -> int:
-        if len(self) >= MAX_REMEMBERED_TOKENS:
-            self.clear()
-        slot = self[token] = int(hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()[:8], 16) % self.n_slots
-        return slot
-
     def of_text(self, text: str) -> np.ndarray:
         """The slot of each run of letters and numbers in the lower-cased text."""
-        return np.fromiter(map(self.__getitem__, TOKEN.findall(text.lower())), np.int64)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.int64)
+
+    def __missing__(self, word: str) -> bytes:
+        digests = (hashlib.md5(token.encode(), usedforsecurity=False) for token in TOKEN.findall(word.lower()))
+        slots = np.array([int(digest.hexdigest()[:8], 16) % self.n_slots for digest in digests], np.int64).tobytes()
+        if len(self) >= MAX_REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= MAX_REMEMBERED_LENGTH:
+            self[word] = slots
+        return slots
 
 
 class HashingEmbedder:

@@ -28,12 +28,19 @@ LayoutModel = Callable[[bytes], Sequence[dict]]
 # The environment variable from which executors take the bearer token.
 API_KEY_VARIABLE = "SHELFMARK_API_KEY"
 
+TIMEOUT_SECONDS = 300
+
 # HTTP statuses that are worth another try, and those that fault the one request.
 PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 REFUSING_STATUSES = (400, 413, 415, 422)
 
 # The first bytes of the file formats that a vision model reads.
-MEDIA_TYPES = {b"%PDF-": "application/pdf", b"\x89PNG": "image/png", b"\xff\xd8\xff": "image/jpeg", b"GIF8": "image/gif"}
+MEDIA_TYPES = {
+    b"%PDF-": "application/pdf",
+    b"\x89PNG": "image/png",
+    b"\xff\xd8\xff": "image/jpeg",
+    b"GIF8": "image/gif",
+}
 
 LAYOUT_PROMPT = (
     'Transcribe this document. Reply with JSON only: {"pages": [{"elements": [{"type": ..., "content": ...}]}]}, '
@@ -50,7 +57,8 @@ def post_json(url: str, payload: dict) -> dict:
     headers = {"Content-Type": "application/json"}
     if key := os.environ.get(API_KEY_VARIABLE):
         headers["Authorization"] = f"Bearer {key}"
-    with urllib.request.urlopen(urllib.request.Request(url, json.dumps(payload).encode(), headers), timeout=300) as reply:
+    request = urllib.request.Request(url, json.dumps(payload).encode(), headers)
+    with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
         return json.load(reply)
 
 
@@ -82,6 +90,7 @@ class Endpoint:
         return cls(url, spark.conf.get(f"{prefix}.model"), rate, concurrency)
 
     def call(self, route: str, **payload) -> dict:
+        """Post to a route of the endpoint once it is this task's turn, and return the reply."""
         for attempt in range(1, self.attempts + 1):
             time.sleep(max(0.0, self._not_before - time.time()))
             self._not_before = time.time() + self.concurrency / self.calls_per_second
@@ -120,6 +129,8 @@ class HostedModel:
 
 @dataclass
 class HostedEmbedder(HostedModel):
+    """Embeds a list of texts with one call."""
+
     def __call__(self, texts: list[str]) -> list[list[float]]:
         replies = self.endpoint.call("embeddings", input=texts)["data"]
         return [reply["embedding"] for reply in sorted(replies, key=lambda reply: reply["index"])]
@@ -127,20 +138,14 @@ class HostedEmbedder(HostedModel):
 
 @dataclass
 class HostedChat(HostedModel):
+    """Replies to a single prompt."""
+
     max_tokens: int | None = 500
     temperature: float = 0.1
 
     def __call__(self, prompt: str | list[dict]) -> str:
         return self._complete([{"role": "user", "content": prompt}])["content"]
 
-    def next_item(self, history: Sequence[dict], tools: Sequence[dict]) -> dict:
-        """Continue an agent's history with one function call or with the assistant's message."""
-        messages = [_as_chat_message(entry) for entry in history if entry]
-        reply = self._complete(messages, tools=list(tools), parallel_tool_calls=False)
-        if calls := reply.get("tool_calls"):
-            return {"type": CALL, "call_id": calls[0]["id"], **calls[0]["function"]}
-        return {"type": MESSAGE, "role": "assistant", "content": reply["content"]}
-
     def _complete(self, messages: list[dict], **options) -> dict:
         if self.max_tokens is not None:
             options["max_tokens"] = self.max_tokens
@@ -148,6 +153,20 @@ class HostedChat(HostedModel):
         return reply["choices"][0]["message"]
 
 
+@dataclass
+class HostedToolChooser(HostedChat):
+    """Continues an agent's history with a call to one of the described tools, or with the assistant's message."""
+
+    tool_specs: Sequence[dict] = ()
+
+    def __call__(self, history: Sequence[dict]) -> dict:
+        messages = [_as_chat_message(entry) for entry in history if entry]
+        reply = self._complete(messages, tools=list(self.tool_specs), parallel_tool_calls=False)
+        if calls := reply.get("tool_calls"):
+            return {"type": CALL, "call_id": calls[0]["id"], **calls[0]["function"]}
+        return {"type": MESSAGE, "role": "assistant", "content": reply["content"]}
+
+
 @dataclass
 class HostedLayout(HostedModel):
     """Has a vision model transcribe a file. An image file is its own page image."""

@@ -7,89 +7,32 @@ and not on the number of requests.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
-from shelfmark.functions.binding import bind
-from shelfmark.functions.prompts import AGENT_REFUSAL, STEP_LIMIT_REACHED
-from shelfmark.functions.text import tokens
-from shelfmark.models.hosted import HostedChat
-from shelfmark.operators.generation import call_model
+from shelfmark.functions.prompts import STEP_LIMIT_REACHED
+from shelfmark.operators.agent_models import AgentModel, added_items
 from shelfmark.operators.requests import session_id
 from shelfmark.operators.tools import Tool, output_item, result_of, with_results
-from shelfmark.schemas import ITEM, SOURCES
+from shelfmark.schemas import SOURCES
 from shelfmark.session import Limits, checkpoint_measured, spread
 
-MAX_STEPS = 10
-
-
-@dataclass(frozen=True)
-class AgentModel:
-    """What decides the agent's next move.
-
-    ``reply`` gets rows with ``messages`` (the history), ``n_given`` (its length at the start),
-    ``sources`` (the last search's hits) and ``wanted``, and adds the next item as ``reply``
-    wherever one is wanted.
-
-    A model that knows its next calls in advance offers ``foresee``, the array of up to that many.
-    While few histories are open they are run ahead, which reads the index once instead of once per step.
-    """
-
-    reply: Callable[[DataFrame], DataFrame]
-    foresee: Callable[[int], Column] | None = None
-
-
-def keyword_model(quote_best_chunk: bool = False) -> AgentModel:
-    """The built-in model: search for the question's words, dropping one more from the front each time.
-
-    It answers with the first search output that has hits, or with just the best chunk, and
-    refuses when no words are left.
-    """
-
-    def foresee(n_calls: int) -> Column:
-        def searches(words: Column) -> Column:
-            def search(_: Column, place: Column) -> Column:
-                query = F.array_join(F.slice(words, n_made + place + 1, F.size(words)), " ")
-                arguments = F.to_json(F.struct(query.alias("query")))
-                return history.item(type=history.CALL, name=history.SEARCH_TOOL, call_id=call_id, arguments=arguments)
-
-            return F.transform(F.slice(words, n_made + 1, n_calls), search)
-
-        return bind(tokens(history.last_question("messages")), searches)
-
-    n_made = F.size(history.calls_in(_added_items()))
-    # Derived from all call ids so far, so it is none of them and a retried task repeats it.
-    call_id = F.concat(F.lit("call_"), F.md5(F.to_json("messages.call_id")))
-    found = history.last_item("messages")["output"]
-    quoted = F.coalesce(F.get("sources", 0)["chunk"], found) if quote_best_chunk else found
-    chosen = F.when(found.startswith("\n[Source"), history.assistant_message(quoted)).otherwise(
-        F.coalesce(F.get(foresee(1), 0), history.assistant_message(AGENT_REFUSAL))
-    )
-    reply = F.when(F.col("wanted"), chosen)
-    return AgentModel(lambda state: state.withColumn("reply", reply), foresee)
-
+log = logging.getLogger(__name__)
 
-def chat_model(chat: HostedChat, tools: Sequence[Tool]) -> AgentModel:
-    """Let a hosted chat model choose between the tools and an answer; a refused request ends with an error."""
-    next_item = partial(chat.next_item, tools=[tool.spec() for tool in tools])
-    next_item.concurrency = chat.concurrency
-
-    def reply(state: DataFrame) -> DataFrame:
-        asked = call_model(state, F.when(F.col("wanted"), F.col("messages")), next_item, ITEM)
-        failure = history.assistant_message(F.concat(F.lit("Error: "), "error"))
-        return asked.withColumn("reply", F.coalesce("reply", failure)).drop("error")
-
-    return AgentModel(reply)
+MAX_STEPS = 10
 
 
 @dataclass(frozen=True)
 class Agent:
+    """Every item added to a history, by the ``model`` or by one of the ``tools``, takes one step."""
+
     tools: Sequence[Tool]
     model: AgentModel
     max_steps: int = MAX_STEPS
@@ -99,39 +42,23 @@ class Agent:
 
         A history that uses up all steps ends with the step-limit message.
         """
-        out_of_steps = F.size("messages") - F.col("n_given") >= self.max_steps
-        action = F.when(out_of_steps, "stop").otherwise(history.next_action("messages"))
-        is_open, wants_tool, wants_model = action != "stop", action == "run_tool", action == "call_model"
-        last, result, no_sources = history.last_item("messages"), F.col("result"), F.array().cast(SOURCES)
-
-        pending = F.when(wants_tool, F.array(last)).otherwise(F.array())
-        known_result = F.when(wants_tool, result_of(last))
-        after_tool = {
-            "messages": _appended(output_item(last, result), result.isNotNull()),
-            "sources": F.when(result.isNull(), F.col("sources")).otherwise(F.coalesce(result["sources"], no_sources)),
-        }
-        after_model = _appended(F.col("reply"), F.col("wanted"))
-
-        def ask_model(state: DataFrame) -> DataFrame:
-            return self.model.reply(state.withColumn("wanted", wants_model)).withColumn("messages", after_model)
-
-        state = requests.withColumn("messages", history.with_system_message("input")).drop("input")
-        state = ask_model(spread(state).withColumns({"n_given": F.size("messages"), "sources": no_sources}))
+        state = spread(requests).withColumn("messages", history.with_system_message("input")).drop("input")
+        state = self._ask_model(state.withColumns({"n_given": F.size("messages"), "sources": F.array().cast(SOURCES)}))
+        is_open = self._action != history.STOP
         stopped, calls_left = [], ceil(self.max_steps / 2)
         while True:
-            state, seen = checkpoint_measured(state.drop("results", "result", "wanted", "reply"), n_open=F.count_if(is_open))
+            state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
             stopped.append(state.where(~is_open))
+            log.info("%d histories are still open", seen["n_open"])
             if seen["n_open"] == 0:
                 break
-            n_ahead = self._calls_ahead(state, seen["n_open"], calls_left)
-            calls = F.concat(pending, self.model.foresee(n_ahead)) if n_ahead else pending
-            state, calls_left = with_results(state.where(is_open), calls, self.tools), calls_left - 1 - n_ahead
-            for _ in range(1 + n_ahead):
-                state = ask_model(state.withColumn("result", known_result).withColumns(after_tool))
+            n_calls = self._calls_per_pass(state, seen["n_open"], calls_left)
+            state = self._advance(state.where(is_open), n_calls)
+            calls_left -= n_calls
 
-        ended = reduce(DataFrame.unionByName, stopped)
-        ended = ended.withColumn("messages", _appended(history.assistant_message(STEP_LIMIT_REACHED), out_of_steps))
-        return ended.withColumn("output", _added_items()).drop("n_given")
+        last_words = _appended(history.assistant_message(STEP_LIMIT_REACHED), self._out_of_steps)
+        ended = reduce(DataFrame.unionByName, stopped).withColumn("messages", last_words)
+        return ended.withColumn("output", added_items()).drop("n_given")
 
     def respond(self, requests: DataFrame) -> DataFrame:
         """Answer distinct requests: ``request_id, session_id, output, custom_outputs``."""
@@ -157,10 +84,42 @@ class Agent:
             "messages",
         )
 
-    def _calls_ahead(self, state: DataFrame, n_open: int, calls_left: int) -> int:
+    @cached_property
+    def _out_of_steps(self) -> Column:
+        return F.size("messages") - F.col("n_given") >= self.max_steps
+
+    @cached_property
+    def _action(self) -> Column:
+        return F.when(self._out_of_steps, history.STOP).otherwise(history.next_action("messages"))
+
+    def _ask_model(self, state: DataFrame) -> DataFrame:
+        """Append the model's item to the histories that wait for one."""
+        replied = self.model.reply(state.withColumn("wanted", self._action == history.CALL_MODEL))
+        return replied.withColumn("messages", _appended(F.col("reply"), F.col("wanted"))).drop("wanted", "reply")
+
+    def _advance(self, state: DataFrame, n_calls: int) -> DataFrame:
+        """Run each history's next ``n_calls`` calls at once, then play tool and model in turn that many times."""
+        last, result = history.last_item("messages"), F.col("result")
+        wants_tool = self._action == history.RUN_TOOL
+        calls = F.when(wants_tool, F.array(last)).otherwise(F.array())
+        if n_calls > 1:
+            calls = F.concat(calls, self.model.foresee(n_calls - 1))
+        state = with_results(state, calls, self.tools)
+
+        awaited = F.when(wants_tool, result_of(last, self.tools))
+        after_tool = {
+            "messages": _appended(output_item(last, result), result.isNotNull()),
+            "sources": F.coalesce(result["sources"], "sources"),
+        }
+        for _ in range(n_calls):
+            state = self._ask_model(state.withColumn("result", awaited).withColumns(after_tool))
+        return state.drop("results", "result")
+
+    def _calls_per_pass(self, state: DataFrame, n_open: int, calls_left: int) -> int:
         """Calls run ahead may prove needless, so there are only as many as one broadcast scan of the index serves."""
-        room = Limits.of(state.sparkSession).broadcast_vectors // n_open
-        return max(0, min(room, calls_left) - 1) if self.model.foresee else 0
+        if self.model.foresee is None:
+            return 1
+        return max(1, min(calls_left, Limits.of(state.sparkSession).broadcast_vectors // n_open))
 
 
 def as_events(responses: DataFrame) -> DataFrame:
@@ -177,9 +136,5 @@ def as_events(responses: DataFrame) -> DataFrame:
     )
 
 
-def _added_items() -> Column:
-    return F.slice("messages", F.col("n_given") + 1, F.size("messages"))
-
-
 def _appended(entry: Column, condition: Column) -> Column:
     return F.when(condition, F.concat("messages", F.array(entry))).otherwise(F.col("messages"))

@@ -1,8 +1,12 @@
-"""Working with a given table of list centres: assigning vectors to them and refitting them."""
+"""Refitting a given table of list centres to the corpus, by Lloyd's algorithm on the sphere.
+
+Tasks send one partial sum per list, so a list with a third of the corpus costs no more than any other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,47 +15,30 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import sum_by_group, to_matrix, to_units, to_vectors
+from shelfmark.functions.matrices import positions_by_value, row_norms, to_matrix, to_units, to_vectors, unit_rows
 from shelfmark.functions.vectors import SCORE_SCALE, WIDTH, inner_product, is_usable, norm, unit
 from shelfmark.operators.packing import pack_usable
-from shelfmark.operators.similarity import NearestFinder
+from shelfmark.operators.routing import CentreTree
 from shelfmark.session import Limits, checkpoint, checkpoint_measured
 
 # A centre that moves less than this has the same members as before; only the order of a sum differs.
 STILL = 1e-13
 
 
-def as_candidates(centres: DataFrame) -> DataFrame:
-    """Centres in the shape that the similarity operators search."""
-    return centres.select(F.col("list_id").alias("id"), F.col("centre").alias("embedding"))
-
-
-def with_best_list(rows: DataFrame) -> DataFrame:
-    """Turn ``nearest`` into ``list_id`` and ``score``, both null where there is no centre."""
-    best = F.get("nearest", 0)
-    return rows.withColumns({"list_id": best["id"], "score": best["score"]}).drop("nearest")
-
-
 def refine_centres(chunks: DataFrame, centres: DataFrame, passes: int = 10, width: int = WIDTH) -> DataFrame:
-    """Run Lloyd's algorithm on the sphere from the given centres, in double precision.
+    """Move each usable centre to the mean direction of its vectors, ``passes`` times or until none moves.
 
-    Returns ``list_id``, the final ``centre``, the ``n_vectors`` and ``mean_score`` of a last
-    assignment, and ``likeness``, the cosine of the first and the final centre. A centre without
-    vectors stays where it is.
+    Returns ``list_id``, the final ``centre`` in double precision, the ``n_vectors`` and
+    ``mean_score`` of a last assignment, and ``likeness``, the cosine of the first and the final
+    centre. A centre without vectors stays where it is.
     """
     vectors = checkpoint(pack_usable(chunks.select("id", "embedding"), width))
-    start = centres.where(is_usable("centre", width)).select("list_id", unit("centre", "double").alias("centre"))
-    current, counted = checkpoint_measured(start.withColumn("start", F.col("centre")), n=F.count("*"))
-    for _ in range(passes + 1):
-        totals = _list_totals(vectors, current, counted["n"], width)
-        following = F.when(norm("total") > 0, unit("total", "double")).otherwise(F.col("centre"))
-        shift = F.array_max(F.zip_with("centre", "following", lambda old, new: F.abs(old - new)))
-        fitted, step = checkpoint_measured(
-            totals.withColumn("following", following).withColumn("shift", shift), largest=F.max("shift")
-        )
-        if (step["largest"] or 0) < STILL:
-            break
-        current = fitted.select("list_id", F.col("following").alias("centre"), "start")
+    usable = centres.where(is_usable("centre", width)).select("list_id", unit("centre", "double").alias("start"))
+    starts, seen = checkpoint_measured(usable, n_centres=F.count("*"))
+    if 0 < seen["n_centres"] <= Limits.of(chunks.sparkSession).broadcast_vectors:
+        fitted = _refine_by_broadcast(vectors, starts, passes)
+    else:
+        fitted = _refine_by_shuffle(vectors, starts, seen["n_centres"], passes)
     return fitted.select(
         "list_id",
         "centre",
@@ -61,41 +48,71 @@ def refine_centres(chunks: DataFrame, centres: DataFrame, passes: int = 10, widt
     )
 
 
-def _list_totals(vectors: DataFrame, centres: DataFrame, n_centres: int, width: int) -> DataFrame:
-    """Add to each centre the count and the sum of the unit vectors nearest to it.
+def _refine_by_broadcast(vectors: DataFrame, starts: DataFrame, passes: int) -> DataFrame:
+    """One job per pass, which assigns and sums the vectors where they lie and brings back a row per centre."""
+    given = starts.toArrow().sort_by("list_id")
+    following = to_matrix(given["start"])
+    for _ in range(passes + 1):
+        centres = following
+        n_vectors, totals = _totals_around(vectors, centres)
+        following = np.where(row_norms(totals)[:, None] > 0, unit_rows(totals), centres)
+        if np.abs(following - centres).max() < STILL:
+            break
+    fitted = {
+        "list_id": given["list_id"],
+        "start": given["start"],
+        "centre": to_vectors(centres),
+        "n_vectors": n_vectors,
+        "total": to_vectors(totals),
+    }
+    return vectors.sparkSession.createDataFrame(pa.table(fitted))
+
+
+def _totals_around(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count and the sum of the unit vectors nearest to each row of ``centres``; ties go to the first."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def nearest_row(_: pa.RecordBatch, units: np.ndarray) -> np.ndarray:
+        return np.rint(units @ shared.value.T * SCORE_SCALE).argmax(axis=1)
+
+    found = _list_totals(vectors, nearest_row).toArrow()
+    shared.destroy()
+    rows, n_vectors, totals = found["list_id"].to_numpy(), np.zeros(len(centres), np.int64), np.zeros_like(centres)
+    n_vectors[rows] = found["n_vectors"].to_numpy()
+    totals[rows] = to_matrix(found["total"]).reshape(-1, centres.shape[1])
+    return n_vectors, totals
+
+
+def _refine_by_shuffle(vectors: DataFrame, starts: DataFrame, n_centres: int, passes: int) -> DataFrame:
+    """The same passes with the centres kept as a table."""
+    following = F.when(norm("total") > 0, unit("total", "double")).otherwise(F.col("centre"))
+    shift = F.array_max(F.zip_with("centre", "following", lambda old, new: F.abs(old - new)))
+    centres = starts.withColumn("centre", F.col("start"))
+    for _ in range(passes + 1):
+        assigned = CentreTree.flat(centres, n_centres).assign(vectors, "id").where(F.isnotnull("list_id"))
+        totals = _list_totals(assigned, lambda batch, _: batch["list_id"].to_numpy())
+        moved = centres.join(totals, "list_id", "left").fillna(0, ["n_vectors"]).withColumn("following", following)
+        fitted, step = checkpoint_measured(moved.withColumn("shift", shift), largest=F.max("shift"))
+        if (step["largest"] or 0) < STILL:
+            break
+        centres = fitted.select("list_id", "start", F.col("following").alias("centre"))
+    return fitted
 
-    Tasks send one partial sum per list, so a list with a third of the corpus costs no more than
-    any other. Centres within the broadcast limit are assigned and summed in a single step.
-    """
-    spark = vectors.sparkSession
-    shared = None
-    if n_centres <= Limits.of(spark).broadcast_vectors:
-        table = centres.select("list_id", "centre").toArrow().sort_by("list_id")
-        shared = spark.sparkContext.broadcast((table["list_id"].to_numpy(), to_matrix(table["centre"])))
-    else:
-        vectors = with_best_list(NearestFinder(as_candidates(centres), n_centres).attach(vectors, "id"))
+
+def _list_totals(vectors: DataFrame, lists_of: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> DataFrame:
+    """``list_id, n_vectors, total`` for the lists that ``lists_of`` gives a batch and its unit vectors."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if n_centres else ():
+        counts, totals = Counter(), {}
+        for batch in batches:
             units = to_units(batch["embedding"])
-            if shared is None:
-                chosen = batch["list_id"].to_numpy()
-            else:
-                list_ids, matrix = shared.value
-                chosen = list_ids[np.rint(units @ matrix.T * SCORE_SCALE).argmax(axis=1)]
-            lists, groups, counts = np.unique(chosen, return_inverse=True, return_counts=True)
-            totals = to_vectors(sum_by_group(units, groups, len(lists)))
-            yield pa.record_batch({"list_id": lists, "n_vectors": counts, "total": totals})
+            for list_id, rows in positions_by_value(lists_of(batch, units)).items():
+                counts[list_id] += len(rows)
+                totals[list_id] = totals.get(list_id, 0) + units[rows].sum(axis=0)
+        if counts:
+            sums = to_vectors(np.stack([totals[list_id] for list_id in counts]))
+            yield pa.record_batch({"list_id": list(counts), "n_vectors": list(counts.values()), "total": sums})
 
     partial = vectors.mapInArrow(sum_up, "list_id bigint, n_vectors bigint, total array<double>")
-    nothing_yet = centres.withColumns({"n_vectors": F.lit(0), "total": F.array_repeat(F.lit(0.0), width)})
-    return (
-        partial.unionByName(nothing_yet, allowMissingColumns=True)
-        .groupBy("list_id")
-        .agg(
-            F.first("centre", ignorenulls=True).alias("centre"),
-            F.first("start", ignorenulls=True).alias("start"),
-            F.sum("n_vectors").alias("n_vectors"),
-            vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"),
-        )
-    )
+    total = vector_to_array(Summarizer.sum(array_to_vector("total")))
+    return partial.groupBy("list_id").agg(F.sum("n_vectors").alias("n_vectors"), total.alias("total"))

@@ -1,16 +1,17 @@
 """Learning index lists whose number grows with the corpus.
 
-With one list per few dozen vectors, plain k-means would cost the square of the corpus and its
-centres would fit nowhere. So the distinct vectors are first split top-down into cells of similar
-vectors that fit one task, and each cell then learns its share of the lists from all its vectors.
-The work is O(n log n), and a vector with millions of copies is one weighted point.
+With one list per few dozen vectors, plain k-means would cost the square of the corpus, and Spark
+ML's would have to hold all centres in one place. So the distinct vectors are first sorted into
+cells of similar ones that fit a task, and each cell learns its share of the lists from all of its
+vectors. The cells' own centres are learned in the same way from a much smaller draw, and stay on
+as the tree that leads a query to its lists. A vector with millions of copies is one weighted point.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil, log
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,148 +22,157 @@ from shelfmark.functions.kmeans import spherical_kmeans
 from shelfmark.functions.matrices import to_units, to_vectors
 from shelfmark.functions.vectors import WIDTH
 from shelfmark.operators.numbering import with_running_totals
-from shelfmark.operators.similarity import NearestFinder
-from shelfmark.session import Limits, checkpoint, checkpoint_measured, lookup_side
+from shelfmark.operators.routing import NODE_SCHEMA, ROOT, CentreTree, Level
+from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured, spread
 
-MAX_CHILDREN = 128
-POINTS_PER_CHILD_SEED = 64
-MEMBER_BYTES = 32
+# Cells come out uneven, so they are planned this many times smaller than what a task may hold.
+CELL_HEADROOM = 4
+CELLS_PER_TASK = 16
 
-# Cells come out uneven, so splitting may go this much deeper than even cells would need.
-SPARE_LEVELS = 3
+# The number of points drawn to place one cell's centre.
+DRAWS_PER_CELL = 64
 
+# Sorting points into cells needn't find the very nearest one, so it descends on a narrow beam.
+CELL_BEAM = 2
 
-def fingerprint(vector: str = "embedding") -> Column:
-    """A number that equal vectors share."""
-    return F.xxhash64(vector)
+# The size of a row of a few numbers in a broadcast table.
+NARROW_ROW_BYTES = 48
 
 
 @dataclass(frozen=True)
 class Lists:
-    """``centres`` has ``list_id, centre, n_vectors``; ``members`` has ``fingerprint, list_id``."""
+    """Learned lists. ``members`` has the ``list_id`` of each distinct vector, known by its hash ``point``."""
 
-    centres: DataFrame
+    tree: CentreTree
     members: DataFrame
     n_vectors: int
-    n_lists: int
+
+    @property
+    def n_lists(self) -> int:
+        return self.tree.lists.size
+
+    @property
+    def centres(self) -> DataFrame:
+        return self.tree.lists.nodes.select("list_id", "centre", "n_vectors")
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add ``list_id`` to the rows that the lists were learned from."""
-        return vectors.withColumn("fingerprint", fingerprint()).join(self.members, "fingerprint").drop("fingerprint")
+        return vectors.withColumn("point", _point()).join(self.members, "point").drop("point")
 
 
 def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -> Lists:
     """Cluster the usable ``embedding`` column into ``max(1, n // vectors_per_list)`` lists, none for no rows."""
     if vectors_per_list < 1:
         raise ValueError("vectors_per_list must be at least 1.")
-    points, seen = checkpoint_measured(
-        vectors.groupBy(fingerprint().alias("point")).agg(
-            F.first("embedding").alias("embedding"), F.count("*").alias("weight")
-        ),
-        n_points=F.count("*"),
-        n_vectors=F.coalesce(F.sum("weight"), F.lit(0)),
+    distinct = vectors.groupBy(_point().alias("point")).agg(
+        F.first("embedding").alias("embedding"), F.count("*").alias("weight")
     )
-    n_lists = max(min(1, seen["n_vectors"]), seen["n_vectors"] // vectors_per_list)
-    n_filled = min(n_lists, seen["n_points"])
-    centres, members = _cluster(points, seen["n_points"], n_filled)
-
-    # Lists beyond the number of distinct vectors stay empty and point along the first axis.
-    axis = F.concat(F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), width - 1)).cast("array<float>")
-    if n_filled < n_lists:
-        spare = vectors.sparkSession.range(n_filled, n_lists).toDF("list_id")
-        centres = centres.unionByName(spare.withColumns({"centre": axis, "n_vectors": F.lit(0)}))
-    members = members.withColumnRenamed("point", "fingerprint")
-    if seen["n_points"] * MEMBER_BYTES <= Limits.of(vectors.sparkSession).broadcast_bytes:
-        members = F.broadcast(members)
-    return Lists(centres, members, seen["n_vectors"], n_lists)
-
-
-def _cluster(points: DataFrame, n_points: int, n_lists: int) -> tuple[DataFrame, DataFrame]:
-    """Cluster ``point, embedding, weight`` into exactly ``n_lists <= n_points`` lists."""
-    capacity = Limits.of(points.sparkSession).task_vectors
-    if n_points <= capacity:
-        shares = {"cell": F.lit(0), "first_list": F.lit(0), "n_lists": F.lit(n_lists)}
-        return _cluster_cells(points.withColumns(shares))
+    points, seen = checkpoint_measured(distinct, n_points=F.count("*"), n_vectors=F.sum("weight"))
+    n_points, n_vectors = seen["n_points"], seen["n_vectors"] or 0
+    n_lists = max(1, n_vectors // vectors_per_list) if n_vectors else 0
+
+    tree, members = _cluster(points, n_points, min(n_lists, n_points))
+    complete = CentreTree([*tree.levels[:-1], _with_empty_lists(tree.lists, n_lists, width)])
+    return Lists(complete, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
+
 
-    points = _split_into_cells(points, n_points, capacity)
-    cells, counted = checkpoint_measured(points.groupBy("cell").agg(F.count("*").alias("size")), n=F.count("*"))
-    n_cells = counted["n"]
-    centres, members = _cluster_cells(points.join(_share_out(cells, n_cells, n_points, max(n_lists, n_cells)), "cell"))
-    if n_cells <= n_lists:
-        return centres, members
+class _Clustering(NamedTuple):
+    tree: CentreTree
+    members: DataFrame
 
-    # Lists are to be larger than cells: each cell has become one centre, and those are clustered in turn.
-    merged, parents = _cluster(centres.toDF("point", "embedding", "weight"), n_cells, n_lists)
-    members = members.toDF("point", "cell").join(parents.toDF("cell", "list_id"), "cell")
-    return merged, members.select("point", "list_id")
 
+def _point() -> Column:
+    """A number that equal vectors share. Two others that happen to share it merely share a list too."""
+    return F.xxhash64("embedding")
 
-def _share_out(cells: DataFrame, n_cells: int, n_points: int, n_lists: int) -> DataFrame:
-    """Give each cell a run of list ids: one, and of the rest a share by its size. They add up exactly."""
-    cells = with_running_totals(cells, "cells_before", extra_before=F.col("size") - 1)
 
-    def extra_lists(extra_points: str) -> Column:
-        return F.expr(f"cast({extra_points} AS decimal(19)) * {n_lists - n_cells} div {max(1, n_points - n_cells)}")
+def _cluster(points: DataFrame, n_points: int, n_lists: int) -> _Clustering:
+    """Cluster about ``n_points`` rows of ``point, embedding, weight`` into lists with ids below ``n_lists``."""
+    capacity = Limits.of(points.sparkSession).task_vectors
+    if n_points <= capacity:
+        whole = {"cell": ROOT, "part": 0, "n_parts": 1, "first_list": 0, "n_lists": n_lists}
+        return _learn_in_cells(points.withColumns({name: F.lit(value) for name, value in whole.items()}), CentreTree())
+
+    n_cells = ceil(n_points * CELL_HEADROOM / capacity)
+    if n_lists < 2 * n_cells:
+        return _merge(_cluster(points, n_points, 2 * n_cells), n_lists)
+
+    # The draw only positions the borders between cells; every point is then placed and trained on.
+    n_drawn = min(n_cells * DRAWS_PER_CELL, n_points // 3)
+    drawn = points.where(F.pmod(F.xxhash64("point", F.lit(n_points)), F.lit(n_points)) < n_drawn)
+    cells = _cluster(drawn.withColumn("weight", F.lit(1)), n_drawn, n_cells).tree
+    assigned = cells.assign(points, "point", CELL_BEAM).selectExpr("point", "embedding", "weight", "list_id AS cell")
+    placed, seen = checkpoint_measured(assigned, n_points=F.count("*"))
+
+    shares = _share_out(placed.groupBy("cell").agg(F.count("*").alias("size")), seen["n_points"], n_cells, n_lists)
+    # Points too alike to be told apart may overfill their cell, which is then dealt out by hash.
+    shares = shares.withColumn("n_parts", F.least(F.ceil(F.col("size") / capacity), "n_lists"))
+    parts = placed.join(broadcast_within_limit(shares, n_cells * NARROW_ROW_BYTES), "cell")
+    parts = parts.withColumn("part", F.pmod("point", "n_parts"))
+    return _learn_in_cells(spread(parts, "cell", "part", min_tasks=n_cells // CELLS_PER_TASK), cells)
+
+
+def _share_out(cells: DataFrame, n_points: int, n_cells: int, n_lists: int) -> DataFrame:
+    """Give each ``cell`` a run of ``n_lists`` ids from ``first_list``: one, and of the rest a share by ``size``."""
+
+    def share_of(points: str) -> Column:
+        return F.expr(f"cast({points} AS decimal(19)) * {n_lists - n_cells} div {n_points}")
+
+    return with_running_totals(cells.orderBy("cell"), "place", before=F.col("size")).select(
+        "cell",
+        "size",
+        (F.col("cell") + share_of("before")).alias("first_list"),
+        (1 + share_of("before + size") - share_of("before")).alias("n_lists"),
+    )
 
-    first_list = F.col("cells_before") + extra_lists("extra_before")
-    share = 1 + extra_lists("extra_before + size - 1") - extra_lists("extra_before")
-    return lookup_side(cells.select("cell", first_list.alias("first_list"), share.alias("n_lists")))
 
+def _learn_in_cells(points: DataFrame, cells: CentreTree) -> _Clustering:
+    """Run k-means on each part of each cell, and hang the resulting lists below the cells."""
 
-def _cluster_cells(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def cluster(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("point")
-        k, weights = cell["n_lists"][0].as_py(), cell["weight"].to_numpy()
-        centres, groups = spherical_kmeans(to_units(cell["embedding"]), weights, k)
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by("point")
+        plan = part.select(["cell", "part", "n_parts", "first_list", "n_lists"]).slice(0, 1).to_pylist()[0]
+        list_ids = plan["first_list"] + np.arange(
+            plan["n_lists"] * plan["part"] // plan["n_parts"], plan["n_lists"] * (plan["part"] + 1) // plan["n_parts"]
+        )
+        k, weights = min(len(list_ids), len(part)), part["weight"].to_numpy()
+        centres, groups = spherical_kmeans(to_units(part["embedding"]), weights, k)
         order = np.argsort(groups, kind="stable")
         starts = np.searchsorted(groups[order], np.arange(k + 1)).astype(np.int32)
         return pa.table(
             {
-                "list_id": cell["first_list"][0].as_py() + np.arange(k),
+                "list_id": list_ids[:k],
+                "parent_id": np.full(k, plan["cell"], np.int64),
                 "centre": to_vectors(centres),
                 "n_vectors": np.bincount(groups, weights, k).astype(np.int64),
-                "points": pa.ListArray.from_arrays(starts, cell["point"].to_numpy()[order]),
+                "points": pa.ListArray.from_arrays(starts, part["point"].to_numpy()[order]),
             }
         )
 
-    schema = "list_id bigint, centre array<float>, n_vectors bigint, points array<bigint>"
-    lists = checkpoint(points.groupBy("cell").applyInArrow(cluster, schema))
-    return lists.drop("points"), lists.select(F.explode("points").alias("point"), "list_id")
-
-
-def _split_into_cells(points: DataFrame, n_points: int, capacity: int) -> DataFrame:
-    """Add ``cell``, so that similar points share one and none is much above ``capacity``."""
-    oversized, settled = points.withColumns({"cell": F.lit(1).cast("bigint"), "size": F.lit(n_points)}), []
-    for level in range(ceil(log(n_points / capacity, MAX_CHILDREN)) + SPARE_LEVELS):
-        seeds, counted = checkpoint_measured(_child_centres(oversized, capacity / 3, level), n=F.count("*"))
-        moved = NearestFinder(seeds, counted["n"]).attach(oversized.drop("size"), "point", lists=F.array("cell"))
-        moved = checkpoint(moved.withColumn("cell", F.col("nearest")[0]["id"]).drop("nearest"))
-        sizes = lookup_side(moved.groupBy("cell").agg(F.count("*").alias("size")))
-        sized = moved.join(sizes, "cell")
-        settled.append(sized.where(F.col("size") <= capacity))
-        oversized = sized.where(F.col("size") > capacity)
-        if sizes.where(F.col("size") > capacity).isEmpty():
-            break
-    else:
-        # What is left is too alike to be told apart, and is dealt out by hash.
-        settled.append(oversized.withColumn("cell", F.xxhash64("cell", F.pmod("point", F.ceil(F.col("size") / capacity)))))
-    return reduce(DataFrame.unionByName, settled).drop("size")
-
-
-def _child_centres(points: DataFrame, child_size: float, level: int) -> DataFrame:
-    """Place each cell's children, as ``id, list_id, embedding``, from a bounded draw of its points.
-
-    The draw only positions the borders between cells; every point is assigned and trained on.
-    """
-
-    def place(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("point")
-        parent, k = cell["cell"][0].as_py(), min(len(cell), cell["n_children"][0].as_py())
-        centres, _ = spherical_kmeans(to_units(cell["embedding"]), np.ones(len(cell)), k)
-        ids = parent * MAX_CHILDREN + np.arange(k)
-        return pa.table({"id": ids, "list_id": np.full(k, parent), "embedding": to_vectors(centres)})
-
-    planned = points.withColumn("n_children", F.least(F.ceil(F.col("size") / child_size), F.lit(MAX_CHILDREN)))
-    ticket = F.pmod(F.xxhash64("point", F.lit(level)), F.col("size"))
-    drawn = planned.where(ticket < F.col("n_children") * POINTS_PER_CHILD_SEED)
-    return drawn.groupBy("cell").applyInArrow(place, "id bigint, list_id bigint, embedding array<float>")
+    learned = points.groupBy("cell", "part").applyInArrow(learn, f"{NODE_SCHEMA}, points array<bigint>")
+    lists, seen = checkpoint_measured(learned, n_lists=F.count("*"))
+    members = lists.select(F.explode("points").alias("point"), "list_id")
+    return _Clustering(cells.extended(Level(lists.drop("points"), seen["n_lists"])), members)
+
+
+def _merge(fine: _Clustering, n_lists: int) -> _Clustering:
+    """Make lists too large to be learned within a cell, by clustering the centres of smaller ones."""
+    occupied = fine.tree.lists.nodes.where(F.col("n_vectors") > 0)
+    points = occupied.selectExpr("list_id AS point", "centre AS embedding", "n_vectors AS weight")
+    coarse = _cluster(points, fine.tree.lists.size, n_lists)
+    members = fine.members.toDF("point", "fine_id").join(coarse.members.toDF("fine_id", "list_id"), "fine_id")
+    return _Clustering(coarse.tree, members.drop("fine_id"))
+
+
+def _with_empty_lists(learned: Level, n_lists: int, width: int) -> Level:
+    """Fill the ids that no distinct vector was left for with empty lists, which point along the first axis."""
+    if learned.size == n_lists:
+        return learned
+    all_ids = learned.nodes.sparkSession.range(n_lists).toDF("list_id")
+    empty = all_ids.join(learned.nodes.select("list_id"), "list_id", "left_anti").selectExpr(
+        "list_id",
+        f"{ROOT}L AS parent_id",
+        f"array_prepend(array_repeat(0F, {width - 1}), 1F) AS centre",
+        "0L AS n_vectors",
+    )
+    return Level(learned.nodes.unionByName(empty), n_lists)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors, unit_rows
+from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors, true_positions, unit_rows
 from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm
 from shelfmark.models.hashing import Embedder, HashingEmbedder
 from shelfmark.operators.generation import within_concurrency
@@ -56,14 +56,14 @@ def embed(
             texts = batch.drop_null().to_pylist()
             calls = [texts[start : start + batch_size] for start in range(0, len(texts), batch_size)]
             replies = [_checked(model(call), len(call), widths) for call in calls]
-            sizes = np.array([len(call) for call in calls], np.int32)
-            columns = [
-                to_column(np.concatenate(replies) if replies else np.empty((0, 0), np.float32)),
-                pa.array([uuid.uuid4().hex for _ in calls], pa.string()).take(np.repeat(np.arange(len(calls)), sizes)),
-                pa.array(np.repeat(sizes, sizes)),
-            ]
-            sent = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
-            yield scatter(pa.StructArray.from_arrays(columns, ["embedding", "batch_id", "batch_size"]), sent, len(batch))
+            call_of_text = np.arange(len(texts)) // batch_size
+            fields = {
+                "embedding": to_column(np.concatenate(replies) if replies else np.empty((0, 0), np.float32)),
+                "batch_id": pa.array([uuid.uuid4().hex for _ in calls], pa.string()).take(call_of_text),
+                "batch_size": pa.array(map(len, calls), pa.int32()).take(call_of_text),
+            }
+            results = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            yield scatter(results, true_positions(batch.is_valid()), len(batch))
 
     # Marked non-deterministic so that the optimizer never copies a paid call into a filter.
     called = within_concurrency(rows, model).withColumn("_reply", embedded.asNondeterministic()(text))

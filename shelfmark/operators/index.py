@@ -2,9 +2,6 @@
 
 An entry has its chunk's id, path and text, and its unit vector packed in ``embedding``. Loaded
 entries also offer that vector as the plain array ``unit``.
-
-Centres too many to broadcast are themselves clustered, level upon level, until the top one is
-small. A query descends that tree and keeps its best few nodes at each level.
 """
 
 from __future__ import annotations
@@ -12,17 +9,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import WIDTH, is_usable
-from shelfmark.operators.centres import with_best_list
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.packing import pack_usable, unit_array
-from shelfmark.operators.similarity import NearestFinder, in_lists, nearest
+from shelfmark.operators.routing import CentreTree
+from shelfmark.operators.similarity import in_lists, nearest
 from shelfmark.schemas import TABLES
 from shelfmark.session import Limits, checkpoint, checkpoint_measured
 from shelfmark.sources.tables import no_rows
@@ -33,27 +29,24 @@ DEFAULT_PROBES = 32
 # A query for more hits than this is compared with every entry instead of being routed.
 MAX_ROUTED_K = 1024
 
-NODES_PER_PARENT = 128
-NODE_SCHEMA = "level int, list_id bigint, parent_id bigint, centre array<float>, n_vectors bigint"
 VECTORS_PER_FILE = 32_768
 MAX_SHELVES = 4096
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader must know about an index.
+    """How entries are stored: neighbouring lists share a file, and files lie in a bounded number of folders.
 
-    ``level_sizes`` counts the nodes per level, the lists first. Neighbouring lists share a file,
-    and files are spread over a bounded number of ``shelf`` folders.
+    Such a folder is a ``shelf``. A search for a few questions opens only the shelves of their lists.
     """
 
     width: int
-    level_sizes: Sequence[int]
     vectors_per_list: int
     lists_per_file: int
 
-    def file_group(self) -> Column:
-        return F.expr(f"(list_id - pmod(list_id, {self.lists_per_file})) div {self.lists_per_file}")
+    def shelf(self) -> Column:
+        """The shelf of an entry's ``list_id``."""
+        return F.pmod(self._file_group(), F.lit(MAX_SHELVES)).cast("int")
 
     def in_lists(self, list_ids: Sequence[int]) -> Column:
         """A filter that prunes folders first, then row groups."""
@@ -62,15 +55,18 @@ class Layout:
 
     def arrange(self, entries: DataFrame) -> DataFrame:
         """Gather each file's lists. Rebalancing splits a list that is too large for one task."""
-        gathered = entries.withColumn("_group", self.file_group()).hint("rebalance", "_group")
+        gathered = entries.withColumn("_group", self._file_group()).hint("rebalance", "_group")
         return gathered.drop("_group").sortWithinPartitions("shelf", "list_id")
 
+    def _file_group(self) -> Column:
+        return F.expr(f"(list_id - pmod(list_id, {self.lists_per_file})) div {self.lists_per_file}")
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``nodes`` of the centre tree, and ``entries``: the chunks' columns with their ``list_id``."""
+    """The ``tree`` of centres, and ``entries``: the chunks' columns with their ``list_id``."""
 
-    nodes: DataFrame
+    tree: CentreTree
     entries: DataFrame
     layout: Layout
     folder: str | None = None
@@ -80,40 +76,41 @@ class VectorIndex:
         """Index the chunks with a usable ``embedding`` in lists learned from them."""
         usable = checkpoint(pack_usable(chunks.drop("unit"), width))
         lists = learn_lists(usable, vectors_per_list, width)
-        nodes, sizes = _centre_tree(lists.centres, lists.n_lists, width)
         n_files = max(chunks.sparkSession.sparkContext.defaultParallelism, lists.n_vectors / VECTORS_PER_FILE)
-        layout = Layout(width, sizes, vectors_per_list, max(1, ceil(lists.n_lists / n_files)))
-        return cls(nodes, lists.assign(usable), layout)
+        layout = Layout(width, vectors_per_list, max(1, ceil(lists.n_lists / n_files)))
+        return cls(lists.tree, lists.assign(usable), layout)
 
     @classmethod
     def around(cls, centres: DataFrame, chunks: DataFrame | None = None, width: int = WIDTH) -> VectorIndex:
-        """Index the chunks, if any, around the usable ones of the given centres; entries get their ``score``."""
+        """Index the chunks, if any, around the usable ones of the given centres; entries get their ``score``.
+
+        Nothing bounds the size of such lists, so each has a shelf of its own.
+        """
         if chunks is None:
             chunks = no_rows(centres.sparkSession, TABLES["embedded_chunks"])
-        usable, counted = checkpoint_measured(
-            centres.where(is_usable("centre", width)).select("list_id", "centre"), n=F.count("*")
-        )
-        nodes, sizes = _centre_tree(usable.withColumn("n_vectors", F.lit(None).cast("bigint")), counted["n"], width)
-        empty = cls(nodes, chunks.limit(0), Layout(width, sizes, VECTORS_PER_FILE, 1))
-        entries = empty.assign(chunks, "id")
-        return cls(nodes, entries.where(F.col("list_id").isNotNull()), empty.layout)
+        usable, seen = checkpoint_measured(centres.where(is_usable("centre", width)), n_centres=F.count("*"))
+        tree = CentreTree.flat(usable, seen["n_centres"])
+        entries = tree.assign(pack_usable(chunks, width), "id").where(F.isnotnull("list_id"))
+        return cls(tree, entries, Layout(width, VECTORS_PER_FILE, lists_per_file=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Open the newest version saved in ``folder``; nothing is read until it is searched."""
         commit = VersionedTable(spark, folder).latest()
-        if "layout" not in commit.properties:
+        saved = commit.properties
+        if "layout" not in saved:
             raise FileNotFoundError(f"There is no index in {folder}. Build one first.")
-        layout = Layout(**commit.properties["layout"])
+        layout = Layout(**saved["layout"])
+        tree = CentreTree.load(spark, f"{folder}/{saved['centres']}", saved["level_sizes"])
         entries = _entry_table(spark, folder, layout).read(commit)
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/{commit.properties['centres']}")
-        return cls(nodes, entries.withColumn("unit", unit_array()), layout, folder)
+        return cls(tree, entries.withColumn("unit", unit_array()), layout, folder)
 
     def save(self, folder: str) -> VectorIndex:
         """Replace the index in ``folder``, centres and entries in one step, and open it."""
         spark, centres = self.entries.sparkSession, f"centres/{uuid.uuid4().hex}"
-        self.nodes.write.parquet(f"{folder}/{centres}")
-        properties = {"layout": asdict(self.layout), "centres": centres}
+        self.tree.save(f"{folder}/{centres}")
+        level_sizes = [level.size for level in self.tree.levels]
+        properties = {"layout": asdict(self.layout), "centres": centres, "level_sizes": level_sizes}
         _entry_table(spark, folder, self.layout).overwrite(self._stored_form(self.entries), properties)
         return VectorIndex.load(spark, folder)
 
@@ -127,6 +124,7 @@ class VectorIndex:
 
     @property
     def table(self) -> VersionedTable:
+        """The table that holds the saved entries."""
         if self.folder is None:
             raise ValueError("This index has not been saved.")
         return _entry_table(self.entries.sparkSession, self.folder, self.layout)
@@ -134,11 +132,15 @@ class VectorIndex:
     @property
     def centres(self) -> DataFrame:
         """``list_id`` and ``centre`` of every list, empty ones too."""
-        return self.nodes.where("level = 0").select("list_id", "centre")
+        return self.tree.lists.nodes.select("list_id", "centre")
 
     @property
     def n_lists(self) -> int:
-        return self.layout.level_sizes[0]
+        return self.tree.lists.size
+
+    @property
+    def width(self) -> int:
+        return self.layout.width
 
     def read_lists(self, list_ids: Sequence[int]) -> DataFrame:
         """The entries of some lists; a saved index doesn't read the others."""
@@ -146,15 +148,11 @@ class VectorIndex:
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with a usable embedding, with the ``list_id`` and ``score`` of their nearest centre."""
-        return with_best_list(self.route(rows, key, 1))
+        return self.tree.assign(pack_usable(rows, self.width), key)
 
     def route(self, rows: DataFrame, key: str, n_probes: Column | int) -> DataFrame:
         """The rows with a usable embedding, with their ``nearest`` lists. Lists built empty are passed over."""
-        rows, within = pack_usable(rows, self.layout.width), None
-        for level, finder in reversed(list(enumerate(self._finders))):
-            beam = F.greatest(F.lit(n_probes), F.lit(DEFAULT_PROBES)) if level else n_probes
-            rows, within = finder.attach(rows, key, beam, within), F.col("nearest.id")
-        return rows
+        return self.tree.route(pack_usable(rows, self.width), key, n_probes)
 
     def search(self, queries: DataFrame, n_probes: int | None = DEFAULT_PROBES, fill: bool = True) -> DataFrame:
         """Rank the entries of the ``n_probes`` lists nearest to each query, or all entries for ``None``.
@@ -163,54 +161,32 @@ class VectorIndex:
         an unusable embedding get no hits. With ``fill`` a query probes at least ``k`` lists, so
         short lists can't leave it with fewer than ``k`` candidates.
         """
-        queries = pack_usable(queries, self.layout.width)
+        queries = pack_usable(queries, self.width)
         if n_probes is not None and n_probes < self.n_lists:
-            routed = F.col("k") <= MAX_ROUTED_K if fill else F.lit(True)
-            probes = F.when(routed & F.lit(fill), F.greatest("k", F.lit(n_probes))).otherwise(n_probes)
-            queries = self.route(queries, "query_id", probes).withColumn("lists", F.when(routed, F.col("nearest.id")))
-        per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
+            queries = self._with_probed_lists(queries, n_probes, fill)
+        lists_per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
         entries = self.entries.drop("score", "unit")
-        return nearest(queries, entries, max(1, per_block), self._in_lists).drop("shelf")
-
-    @cached_property
-    def _finders(self) -> list[NearestFinder]:
-        occupied = self.nodes.where(~F.col("n_vectors").eqNullSafe(0))
-        columns = ("list_id AS id", "coalesce(parent_id, -1L) AS list_id", "centre AS embedding")
-        per_block = max(1, Limits.of(occupied.sparkSession).task_vectors // (2 * NODES_PER_PARENT))
-        return [
-            NearestFinder(occupied.where(F.col("level") == level).selectExpr(*columns), size, per_block)
-            for level, size in enumerate(self.layout.level_sizes)
-        ]
+        return nearest(queries, entries, max(1, lists_per_block), self._skipping_other_lists).drop("shelf")
+
+    def _with_probed_lists(self, queries: DataFrame, n_probes: int, fill: bool) -> DataFrame:
+        if not fill:
+            return self.tree.route(queries, "query_id", n_probes).withColumn("lists", F.col("nearest.id"))
+        routed = F.col("k") <= MAX_ROUTED_K
+        enough = F.greatest(F.when(routed, F.col("k")), F.lit(n_probes))
+        return self.tree.route(queries, "query_id", enough).withColumn("lists", F.when(routed, F.col("nearest.id")))
+
+    def _skipping_other_lists(self, list_ids: Sequence[int]) -> Column:
+        """A filter that names most lists costs more to plan than it saves."""
+        return self._in_lists(list_ids) if 2 * len(list_ids) <= self.n_lists else F.lit(True)
 
     def _in_lists(self, list_ids: Sequence[int]) -> Column:
         return self.layout.in_lists(list_ids) if self.folder else in_lists(list_ids)
 
     def _stored_form(self, entries: DataFrame) -> DataFrame:
-        shelf = F.pmod(self.layout.file_group(), F.lit(MAX_SHELVES)).cast("int")
         unset = {"score": F.lit(None).cast("double"), "stale": F.lit(False)}
         filled = entries.withColumns({name: value for name, value in unset.items() if name not in entries.columns})
-        return filled.drop("unit").withColumn("shelf", shelf)
+        return filled.drop("unit").withColumn("shelf", self.layout.shelf())
 
 
 def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
     return VersionedTable(spark, folder, key=["id"], partition_by=["shelf"], arrange=layout.arrange)
-
-
-def _centre_tree(centres: DataFrame, n_lists: int, width: int) -> tuple[DataFrame, list[int]]:
-    """Stack levels of parents on the centres until the top level can be broadcast."""
-    limit = Limits.of(centres.sparkSession).broadcast_vectors
-    levels, sizes = [], [n_lists]
-    while sizes[-1] > max(1, limit):
-        children = centres.withColumnsRenamed({"list_id": "child_id", "centre": "embedding"})
-        unused = F.col("n_vectors").eqNullSafe(0)
-        parents = learn_lists(children.where(~unused), NODES_PER_PARENT, width)
-        linked = parents.assign(children.where(~unused)).unionByName(children.where(unused), allowMissingColumns=True)
-        levels.append(linked.select("child_id", "list_id", "embedding", "n_vectors"))
-        centres = parents.centres
-        sizes.append(parents.n_lists)
-    levels.append(centres.select("list_id", F.lit(None).cast("bigint"), "centre", "n_vectors"))
-    named = (
-        level.toDF("list_id", "parent_id", "centre", "n_vectors").withColumn("level", F.lit(number))
-        for number, level in enumerate(levels)
-    )
-    return reduce(DataFrame.unionByName, named), sizes

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import PACKED, scatter, to_matrix, to_packed, to_units, to_vectors, usable_rows
+from shelfmark.functions import matrices
+from shelfmark.functions.matrices import PACKED
 from shelfmark.functions.vectors import WIDTH
 
 
@@ -18,9 +19,10 @@ def pack_usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
 
     @F.arrow_udf(PACKED)
     def pack(vectors: pa.Array) -> pa.Array:
-        usable = usable_rows(vectors, width)
-        return scatter(to_packed(to_matrix(vectors.take(usable))), usable, len(vectors))
+        usable = matrices.usable_rows(vectors, width)
+        return matrices.scatter(matrices.to_packed(matrices.to_matrix(vectors.take(usable))), usable, len(vectors))
 
+    # Marked non-deterministic so that the optimizer doesn't pack once more for the filter.
     packed = pack.asNondeterministic()(F.col("embedding").cast("array<float>"))
     return rows.withColumn("embedding", packed).where(F.isnotnull("embedding"))
 
@@ -30,7 +32,7 @@ def unit_array(vector: Column | str = "embedding") -> Column:
 
     @F.arrow_udf("array<float>")
     def unpack(vectors: pa.Array) -> pa.Array:
-        present = np.flatnonzero(vectors.is_valid().to_numpy(zero_copy_only=False))
-        return scatter(to_vectors(to_units(vectors.drop_null()).astype(np.float32)), present, len(vectors))
+        units = matrices.to_units(vectors.drop_null()).astype(np.float32)
+        return matrices.scatter(matrices.to_vectors(units), matrices.true_positions(vectors.is_valid()), len(vectors))
 
     return unpack(vector)

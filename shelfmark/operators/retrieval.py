@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import tokens
@@ -13,6 +14,7 @@ from shelfmark.models.hashing import Embedder
 from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.similarity import nearest, ranked_list
+from shelfmark.sources.tables import as_frame
 
 # Chunks per answer, and the number and least score of a search's hits unless the caller sets them.
 ANSWER_K = 4
@@ -21,6 +23,17 @@ SEARCH_THRESHOLD = 0.65
 
 SOURCE_FIELDS = ("id", "path", "chunk", "score")
 
+# A DataFrame, the name of a table or a plain list of question texts.
+Questions = DataFrame | str | Sequence[str]
+
+
+def question_table(spark: SparkSession, questions: Questions, key: str = "question_id") -> DataFrame:
+    """The questions as a DataFrame; those of a plain list are keyed by their position."""
+    if isinstance(questions, DataFrame | str):
+        return as_frame(spark, questions)
+    columns = {key: pa.array(range(len(questions)), pa.int64()), "question": pa.array(questions, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
 
 def exact_search(
     questions: DataFrame,
@@ -53,7 +66,7 @@ def index_search(
 
 
 def text_search(
-    questions: DataFrame | Sequence[str],
+    questions: Questions,
     chunks: DataFrame,
     key: str = "question_id",
     k: int = ANSWER_K,
@@ -62,11 +75,10 @@ def text_search(
 ) -> DataFrame:
     """Embed ``question`` and ``chunk`` texts with one embedder and search exactly.
 
-    A plain list of questions is keyed by position. A question without tokens has no hits.
+    A question without tokens has no hits.
     """
-    if not isinstance(questions, DataFrame):
-        questions = chunks.sparkSession.createDataFrame(list(enumerate(questions)), f"{key} bigint, question string")
-    asked = questions.where(F.size(tokens("question")) > 0).select(key, "question")
+    asked = question_table(chunks.sparkSession, questions, key).select(key, "question")
+    asked = asked.where(F.size(tokens("question")) > 0)
     vectors = embed(asked, "question", embedder, batch_size, "packed").where(F.isnotnull("embedding"))
     hits = nearest(_queries(vectors, key, k), embed(chunks.drop("embedding"), "chunk", embedder, batch_size, "packed"))
     return hits.withColumnRenamed("query_id", key)
@@ -86,7 +98,11 @@ def own_settings() -> dict[str, Column]:
 
 
 def _queries(
-    questions: DataFrame, key: str, k: Column | int, threshold: Column | float | None = None, folder: Column | None = None
+    questions: DataFrame,
+    key: str,
+    k: Column | int,
+    threshold: Column | float | None = None,
+    folder: Column | None = None,
 ) -> DataFrame:
     return questions.select(
         F.col(key).alias("query_id"),

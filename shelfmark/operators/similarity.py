@@ -1,8 +1,8 @@
 """Exact cosine top-k between two tables of any size.
 
 Pairs are scored inside tasks by matrix product and never become rows: a task emits only its own
-best ``k`` per query. A side within the broadcast limit is broadcast and the other is not shuffled.
-Otherwise both are cut into tiles of bounded size, however uneven the lists are.
+best ``k`` per query. Queries within the broadcast limit are broadcast, and the candidates are
+scored where they lie. Beyond it both sides are cut into tiles.
 
 Queries have ``query_id`` and ``embedding``, and optionally ``k``, ``threshold`` and one
 restriction: ``lists`` (the ``list_id`` values to search) or ``folder`` (a prefix of ``path``).
@@ -13,8 +13,8 @@ unique ``id`` and ``embedding``. Vectors on either side may be arrays or packed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +23,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.matrices import scatter, to_units, usable_rows
-from shelfmark.functions.ranking import Candidates, Queries, match_lists
+from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
-from shelfmark.session import Limits, checkpoint, checkpoint_measured, lookup_side
+from shelfmark.operators import tiling
+from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured
+
+# The optional columns of a query, and SQL for the value that an absent one stands for.
+QUERY_DEFAULTS = {
+    "k": "1",
+    "threshold": "double('-inf')",
+    "lists": "cast(NULL AS array<bigint>)",
+    "folder": "cast(NULL AS string)",
+}
 
-SETTINGS = ("embedding", "k", "threshold", "lists", "folder")
 HIT_BYTES = 96
 LIST_ID_BYTES = 8
 
 # The most list ids worth spelling out in a filter that the Parquet reader can apply.
 MAX_FILTERED_LISTS = 20_000
 
+# A task passes its matches on early once it holds this many, as it may for a very large k.
+MAX_HELD_MATCHES = 1 << 19
+
+ListFilter = Callable[[Sequence[int]], Column]
+
 
 def in_lists(list_ids: Sequence[int]) -> Column:
     """Whether ``list_id`` is one of the given; built as text, since ``isin`` is slow for thousands."""
     return F.expr(f"list_id IN ({','.join(f'{int(one)}L' for one in list_ids)})") if list_ids else F.lit(False)
 
 
+def query_settings(**given: Column) -> list[Column]:
+    """All optional columns of a query under their names, with defaults for those not given."""
+    return [(given[name] if name in given else F.expr(sql)).alias(name) for name, sql in QUERY_DEFAULTS.items()]
+
+
 def nearest(
-    queries: DataFrame,
-    candidates: DataFrame,
-    lists_per_block: int = 1,
-    list_filter: Callable[[Sequence[int]], Column] = in_lists,
+    queries: DataFrame, candidates: DataFrame, lists_per_block: int = 1, list_filter: ListFilter = in_lists
 ) -> DataFrame:
     """Return ``query_id, rank, id, score`` and the candidates' other columns for each hit.
 
@@ -53,81 +68,32 @@ def nearest(
     ``lists_per_block`` says how many neighbouring lists share a tile, and ``list_filter`` lets a
     partitioned table skip the lists nobody searches.
     """
+    queries, demand = _measure(queries)
     limits = Limits.of(queries.sparkSession)
-    queries, asked = checkpoint_measured(
-        _with_defaults(queries).select("query_id", *SETTINGS).where((F.col("k") >= 1) & ~F.isnan("threshold")),
-        n=F.count("*"),
-        n_listed=F.count("lists"),
-        n_foldered=F.count("folder"),
-        n_hits=F.sum("k"),
-        extra_bytes=F.sum(F.coalesce(F.array_size("lists") * LIST_ID_BYTES, F.octet_length("folder"), F.lit(0))),
-    )
-    fits = asked["n"] <= limits.broadcast_vectors and (asked["extra_bytes"] or 0) <= limits.broadcast_bytes
-    if fits:
+    if demand.n_queries <= limits.broadcast_vectors and demand.restriction_bytes <= limits.broadcast_bytes:
         block = queries.toArrow()
-        if asked["n_listed"] == asked["n"]:
-            probed = pc.unique(pc.list_flatten(block["lists"])).to_pylist()
-            fits = len(probed) <= MAX_FILTERED_LISTS
-            candidates = candidates.where(list_filter(probed)) if fits else candidates
-
-    restricted_by = ["list_id"] * bool(asked["n_listed"]) + [local_path("path").alias("path")] * bool(asked["n_foldered"])
-    vectors = candidates.select("id", "embedding", *restricted_by)
-    schema = f"query_id {dict(queries.dtypes)['query_id']}, k int, id bigint, score double"
-    if fits:
-        matches = _scan(block, vectors, schema)
+        if demand.n_listed == demand.n_queries:
+            candidates = _in_probed_lists(candidates, block, list_filter)
+        matches = _match_broadcast(block, demand.vectors_of(candidates), tiling.match_schema(queries))
     else:
-        tilings = []
-        if asked["n_listed"]:
-            tilings.append(_tiles_by_list(queries, vectors, lists_per_block, limits.task_vectors))
-        if n_unlisted := asked["n"] - asked["n_listed"]:
-            tilings.append(_tiles_over_all(queries, n_unlisted, vectors, limits.task_vectors))
-        matches = reduce(DataFrame.unionByName, (_match_tiles(*tiling, schema) for tiling in tilings))
-
-    order = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
-    hits = matches.withColumn("rank", F.row_number().over(order)).where("rank <= k")
-    hits = hits.select("query_id", "rank", "id", "score")
+        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists_per_block)
+
+    best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
+    ranked = matches.withColumn("rank", F.row_number().over(best_first))
+    hits = ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score")
+
+    # Texts are looked up only now, so that they pass through neither Python nor the ranking shuffle.
     details = candidates.drop("embedding")
     if details.columns == ["id"]:
         return hits
-    if (asked["n_hits"] or 0) * HIT_BYTES <= limits.broadcast_bytes:
-        hits = F.broadcast(hits)
-    return hits.join(details, "id").select(*hits.columns, *details.drop("id").columns)
-
+    described = broadcast_within_limit(hits, demand.max_hits * HIT_BYTES).join(details, "id")
+    return described.select(*hits.columns, *details.drop("id").columns)
 
-class NearestFinder:
-    """Adds to each row the array ``nearest`` of its best candidates as ``(id, score)``.
 
-    Made for a small candidate side such as list centres, which is broadcast once and then serves
-    any number of tables without a shuffle. A larger one falls back on ``nearest``.
-    """
-
-    def __init__(self, candidates: DataFrame, n_candidates: int, lists_per_block: int = 1):
-        spark = candidates.sparkSession
-        self._candidates, self._lists_per_block = candidates, lists_per_block
-        fits = n_candidates <= Limits.of(spark).broadcast_vectors
-        self._shared = spark.sparkContext.broadcast(candidates.toArrow()) if fits else None
-
-    def attach(self, rows: DataFrame, key: str, k: Column | int = 1, lists: Column | None = None) -> DataFrame:
-        """``rows`` have the unique column ``key`` and an ``embedding``; none of them is dropped."""
-        settings = {"embedding": F.col("embedding"), **_defaults(), "k": F.lit(k).cast("int")}
-        settings.update({} if lists is None else {"lists": lists})
-        columns = [settings[name].alias(name) for name in SETTINGS]
-        if self._shared is None:
-            return self._attach_by_join(checkpoint(rows), key, columns)
-        shared = self._shared
-
-        @F.arrow_udf("array<struct<id:bigint,score:double>>")
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            candidates = Candidates(shared.value)
-            for batch in batches:
-                yield from match_lists(pa.RecordBatch.from_struct_array(batch), candidates)
-
-        return rows.withColumn("nearest", find.asNondeterministic()(F.struct(*columns)))
-
-    def _attach_by_join(self, rows: DataFrame, key: str, settings: list[Column]) -> DataFrame:
-        hits = nearest(rows.select(F.col(key).alias("query_id"), *settings), self._candidates, self._lists_per_block)
-        found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score").alias("nearest"))
-        return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce("nearest", F.array()))
+def ranked_list(*fields: str) -> Column:
+    """Aggregate one query's hits, at most its ``k``, into an array of structs in rank order."""
+    ordered = F.sort_array(F.collect_list(F.struct("rank", *fields)))
+    return F.transform(ordered, lambda hit: hit.dropFields("rank"))
 
 
 def cosine_udf(width: int):
@@ -142,82 +108,64 @@ def cosine_udf(width: int):
     return cosine
 
 
-def ranked_list(*fields: str) -> Column:
-    """Aggregate one query's hits, at most its ``k``, into an array of structs in rank order."""
-    ordered = F.sort_array(F.collect_list(F.struct("rank", *fields)))
-    return F.transform(ordered, lambda hit: hit.dropFields("rank"))
-
-
-def _defaults() -> dict[str, Column]:
-    return {
-        "k": F.lit(1),
-        "threshold": F.lit(float("-inf")),
-        "lists": F.lit(None).cast("array<bigint>"),
-        "folder": F.lit(None).cast("string"),
-    }
-
-
-def _with_defaults(queries: DataFrame) -> DataFrame:
-    return queries.withColumns({name: value for name, value in _defaults().items() if name not in queries.columns})
+@dataclass(frozen=True)
+class _Demand:
+    """What a table of queries asks for, as far as the choice of plan depends on it."""
+
+    n_queries: int
+    n_listed: int
+    n_foldered: int
+    max_hits: int
+    restriction_bytes: int
+
+    def vectors_of(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with just the columns that scoring these queries needs."""
+        columns = [F.col("id"), F.col("embedding")]
+        if self.n_listed:
+            columns.append(F.col("list_id"))
+        if self.n_foldered:
+            columns.append(local_path("path").alias("path"))
+        return candidates.select(columns)
+
+
+def _measure(queries: DataFrame) -> tuple[DataFrame, _Demand]:
+    settings = query_settings(**{name: F.col(name) for name in QUERY_DEFAULTS.keys() & set(queries.columns)})
+    answerable = queries.select("query_id", "embedding", *settings).where("k >= 1 AND NOT isnan(threshold)")
+    saved, totals = checkpoint_measured(
+        answerable,
+        n_queries=F.count("*"),
+        n_listed=F.count("lists"),
+        n_foldered=F.count("folder"),
+        max_hits=F.sum("k"),
+        restriction_bytes=F.sum(F.coalesce(F.array_size("lists") * LIST_ID_BYTES, F.octet_length("folder"))),
+    )
+    return saved, _Demand(**{name: total or 0 for name, total in totals.items()})
 
 
-def _match_blocks(blocks: list[Queries], vectors: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
-    candidates = Candidates(vectors, blocks[0].width)
-    for block in blocks:
-        rows, ids, scores = block.best_matches(candidates)
-        yield pa.table({"query_id": block.rows["query_id"].take(rows), "k": block.k[rows], "id": ids, "score": scores})
+def _in_probed_lists(candidates: DataFrame, queries: pa.Table, list_filter: ListFilter) -> DataFrame:
+    probed = pc.unique(pc.list_flatten(queries["lists"])).to_pylist()
+    return candidates.where(list_filter(probed)) if len(probed) <= MAX_FILTERED_LISTS else candidates
 
 
-def _scan(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:
-    """Match broadcast queries against each batch of candidates where it lies."""
+def _match_broadcast(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = None
+        block, best = Queries(shared.value), NO_MATCHES
         for batch in batches:
-            blocks = blocks or Queries.in_blocks(shared.value)
-            for matches in _match_blocks(blocks, batch):
-                yield from matches.to_batches()
+            best = block.best_matches(Candidates(batch, block.width), best)
+            if len(best.ids) > MAX_HELD_MATCHES:
+                yield from block.match_table(best).to_batches()
+                best = NO_MATCHES
+        yield from block.match_table(best).to_batches()
 
     return vectors.mapInArrow(match, schema)
 
 
-def _tiles_over_all(queries: DataFrame, n_queries: int, vectors: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
-    """One grid for the queries that must meet every candidate."""
-    grid = {
-        "block": F.lit(0),
-        "n_rows": F.lit(ceil(n_queries / side)),
-        "n_columns": F.lit(max(1, ceil(vectors.count() / side))),
-    }
-    return queries.where(F.col("lists").isNull()).withColumns(grid), vectors.withColumns(grid)
-
-
-def _tiles_by_list(queries: DataFrame, vectors: DataFrame, per_block: int, side: int) -> tuple[DataFrame, DataFrame]:
-    """One grid per block of lists, sized to its own load. Blocks that nobody searches drop out."""
-
-    def block_of(list_id: Column) -> Column:
-        return F.floor(list_id / per_block)
-
-    queries = queries.withColumn("block", F.explode(F.array_distinct(F.transform("lists", block_of))))
-    queries = queries.withColumn("lists", F.filter("lists", lambda list_id: block_of(list_id) == F.col("block")))
-    vectors = vectors.withColumn("block", block_of(F.col("list_id")))
-    n_rows = queries.groupBy("block").agg(F.ceil(F.count("*") / side).alias("n_rows"))
-    n_columns = vectors.groupBy("block").agg(F.ceil(F.count("*") / side).alias("n_columns"))
-    grids = lookup_side(n_rows.join(n_columns, "block"))
-    return queries.join(grids, "block"), vectors.join(grids, "block")
-
-
-def _match_tiles(queries: DataFrame, vectors: DataFrame, schema: str) -> DataFrame:
-    """Send each query along one row of its grid and each candidate down one column: they meet once."""
-
-    def lay_out(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"n_{own}s")).cast("bigint"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{other}s") - 1)))
-        return copied.drop("n_rows", "n_columns")
-
-    def match(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
-        return pa.concat_tables(_match_blocks(Queries.in_blocks(tile_queries), tile_vectors))
-
-    tile = ("block", "row", "column")
-    by_query = lay_out(queries, "query_id", "row", "column").groupBy(*tile)
-    return by_query.cogroup(lay_out(vectors, "id", "column", "row").groupBy(*tile)).applyInArrow(match, schema)
+def _match_tiled(queries: DataFrame, demand: _Demand, vectors: DataFrame, lists_per_block: int) -> DataFrame:
+    matches = []
+    if demand.n_listed:
+        matches.append(tiling.match_by_list(queries, vectors, lists_per_block))
+    if n_unlisted := demand.n_queries - demand.n_listed:
+        matches.append(tiling.match_all(queries.where(F.isnull("lists")), n_unlisted, vectors))
+    return reduce(DataFrame.unionByName, matches)

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.matrices import positions_by_value, usable_rows
-from shelfmark.functions.ranking import Candidates, Queries
+from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER
 from shelfmark.functions.vectors import SCORE_SCALE, TINY_NORM, WIDTH
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD
 from shelfmark.operators.similarity import cosine_udf
 from shelfmark.schemas import TABLES
-from shelfmark.session import Limits
 from shelfmark.sources.filesystem import Location, open_in_task
 
 BYTES_PER_SHARD = 128 << 20
+CHUNKS_PER_BATCH = 2048
 
 FILE_NAME = """
 CREATE OR REPLACE TEMPORARY FUNCTION file_name(path STRING) RETURNS STRING
@@ -76,38 +78,53 @@ def register_search(spark: SparkSession, chunk_folder: str, name: str = "search_
     """Register the exact search ``name(embedding, k => 3, threshold => 0.65)`` as a table function.
 
     It searches the Parquet files now in ``chunk_folder``, which hold ``id, path, embedding``.
-    Joining the corpus inside a lateral call would make a row of every pair of call and chunk, so
-    tasks read their own shard of row groups through Arrow's file systems instead.
+    Joining the corpus inside a lateral call would be a cross join, with a row for every pair of
+    call and chunk. So Spark shuffles the calls to the shards, and a task reads its own shard.
     """
     files = spark.read.schema(TABLES["embedded_chunks"]).parquet(chunk_folder).inputFiles()
-    cores, batch_size = spark.sparkContext.defaultParallelism, Limits.of(spark).task_vectors
-    per_file = ceil(max(Location(spark, chunk_folder).size() / BYTES_PER_SHARD, cores) / max(1, len(files)))
-    shared_files = spark.sparkContext.broadcast(files)
-
-    def read_shard(shard: int) -> Iterator[pa.RecordBatch]:
-        for uri in shared_files.value[shard // per_file :][:1]:
-            system, path = open_in_task(uri)
-            with pq.ParquetFile(path, filesystem=system) as file:
-                row_groups = range(shard % per_file, file.num_row_groups, per_file)
-                yield from file.iter_batches(batch_size, row_groups, ["id", "path", "embedding"], use_threads=False)
+    wanted_shards = max(Location(spark, chunk_folder).size() / BYTES_PER_SHARD, spark.sparkContext.defaultParallelism)
+    shards = _Shards(spark.sparkContext.broadcast(files), ceil(wanted_shards / max(1, len(files))))
 
     @F.arrow_udf("array<struct<id:bigint,path:string,score:double>>")
-    def search_shard(shards: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
-        calls = pa.table({"shard": shards, "embedding": vectors, "k": ks, "threshold": thresholds})
-        calls = calls.append_column("place", pa.array(range(len(calls)))).take(usable_rows(vectors, width))
-        calls = calls.filter(calls["k"].to_numpy() >= 1)
-        hits: list[list[tuple]] = [[] for _ in shards]
-        for shard, rows in positions_by_value(calls["shard"].to_numpy()).items():
-            for batch in read_shard(shard):
-                candidates = Candidates(batch, width)
-                paths = dict(zip(candidates.ids, candidates.rows["path"].to_pylist()))
-                for block in Queries.in_blocks(calls.take(rows)):
-                    matches = block.best_matches(candidates)
-                    for place, found, score in zip(block.rows["place"].to_numpy()[matches.rows], *matches[1:]):
-                        hits[place].append((found, paths[found], score))
+    def search_in_shard(shard_numbers: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
+        calls = pa.table({"embedding": vectors, "k": ks, "threshold": thresholds})
+        answerable = np.intersect1d(usable_rows(vectors, width), np.flatnonzero(ks.to_numpy() >= 1))
+        hits: list[list[tuple]] = [[] for _ in range(len(calls))]
+        for shard, places in positions_by_value(shard_numbers.to_numpy()[answerable]).items():
+            rows = answerable[places]
+            for row, hit in _hits_in(shards.read(shard), Queries(calls.take(rows))):
+                hits[rows[row]].append(hit)
         return pa.array(hits, pa.list_(pa.struct({"id": pa.int64(), "path": pa.string(), "score": pa.float64()})))
 
-    n_shards = max(1, len(files) * per_file)
-    spark.udf.register(f"{name}_in_shard", search_shard)
+    n_shards = max(1, len(files) * shards.per_file)
+    spark.udf.register(f"{name}_in_shard", search_in_shard)
     settings = {"k": SEARCH_K, "threshold": SEARCH_THRESHOLD, "scale": SCORE_SCALE}
     spark.sql(SEARCH_FUNCTION.format(name=name, n_shards=n_shards, n_tasks=2 * n_shards, **settings))
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Parquet ``files`` whose row groups are dealt out to ``per_file`` numbered shards each."""
+
+    files: Broadcast
+    per_file: int
+
+    def read(self, shard: int) -> Iterator[pa.RecordBatch]:
+        if not self.files.value:
+            return
+        file_number, first_group = divmod(shard, self.per_file)
+        system, path = open_in_task(self.files.value[file_number])
+        with pq.ParquetFile(path, filesystem=system) as file:
+            row_groups = range(first_group, file.num_row_groups, self.per_file)
+            yield from file.iter_batches(CHUNKS_PER_BATCH, row_groups, ["id", "path", "embedding"], use_threads=False)
+
+
+def _hits_in(batches: Iterator[pa.RecordBatch], calls: Queries) -> Iterator[tuple[int, tuple]]:
+    """Each call's best hits among the batches, as its position and ``(id, path, score)``."""
+    best, paths = NO_MATCHES, {}
+    for batch in batches:
+        best = calls.best_matches(Candidates(batch, calls.width), best)
+        paths.update(zip(batch["id"].to_pylist(), batch["path"].to_pylist()))
+        paths = {found: paths[found] for found in best.ids.tolist()}
+    for row, found, score in zip(*(column.tolist() for column in best)):
+        yield row, (found, paths[found], score)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +20,13 @@ from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, index_search, with_sources
 from shelfmark.schemas import SOURCES
 from shelfmark.session import checkpoint, lookup_side, spread
-from shelfmark.sources.tables import no_rows
 
-CALL_IDENTITY = "struct<name:string,arguments:string>"
+# What became of one call.
+RESULT = f"struct<name:string,arguments:string,status:string,output:string,sources:{SOURCES}>"
+
+# The output of a call that can't run is this prefix and the reason.
+ERROR_PREFIX = "Error: "
+UNKNOWN_TOOL = "unknown_tool"
 
 # How to read a value of each JSON Schema type; the result is null for any other type.
 JSON_READERS: dict[str, Callable[[Column], Column]] = {
@@ -51,9 +55,10 @@ SEARCH_PARAMETERS = {
 
 @dataclass(frozen=True)
 class Tool:
-    """``run`` gets a ``call_key`` and a column per parameter, and adds ``output`` and perhaps ``sources``.
+    """Something that the model may call.
 
-    It keeps all rows and columns. The parameters of a call that can't run are null.
+    ``run`` gets the valid calls as a unique ``call_key`` and a typed column per parameter. It keeps
+    their rows and columns and adds ``output``, and ``sources`` if it has any.
     """
 
     name: str
@@ -69,16 +74,18 @@ class Tool:
         }
         required = [name for name, parameter in self.parameters.items() if parameter.default is None]
         schema = {"type": "object", "properties": properties, "required": required}
-        return {"type": "function", "function": {"name": self.name, "description": self.description, "parameters": schema}}
+        function = {"name": self.name, "description": self.description, "parameters": schema}
+        return {"type": "function", "function": function}
 
 
 def search_tool(index: VectorIndex, embedder: Embedder | None = None, n_probes: int | None = DEFAULT_PROBES) -> Tool:
     """Document search over an index whose chunks were embedded by ``embedder``."""
+    output = search_output(F.col("sources"), F.col("threshold"))
 
     def run(calls: DataFrame) -> DataFrame:
-        queries = embed(calls.select("call_key", "query", "k", "threshold"), "query", embedder, form="packed")
+        queries = embed(calls.select("call_key", *SEARCH_PARAMETERS), "query", embedder, form="packed")
         hits = index_search(queries, index, "call_key", F.col("k"), F.col("threshold"), n_probes)
-        return with_sources(calls, hits, "call_key").withColumn("output", search_output(F.col("sources"), F.col("threshold")))
+        return with_sources(calls, hits, "call_key").withColumn("output", output)
 
     return Tool(SEARCH_TOOL, "Find the passages of the library that best match a query.", SEARCH_PARAMETERS, run)
 
@@ -93,24 +100,44 @@ def sql_function_tool(name: str, description: str, parameters: Mapping[str, Para
     return Tool(name, description, parameters, run)
 
 
+def python_tool(name: str, description: str, parameters: Mapping[str, Parameter], function: Callable) -> Tool:
+    """A Python function as a tool, called inside tasks. What it raises becomes the output of that one call."""
+
+    def output_of(call: dict) -> str:
+        try:
+            return str(function(**{parameter: call[parameter] for parameter in parameters}))
+        except Exception as error:
+            return f"{ERROR_PREFIX}{error}"
+
+    def run(calls: DataFrame) -> DataFrame:
+        @F.arrow_udf("string")
+        def outputs(batch: pa.Array) -> pa.Array:
+            return pa.array(map(output_of, batch.to_pylist()), pa.string())
+
+        return calls.withColumn("output", outputs.asNondeterministic()(F.struct("call_key", *parameters)))
+
+    return Tool(name, description, parameters, run)
+
+
 def parse_arguments(calls: DataFrame, tool_name: str, parameters: Mapping[str, Parameter]) -> DataFrame:
-    """Add ``status`` and, for calls that are ``ok``, a typed column per parameter with its default."""
+    """Replace ``name`` and ``arguments`` by a ``status`` and a typed column per parameter, null unless ``ok``."""
     given = F.col("_given")
-    values, checks = {}, [F.size(F.array_except(F.map_keys(given), F.array(*map(F.lit, parameters)))) == 0]
+    values, valid = {}, F.size(F.array_except(F.map_keys(given), F.array(*map(F.lit, parameters)))) == 0
     for name, parameter in parameters.items():
         read = JSON_READERS[parameter.type](given[name])
         values[name] = F.when(F.map_contains_key(given, name), read).otherwise(parameter.default)
-        checks.append(F.col(name).isNotNull() if parameter.minimum is None else F.col(name) >= parameter.minimum)
+        valid &= F.isnotnull(name) if parameter.minimum is None else F.col(name) >= parameter.minimum
     status = (
-        F.when(~F.col("_tool").eqNullSafe(tool_name), "unknown_tool")
+        F.when(~F.col("_tool").eqNullSafe(tool_name), UNKNOWN_TOOL)
         .when(given.isNull(), "bad_json")
-        .when(reduce(and_, checks), "ok")
+        .when(valid, "ok")
         .otherwise("bad_arguments")
     )
+    # The call's own columns move out of the way first, since a parameter may be called "name" too.
     parsed = with_json_object(calls, "_given", F.col("arguments"), "map<string,variant>")
-    checked = parsed.withColumnRenamed("name", "_tool").drop("arguments").withColumns(values).withColumn("status", status)
-    runnable = {name: F.when(F.col("status") == "ok", F.col(name)) for name in parameters}
-    return checked.withColumns(runnable).drop("_given", "_tool")
+    typed = parsed.withColumnRenamed("name", "_tool").drop("arguments").withColumns(values)
+    only_if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in parameters}
+    return typed.withColumn("status", status).withColumns(only_if_ok).drop("_given", "_tool")
 
 
 def with_results(rows: DataFrame, calls: Column, tools: Sequence[Tool]) -> DataFrame:
@@ -119,33 +146,25 @@ def with_results(rows: DataFrame, calls: Column, tools: Sequence[Tool]) -> DataF
     Rows with equal calls share the work. A call that can't run gets an error text as its output
     and disturbs no other call.
     """
-    keyed = rows.withColumn("_calls", F.transform(calls, _identity)).withColumn("_key", F.sha2(F.to_json("_calls"), 256))
-    distinct = keyed.select("_key", F.posexplode("_calls").alias("_place", "_call")).distinct()
-    pending = checkpoint(spread(distinct).selectExpr("_key", "_call", "_key || _place AS call_key", "_call.*"))
-
-    results = no_rows(rows.sparkSession, f"_key string, _call {CALL_IDENTITY}, status string, output string, sources {SOURCES}")
-    unknown = pending.where(F.isnull("name") | ~F.col("name").isin([tool.name for tool in tools]))
-    for served in (
-        unknown.withColumn("status", F.lit("unknown_tool")),
-        *(tool.run(parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters)) for tool in tools),
-    ):
-        offered = [name for name in results.columns if name in served.columns]
-        results = results.unionByName(served.select(offered), allowMissingColumns=True)
-
-    gathered = (
-        results.withColumn("output", F.expr("if(status = 'ok', output, 'Error: ' || status)"))
-        .groupBy("_key")
-        .agg(
-            F.expr("collect_list(struct(_call AS call, status, output, sources)) AS results"),
-            F.expr("sum(2 * octet_length(output) + octet_length(to_json(_call)) + 256) AS _bytes"),
-        )
-    )
-    return keyed.join(lookup_side(gathered, F.col("_bytes")), "_key", "left").drop("_calls", "_key", "_bytes")
+    if not tools:
+        return rows.withColumn("results", F.array().cast(f"array<{RESULT}>"))
+    keyed = rows.withColumn("_calls", F.transform(calls, _identity))
+    keyed = keyed.withColumn("_calls_key", F.sha2(F.to_json("_calls"), 256))
+    distinct = spread(keyed.select("_calls_key", F.posexplode("_calls").alias("_place", "_call")).distinct())
+    pending = distinct.selectExpr("_calls_key", "_call", "_calls_key || _place AS call_key", "_call.*")
 
+    served = reduce(DataFrame.unionByName, (_serve(tool, pending) for tool in tools))
+    # An output repeats the texts of its sources, so a result weighs about twice its output.
+    n_bytes = F.expr("sum(2 * octet_length(concat_ws('', result.arguments, result.output)) + 256)")
+    gathered = served.groupBy("_calls_key").agg(F.collect_list("result").alias("results"), n_bytes.alias("_bytes"))
+    return keyed.join(lookup_side(gathered, F.col("_bytes")), "_calls_key", "left").select(*rows.columns, "results")
 
-def result_of(call: Column) -> Column:
-    """The ``status``, ``output`` and ``sources`` of a call item; null if it is not among the row's results."""
-    return F.get(F.filter("results", lambda result: result["call"] == _identity(call)), 0)
+
+def result_of(call: Column, tools: Sequence[Tool]) -> Column:
+    """The ``status``, ``output`` and ``sources`` of a call item; null if it has yet to be run."""
+    found = F.get(F.filter("results", lambda result: _identity(result) == _identity(call)), 0)
+    unknown = F.expr(f"struct(NULL, NULL, '{UNKNOWN_TOOL}', '{ERROR_PREFIX}{UNKNOWN_TOOL}', array())").cast(RESULT)
+    return F.when(call["name"].isin([tool.name for tool in tools]), found).otherwise(unknown)
 
 
 def output_item(call: Column, result: Column) -> Column:
@@ -153,5 +172,20 @@ def output_item(call: Column, result: Column) -> Column:
     return item(type=CALL_OUTPUT, call_id=call["call_id"], output=result["output"])
 
 
+def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
+    """``_calls_key`` and ``result`` of each pending call that names this tool."""
+    parsed = checkpoint(parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters))
+    is_ok = F.col("status") == "ok"
+    answered = tool.run(parsed.where(is_ok))
+    refused = parsed.where(~is_ok).withColumn("output", F.concat(F.lit(ERROR_PREFIX), "status"))
+
+    def as_results(calls: DataFrame) -> DataFrame:
+        sources = F.col("sources") if "sources" in set(calls.columns) - set(parsed.columns) else F.array()
+        result = F.struct("_call.name", "_call.arguments", "status", "output", sources).cast(RESULT)
+        return calls.select("_calls_key", result.alias("result"))
+
+    return as_results(answered).unionByName(as_results(refused))
+
+
 def _identity(call: Column) -> Column:
     return F.struct(call["name"].alias("name"), call["arguments"].alias("arguments"))

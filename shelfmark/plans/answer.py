@@ -1,112 +1,76 @@
-"""Jobs that answer whole tables of questions and agent requests."""
+"""Jobs that answer whole tables of questions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.history import last_item, next_action
 from shelfmark.functions.prompts import plain_prompt
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.hosted import ChatModel
 from shelfmark.operators import chunking, landing
-from shelfmark.operators.agent import MAX_STEPS, Agent, AgentModel, keyword_model
 from shelfmark.operators.answers import answer
 from shelfmark.operators.embedding import PAGE_BATCH_SIZE, embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.numbering import with_running_totals
-from shelfmark.operators.requests import distinct_requests
-from shelfmark.operators.retrieval import ANSWER_K, index_search, text_search, with_sources
-from shelfmark.operators.tools import Tool, output_item, result_of, search_tool, with_results
+from shelfmark.operators.retrieval import ANSWER_K, Questions, index_search, question_table, text_search, with_sources
 from shelfmark.session import checkpoint, checkpoint_measured, spread
 from shelfmark.sources.files import read_files
-from shelfmark.sources.tables import as_frame, overwrite_table
+from shelfmark.sources.tables import overwrite_table
 
 
 def answer_from_index(
     spark: SparkSession,
     index_folder: str,
-    questions: DataFrame | str,
+    questions: Questions,
     answer_table: str,
     key: str = "question_id",
     k: int = ANSWER_K,
     n_probes: int | None = DEFAULT_PROBES,
     embedder: Embedder | None = None,
     chat: ChatModel | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Answer each distinct question from a saved index; save and return the answers with their sources.
 
-    Questions without an ``embedding`` column are embedded first, by the index's ``embedder``.
+    Questions without an ``embedding`` column are embedded first, by the index's ``embedder``. The job
+    refuses vectors of another ``width`` than the index's, which it finds out itself unless it is told.
     """
     index = VectorIndex.load(spark, index_folder)
-    asked = as_frame(spark, questions).dropDuplicates([key])
-    asked = asked if "embedding" in asked.columns else embed(asked, "question", embedder)
-    asked, seen = checkpoint_measured(
-        asked.select(key, "question", "embedding"),
-        widest=F.max(F.array_size("embedding")),
-        any_fits=F.bool_or(F.array_size("embedding") == index.layout.width),
-    )
-    if seen["widest"] and not seen["any_fits"]:
-        raise ValueError(f"The questions' vectors are {seen['widest']} wide, but the index's are {index.layout.width}.")
-    sourced = with_sources(asked.drop("embedding"), index_search(asked, index, key, k, n_probes=n_probes), key)
-    overwrite_table(answer(spread(sourced), chat).select(key, "question", "answer", "sources", "answered_by"), answer_table)
+    asked = question_table(spark, questions, key).dropDuplicates([key])
+    if "embedding" not in asked.columns:
+        asked = embed(asked, "question", embedder)
+    asked, seen_width = _checkpoint_with_width(asked.select(key, "question", "embedding"), index.width)
+    width = width or seen_width
+    if width != index.width:
+        raise ValueError(f"The questions' vectors are {width} wide, but the index's are {index.width}.")
+
+    hits = index_search(asked, index, key, k, n_probes=n_probes)
+    answered = answer(spread(with_sources(asked.drop("embedding"), hits, key), key), chat)
+    overwrite_table(answered.select(key, "question", "answer", "sources", "answered_by"), answer_table)
     return spark.table(answer_table)
 
 
+def _checkpoint_with_width(questions: DataFrame, expected: int) -> tuple[DataFrame, int]:
+    """Stray vectors of another width are mere flaws. Only if none has the expected one is the model another."""
+    size = F.array_size("embedding")
+    saved, seen = checkpoint_measured(questions, widest=F.max(size), any_fits=F.bool_or(size == expected))
+    return saved, expected if seen["any_fits"] or not seen["widest"] else seen["widest"]
+
+
 def answer_from_pages(
     spark: SparkSession,
     source: DataFrame | str,
-    questions: DataFrame | str,
+    questions: Questions,
     k: int = ANSWER_K,
     embedder: Embedder | None = None,
     chat: ChatModel | None = None,
 ) -> DataFrame:
     """Answer from a folder or table of PDFs in one run, comparing each question with every page chunk."""
-    asked = as_frame(spark, questions).select("question_id", "question")
+    asked = question_table(spark, questions).select("question_id", "question")
     pages = checkpoint(landing.file_pages(landing.parse_pdfs(read_files(spark, source))))
     # Numbering the chunks in reading order makes that order decide between equal scores.
-    chunks = chunking.chunk_each_page(pages.orderBy("path", "page_num")).select("path", F.col("id").alias("label"), "chunk")
+    chunks = chunking.chunk_each_page(pages.orderBy("path", "page_num")).selectExpr("path", "id AS label", "chunk")
     hits = text_search(asked, with_running_totals(chunks, "id"), k=k, embedder=embedder, batch_size=PAGE_BATCH_SIZE)
     sourced = with_sources(asked, hits.withColumn("id", F.col("label")), fields=("path", "id", "chunk"))
     return answer(sourced, chat, plain_prompt).select("question_id", "question", "answer", "sources")
-
-
-def open_agent(
-    spark: SparkSession,
-    index_folder: str,
-    max_steps: int = MAX_STEPS,
-    model: AgentModel | None = None,
-    extra_tools: Sequence[Tool] = (),
-    embedder: Embedder | None = None,
-    n_probes: int | None = DEFAULT_PROBES,
-) -> Agent:
-    """An agent that searches the saved index, which is opened once for all of its runs."""
-    search = search_tool(VectorIndex.load(spark, index_folder), embedder, n_probes)
-    tools = {tool.name: tool for tool in (search, *extra_tools)}
-    return Agent(list(tools.values()), model or keyword_model(), max_steps)
-
-
-def serve_requests(
-    spark: SparkSession, index_folder: str, requests: DataFrame | str, response_table: str, max_steps: int = MAX_STEPS, **options
-) -> DataFrame:
-    """Run the agent on each distinct request; save and return the responses. See ``open_agent`` for options."""
-    agent = open_agent(spark, index_folder, max_steps, **options)
-    overwrite_table(agent.respond(distinct_requests(as_frame(spark, requests))), response_table)
-    return spark.table(response_table)
-
-
-def serve_pending_calls(spark: SparkSession, tools: Sequence[Tool], requests: DataFrame | str, history_table: str) -> DataFrame:
-    """Run the call that each waiting request ends with; save and return the histories with the outputs appended."""
-    waiting = distinct_requests(as_frame(spark, requests).where(next_action("input") == "run_tool"))
-    call, result = last_item("input"), F.col("result")
-    served = with_results(waiting, F.array(call), tools).withColumn("result", result_of(call))
-    outcome = {
-        "call_id": call["call_id"],
-        "status": result["status"],
-        "output": result["output"],
-        "input": F.concat("input", F.array(output_item(call, result))),
-    }
-    overwrite_table(served.withColumns(outcome).drop("results", "result"), history_table)
-    return spark.table(history_table)

@@ -1,4 +1,4 @@
-"""Merging document changes into what is stored, at a cost that follows the changes and not the corpus.
+"""Merging document changes into what is stored. Only changed documents are shuffled, embedded and written.
 
 The stores remember the winning version of every path, deletions included. A change that doesn't
 beat it is ignored, so changes may arrive late, twice or in any order.
@@ -18,10 +18,13 @@ from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.packing import unit_array
 from shelfmark.plans.build import Recipe
-from shelfmark.session import lookup_side
+from shelfmark.session import checkpoint, lookup_side
 from shelfmark.sources.tables import as_frame
 from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
 
+# The size of a broadcast row besides its path.
+PATH_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -41,12 +44,15 @@ class DocumentStore:
     def merge(self, changes: DataFrame | str, batch: Batch | None = None) -> None:
         """Apply the changes that are newer than what is stored, all in one step."""
         changes = as_frame(self.spark, changes)
-        winners = newer_versions(changes, self.versions()) if self.table.exists() else newest_versions(changes)
+        if self.table.exists():
+            winners = newer_versions(changes, self._versions_in(self.table.lookup(changes)))
+        else:
+            winners = newest_versions(changes)
         self.table.upsert(self._rows_for(winners), batch)
 
     def versions(self) -> DataFrame:
         """One row for every path ever seen, with its winning ``modification_time`` and ``change_id``."""
-        return self.table.read()
+        return self._versions_in(self.table.read())
 
     def read(self) -> DataFrame:
         """The documents that exist now."""
@@ -55,41 +61,44 @@ class DocumentStore:
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         return versions
 
+    def _versions_in(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 @dataclass(frozen=True)
 class ChunkStore(DocumentStore):
-    """The embedded chunks of every document's newest text. Only changed documents are embedded again.
+    """The embedded chunks of every document's newest text.
 
-    A version without chunks keeps one row with a null ``chunk_no``, so that it is remembered.
+    Its versions also tell their ``n_chunks`` and a ``digest`` of the ordered chunk texts. A version
+    without chunks keeps one row with a null ``chunk_no``, so that it is remembered.
     """
 
     recipe: Recipe = Recipe()
 
-    def versions(self) -> DataFrame:
-        """As for documents, with ``n_chunks`` and a ``digest`` of the ordered chunk texts."""
-        first_rows = self.table.read().where(F.isnull("chunk_no") | (F.col("chunk_no") == 0))
-        return first_rows.select("path", "modification_time", "change_id", "n_chunks", "digest")
-
     def read(self) -> DataFrame:
         """The chunks that exist now, ready to search or index: ``id`` is a hash of path and position.
 
         Each has its unit vector packed in ``embedding`` and as the plain array ``unit``.
         """
-        chunks = self.table.read().where(F.isnotnull("chunk_no"))
-        chunk_id = F.xxhash64("path", "chunk_no").alias("id")
-        return chunks.select(chunk_id, "path", "chunk_no", "chunk", "modification_time", "embedding", unit_array().alias("unit"))
+        chunks = self.table.read().where(F.isnotnull("chunk_no")).drop("change_id", "n_chunks")
+        return chunks.withColumns({"id": F.xxhash64("path", "chunk_no"), "unit": unit_array()})
 
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")
         split = versions.select(*stamp, self.recipe.splitter.as_udf()(TEXT).alias("chunks"))
-        described = split.withColumns({"n_chunks": F.size("chunks"), "digest": F.unhex(F.sha2(F.to_json("chunks"), 256))})
-        rows = described.select(*stamp, "n_chunks", "digest", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
+        summary = {"n_chunks": F.size("chunks"), "digest": F.unhex(F.sha2(F.to_json("chunks"), 256))}
+        each_chunk = F.posexplode_outer("chunks").alias("chunk_no", "chunk")
+        rows = split.withColumns(summary).select(*stamp, *summary, each_chunk)
         return embed(rows, "chunk", self.recipe.embedder, self.recipe.batch_size, "packed")
 
+    def _versions_in(self, rows: DataFrame) -> DataFrame:
+        first_rows = rows.where(F.isnull("chunk_no") | (F.col("chunk_no") == 0))
+        return first_rows.select("path", "modification_time", "change_id", "n_chunks", "digest")
+
 
 def refresh_chunks(store: ChunkStore, changes: DataFrame | str) -> DataFrame:
     """Merge the changes and report for every path whether it was added, updated, removed or is unchanged."""
-    before = store.versions().select("path", F.col("n_chunks").alias("n_before"), F.col("digest").alias("digest_before"))
+    before = store.versions().selectExpr("path", "n_chunks AS n_before", "digest AS digest_before")
     store.merge(changes)
     compared = store.versions().join(before, "path", "left").fillna(0, ["n_before"])
     n_before, n_after = F.col("n_before").cast("bigint"), F.col("n_chunks").cast("bigint")
@@ -99,7 +108,27 @@ def refresh_chunks(store: ChunkStore, changes: DataFrame | str) -> DataFrame:
         .when(n_after == 0, "removed")
         .otherwise("updated")
     )
-    return compared.select("path", action.alias("action"), n_before.alias("chunks_before"), n_after.alias("chunks_after"))
+    counts = {"chunks_before": n_before, "chunks_after": n_after}
+    return compared.withColumns({"action": action, **counts}).select("path", "action", *counts)
+
+
+def align_index(store: ChunkStore, index_folder: str) -> VectorIndex:
+    """Bring an index that was learned from ``store.read()`` up to date with the store, without training again.
+
+    Documents are compared by their digest, one narrow row each. Only those that differ are rewritten,
+    in one step. The comparison needs no record of earlier runs, so a missed or repeated one does no harm.
+    """
+    index = VectorIndex.load(store.spark, index_folder)
+    chunks = store.read().drop("unit")
+    stored, indexed = (rows.where("chunk_no = 0").select("path", "digest") for rows in (chunks, index.entries))
+    on_one_side = stored.union(indexed).groupBy("path", "digest").count().where("count = 1")
+    changed = lookup_side(on_one_side.select("path"), F.octet_length("path") + PATH_ROW_BYTES)
+
+    entering = checkpoint(index.assign(chunks.join(changed, "path", "left_semi"), "id"))
+    leaving = index.entries.join(changed, "path", "left_semi").join(entering.select("id"), "id", "left_anti")
+    removals = leaving.select("id", "list_id", F.lit(True).alias(REMOVED))
+    index.update(entering.unionByName(removals, allowMissingColumns=True))
+    return VectorIndex.load(store.spark, index_folder)
 
 
 def prune(spark: SparkSession, index_folder: str, changes: DataFrame | str) -> VectorIndex:
@@ -108,9 +137,13 @@ def prune(spark: SparkSession, index_folder: str, changes: DataFrame | str) -> V
     Only affected entries are written, in one step; the centres are left alone.
     """
     index = VectorIndex.load(spark, index_folder)
-    stamps = as_frame(spark, changes).select(local_path("path").alias("path"), "modification_time", "change_id", "deleted")
-    last = newest_versions(stamps).select(F.col("path").alias("changed_path"), F.col("deleted").alias(REMOVED))
-    last = lookup_side(last, F.octet_length("changed_path") + 32)
+    stamps = as_frame(spark, changes).select("path", "modification_time", "change_id", "deleted")
+    last = newest_versions(stamps.withColumn("path", local_path("path")))
+    last = last.select(F.col("path").alias("changed_path"), F.col("deleted").alias(REMOVED))
+    last = lookup_side(last, F.octet_length("changed_path") + PATH_ROW_BYTES)
+
     affected = index.entries.join(last, local_path("path") == F.col("changed_path")).drop("changed_path")
-    index.update(affected.where(F.col(REMOVED) | ~F.col("stale")).withColumn("stale", F.lit(True)))
+    # The row that marks a removal must not carry the deleted text and vector along.
+    payload = {name: F.when(~F.col(REMOVED), F.col(name)) for name in ("chunk", "embedding")}
+    index.update(affected.where(F.col(REMOVED) | ~F.col("stale")).withColumns({"stale": F.lit(True), **payload}))
     return VectorIndex.load(spark, index_folder)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
 from shelfmark.operators import requests
-from shelfmark.operators.agent import keyword_model
+from shelfmark.operators.agent_models import keyword_model
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.tools import SEARCH_PARAMETERS, parse_arguments, search_tool
-from shelfmark.plans.answer import open_agent, serve_pending_calls, serve_requests
 from shelfmark.plans.screening import screen_requests
+from shelfmark.plans.serve import serve_pending_calls, serve_questions, serve_requests
 from shelfmark.queries.indexing import saved_text_index
 from shelfmark.session import scratch_database
 from shelfmark.sources.tables import load
@@ -34,7 +34,10 @@ def next_agent_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the agent stops, runs a tool or calls the model next, by each history's last item."""
     last = history.last_item("input")
     decided = load(spark, data_dir, "agent_requests").select(
-        "request_id", last["role"].alias("last_role"), last["type"].alias("last_type"), history.next_action("input").alias("action")
+        "request_id",
+        last["role"].alias("last_role"),
+        last["type"].alias("last_type"),
+        history.next_action("input").alias("action"),
     )
     return decided.distinct()
 
@@ -66,14 +69,18 @@ def agent_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the agent adds to each request's history in at most ten steps."""
     payloads, table = load(spark, data_dir, "agent_requests"), f"{scratch_database(spark)}.responses"
     responses = serve_requests(spark, saved_text_index(spark, data_dir), payloads, table)
-    briefly = F.transform("output", lambda item: F.struct(item["type"].alias("type"), history.item_text(item).alias("text")))
-    return responses.withColumn("output", briefly)
+
+    def briefly(item: Column) -> Column:
+        return F.struct(item["type"].alias("type"), history.item_text(item).alias("text"))
+
+    return responses.withColumn("output", F.transform("output", briefly))
 
 
 def agent_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent's answer to each standing question, by exact search: the best chunk, a refusal or the step limit."""
-    agent = open_agent(spark, saved_text_index(spark, data_dir), model=keyword_model(quote_best_chunk=True), n_probes=None)
-    answered = agent.answer(load(spark, data_dir, "questions").select("question_id", "question"))
+    questions, table = load(spark, data_dir, "questions"), f"{scratch_database(spark)}.agent_answers"
+    model = keyword_model(quote_best_chunk=True)
+    answered = serve_questions(spark, saved_text_index(spark, data_dir), questions, table, model=model, n_probes=None)
     return answered.select("question_id", "outcome", "answer", "n_searches", "source_ids")
 
 

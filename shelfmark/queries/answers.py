@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import prompts
 from shelfmark.functions.text import file_name, preview
+from shelfmark.functions.vectors import WIDTH
 from shelfmark.models.hosted import HostedChat
 from shelfmark.operators.answers import answer
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, with_sources
@@ -21,7 +22,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer with its four sources for every logged search, from a saved index."""
     folder = learned_index(spark, data_dir).save(scratch_folder(spark, "index")).folder
     searches, table = load(spark, data_dir, "search_log"), f"{scratch_database(spark)}.answers"
-    return answer_from_index(spark, folder, searches, table, key="search_id").drop("answered_by")
+    return answer_from_index(spark, folder, searches, table, key="search_id", width=WIDTH).drop("answered_by")
 
 
 def answer_questions_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:

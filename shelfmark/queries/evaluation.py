@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.models.hosted import HostedChat
 from shelfmark.operators import judges, quality, scoring
 from shelfmark.operators.retrieval import ANSWER_K, exact_search
-from shelfmark.plans.answer import open_agent
 from shelfmark.plans.evaluate import evaluate, learn_judge
+from shelfmark.plans.serve import open_agent
 from shelfmark.queries.indexing import saved_text_index
 from shelfmark.session import checkpoint, scratch_database, scratch_folder
 from shelfmark.sources.tables import load, load_spread

@@ -77,6 +77,15 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_chunks(store, load(spark, data_dir, "doc_changes"))
 
 
+def update_index_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of a clustered index that has followed the change feed without being trained again."""
+    store, folder = refresh.ChunkStore(spark, scratch_folder(spark, "chunks")), scratch_folder(spark, "index")
+    store.rebuild(load_spread(spark, data_dir, "clean_docs"))
+    VectorIndex.learn(store.read(), VECTORS_PER_SEARCH_LIST).save(folder)
+    store.merge(load(spark, data_dir, "doc_changes"))
+    return refresh.align_index(store, folder).entries.select(*BUILT_COLUMNS)
+
+
 def train_list_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved list centres learned from the stored vectors, one for every 50."""
     table, chunks = f"{scratch_database(spark)}.list_centres", load(spark, data_dir, "embedded_chunks")

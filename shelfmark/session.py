@@ -11,23 +11,35 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+TUNING = {
+    # A row holds a whole document or a thousand floats, so Spark's usual batches would be too large for a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Split a hot key's partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that suit these jobs; ``settings`` override them."""
-    builder = SparkSession.builder.appName("shelfmark").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelfmark").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in those ``TUNING`` settings that the session leaves open. None of them changes a result."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @dataclass(frozen=True)
@@ -82,16 +94,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and compute the named aggregates in the same pass."""
+    """Checkpoint ``rows`` and compute the named aggregates in the same pass.
+
+    They are taken in the job's last stage, where Spark counts a retried task only once.
+    """
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal small rows out before costly work on them; adaptive execution sizes tasks by bytes alone."""
+def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
+    """Deal rows out before costly work on them; adaptive execution would size the tasks by bytes alone."""
     spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(usual, min_tasks), *keys)
+
+
+def broadcast_within_limit(rows: DataFrame, n_bytes: int | None) -> DataFrame:
+    """Broadcast a join side if its measured size allows; ``None`` is the sum over no rows.
+
+    A larger side is shuffled for certain, since Spark's own estimate of it may be far too low.
+    """
+    fits = (n_bytes or 0) <= Limits.of(rows.sparkSession).broadcast_bytes
+    return rows.hint("broadcast" if fits else "merge")
 
 
 def lookup_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
@@ -102,4 +127,4 @@ def lookup_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     it can't do so where an aggregation feeds the join directly.
     """
     saved, size = checkpoint_measured(rows, bytes=F.sum(F.lit(row_bytes)))
-    return F.broadcast(saved) if (size["bytes"] or 0) <= Limits.of(rows.sparkSession).broadcast_bytes else saved
+    return broadcast_within_limit(saved, size["bytes"])

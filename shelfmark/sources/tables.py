@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfmark.schemas import TABLES
+from shelfmark.session import tune
 from shelfmark.sources.filesystem import Location
 
 # The smallest piece into which Spark cuts a file by default.
@@ -18,20 +18,22 @@ SPLIT_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, in a session tuned for such wide rows."""
+    return tune(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load a table for costly per-row work: one that would leave most cores idle is dealt out by its key.
+    """Load a table for costly per-row work: one that would leave cores idle is dealt out by its key.
 
-    A table with enough files or row groups of its own is not shuffled.
+    A table with a file or row group for every core is not shuffled.
     """
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files = (Location(spark, unquote(uri)) for uri in rows.inputFiles())
-    n_splits = accumulate(min(file.n_row_groups(), ceil(file.size() / SPLIT_BYTES)) for file in files)
-    return rows if any(2 * n > cores for n in n_splits) else rows.repartition(cores, rows.columns[0])
+    rows, cores, n_splits = load(spark, data_dir, name), spark.sparkContext.defaultParallelism, 0
+    for uri in rows.inputFiles():
+        file = Location(spark, unquote(uri))
+        n_splits += min(file.n_row_groups(), ceil(file.size() / SPLIT_BYTES))
+        if n_splits >= cores:
+            return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
 def as_frame(spark: SparkSession, table: DataFrame | str, schema: str | None = None) -> DataFrame:
@@ -51,23 +53,43 @@ def overwrite_table(rows: DataFrame, name: str) -> int:
     New columns are accepted and columns that ``rows`` lack stay, filled with nulls. A changed
     type would break the table's readers, so it is refused before anything is touched.
     """
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        offered = {column.lower(): kind for column, kind in rows.dtypes}
-        for column, kind in spark.table(name).dtypes:
-            if column.lower() not in offered:
-                rows = rows.withColumn(column, F.lit(None).cast(kind))
-            elif offered[column.lower()] != kind:
-                raise ValueError(f"Column {column} of {name} is {kind} and can't become {offered[column.lower()]}.")
-    return _save(rows, name, "overwrite")
+    return _insert(rows, name, overwrite=True)
 
 
 def append_to_table(rows: DataFrame, name: str) -> int:
-    """Add rows to a named table, creating it if need be, and return how many were written."""
-    return _save(rows, name, "append")
+    """Add rows to a named table, under the same rules, and return how many were written."""
+    return _insert(rows, name, overwrite=False)
 
 
-def _save(rows: DataFrame, name: str, mode: str) -> int:
+def _insert(rows: DataFrame, name: str, overwrite: bool) -> int:
+    offered = {column.lower() for column in rows.columns}
+    columns = [
+        rows[field.name] if field.name.lower() in offered else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in _make_room(rows, name)
+    ]
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode(mode).option("mergeSchema", "true").saveAsTable(name)
+    rows.select(columns).observe(written, F.count("*").alias("rows")).write.insertInto(name, overwrite)
     return written.get["rows"]
+
+
+def _make_room(rows: DataFrame, name: str) -> list[StructField]:
+    """Create the table or add the columns that it lacks, and return all of its columns.
+
+    The table exists before any row is written. Otherwise a write that stops half-way would leave
+    a folder that the catalog doesn't know, and Spark would refuse the rerun.
+    """
+    spark = rows.sparkSession
+    offered = {field.name.lower(): field for field in rows.schema.toNullable()}
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, schema=StructType(list(offered.values())))
+        return list(offered.values())
+
+    stored = spark.table(name).schema.fields
+    for field in stored:
+        old_type, new_type = (one.dataType.simpleString() for one in (field, offered.pop(field.name.lower(), field)))
+        if new_type != old_type:
+            raise ValueError(f"Column {field.name} of {name} is {old_type} and can't become {new_type}.")
+    added = list(offered.values())
+    if added:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", {"name": name})
+    return [*stored, *added]

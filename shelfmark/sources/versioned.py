@@ -1,8 +1,9 @@
-"""A Parquet table whose writes appear all at once, which plain Parquet folders can't offer.
+"""A folder of Parquet writes that become visible one at a time, each as a whole.
 
-Each write puts its rows into a new segment folder and then publishes a small commit file that
-lists the live segments. A job that stops half-way has published nothing, and a reader keeps the
-version it started with. An upsert writes only the changed rows; reads hide what they replace.
+Plain Parquet offers neither an atomic overwrite nor MERGE, and the jobs need both to survive a
+stop. So each write goes to a new ``segment`` folder, and a small commit file then lists the
+segments that count. A job that stops half-way has published nothing, and a reader keeps the version
+it started with. An upsert writes only the changed rows; a join hides the rows that they replace.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.session import Limits
+from shelfmark.session import broadcast_within_limit, checkpoint_measured
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import no_rows
 
@@ -25,9 +26,12 @@ from shelfmark.sources.tables import no_rows
 REMOVED = "_removed"
 VERSION = "_version"
 
+# Beyond this many segments the small ones are rewritten as one, so a stream doesn't pile up files to read.
 MAX_SEGMENTS = 32
 KEY_OVERHEAD_BYTES = 32
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a micro-batch, so that writing it a second time can be recognised."""
@@ -37,6 +41,8 @@ class Batch(NamedTuple):
 
 
 class Segment(NamedTuple):
+    """One write. If it ``replaces``, its keys hide their rows in all earlier segments."""
+
     name: str
     n_rows: int
     key_bytes: int
@@ -45,6 +51,8 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
+    """What a commit file says; version 0 stands for a table that was never written."""
+
     version: int = 0
     schema: dict = field(default_factory=dict)
     key: Sequence[str] = ()
@@ -52,6 +60,13 @@ class Commit:
     properties: dict = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -66,7 +81,7 @@ class VersionedTable:
     folder: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    arrange: Callable[[DataFrame], DataFrame] | None = None
+    arrange: Transform = _unchanged
 
     def exists(self) -> bool:
         return self._commit_file(1).exists()
@@ -77,7 +92,8 @@ class VersionedTable:
         while self._commit_file(version + step).exists():
             version, step = version + step, step * 2
         while step := step // 2:
-            version += step * self._commit_file(version + step).exists()
+            if self._commit_file(version + step).exists():
+                version += step
         if version == 0:
             return Commit()
         saved = json.loads(self._commit_file(version).read_text())
@@ -85,10 +101,18 @@ class VersionedTable:
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of ``commit``, by default the newest. Later writes don't affect them."""
-        commit = commit or self.latest()
-        if commit.version == 0:
-            raise FileNotFoundError(f"No table has been saved in {self.folder}.")
-        return self._newest_rows(commit, commit.segments).where(~F.col(REMOVED)).drop(REMOVED)
+        return self._current_rows(commit or self.latest(), _unchanged)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``. For keys within the broadcast limit the table isn't shuffled."""
+        lead = F.col(self.key[0])
+        keys, seen = checkpoint_measured(
+            wanted.select(*self.key).distinct(), bytes=self._key_bytes(), low=F.min(lead), high=F.max(lead)
+        )
+        # Numeric ids tend to grow with time, so their range lets the reader skip the older row groups.
+        in_range = lead.between(seen["low"], seen["high"]) if isinstance(seen["low"], int) else F.lit(True)
+        keys = broadcast_within_limit(keys, seen["bytes"])
+        return self._current_rows(self.latest(), lambda rows: rows.where(in_range).join(keys, keys.columns, "semi"))
 
     def overwrite(self, rows: DataFrame, properties: dict | None = None) -> int:
         """Replace all rows, the schema and the properties; return the number of rows."""
@@ -109,7 +133,7 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one segment that holds nothing replaced or removed."""
-        self._fold(self.latest(), 0)
+        self._compact_from(self.latest(), 0)
 
     def n_stored_rows(self) -> int:
         """The rows in the live segments, known without a scan; replaced ones count until they are compacted."""
@@ -119,38 +143,17 @@ class VersionedTable:
         """The segment folders of the newest version; a retention job may clear the others."""
         return [self._segment_folder(segment.name) for segment in self.latest().segments]
 
-    def _add(self, rows: DataFrame, batch: Batch | None, replaces: bool) -> None:
-        last = self.latest()
-        if batch and last.last_batches.get(batch.stream_id, -1) >= batch.number:
-            return
-        schema = last.schema or _schema_of(rows)
-        stored, offered = _column_types(schema), _column_types(_schema_of(rows))
-        if strange := offered.items() - stored.items():
-            raise ValueError(f"{self.folder} holds no column like {sorted(strange)}.")
-        rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in stored.items() if name not in offered})
-        segment = self._write(rows, last, replaces and bool(last.segments))
-        segments = [kept for kept in (*last.segments, segment) if kept.n_rows]
-        batches = {**last.last_batches, **dict([batch] if batch else [])}
-        commit = self._publish(last, schema=schema, segments=segments, last_batches=batches)
-        if len(segments) > MAX_SEGMENTS:
-            # Folding only segments that the later ones outweigh rewrites a row O(log n) times.
-            sizes = [kept.n_rows for kept in segments]
-            self._fold(commit, next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 1))
+    def _current_rows(self, commit: Commit, narrow: Transform) -> DataFrame:
+        return self._newest_rows(commit, commit.segments, narrow).where(~F.col(REMOVED)).drop(REMOVED)
 
-    def _fold(self, last: Commit, start: int) -> None:
-        older, newer = last.segments[:start], last.segments[start:]
-        rows = self._newest_rows(last, newer)
-        if not older:
-            rows = rows.where(~F.col(REMOVED))
-        segment = self._write(rows, last, bool(older) and any(folded.replaces for folded in newer))
-        self._publish(last, segments=[*older, segment])
-
-    def _newest_rows(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
-        rows = self._scan(commit, segments)
-        if patches := [segment for segment in segments if segment.replaces]:
-            newest = self._scan(commit, patches).groupBy(*commit.key).agg(F.max(VERSION).alias("_newest"))
-            if sum(patch.key_bytes for patch in patches) <= Limits.of(self.spark).broadcast_bytes:
-                newest = F.broadcast(newest)
+    def _newest_rows(self, commit: Commit, segments: Sequence[Segment], narrow: Transform = _unchanged) -> DataFrame:
+        """The rows that no later segment replaces, with the marks of removed keys."""
+        if commit.version == 0:
+            raise FileNotFoundError(f"No table has been saved in {self.folder}.")
+        rows = narrow(self._scan(commit, segments))
+        if upserts := [segment for segment in segments if segment.replaces]:
+            newest = narrow(self._scan(commit, upserts)).groupBy(*commit.key).agg(F.max(VERSION).alias("_newest"))
+            newest = broadcast_within_limit(newest, sum(upsert.key_bytes for upsert in upserts))
             rows = rows.join(newest, list(commit.key), "left").where(F.col(VERSION) >= F.coalesce("_newest", F.lit(0)))
         return rows.select(*_column_types(commit.schema), REMOVED)
 
@@ -161,21 +164,49 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
         return reader.parquet(*(self._segment_folder(segment.name) for segment in segments))
 
+    def _add(self, rows: DataFrame, batch: Batch | None, replaces: bool) -> None:
+        last = self.latest()
+        if last.includes(batch):
+            return
+        schema = last.schema or _schema_of(rows)
+        added = self._write(self._in_shape(rows, schema), last, replaces and bool(last.segments))
+        segments = [segment for segment in (*last.segments, added) if segment.n_rows]
+        last_batches = {**last.last_batches, batch.stream_id: batch.number} if batch else last.last_batches
+        commit = self._publish(last, schema=schema, segments=segments, last_batches=last_batches)
+        if len(segments) > MAX_SEGMENTS:
+            self._compact_from(commit, _first_small_segment(segments))
+
+    def _in_shape(self, rows: DataFrame, schema: dict) -> DataFrame:
+        stored, offered = _column_types(schema), _column_types(_schema_of(rows))
+        if strange := offered.items() - stored.items():
+            raise ValueError(f"{self.folder} holds no column like {sorted(strange)}.")
+        missing = stored.keys() - offered.keys()
+        return rows.withColumns({name: F.lit(None).cast(stored[name]) for name in missing})
+
+    def _compact_from(self, last: Commit, start: int) -> None:
+        older, newer = last.segments[:start], last.segments[start:]
+        # The mark of a removed key is needed for as long as an older segment may hold that key.
+        rows = self._newest_rows(last, newer) if older else self.read(last)
+        merged = self._write(rows, last, replaces=bool(older) and any(segment.replaces for segment in newer))
+        self._publish(last, segments=[*older, merged])
+
     def _write(self, rows: DataFrame, last: Commit, replaces: bool) -> Segment:
         name, written = f"{last.version + 1}-{uuid.uuid4().hex}", Observation()
         removed = F.coalesce(REMOVED, F.lit(False)) if REMOVED in rows.columns else F.lit(False)
-        rows = rows.withColumns({VERSION: F.lit(last.version + 1).cast("long"), REMOVED: removed})
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + KEY_OVERHEAD_BYTES)
-        rows = self.arrange(rows) if self.arrange else rows
-        measured = rows.observe(written, F.count("*").alias("n_rows"), key_bytes.alias("key_bytes"))
+        stamped = self.arrange(rows.withColumns({VERSION: F.lit(last.version + 1).cast("long"), REMOVED: removed}))
+        measured = stamped.observe(written, F.count("*").alias("n_rows"), self._key_bytes().alias("key_bytes"))
         measured.write.partitionBy(*self.partition_by).parquet(self._segment_folder(name))
-        return Segment(name, written.get["n_rows"], written.get["key_bytes"] or 0, replaces)
+        totals = written.get
+        return Segment(name, totals["n_rows"], totals["key_bytes"] or 0, replaces)
 
     def _publish(self, last: Commit, **changes) -> Commit:
         commit = replace(last, version=last.version + 1, key=self.key or last.key, **changes)
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         return commit
 
+    def _key_bytes(self) -> Column:
+        return F.sum(F.octet_length(F.concat_ws("", *self.key)) + KEY_OVERHEAD_BYTES)
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")
 
@@ -183,6 +214,12 @@ class VersionedTable:
         return f"{self.folder}/data/_segment={name}"
 
 
+def _first_small_segment(segments: Sequence[Segment]) -> int:
+    """The first segment that the later ones outweigh. Sparing the larger ones keeps rewrites rare."""
+    sizes = [segment.n_rows for segment in segments]
+    return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 1)
+
+
 def _schema_of(rows: DataFrame) -> dict:
     return rows.drop(REMOVED).schema.jsonValue()
 

@@ -11,7 +11,8 @@ from shelfmark.operators import landing
 from shelfmark.operators.embedding import vector_status
 from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.build import Recipe
-from shelfmark.plans.refresh import ChunkStore
+from shelfmark.plans.refresh import ChunkStore, align_index
+from shelfmark.session import checkpoint
 from shelfmark.sources.files import stream_files
 from shelfmark.sources.versioned import Batch, VersionedTable
 from shelfmark.streaming.feeds import read_feed, start
@@ -26,13 +27,14 @@ def ingest_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Parse each file of a landing folder, or of a stream of file rows, exactly once into the page table."""
-    files = stream_files(spark, source) if isinstance(source, str) else source
+    pages, quarantine = VersionedTable(spark, page_folder), VersionedTable(spark, quarantine_folder)
 
-    def write(parsed: DataFrame, batch: Batch) -> None:
-        VersionedTable(spark, page_folder).append(landing.file_pages(parsed, "modification_time", "kind"), batch)
-        VersionedTable(spark, quarantine_folder).append(landing.unreadable_files(parsed), batch)
+    def write(files: DataFrame, batch: Batch) -> None:
+        parsed = checkpoint(landing.parse_files(files))
+        pages.append(landing.file_pages(parsed, "modification_time", "kind"), batch)
+        quarantine.append(landing.unreadable_files(parsed), batch)
 
-    return start(landing.parse_files(files), write, checkpoint_folder, every)
+    return start(stream_files(spark, source) if isinstance(source, str) else source, write, checkpoint_folder, every)
 
 
 def sync_chunks(
@@ -41,15 +43,21 @@ def sync_chunks(
     store_folder: str,
     checkpoint_folder: str,
     recipe: Recipe = Recipe(),
+    index_folder: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply the document change feed to a chunk store.
+    """Apply the document change feed to a chunk store, and to the clustered index of it if one is named.
 
-    The store itself knows each path's newest version, so the stream needs neither state nor a
-    watermark, and no change is too late.
+    The store itself knows each path's newest version, so no change is too late and none counts twice.
     """
     store = ChunkStore(spark, store_folder, recipe)
-    return start(read_feed(spark, feed, "doc_changes"), store.merge, checkpoint_folder, every)
+
+    def write(changes: DataFrame, batch: Batch) -> None:
+        store.merge(changes, batch)
+        if index_folder:
+            align_index(store, index_folder)
+
+    return start(read_feed(spark, feed, "doc_changes"), write, checkpoint_folder, every)
 
 
 def add_vectors(
@@ -61,14 +69,13 @@ def add_vectors(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append newly embedded chunks to the lists of a saved index, whose centres stay as they are."""
-    index = VectorIndex.load(spark, index_folder)
-    usable = is_usable("embedding", index.layout.width)
+    index, quarantine = VectorIndex.load(spark, index_folder), VersionedTable(spark, quarantine_folder)
+    usable = is_usable("embedding", index.width)
     accepted = usable & F.lit(index.n_lists > 0)
-    reason = F.when(usable, "no_centre").otherwise(vector_status(index.layout.width))
+    reason = F.when(usable, "no_centre").otherwise(vector_status(index.width)).alias("reason")
 
     def write(chunks: DataFrame, batch: Batch) -> None:
         index.add(index.assign(chunks.where(accepted), "id"), batch)
-        rejected = chunks.where(~accepted).select("id", "path", reason.alias("reason"))
-        VersionedTable(spark, quarantine_folder).append(rejected, batch)
+        quarantine.append(chunks.where(~accepted).select("id", "path", reason), batch)
 
     return start(read_feed(spark, feed, "embedded_chunks"), write, checkpoint_folder, every)

@@ -1,7 +1,7 @@
 """Live tables over the agent's event log.
 
-No event is too late, so there is no watermark. Spark keeps the running aggregates as state and
-hands over the rows that a batch has changed, which are upserted.
+A batch is aggregated, combined with the stored rows of the keys that it touches, and upserted. An
+event that comes days late therefore corrects its row like any other.
 """
 
 from __future__ import annotations
@@ -13,69 +13,81 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.history import CALL, CALL_OUTPUT, ERROR
 from shelfmark.functions.time import millis_between, utc_hour
 from shelfmark.operators.events import is_done
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.versioned import Batch, VersionedTable
 from shelfmark.streaming.feeds import read_feed, start
+from shelfmark.streaming.repeats import without_repeats
 
 LATE_AFTER_MS = 10 * 60 * 1000
 
+CALL_KEY = ("request_id", "call_id")
+PAIR_COLUMNS = (*CALL_KEY, "status", "name", "tool_ms")
+TRAFFIC_COUNTS = ("n_events", "n_requests", "n_tool_calls", "n_errors", "n_late")
 
-def pair_calls(events: DataFrame) -> DataFrame:
-    """Match each request's calls with their outputs, in a stream or a table.
 
-    Of several calls or outputs with one id the lowest event id counts. A minimum is blind to
-    copies and to order, so they need no handling of their own.
+def track_tool_calls(
+    spark: SparkSession, feed: DataFrame | str, pair_folder: str, checkpoint_folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the table of calls and their outputs up to date; an unmatched one waits there for its partner.
+
+    Besides ``PAIR_COLUMNS`` a row holds the ``call`` and the ``output`` event that it rests on.
     """
+    pairs = VersionedTable(spark, pair_folder, key=CALL_KEY)
 
-    def first(item_type: str) -> Column:
-        return F.min(F.when(F.col("item.type") == item_type, F.struct("event_id", "emitted_at", "item.name")))
+    def write(halves: DataFrame, batch: Batch) -> None:
+        if pairs.exists():
+            halves = halves.unionByName(pairs.lookup(halves).select(halves.columns))
+        pairs.upsert(_pair_up(halves), batch)
 
-    steps = events.where((is_done("type", CALL) | is_done("type", CALL_OUTPUT)) & F.isnotnull("item.call_id"))
-    pairs = steps.groupBy("request_id", F.col("item.call_id").alias("call_id")).agg(
-        first(CALL).alias("call"), first(CALL_OUTPUT).alias("output")
-    )
-    status = F.when(F.isnull("call"), "no_call").when(F.isnull("output"), "no_output").otherwise("paired")
-    tool_ms = millis_between("call.emitted_at", "output.emitted_at")
-    return pairs.select("request_id", "call_id", status.alias("status"), "call.name", tool_ms.alias("tool_ms"))
+    return start(_call_halves(read_feed(spark, feed, "agent_events")), write, checkpoint_folder, every)
 
 
-def hourly_traffic(events: DataFrame) -> DataFrame:
-    """Count events, requests, tool calls, errors and late events per UTC hour, in a stream or a table.
+def _call_halves(events: DataFrame) -> DataFrame:
+    """A row for each finished call or output, with the event in ``call`` or in ``output``."""
 
-    Streams can't count distinct values. So an event yields two facts, itself and "this request
-    was active in this hour", and one deduplication leaves each fact once.
-    """
-    flags = {
-        "n_tool_calls": is_done("type", CALL),
-        "n_errors": F.col("event_type") == ERROR,
-        "n_late": millis_between("emitted_at", "logged_at") > LATE_AFTER_MS,
-    }
-    facts = events.select(
-        utc_hour("emitted_at").alias("hour_start"),
-        F.expr("stack(2, true, event_id, false, request_id)").alias("is_event", "fact_id"),
-        *(flag.alias(name) for name, flag in flags.items()),
-    )
-    return (
-        facts.dropDuplicates(["hour_start", "is_event", "fact_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if("is_event").alias("n_events"),
-            F.count_if(~F.col("is_event")).alias("n_requests"),
-            *(F.count_if(F.col("is_event") & F.col(name)).alias(name) for name in flags),
-        )
-    )
+    def half(item_type: str) -> Column:
+        return F.when(is_done("type", item_type), F.struct("event_id", "emitted_at", "item.name"))
 
+    halves = events.select("request_id", "item.call_id", half(CALL).alias("call"), half(CALL_OUTPUT).alias("output"))
+    return halves.where(F.isnotnull("call_id") & (F.isnotnull("call") | F.isnotnull("output")))
 
-def track_tool_calls(
-    spark: SparkSession, feed: DataFrame | str, pair_folder: str, checkpoint_folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the table of calls and their outputs up to date; an unmatched call waits in state."""
-    pairs = VersionedTable(spark, pair_folder, key=["request_id", "call_id"])
-    return start(pair_calls(read_feed(spark, feed, "agent_events")), pairs.upsert, checkpoint_folder, every, "update")
+
+def _pair_up(halves: DataFrame) -> DataFrame:
+    """Of several calls or outputs with one id the lowest event id counts; a minimum is blind to copies and order."""
+    pairs = halves.groupBy(*CALL_KEY).agg(F.min("call").alias("call"), F.min("output").alias("output"))
+    status = F.when(F.isnull("call"), "no_call").when(F.isnull("output"), "no_output").otherwise("paired")
+    tool_ms = millis_between("call.emitted_at", "output.emitted_at")
+    return pairs.select(*CALL_KEY, status.alias("status"), "call.name", tool_ms.alias("tool_ms"), "call", "output")
 
 
 def track_traffic(
     spark: SparkSession, feed: DataFrame | str, hour_folder: str, checkpoint_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of hourly counts up to date; a late event corrects its hour's row."""
+    """Keep the counts of events, requests, tool calls, errors and late events of each UTC hour up to date."""
     hours = VersionedTable(spark, hour_folder, key=["hour_start"])
-    return start(hourly_traffic(read_feed(spark, feed, "agent_events")), hours.upsert, checkpoint_folder, every, "update")
+
+    def add_up(facts: DataFrame, batch: Batch) -> None:
+        counts = facts.select("hour_start", *TRAFFIC_COUNTS)
+        if hours.exists():
+            counts = counts.unionByName(hours.lookup(facts))
+        hours.upsert(counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in TRAFFIC_COUNTS)), batch)
+
+    write = without_repeats(add_up, ["hour_start", "is_event", "fact_id"], "hour_start", checkpoint_folder)
+    return start(_traffic_facts(read_feed(spark, feed, "agent_events")), write, checkpoint_folder, every)
+
+
+def _traffic_facts(events: DataFrame) -> DataFrame:
+    """Two rows per event, with what each adds to its hour's counts: the event, and that its request was active.
+
+    Distinct counts can't be added up across batches, but facts whose repeats have been dropped can.
+    """
+    is_event = F.col("is_event")
+    adds_to = {
+        "n_events": is_event,
+        "n_requests": ~is_event,
+        "n_tool_calls": is_event & is_done("type", CALL),
+        "n_errors": is_event & (F.col("event_type") == ERROR),
+        "n_late": is_event & (millis_between("emitted_at", "logged_at") > LATE_AFTER_MS),
+    }
+    facts = events.select("*", F.expr("stack(2, true, event_id, false, request_id)").alias("is_event", "fact_id"))
+    ones = (applies.cast("bigint").alias(name) for name, applies in adds_to.items())
+    return facts.select(utc_hour("emitted_at").alias("hour_start"), "is_event", "fact_id", *ones)

@@ -1,0 +1,46 @@
+"""Dropping the rows that a stream has seen before, however long ago.
+
+The keys seen so far are kept in a table beside the stream's checkpoint. A copy has the same event
+time as its original, so a batch is compared only with the keys of the days that it covers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.functions.time import utc_day
+from shelfmark.session import broadcast_within_limit, checkpoint
+from shelfmark.sources.versioned import Batch, VersionedTable
+from shelfmark.streaming.feeds import BatchWriter
+
+DAYS_PER_FOLDER = 32
+KEY_BYTES = 64
+
+
+def without_repeats(write: BatchWriter, key: Sequence[str], event_time: str, checkpoint_folder: str) -> BatchWriter:
+    """Wrap ``write`` so that it gets each ``key`` once, as checkpointed rows that it may read many times.
+
+    Keys are recorded only after ``write`` has succeeded. A batch that is repeated after a stop thus
+    brings the same rows again, or none if it had got through.
+    """
+    day = F.coalesce(F.unix_date(utc_day(event_time)), F.lit(0))
+
+    def write_new_rows(rows: DataFrame, batch: Batch) -> None:
+        seen = VersionedTable(rows.sparkSession, f"{checkpoint_folder}/seen", partition_by=["period"], arrange=by_day)
+        unseen = rows.join(repeated_keys(rows, seen.read()), list(key), "left_anti") if seen.exists() else rows
+        new_rows = checkpoint(unseen.dropDuplicates(list(key)))
+        write(new_rows, batch)
+        seen.append(new_rows.select(*key, day.alias("day"), F.floor(day / DAYS_PER_FOLDER).alias("period")), batch)
+
+    def repeated_keys(rows: DataFrame, seen: DataFrame) -> DataFrame:
+        n_rows, days = rows.agg(F.count("*"), F.collect_set(day)).first()
+        same_days = seen.where(F.col("period").isin({one // DAYS_PER_FOLDER for one in days}) & F.col("day").isin(days))
+        return same_days.join(broadcast_within_limit(rows.select(*key), n_rows * KEY_BYTES), list(key), "left_semi")
+
+    def by_day(keys: DataFrame) -> DataFrame:
+        return keys.sortWithinPartitions("period", "day", *key)
+
+    return write_new_rows

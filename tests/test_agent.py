@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import history
 from shelfmark.operators import requests
-from shelfmark.operators.agent import Agent, AgentModel, keyword_model
+from shelfmark.operators.agent import Agent
+from shelfmark.operators.agent_models import AgentModel, keyword_model
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.scoring import ALL_SCORERS
 from shelfmark.operators.tools import SEARCH_PARAMETERS, Parameter, parse_arguments, search_tool, sql_function_tool
-from shelfmark.plans.answer import serve_pending_calls
 from shelfmark.plans.evaluate import evaluate
 from shelfmark.plans.screening import screen_requests
+from shelfmark.plans.serve import serve_pending_calls
 from tests import naive
 from tests.support import call, close, dicts, frame, item, tuples
 

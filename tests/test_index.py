@@ -4,8 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import clustering
-from shelfmark.operators import index as index_module
 from shelfmark.operators.centres import refine_centres
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.index import VectorIndex
@@ -35,8 +33,7 @@ def list_of(vector):
 
 
 @pytest.mark.parametrize("vectors_per_list", [1, 10, 100])
-def test_learned_lists_are_complete_and_tight(spark, either_plan, monkeypatch, vectors_per_list):
-    monkeypatch.setattr(clustering, "MAX_CHILDREN", 5)
+def test_learned_lists_are_complete_and_tight(spark, either_plan, vectors_per_list):
     usable = frame(spark, "embedded_chunks", CORPUS.chunks)
     lists = learn_lists(usable, vectors_per_list, WIDTH)
     list_ids, centres, sizes = zip(*sorted(tuples(lists.centres)))
@@ -59,8 +56,7 @@ def test_vectors_that_cant_be_told_apart_still_get_their_lists(spark, tiny_limit
     assert lists.assign(rows).count() == len(vectors)
 
 
-def test_a_learned_index_fills_k_and_finds_nearly_all(spark, chunks, tmp_path, either_plan, monkeypatch):
-    monkeypatch.setattr(index_module, "NODES_PER_PARENT", 3)
+def test_a_learned_index_fills_k_and_finds_nearly_all(spark, chunks, tmp_path, either_plan):
     index = VectorIndex.learn(chunks, 10, WIDTH).save(str(tmp_path))
     hits = index_search(frame(spark, "questions", question_rows()), index, k=F.col("k"), n_probes=3)
     found = {(row["question_id"], row["rank"]): row["id"] for row in dicts(hits)}

@@ -9,7 +9,8 @@ import pytest
 from shelfmark.functions.prompts import CLEANING_PROMPT, NO_ANSWER
 from shelfmark.models.hosted import Endpoint, HostedChat, HostedEmbedder, HostedLayout, RequestRefused
 from shelfmark.operators import parsed
-from shelfmark.operators.agent import Agent, chat_model
+from shelfmark.operators.agent import Agent
+from shelfmark.operators.agent_models import chat_model
 from shelfmark.operators.answers import answer
 from shelfmark.operators.cleaning import clean
 from shelfmark.operators.embedding import embed

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from shelfmark.operators.agent import Agent, keyword_model
+from shelfmark.operators.agent import Agent
+from shelfmark.operators.agent_models import keyword_model
 from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.refresh import ChunkStore
 from shelfmark.sources.versioned import VersionedTable
@@ -99,7 +100,7 @@ def test_an_unmatched_call_waits_across_restarts(spark, folders, deliver):
     first = [event(5, 1, 3, call("{}", "second")), event(6, 2, 0, call("{}")), event(7, 3, 0, done)]
     later = [event(8, 1, 1, done, late=9999), event(4, 1, 2, call("{}", "first")), event(9, 2, 0, done, kind="error"), *first]
     deliver("agent_events", [first, later], lambda: monitoring.track_tool_calls(spark, folders["feed"], folders["out"], folders["checkpoint"]))
-    assert written(spark, folders["out"]) == [
+    assert written(spark, folders["out"], *monitoring.PAIR_COLUMNS) == [
         (1, "c1", "paired", "first", -60_000),
         (2, "c1", "no_output", "search_documents", None),
         (3, "c1", "no_call", None, None),
