@@ -28,7 +28,8 @@ SEARCH_TOOL = "search_documents"
 
 def item(**fields: Column | str) -> Column:
     """A history item with the given fields; the others are null."""
-    return F.struct(*(F.lit(fields.get(name)).cast("string").alias(name) for name in ITEM_FIELDS))
+    null = F.lit(None)
+    return F.struct(*(F.lit(fields.get(name, null)) for name in ITEM_FIELDS)).cast(ITEM)
 
 
 def assistant_message(content: Column | str) -> Column:

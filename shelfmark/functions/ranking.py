@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ from shelfmark.functions.vectors import SCORE_SCALE
 # The size of the largest score matrix that is computed at once.
 SCORES_PER_PRODUCT = 1 << 20
 
+# From this many queries on, looking for copies among the candidates costs less than scoring them.
+MANY_QUERIES = 256
+
 Rows = pa.Table | pa.RecordBatch
 
 
@@ -76,6 +80,8 @@ class Queries:
         found = [earlier]
         for rows, among in self._scopes(candidates):
             ids, units = candidates.ids[among], candidates.units[among]
+            if len(rows) >= MANY_QUERIES:
+                ids, units = _without_spare_copies(ids, units, self.k[rows].max())
             step = max(1, SCORES_PER_PRODUCT // max(1, len(ids)))
             found += [self._shortlist(rows[start : start + step], ids, units) for start in range(0, len(rows), step)]
         rows, ids, scores = (np.concatenate(column) for column in zip(*found))
@@ -115,3 +121,14 @@ class Queries:
             wanted &= levels >= np.partition(levels, -depth, axis=1)[:, -depth, None]
         row, column = np.nonzero(wanted)
         return Matches(rows[row], ids[column], scores[row, column])
+
+
+def _without_spare_copies(ids: np.ndarray, units: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors only the ``depth`` with the lowest ids can be among anyone's best ``depth``."""
+    n_copies, kept = Counter(), []
+    for place in np.argsort(ids):
+        vector = units[place].tobytes()
+        n_copies[vector] += 1
+        if n_copies[vector] <= depth:
+            kept.append(place)
+    return (ids, units) if len(kept) == len(ids) else (ids[kept], units[kept])

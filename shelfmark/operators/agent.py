@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
+from shelfmark.functions.binding import bind
 from shelfmark.functions.prompts import STEP_LIMIT_REACHED
-from shelfmark.operators.agent_models import AgentModel, added_items
+from shelfmark.operators.agent_models import RUN, AgentModel, added_items
+from shelfmark.operators.generation import within_concurrency
 from shelfmark.operators.requests import session_id
 from shelfmark.operators.tools import Tool, output_item, result_of, with_results
 from shelfmark.schemas import SOURCES
-from shelfmark.session import Limits, checkpoint_measured, spread
+from shelfmark.session import Limits, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +44,10 @@ class Agent:
 
         A history that uses up all steps ends with the step-limit message.
         """
-        state = spread(requests).withColumn("messages", history.with_system_message("input")).drop("input")
-        state = self._ask_model(state.withColumns({"n_given": F.size("messages"), "sources": F.array().cast(SOURCES)}))
-        is_open = self._action != history.STOP
+        run, messages = F.col("_run"), history.with_system_message("input")
+        start = _run_of(messages, F.size(messages), F.array().cast(SOURCES))
+        state = self._ask_model(requests.withColumn("_run", start).drop("input"))
+        is_open = self._action(run) != history.STOP
         stopped, calls_left = [], ceil(self.max_steps / 2)
         while True:
             state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
@@ -56,9 +59,10 @@ class Agent:
             state = self._advance(state.where(is_open), n_calls)
             calls_left -= n_calls
 
-        last_words = _appended(history.assistant_message(STEP_LIMIT_REACHED), self._out_of_steps)
-        ended = reduce(DataFrame.unionByName, stopped).withColumn("messages", last_words)
-        return ended.withColumn("output", added_items()).drop("n_given")
+        cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
+        closed = F.when(self._is_out_of_steps(run), cut_off).otherwise(run)
+        ended = reduce(DataFrame.unionByName, stopped).withColumn("_run", closed)
+        return ended.select("*", "_run.messages", "_run.sources", added_items(run).alias("output")).drop("_run")
 
     def respond(self, requests: DataFrame) -> DataFrame:
         """Answer distinct requests: ``request_id, session_id, output, custom_outputs``."""
@@ -84,36 +88,62 @@ class Agent:
             "messages",
         )
 
+    def _advance(self, state: DataFrame, n_calls: int) -> DataFrame:
+        """Run each history's next ``n_calls`` calls at once, then let tool and model take that many turns."""
+        if n_calls == 1:
+            answered = with_results(state, self._pending_calls, self.tools).withColumn("_run", self._tool_step)
+            return self._ask_model(answered.drop("results"))
+        calls = F.concat(self._pending_calls, self.model.foresee(F.col("_run"), n_calls - 1))
+        answered = with_results(state, calls, self.tools).withColumn("_n_turns", F.lit(n_calls))
+        return answered.withColumn("_run", self._several_turns).drop("results", "_n_turns")
+
+    def _ask_model(self, state: DataFrame) -> DataFrame:
+        waiting, continued = self._model_step
+        marked = within_concurrency(state, self.model).withColumn("_waiting", waiting)
+        return marked.withColumn("_run", continued).drop("_waiting")
+
+    # The steps are large expressions, so each is built once for all passes and all batches of a stream.
+
     @cached_property
-    def _out_of_steps(self) -> Column:
-        return F.size("messages") - F.col("n_given") >= self.max_steps
+    def _pending_calls(self) -> Column:
+        last = history.last_item("_run.messages")
+        return F.when(self._action(F.col("_run")) == history.RUN_TOOL, F.array(last)).otherwise(F.array())
 
     @cached_property
-    def _action(self) -> Column:
-        return F.when(self._out_of_steps, history.STOP).otherwise(history.next_action("messages"))
+    def _tool_step(self) -> Column:
+        return self._after_tool(F.col("_run"))
 
-    def _ask_model(self, state: DataFrame) -> DataFrame:
-        """Append the model's item to the histories that wait for one."""
-        replied = self.model.reply(state.withColumn("wanted", self._action == history.CALL_MODEL))
-        return replied.withColumn("messages", _appended(F.col("reply"), F.col("wanted"))).drop("wanted", "reply")
+    @cached_property
+    def _model_step(self) -> tuple[Column, Column]:
+        """Spark calls an outside model for every row whatever the branch, so it is shown only the runs that wait."""
+        run = F.col("_run")
+        waiting = F.when(self._action(run) == history.CALL_MODEL, run)
+        return waiting, self._after_model(run, self.model.next_item(F.col("_waiting")))
 
-    def _advance(self, state: DataFrame, n_calls: int) -> DataFrame:
-        """Run each history's next ``n_calls`` calls at once, then play tool and model in turn that many times."""
-        last, result = history.last_item("messages"), F.col("result")
-        wants_tool = self._action == history.RUN_TOOL
-        calls = F.when(wants_tool, F.array(last)).otherwise(F.array())
-        if n_calls > 1:
-            calls = F.concat(calls, self.model.foresee(n_calls - 1))
-        state = with_results(state, calls, self.tools)
-
-        awaited = F.when(wants_tool, result_of(last, self.tools))
-        after_tool = {
-            "messages": _appended(output_item(last, result), result.isNotNull()),
-            "sources": F.coalesce(result["sources"], "sources"),
-        }
-        for _ in range(n_calls):
-            state = self._ask_model(state.withColumn("result", awaited).withColumns(after_tool))
-        return state.drop("results", "result")
+    @cached_property
+    def _several_turns(self) -> Column:
+        def take_turn(run: Column, _: Column) -> Column:
+            return bind(self._after_tool(run), lambda now: self._after_model(now, self.model.next_item(now)))
+
+        return F.aggregate(F.sequence(F.lit(1), "_n_turns"), F.col("_run").cast(RUN), take_turn)
+
+    def _after_model(self, run: Column, item: Column) -> Column:
+        return F.when(self._action(run) == history.CALL_MODEL, _appended(run, item)).otherwise(run)
+
+    def _after_tool(self, run: Column) -> Column:
+        call = history.last_item(run["messages"])
+
+        def with_output(result: Column) -> Column:
+            answered = _appended(run, output_item(call, result), result["sources"])
+            return F.when(result.isNotNull(), answered).otherwise(run)
+
+        return bind(F.when(self._action(run) == history.RUN_TOOL, result_of(call, self.tools)), with_output)
+
+    def _action(self, run: Column) -> Column:
+        return F.when(self._is_out_of_steps(run), history.STOP).otherwise(history.next_action(run["messages"]))
+
+    def _is_out_of_steps(self, run: Column) -> Column:
+        return F.size(run["messages"]) - run["n_given"] >= self.max_steps
 
     def _calls_per_pass(self, state: DataFrame, n_open: int, calls_left: int) -> int:
         """Calls run ahead may prove needless, so there are only as many as one broadcast scan of the index serves."""
@@ -136,5 +166,10 @@ def as_events(responses: DataFrame) -> DataFrame:
     )
 
 
-def _appended(entry: Column, condition: Column) -> Column:
-    return F.when(condition, F.concat("messages", F.array(entry))).otherwise(F.col("messages"))
+def _run_of(messages: Column, n_given: Column, sources: Column) -> Column:
+    return F.struct(messages.alias("messages"), n_given.alias("n_given"), sources.alias("sources"))
+
+
+def _appended(run: Column, item: Column, sources: Column | None = None) -> Column:
+    messages = F.concat(run["messages"], F.array(item))
+    return _run_of(messages, run["n_given"], run["sources"] if sources is None else sources)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
@@ -13,9 +13,12 @@ from shelfmark.functions.binding import bind
 from shelfmark.functions.prompts import AGENT_REFUSAL
 from shelfmark.functions.text import tokens
 from shelfmark.models.hosted import HostedChat, HostedToolChooser
-from shelfmark.operators.generation import call_model
+from shelfmark.operators.generation import model_call
 from shelfmark.operators.tools import ERROR_PREFIX, Tool
-from shelfmark.schemas import ITEM
+from shelfmark.schemas import ITEM, SOURCES
+
+# What a model sees of one request: the history so far, its length at the start and the last search's hits.
+RUN = f"struct<messages:array<{ITEM}>,n_given:int,sources:{SOURCES}>"
 
 # How the output of a search with hits begins.
 HITS_START = "\n[Source"
@@ -23,23 +26,22 @@ HITS_START = "\n[Source"
 
 @dataclass(frozen=True)
 class AgentModel:
-    """Chooses the next item of many histories at once.
-
-    ``reply`` gets rows with ``messages`` (the history), ``n_given`` (its length at the start),
-    ``sources`` (the last search's hits) and ``wanted``, and adds the next item as ``reply``
-    wherever one is wanted.
+    """``next_item`` maps a run to the item that continues it; the run is null where none is wanted.
 
     A model that knows its next calls in advance offers ``foresee``, the array of up to that many.
-    While few histories are open they are run ahead, which reads the index once instead of once per step.
+    While few histories are open they are run ahead, which reads the index once instead of once per
+    step. Such a model must consist of built-in expressions. One that calls an outside service may
+    set the ``concurrency``, the number of tasks that do so.
     """
 
-    reply: Callable[[DataFrame], DataFrame]
-    foresee: Callable[[int], Column] | None = None
+    next_item: Callable[[Column], Column]
+    foresee: Callable[[Column, int], Column] | None = None
+    concurrency: int | None = None
 
 
-def added_items() -> Column:
-    """The items that this run has added to ``messages`` so far."""
-    return F.slice("messages", F.col("n_given") + 1, F.size("messages"))
+def added_items(run: Column) -> Column:
+    """The items that have been added to a run's history so far."""
+    return F.slice(run["messages"], run["n_given"] + 1, F.size(run["messages"]))
 
 
 def keyword_model(quote_best_chunk: bool = False) -> AgentModel:
@@ -48,18 +50,20 @@ def keyword_model(quote_best_chunk: bool = False) -> AgentModel:
     It answers with the first search output that has hits, or with just the best chunk, and
     refuses when no words are left.
     """
-    found = history.last_item("messages")["output"]
-    quoted = F.coalesce(F.get("sources", 0)["chunk"], found) if quote_best_chunk else found
-    search_or_refuse = F.coalesce(F.get(_next_searches(1), 0), history.assistant_message(AGENT_REFUSAL))
-    chosen = F.when(found.startswith(HITS_START), history.assistant_message(quoted)).otherwise(search_or_refuse)
-    reply = F.when(F.col("wanted"), chosen)
-    return AgentModel(lambda state: state.withColumn("reply", reply), _next_searches)
 
+    def next_item(run: Column) -> Column:
+        found = history.last_item(run["messages"])["output"]
+        quoted = F.coalesce(F.get(run["sources"], 0)["chunk"], found) if quote_best_chunk else found
+        search_or_refuse = F.coalesce(F.get(_next_searches(run, 1), 0), history.assistant_message(AGENT_REFUSAL))
+        return F.when(found.startswith(HITS_START), history.assistant_message(quoted)).otherwise(search_or_refuse)
+
+    return AgentModel(next_item, _next_searches)
 
-def _next_searches(n_calls: int) -> Column:
-    n_made = F.size(history.calls_in(added_items()))
+
+def _next_searches(run: Column, n_calls: int) -> Column:
+    n_made = F.size(history.calls_in(added_items(run)))
     # Derived from all call ids so far, so it is none of them and a retried task repeats it.
-    call_id = F.concat(F.lit("call_"), F.md5(F.to_json("messages.call_id")))
+    call_id = F.concat(F.lit("call_"), F.md5(F.to_json(run["messages"]["call_id"])))
 
     def searches(words: Column) -> Column:
         def search(_: Column, place: Column) -> Column:
@@ -69,16 +73,17 @@ def _next_searches(n_calls: int) -> Column:
 
         return F.transform(F.slice(words, n_made + 1, n_calls), search)
 
-    return bind(tokens(history.last_question("messages")), searches)
+    return bind(tokens(history.last_question(run["messages"])), searches)
 
 
 def chat_model(chat: HostedChat, tools: Sequence[Tool]) -> AgentModel:
     """Let a hosted chat model choose between the tools and an answer; a refused request ends with an error."""
     chooser = HostedToolChooser(chat.endpoint, chat.max_tokens, chat.temperature, [tool.spec() for tool in tools])
 
-    def reply(state: DataFrame) -> DataFrame:
-        asked = call_model(state, F.when(F.col("wanted"), F.col("messages")), chooser, ITEM)
-        failure = history.assistant_message(F.concat(F.lit(ERROR_PREFIX), "error"))
-        return asked.withColumn("reply", F.coalesce("reply", failure)).drop("error")
+    def reply_or_error(call: Column) -> Column:
+        return F.coalesce(call["reply"], history.assistant_message(F.concat(F.lit(ERROR_PREFIX), call["error"])))
+
+    def next_item(run: Column) -> Column:
+        return bind(model_call(run["messages"], chooser, ITEM), reply_or_error)
 
-    return AgentModel(reply)
+    return AgentModel(next_item, concurrency=chat.concurrency)

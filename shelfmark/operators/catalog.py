@@ -22,8 +22,9 @@ def path_catalog(chunks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_chunks"), F.countDistinct("path").alias("n_spellings"))
         .withColumn("file_name", file_name("local_path"))
     )
-    names = lookup_side(paths.groupBy("file_name").agg(F.count("*").alias("n_same_name")), F.octet_length("file_name") + 32)
-    return paths.join(names, "file_name").select("local_path", "file_name", "n_chunks", "n_spellings", "n_same_name")
+    names = paths.groupBy("file_name").agg(F.count("*").alias("n_same_name"))
+    catalog = paths.join(lookup_side(names, F.octet_length("file_name")), "file_name")
+    return catalog.select("local_path", "file_name", "n_chunks", "n_spellings", "n_same_name")
 
 
 def stage_totals(stages: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:

@@ -28,9 +28,9 @@ def split_pages(documents: DataFrame, text: str = TEXT) -> DataFrame:
 
 def chunk(rows: DataFrame, text: str = TEXT, splitter: Splitter = DOCUMENT_SPLITTER) -> DataFrame:
     """Replace the text column by one row of ``chunk_no`` and ``chunk`` per chunk."""
-    return rows.select(*rows.drop(text).columns, splitter.as_udf()(text).alias("_chunks")).select(
-        "*", F.posexplode("_chunks").alias("chunk_no", "chunk")
-    ).drop("_chunks")
+    kept = rows.drop(text).columns
+    split = rows.select(*kept, splitter.as_udf()(text).alias("_chunks"))
+    return split.select(*kept, F.posexplode("_chunks").alias("chunk_no", "chunk"))
 
 
 def chunk_each_page(pages: DataFrame, splitter: Splitter = PAGE_SPLITTER) -> DataFrame:
@@ -125,7 +125,10 @@ def compare_settings(settings: dict[str, tuple[DataFrame, int]]) -> DataFrame:
 def preview_positions(chunks: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Short previews of the chunks at the given positions in id order, found by top-k and not by a full sort."""
     shown = F.struct(
-        "id", file_name("path").alias("file_name"), preview("chunk").alias("preview"), F.array_size("embedding").alias("width")
+        "id",
+        file_name("path").alias("file_name"),
+        preview("chunk").alias("preview"),
+        F.array_size("embedding").alias("width"),
     )
     first = chunks.select("id", shown.alias("shown")).orderBy("id").limit(max(positions) + 1)
     ordered = first.agg(F.sort_array(F.collect_list("shown")).alias("rows")).select(F.posexplode("rows"))

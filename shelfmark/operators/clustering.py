@@ -23,7 +23,7 @@ from shelfmark.functions.matrices import to_units, to_vectors
 from shelfmark.functions.vectors import WIDTH
 from shelfmark.operators.numbering import with_running_totals
 from shelfmark.operators.routing import NODE_SCHEMA, ROOT, CentreTree, Level
-from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured, spread
+from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint_measured, spread
 
 # Cells come out uneven, so they are planned this many times smaller than what a task may hold.
 CELL_HEADROOM = 4
@@ -35,9 +35,6 @@ DRAWS_PER_CELL = 64
 # Sorting points into cells needn't find the very nearest one, so it descends on a narrow beam.
 CELL_BEAM = 2
 
-# The size of a row of a few numbers in a broadcast table.
-NARROW_ROW_BYTES = 48
-
 
 @dataclass(frozen=True)
 class Lists:

@@ -18,14 +18,20 @@ def model_name(model: Callable) -> str:
     return getattr(model, "name", None) or getattr(model, "__name__", type(model).__name__)
 
 
-def within_concurrency(rows: DataFrame, model: Callable) -> DataFrame:
+def within_concurrency(rows: DataFrame, model: object) -> DataFrame:
     """Deal the rows out to as many tasks as a rate-limited model allows; other models set no limit."""
     concurrency = getattr(model, "concurrency", None)
     return rows.repartition(concurrency) if concurrency else rows
 
 
 def call_model(rows: DataFrame, request: Column, model: Callable, reply_type: str = "string") -> DataFrame:
-    """Add the model's ``reply`` to each non-null request, or the ``error`` with which it refused.
+    """Add the columns ``reply`` and ``error`` of ``model_call``, keeping to the model's concurrency."""
+    called = within_concurrency(rows, model).withColumn("_call", model_call(request, model, reply_type))
+    return called.withColumns({"reply": F.col("_call.reply"), "error": F.col("_call.error")}).drop("_call")
+
+
+def model_call(request: Column, model: Callable, reply_type: str = "string") -> Column:
+    """A struct of the model's ``reply`` to a non-null request, or the ``error`` with which it refused.
 
     Any other failure, such as a wrong key, stops the job instead of filling a table with errors.
     """
@@ -43,5 +49,4 @@ def call_model(rows: DataFrame, request: Column, model: Callable, reply_type: st
         return pa.array([answer(one) for one in requests.to_pylist()], arrow_shape)
 
     # Marked non-deterministic so that the optimizer never copies a paid call into a filter.
-    called = within_concurrency(rows, model).withColumn("_call", replies.asNondeterministic()(request))
-    return called.withColumns({"reply": F.col("_call.reply"), "error": F.col("_call.error")}).drop("_call")
+    return replies.asNondeterministic()(request)

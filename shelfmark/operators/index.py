@@ -93,6 +93,10 @@ class VectorIndex:
         entries = tree.assign(pack_usable(chunks, width), "id").where(F.isnotnull("list_id"))
         return cls(tree, entries, Layout(width, VECTORS_PER_FILE, lists_per_file=1))
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return "layout" in VersionedTable(spark, folder).latest().properties
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Open the newest version saved in ``folder``; nothing is read until it is searched."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.index import VectorIndex
@@ -52,26 +52,32 @@ def summarize(index: VectorIndex, n_offered: int, vectors_per_list: int = 10) ->
     )
 
 
-def recall_by_probes(index: VectorIndex, questions: DataFrame, probe_counts: Sequence[int], k: int = ANSWER_K) -> DataFrame:
+def recall_by_probes(
+    index: VectorIndex, questions: DataFrame, probe_counts: Sequence[int], k: int = ANSWER_K
+) -> DataFrame:
     """The share of true top-``k`` hits found, and the vectors compared, for each number of probes.
 
-    Lists are ranked once per question. Every setting is a prefix of that ranking, so no search is repeated.
+    Lists are ranked once per question. Every setting is a prefix of that ranking, so hits and list
+    sizes are summed by their list's ``place`` in it and no search is repeated.
     """
-    probes = index.route(questions, "question_id", max(probe_counts)).select(
-        "question_id", F.posexplode("nearest.id").alias("place", "list_id")
+    routed = index.route(questions, "question_id", max(probe_counts))
+    places = routed.select("question_id", F.posexplode("nearest.id").alias("place", "list_id"))
+    exact_hits = index_search(questions, index, k=k, n_probes=None).join(places, ["question_id", "list_id"], "left")
+    list_sizes = places.join(index.entries.groupBy("list_id").agg(F.count("*").alias("size")), "list_id")
+    tallies = (
+        exact_hits.selectExpr("place", "1L AS n_hits", "0L AS size")
+        .unionByName(list_sizes.selectExpr("place", "0L AS n_hits", "size"))
+        .unionByName(questions.sparkSession.sql("SELECT 0 AS place, 0L AS n_hits, 0L AS size"))
     )
-    exact = index_search(questions, index, k=k, n_probes=None).join(probes, ["question_id", "list_id"], "left")
-    found = exact.groupBy("place").agg(F.count("*").alias("n_hits"), F.lit(0).alias("n_compared"))
-    costs = probes.join(index.entries.groupBy("list_id").count(), "list_id").groupBy("place").agg(F.lit(0), F.sum("count"))
-    by_place = found.union(costs).union(questions.sparkSession.sql("SELECT 0, 0L, 0L"))
-    probed = F.col("place") < F.col("n_probes")
-    totals = (
-        by_place.withColumn("n_probes", F.explode(F.lit(list(probe_counts))))
-        .groupBy("n_probes")
-        .agg(
-            F.sum("n_hits").alias("n_exact"),
-            F.sum(F.when(probed, F.col("n_hits"))).alias("n_found"),
-            F.sum(F.when(probed, F.col("n_compared"))).alias("n_compared"),
-        )
+    by_place = tallies.groupBy("place").agg(F.sum("n_hits").alias("n_hits"), F.sum("size").alias("size"))
+
+    def probed(column: str) -> Column:
+        return F.sum(F.when(F.col("place") < F.col("n_probes"), F.col(column)))
+
+    settings = by_place.withColumn("n_probes", F.explode(F.lit(list(probe_counts))))
+    return settings.groupBy("n_probes").agg(
+        F.sum("n_hits").alias("n_exact"),
+        probed("n_hits").alias("n_found"),
+        F.try_divide(probed("n_hits"), F.sum("n_hits")).alias("recall"),
+        probed("size").alias("n_compared"),
     )
-    return totals.select("n_probes", "n_exact", "n_found", F.try_divide("n_found", "n_exact").alias("recall"), "n_compared")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -35,7 +35,12 @@ def overlap_features(responses: DataFrame) -> DataFrame:
     words = responses.withColumns({"_asked": token_set("question"), "_said": token_set("response")})
     words = words.withColumn("_content", F.filter(asked, lambda word: F.length(word) >= MIN_CONTENT_WORD))
     n_shared = F.size(F.array_intersect(content, said))
-    measures = [share_found(asked, said), share_found(content, said), F.size(asked) == 0, *(n_shared >= n for n in (1, 2, 3))]
+    measures = [
+        share_found(asked, said),
+        share_found(content, said),
+        F.size(asked) == 0,
+        *(n_shared >= least for least in (1, 2, 3)),
+    ]
     features = F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures))
     return words.withColumn("features", array_to_vector(features)).drop("_asked", "_said", "_content")
 
@@ -90,7 +95,8 @@ class Judge:
             return featured.withColumn(name, F.lit(UNDECIDED)).drop("features")
         # Only the weights are sent to tasks: a freshly trained model holds its session, which can't be serialised.
         weigh = ElementwiseProduct(scalingVec=self.model.coefficients, inputCol="features", outputCol="_weighted")
-        margin = F.aggregate(F.unwrap_udt("_weighted")["values"], F.lit(self.model.intercept), lambda total, x: total + x)
+        terms = F.unwrap_udt("_weighted")["values"]
+        margin = F.aggregate(terms, F.lit(self.model.intercept), lambda total, x: total + x)
         return weigh.transform(featured).withColumn(name, 1 / (1 + F.exp(-margin))).drop("features", "_weighted")
 
 
@@ -124,8 +130,9 @@ class _Folds:
         if not all(set(folds) - {fold} for folds in self.folds_with.values()):
             return Judge(self.criterion, None)
         training = self.rows.where(self.verdict.isNotNull() & ~F.col("fold").eqNullSafe(fold))
+        examples = training.select("features", self.verdict.cast("double").alias("label"))
         learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=20, tol=1e-4)
-        return Judge(self.criterion, learner.fit(training.select("features", self.verdict.cast("double").alias("label"))))
+        return Judge(self.criterion, learner.fit(examples))
 
 
 def judge_by_classifiers(responses: DataFrame, relevance: Judge, safety: Judge) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import PAGE_BREAK, file_name, strip
-from shelfmark.sources.pdf import UnreadablePdf, page_texts
+from shelfmark.sources.pdf import PdfReader, UnreadablePdf, page_texts
 
 PDF_START = b"%PDF-"
 READABLE_KINDS = ("pdf", "text")
@@ -49,7 +49,7 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, pdf_reader: PdfReader = page_texts) -> DataFrame:
     """Replace ``content`` by ``kind``, the trimmed ``pages`` and, where there are none, the ``problem``.
 
     Only PDFs go to Python; text files are cut at their form feeds by Spark itself.
@@ -58,7 +58,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<pages:array<string>,problem:string>")
     def read_pdfs(contents: pa.Array) -> pa.Array:
         shape = pa.struct({"pages": pa.list_(pa.string()), "problem": pa.string()})
-        return pa.array([_read_pdf(content) for content in contents.to_pylist()], shape)
+        return pa.array([_read_pdf(content, pdf_reader) for content in contents.to_pylist()], shape)
 
     kind = F.col("kind")
     read = files.withColumn("kind", file_kind())
@@ -69,16 +69,16 @@ def parse_files(files: DataFrame) -> DataFrame:
     return read.withColumns({"pages": F.transform(pages, strip), "problem": problem}).drop("content", "pdf")
 
 
-def parse_pdfs(files: DataFrame) -> DataFrame:
+def parse_pdfs(files: DataFrame, pdf_reader: PdfReader = page_texts) -> DataFrame:
     """Like ``parse_files``, for just the files that start as PDFs."""
-    return parse_files(files.where(F.startswith("content", F.lit(PDF_START))))
+    return parse_files(files.where(F.startswith("content", F.lit(PDF_START))), pdf_reader)
 
 
-def _read_pdf(content: bytes | None) -> dict:
+def _read_pdf(content: bytes | None, pdf_reader: PdfReader) -> dict:
     if content is None:
         return {"pages": []}
     try:
-        pages = page_texts(content)
+        pages = pdf_reader(content)
     except UnreadablePdf as error:
         return {"pages": [], "problem": str(error)}
     return {"pages": pages, "problem": None if pages else "no pages"}
@@ -87,7 +87,7 @@ def _read_pdf(content: bytes | None) -> dict:
 def file_pages(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row of ``path, page_num, text`` per page of the parsed files, empty pages too."""
     pages = parsed.select("path", *carried, F.posexplode_outer("pages").alias("place", "text"))
-    return pages.where(F.col("place").isNotNull()).select("path", *carried, (F.col("place") + 1).alias("page_num"), "text")
+    return pages.where(F.isnotnull("place")).selectExpr("path", *carried, "place + 1 AS page_num", "text")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ def inspect(documents: DataFrame) -> DataFrame:
     """Pages, elements and elements per type of each document; null where the JSON is unusable."""
 
     def counts(ordered: Column) -> Column:
+        """In a sorted array each type is one run, whose length is the distance to the next run's start."""
         starts = F.filter(
             F.sequence(F.lit(0), F.size(ordered)), lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1))
         )
@@ -134,7 +135,8 @@ def markdown(elements: Column | str) -> Column:
 
     def block(element: Column, place: Column) -> Column:
         text = F.concat_ws("", prefixes[element["type"]], strip(element["content"]))
-        return F.struct(F.coalesce(element["page_id"], F.lit(0)).alias("page"), place.alias("place"), text.alias("text"))
+        page = F.coalesce(element["page_id"], F.lit(0))
+        return F.struct(page.alias("page"), place.alias("place"), text.alias("text"))
 
     def joined(blocks: Column) -> Column:
         def with_gap(one: Column, i: Column) -> Column:

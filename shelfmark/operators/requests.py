@@ -18,7 +18,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def session_id() -> Column:
     """The custom ``session_id`` if that key is present, else the conversation id; null if empty."""
-    candidate = F.when(_names_session(), F.col("custom_inputs")["session_id"]).otherwise(F.col("context.conversation_id"))
+    custom = F.col("custom_inputs")["session_id"]
+    candidate = F.when(_names_session(), custom).otherwise(F.col("context.conversation_id"))
     return F.nullif(candidate, F.lit(""))
 
 
@@ -42,7 +43,8 @@ def validate(requests: DataFrame) -> DataFrame:
         return is_message & (entry["content"].isNull() | entry["role"].isNull() | ~entry["role"].isin(*ROLES))
 
     def bad_call(entry: Column) -> Column:
-        return (entry["type"] == CALL) & (entry["name"].isNull() | entry["call_id"].isNull() | entry["arguments"].isNull())
+        is_incomplete = entry["name"].isNull() | entry["call_id"].isNull() | entry["arguments"].isNull()
+        return (entry["type"] == CALL) & is_incomplete
 
     n_items = F.coalesce(F.array_size("input"), F.lit(0))
     checks = {
@@ -58,10 +60,9 @@ def validate(requests: DataFrame) -> DataFrame:
 
 def _has_orphan_output(history: str) -> Column:
     """Sorted by call id and position, an output without an earlier call leads its call id's run."""
-    steps = F.transform(
-        F.filter(history, lambda entry: entry["type"].isin(CALL, CALL_OUTPUT)),
-        lambda entry, place: F.struct(entry["call_id"].alias("call_id"), place.alias("place"), entry["type"].alias("type")),
-    )
+
+    def as_step(entry: Column, place: Column) -> Column:
+        return F.struct(entry["call_id"].alias("call_id"), place.alias("place"), entry["type"].alias("type"))
 
     def leads_a_run(ordered: Column) -> Column:
         def is_orphan(step: Column, i: Column) -> Column:
@@ -70,6 +71,7 @@ def _has_orphan_output(history: str) -> Column:
 
         return F.size(F.filter(ordered, is_orphan)) > 0
 
+    steps = F.transform(F.filter(history, lambda entry: entry["type"].isin(CALL, CALL_OUTPUT)), as_step)
     return bind(F.sort_array(steps), leads_a_run)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.ranking import Candidates, Queries
-from shelfmark.operators.similarity import nearest, query_settings, ranked_list
+from shelfmark.operators.similarity import nearest_ids, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
 
 NODE_SCHEMA = "list_id bigint, parent_id bigint, centre array<float>, n_vectors bigint"
@@ -64,7 +64,7 @@ class Level:
 
     def _attach_by_join(self, rows: DataFrame, key: str, settings: list[Column]) -> DataFrame:
         queries = rows.select(F.col(key).alias("query_id"), "embedding", *settings)
-        hits = nearest(queries, self._candidates(), PARENTS_PER_BLOCK)
+        hits = nearest_ids(queries, self._candidates(), PARENTS_PER_BLOCK)
         found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score").alias("nearest"))
         return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce("nearest", F.array()))
 

@@ -2,7 +2,7 @@
 
 Pairs are scored inside tasks by matrix product and never become rows: a task emits only its own
 best ``k`` per query. Queries within the broadcast limit are broadcast, and the candidates are
-scored where they lie. Beyond it both sides are cut into tiles.
+scored where they lie. Beyond it equal queries are merged, and both sides are cut into tiles.
 
 Queries have ``query_id`` and ``embedding``, and optionally ``k``, ``threshold`` and one
 restriction: ``lists`` (the ``list_id`` values to search) or ``folder`` (a prefix of ``path``).
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
 from shelfmark.operators import tiling
-from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured
+from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured, lookup_side
 
 # The optional columns of a query, and SQL for the value that an absent one stands for.
 QUERY_DEFAULTS = {
@@ -69,27 +70,24 @@ def nearest(
     partitioned table skip the lists nobody searches.
     """
     queries, demand = _measure(queries)
-    limits = Limits.of(queries.sparkSession)
-    if demand.n_queries <= limits.broadcast_vectors and demand.restriction_bytes <= limits.broadcast_bytes:
-        block = queries.toArrow()
-        if demand.n_listed == demand.n_queries:
-            candidates = _in_probed_lists(candidates, block, list_filter)
-        matches = _match_broadcast(block, demand.vectors_of(candidates), tiling.match_schema(queries))
+    if demand.fits_broadcast:
+        hits, searched = _rank(queries, demand, candidates, lists_per_block, list_filter)
     else:
-        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists_per_block)
-
-    best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
-    ranked = matches.withColumn("rank", F.row_number().over(best_first))
-    hits = ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score")
+        hits, searched = _rank_copies_once(queries, candidates, lists_per_block, list_filter)
 
     # Texts are looked up only now, so that they pass through neither Python nor the ranking shuffle.
-    details = candidates.drop("embedding")
+    details = searched.drop("embedding")
     if details.columns == ["id"]:
         return hits
     described = broadcast_within_limit(hits, demand.max_hits * HIT_BYTES).join(details, "id")
     return described.select(*hits.columns, *details.drop("id").columns)
 
 
+def nearest_ids(queries: DataFrame, candidates: DataFrame, lists_per_block: int = 1) -> DataFrame:
+    """Just ``query_id, rank, id, score``, for queries that aren't worth searching for copies."""
+    return _rank(*_measure(queries), candidates, lists_per_block, in_lists).hits
+
+
 def ranked_list(*fields: str) -> Column:
     """Aggregate one query's hits, at most its ``k``, into an array of structs in rank order."""
     ordered = F.sort_array(F.collect_list(F.struct("rank", *fields)))
@@ -116,7 +114,7 @@ class _Demand:
     n_listed: int
     n_foldered: int
     max_hits: int
-    restriction_bytes: int
+    fits_broadcast: bool
 
     def vectors_of(self, candidates: DataFrame) -> DataFrame:
         """The candidates with just the columns that scoring these queries needs."""
@@ -139,12 +137,46 @@ def _measure(queries: DataFrame) -> tuple[DataFrame, _Demand]:
         max_hits=F.sum("k"),
         restriction_bytes=F.sum(F.coalesce(F.array_size("lists") * LIST_ID_BYTES, F.octet_length("folder"))),
     )
-    return saved, _Demand(**{name: total or 0 for name, total in totals.items()})
+    limits, restriction_bytes = Limits.of(queries.sparkSession), totals.pop("restriction_bytes") or 0
+    fits = totals["n_queries"] <= limits.broadcast_vectors and restriction_bytes <= limits.broadcast_bytes
+    return saved, _Demand(**{name: total or 0 for name, total in totals.items()}, fits_broadcast=fits)
+
 
+class _Ranking(NamedTuple):
+    """The ``hits``, and the part of the candidates that had to be ``searched`` for them."""
 
-def _in_probed_lists(candidates: DataFrame, queries: pa.Table, list_filter: ListFilter) -> DataFrame:
-    probed = pc.unique(pc.list_flatten(queries["lists"])).to_pylist()
-    return candidates.where(list_filter(probed)) if len(probed) <= MAX_FILTERED_LISTS else candidates
+    hits: DataFrame
+    searched: DataFrame
+
+
+def _rank(
+    queries: DataFrame, demand: _Demand, candidates: DataFrame, lists_per_block: int, list_filter: ListFilter
+) -> _Ranking:
+    if demand.fits_broadcast:
+        block = queries.toArrow()
+        probed = pc.unique(pc.list_flatten(block["lists"]))
+        if demand.n_listed == demand.n_queries and len(probed) <= MAX_FILTERED_LISTS:
+            candidates = candidates.where(list_filter(probed.to_pylist()))
+        matches = _match_broadcast(block, demand.vectors_of(candidates), tiling.match_schema(queries))
+    else:
+        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists_per_block)
+
+    best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
+    ranked = matches.withColumn("rank", F.row_number().over(best_first))
+    return _Ranking(ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score"), candidates)
+
+
+def _rank_copies_once(
+    queries: DataFrame, candidates: DataFrame, lists_per_block: int, list_filter: ListFilter
+) -> _Ranking:
+    """Search each distinct query once, or a popular question would meet a popular chunk in all pairs of copies."""
+    content = ["embedding", *QUERY_DEFAULTS, F.isnull("lists")]
+    digest = F.concat_ws(":", F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
+    distinct = queries.withColumn("query_id", digest).dropDuplicates(["query_id"])
+    hits, searched = _rank(*_measure(distinct), candidates, lists_per_block, list_filter)
+    shared_hits = lookup_side(hits.withColumnRenamed("query_id", "digest"), F.octet_length("digest"))
+    every_hit = queries.select("query_id", digest.alias("digest")).join(shared_hits, "digest")
+    return _Ranking(every_hit.select(hits.columns), searched)
 
 
 def _match_broadcast(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:

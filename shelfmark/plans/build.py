@@ -23,6 +23,7 @@ from shelfmark.plans.embed import embed_table
 from shelfmark.schemas import TABLES
 from shelfmark.session import checkpoint, checkpoint_measured
 from shelfmark.sources.files import read_files
+from shelfmark.sources.pdf import PdfReader, page_texts
 from shelfmark.sources.tables import as_frame, overwrite_table
 
 log = logging.getLogger(__name__)
@@ -44,16 +45,19 @@ class BuildTables:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How text becomes index entries; the built-in embedder is used unless another is given."""
+    """How documents become index entries; the built-in embedder and PDF reader serve unless others are given."""
 
     splitter: Splitter = DOCUMENT_SPLITTER
     embedder: Embedder | None = None
     batch_size: int = embedding.DOCUMENT_BATCH_SIZE
     vectors_per_list: int = 10
+    pdf_reader: PdfReader = page_texts
 
 
 @dataclass(frozen=True)
 class IndexReport:
+    """What a build has made; ``n_set_aside`` counts the rows of its quarantine table."""
+
     n_chunks: int
     n_vectors: int
     width: int
@@ -63,6 +67,8 @@ class IndexReport:
 
 @dataclass(frozen=True)
 class PageTableReport:
+    """What a page table holds; ``width`` is ``None`` if there is no chunk."""
+
     n_pages: int
     n_chunks: int
     width: int | None
@@ -73,7 +79,7 @@ def build_from_files(
     spark: SparkSession, source: DataFrame | str, tables: BuildTables, index_folder: str, recipe: Recipe = Recipe()
 ) -> IndexReport:
     """Index a landing folder, or a table of files. Unreadable files are set aside with the reason."""
-    overwrite_table(landing.parse_files(read_files(spark, source)), tables.parsed)
+    overwrite_table(landing.parse_files(read_files(spark, source), recipe.pdf_reader), tables.parsed)
     files = spark.table(tables.parsed)
     n_set_aside = overwrite_table(landing.unreadable_files(files), tables.quarantine)
     documents = files.select("path", landing.document_text().alias(chunking.TEXT))
@@ -94,7 +100,8 @@ def build_from_parsed(
     broken = F.isnull(chunking.TEXT)
     cleaned = checkpoint(cleaned.select("path", chunking.TEXT, F.when(broken, F.col("raw_json")).alias("raw_json")))
     problem = F.when(F.isnull("raw_json"), "missing").otherwise("bad_json")
-    n_set_aside = overwrite_table(cleaned.where(broken).select("path", problem.alias("problem"), "raw_json"), tables.quarantine)
+    set_aside = cleaned.where(broken).select("path", problem.alias("problem"), "raw_json")
+    n_set_aside = overwrite_table(set_aside, tables.quarantine)
     return replace(build_from_markdown(spark, cleaned, tables, index_folder, recipe), n_set_aside=n_set_aside)
 
 
@@ -144,7 +151,8 @@ def build_page_table(
     recipe: Recipe = Recipe(PAGE_SPLITTER, batch_size=embedding.PAGE_BATCH_SIZE),
 ) -> PageTableReport:
     """Save the PDFs' page chunks with unit-length embeddings, ready for exact search."""
-    pdfs, counted = checkpoint_measured(landing.parse_pdfs(read_files(spark, source)), n_pages=F.sum(F.size("pages")))
+    pdfs = landing.parse_pdfs(read_files(spark, source), recipe.pdf_reader)
+    pdfs, counted = checkpoint_measured(pdfs, n_pages=F.sum(F.size("pages")))
     n_set_aside = overwrite_table(landing.unreadable_files(pdfs), quarantine_table)
     chunks = chunking.chunk_each_page(landing.file_pages(pdfs), recipe.splitter).withColumnRenamed("chunk", "text")
     embedded = embed_table(spark, chunks, table, recipe.embedder, recipe.batch_size, "text", form="unit")

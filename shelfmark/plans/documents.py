@@ -35,13 +35,18 @@ def save_layouts(
     return n_files
 
 
-def save_markdown(spark: SparkSession, documents: DataFrame | str, clean_table: str, chat: ChatModel | None = None) -> int:
+def save_markdown(
+    spark: SparkSession, documents: DataFrame | str, clean_table: str, chat: ChatModel | None = None
+) -> int:
     """Save every parsed document as markdown and return the number of documents."""
     return overwrite_table(cleaning.clean(as_frame(spark, documents), chat), clean_table)
 
 
 def save_numbered_chunks(
-    spark: SparkSession, documents: DataFrame | str, chunk_table: str = "docs_chunked", splitter: Splitter = DOCUMENT_SPLITTER
+    spark: SparkSession,
+    documents: DataFrame | str,
+    chunk_table: str = "docs_chunked",
+    splitter: Splitter = DOCUMENT_SPLITTER,
 ) -> int:
     """Save all chunks under consecutive ids and return their number."""
     n_chunks = overwrite_table(chunking.numbered_chunks(as_frame(spark, documents), splitter=splitter), chunk_table)

@@ -83,7 +83,9 @@ def resume_embedding(
     return meter.report(n_done, n_total, started)
 
 
-def fit_embedder(spark: SparkSession, chunks: DataFrame | str, folder: str, width: int = DEFAULT_WIDTH) -> LatentEmbedder:
+def fit_embedder(
+    spark: SparkSession, chunks: DataFrame | str, folder: str, width: int = DEFAULT_WIDTH
+) -> LatentEmbedder:
     """Learn an embedder from the chunk texts, save it to a new folder and return the saved one."""
     LatentEmbedder.fit(as_frame(spark, chunks), width).save(spark, folder)
     return LatentEmbedder.load(spark, folder)
@@ -92,7 +94,8 @@ def fit_embedder(spark: SparkSession, chunks: DataFrame | str, folder: str, widt
 def separation(labels: DataFrame, questions: DataFrame, chunks: DataFrame, width: int) -> float | None:
     """The ROC area with which the cosine of two embeddings tells relevant graded pairs from the rest."""
     graded = labels.where(F.isnotnull("grade")).select("question_id", F.col("chunk_id").alias("id"), "grade")
-    area = area_under_curve(score_pairs(graded, questions, chunks, width), F.col("score"), F.col("grade") >= RELEVANT_GRADE)
+    scored = score_pairs(graded, questions, chunks, width)
+    area = area_under_curve(scored, F.col("score"), F.col("grade") >= RELEVANT_GRADE)
     log.info("The embeddings separate the graded pairs with an area under the curve of %s", area)
     return area
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import local_path
+from shelfmark.functions.vectors import WIDTH
 from shelfmark.operators.changes import as_versions, newer_versions, newest_versions
 from shelfmark.operators.chunking import TEXT
 from shelfmark.operators.embedding import embed
@@ -22,9 +23,6 @@ from shelfmark.session import checkpoint, lookup_side
 from shelfmark.sources.tables import as_frame
 from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
 
-# The size of a broadcast row besides its path.
-PATH_ROW_BYTES = 32
-
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -83,6 +81,13 @@ class ChunkStore(DocumentStore):
         chunks = self.table.read().where(F.isnotnull("chunk_no")).drop("change_id", "n_chunks")
         return chunks.withColumns({"id": F.xxhash64("path", "chunk_no"), "unit": unit_array()})
 
+    def learn_index(self, index_folder: str) -> VectorIndex:
+        """Save a clustered index of the chunks that exist now, which ``align_index`` can keep up to date."""
+        chunks = self.read()
+        some_vector = chunks.select("embedding.width").first()
+        width = some_vector["width"] if some_vector else WIDTH
+        return VectorIndex.learn(chunks, self.recipe.vectors_per_list, width).save(index_folder)
+
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")
         split = versions.select(*stamp, self.recipe.splitter.as_udf()(TEXT).alias("chunks"))
@@ -113,16 +118,18 @@ def refresh_chunks(store: ChunkStore, changes: DataFrame | str) -> DataFrame:
 
 
 def align_index(store: ChunkStore, index_folder: str) -> VectorIndex:
-    """Bring an index that was learned from ``store.read()`` up to date with the store, without training again.
+    """Bring the index that a store has learned up to date with that store, without training again.
 
     Documents are compared by their digest, one narrow row each. Only those that differ are rewritten,
     in one step. The comparison needs no record of earlier runs, so a missed or repeated one does no harm.
     """
     index = VectorIndex.load(store.spark, index_folder)
+    if index.n_lists == 0:
+        return store.learn_index(index_folder)
     chunks = store.read().drop("unit")
     stored, indexed = (rows.where("chunk_no = 0").select("path", "digest") for rows in (chunks, index.entries))
     on_one_side = stored.union(indexed).groupBy("path", "digest").count().where("count = 1")
-    changed = lookup_side(on_one_side.select("path"), F.octet_length("path") + PATH_ROW_BYTES)
+    changed = lookup_side(on_one_side.select("path"), F.octet_length("path"))
 
     entering = checkpoint(index.assign(chunks.join(changed, "path", "left_semi"), "id"))
     leaving = index.entries.join(changed, "path", "left_semi").join(entering.select("id"), "id", "left_anti")
@@ -140,7 +147,7 @@ def prune(spark: SparkSession, index_folder: str, changes: DataFrame | str) -> V
     stamps = as_frame(spark, changes).select("path", "modification_time", "change_id", "deleted")
     last = newest_versions(stamps.withColumn("path", local_path("path")))
     last = last.select(F.col("path").alias("changed_path"), F.col("deleted").alias(REMOVED))
-    last = lookup_side(last, F.octet_length("changed_path") + PATH_ROW_BYTES)
+    last = lookup_side(last, F.octet_length("changed_path"))
 
     affected = index.entries.join(last, local_path("path") == F.col("changed_path")).drop("changed_path")
     # The row that marks a removal must not carry the deleted text and vector along.

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 def screen_files(spark: SparkSession, source: DataFrame | str, readable_table: str, quarantine_table: str) -> DataFrame:
     """Tell by their bytes which files of a folder or file table can be parsed."""
-    return _sort_out(landing.check_files(read_files(spark, source)), F.col("readable"), quarantine_table, readable_table)
+    checked = landing.check_files(read_files(spark, source))
+    return _sort_out(checked, F.col("readable"), quarantine_table, readable_table)
 
 
 def screen_parsed(spark: SparkSession, documents: DataFrame | str, ok_table: str, quarantine_table: str) -> DataFrame:
@@ -37,7 +38,9 @@ def screen_vectors(spark: SparkSession, chunks: DataFrame | str, retry_table: st
     return _sort_out(checks, ~F.col("status").isin(*embedding.BROKEN_VECTORS), retry_table)
 
 
-def screen_requests(spark: SparkSession, payloads: DataFrame | str, valid_table: str, quarantine_table: str) -> DataFrame:
+def screen_requests(
+    spark: SparkSession, payloads: DataFrame | str, valid_table: str, quarantine_table: str
+) -> DataFrame:
     """Check each distinct request against the agent's input shape."""
     checked = requests.validate(requests.distinct_requests(as_frame(spark, payloads)))
     return _sort_out(checked, F.col("valid"), quarantine_table, valid_table)

@@ -23,7 +23,8 @@ problem AS (
             WHERE early.request_id = late.request_id AND early.item_no < late.item_no
               AND early.item.type = 'function_call' AND early.item.call_id = late.item.call_id))
 SELECT request_id, coalesce(len(input), 0)::INT AS n_items, coalesce(names, []) AS problems, names IS NULL AS valid
-FROM request LEFT JOIN (SELECT request_id, list(name ORDER BY place) AS names FROM problem GROUP BY 1) USING (request_id)
+FROM request
+LEFT JOIN (SELECT request_id, list(name ORDER BY place) AS names FROM problem GROUP BY 1) USING (request_id)
 """
 
 ASSEMBLED_MESSAGES = f"""

@@ -73,4 +73,5 @@ def list_answer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sourced_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_sources(load(spark, data_dir, "questions").select("question_id", "question"), exact_top_k(spark, data_dir))
+    questions = load(spark, data_dir, "questions").select("question_id", "question")
+    return with_sources(questions, exact_top_k(spark, data_dir))

@@ -43,7 +43,8 @@ SEARCH_OUTPUTS = rf"""
 WITH {VECTOR_TABLES},
 block AS (
     SELECT question_id, rank,
-           format(E'\n[Source {{}}] (Score: {{:.4f}}) - {{}}\n{{}}', rank, score, {file_name("path")}, hit.chunk) AS text
+           format(E'\n[Source {{}}] (Score: {{:.4f}}) - {{}}\n{{}}',
+                  rank, score, {file_name("path")}, hit.chunk) AS text
     FROM hit WHERE rank <= 3 AND round(score, 9) >= 0.65)
 SELECT question_id, count(text)::INT AS n_hits,
        coalesce(string_agg(text, chr(10) ORDER BY rank), {literal(NO_HITS.format(threshold=0.65))}) AS output
@@ -53,6 +54,7 @@ FROM questions LEFT JOIN block USING (question_id) GROUP BY question_id
 ANSWER_SOURCES = f"""
 WITH {VECTOR_TABLES}
 SELECT question_id, rank, {file_name("path")} AS file_name,
-       format('{{}}. {{}} (Score: {{:.4f}})', rank, file_name, score) AS citation, left(hit.chunk, 150) || '...' AS preview
+       format('{{}}. {{}} (Score: {{:.4f}})', rank, file_name, score) AS citation,
+       left(hit.chunk, 150) || '...' AS preview
 FROM hit
 """

@@ -10,7 +10,8 @@ SELECT * FROM piece WHERE text <> ''
 """
 
 FIXED_WINDOWS = f"""
-WITH start AS (SELECT doc_id, text, unnest(range(0, greatest(length(text) - 200, 1), 1800))::INT AS char_start FROM documents)
+WITH start AS (
+    SELECT doc_id, text, unnest(range(0, greatest(length(text) - 200, 1), 1800))::INT AS char_start FROM documents)
 SELECT doc_id, char_start // 1800 AS chunk_no, char_start, least(char_start + 2000, length(text))::INT AS char_end,
        substr(text, char_start + 1, 2000) AS chunk
 FROM start WHERE {stripped("chunk")} <> ''
@@ -25,7 +26,9 @@ QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, ch
     AND NOT deleted
 """
 
-CHUNKS_WITH_WIDTH = "SELECT id, path, chunk, len(embedding)::INT AS width FROM embedded_chunks WHERE embedding IS NOT NULL"
+CHUNKS_WITH_WIDTH = """
+SELECT id, path, chunk, len(embedding)::INT AS width FROM embedded_chunks WHERE embedding IS NOT NULL
+"""
 
 CHUNK_PREVIEWS = f"""
 SELECT row_number() OVER (ORDER BY id) - 1 AS position, id, {file_name("path")} AS file_name,

@@ -67,7 +67,8 @@ ranking AS (
     SELECT question_id, id, {cosine("question", "chunk")} AS score,
            row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, id)::INT AS rank
     FROM question, chunk),
-hit AS (SELECT question_id, rank, id, path, c.chunk, score FROM ranking JOIN embedded_chunks c USING (id) WHERE rank <= 4),
+hit AS (
+    SELECT question_id, rank, id, path, c.chunk, score FROM ranking JOIN embedded_chunks c USING (id) WHERE rank <= 4),
 entry AS (SELECT id, path, list_id, score FROM {nearest_lists("chunk", "id")} WHERE place = 1)"""
 
 # The event log and the requests without their copies.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import tokens
+from shelfmark.functions.vectors import unit
 from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.models.hosted import HostedEmbedder
 from shelfmark.models.latent import DEFAULT_WIDTH
@@ -13,25 +13,21 @@ from shelfmark.operators.embedding import embed, summarize_vector_checks, with_u
 from shelfmark.plans.documents import save_numbered_chunks
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding, separation
 from shelfmark.plans.screening import screen_vectors
-from shelfmark.session import checkpoint, scratch_database, scratch_folder
+from shelfmark.session import checkpoint, scratch_database, scratch_folder, spread
 from shelfmark.sources.tables import load, load_spread
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chunk's token counts by hash slot, saved with the chunk."""
     table = f"{scratch_database(spark)}.docs_with_embeddings"
-    embed_table(spark, _chunk_texts(spark, data_dir).withColumn("n_tokens", F.size(tokens("chunk"))), table)
-    return spark.table(table).select("id", "path", "n_tokens", "embedding")
+    embed_table(spark, _chunk_texts(spark, data_dir), table)
+    return spark.table(table).select("id", "path", _n_tokens(), "embedding")
 
 
 def embed_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's question as a unit vector of the built-in embedder."""
     searches = load(spark, data_dir, "search_log").select("search_id", "question").distinct()
-    return embed(searches, "question", form="unit").select(
-        "search_id",
-        F.when(F.isnotnull("question"), F.size(tokens("question"))).alias("n_tokens"),
-        F.col("embedding").cast("array<float>").alias("unit"),
-    )
+    return embed(spread(searches), "question").select("search_id", _n_tokens(), unit("embedding").alias("unit"))
 
 
 def measure_texts(texts: list[str]) -> list[list[int]]:
@@ -62,17 +58,16 @@ def embed_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     save_numbered_chunks(spark, load(spark, data_dir, "clean_docs"), chunks)
     # Only paid work is worth saving in slices.
     (resume_embedding if hosted else embed_table)(spark, chunks, table, embedder)
-    return spark.table(table).select("id", "path", "chunk_no", "chunk", "embedding", F.lit(embedder.name).alias("embedded_by"))
+    embedded = spark.table(table).select("id", "path", "chunk_no", "chunk", "embedding")
+    return embedded.withColumn("embedded_by", F.lit(embedder.name))
 
 
 def fit_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks and questions as unit vectors of an embedder learned from the chunk texts."""
     texts = _chunk_texts(spark, data_dir)
     embedder = fit_embedder(spark, texts, scratch_folder(spark, "embedder"))
-    asked = load(spark, data_dir, "questions").select(
-        F.lit("question").alias("kind"), F.col("question_id").alias("id"), F.coalesce("question", F.lit("")).alias("text")
-    )
-    both = asked.union(texts.select(F.lit("chunk"), "id", "chunk"))
+    asked = load(spark, data_dir, "questions").selectExpr("'question'", "question_id", "coalesce(question, '')")
+    both = texts.selectExpr("'chunk' AS kind", "id", "chunk AS text").union(asked)
     vectors = checkpoint(embed(both, "text", embedder, batch_size=1024).drop("text"))
     questions = vectors.where("kind = 'question'").withColumnRenamed("id", "question_id")
     separation(load(spark, data_dir, "relevance_labels"), questions, vectors.where("kind = 'chunk'"), DEFAULT_WIDTH)
@@ -90,5 +85,10 @@ def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_unit_vectors(load_spread(spark, data_dir, "embedded_chunks")).select("id", "norm", "unit")
 
 
+def _n_tokens() -> Column:
+    """The built-in embedder counts every token once, so its entries add up to their number."""
+    return F.expr("aggregate(embedding, 0, (total, count) -> total + int(count))").alias("n_tokens")
+
+
 def _chunk_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "embedded_chunks").drop("embedding")

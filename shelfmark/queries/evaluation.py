@@ -18,7 +18,8 @@ from shelfmark.sources.tables import load, load_spread
 def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent's response to every evaluation case, scored against the expected one."""
     database, agent = scratch_database(spark), open_agent(spark, saved_text_index(spark, data_dir))
-    return evaluate(spark, load(spark, data_dir, "eval_cases"), agent, f"{database}.case_scores", f"{database}.mean_scores")
+    cases = load(spark, data_dir, "eval_cases")
+    return evaluate(spark, cases, agent, f"{database}.case_scores", f"{database}.mean_scores")
 
 
 def score_recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:

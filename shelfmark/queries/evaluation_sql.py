@@ -17,7 +17,8 @@ WITH tokenized AS (
     FROM eval_cases WHERE past_response IS NOT NULL)
 SELECT case_id, CASE WHEN has_expected THEN said = expected END AS exact_match,
        CASE WHEN has_expected THEN coalesce(
-           2 * len(list_intersect(said, expected)) / nullif(list_unique(said) + list_unique(expected), 0), 1) END AS token_f1,
+           2 * len(list_intersect(said, expected)) / nullif(list_unique(said) + list_unique(expected), 0), 1)
+       END AS token_f1,
        len(list_intersect(asked, said)) / nullif(list_unique(asked), 0) AS relevance,
        len(list_intersect(said, seen)) / nullif(list_unique(said), 0) AS groundedness
 FROM eval_cases LEFT JOIN tokenized USING (case_id)

@@ -79,9 +79,10 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_index_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of a clustered index that has followed the change feed without being trained again."""
-    store, folder = refresh.ChunkStore(spark, scratch_folder(spark, "chunks")), scratch_folder(spark, "index")
+    recipe = build.Recipe(vectors_per_list=VECTORS_PER_SEARCH_LIST)
+    store, folder = refresh.ChunkStore(spark, scratch_folder(spark, "chunks"), recipe), scratch_folder(spark, "index")
     store.rebuild(load_spread(spark, data_dir, "clean_docs"))
-    VectorIndex.learn(store.read(), VECTORS_PER_SEARCH_LIST).save(folder)
+    store.learn_index(folder)
     store.merge(load(spark, data_dir, "doc_changes"))
     return refresh.align_index(store, folder).entries.select(*BUILT_COLUMNS)
 

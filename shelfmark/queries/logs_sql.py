@@ -4,15 +4,18 @@ from shelfmark.queries.common_sql import LOG_TABLES
 
 FINISHED_ITEMS = f"""
 WITH {LOG_TABLES}
-SELECT request_id, count(*) AS n_events, coalesce(list(done ORDER BY seq, event_id) FILTER (done IS NOT NULL), []) AS output
+SELECT request_id, count(*) AS n_events,
+       coalesce(list(done ORDER BY seq, event_id) FILTER (done IS NOT NULL), []) AS output
 FROM event GROUP BY request_id
 """
 
 STREAMED_ANSWERS = f"""
 WITH {LOG_TABLES},
 rebuilt AS (
-    SELECT request_id, count(piece) AS n_deltas, coalesce(string_agg(piece, '' ORDER BY seq, event_id), '') AS streamed_text,
-           last(done.content ORDER BY seq, event_id) FILTER (done.role = 'assistant' AND done.content IS NOT NULL) AS answer
+    SELECT request_id, count(piece) AS n_deltas,
+           coalesce(string_agg(piece, '' ORDER BY seq, event_id), '') AS streamed_text,
+           last(done.content ORDER BY seq, event_id)
+               FILTER (done.role = 'assistant' AND done.content IS NOT NULL) AS answer
     FROM (SELECT *, CASE WHEN event_type = 'response.output_text.delta' THEN delta END AS piece FROM event)
     GROUP BY request_id)
 SELECT request_id, n_deltas, streamed_text,
@@ -36,7 +39,9 @@ FROM event GROUP BY request_id
 
 CITED_FILES = rf"""
 WITH {LOG_TABLES},
-line AS (SELECT request_id, unnest(string_split(done.output, chr(10))) AS text FROM event WHERE done.type = 'function_call_output'),
+line AS (
+    SELECT request_id, unnest(string_split(done.output, chr(10))) AS text
+    FROM event WHERE done.type = 'function_call_output'),
 citation AS (
     SELECT request_id,
            unnest(regexp_extract(text, '^\[Source \d+\] \(Score: (-?\d+\.\d{{4}})\) - (.+)$', ['score', 'file_name']))
@@ -51,7 +56,8 @@ WITH {LOG_TABLES}
 SELECT session_id, count(DISTINCT request_id) AS n_requests, count(DISTINCT context.user_id) AS n_users,
        min(received_at) AS first_at, max(received_at) AS last_at,
        count(*) FILTER (done.type = 'function_call') AS n_tool_calls,
-       count(DISTINCT request_id) FILTER (event_type = 'error') AS n_failed, count(*) FILTER (event_id IS NULL) AS n_silent
+       count(DISTINCT request_id) FILTER (event_type = 'error') AS n_failed,
+       count(*) FILTER (event_id IS NULL) AS n_silent
 FROM request LEFT JOIN event USING (request_id) WHERE session_id IS NOT NULL GROUP BY session_id
 """
 

@@ -60,4 +60,5 @@ def clean_markdown_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_clean_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cleaned document has text and is free of JSON and code; the others are listed for a retry."""
-    return screening.screen_markdown(spark, load(spark, data_dir, "clean_docs"), f"{scratch_database(spark)}.clean_again")
+    retry_table = f"{scratch_database(spark)}.clean_again"
+    return screening.screen_markdown(spark, load(spark, data_dir, "clean_docs"), retry_table)

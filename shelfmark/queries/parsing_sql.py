@@ -13,7 +13,8 @@ def _string(value: str, field: str) -> str:
 
 
 def _integer(value: str, field: str) -> str:
-    return f"CASE WHEN json_type({value}, '$.{field}') LIKE '%BIGINT' THEN json_extract({value}, '$.{field}')::BIGINT END"
+    place = f"{value}, '$.{field}'"
+    return f"CASE WHEN json_type({place}) LIKE '%BIGINT' THEN json_extract({place})::BIGINT END"
 
 
 LAYOUT_TABLES = f"""
@@ -79,7 +80,8 @@ rendered_page AS (
            string_agg(CASE type WHEN 'title' THEN '# ' WHEN 'section_header' THEN '## ' ELSE '' END
                       || {stripped("content")}, E'\n\n' ORDER BY element_no) AS text
     FROM element WHERE {stripped("content")} <> '' GROUP BY ALL),
-rendered AS (SELECT path, string_agg(text, E'\n== page ==\n' ORDER BY position) AS text FROM rendered_page GROUP BY path)
+rendered AS (
+    SELECT path, string_agg(text, E'\n== page ==\n' ORDER BY position) AS text FROM rendered_page GROUP BY path)
 SELECT path, CASE WHEN parsed IS NOT NULL THEN coalesce(text, '') END AS markdown
 FROM document LEFT JOIN rendered USING (path)
 """

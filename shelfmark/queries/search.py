@@ -22,11 +22,11 @@ FROM {questions} q, LATERAL search_documents(q.embedding, q.k, q.threshold) hit
 """
 
 INSPECT_GRADED_PAIRS = """
-SELECT l.label_id,
-       file_name(c.path) AS file_name,
-       cosine(q.embedding, c.embedding) AS score,
-       size(chunk_text(c.chunk, {size}, {overlap})) AS n_pieces
-FROM {labels} l JOIN {chunks} c ON c.id = l.chunk_id JOIN {questions} q USING (question_id)
+WITH described AS (
+    SELECT id, embedding, file_name(path) AS file_name, size(chunk_text(chunk, {size}, {overlap})) AS n_pieces
+    FROM {chunks})
+SELECT l.label_id, c.file_name, cosine(q.embedding, c.embedding) AS score, c.n_pieces
+FROM {labels} l JOIN described c ON c.id = l.chunk_id JOIN {questions} q USING (question_id)
 """
 
 
@@ -64,7 +64,8 @@ def search_nearest_list(spark: SparkSession, data_dir: str, n_probes: int = 1) -
 
 def search_index_approx(spark: SparkSession, data_dir: str, n_probes: int = DEFAULT_PROBES) -> DataFrame:
     """Four near chunks for every logged search, found through learned lists; more probes miss less."""
-    hits = index_search(_distinct_searches(spark, data_dir), learned_index(spark, data_dir), "search_id", n_probes=n_probes)
+    searches, index = _distinct_searches(spark, data_dir), learned_index(spark, data_dir)
+    hits = index_search(searches, index, "search_id", n_probes=n_probes)
     return hits.select("search_id", "rank", "id", "path", "score")
 
 

@@ -10,7 +10,8 @@ WITH {VECTOR_TABLES} SELECT question_id, rank, id, path, score FROM hit WHERE ra
 
 HITS_BY_OWN_SETTINGS = f"""
 WITH {VECTOR_TABLES}
-SELECT question_id, rank, id, path, score FROM ranking JOIN questions USING (question_id) JOIN embedded_chunks USING (id)
+SELECT question_id, rank, id, path, score
+FROM ranking JOIN questions USING (question_id) JOIN embedded_chunks USING (id)
 WHERE rank <= coalesce(k, 3) AND round(score, 9) >= coalesce(threshold, 0.65)
 """
 
@@ -45,7 +46,8 @@ HITS_BY_TEXT = f"""
 WITH asked AS {_slot_weights("questions", "question_id", "question")},
 stored AS {_slot_weights("embedded_chunks", "id", "chunk")},
 product AS (
-    SELECT question_id, id, sum(asked.weight * stored.weight) AS cosine FROM asked JOIN stored USING (slot) GROUP BY ALL),
+    SELECT question_id, id, sum(asked.weight * stored.weight) AS cosine
+    FROM asked JOIN stored USING (slot) GROUP BY ALL),
 ranking AS (
     SELECT question_id, id, coalesce(cosine, 0) AS score,
            row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, id)::INT AS rank
@@ -55,7 +57,8 @@ SELECT question_id, rank, id, path, chunk, score FROM ranking JOIN embedded_chun
 
 THRESHOLD_SWEEP = f"""
 WITH {VECTOR_TABLES}
-SELECT k::INT AS k, threshold_pct::INT AS threshold_pct, count(id) AS n_hits, count(DISTINCT question_id) AS n_questions,
+SELECT k::INT AS k, threshold_pct::INT AS threshold_pct, count(id) AS n_hits,
+       count(DISTINCT question_id) AS n_questions,
        coalesce(sum(length(hit.chunk)), 0)::BIGINT AS context_chars,
        n_questions / nullif((SELECT count(*) FROM questions), 0) AS hit_rate
 FROM range(1, 5) AS depths(k) CROSS JOIN range(50, 85, 5) AS thresholds(threshold_pct)

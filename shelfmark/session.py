@@ -27,6 +27,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The size of a row of a few numbers in a broadcast table.
+NARROW_ROW_BYTES = 48
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that suit these jobs; ``settings`` override them."""
@@ -119,12 +122,13 @@ def broadcast_within_limit(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     return rows.hint("broadcast" if fits else "merge")
 
 
-def lookup_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+def lookup_side(rows: DataFrame, text_bytes: Column | int = 0) -> DataFrame:
     """Prepare the unique-key side of a join whose other side may have a hot key.
 
-    The rows are measured and broadcast if they are within the limit. Otherwise the checkpoint
-    puts a plain shuffle under the join, which lets adaptive execution split the hot partitions;
-    it can't do so where an aggregation feeds the join directly.
+    The rows are measured, with ``text_bytes`` for what they hold besides a few numbers, and are
+    broadcast if they are within the limit. Otherwise the checkpoint puts a plain shuffle under the
+    join, which lets adaptive execution split the hot partitions; it can't do so where an
+    aggregation feeds the join directly.
     """
-    saved, size = checkpoint_measured(rows, bytes=F.sum(F.lit(row_bytes)))
+    saved, size = checkpoint_measured(rows, bytes=F.sum(F.lit(text_bytes) + NARROW_ROW_BYTES))
     return broadcast_within_limit(saved, size["bytes"])

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
+# Takes a file's bytes and returns the text of each page, or raises ``UnreadablePdf``.
+PdfReader = Callable[[bytes], list[str]]
+
 # Python's codecs for the PDF font encodings.
 CODECS = {"/WinAnsiEncoding": "cp1252", "/MacRomanEncoding": "mac_roman"}
 
@@ -84,7 +87,7 @@ def _string_end(data: bytes, position: int) -> int:
 
 def _scalar(kind: str, raw: bytes) -> Any:
     if kind == "string":
-        return ESCAPE.sub(lambda m: bytes([int(m[1], 8) % 256]) if m[1] else ESCAPES.get(m[2], m[2]), raw)
+        return ESCAPE.sub(_unescaped, raw)
     if kind == "hex":
         digits = "".join(raw.decode().split())
         return bytes.fromhex(digits + "0" * (len(digits) % 2))
@@ -93,6 +96,11 @@ def _scalar(kind: str, raw: bytes) -> Any:
     return float(raw) if kind == "number" else raw.decode("latin-1")
 
 
+def _unescaped(escape: re.Match) -> bytes:
+    octal, character = escape.groups()
+    return bytes([int(octal, 8) % 256]) if octal else ESCAPES.get(character, character)
+
+
 def _shown_text(content: bytes, codecs: dict[str, str]) -> str:
     parts, codec, height = [], "cp1252", None
     for operands, operator, _ in _statements(content):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.session import broadcast_within_limit, checkpoint_measured
+from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import no_rows
 
@@ -28,7 +28,6 @@ VERSION = "_version"
 
 # Beyond this many segments the small ones are rewritten as one, so a stream doesn't pile up files to read.
 MAX_SEGMENTS = 32
-KEY_OVERHEAD_BYTES = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -205,7 +204,7 @@ class VersionedTable:
         return commit
 
     def _key_bytes(self) -> Column:
-        return F.sum(F.octet_length(F.concat_ws("", *self.key)) + KEY_OVERHEAD_BYTES)
+        return F.sum(F.octet_length(F.concat_ws("", *self.key)) + NARROW_ROW_BYTES)
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")

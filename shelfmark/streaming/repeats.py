@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.time import utc_day
-from shelfmark.session import broadcast_within_limit, checkpoint
+from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint
 from shelfmark.sources.versioned import Batch, VersionedTable
 from shelfmark.streaming.feeds import BatchWriter
 
 DAYS_PER_FOLDER = 32
-KEY_BYTES = 64
 
 
 def without_repeats(write: BatchWriter, key: Sequence[str], event_time: str, checkpoint_folder: str) -> BatchWriter:
-    """Wrap ``write`` so that it gets each ``key`` once, as checkpointed rows that it may read many times.
+    """Wrap ``write`` so that it gets each numeric ``key`` once, as checkpointed rows that it may read many times.
 
     Keys are recorded only after ``write`` has succeeded. A batch that is repeated after a stop thus
     brings the same rows again, or none if it had got through.
@@ -38,7 +37,8 @@ def without_repeats(write: BatchWriter, key: Sequence[str], event_time: str, che
     def repeated_keys(rows: DataFrame, seen: DataFrame) -> DataFrame:
         n_rows, days = rows.agg(F.count("*"), F.collect_set(day)).first()
         same_days = seen.where(F.col("period").isin({one // DAYS_PER_FOLDER for one in days}) & F.col("day").isin(days))
-        return same_days.join(broadcast_within_limit(rows.select(*key), n_rows * KEY_BYTES), list(key), "left_semi")
+        arriving = broadcast_within_limit(rows.select(*key), n_rows * NARROW_ROW_BYTES)
+        return same_days.join(arriving, list(key), "left_semi")
 
     def by_day(keys: DataFrame) -> DataFrame:
         return keys.sortWithinPartitions("period", "day", *key)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shelfmark import session as session_module
 from shelfmark.session import get_session, scratch_database
 
 pytest.register_assert_rewrite("tests.support")
@@ -16,10 +17,13 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The jobs are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -45,16 +49,32 @@ def database(spark):
 @pytest.fixture
 def settings(spark):
     """Sets session settings for the length of one test."""
-    changed = []
+    before = {}
 
     def apply(values):
         for key, value in values.items():
-            changed.append(key)
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def checkpointed_plans(monkeypatch):
+    """Collects the physical plans that checkpoints cut off from a result's own plan."""
+    plans, checkpoint = [], session_module.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(session_module, "checkpoint", recording)
+    return plans
 
 
 @pytest.fixture

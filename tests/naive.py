@@ -159,11 +159,17 @@ class Corpus:
     def search(self, vector, k, threshold=-2):
         scores = self.units @ unit(vector)
         best = np.lexsort((self.ids, -scores.round(9)))[: max(k, 0)]
-        return [{**self.chunks[place], "score": float(scores[place])} for place in best if scores[place].round(9) >= threshold]
+        return [
+            {**self.chunks[place], "score": float(scores[place])}
+            for place in best
+            if scores[place].round(9) >= threshold
+        ]
 
     def search_output(self, query, k=3, threshold=0.65):
         hits = enumerate(self.search(hashed(query), k, threshold), 1)
-        blocks = [f"\n[Source {n}] (Score: {h['score']:.4f}) - {h['path'].split('/')[-1]}\n{h['chunk']}" for n, h in hits]
+        blocks = [
+            f"\n[Source {n}] (Score: {h['score']:.4f}) - {h['path'].split('/')[-1]}\n{h['chunk']}" for n, h in hits
+        ]
         return "\n".join(blocks) or NO_HITS.format(threshold=float(threshold))
 
 
@@ -209,7 +215,10 @@ def parse_call(call):
     if not isinstance(given, dict):
         return "bad_json", None, None, None
     query, k, threshold = given.pop("query", None), given.pop("k", 3), given.pop("threshold", 0.65)
-    if given or type(query) is not str or type(k) is not int or not 1 <= k < 2**31 or type(threshold) not in (int, float):
+    if given or type(query) is not str or type(k) is not int or not 1 <= k < 2**31 or type(threshold) not in (
+        int,
+        float,
+    ):
         return "bad_arguments", None, None, None
     return "ok", query, k, float(threshold)
 
@@ -233,6 +242,10 @@ def run_agent(corpus, given, max_steps=10):
             last = {"role": "assistant"}
         else:
             added.append(("function_call", " ".join(words)))
-            last = {"type": "function_call", "name": "search_documents", "arguments": json.dumps({"query": added[-1][1]})}
+            last = {
+                "type": "function_call",
+                "name": "search_documents",
+                "arguments": json.dumps({"query": added[-1][1]}),
+            }
             words = words[1:]
     return added + [("message", STEP_LIMIT_REACHED)] * (len(added) == max_steps)

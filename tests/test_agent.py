@@ -12,14 +12,24 @@ from shelfmark.operators.agent_models import AgentModel, keyword_model
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.scoring import ALL_SCORERS
-from shelfmark.operators.tools import SEARCH_PARAMETERS, Parameter, parse_arguments, search_tool, sql_function_tool
+from shelfmark.operators.tools import (
+    SEARCH_PARAMETERS,
+    Parameter,
+    parse_arguments,
+    python_tool,
+    search_tool,
+    sql_function_tool,
+)
 from shelfmark.plans.evaluate import evaluate
 from shelfmark.plans.screening import screen_requests
 from shelfmark.plans.serve import serve_pending_calls
 from tests import naive
 from tests.support import call, close, dicts, frame, item, tuples
 
-CHUNKS = [{"id": n, "path": f"/library/{n}.pdf", "chunk": text} for n, text in enumerate(["pump seal", "lens", "pump seal", "!"])]
+CHUNKS = [
+    {"id": n, "path": f"/library/{n}.pdf", "chunk": text}
+    for n, text in enumerate(["pump seal", "lens", "pump seal", "!"])
+]
 CORPUS = naive.Corpus(CHUNKS, by_text=True)
 
 
@@ -75,8 +85,14 @@ def test_arguments_are_typed_strictly(spark):
         '{"Query": "a"}',
         '{"query": 1, "query": "\\u00e9\\n"}',
         '{"query": "a", "lang": null}',
-        *(f'{{"query": "a", "k": {k}}}' for k in ("0", "-1", "2147483647", "2147483648", "1" + "0" * 30, "2.0", "1e1", '"5"', "true", "null")),
-        *(f'{{"query": "a", "threshold": {t}}}' for t in ("1", "-0.25", "1e-3", "0." + "1" * 50, '"0.5"', "false", "null", "NaN")),
+        *(
+            f'{{"query": "a", "k": {k}}}'
+            for k in ("0", "-1", "2147483647", "2147483648", "1" + "0" * 30, "2.0", "1e1", '"5"', "true", "null")
+        ),
+        *(
+            f'{{"query": "a", "threshold": {t}}}'
+            for t in ("1", "-0.25", "1e-3", "0." + "1" * 50, '"0.5"', "false", "null", "NaN")
+        ),
     ]
     calls = [*map(call, texts), call("{}", name=None), call('{"query": "a"}', name="Search_documents")]
     parsed = parse_arguments(requests.function_calls(payloads(spark, [calls])), history.SEARCH_TOOL, SEARCH_PARAMETERS)
@@ -95,7 +111,9 @@ def test_request_shapes(spark, database):
     ]
     once = payloads(spark, [given for given, _ in cases])
     checked = screen_requests(spark, once.union(once), f"{database}.valid", f"{database}.quarantine")
-    assert sorted(tuples(checked.select("request_id", "problems"))) == [(n, found) for n, (_, found) in enumerate(cases)]
+    assert sorted(tuples(checked.select("request_id", "problems"))) == [
+        (n, found) for n, (_, found) in enumerate(cases)
+    ]
     assert (spark.table(f"{database}.valid").count(), spark.table(f"{database}.quarantine").count()) == (1, 5)
 
 
@@ -115,7 +133,7 @@ def test_a_custom_session_key_hides_the_conversation_even_when_empty(spark):
 
 @pytest.mark.parametrize(("foresees", "max_steps"), [(True, 10), (True, 3), (True, 0), (False, 10)])
 def test_the_table_of_histories_advances_as_each_would_alone(spark, search, foresees, max_steps):
-    model = keyword_model() if foresees else AgentModel(keyword_model().reply)
+    model = keyword_model() if foresees else AgentModel(keyword_model().next_item)
     responses = Agent([search], model, max_steps).respond(payloads(spark, HISTORIES))
     briefly = F.transform("output", lambda one: F.array(one["type"], history.item_text(one)))
     found = [list(map(tuple, items)) for _, items in sorted(tuples(responses.select("request_id", briefly)))]
@@ -123,7 +141,9 @@ def test_the_table_of_histories_advances_as_each_would_alone(spark, search, fore
 
 
 def test_sql_functions_serve_as_tools(spark, search, database):
-    spark.sql(f"CREATE FUNCTION {database}.greet(name STRING, times INT) RETURNS STRING RETURN repeat('hi ', times) || name")
+    spark.sql(
+        f"CREATE FUNCTION {database}.greet(name STRING, times INT) RETURNS STRING RETURN repeat('hi ', times) || name"
+    )
     parameters = {"name": Parameter("string", "Whom to greet."), "times": Parameter("integer", "How often.", 1)}
     greet = sql_function_tool(f"{database}__greet", "Greets.", parameters)
     calls = [
@@ -133,12 +153,25 @@ def test_sql_functions_serve_as_tools(spark, search, database):
         call('{"query": "zebra", "threshold": 1}'),
         call(None, None, None),
     ]
-    served = serve_pending_calls(spark, [search, greet], payloads(spark, [[one] for one in calls] + [[user("a")]]), f"{database}.out")
+    served = serve_pending_calls(
+        spark, [search, greet], payloads(spark, [[one] for one in calls] + [[user("a")]]), f"{database}.out"
+    )
     texts = ["hi hi Ada", "hi Bo", "Error: bad_arguments", CORPUS.search_output("zebra", 3, 1), "Error: unknown_tool"]
-    assert [row["input"] for row in dicts(served.orderBy("request_id"))] == [[one, output(one["call_id"], text)] for one, text in zip(calls, texts)]
+    assert [row["input"] for row in dicts(served.orderBy("request_id"))] == [
+        [one, output(one["call_id"], text)] for one, text in zip(calls, texts)
+    ]
     assert greet.spec()["function"]["parameters"]["required"] == ["name"]
 
 
+def test_a_python_tool_that_raises_fails_no_other_call(spark, database):
+    invert = python_tool("invert", "Inverts.", {"x": Parameter("number", "What to invert.")}, lambda x: 1 / x)
+    waiting = payloads(spark, [[call(json.dumps({"x": x}), "invert")] for x in (4, 0, "4")])
+    served = serve_pending_calls(spark, [invert], waiting, f"{database}.out").orderBy("request_id")
+    quarter, failure, refusal = (text for (text,) in tuples(served.select("output")))
+    assert (quarter, refusal) == ("0.25", "Error: bad_arguments")
+    assert failure.startswith("Error: ") and "by zero" in failure
+
+
 def test_evaluation_saves_scores_and_their_means(spark, search, database):
     cases = [("lens", "Lens!"), ("pump seal", "pump valve"), ("lens", None)]
     rows = [
@@ -146,7 +179,13 @@ def test_evaluation_saves_scores_and_their_means(spark, search, database):
         for n, (asked, wanted) in enumerate(cases)
     ]
     agent = Agent([search], keyword_model(quote_best_chunk=True))
-    scores = evaluate(spark, frame(spark, "eval_cases", rows), agent, f"{database}.scores", f"{database}.means", ALL_SCORERS)
-    assert sorted(tuples(scores.select("case_id", "exact_match", "token_f1"))) == [(0, True, 1), (1, False, 0.5), (2, None, None)]
+    scores = evaluate(
+        spark, frame(spark, "eval_cases", rows), agent, f"{database}.scores", f"{database}.means", ALL_SCORERS
+    )
+    assert sorted(tuples(scores.select("case_id", "exact_match", "token_f1"))) == [
+        (0, True, 1),
+        (1, False, 0.5),
+        (2, None, None),
+    ]
     means = dict(tuples(spark.table(f"{database}.means")))
     assert close(means, {"exact_match": 0.5, "token_f1": 0.75, "relevance": 1, "groundedness": 1})

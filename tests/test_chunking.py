@@ -20,7 +20,12 @@ def documents(spark, texts):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60), st.integers(1, 40), st.integers(0, 39), st.sampled_from(SEPARATOR_LISTS))
+@given(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=60),
+    st.integers(1, 40),
+    st.integers(0, 39),
+    st.sampled_from(SEPARATOR_LISTS),
+)
 def test_splitter_equals_packing_piece_by_piece(fragments, size, overlap, separators):
     text, overlap = "".join(fragments), overlap % size
     assert Splitter(size, overlap, separators).split(text) == naive.split(text, size, overlap, separators)

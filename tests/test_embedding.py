@@ -24,7 +24,7 @@ def test_tokens_are_exactly_the_letters_and_numbers_of_unicode():
 
 
 def test_hashing_counts_tokens_by_slot():
-    texts = ["Pump, pump; PUMP valve", "", "?!", "naïve 𝒜 m²"]
+    texts = ["Pump, pump; PUMP valve", "", "?!", "naïve 𝒜 m²", "ΟΔΟΣ ΟΔΟΣ.Α Σ İx\xa0a\x1fb", "long-" * 30]
     np.testing.assert_array_equal(HashingEmbedder()(texts), [naive.hashed(text) for text in texts])
 
 
@@ -93,8 +93,16 @@ def test_the_learned_embedder_links_words_that_occur_together(spark, tmp_path):
 
 
 def test_vector_checks_and_unit_vectors(spark, database):
-    vectors = {"missing": None, "wrong_width": [], "not_finite": [1.0, math.nan], "zero": [0.0, -0.0], "ok": [0.0, -2.0]}
-    chunks = frame(spark, "embedded_chunks", [{"id": n, "path": s, "embedding": v} for n, (s, v) in enumerate(vectors.items())])
+    vectors = {
+        "missing": None,
+        "wrong_width": [],
+        "not_finite": [1.0, math.nan],
+        "zero": [0.0, -0.0],
+        "ok": [0.0, -2.0],
+    }
+    chunks = frame(
+        spark, "embedded_chunks", [{"id": n, "path": s, "embedding": v} for n, (s, v) in enumerate(vectors.items())]
+    )
     checks = screen_vectors(spark, chunks, f"{database}.retry", width=2)
     assert tuples(checks.select("status", "width")) == list(zip(vectors, [0, 0, 2, 2, 2]))
     assert sorted(tuples(spark.table(f"{database}.retry").select("id"))) == [(0,), (1,), (2,)]

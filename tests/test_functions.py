@@ -50,7 +50,9 @@ def test_paths(spark):
 def test_inserted_text_is_not_treated_as_a_template(spark):
     sources = [(1, "a/{file}.pdf", "%s {question} $1", 0.5)]
     rows = spark.createDataFrame([("{context}", sources), (None, [])], f"question string, sources {SOURCES}")
-    filled = rows.select(prompts.scored_prompt(rows.question, rows.sources), prompts.search_output(rows.sources, F.lit(0.5)))
+    filled = rows.select(
+        prompts.scored_prompt(rows.question, rows.sources), prompts.search_output(rows.sources, F.lit(0.5))
+    )
     assert tuples(filled) == [
         (
             prompts.SCORED_PROMPT.format(context="Source 1 (Score: 0.500)\n%s {question} $1", question="{context}"),
@@ -62,7 +64,9 @@ def test_inserted_text_is_not_treated_as_a_template(spark):
 
 def test_only_finite_vectors_of_the_right_width_are_usable(spark):
     flawed = [None, [], [1.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
-    usable = apply(spark, lambda vector: vectors.is_usable(vector, 2), [[1.0, 2.0], [0.0, 0.0], *flawed], "array<float>")
+    usable = apply(
+        spark, lambda vector: vectors.is_usable(vector, 2), [[1.0, 2.0], [0.0, 0.0], *flawed], "array<float>"
+    )
     assert usable == [True, True] + [False] * len(flawed)
 
 
@@ -74,12 +78,26 @@ def test_unit_vectors_survive_extreme_lengths(spark):
 def test_periods_are_utc_whatever_the_session_zone(spark):
     instants = [datetime(2025, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 500000, UTC)]
     assert apply(spark, utc_day, instants, "timestamp") == [date(2025, 3, 1), date(1969, 12, 31)]
-    assert apply(spark, utc_hour, instants, "timestamp") == [one.replace(minute=0, second=0, microsecond=0) for one in instants]
+    assert apply(spark, utc_hour, instants, "timestamp") == [
+        one.replace(minute=0, second=0, microsecond=0) for one in instants
+    ]
 
 
 def test_only_a_single_json_object_is_accepted(spark):
     good = ['{"a": 1}', ' \n{"a": 0, "a": 1}\t']
-    bad = [None, "", "null", "[]", '"a"', '{"a": 1', '{"a": 1} x', '{"a": 1},{}', '{"a": 1},0]', "{'a': 1}", '{"a": NaN}']
+    bad = [
+        None,
+        "",
+        "null",
+        "[]",
+        '"a"',
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1},{}',
+        '{"a": 1},0]',
+        "{'a': 1}",
+        '{"a": NaN}',
+    ]
     rows = spark.createDataFrame([(one,) for one in good + bad], "text string")
     parsed = with_json_object(rows, "value", F.col("text"), "struct<a:int>").select("value")
     assert tuples(parsed) == [({"a": 1},)] * len(good) + [(None,)] * len(bad)

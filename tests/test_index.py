@@ -25,7 +25,9 @@ def chunks(spark):
 
 @pytest.fixture
 def saved(spark, chunks, tmp_path):
-    return VectorIndex.around(frame(spark, "list_centres", centre_rows()), chunks, WIDTH).save(str(tmp_path / "new/index"))
+    return VectorIndex.around(frame(spark, "list_centres", centre_rows()), chunks, WIDTH).save(
+        str(tmp_path / "new/index")
+    )
 
 
 def list_of(vector):
@@ -43,12 +45,18 @@ def test_learned_lists_are_complete_and_tight(spark, either_plan, vectors_per_li
     assert list_ids == tuple(range(len(CORPUS.chunks) // vectors_per_list))
     np.testing.assert_allclose(np.linalg.norm(centres, axis=1), 1, atol=1e-6)
     assert list(sizes) == list(np.bincount(groups, minlength=len(sizes)))
-    assert len({member_of[row["id"]] for row in CORPUS.chunks if row["embedding"] == CORPUS.chunks[0]["embedding"]}) == 1
-    untrained = (CORPUS.units @ CORPUS.units[np.argsort(CORPUS.ids)][vectors_per_list - 1 :: vectors_per_list].T).argmax(axis=1)
+    assert len(
+        {member_of[row["id"]] for row in CORPUS.chunks if row["embedding"] == CORPUS.chunks[0]["embedding"]}
+    ) == 1
+    untrained = (
+        CORPUS.units @ CORPUS.units[np.argsort(CORPUS.ids)][vectors_per_list - 1 :: vectors_per_list].T
+    ).argmax(axis=1)
     assert naive.cohesion(CORPUS.units, groups) >= 0.95 * naive.cohesion(CORPUS.units, untrained)
 
 
-@pytest.mark.parametrize("vectors", [[[0.0, 0.0]] * 30, [[float(n), 0.0] for n in range(1, 121)]], ids=["zeros", "one direction"])
+@pytest.mark.parametrize(
+    "vectors", [[[0.0, 0.0]] * 30, [[float(n), 0.0] for n in range(1, 121)]], ids=["zeros", "one direction"]
+)
 def test_vectors_that_cant_be_told_apart_still_get_their_lists(spark, tiny_limits, vectors):
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
     lists = learn_lists(rows, 10, width=2)
@@ -61,7 +69,9 @@ def test_a_learned_index_fills_k_and_finds_nearly_all(spark, chunks, tmp_path, e
     hits = index_search(frame(spark, "questions", question_rows()), index, k=F.col("k"), n_probes=3)
     found = {(row["question_id"], row["rank"]): row["id"] for row in dicts(hits)}
     exact = {
-        (row["question_id"], rank): hit["id"] for row in ASKED for rank, hit in enumerate(CORPUS.search(row["embedding"], row["k"]), 1)
+        (row["question_id"], rank): hit["id"] for row in ASKED for rank, hit in enumerate(
+            CORPUS.search(row["embedding"], row["k"]), 1
+        )
     }
     assert found.keys() == exact.keys()
     assert np.mean([found[key] == exact[key] for key in exact if key[1] <= 4]) >= 0.95
@@ -73,7 +83,9 @@ def test_probing_searches_exactly_the_nearest_lists(spark, saved, either_plan, n
     for row in ASKED:
         probed = {centre["id"] for centre in CENTRES.search(row["embedding"], n_probes)}
         hits = [hit for hit in CORPUS.search(row["embedding"], len(CORPUS.ids)) if list_of(hit["embedding"]) in probed]
-        expected += [(row["question_id"], rank, hit["id"], hit["chunk"], hit["score"]) for rank, hit in enumerate(hits[:4], 1)]
+        expected += [
+            (row["question_id"], rank, hit["id"], hit["chunk"], hit["score"]) for rank, hit in enumerate(hits[:4], 1)
+        ]
     hits = index_search(frame(spark, "questions", question_rows()), saved, n_probes=n_probes, fill=False)
     assert_same_rows(tuples(hits.select("question_id", "rank", "id", "chunk", "score")), expected)
 
@@ -81,7 +93,9 @@ def test_probing_searches_exactly_the_nearest_lists(spark, saved, either_plan, n
 def test_one_list_is_read_without_the_others(saved):
     for list_id in {list_of(chunk["embedding"]) for chunk in CORPUS.chunks}:
         one = saved.read_lists([list_id]).select("id")
-        assert sorted(tuples(one)) == sorted((row["id"],) for row in CORPUS.chunks if list_of(row["embedding"]) == list_id)
+        assert sorted(tuples(one)) == sorted(
+            (row["id"],) for row in CORPUS.chunks if list_of(row["embedding"]) == list_id
+        )
         assert "PartitionFilters: [isnotnull(shelf" in plan_of(one)
 
 
@@ -109,13 +123,26 @@ def test_refitting_equals_lloyds_algorithm(spark, chunks, either_plan):
 
 
 def test_pruning_follows_the_last_change_and_can_be_repeated(spark, saved):
-    history = [("dbfs:/a/0", False, 1), ("/a/0", True, 2), ("/a/b/1", True, 1), ("/a/b/1", False, 1), ("/gone", True, 1)]
+    history = [
+        ("dbfs:/a/0", False, 1),
+        ("/a/0", True, 2),
+        ("/a/b/1", True, 1),
+        ("/a/b/1", False, 1),
+        ("/gone", True, 1),
+    ]
     changes = frame(
         spark,
         "doc_changes",
-        [{"change_id": n, "path": path, "deleted": gone, "modification_time": at(t)} for n, (path, gone, t) in enumerate(history)] * 2,
+        [
+            {"change_id": n, "path": path, "deleted": gone, "modification_time": at(t)}
+            for n, (path, gone, t) in enumerate(history)
+        ] * 2,
     )
-    expected = [(row["id"], list_of(row["embedding"]), row["path"] == "dbfs:/a/b/1") for row in CORPUS.chunks if row["path"] != "/a/0"]
+    expected = [
+        (row["id"], list_of(row["embedding"]), row["path"] == "dbfs:/a/b/1")
+        for row in CORPUS.chunks
+        if row["path"] != "/a/0"
+    ]
     once, twice = prune(spark, saved.folder, changes), prune(spark, saved.folder, changes)
     assert len(twice.table.live_folders()) == 2
     twice.table.compact()

@@ -8,8 +8,16 @@ from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.operators.answers import answer
 from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
-from shelfmark.plans.build import BuildTables, IndexReport, PageTableReport, Recipe, build_from_files, build_from_parsed, build_page_table
-from shelfmark.plans.refresh import ChunkStore, DocumentStore, refresh_chunks
+from shelfmark.plans.build import (
+    BuildTables,
+    IndexReport,
+    PageTableReport,
+    Recipe,
+    build_from_files,
+    build_from_parsed,
+    build_page_table,
+)
+from shelfmark.plans.refresh import ChunkStore, DocumentStore, align_index, refresh_chunks
 from shelfmark.schemas import SOURCES
 from tests import pdfs
 from tests.support import at, change, dicts, frame, tuples
@@ -39,7 +47,9 @@ def test_from_a_folder_to_answers_and_again(spark, landing, database, tmp_path):
     assert "content" not in spark.table(tables.parsed).columns
     assert tuples(spark.table(tables.quarantine).select("path", "problem")) == [("cut.pdf", "cut_pdf")]
 
-    questions = spark.createDataFrame([(1, "Clean the lens how?"), (2, "Who won?"), (3, None)] * 2, "question_id int, question string")
+    questions = spark.createDataFrame(
+        [(1, "Clean the lens how?"), (2, "Who won?"), (3, None)] * 2, "question_id int, question string"
+    )
     answers = answer_from_index(spark, folder, questions, f"{database}.answers", k=2, embedder=embedder)
     expected = [(1, "Clean the lens with a dry cloth.", 2), (2, NO_ANSWER, 2), (3, NO_ANSWER, 0)]
     assert sorted(tuples(answers.select("question_id", "answer", F.size("sources")))) == expected
@@ -48,7 +58,12 @@ def test_from_a_folder_to_answers_and_again(spark, landing, database, tmp_path):
 
 
 def test_broken_json_is_set_aside(spark, database, tmp_path):
-    contents = {"ok": '{"document": {"elements": [{"content": "text"}]}}', "cut": '{"docu', "null": None, "textless": "{}"}
+    contents = {
+        "ok": '{"document": {"elements": [{"content": "text"}]}}',
+        "cut": '{"docu',
+        "null": None,
+        "textless": "{}",
+    }
     documents = frame(spark, "parsed_docs", [{"path": path, "parsed_content": text} for path, text in contents.items()])
     tables = BuildTables.in_database(database)
     documents.write.saveAsTable(tables.parsed)
@@ -60,18 +75,26 @@ def test_broken_json_is_set_aside(spark, database, tmp_path):
 def test_the_page_table_holds_only_pdfs(spark, landing, database):
     report = build_page_table(spark, landing, f"{database}.pages", f"{database}.quarantine")
     assert report == PageTableReport(n_pages=6, n_chunks=4, width=1024, n_set_aside=1)
-    assert sorted(tuples(spark.table(f"{database}.pages").select("id"))) == [("chunk_id_1_0",)] * 2 + [("chunk_id_3_0",)] * 2
+    assert sorted(
+        tuples(spark.table(f"{database}.pages").select("id"))
+    ) == [("chunk_id_1_0",)] * 2 + [("chunk_id_3_0",)] * 2
 
 
 def test_page_answers_break_ties_by_path_and_give_the_model_a_plain_prompt(spark, landing):
     questions = spark.createDataFrame([(1, "drain pump")], "question_id bigint, question string")
     (row,) = dicts(answer_from_pages(spark, landing, questions, k=2, chat=lambda prompt: prompt))
-    assert [(source["path"], source["id"]) for source in row["sources"]] == [("copy of pump.pdf", "chunk_id_3_0"), ("pump.pdf", "chunk_id_3_0")]
+    assert [(source["path"], source["id"]) for source in row["sources"]] == [
+        ("copy of pump.pdf", "chunk_id_3_0"),
+        ("pump.pdf", "chunk_id_3_0"),
+    ]
     assert "Context:\nSource 1\nDrain the pump weekly. Wear gloves.\n\nSource 2\n" in row["answer"]
 
 
 def test_the_best_sentence_must_cover_half_the_question(spark):
-    sources = [(7, "a", "Oil it. Set 1.5 bar.\xa0Pump seal first!\nvalve", 0.9), (8, "b", "Pump seal second. Pump seal valve.", 0.8)]
+    sources = [
+        (7, "a", "Oil it. Set 1.5 bar.\xa0Pump seal first!\nvalve", 0.9),
+        (8, "b", "Pump seal second. Pump seal valve.", 0.8),
+    ]
     cases = {
         "pump seal": ("Pump seal first!", 7),
         "PUMP valve seal seal": ("Pump seal valve.", 8),
@@ -86,7 +109,11 @@ def test_the_best_sentence_must_cover_half_the_question(spark):
 
 def starting_documents(spark):
     texts = {"kept": "untouched", "edited": "old " * 900, "dropped": "soon gone", "tied": "stored", "resaved": "same"}
-    return frame(spark, "clean_docs", [{"path": p, "modification_time": at(5), "clean_markdown_text": t} for p, t in texts.items()])
+    return frame(
+        spark,
+        "clean_docs",
+        [{"path": p, "modification_time": at(5), "clean_markdown_text": t} for p, t in texts.items()],
+    )
 
 
 CHANGES = [
@@ -118,7 +145,9 @@ def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
         return Recipe(embedder=lambda texts: [[allowed.index(text)] * 1024 for text in texts])
 
     ChunkStore(spark, str(tmp_path)).rebuild(starting_documents(spark))
-    store, changes = ChunkStore(spark, str(tmp_path), only("new", "higher id", "first", "same")), frame(spark, "doc_changes", CHANGES)
+    store, changes = ChunkStore(spark, str(tmp_path), only("new", "higher id", "first", "same")), frame(
+        spark, "doc_changes", CHANGES
+    )
     assert sorted(tuples(refresh_chunks(store, changes))) == [
         ("dropped", "removed", 1, 0),
         ("edited", "updated", 2, 1),
@@ -130,3 +159,24 @@ def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
     ]
     ChunkStore(spark, str(tmp_path), only()).merge(changes)
     assert sorted(tuples(store.read().select("path", "chunk"))) == sorted(CURRENT.items())
+
+
+def test_an_aligned_index_holds_the_current_chunks_and_rewrites_only_what_changed(spark, tmp_path, either_plan):
+    store, folder = ChunkStore(spark, str(tmp_path / "store"), Recipe(vectors_per_list=2)), str(tmp_path / "index")
+    store.rebuild(starting_documents(spark))
+    learned = store.learn_index(folder)
+    store.merge(frame(spark, "doc_changes", CHANGES))
+    n_built, n_entering, n_leaving = 6, 3, 2
+    for _ in range(2):
+        aligned = align_index(store, folder)
+        assert sorted(tuples(aligned.entries.select("path", "chunk"))) == sorted(CURRENT.items())
+        assert aligned.table.n_stored_rows() == n_built + n_entering + n_leaving
+    assert sorted(tuples(aligned.centres)) == sorted(tuples(learned.centres))
+
+
+def test_an_index_that_started_empty_learns_its_lists_from_the_first_changes(spark, tmp_path):
+    store, folder = ChunkStore(spark, str(tmp_path / "store"), Recipe(embedder=HashingEmbedder(8))), str(tmp_path / "i")
+    store.rebuild(frame(spark, "clean_docs", []))
+    store.learn_index(folder)
+    store.merge(frame(spark, "doc_changes", [change(1, "fresh", 1, "first")]))
+    assert tuples(align_index(store, folder).entries.select("chunk", F.size("unit"))) == [("first", 8)]

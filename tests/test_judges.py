@@ -27,7 +27,12 @@ def test_a_saved_judge_tells_word_order_apart(spark, tmp_path):
 
 def test_no_case_is_scored_by_a_model_that_saw_it(spark, tmp_path):
     verdicts = np.random.default_rng(0).random(200) < 0.5
-    report = learn_judge(spark, cases(spark, [(f"word{n}", bool(safe)) for n, safe in enumerate(verdicts)]), SAFETY, str(tmp_path / "judge"))
+    report = learn_judge(
+        spark,
+        cases(spark, [(f"word{n}", bool(safe)) for n, safe in enumerate(verdicts)]),
+        SAFETY,
+        str(tmp_path / "judge"),
+    )
     assert report.area_under_curve < 0.6
 
 
@@ -41,4 +46,6 @@ def test_folds_that_lack_a_verdict_are_undecided(spark, tmp_path):
     [([(0.9, True), (0.5, True), (0.5, False), (-0.2, False), (1.0, None)], 0.875), ([(0.9, True)], None), ([], None)],
 )
 def test_area_under_curve(spark, rows, area):
-    assert area_under_curve(spark.createDataFrame(rows, "value double, yes boolean"), F.col("value"), F.col("yes")) == area
+    assert area_under_curve(
+        spark.createDataFrame(rows, "value double, yes boolean"), F.col("value"), F.col("yes")
+    ) == area

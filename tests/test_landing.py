@@ -83,7 +83,11 @@ def test_unreadable_pdfs_say_why(data, reason):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.integers(0, 800), st.integers(0, 12), st.binary(max_size=4) | st.sampled_from([b"]", b">>", b"<<", b"(", b"1 0 R"]))
+@given(
+    st.integers(0, 800),
+    st.integers(0, 12),
+    st.binary(max_size=4) | st.sampled_from([b"]", b">>", b"<<", b"(", b"1 0 R"]),
+)
 def test_corrupted_bytes_never_raise_anything_else(start, length, patch):
     data = pdfs.with_pages("one", "two")
     try:
@@ -95,7 +99,9 @@ def test_corrupted_bytes_never_raise_anything_else(start, length, patch):
 def test_listing_includes_subfolders_and_empty_files_and_reads_no_content(spark, folder):
     listing = landing.describe_paths(read_files(spark, folder))
     rows = {row["path"]: row for row in dicts(listing)}
-    assert {path: row["length"] for path, row in rows.items()} == {path: len(content) for path, content in FILES.items()}
+    assert {path: row["length"] for path, row in rows.items()} == {
+        path: len(content) for path, content in FILES.items()
+    }
     assert all(row["modification_time"] for row in rows.values())
     assert list(rows["sub folder/notes (2) 100%+[x].MD"].values())[1:4] == ["sub folder", "notes (2) 100%+[x].MD", "md"]
     assert list(rows["latin"].values())[1:4] == ["", "latin", None]
@@ -115,6 +121,11 @@ def test_bytes_decide_and_a_damaged_file_fails_no_other(spark, folder):
     }
 
 
+def test_the_pdf_reader_is_replaceable(spark, folder):
+    parsed = landing.parse_pdfs(read_files(spark, folder), lambda content: [content[:4].decode()])
+    assert sorted(tuples(landing.file_pages(parsed))) == [("guide.txt", 1, "%PDF"), ("rotten.pdf", 1, "%PDF")]
+
+
 def test_screening_writes_both_lists_without_bytes(spark, folder, database):
     screen_files(spark, folder, f"{database}.readable", f"{database}.quarantine")
     assert sorted(tuples(spark.table(f"{database}.readable").select("kind"))) == [("pdf",), ("pdf",), ("text",)]

@@ -23,7 +23,9 @@ from tests.support import dicts, frame, item, tuples
 
 
 def endpoint(post, **options):
-    return Endpoint("https://models.invalid/v1/", "made-up", **{"calls_per_second": 1e6, "first_backoff": 0, **options}, post=post)
+    return Endpoint(
+        "https://models.invalid/v1/", "made-up", **{"calls_per_second": 1e6, "first_backoff": 0, **options}, post=post
+    )
 
 
 def chatting(reply):
@@ -43,7 +45,11 @@ def failing(*statuses):
 
 
 def test_rate_limits_and_outages_are_retried():
-    assert endpoint(failing(429, 503)).call("route", a=1) == {"url": "https://models.invalid/v1/route", "model": "made-up", "a": 1}
+    assert endpoint(failing(429, 503)).call("route", a=1) == {
+        "url": "https://models.invalid/v1/route",
+        "model": "made-up",
+        "a": 1,
+    }
 
 
 @pytest.mark.parametrize(("statuses", "error"), [([429] * 3, HTTPError), ([401], HTTPError), ([413], RequestRefused)])
@@ -61,15 +67,27 @@ def test_each_task_keeps_to_its_part_of_the_rate():
 
 def test_models_are_configured_in_the_session(spark, settings):
     assert HostedChat.configured(spark, "chat") is None
-    settings({"spark.shelfmark.chat.url": "https://models.invalid", "spark.shelfmark.chat.model": "m", "spark.shelfmark.chat.concurrency": "2"})
-    assert HostedChat.configured(spark, "chat") == HostedChat(Endpoint("https://models.invalid", "m", concurrency=2), 500, 0.1)
+    settings(
+        {
+            "spark.shelfmark.chat.url": "https://models.invalid",
+            "spark.shelfmark.chat.model": "m",
+            "spark.shelfmark.chat.concurrency": "2",
+        }
+    )
+    assert HostedChat.configured(spark, "chat") == HostedChat(
+        Endpoint("https://models.invalid", "m", concurrency=2), 500, 0.1
+    )
 
 
 def test_hosted_embeddings_are_put_back_in_order_within_the_concurrency(spark):
     def post(url, payload):
-        return {"data": [{"index": place, "embedding": [int(text)]} for place, text in enumerate(payload["input"])][::-1]}
+        return {
+            "data": [{"index": place, "embedding": [int(text)]} for place, text in enumerate(payload["input"])][::-1]
+        }
 
-    embedded = embed(spark.range(40).selectExpr("id", "string(id) AS chunk"), embedder=HostedEmbedder(endpoint(post, concurrency=2)))
+    embedded = embed(
+        spark.range(40).selectExpr("id", "string(id) AS chunk"), embedder=HostedEmbedder(endpoint(post, concurrency=2))
+    )
     assert sorted(tuples(embedded.drop("chunk"))) == [(n, [n]) for n in range(40)]
     assert embedded.rdd.getNumPartitions() == 2
 
@@ -81,9 +99,17 @@ def test_a_refused_question_falls_back_on_extraction(spark):
         return {"content": f"{payload['max_tokens']} tokens at {payload['temperature']}"}
 
     sources = [(1, "a", "This is too big. Fine.", 0.5)]
-    rows = spark.createDataFrame([("fine", sources), ("too long", sources), ("unsourced", [])], f"question string, sources {SOURCES}")
-    answered = answer(rows, HostedChat(chatting(reply))).orderBy("question").select("answer", "source_id", "answered_by")
-    assert tuples(answered) == [("500 tokens at 0.1", None, "made-up"), ("This is too big.", 1, "extraction"), (NO_ANSWER, None, "extraction")]
+    rows = spark.createDataFrame(
+        [("fine", sources), ("too long", sources), ("unsourced", [])], f"question string, sources {SOURCES}"
+    )
+    answered = answer(rows, HostedChat(chatting(reply))).orderBy("question").select(
+        "answer", "source_id", "answered_by"
+    )
+    assert tuples(answered) == [
+        ("500 tokens at 0.1", None, "made-up"),
+        ("This is too big.", 1, "extraction"),
+        (NO_ANSWER, None, "extraction"),
+    ]
 
 
 def test_a_cleaning_model_that_disobeys_is_overruled(spark):
@@ -91,7 +117,9 @@ def test_a_cleaning_model_that_disobeys_is_overruled(spark):
         assert prompt.startswith(CLEANING_PROMPT + '{"document"')
         return "```json" if "stubborn" in prompt else "# Rewritten"
 
-    contents = [json.dumps({"document": {"elements": [{"content": text}]}}) for text in ("willing", "stubborn")] + ["{", "{}"]
+    contents = [
+        json.dumps({"document": {"elements": [{"content": text}]}}) for text in ("willing", "stubborn")
+    ] + ["{", "{}"]
     cleaned = clean(frame(spark, "parsed_docs", [{"parsed_content": text} for text in contents]), tidy)
     expected = [("# Rewritten", "tidy"), ("stubborn", "rules"), (None, "rules"), ("", "rules")]
     assert tuples(cleaned.select("clean_markdown_text", "cleaned_by")) == expected
@@ -104,9 +132,15 @@ def test_layouts_are_saved_in_the_shape_that_rendering_reads(spark, database, wi
         is_image = payload["messages"][0]["content"][1]["type"] == "image_url"
         return {"content": f"```json\n{json.dumps(seen)}\n```" if is_image else "No."}
 
-    contents = {"a.md": b"# Guide\n\nSome text.\fCare\n\n| a |\n\nPage 2", "b.pdf": pdfs.with_pages("Text layer."), "c.png": b"\x89PNG.."}
+    contents = {
+        "a.md": b"# Guide\n\nSome text.\fCare\n\n| a |\n\nPage 2",
+        "b.pdf": pdfs.with_pages("Text layer."),
+        "c.png": b"\x89PNG..",
+    }
     files = frame(spark, "landing_files", [{"path": path, "content": content} for path, content in contents.items()])
-    save_layouts(spark, files, f"{database}.parsed", f"{database}.images", HostedLayout(chatting(reply)) if with_model else None)
+    save_layouts(
+        spark, files, f"{database}.parsed", f"{database}.images", HostedLayout(chatting(reply)) if with_model else None
+    )
     checked = parsed.render(parsed.validate(spark.table(f"{database}.parsed")).drop("n_errors")).orderBy("path")
     assert tuples(checked.select("markdown", "status", "parsed_by")) == [
         ("# Guide\n\nSome text.\n== page ==\n## Care\n\n| a |\n\nPage 2", "ok", "rules"),
@@ -118,9 +152,12 @@ def test_layouts_are_saved_in_the_shape_that_rendering_reads(spark, database, wi
 
 def test_a_chat_model_judges_with_a_reason(spark):
     def judge(prompt):
-        return 'Verdict: {"relevant": true, "safe": false, "grounded": "yes", "reason": "Risky."}' if "one\n\ntwo" in prompt else "?"
+        verdict = 'Verdict: {"relevant": true, "safe": false, "grounded": "yes", "reason": "Risky."}'
+        return verdict if "one\n\ntwo" in prompt else "?"
 
-    rows = spark.createDataFrame([("q", ["one", "two"], "r"), (None, None, "r")], "question string, passages array<string>, response string")
+    rows = spark.createDataFrame(
+        [("q", ["one", "two"], "r"), (None, None, "r")], "question string, passages array<string>, response string"
+    )
     verdicts = judge_by_chat(rows, judge).select("relevant", "safe", "grounded", "reason")
     assert tuples(verdicts) == [(True, False, None, "Risky."), (None, None, None, "the reply gave no reason")]
 
@@ -129,12 +166,15 @@ def test_a_chat_model_drives_the_agent(spark):
     def reply(payload):
         last = payload["messages"][-1]
         if last["role"] == "tool":
-            return {"content": f"{[message['role'] for message in payload['messages']]} {last['tool_call_id']} {last['content']}"}
+            roles = [message["role"] for message in payload["messages"]]
+            return {"content": f"{roles} {last['tool_call_id']} {last['content']}"}
         function = {"name": payload["tools"][0]["function"]["name"], "arguments": json.dumps({"text": last["content"]})}
         return {"tool_calls": [{"id": "id-1", "function": function}]}
 
     tools = [sql_function_tool("upper", "Shouts.", {"text": Parameter("string", "What to shout.")})]
     agent = Agent(tools, chat_model(HostedChat(chatting(reply)), tools))
-    (response,) = dicts(agent.respond(frame(spark, "agent_requests", [{"request_id": 1, "input": [item(role="user", content="hey")]}])))
+    (response,) = dicts(
+        agent.respond(frame(spark, "agent_requests", [{"request_id": 1, "input": [item(role="user", content="hey")]}]))
+    )
     assert [one["type"] for one in response["output"]] == ["function_call", "function_call_output", "message"]
     assert response["output"][-1]["content"] == "['system', 'user', 'assistant', 'tool'] id-1 HEY"

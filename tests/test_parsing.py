@@ -41,7 +41,9 @@ def test_each_status_and_its_table(spark, database):
     }
     checked = screen_parsed(spark, documents(spark, contents), f"{database}.ok", f"{database}.quarantine")
     n_errors = {"missing": None, "bad_json": None, "parser_error": 2}
-    assert tuples(checked.select("path", "status", "n_errors")) == [(path, path, n_errors.get(path, 0)) for path in contents]
+    assert tuples(checked.select("path", "status", "n_errors")) == [
+        (path, path, n_errors.get(path, 0)) for path in contents
+    ]
     assert tuples(spark.table(f"{database}.ok").select("path")) == [("ok",)]
     del contents["ok"]
     assert dict(tuples(spark.table(f"{database}.quarantine").select("path", "parsed_content"))) == contents
@@ -63,8 +65,15 @@ def test_mistyped_fields_count_as_missing(spark):
 
 def test_inspection_counts_types_in_code_point_order(spark):
     contents = {"a": layout(ODD_PAGES, ODD_ELEMENTS), "b": "{}", "c": "{"}
-    counts = [{"type": kind, "n": n} for kind, n in [("Title", 1), ("section_header", 1), ("text", 2), ("title", 1), ("unknown", 3)]]
-    assert tuples(parsed.inspect(documents(spark, contents)).drop("path")) == [("a", 4, 8, counts), ("b", 0, 0, []), ("c", None, None, None)]
+    counts = [
+        {"type": kind, "n": n}
+        for kind, n in [("Title", 1), ("section_header", 1), ("text", 2), ("title", 1), ("unknown", 3)]
+    ]
+    assert tuples(parsed.inspect(documents(spark, contents)).drop("path")) == [
+        ("a", 4, 8, counts),
+        ("b", 0, 0, []),
+        ("c", None, None, None),
+    ]
 
 
 def test_rendering_sorts_pages_by_number_and_keeps_list_order(spark):
@@ -82,7 +91,10 @@ def test_malformed_html(spark):
         "<script>x='<p>no'</script><!-- <p>no --><p>a<style>p{}</style>b<!-- open": [("text", "ab")],
         "<h2>open<li>next</h2>more": [("section_header", "open"), ("text", "nextmore")],
         "<table><tr><td>a</td><th>b<caption>c</caption>d</table>": [("table", "a b"), ("caption", "c")],
-        "<p>&amp;lt;p&gt; &#x41;&nbsp;\n &copy;</p><p>&nbsp;</p><p>1 < 2 <> 3": [("text", "&lt;p> A ©"), ("text", "1 < 2 <> 3")],
+        "<p>&amp;lt;p&gt; &#x41;&nbsp;\n &copy;</p><p>&nbsp;</p><p>1 < 2 <> 3": [
+            ("text", "&lt;p> A ©"),
+            ("text", "1 < 2 <> 3"),
+        ],
         "<pre>no</pre><link><path>no<title>yes</title>": [("title", "yes")],
         f"<p>long<a {'x=1 ' * 50_000}>tag": [("text", "longtag")],
         "": [],
@@ -94,8 +106,16 @@ def test_malformed_html(spark):
 
 
 def test_markdown_that_needs_cleaning_again(spark, database):
-    texts = {"missing": None, "blank": "== page ==\xa0== page ==", "json": " {```", "code_block": "a ```", "ok": "== page == page =="}
+    texts = {
+        "missing": None,
+        "blank": "== page ==\xa0== page ==",
+        "json": " {```",
+        "code_block": "a ```",
+        "ok": "== page == page ==",
+    }
     rows = frame(spark, "clean_docs", [{"path": path, "clean_markdown_text": text} for path, text in texts.items()])
-    assert [(row["status"], row["n_markers"]) for row in dicts(cleaning.check_markdown(rows))] == list(zip(texts, [None, 2, 0, 0, 1]))
+    assert [(row["status"], row["n_markers"]) for row in dicts(cleaning.check_markdown(rows))] == list(
+        zip(texts, [None, 2, 0, 0, 1])
+    )
     screen_markdown(spark, rows, f"{database}.retry")
     assert {row["path"] for row in dicts(spark.table(f"{database}.retry"))} == set(texts) - {"ok"}

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.functions import ranking
+from shelfmark.operators import similarity
 from shelfmark.operators.retrieval import exact_search, text_search
 from shelfmark.operators.sql_functions import register_helpers, register_search
 from tests import naive
@@ -20,7 +22,9 @@ def expected_hits(own_settings=False, own_folder=False):
         if naive.usable(row["embedding"], WIDTH) and allowed:
             asked = (row["k"], row["threshold"]) if own_settings else (4,)
             found = naive.Corpus(allowed, width=WIDTH).search(row["embedding"], *asked)
-            hits += [(row["question_id"], rank, hit["id"], hit["path"], hit["score"]) for rank, hit in enumerate(found, 1)]
+            hits += [
+                (row["question_id"], rank, hit["id"], hit["path"], hit["score"]) for rank, hit in enumerate(found, 1)
+            ]
     return hits
 
 
@@ -50,8 +54,20 @@ def test_small_batches_change_nothing(questions, chunks, settings):
     assert_same_rows(tuples(exact_search(questions, chunks, width=WIDTH).select(*HIT_COLUMNS)), expected_hits())
 
 
-def test_nothing_is_broadcast_beyond_the_limits(questions, chunks, tiny_limits):
-    plan = plan_of(exact_search(questions, chunks, width=WIDTH))
+def test_passing_over_spare_copies_changes_nothing(questions, chunks, monkeypatch):
+    monkeypatch.setattr(ranking, "MANY_QUERIES", 1)
+    hits = exact_search(questions, chunks.coalesce(1), folder=F.col("folder"), width=WIDTH)
+    assert_same_rows(tuples(hits.select(*HIT_COLUMNS)), expected_hits(own_folder=True))
+
+
+def test_matches_passed_on_early_change_nothing(questions, chunks, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(similarity, "MAX_HELD_MATCHES", 10)
+    assert_same_rows(tuples(exact_search(questions, chunks, width=WIDTH).select(*HIT_COLUMNS)), expected_hits())
+
+
+def test_nothing_is_broadcast_beyond_the_limits(questions, chunks, tiny_limits, checkpointed_plans):
+    plan = plan_of(exact_search(questions, chunks, width=WIDTH)) + "".join(checkpointed_plans)
     assert "FlatMapCoGroupsInArrow" in plan and "Broadcast" not in plan
 
 
@@ -72,7 +88,9 @@ def test_a_plain_list_of_questions_goes_through_the_chunks_embedder(spark):
 def test_search_from_sql(spark, questions, chunks, tmp_path):
     chunks.repartition(3).write.parquet(str(tmp_path / "the chunks"))
     register_search(spark, str(tmp_path / "the chunks"), "find", WIDTH)
-    hits = spark.sql("SELECT question_id, hit.* FROM {asked} q, LATERAL find(q.embedding, q.k, q.threshold) hit", asked=questions)
+    hits = spark.sql(
+        "SELECT question_id, hit.* FROM {asked} q, LATERAL find(q.embedding, q.k, q.threshold) hit", asked=questions
+    )
     assert_same_rows(tuples(hits), expected_hits(own_settings=True))
     assert "NestedLoop" not in plan_of(hits) and "Cartesian" not in plan_of(hits)
 

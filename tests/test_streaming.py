@@ -46,33 +46,59 @@ def event(event_id, request_id, minute, finished=None, late=0, kind="response.ou
 
 def test_files_are_ingested_once_however_old(spark, folders, tmp_path):
     (tmp_path / "feed/sub").mkdir(parents=True)
-    for name, content, age in [("a.pdf", pdfs.with_pages("one", ""), 2e9), ("sub/b.txt", b"two", 1e3), ("c", b"\xff", 1e3)]:
+    for name, content, age in [
+        ("a.pdf", pdfs.with_pages("one", ""), 2e9),
+        ("sub/b.txt", b"two", 1e3),
+        ("c", b"\xff", 1e3),
+    ]:
         (tmp_path / "feed" / name).write_bytes(content)
         os.utime(tmp_path / "feed" / name, (age, age))
-        indexing.ingest_files(spark, folders["feed"], folders["out"], folders["quarantine"], folders["checkpoint"]).awaitTermination()
-    assert written(spark, folders["out"], "path", "page_num", "text") == [("a.pdf", 1, "one"), ("a.pdf", 2, ""), ("sub/b.txt", 1, "two")]
+        indexing.ingest_files(
+            spark, folders["feed"], folders["out"], folders["quarantine"], folders["checkpoint"]
+        ).awaitTermination()
+    assert written(spark, folders["out"], "path", "page_num", "text") == [
+        ("a.pdf", 1, "one"),
+        ("a.pdf", 2, ""),
+        ("sub/b.txt", 1, "two"),
+    ]
     assert written(spark, folders["quarantine"], "path", "problem") == [("c", "unsupported")]
 
 
 def test_a_late_change_never_undoes_a_newer_one(spark, folders, deliver):
     first = [change(1, "a", 9, "new"), change(2, "b", 9, deleted=True), change(3, "c", 1, deleted=True)]
     late = [change(4, "a", 1, "old"), change(5, "b", 1, "old"), change(6, "c", 2, "back"), *first]
-    deliver("doc_changes", [first, late], lambda: indexing.sync_chunks(spark, folders["feed"], folders["out"], folders["checkpoint"]))
-    assert sorted(tuples(ChunkStore(spark, folders["out"]).read().select("path", "chunk"))) == [("a", "new"), ("c", "back")]
+    deliver(
+        "doc_changes",
+        [first, late],
+        lambda: indexing.sync_chunks(spark, folders["feed"], folders["out"], folders["checkpoint"]),
+    )
+    assert sorted(tuples(ChunkStore(spark, folders["out"]).read().select("path", "chunk"))) == [
+        ("a", "new"),
+        ("c", "back"),
+    ]
 
 
 def test_vectors_join_a_learned_index_once(spark, folders, deliver):
     def chunk(key, vector):
         return {"id": key, "path": "p", "chunk": "text", "embedding": vector}
 
-    built = frame(spark, "embedded_chunks", [chunk(1, [1.0, 0.0]), chunk(2, [0.0, 1.0])]).selectExpr("*", "0 AS chunk_no")
+    built = frame(
+        spark, "embedded_chunks", [chunk(1, [1.0, 0.0]), chunk(2, [0.0, 1.0])]
+    ).selectExpr("*", "0 AS chunk_no")
     lists = dict(tuples(VectorIndex.learn(built, 1, width=2).save(folders["index"]).entries.select("id", "list_id")))
     deliver(
         "embedded_chunks",
         [[chunk(3, [5.0, 1.0]), chunk(4, None)], [chunk(5, [1.0, 5.0]), chunk(6, [1.0])]],
-        lambda: indexing.add_vectors(spark, folders["feed"], folders["index"], folders["quarantine"], folders["checkpoint"]),
+        lambda: indexing.add_vectors(
+            spark, folders["feed"], folders["index"], folders["quarantine"], folders["checkpoint"]
+        ),
     )
-    assert written(spark, folders["index"], "id", "list_id") == [(1, lists[1]), (2, lists[2]), (3, lists[1]), (5, lists[2])]
+    assert written(spark, folders["index"], "id", "list_id") == [
+        (1, lists[1]),
+        (2, lists[2]),
+        (3, lists[1]),
+        (5, lists[2]),
+    ]
     assert written(spark, folders["quarantine"], "id", "reason") == [(4, "missing"), (6, "wrong_width")]
 
 
@@ -80,7 +106,11 @@ def test_a_repeated_search_is_served_once(spark, folders, deliver):
     chunks = [{"id": n, "path": "p", "embedding": vector} for n, vector in enumerate([[1.0, 0.0], [3.0, 4.0]])]
     VectorIndex.learn(frame(spark, "embedded_chunks", chunks), width=2).save(folders["index"])
     first = [{"search_id": 1, "embedding": [1.0, 0.0]}, {"search_id": 2}]
-    later = [*first, {"search_id": 3, "embedding": [1.0, 0.0], "threshold": 0.6}, {"search_id": 4, "embedding": [1.0, 0.0], "k": 0}]
+    later = [
+        *first,
+        {"search_id": 3, "embedding": [1.0, 0.0], "threshold": 0.6},
+        {"search_id": 4, "embedding": [1.0, 0.0], "k": 0},
+    ]
     locations = [folders[name] for name in ("feed", "index", "out", "quarantine", "checkpoint")]
     deliver("search_log", [first, later], lambda: serving.serve_searches(spark, *locations))
     assert written(spark, folders["out"], "search_id", "rank", "id") == [(1, 1, 0), (3, 1, 0), (3, 2, 1)]
@@ -90,7 +120,11 @@ def test_a_repeated_search_is_served_once(spark, folders, deliver):
 def test_a_repeated_request_is_answered_once(spark, folders, deliver):
     one, two = ({"request_id": n, "input": [item(role="user", content=text)]} for n, text in [(1, "pump"), (2, "")])
     agent = Agent([], keyword_model())
-    deliver("agent_requests", [[one, one], [one, two]], lambda: serving.serve_agent(spark, folders["feed"], agent, folders["out"], folders["checkpoint"]))
+    deliver(
+        "agent_requests",
+        [[one, one], [one, two]],
+        lambda: serving.serve_agent(spark, folders["feed"], agent, folders["out"], folders["checkpoint"]),
+    )
     expected = [(1, 0, "function_call"), (1, 1, "function_call_output"), (1, 2, "message"), (2, 0, "message")]
     assert written(spark, folders["out"], "request_id", "item_no", "type") == expected
 
@@ -98,8 +132,17 @@ def test_a_repeated_request_is_answered_once(spark, folders, deliver):
 def test_an_unmatched_call_waits_across_restarts(spark, folders, deliver):
     done = item(type="function_call_output", call_id="c1")
     first = [event(5, 1, 3, call("{}", "second")), event(6, 2, 0, call("{}")), event(7, 3, 0, done)]
-    later = [event(8, 1, 1, done, late=9999), event(4, 1, 2, call("{}", "first")), event(9, 2, 0, done, kind="error"), *first]
-    deliver("agent_events", [first, later], lambda: monitoring.track_tool_calls(spark, folders["feed"], folders["out"], folders["checkpoint"]))
+    later = [
+        event(8, 1, 1, done, late=9999),
+        event(4, 1, 2, call("{}", "first")),
+        event(9, 2, 0, done, kind="error"),
+        *first,
+    ]
+    deliver(
+        "agent_events",
+        [first, later],
+        lambda: monitoring.track_tool_calls(spark, folders["feed"], folders["out"], folders["checkpoint"]),
+    )
     assert written(spark, folders["out"], *monitoring.PAIR_COLUMNS) == [
         (1, "c1", "paired", "first", -60_000),
         (2, "c1", "no_output", "search_documents", None),
@@ -110,5 +153,25 @@ def test_an_unmatched_call_waits_across_restarts(spark, folders, deliver):
 def test_late_events_correct_their_hour(spark, folders, deliver):
     first = [event(1, 1, 0, call("{}"), late=10), event(2, 1, 5000)]
     later = [*first, event(3, 1, 59, late=6000), event(4, 2, 30, call("{}"), late=11, kind="error")]
-    deliver("agent_events", [first, later], lambda: monitoring.track_traffic(spark, folders["feed"], folders["out"], folders["checkpoint"]))
+    deliver(
+        "agent_events",
+        [first, later],
+        lambda: monitoring.track_traffic(spark, folders["feed"], folders["out"], folders["checkpoint"]),
+    )
     assert written(spark, folders["out"]) == [(at(0), 3, 2, 1, 1, 2), (at(4980), 1, 1, 0, 0, 0)]
+
+
+def test_a_stop_between_counting_and_remembering_counts_nothing_twice(spark, folders, deliver, monkeypatch):
+    def start():
+        return monitoring.track_traffic(spark, folders["feed"], folders["out"], folders["checkpoint"])
+
+    def stop(*_):
+        raise ConnectionError("stopped")
+
+    first = [event(1, 1, 0), event(2, 1, 100_000)]
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(VersionedTable, "append", stop)
+        deliver("agent_events", [first], start)
+    deliver("agent_events", [[*first, event(3, 1, 1)]], start)
+    assert written(spark, folders["out"], "n_events", "n_requests") == [(1, 1), (2, 1)]
+    assert not os.path.exists(f"{folders['checkpoint']}/state/0")

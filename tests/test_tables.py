@@ -12,7 +12,9 @@ from tests.support import tuples
 
 def rows(spark, *pairs):
     """Rows of key and value, where a null value removes the key."""
-    return spark.createDataFrame(list(pairs), "key string, value int").coalesce(1).withColumn(REMOVED, F.isnull("value"))
+    return spark.createDataFrame(list(pairs), "key string, value int").coalesce(1).withColumn(
+        REMOVED, F.isnull("value")
+    )
 
 
 @pytest.fixture
@@ -35,6 +37,22 @@ def test_a_changed_type_is_refused_and_the_table_stays(spark, database):
     assert tuples(spark.table(f"{database}.t")) == [(1,)]
 
 
+def test_a_first_write_that_stops_half_way_can_be_run_again(spark, database):
+    with pytest.raises(Exception, match="stop"):
+        overwrite_table(
+            spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id"), f"{database}.t"
+        )
+    assert spark.table(f"{database}.t").count() == 0
+    assert overwrite_table(spark.range(8), f"{database}.t") == spark.table(f"{database}.t").count() == 8
+
+
+def test_a_lookup_sees_only_the_newest_rows_of_the_wanted_keys(spark, stored, either_plan):
+    stored.upsert(rows(spark, ("b", None), ("c", 6), ("d", 7)))
+    wanted = rows(spark, ("a", 0), ("a", 0), ("b", 0), ("c", 0), ("unknown", 0))
+    assert sorted(tuples(stored.lookup(wanted))) == [("a", 1), ("a", 2), ("c", 6)]
+    assert stored.lookup(wanted.where("value > 0")).count() == 0
+
+
 def test_upserts_replace_all_rows_of_a_key(spark, stored, either_plan):
     before = stored.read()
     stored.upsert(rows(spark, ("a", 5), ("b", None), ("c", None), ("unknown", None)))
