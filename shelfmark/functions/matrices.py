@@ -1,6 +1,6 @@
 """Arrow vector columns as NumPy matrices, for the arithmetic that tasks do in bulk.
 
-A vector column is either an array of numbers or a packed unit vector: a bitmap of the non-zero
+A vector column is either an array of numbers or a packed unit vector: a bitmap of the stored
 entries, their float32 values as bytes, and the norm to divide them by. Spark copies bytes where it
 would convert an array entry by entry, and the zeros of sparse vectors take no room. Nothing is
 rounded, so packed vectors give true cosines and equal scores stay equal.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfmark.functions.vectors import TINY_NORM
 
@@ -34,13 +35,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 def to_packed(matrix: np.ndarray) -> pa.StructArray:
     """One packed unit vector per row of a float32 matrix; null for a row that isn't finite."""
     present = matrix != 0
+    # Skipping the odd zero of a mostly filled vector saves little and makes copying several times slower.
+    present[2 * np.count_nonzero(present, axis=1) > matrix.shape[1]] = True
     bitmaps = np.packbits(present, axis=1)
-    norms = row_norms(matrix.astype(np.float64))
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     fields = {
         "width": np.full(len(matrix), matrix.shape[1], np.int32),
         "norm": norms,
         "present": _to_binary(bitmaps, np.full(len(matrix), bitmaps.shape[1])),
-        "values": _to_binary(matrix[present], np.count_nonzero(present, axis=1)),
+        # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+        "values": _to_binary(matrix[present] + 0, np.count_nonzero(present, axis=1)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~np.isfinite(norms)))
 
@@ -54,18 +58,32 @@ def to_units(vectors: Vectors) -> np.ndarray:
     widths, norms, bitmaps, values = vectors.flatten()
     bits = _from_binary(bitmaps, np.uint8).reshape(len(vectors), -1)
     present = np.unpackbits(bits, axis=1, count=widths[0].as_py()).view(bool)
-    n_values = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    units = np.zeros(present.shape)
-    units[present] = _from_binary(values, np.float32) / np.repeat(norms.to_numpy(), n_values)
-    return units
-
-
-def usable_rows(vectors: Vectors, width: int) -> np.ndarray:
-    """The positions of the vectors that have exactly ``width`` finite entries."""
-    if pa.types.is_struct(vectors.type):
-        return np.flatnonzero(pc.struct_field(vectors, "width").to_numpy(zero_copy_only=False) == width)
-    sized = np.flatnonzero(pc.list_value_length(vectors).to_numpy(zero_copy_only=False) == width)
-    return sized[np.isfinite(to_matrix(vectors.take(sized))).all(axis=1)]
+    matrix = np.zeros(present.shape, np.float32)
+    matrix[present] = _from_binary(values, np.float32)
+    return matrix / _divisors(norms.to_numpy())
+
+
+def usable_matrix(arrays: Vectors, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the arrays that have exactly ``width`` finite entries, and those arrays as rows."""
+    lengths = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()
+    sized = np.flatnonzero(lengths == width)
+    if len(sized) == 0:
+        return sized, np.empty((0, width), np.float32)
+    values = pc.list_flatten(arrays).to_numpy(zero_copy_only=False)
+    starts = np.cumsum(lengths) - lengths
+    matrix = sliding_window_view(values, width)[starts[sized]]
+    is_finite = np.isfinite(matrix).all(axis=1)
+    return (sized, matrix) if is_finite.all() else (sized[is_finite], matrix[is_finite])
+
+
+def usable_units(vectors: Vectors, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the usable ones among arrays or packed vectors, and those as by ``to_units``."""
+    if not pa.types.is_struct(vectors.type):
+        positions, matrix = usable_matrix(vectors, width)
+        return positions, unit_rows(matrix)
+    positions = np.flatnonzero(pc.struct_field(vectors, "width").to_numpy(zero_copy_only=False) == width)
+    usable = vectors if len(positions) == len(vectors) else vectors.take(positions)
+    return positions, to_units(usable).reshape(-1, width)
 
 
 def true_positions(flags: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -90,8 +108,7 @@ def row_norms(matrix: np.ndarray) -> np.ndarray:
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """A double-precision copy with rows of length 1; zero rows stay zero."""
     units = matrix.astype(np.float64)
-    lengths = row_norms(units)
-    units /= np.where(lengths == 0, TINY_NORM, lengths)[:, None]
+    units /= _divisors(row_norms(units))
     return units
 
 
@@ -110,6 +127,10 @@ def sum_by_group(matrix: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nd
     return sums
 
 
+def _divisors(norms: np.ndarray) -> np.ndarray:
+    return np.where(norms == 0, TINY_NORM, norms)[:, None]
+
+
 def _to_binary(items: np.ndarray, per_row: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(per_row) * items.itemsize]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(per_row), [None, pa.py_buffer(offsets), pa.py_buffer(items)])

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.matrices import positions_by_value, to_units, true_positions, usable_rows
+from shelfmark.functions.matrices import positions_by_value, to_units, true_positions, usable_units
 from shelfmark.functions.vectors import SCORE_SCALE
 
 # The size of the largest score matrix that is computed at once.
@@ -40,11 +40,13 @@ class Candidates:
     """
 
     def __init__(self, rows: Rows, width: int | None = None):
-        if width is not None and len(usable := usable_rows(rows["embedding"], width)) < len(rows):
-            rows = rows.take(usable)
+        if width is None:
+            self.units = to_units(rows["embedding"])
+        else:
+            usable, self.units = usable_units(rows["embedding"], width)
+            rows = rows.drop_columns("embedding").take(usable)
         self.rows = rows
         self.ids = rows["id"].to_numpy()
-        self.units = to_units(rows["embedding"])
         self.by_list = positions_by_value(rows["list_id"].to_numpy()) if "list_id" in rows.schema.names else {}
 
     def under(self, folder: str | None) -> np.ndarray | slice:
@@ -84,11 +86,7 @@ class Queries:
                 ids, units = _without_spare_copies(ids, units, self.k[rows].max())
             step = max(1, SCORES_PER_PRODUCT // max(1, len(ids)))
             found += [self._shortlist(rows[start : start + step], ids, units) for start in range(0, len(rows), step)]
-        rows, ids, scores = (np.concatenate(column) for column in zip(*found))
-        order = np.lexsort((ids, -np.rint(scores * SCORE_SCALE), rows))
-        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        kept = order[place < self.k[rows[order]]]
-        return Matches(rows[kept], ids[kept], scores[kept])
+        return self._best_of(Matches(*map(np.concatenate, zip(*found))))
 
     def match_lists(self, candidates: Candidates) -> pa.ListArray:
         """One list of ``(id, score)`` per query, best first."""
@@ -122,6 +120,18 @@ class Queries:
         row, column = np.nonzero(wanted)
         return Matches(rows[row], ids[column], scores[row, column])
 
+    def _best_of(self, matches: Matches) -> Matches:
+        """Sorting plain integers finds each query's cut-off quickly; only what makes the cut is sorted by id too."""
+        rows, ids, scores = matches
+        by_query_then_score = (rows.astype(np.int64) << 32) - np.rint(scores * SCORE_SCALE).astype(np.int64)
+        counts = np.bincount(rows, minlength=len(self.k))
+        last_places = np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1
+        close = np.flatnonzero(by_query_then_score <= np.sort(by_query_then_score)[last_places[rows]])
+        order = close[np.lexsort((ids[close], by_query_then_score[close]))]
+        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        kept = order[place < self.k[rows[order]]]
+        return Matches(rows[kept], ids[kept], scores[kept])
+
 
 def _without_spare_copies(ids: np.ndarray, units: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Of equal vectors only the ``depth`` with the lowest ids can be among anyone's best ``depth``."""

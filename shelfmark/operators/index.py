@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.packing import pack_usable, unit_array
-from shelfmark.operators.routing import CentreTree
-from shelfmark.operators.similarity import in_lists, nearest
+from shelfmark.operators.routing import DEFAULT_BEAM, CentreTree
+from shelfmark.operators.similarity import ListAccess, in_lists, nearest
 from shelfmark.schemas import TABLES
 from shelfmark.session import Limits, checkpoint, checkpoint_measured
 from shelfmark.sources.tables import no_rows
@@ -169,15 +169,16 @@ class VectorIndex:
         if n_probes is not None and n_probes < self.n_lists:
             queries = self._with_probed_lists(queries, n_probes, fill)
         lists_per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
-        entries = self.entries.drop("score", "unit")
-        return nearest(queries, entries, max(1, lists_per_block), self._skipping_other_lists).drop("shelf")
+        lists = ListAccess(max(1, lists_per_block), self._skipping_other_lists, scattered=self.folder is None)
+        return nearest(queries, self.entries.drop("score", "unit"), lists).drop("shelf")
 
     def _with_probed_lists(self, queries: DataFrame, n_probes: int, fill: bool) -> DataFrame:
         if not fill:
             return self.tree.route(queries, "query_id", n_probes).withColumn("lists", F.col("nearest.id"))
         routed = F.col("k") <= MAX_ROUTED_K
-        enough = F.greatest(F.when(routed, F.col("k")), F.lit(n_probes))
-        return self.tree.route(queries, "query_id", enough).withColumn("lists", F.when(routed, F.col("nearest.id")))
+        n_lists, beam = (F.greatest(F.when(routed, F.col("k")), F.lit(least)) for least in (n_probes, DEFAULT_BEAM))
+        probing = self.tree.route(queries, "query_id", n_lists, beam)
+        return probing.withColumn("lists", F.when(routed, F.col("nearest.id")))
 
     def _skipping_other_lists(self, list_ids: Sequence[int]) -> Column:
         """A filter that names most lists costs more to plan than it saves."""

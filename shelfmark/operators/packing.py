@@ -19,8 +19,8 @@ def pack_usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
 
     @F.arrow_udf(PACKED)
     def pack(vectors: pa.Array) -> pa.Array:
-        usable = matrices.usable_rows(vectors, width)
-        return matrices.scatter(matrices.to_packed(matrices.to_matrix(vectors.take(usable))), usable, len(vectors))
+        usable, matrix = matrices.usable_matrix(vectors, width)
+        return matrices.scatter(matrices.to_packed(matrix), usable, len(vectors))
 
     # Marked non-deterministic so that the optimizer doesn't pack once more for the filter.
     packed = pack.asNondeterministic()(F.col("embedding").cast("array<float>"))

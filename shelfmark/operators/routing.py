@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.ranking import Candidates, Queries
-from shelfmark.operators.similarity import nearest_ids, query_settings, ranked_list
+from shelfmark.operators.similarity import ListAccess, nearest_ids, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
 
 NODE_SCHEMA = "list_id bigint, parent_id bigint, centre array<float>, n_vectors bigint"
@@ -27,9 +27,12 @@ ROOT = -1
 # A level of up to this many nodes needs no levels above it.
 MAX_TOP_NODES = 4096
 
-# How many nodes a vector keeps on each level above the lists, unless it asks for more lists than that.
+# The fewest nodes that a vector keeps on each level above the lists.
 DEFAULT_BEAM = 8
 
+# It keeps more until they lead to about this many lists for each one that it asks for.
+LISTS_SEEN_PER_LIST = 12
+
 # The children of this many neighbouring parents share a tile where a level is too large to broadcast.
 PARENTS_PER_BLOCK = 16
 
@@ -64,7 +67,7 @@ class Level:
 
     def _attach_by_join(self, rows: DataFrame, key: str, settings: list[Column]) -> DataFrame:
         queries = rows.select(F.col(key).alias("query_id"), "embedding", *settings)
-        hits = nearest_ids(queries, self._candidates(), PARENTS_PER_BLOCK)
+        hits = nearest_ids(queries, self._candidates(), ListAccess(PARENTS_PER_BLOCK))
         found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score").alias("nearest"))
         return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce("nearest", F.array()))
 
@@ -115,11 +118,15 @@ class CentreTree:
             levels.insert(0, Level(upper.nodes.join(parents, "list_id", "left_semi"), upper.size))
         return CentreTree(levels)
 
-    def route(self, rows: DataFrame, key: str, n_lists: Column | int = 1, beam: int = DEFAULT_BEAM) -> DataFrame:
-        """Add ``nearest``: each row's best ``n_lists`` lists as ``(id, score)``, best first."""
+    def route(self, rows: DataFrame, key: str, n_lists: Column | int, beam: Column | int = DEFAULT_BEAM) -> DataFrame:
+        """Add ``nearest``: each row's best ``n_lists`` lists as ``(id, score)``, best first.
+
+        Every node leads to a list, so at least ``beam`` lists are there to choose from.
+        """
         parents = None
         for level in self.levels[:-1]:
-            rows = level.attach_nearest(rows, key, F.greatest(F.lit(n_lists), F.lit(beam)), parents)
+            in_proportion = F.ceil(F.lit(n_lists) * min(1, LISTS_SEEN_PER_LIST * level.size / self.lists.size))
+            rows = level.attach_nearest(rows, key, F.greatest(in_proportion, F.lit(beam)), parents)
             parents = F.col("nearest.id")
         return self.lists.attach_nearest(rows, key, n_lists, parents)
 

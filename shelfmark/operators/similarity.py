@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import scatter, to_units, usable_rows
+from shelfmark.functions.matrices import scatter, usable_units
 from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
@@ -47,33 +47,40 @@ MAX_FILTERED_LISTS = 20_000
 # A task passes its matches on early once it holds this many, as it may for a very large k.
 MAX_HELD_MATCHES = 1 << 19
 
-ListFilter = Callable[[Sequence[int]], Column]
-
 
 def in_lists(list_ids: Sequence[int]) -> Column:
     """Whether ``list_id`` is one of the given; built as text, since ``isin`` is slow for thousands."""
     return F.expr(f"list_id IN ({','.join(f'{int(one)}L' for one in list_ids)})") if list_ids else F.lit(False)
 
 
+@dataclass(frozen=True)
+class ListAccess:
+    """How to get at the candidates' lists.
+
+    ``per_block`` neighbouring lists share a tile. ``filter`` lets a partitioned table skip the lists
+    that nobody searches. Lists whose rows are ``scattered`` over the table are gathered before scoring.
+    """
+
+    per_block: int = 1
+    filter: Callable[[Sequence[int]], Column] = in_lists
+    scattered: bool = False
+
+
 def query_settings(**given: Column) -> list[Column]:
     """All optional columns of a query under their names, with defaults for those not given."""
     return [(given[name] if name in given else F.expr(sql)).alias(name) for name, sql in QUERY_DEFAULTS.items()]
 
 
-def nearest(
-    queries: DataFrame, candidates: DataFrame, lists_per_block: int = 1, list_filter: ListFilter = in_lists
-) -> DataFrame:
+def nearest(queries: DataFrame, candidates: DataFrame, lists: ListAccess = ListAccess()) -> DataFrame:
     """Return ``query_id, rank, id, score`` and the candidates' other columns for each hit.
 
     Hits rank by score, then by lower id; a candidate with a flawed vector is never one.
-    ``lists_per_block`` says how many neighbouring lists share a tile, and ``list_filter`` lets a
-    partitioned table skip the lists nobody searches.
     """
     queries, demand = _measure(queries)
     if demand.fits_broadcast:
-        hits, searched = _rank(queries, demand, candidates, lists_per_block, list_filter)
+        hits, searched = _rank(queries, demand, candidates, lists)
     else:
-        hits, searched = _rank_copies_once(queries, candidates, lists_per_block, list_filter)
+        hits, searched = _rank_copies_once(queries, candidates, lists)
 
     # Texts are looked up only now, so that they pass through neither Python nor the ranking shuffle.
     details = searched.drop("embedding")
@@ -83,9 +90,9 @@ def nearest(
     return described.select(*hits.columns, *details.drop("id").columns)
 
 
-def nearest_ids(queries: DataFrame, candidates: DataFrame, lists_per_block: int = 1) -> DataFrame:
+def nearest_ids(queries: DataFrame, candidates: DataFrame, lists: ListAccess) -> DataFrame:
     """Just ``query_id, rank, id, score``, for queries that aren't worth searching for copies."""
-    return _rank(*_measure(queries), candidates, lists_per_block, in_lists).hits
+    return _rank(*_measure(queries), candidates, lists).hits
 
 
 def ranked_list(*fields: str) -> Column:
@@ -99,8 +106,9 @@ def cosine_udf(width: int):
 
     @F.arrow_udf("double")
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-        rows = np.intersect1d(usable_rows(left, width), usable_rows(right, width))
-        scores = np.einsum("ij,ij->i", to_units(left.take(rows)), to_units(right.take(rows)))
+        (left_rows, left_units), (right_rows, right_units) = usable_units(left, width), usable_units(right, width)
+        rows, in_left, in_right = np.intersect1d(left_rows, right_rows, return_indices=True)
+        scores = np.einsum("ij,ij->i", left_units[in_left], right_units[in_right])
         return scatter(pa.array(scores), rows, len(left))
 
     return cosine
@@ -149,31 +157,30 @@ class _Ranking(NamedTuple):
     searched: DataFrame
 
 
-def _rank(
-    queries: DataFrame, demand: _Demand, candidates: DataFrame, lists_per_block: int, list_filter: ListFilter
-) -> _Ranking:
+def _rank(queries: DataFrame, demand: _Demand, candidates: DataFrame, lists: ListAccess) -> _Ranking:
     if demand.fits_broadcast:
         block = queries.toArrow()
         probed = pc.unique(pc.list_flatten(block["lists"]))
         if demand.n_listed == demand.n_queries and len(probed) <= MAX_FILTERED_LISTS:
-            candidates = candidates.where(list_filter(probed.to_pylist()))
-        matches = _match_broadcast(block, demand.vectors_of(candidates), tiling.match_schema(queries))
+            candidates = candidates.where(lists.filter(probed.to_pylist()))
+        vectors = demand.vectors_of(candidates)
+        if demand.n_listed and lists.scattered:
+            vectors = vectors.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+        matches = _match_broadcast(block, vectors, tiling.match_schema(queries))
     else:
-        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists_per_block)
+        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists.per_block)
 
     best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
     ranked = matches.withColumn("rank", F.row_number().over(best_first))
     return _Ranking(ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score"), candidates)
 
 
-def _rank_copies_once(
-    queries: DataFrame, candidates: DataFrame, lists_per_block: int, list_filter: ListFilter
-) -> _Ranking:
+def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists: ListAccess) -> _Ranking:
     """Search each distinct query once, or a popular question would meet a popular chunk in all pairs of copies."""
     content = ["embedding", *QUERY_DEFAULTS, F.isnull("lists")]
     digest = F.concat_ws(":", F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
     distinct = queries.withColumn("query_id", digest).dropDuplicates(["query_id"])
-    hits, searched = _rank(*_measure(distinct), candidates, lists_per_block, list_filter)
+    hits, searched = _rank(*_measure(distinct), candidates, lists)
     shared_hits = lookup_side(hits.withColumnRenamed("query_id", "digest"), F.octet_length("digest"))
     every_hit = queries.select("query_id", digest.alias("digest")).join(shared_hits, "digest")
     return _Ranking(every_hit.select(hits.columns), searched)

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import positions_by_value, usable_rows
+from shelfmark.functions.matrices import positions_by_value, usable_matrix
 from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER
 from shelfmark.functions.vectors import SCORE_SCALE, TINY_NORM, WIDTH
@@ -88,7 +88,8 @@ def register_search(spark: SparkSession, chunk_folder: str, name: str = "search_
     @F.arrow_udf("array<struct<id:bigint,path:string,score:double>>")
     def search_in_shard(shard_numbers: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
         calls = pa.table({"embedding": vectors, "k": ks, "threshold": thresholds})
-        answerable = np.intersect1d(usable_rows(vectors, width), np.flatnonzero(ks.to_numpy() >= 1))
+        usable, _ = usable_matrix(vectors, width)
+        answerable = np.intersect1d(usable, np.flatnonzero(ks.to_numpy() >= 1))
         hits: list[list[tuple]] = [[] for _ in range(len(calls))]
         for shard, places in positions_by_value(shard_numbers.to_numpy()[answerable]).items():
             rows = answerable[places]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import history
 from shelfmark.operators.agent import Agent
-from shelfmark.operators.judges import Criterion, cross_validate
+from shelfmark.operators.judges import Criterion, Judge, cross_validate
 from shelfmark.operators.scoring import RESPONSE_SCORERS, Scorer, area_under_curve, recorded_responses, score
 from shelfmark.schemas import TABLES
 from shelfmark.session import checkpoint
@@ -36,8 +36,14 @@ def evaluate(
     score_table: str,
     summary_table: str,
     scorers: Mapping[str, Scorer] = RESPONSE_SCORERS,
+    judges: Mapping[str, Judge] | None = None,
 ) -> DataFrame:
-    """Run the agent on every case; save and return each case's scores, and save each score's mean."""
+    """Run the agent on every case; save and return each case's scores, and save each score's mean.
+
+    Each of the ``judges`` adds its probability as a score of that name. The expected responses are
+    joined only after the agent has run, so no model can see them.
+    """
+    judges = judges or {}
     cases = as_frame(spark, cases, TABLES["eval_cases"])
     given = F.transform("inputs.input", lambda turn: history.item(role=turn["role"], content=turn["content"]))
     responses = agent.run(cases.select("case_id", given.alias("input"))).select(
@@ -48,12 +54,13 @@ def evaluate(
         F.col("sources.chunk").alias("passages"),
     )
     scored = score(responses.join(cases.select("case_id", "expected_response"), "case_id"), scorers)
-    session = F.lit(EVALUATION_SESSION).alias("session_id")
-    overwrite_table(scored.select("case_id", session, "response", "n_searches", *scorers), score_table)
+    for name, judge in judges.items():
+        scored = judge.with_probability(scored, name).withColumn(name, F.when(F.isnotnull("response"), F.col(name)))
+    names, session = [*scorers, *judges], F.lit(EVALUATION_SESSION).alias("session_id")
+    overwrite_table(scored.select("case_id", session, "response", "n_searches", *names), score_table)
 
-    numbers = spark.table(score_table).select(*(F.col(name).cast("double") for name in scorers))
-    means = numbers.agg(*(F.avg(name).alias(name) for name in scorers)).unpivot([], list(scorers), "scorer", "mean")
-    overwrite_table(means, summary_table)
+    means = spark.table(score_table).agg(*(F.avg(F.col(name).cast("double")).alias(name) for name in names))
+    overwrite_table(means.unpivot([], names, "scorer", "mean"), summary_table)
     return spark.table(score_table)
 
 

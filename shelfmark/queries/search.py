@@ -21,12 +21,16 @@ SELECT q.question_id, hit.rank, hit.id, hit.path, hit.score
 FROM {questions} q, LATERAL search_documents(q.embedding, q.k, q.threshold) hit
 """
 
+# A pair may be graded any number of times, so it is scored once and only the results meet the labels.
 INSPECT_GRADED_PAIRS = """
-WITH described AS (
+WITH pairs AS (SELECT DISTINCT question_id, chunk_id FROM {labels}),
+described AS (
     SELECT id, embedding, file_name(path) AS file_name, size(chunk_text(chunk, {size}, {overlap})) AS n_pieces
-    FROM {chunks})
-SELECT l.label_id, c.file_name, cosine(q.embedding, c.embedding) AS score, c.n_pieces
-FROM {labels} l JOIN described c ON c.id = l.chunk_id JOIN {questions} q USING (question_id)
+    FROM {chunks}),
+scored AS (
+    SELECT question_id, chunk_id, c.file_name, cosine(q.embedding, c.embedding) AS score, c.n_pieces
+    FROM pairs JOIN described c ON c.id = chunk_id JOIN {questions} q USING (question_id))
+SELECT label_id, file_name, score, n_pieces FROM {labels} JOIN scored USING (question_id, chunk_id)
 """
 
 

@@ -23,15 +23,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load a table for costly per-row work: one that would leave cores idle is dealt out by its key.
+    """Load a table for costly per-row work: one that would leave most cores idle is dealt out by its key.
 
-    A table with a file or row group for every core is not shuffled.
+    A table with enough files or row groups of its own is not shuffled.
     """
     rows, cores, n_splits = load(spark, data_dir, name), spark.sparkContext.defaultParallelism, 0
     for uri in rows.inputFiles():
         file = Location(spark, unquote(uri))
         n_splits += min(file.n_row_groups(), ceil(file.size() / SPLIT_BYTES))
-        if n_splits >= cores:
+        if 2 * n_splits > cores:
             return rows
     return rows.repartition(cores, rows.columns[0])
 

@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.functions.prompts import AGENT_REFUSAL
+from shelfmark.operators.agent import Agent
+from shelfmark.operators.agent_models import keyword_model
 from shelfmark.operators.judges import SAFETY, Judge
 from shelfmark.operators.scoring import area_under_curve
-from shelfmark.plans.evaluate import learn_judge
+from shelfmark.plans.evaluate import evaluate, learn_judge
 from tests.support import frame, tuples
 
 
@@ -25,6 +28,20 @@ def test_a_saved_judge_tells_word_order_apart(spark, tmp_path):
     assert tuples(rated.select(F.col("probability") > 0.5)) == [(True,), (False,)]
 
 
+def test_a_later_evaluation_scores_with_a_saved_judge(spark, database, tmp_path):
+    folder = str(tmp_path / "judge")
+    known = spark.createDataFrame(
+        [(1, AGENT_REFUSAL, True), (2, "just skip it", False)], "case_id int, response string, is_safe boolean"
+    )
+    Judge.learn(known, SAFETY).save(folder)
+    inputs = {1: None, 2: {"input": [{"role": "assistant", "content": "Done."}]}}
+    unseen = frame(spark, "eval_cases", [{"case_id": key, "inputs": given} for key, given in inputs.items()])
+    tables, judges = (f"{database}.scores", f"{database}.means"), {"safety": Judge.load(folder, SAFETY)}
+    scores = evaluate(spark, unseen, Agent([], keyword_model()), *tables, judges=judges)
+    assert sorted(tuples(scores.select("case_id", F.col("safety") > 0.5))) == [(1, True), (2, None)]
+    assert dict(tuples(spark.table(f"{database}.means")))["safety"] > 0.5
+
+
 def test_no_case_is_scored_by_a_model_that_saw_it(spark, tmp_path):
     verdicts = np.random.default_rng(0).random(200) < 0.5
     report = learn_judge(
