@@ -11,6 +11,11 @@ MAX_PASSES = 8
 # Training stops once fewer than this share of the vectors change their centre.
 SETTLED_SHARE = 0.02
 
+SEEDING_STEPS = 8
+
+# The least distance that a vector counts as having from the seeds, so that it can still be drawn.
+LEAST_DISTANCE = 1e-9
+
 
 def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Return ``k`` centres of length 1 and each unit vector's centre; ``k`` is at most their number.
@@ -19,11 +24,8 @@ def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np
     """
     units = units.astype(np.float32)
     weighted = units * weights[:, None].astype(np.float32)
-    has_direction = row_norms(units) > 0
-    draws = np.random.default_rng(0).exponential(size=len(units)) / weights
-    seeds = np.lexsort((draws, ~has_direction))[:k]
-    centres = units[seeds]
-    centres[~has_direction[seeds], 0] = 1
+    centres = units[_draw_seeds(units, weights, k)]
+    centres[row_norms(centres) == 0, 0] = 1
     groups = np.full(len(units), -1)
     for _ in range(MAX_PASSES):
         previous, groups = groups, (units @ centres.T).argmax(axis=1)
@@ -33,3 +35,15 @@ def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np
         if np.mean(previous != groups) < SETTLED_SHARE:
             break
     return centres, groups
+
+
+def _draw_seeds(units: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """k-means++ in a few large steps: vectors far from the seeds so far are likelier, and zero vectors come last."""
+    random, is_zero = np.random.default_rng(0), row_norms(units) == 0
+    is_seed, distances = np.zeros(len(units), bool), np.ones(len(units))
+    for step in np.array_split(np.arange(k), min(k, SEEDING_STEPS)):
+        waiting_times = random.exponential(size=len(units)) / (weights * distances)
+        drawn = np.lexsort((waiting_times, is_zero, is_seed))[: len(step)]
+        is_seed[drawn] = True
+        distances = np.clip(1 - (units @ units[drawn].T).max(axis=1), LEAST_DISTANCE, distances)
+    return np.flatnonzero(is_seed)

@@ -56,7 +56,7 @@ class Agent:
             if seen["n_open"] == 0:
                 break
             n_calls = self._calls_per_pass(state, seen["n_open"], calls_left)
-            state = self._advance(state.where(is_open), n_calls)
+            state = self._advance(state.where(is_open), seen["n_open"], n_calls)
             calls_left -= n_calls
 
         cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
@@ -88,13 +88,13 @@ class Agent:
             "messages",
         )
 
-    def _advance(self, state: DataFrame, n_calls: int) -> DataFrame:
+    def _advance(self, state: DataFrame, n_open: int, n_calls: int) -> DataFrame:
         """Run each history's next ``n_calls`` calls at once, then let tool and model take that many turns."""
         if n_calls == 1:
-            answered = with_results(state, self._pending_calls, self.tools).withColumn("_run", self._tool_step)
-            return self._ask_model(answered.drop("results"))
+            answered = with_results(state, self._pending_calls, n_open, self.tools)
+            return self._ask_model(answered.withColumn("_run", self._tool_step).drop("results"))
         calls = F.concat(self._pending_calls, self.model.foresee(F.col("_run"), n_calls - 1))
-        answered = with_results(state, calls, self.tools).withColumn("_n_turns", F.lit(n_calls))
+        answered = with_results(state, calls, n_open * n_calls, self.tools).withColumn("_n_turns", F.lit(n_calls))
         return answered.withColumn("_run", self._several_turns).drop("results", "_n_turns")
 
     def _ask_model(self, state: DataFrame) -> DataFrame:

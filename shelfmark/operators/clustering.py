@@ -27,7 +27,6 @@ from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit,
 
 # Cells come out uneven, so they are planned this many times smaller than what a task may hold.
 CELL_HEADROOM = 4
-CELLS_PER_TASK = 16
 
 # The number of points drawn to place one cell's centre.
 DRAWS_PER_CELL = 64
@@ -106,7 +105,7 @@ def _cluster(points: DataFrame, n_points: int, n_lists: int) -> _Clustering:
     shares = shares.withColumn("n_parts", F.least(F.ceil(F.col("size") / capacity), "n_lists"))
     parts = placed.join(broadcast_within_limit(shares, n_cells * NARROW_ROW_BYTES), "cell")
     parts = parts.withColumn("part", F.pmod("point", "n_parts"))
-    return _learn_in_cells(spread(parts, "cell", "part", min_tasks=n_cells // CELLS_PER_TASK), cells)
+    return _learn_in_cells(spread(parts, n_points, "cell", "part"), cells)
 
 
 def _share_out(cells: DataFrame, n_points: int, n_cells: int, n_lists: int) -> DataFrame:

@@ -42,13 +42,15 @@ def exact_search(
     k: Column | int = ANSWER_K,
     threshold: Column | float | None = None,
     folder: Column | None = None,
-    width: int = WIDTH,
+    width: int | None = WIDTH,
 ) -> DataFrame:
     """Compare each question's embedding with every chunk's: ``key, rank, score`` and the chunk's columns.
 
-    ``folder`` limits a question to the paths that start with it, before ranking.
+    ``folder`` limits a question to the paths that start with it, before ranking. Questions without
+    ``width`` finite values have no hits; ``None`` stands for packed vectors, which need no such check.
     """
-    queries = _queries(questions.where(is_usable("embedding", width)), key, k, threshold, folder)
+    usable = F.isnotnull("embedding") if width is None else is_usable("embedding", width)
+    queries = _queries(questions.where(usable), key, k, threshold, folder)
     return nearest(queries, chunks).withColumnRenamed("query_id", key)
 
 
@@ -79,9 +81,9 @@ def text_search(
     """
     asked = question_table(chunks.sparkSession, questions, key).select(key, "question")
     asked = asked.where(F.size(tokens("question")) > 0)
-    vectors = embed(asked, "question", embedder, batch_size, "packed").where(F.isnotnull("embedding"))
-    hits = nearest(_queries(vectors, key, k), embed(chunks.drop("embedding"), "chunk", embedder, batch_size, "packed"))
-    return hits.withColumnRenamed("query_id", key)
+    embedded_questions = embed(asked, "question", embedder, batch_size, "packed")
+    embedded_chunks = embed(chunks.drop("embedding"), "chunk", embedder, batch_size, "packed")
+    return exact_search(embedded_questions, embedded_chunks, key, k, width=None)
 
 
 def with_sources(

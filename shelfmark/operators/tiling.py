@@ -27,13 +27,11 @@ def match_schema(queries: DataFrame) -> str:
 def match_all(queries: DataFrame, n_queries: int, vectors: DataFrame) -> DataFrame:
     """Each tile's best matches, for queries that must meet every candidate."""
     side = Limits.of(queries.sparkSession).task_vectors
-    grid = {
-        "block": F.lit(0),
-        "n_rows": F.lit(ceil(n_queries / side)),
-        "n_columns": F.lit(max(1, ceil(vectors.count() / side))),
-    }
+    n_rows, n_columns = ceil(n_queries / side), max(1, ceil(vectors.count() / side))
+    grid = {"block": F.lit(0), "n_rows": F.lit(n_rows), "n_columns": F.lit(n_columns)}
     # The queries are copied once per column, which is too much work for the few tasks that hold them.
-    return _match_tiles(spread(queries, "query_id").withColumns(grid), vectors.withColumns(grid))
+    queries = spread(queries, n_queries * n_columns, "query_id")
+    return _match_tiles(queries.withColumns(grid), vectors.withColumns(grid))
 
 
 def match_by_list(queries: DataFrame, vectors: DataFrame, lists_per_block: int) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfmark.functions.prompts import search_output
 from shelfmark.models.hashing import Embedder
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
-from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, index_search, with_sources
+from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, with_sources
 from shelfmark.schemas import SOURCES
 from shelfmark.session import checkpoint, lookup_side, spread
 
@@ -78,13 +78,19 @@ class Tool:
         return {"type": "function", "function": function}
 
 
-def search_tool(index: VectorIndex, embedder: Embedder | None = None, n_probes: int | None = DEFAULT_PROBES) -> Tool:
-    """Document search over an index whose chunks were embedded by ``embedder``."""
+def search_tool(
+    library: VectorIndex | DataFrame, embedder: Embedder | None = None, n_probes: int | None = DEFAULT_PROBES
+) -> Tool:
+    """Document search over an index, or exactly over a table of chunks, whose vectors ``embedder`` has made."""
+    settings = {"key": "call_key", "k": F.col("k"), "threshold": F.col("threshold")}
     output = search_output(F.col("sources"), F.col("threshold"))
 
     def run(calls: DataFrame) -> DataFrame:
         queries = embed(calls.select("call_key", *SEARCH_PARAMETERS), "query", embedder, form="packed")
-        hits = index_search(queries, index, "call_key", F.col("k"), F.col("threshold"), n_probes)
+        if isinstance(library, VectorIndex):
+            hits = index_search(queries, library, n_probes=n_probes, **settings)
+        else:
+            hits = exact_search(queries, library, width=None, **settings)
         return with_sources(calls, hits, "call_key").withColumn("output", output)
 
     return Tool(SEARCH_TOOL, "Find the passages of the library that best match a query.", SEARCH_PARAMETERS, run)
@@ -140,18 +146,19 @@ def parse_arguments(calls: DataFrame, tool_name: str, parameters: Mapping[str, P
     return typed.withColumn("status", status).withColumns(only_if_ok).drop("_given", "_tool")
 
 
-def with_results(rows: DataFrame, calls: Column, tools: Sequence[Tool]) -> DataFrame:
+def with_results(rows: DataFrame, calls: Column, n_calls: int, tools: Sequence[Tool]) -> DataFrame:
     """Run each row's array of call items and add their ``results``, for ``result_of`` to look up.
 
-    Rows with equal calls share the work. A call that can't run gets an error text as its output
-    and disturbs no other call.
+    ``n_calls`` is about how many there are in all. Rows with equal calls share the work. A call
+    that can't run gets an error text as its output and disturbs no other call.
     """
     if not tools:
         return rows.withColumn("results", F.array().cast(f"array<{RESULT}>"))
     keyed = rows.withColumn("_calls", F.transform(calls, _identity))
     keyed = keyed.withColumn("_calls_key", F.sha2(F.to_json("_calls"), 256))
-    distinct = spread(keyed.select("_calls_key", F.posexplode("_calls").alias("_place", "_call")).distinct())
+    distinct = keyed.select("_calls_key", F.posexplode("_calls").alias("_place", "_call")).distinct()
     pending = distinct.selectExpr("_calls_key", "_call", "_calls_key || _place AS call_key", "_call.*")
+    pending = spread(pending, n_calls, "call_key")
 
     served = reduce(DataFrame.unionByName, (_serve(tool, pending) for tool in tools))
     # An output repeats the texts of its sources, so a result weighs about twice its output.

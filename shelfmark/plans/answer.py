@@ -40,24 +40,24 @@ def answer_from_index(
     asked = question_table(spark, questions, key).dropDuplicates([key])
     if "embedding" not in asked.columns:
         asked = embed(asked, "question", embedder)
-    asked, seen_width = _checkpoint_with_width(asked.select(key, "question", "embedding"), index.width)
-    width = width or seen_width
-    if width != index.width:
+    size = F.array_size("embedding")
+    asked, seen = checkpoint_measured(
+        asked.select(key, "question", "embedding"),
+        n_questions=F.count("*"),
+        n_fitting=F.count_if(size == index.width),
+        widest=F.max(size),
+    )
+    # Stray vectors of another width are mere flaws. Only if none fits do they come from another model.
+    width = width or (index.width if seen["n_fitting"] else seen["widest"])
+    if width and width != index.width:
         raise ValueError(f"The questions' vectors are {width} wide, but the index's are {index.width}.")
 
-    hits = index_search(asked, index, key, k, n_probes=n_probes)
-    answered = answer(spread(with_sources(asked.drop("embedding"), hits, key), key), chat)
+    sourced = with_sources(asked.drop("embedding"), index_search(asked, index, key, k, n_probes=n_probes), key)
+    answered = answer(spread(sourced, seen["n_questions"], key), chat)
     overwrite_table(answered.select(key, "question", "answer", "sources", "answered_by"), answer_table)
     return spark.table(answer_table)
 
 
-def _checkpoint_with_width(questions: DataFrame, expected: int) -> tuple[DataFrame, int]:
-    """Stray vectors of another width are mere flaws. Only if none has the expected one is the model another."""
-    size = F.array_size("embedding")
-    saved, seen = checkpoint_measured(questions, widest=F.max(size), any_fits=F.bool_or(size == expected))
-    return saved, expected if seen["any_fits"] or not seen["widest"] else seen["widest"]
-
-
 def answer_from_pages(
     spark: SparkSession,
     source: DataFrame | str,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
-from shelfmark.functions.vectors import WIDTH
+from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.hosted import ChatModel
 from shelfmark.operators import chunking, cleaning, embedding, landing, parsed, web
@@ -136,7 +136,7 @@ def build_from_vectors(
 ) -> IndexReport:
     """Index a table of ``id, path, chunk, embedding``. Unusable vectors are set aside with the reason."""
     chunks = as_frame(spark, chunks)
-    unusable = embedding.vector_checks(chunks, width).where(F.col("status").isin(*embedding.BROKEN_VECTORS))
+    unusable = embedding.vector_checks(chunks.where(~is_usable("embedding", width)), width)
     n_set_aside = overwrite_table(unusable, quarantine_table)
     index = VectorIndex.learn(chunks, vectors_per_list, width).save(index_folder)
     n_vectors = index.table.n_stored_rows()

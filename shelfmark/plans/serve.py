@@ -16,24 +16,25 @@ from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.requests import distinct_requests
 from shelfmark.operators.retrieval import Questions, question_table
 from shelfmark.operators.tools import Tool, output_item, result_of, search_tool, with_results
+from shelfmark.session import checkpoint_measured
 from shelfmark.sources.tables import as_frame, overwrite_table
 
 
 def open_agent(
     spark: SparkSession,
-    index_folder: str,
+    library: DataFrame | str,
     max_steps: int = MAX_STEPS,
     model: AgentModel | HostedChat | None = None,
     extra_tools: Sequence[Tool] = (),
     embedder: Embedder | None = None,
     n_probes: int | None = DEFAULT_PROBES,
 ) -> Agent:
-    """An agent that searches the saved index, which is opened once for all of its runs.
+    """An agent that searches a ``library``: an index folder, opened once for all runs, or embedded chunks.
 
     The built-in keyword model drives it unless another is given. An extra tool that is named like
     the search tool replaces it.
     """
-    search = search_tool(VectorIndex.load(spark, index_folder), embedder, n_probes)
+    search = search_tool(VectorIndex.load(spark, library) if isinstance(library, str) else library, embedder, n_probes)
     tools = list({tool.name: tool for tool in (search, *extra_tools)}.values())
     if isinstance(model, HostedChat):
         model = chat_model(model, tools)
@@ -55,11 +56,11 @@ def serve_requests(
 
 
 def serve_questions(
-    spark: SparkSession, index_folder: str, questions: Questions, answer_table: str, **agent_options
+    spark: SparkSession, library: DataFrame | str, questions: Questions, answer_table: str, **agent_options
 ) -> DataFrame:
     """Let the agent answer each question; save and return the answers with their message histories."""
     asked = question_table(spark, questions).select("question_id", "question")
-    overwrite_table(open_agent(spark, index_folder, **agent_options).answer(asked), answer_table)
+    overwrite_table(open_agent(spark, library, **agent_options).answer(asked), answer_table)
     return spark.table(answer_table)
 
 
@@ -68,8 +69,9 @@ def serve_pending_calls(
 ) -> DataFrame:
     """Run the call that each waiting request ends with; save and return the histories with the outputs appended."""
     waiting = distinct_requests(as_frame(spark, requests).where(next_action("input") == RUN_TOOL))
+    waiting, seen = checkpoint_measured(waiting, n_calls=F.count("*"))
     call, result = last_item("input"), F.col("result")
-    served = with_results(waiting, F.array(call), tools).withColumn("result", result_of(call, tools))
+    served = with_results(waiting, F.array(call), seen["n_calls"], tools).withColumn("result", result_of(call, tools))
     outcome = {
         "call_id": call["call_id"],
         "status": result["status"],

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shelfmark.functions import history
 from shelfmark.operators import requests
 from shelfmark.operators.agent_models import keyword_model
+from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.tools import SEARCH_PARAMETERS, parse_arguments, search_tool
 from shelfmark.plans.screening import screen_requests
 from shelfmark.plans.serve import serve_pending_calls, serve_questions, serve_requests
 from shelfmark.queries.indexing import saved_text_index
-from shelfmark.session import scratch_database
-from shelfmark.sources.tables import load
+from shelfmark.session import checkpoint, scratch_database
+from shelfmark.sources.tables import load, load_spread
 
 
 def validate_agent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ def agent_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent's answer to each standing question, by exact search: the best chunk, a refusal or the step limit."""
     questions, table = load(spark, data_dir, "questions"), f"{scratch_database(spark)}.agent_answers"
-    model = keyword_model(quote_best_chunk=True)
-    answered = serve_questions(spark, saved_text_index(spark, data_dir), questions, table, model=model, n_probes=None)
+    chunks = checkpoint(embed(load_spread(spark, data_dir, "embedded_chunks"), form="packed"))
+    answered = serve_questions(spark, chunks, questions, table, model=keyword_model(quote_best_chunk=True))
     return answered.select("question_id", "outcome", "answer", "n_searches", "source_ids")
 
 

@@ -13,7 +13,7 @@ from shelfmark.operators.embedding import embed, summarize_vector_checks, with_u
 from shelfmark.plans.documents import save_numbered_chunks
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding, separation
 from shelfmark.plans.screening import screen_vectors
-from shelfmark.session import checkpoint, scratch_database, scratch_folder, spread
+from shelfmark.session import checkpoint, scratch_database, scratch_folder
 from shelfmark.sources.tables import load, load_spread
 
 
@@ -26,8 +26,8 @@ def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's question as a unit vector of the built-in embedder."""
-    searches = load(spark, data_dir, "search_log").select("search_id", "question").distinct()
-    return embed(spread(searches), "question").select("search_id", _n_tokens(), unit("embedding").alias("unit"))
+    searches = load_spread(spark, data_dir, "search_log").select("search_id", "question").distinct()
+    return embed(searches, "question").select("search_id", _n_tokens(), unit("embedding").alias("unit"))
 
 
 def measure_texts(texts: list[str]) -> list[list[int]]:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,11 @@ TUNING = {
 # The size of a row of a few numbers in a broadcast table.
 NARROW_ROW_BYTES = 48
 
+# How many rows a task should get when each takes about a millisecond, and the most tasks worth a stage.
+FEWEST_COSTLY_ROWS = 256
+MOST_COSTLY_ROWS = 32_768
+MAX_TASKS = 100_000
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that suit these jobs; ``settings`` override them."""
@@ -106,11 +112,13 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
     return saved, observation.get
 
 
-def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
-    """Deal rows out before costly work on them; adaptive execution would size the tasks by bytes alone."""
-    spark = rows.sparkSession
-    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(usual, min_tasks), *keys)
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal about ``n_rows`` rows out by their keys, before work that is costly per row.
+
+    Adaptive execution would size the tasks by bytes alone, and put a million short questions into one.
+    """
+    for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / FEWEST_COSTLY_ROWS))
+    return rows.repartition(max(1, for_all_cores, min(MAX_TASKS, ceil(n_rows / MOST_COSTLY_ROWS))), *keys)
 
 
 def broadcast_within_limit(rows: DataFrame, n_bytes: int | None) -> DataFrame:
