@@ -10,8 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from shelfmark.models.hashing import TokenSlots
 N_WORD_SLOTS = 1 << 18
 SKETCH_WIDTH = 1024
 DEFAULT_WIDTH = 256
+N_BANDS = 256
 
 # A trace of the raw sketch is mixed in, so that words outside all kept topics still give a direction.
 SKETCH_TRACE = 1e-3
@@ -93,22 +92,25 @@ def _word_rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _second_moments(texts: DataFrame, embedder: LatentEmbedder) -> np.ndarray:
-    """The sum over all chunks of each sketch's outer product with itself."""
+    """The sum over all chunks of each sketch's outer product with itself.
+
+    Each task sums its own chunks. The tasks' matrices are then added up in bands of rows.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((SKETCH_WIDTH, SKETCH_WIDTH))
         for batch in batches:
             sketches = embedder.sketch(batch["chunk"].to_pylist())
             moments += sketches.T @ sketches
-        used = np.flatnonzero(moments.diagonal())
-        yield pa.record_batch({"entry": used, "moments": to_vectors(moments[used])})
-
-    summed = (
-        texts.mapInArrow(multiply, "entry bigint, moments array<double>")
-        .groupBy("entry")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("moments"))).alias("moments"))
-        .toArrow()
-    )
-    moments = np.zeros((SKETCH_WIDTH, SKETCH_WIDTH))
-    moments[summed["entry"].to_numpy()] = to_matrix(summed["moments"]).reshape(-1, SKETCH_WIDTH)
-    return moments
+        bands = [band.tobytes() for band in np.split(moments, N_BANDS)]
+        yield pa.record_batch({"band": np.arange(N_BANDS), "sums": bands})
+
+    def add_up(band: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+        yield pa.record_batch({"band": [band[0].as_py()], "sums": [total.tobytes()]})
+
+    schema = "band bigint, sums binary"
+    moments = np.zeros((N_BANDS, SKETCH_WIDTH**2 // N_BANDS))
+    for band, sums in texts.mapInArrow(multiply, schema).groupBy("band").applyInArrow(add_up, schema).collect():
+        moments[band] = np.frombuffer(sums)
+    return moments.reshape(SKETCH_WIDTH, SKETCH_WIDTH)

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from shelfmark.functions.matrices import positions_by_value, usable_matrix
 from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
@@ -20,7 +22,7 @@ from shelfmark.functions.vectors import SCORE_SCALE, TINY_NORM, WIDTH
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD
 from shelfmark.operators.similarity import cosine_udf
 from shelfmark.schemas import TABLES
-from shelfmark.sources.filesystem import Location, open_in_task
+from shelfmark.sources.filesystem import Location, input_files, open_in_task
 
 BYTES_PER_SHARD = 128 << 20
 CHUNKS_PER_BATCH = 2048
@@ -38,26 +40,32 @@ RETURN aggregate(
         THEN transform(vector, x -> float(x / if(squares = 0, {TINY_NORM}, sqrt(squares)))) END)
 """
 
-# Spark turns a lateral call into one plan over the distinct calls. Each call is sent to every
-# shard of the corpus, a task scores its shard against all calls at once, and the shards' hits are ranked.
+# Spark turns a lateral call into one plan over the distinct calls. Each call is sent to every shard of
+# the corpus, and a task scores its shard against all calls at once. The shards' hits are merged in two
+# steps, so that no group holds those of more than about a thousand shards.
 SEARCH_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     embedding ARRAY<FLOAT>, k INT DEFAULT {k}, threshold DOUBLE DEFAULT {threshold})
 RETURNS TABLE (rank INT, id BIGINT, path STRING, score DOUBLE)
 RETURN
     WITH asked AS (
-        SELECT embedding AS vector, coalesce(k, {k}) AS depth, coalesce(threshold, {threshold}) AS least),
+        SELECT embedding AS vector, greatest(coalesce(k, {k}), 0) AS depth, coalesce(threshold, {threshold}) AS least),
     sent AS (
         SELECT /*+ REPARTITION({n_tasks}, shard) */ shard, vector, depth, least
         FROM asked LATERAL VIEW explode(sequence(0, {n_shards} - 1)) AS shard),
     found AS (
-        SELECT depth, inline_outer({name}_in_shard(shard, vector, depth, least)) FROM sent),
-    ranked AS (
-        SELECT row_number() OVER (ORDER BY rint(score * {scale}) DESC, id) AS rank, id, path, score, depth
-        FROM found WHERE id IS NOT NULL)
-    SELECT rank, id, path, score FROM ranked WHERE rank <= depth
+        SELECT shard, depth, {name}_in_shard(shard, vector, depth, least) AS hits FROM sent),
+    merged AS (
+        SELECT depth, slice(sort_array(flatten(collect_list(hits))), 1, depth) AS hits
+        FROM found GROUP BY depth, shard div 1024),
+    best AS (
+        SELECT slice(sort_array(flatten(collect_list(hits))), 1, depth) AS hits FROM merged GROUP BY depth)
+    SELECT place + 1, hit.id, hit.path, hit.score FROM best LATERAL VIEW posexplode(hits) AS place, hit
 """
 
+# A hit sorts best first by its leading fields: the negated score level, then the id.
+SHARD_HITS = "array<struct<rank_key:bigint,id:bigint,path:string,score:double>>"
+
 
 def register_helpers(spark: SparkSession, width: int = WIDTH) -> None:
     """Register ``cosine(a, b)``, ``unit_length(v)``, ``file_name(path)`` and ``chunk_text(text, size, overlap)``."""
@@ -81,11 +89,12 @@ def register_search(spark: SparkSession, chunk_folder: str, name: str = "search_
     Joining the corpus inside a lateral call would be a cross join, with a row for every pair of
     call and chunk. So Spark shuffles the calls to the shards, and a task reads its own shard.
     """
-    files = spark.read.schema(TABLES["embedded_chunks"]).parquet(chunk_folder).inputFiles()
+    files = input_files(spark.read.schema(TABLES["embedded_chunks"]).parquet(chunk_folder))
     wanted_shards = max(Location(spark, chunk_folder).size() / BYTES_PER_SHARD, spark.sparkContext.defaultParallelism)
     shards = _Shards(spark.sparkContext.broadcast(files), ceil(wanted_shards / max(1, len(files))))
+    hits_type = to_arrow_type(DataType.fromDDL(SHARD_HITS))
 
-    @F.arrow_udf("array<struct<id:bigint,path:string,score:double>>")
+    @F.arrow_udf(SHARD_HITS)
     def search_in_shard(shard_numbers: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
         calls = pa.table({"embedding": vectors, "k": ks, "threshold": thresholds})
         usable, _ = usable_matrix(vectors, width)
@@ -95,7 +104,7 @@ def register_search(spark: SparkSession, chunk_folder: str, name: str = "search_
             rows = answerable[places]
             for row, hit in _hits_in(shards.read(shard), Queries(calls.take(rows))):
                 hits[rows[row]].append(hit)
-        return pa.array(hits, pa.list_(pa.struct({"id": pa.int64(), "path": pa.string(), "score": pa.float64()})))
+        return pa.array(hits, hits_type)
 
     n_shards = max(1, len(files) * shards.per_file)
     spark.udf.register(f"{name}_in_shard", search_in_shard)
@@ -121,11 +130,11 @@ class _Shards:
 
 
 def _hits_in(batches: Iterator[pa.RecordBatch], calls: Queries) -> Iterator[tuple[int, tuple]]:
-    """Each call's best hits among the batches, as its position and ``(id, path, score)``."""
+    """Each call's best hits among the batches, as the call's position and the fields of a hit."""
     best, paths = NO_MATCHES, {}
     for batch in batches:
         best = calls.best_matches(Candidates(batch, calls.width), best)
         paths.update(zip(batch["id"].to_pylist(), batch["path"].to_pylist()))
         paths = {found: paths[found] for found in best.ids.tolist()}
     for row, found, score in zip(*(column.tolist() for column in best)):
-        yield row, (found, paths[found], score)
+        yield row, (-round(score * SCORE_SCALE), found, paths[found], score)

@@ -21,12 +21,21 @@ ELEMENT_TYPES = {
 
 # One pass from the left finds all markup, so a tag inside a script or an attribute is never taken
 # for one. Group 2 is the name of an ordinary tag. Markup that is never closed runs to the end.
-MARKUP = r"""(?isx)
-    <!--.*?(?:-->|\z)
-  | <(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\z)
-  | <(/?[a-z][^\s/><]*+)(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?
-  | <[!?][^>]*+>?
-"""
+MARKUP = r"""(?isx) < (?:
+    !--.*?(?:-->|\z)
+  | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\z)
+  | (/?[a-z][^\s/><]*+)(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?
+  | [!?][^>]*+>?
+)"""
+
+# After that pass every tag reads "<!name>". A piece is an element's opening "name>" and all up to the
+# next element; group 2 is what precedes its own closing tag.
+PIECE = r"(?i)\A(\w+)>((?:[^<]++|<(?!!/\1>))*+)"
+SPACING_TAG = r"(?i)<!/?(?:br|td|th)>"
+ANY_TAG = r"<![^>]*+>"
+
+# A run of white space other than one plain space.
+ODD_SPACING = r"(?U)\s(?:\s++|(?<! ))"
 
 
 def with_elements(pages: DataFrame) -> DataFrame:
@@ -44,12 +53,11 @@ def with_elements(pages: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(texts, escaped, decoded))
 
     def content(piece: Column) -> Column:
-        inner = F.regexp_extract(piece, r"(?is)\A(\w+)>(.*?)(?:<!/\1>|\z)", 2)
-        return F.regexp_replace(F.regexp_replace(inner, r"(?i)<!/?(?:br|td|th)>", " "), r"<![^>]*+>", "")
+        return F.regexp_replace(F.regexp_replace(F.regexp_extract(piece, PIECE, 2), SPACING_TAG, " "), ANY_TAG, "")
 
     def element(piece: Column, text: Column) -> Column:
         tag = F.lower(F.substring_index(piece, ">", 1))
-        return F.struct(types[tag].alias("type"), F.trim(F.regexp_replace(text, r"(?U)\s+", " ")).alias("content"))
+        return F.struct(types[tag].alias("type"), F.trim(F.regexp_replace(text, ODD_SPACING, " ")).alias("content"))
 
     types = F.create_map(*(F.lit(text) for pair in ELEMENT_TYPES.items() for text in pair))
     bare_tags = F.regexp_replace(F.coalesce("html", F.lit("")), MARKUP, "<!$2>")

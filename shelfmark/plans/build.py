@@ -8,7 +8,7 @@ the old index until the new one is complete.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def build_from_files(
     files = spark.table(tables.parsed)
     n_set_aside = overwrite_table(landing.unreadable_files(files), tables.quarantine)
     documents = files.select("path", landing.document_text().alias(chunking.TEXT))
-    return replace(build_from_markdown(spark, documents, tables, index_folder, recipe), n_set_aside=n_set_aside)
+    return _index_texts(documents, tables, index_folder, recipe, n_set_aside)
 
 
 def build_from_parsed(
@@ -102,7 +102,7 @@ def build_from_parsed(
     problem = F.when(F.isnull("raw_json"), "missing").otherwise("bad_json")
     set_aside = cleaned.where(broken).select("path", problem.alias("problem"), "raw_json")
     n_set_aside = overwrite_table(set_aside, tables.quarantine)
-    return replace(build_from_markdown(spark, cleaned, tables, index_folder, recipe), n_set_aside=n_set_aside)
+    return _index_texts(cleaned, tables, index_folder, recipe, n_set_aside)
 
 
 def build_from_web_pages(
@@ -119,11 +119,18 @@ def build_from_markdown(
     spark: SparkSession, documents: DataFrame | str, tables: BuildTables, index_folder: str, recipe: Recipe = Recipe()
 ) -> IndexReport:
     """Chunk, embed and index a table of ``path`` and ``clean_markdown_text``."""
-    chunks = chunking.chunk(as_frame(spark, documents).select("path", chunking.TEXT), splitter=recipe.splitter)
+    return _index_texts(as_frame(spark, documents), tables, index_folder, recipe, n_set_aside=0)
+
+
+def _index_texts(
+    documents: DataFrame, tables: BuildTables, index_folder: str, recipe: Recipe, n_set_aside: int
+) -> IndexReport:
+    spark = documents.sparkSession
+    chunks = chunking.chunk(documents.select("path", chunking.TEXT), splitter=recipe.splitter)
     n_chunks = overwrite_table(chunks.withColumn("id", F.monotonically_increasing_id()), tables.chunked)
     width = embed_table(spark, tables.chunked, tables.embedded, recipe.embedder, recipe.batch_size).width or WIDTH
     index = VectorIndex.learn(spark.table(tables.embedded), recipe.vectors_per_list, width).save(index_folder)
-    return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), width, index.n_lists))
+    return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), width, index.n_lists, n_set_aside))
 
 
 def build_from_vectors(

@@ -76,7 +76,7 @@ def evolve_chunk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_table(chunks.drop("embedding"), table)
     measured = chunks.where(F.isnotnull("embedding")).withColumn("width", F.size("embedding"))
     overwrite_table(measured.drop("embedding"), table)
-    return spark.sql("SELECT * FROM IDENTIFIER(:table)", {"table": table})
+    return spark.sql(f"SELECT * FROM {table}")
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

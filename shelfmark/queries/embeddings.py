@@ -13,7 +13,7 @@ from shelfmark.operators.embedding import embed, summarize_vector_checks, with_u
 from shelfmark.plans.documents import save_numbered_chunks
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding, separation
 from shelfmark.plans.screening import screen_vectors
-from shelfmark.session import checkpoint, scratch_database, scratch_folder
+from shelfmark.session import checkpoint, scratch_database, scratch_folder, spread
 from shelfmark.sources.tables import load, load_spread
 
 
@@ -54,10 +54,13 @@ def embed_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All document chunks embedded by the configured ``embedding`` model, or else by the built-in one."""
     database, hosted = scratch_database(spark), HostedEmbedder.configured(spark, "embedding")
     embedder = hosted or HashingEmbedder()
-    chunks, table = f"{database}.docs_chunked", f"{database}.docs_with_embeddings"
-    save_numbered_chunks(spark, load(spark, data_dir, "clean_docs"), chunks)
-    # Only paid work is worth saving in slices.
-    (resume_embedding if hosted else embed_table)(spark, chunks, table, embedder)
+    chunk_table, table = f"{database}.docs_chunked", f"{database}.docs_with_embeddings"
+    n_chunks = save_numbered_chunks(spark, load(spark, data_dir, "clean_docs"), chunk_table)
+    if hosted:
+        # Only paid work is worth saving in slices.
+        resume_embedding(spark, chunk_table, table, embedder)
+    else:
+        embed_table(spark, spread(spark.table(chunk_table), n_chunks, "id"), table, embedder)
     embedded = spark.table(table).select("id", "path", "chunk_no", "chunk", "embedding")
     return embedded.withColumn("embedded_by", F.lit(embedder.name))
 

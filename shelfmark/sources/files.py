@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.sources.filesystem import Location, open_in_task
+from shelfmark.sources.filesystem import Location, input_files, open_in_task
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 1000
 
 
 def read_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
@@ -23,7 +24,7 @@ def read_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*")
     return _relative_to(scan.unionByName(_empty_files(scan)), Location(spark, source))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder and its subfolders; Spark's streaming source passes over empty files."""
     scan = (
         spark.readStream.format("binaryFile")
@@ -57,7 +58,7 @@ def _empty_files(scan: DataFrame) -> DataFrame:
         files = (open_in_task(uri) for uri in uris.to_pylist())
         return pa.array([system.get_file_info(path).mtime for system, path in files], pa.timestamp("us", "UTC"))
 
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
     unseen = listed.withColumn("path", _hadoop_spelling("uri")).join(scan.select("path"), "path", "left_anti")
     return unseen.select(
         "path",

@@ -6,7 +6,7 @@ import re
 import uuid
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file sources spell it."""
         return self._system.makeQualified(self._path).toString()
@@ -57,6 +60,12 @@ class Location:
             raise FileExistsError(f"Another job has written {self.qualified()} in the meantime.")
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs that Spark has listed for a scan. ``inputFiles`` would fetch them from the JVM one call at a time."""
+    joined = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Resolve one of ``DataFrame.inputFiles()`` inside a task, where no JVM is at hand."""
+    """Resolve one of the ``input_files`` inside a task, where no JVM is at hand."""
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

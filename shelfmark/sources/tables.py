@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,13 +10,15 @@ from shelfmark.schemas import TABLES
 from shelfmark.session import tune
 from shelfmark.sources.filesystem import Location
 
-# The smallest piece into which Spark cuts a file by default.
-SPLIT_BYTES = 4 << 20
+
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds a table of ``data_dir``."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema, in a session tuned for such wide rows."""
-    return tune(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of ``data_dir`` with its declared schema, in a session tuned for such wide rows."""
+    return tune(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,13 +26,11 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A table with enough files or row groups of its own is not shuffled.
     """
-    rows, cores, n_splits = load(spark, data_dir, name), spark.sparkContext.defaultParallelism, 0
-    for uri in rows.inputFiles():
-        file = Location(spark, unquote(uri))
-        n_splits += min(file.n_row_groups(), ceil(file.size() / SPLIT_BYTES))
-        if 2 * n_splits > cores:
-            return rows
-    return rows.repartition(cores, rows.columns[0])
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_splits = rows.select().rdd.getNumPartitions()
+    if (stored := Location(spark, table_path(data_dir, name))).is_file():
+        n_splits = min(n_splits, stored.n_row_groups())
+    return rows if 2 * n_splits > cores else rows.repartition(cores, rows.columns[0])
 
 
 def as_frame(spark: SparkSession, table: DataFrame | str, schema: str | None = None) -> DataFrame:
