@@ -84,6 +84,8 @@ class Queries:
             ids, units = candidates.ids[among], candidates.units[among]
             if len(rows) >= MANY_QUERIES:
                 ids, units = _without_spare_copies(ids, units, self.k[rows].max())
+            # A product is shortlisted to its largest k, so queries with a like k go together.
+            rows = rows[np.argsort(self.k[rows], kind="stable")]
             step = max(1, SCORES_PER_PRODUCT // max(1, len(ids)))
             found += [self._shortlist(rows[start : start + step], ids, units) for start in range(0, len(rows), step)]
         return self._best_of(Matches(*map(np.concatenate, zip(*found))))

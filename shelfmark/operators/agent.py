@@ -33,7 +33,10 @@ MAX_STEPS = 10
 
 @dataclass(frozen=True)
 class Agent:
-    """Every item added to a history, by the ``model`` or by one of the ``tools``, takes one step."""
+    """Every item added to a history, by the ``model`` or by one of the ``tools``, takes one step.
+
+    While it runs, each row carries its progress in the struct column ``_run``, of the type ``RUN``.
+    """
 
     tools: Sequence[Tool]
     model: AgentModel
@@ -49,7 +52,7 @@ class Agent:
         state = self._ask_model(requests.withColumn("_run", start).drop("input"))
         is_open = self._action(run) != history.STOP
         stopped, calls_left = [], ceil(self.max_steps / 2)
-        while True:
+        for _ in range(self.max_steps + 1):
             state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
             stopped.append(state.where(~is_open))
             log.info("%d histories are still open", seen["n_open"])
@@ -58,6 +61,8 @@ class Agent:
             n_calls = self._calls_per_pass(state, seen["n_open"], calls_left)
             state = self._advance(state.where(is_open), seen["n_open"], n_calls)
             calls_left -= n_calls
+        else:
+            raise RuntimeError("Some calls never got an output. A tool must keep all the rows that it is given.")
 
         cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
         closed = F.when(self._is_out_of_steps(run), cut_off).otherwise(run)

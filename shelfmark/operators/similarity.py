@@ -38,6 +38,7 @@ QUERY_DEFAULTS = {
     "folder": "cast(NULL AS string)",
 }
 
+# Sizes in a broadcast.
 HIT_BYTES = 96
 LIST_ID_BYTES = 8
 
@@ -178,6 +179,7 @@ def _rank(queries: DataFrame, demand: _Demand, candidates: DataFrame, lists: Lis
 def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists: ListAccess) -> _Ranking:
     """Search each distinct query once, or a popular question would meet a popular chunk in all pairs of copies."""
     content = ["embedding", *QUERY_DEFAULTS, F.isnull("lists")]
+    # Two hashes make 128 bits, which even trillions of different queries won't share.
     digest = F.concat_ws(":", F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
     distinct = queries.withColumn("query_id", digest).dropDuplicates(["query_id"])
     hits, searched = _rank(*_measure(distinct), candidates, lists)

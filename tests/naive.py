@@ -215,10 +215,8 @@ def parse_call(call):
     if not isinstance(given, dict):
         return "bad_json", None, None, None
     query, k, threshold = given.pop("query", None), given.pop("k", 3), given.pop("threshold", 0.65)
-    if given or type(query) is not str or type(k) is not int or not 1 <= k < 2**31 or type(threshold) not in (
-        int,
-        float,
-    ):
+    well_typed = type(query) is str and type(k) is int and type(threshold) in (int, float)
+    if given or not well_typed or not 1 <= k < 2**31:
         return "bad_arguments", None, None, None
     return "ok", query, k, float(threshold)
 

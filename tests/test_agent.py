@@ -15,6 +15,7 @@ from shelfmark.operators.scoring import ALL_SCORERS
 from shelfmark.operators.tools import (
     SEARCH_PARAMETERS,
     Parameter,
+    Tool,
     parse_arguments,
     python_tool,
     search_tool,
@@ -172,6 +173,12 @@ def test_a_python_tool_that_raises_fails_no_other_call(spark, database):
     assert failure.startswith("Error: ") and "by zero" in failure
 
 
+def test_a_tool_that_loses_its_calls_is_reported(spark):
+    careless = Tool("careless", "Forgets.", {}, lambda calls: calls.limit(0).withColumn("output", F.lit("")))
+    with pytest.raises(RuntimeError, match="never got an output"):
+        Agent([careless], keyword_model(), max_steps=1).run(payloads(spark, [[call("{}", "careless")]]))
+
+
 def test_evaluation_saves_scores_and_their_means(spark, search, database):
     cases = [("lens", "Lens!"), ("pump seal", "pump valve"), ("lens", None)]
     rows = [

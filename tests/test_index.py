@@ -25,9 +25,8 @@ def chunks(spark):
 
 @pytest.fixture
 def saved(spark, chunks, tmp_path):
-    return VectorIndex.around(frame(spark, "list_centres", centre_rows()), chunks, WIDTH).save(
-        str(tmp_path / "new/index")
-    )
+    centres = frame(spark, "list_centres", centre_rows())
+    return VectorIndex.around(centres, chunks, WIDTH).save(str(tmp_path / "new/index"))
 
 
 def list_of(vector):
@@ -45,12 +44,10 @@ def test_learned_lists_are_complete_and_tight(spark, either_plan, vectors_per_li
     assert list_ids == tuple(range(len(CORPUS.chunks) // vectors_per_list))
     np.testing.assert_allclose(np.linalg.norm(centres, axis=1), 1, atol=1e-6)
     assert list(sizes) == list(np.bincount(groups, minlength=len(sizes)))
-    assert len(
-        {member_of[row["id"]] for row in CORPUS.chunks if row["embedding"] == CORPUS.chunks[0]["embedding"]}
-    ) == 1
-    untrained = (
-        CORPUS.units @ CORPUS.units[np.argsort(CORPUS.ids)][vectors_per_list - 1 :: vectors_per_list].T
-    ).argmax(axis=1)
+    copies = [row["id"] for row in CORPUS.chunks if row["embedding"] == CORPUS.chunks[0]["embedding"]]
+    assert len({member_of[copy] for copy in copies}) == 1
+    every_nth = CORPUS.units[np.argsort(CORPUS.ids)][vectors_per_list - 1 :: vectors_per_list]
+    untrained = (CORPUS.units @ every_nth.T).argmax(axis=1)
     assert naive.cohesion(CORPUS.units, groups) >= 0.95 * naive.cohesion(CORPUS.units, untrained)
 
 
@@ -69,9 +66,9 @@ def test_a_learned_index_fills_k_and_finds_nearly_all(spark, chunks, tmp_path, e
     hits = index_search(frame(spark, "questions", question_rows()), index, k=F.col("k"), n_probes=3)
     found = {(row["question_id"], row["rank"]): row["id"] for row in dicts(hits)}
     exact = {
-        (row["question_id"], rank): hit["id"] for row in ASKED for rank, hit in enumerate(
-            CORPUS.search(row["embedding"], row["k"]), 1
-        )
+        (row["question_id"], rank): hit["id"]
+        for row in ASKED
+        for rank, hit in enumerate(CORPUS.search(row["embedding"], row["k"]), 1)
     }
     assert found.keys() == exact.keys()
     assert np.mean([found[key] == exact[key] for key in exact if key[1] <= 4]) >= 0.95

@@ -75,9 +75,8 @@ def test_broken_json_is_set_aside(spark, database, tmp_path):
 def test_the_page_table_holds_only_pdfs(spark, landing, database):
     report = build_page_table(spark, landing, f"{database}.pages", f"{database}.quarantine")
     assert report == PageTableReport(n_pages=6, n_chunks=4, width=1024, n_set_aside=1)
-    assert sorted(
-        tuples(spark.table(f"{database}.pages").select("id"))
-    ) == [("chunk_id_1_0",)] * 2 + [("chunk_id_3_0",)] * 2
+    labels = sorted(tuples(spark.table(f"{database}.pages").select("id")))
+    assert labels == [("chunk_id_1_0",)] * 2 + [("chunk_id_3_0",)] * 2
 
 
 def test_page_answers_break_ties_by_path_and_give_the_model_a_plain_prompt(spark, landing):
@@ -145,9 +144,8 @@ def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
         return Recipe(embedder=lambda texts: [[allowed.index(text)] * 1024 for text in texts])
 
     ChunkStore(spark, str(tmp_path)).rebuild(starting_documents(spark))
-    store, changes = ChunkStore(spark, str(tmp_path), only("new", "higher id", "first", "same")), frame(
-        spark, "doc_changes", CHANGES
-    )
+    store = ChunkStore(spark, str(tmp_path), only("new", "higher id", "first", "same"))
+    changes = frame(spark, "doc_changes", CHANGES)
     assert sorted(tuples(refresh_chunks(store, changes))) == [
         ("dropped", "removed", 1, 0),
         ("edited", "updated", 2, 1),

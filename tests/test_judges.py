@@ -63,6 +63,5 @@ def test_folds_that_lack_a_verdict_are_undecided(spark, tmp_path):
     [([(0.9, True), (0.5, True), (0.5, False), (-0.2, False), (1.0, None)], 0.875), ([(0.9, True)], None), ([], None)],
 )
 def test_area_under_curve(spark, rows, area):
-    assert area_under_curve(
-        spark.createDataFrame(rows, "value double, yes boolean"), F.col("value"), F.col("yes")
-    ) == area
+    scored = spark.createDataFrame(rows, "value double, yes boolean")
+    assert area_under_curve(scored, F.col("value"), F.col("yes")) == area

@@ -82,9 +82,8 @@ def test_vectors_join_a_learned_index_once(spark, folders, deliver):
     def chunk(key, vector):
         return {"id": key, "path": "p", "chunk": "text", "embedding": vector}
 
-    built = frame(
-        spark, "embedded_chunks", [chunk(1, [1.0, 0.0]), chunk(2, [0.0, 1.0])]
-    ).selectExpr("*", "0 AS chunk_no")
+    axes = [chunk(1, [1.0, 0.0]), chunk(2, [0.0, 1.0])]
+    built = frame(spark, "embedded_chunks", axes).selectExpr("*", "0 AS chunk_no")
     lists = dict(tuples(VectorIndex.learn(built, 1, width=2).save(folders["index"]).entries.select("id", "list_id")))
     deliver(
         "embedded_chunks",

@@ -12,9 +12,8 @@ from tests.support import tuples
 
 def rows(spark, *pairs):
     """Rows of key and value, where a null value removes the key."""
-    return spark.createDataFrame(list(pairs), "key string, value int").coalesce(1).withColumn(
-        REMOVED, F.isnull("value")
-    )
+    given = spark.createDataFrame(list(pairs), "key string, value int").coalesce(1)
+    return given.withColumn(REMOVED, F.isnull("value"))
 
 
 @pytest.fixture
@@ -38,10 +37,9 @@ def test_a_changed_type_is_refused_and_the_table_stays(spark, database):
 
 
 def test_a_first_write_that_stops_half_way_can_be_run_again(spark, database):
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id")
     with pytest.raises(Exception, match="stop"):
-        overwrite_table(
-            spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id"), f"{database}.t"
-        )
+        overwrite_table(failing, f"{database}.t")
     assert spark.table(f"{database}.t").count() == 0
     assert overwrite_table(spark.range(8), f"{database}.t") == spark.table(f"{database}.t").count() == 8
 
