@@ -1,9 +1,9 @@
 """Delete runs of lines that have occurred before, found by winnowing (Schleimer et al., 2003).
 
-A window is a shortest stretch of lines that is long enough to count, and its smallest line hash is its
-fingerprint. Equal windows choose the same line, so every repeated run is certain to share a fingerprint
-with its earlier copy. Positions are joined on fingerprints, and each match is extended both ways over
-the line hashes that the two positions carry.
+A window is the shortest stretch from or up to a line that is long enough to count, and its smallest line
+hash is its fingerprint. Equal windows choose the same line, so every repeated run is certain to share
+fingerprints with its earlier copy. Positions are joined on fingerprints, and each match is extended both
+ways over the line hashes that the two positions carry.
 """
 
 from __future__ import annotations
@@ -108,19 +108,26 @@ def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple
     n_words = [len(line.split(None, min_words)) for line in lines]
     halves = array("q", b"".join(map(xxhash.xxh3_128_digest, lines)))
     keys, hashes = halves[::2], halves[1::2]
-    windows = defaultdict(list)
-    for start in range(len(lines)):
-        end, words = start, 0
-        while end < len(lines) and end - start < min_lines and words < min_words:
-            end, words = end + 1, words + n_words[end]
-        if end - start == min_lines or words >= min_words:
-            chosen = min(range(start, end), key=keys.__getitem__)
-            windows[chosen].append(xxhash.xxh3_64_intdigest(hashes[start:end]) >> 1)
+    n_lines, windows = len(lines), defaultdict(list)
+    backwards = {(n_lines - end, n_lines - start) for start, end in _windows(n_words[::-1], min_lines, min_words)}
+    for start, end in backwards.union(_windows(n_words, min_lines, min_words)):
+        chosen = min(range(start, end), key=keys.__getitem__)
+        windows[chosen].append(xxhash.xxh3_64_intdigest(hashes[start:end]) >> 1)
     for line, choosers in windows.items():
         behind, ahead = hashes[max(0, line - min_lines) : line][::-1], hashes[line : line + min_lines + 1]
         yield keys[line], line, behind.tolist(), ahead.tolist(), choosers
 
 
+def _windows(n_words: list[int], min_lines: int, min_words: int) -> Iterator[tuple[int, int]]:
+    """From each line on, the shortest stretch that counts."""
+    for start in range(len(n_words)):
+        end, words = start, 0
+        while end < len(n_words) and end - start < min_lines and words < min_words:
+            end, words = end + 1, words + n_words[end]
+        if end - start == min_lines or words >= min_words:
+            yield start, end
+
+
 def _common_prefix(left: str, right: str) -> Column:
     same = F.zip_with(left, right, lambda one, other: F.coalesce(one == other, F.lit(False)))
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
