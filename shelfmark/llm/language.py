@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Mapping
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,10 @@ MAX_LANGUAGES = 256
 # A long text would soon draw on itself instead of the dictionary, so all of it is encoded in short frames.
 FRAME_BYTES = 2048
 
+# Zstandard stores a frame as it is unless compressing saves several bytes, which would hide the few matches of
+# a very short text. This run always saves that much.
+PRIMER = bytes(32)
+
 # Bytes that say nothing about the language.
 IGNORED = (string.punctuation + string.digits).encode()
 
@@ -27,32 +32,33 @@ VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected"
 
 
 def learn_dictionaries(docs: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 1000) -> dict[str, bytes]:
-    """A raw-content dictionary for each value of ``lang``, from a bounded sample of its documents.
+    """A raw-content dictionary for each value of ``lang``, the commonest first, from a bounded sample.
 
     The sample holds ``docs_per_language`` rows, drawn by hash, and ``excerpt_chars`` from the middle of
     each, where headers and footers are least likely. Each task passes on only its own best draws, so a
     dominant language is no hot key. Rows without a language or without a letter teach nothing, and equal
     excerpts count once. More than ``MAX_LANGUAGES`` languages are refused.
     """
-    text = text_or_empty()
+    text, lang = text_or_empty(), F.col("lang").cast("string").alias("lang")
+    labelled = docs.where(lang.isNotNull())
+    languages = labelled.groupBy(lang).count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
+
     middle = F.greatest(F.lit(1), ((F.length(text) - excerpt_chars) / 2).cast("int"))
-    excerpts = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string").alias("lang"),
-        F.xxhash64(doc_id(), text).alias("draw"),
-        F.substring(text, middle, excerpt_chars).alias("excerpt"),
+    excerpts = labelled.where(text.rlike(r"\p{L}")).select(
+        lang, F.xxhash64(doc_id(), text).alias("draw"), F.substring(text, middle, excerpt_chars).alias("excerpt")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     sample = excerpts.withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
-    by_language = sample.groupBy("lang").agg(F.array_sort(F.collect_set("excerpt"))).take(MAX_LANGUAGES + 1)
-    if len(by_language) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-    return {lang: b" ".join(_normalise(pa.array(texts, pa.string()))) for lang, texts in sorted(by_language)}
+    drawn = dict(sample.groupBy("lang").agg(F.array_sort(F.collect_set("excerpt"))).collect())
+    return {name: b" ".join(_normalise(pa.array(drawn[name]))) for name, _ in languages if name in drawn}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Return ``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for each row, from its whole text alone.
 
-    ``lang_pred`` is the language whose dictionary gives the fewest bytes; ties go to the first by name.
+    ``lang_pred`` is the language whose dictionary gives the fewest bytes; ties go to the first in ``dictionaries``.
     ``score`` is the margin, from 0 to 1: the share of the runner-up's bytes that the winner saves. With
     a single language the runner-up is no dictionary at all. A margin below ``min_margin`` is ``rejected``.
 
@@ -85,7 +91,8 @@ def _verdict(spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin:
                 if not (has_letter and encoders):
                     verdicts.append((UNDETERMINED, 0.0, True))
                     continue
-                (best, lang), *others = sorted((_encoded_size(text, one), lang) for lang, one in encoders.items())
+                sizes = [(_encoded_size(text, encoder), lang) for lang, encoder in encoders.items()]
+                (best, lang), *others = sorted(sizes, key=itemgetter(0))
                 margin = max(0.0, 1 - best / (others[0][0] if others else _encoded_size(text, plain)))
                 verdicts.append((lang, margin, margin < min_margin))
             yield pa.array(verdicts, VERDICT)
@@ -115,4 +122,5 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _encoded_size(text: bytes, encoder: zstandard.ZstdCompressor) -> int:
-    return sum(len(encoder.compress(text[at : at + FRAME_BYTES])) for at in range(0, len(text), FRAME_BYTES))
+    frames = (b" %b %b" % (text[at : at + FRAME_BYTES], PRIMER) for at in range(0, len(text), FRAME_BYTES))
+    return sum(map(len, map(encoder.compress, frames)))

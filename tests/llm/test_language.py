@@ -45,7 +45,7 @@ def test_odd_rows(spark):
     assert [row["score"] for row in found[:3]] == [0, 0, 0]
 
 
-def test_narrow_margins_are_rejected_and_ties_go_to_the_first_name(spark):
+def test_narrow_margins_are_rejected_and_ties_go_to_the_first_language(spark):
     found = tuples(identify_languages(documents(spark, ["漢字かな交じり文"]), DICTIONARIES))
     assert found == [(0, "north", 0.0, True)]
 
