@@ -1,38 +1,46 @@
 """Learning index lists whose number grows with the corpus.
 
 With one list per few dozen vectors, plain k-means would cost the square of the corpus, and Spark
-ML's would have to hold all centres in one place. So the distinct vectors are first sorted into
-cells of similar ones that fit a task, and each cell learns its share of the lists from all of its
-vectors. The cells' own centres are learned in the same way from a much smaller draw, and stay on
-as the tree that leads a query to its lists. A vector with millions of copies is one weighted point.
+ML's would have to hold all centres in one place. So the distinct vectors are split top-down into cells
+of similar ones, and a cell too large for a task is split again in the same way. Each final cell then
+learns its share of the lists. The cells stay on as the tree that leads a query to its lists.
+
+Every split learns from all points of its cell: tasks reduce their parts of it to a few partial sums,
+and those are merged by clustering them in turn. A vector with millions of copies is one weighted point.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.kmeans import spherical_kmeans
-from shelfmark.functions.matrices import to_units, to_vectors
-from shelfmark.functions.vectors import WIDTH
-from shelfmark.operators.numbering import with_running_totals
+from shelfmark.functions.matrices import row_norms, sum_by_group, to_units, to_vectors
+from shelfmark.functions.vectors import TINY_NORM, WIDTH
 from shelfmark.operators.routing import NODE_SCHEMA, ROOT, CentreTree, Level
-from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint_measured, spread
+from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint, checkpoint_measured, spread
 
 # Cells come out uneven, so they are planned this many times smaller than what a task may hold.
 CELL_HEADROOM = 4
 
-# The number of points drawn to place one cell's centre.
-DRAWS_PER_CELL = 64
+# The most cells that one is split into.
+MAX_FANOUT = 64
+
+# A cell is summed up in at least this many parts, and this many summaries are merged at a time.
+PARTS_PER_MERGE = 8
+
+# A summary holds this many partial sums for each cell that is to come of it.
+SUMS_PER_CELL = 16
 
-# Sorting points into cells needn't find the very nearest one, so it descends on a narrow beam.
-CELL_BEAM = 2
+# A cell has ``size`` points, and owns ``n_lists`` list ids from ``first_list`` on. It is to be split into
+# ``fanout`` cells, or is final if that is null.
+CELL_COLUMNS = ("cell", "size", "first_list", "n_lists")
+POINT_COLUMNS = ("point", "embedding", "weight")
+SUMS = "cell bigint, first_list bigint, fanout bigint, part bigint, point bigint, embedding array<float>, weight double"
 
 
 @dataclass(frozen=True)
@@ -67,14 +75,32 @@ def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -
     n_points, n_vectors = seen["n_points"], seen["n_vectors"] or 0
     n_lists = max(1, n_vectors // vectors_per_list) if n_vectors else 0
 
-    tree, members = _cluster(points, n_points, min(n_lists, n_points))
-    complete = CentreTree([*tree.levels[:-1], _with_empty_lists(tree.lists, n_lists, width)])
-    return Lists(complete, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
-
-
-class _Clustering(NamedTuple):
-    tree: CentreTree
-    members: DataFrame
+    spark = vectors.sparkSession
+    capacity = max(Limits.of(spark).task_vectors, 2 * CELL_HEADROOM * vectors_per_list)
+    root = spark.sql(f"VALUES ({ROOT}L, {n_points}L, 0L, {min(n_lists, n_points)}L)").toDF(*CELL_COLUMNS)
+    cells, n_cells, largest = root.withColumn("fanout", _fanout(capacity)), 1, n_points
+    points, levels = points.withColumn("cell", F.lit(ROOT).cast("bigint")), []
+    while largest is not None:
+        planned = points.join(broadcast_within_limit(cells, n_cells * NARROW_ROW_BYTES), "cell")
+        nodes = _child_centres(planned.where(F.isnotnull("fanout")), n_points, largest, capacity)
+        if levels:
+            final = cells.where(F.isnull("fanout")).join(levels[-1].nodes, F.col("cell") == F.col("list_id"))
+            nodes = nodes.union(final.select("first_list", "cell", "centre", "n_vectors"))
+        nodes, seen = checkpoint_measured(nodes, n_cells=F.count("*"))
+        n_cells = seen["n_cells"]
+
+        placed = Level(nodes, n_cells).attach_nearest(points, "point", 1, F.array("cell"))
+        points = checkpoint(placed.selectExpr(*POINT_COLUMNS, "cell AS parent", "nearest[0].id AS cell"))
+        children = _child_cells(points, cells, capacity)
+        children, seen = checkpoint_measured(children, largest=F.max(F.when(F.isnotnull("fanout"), F.col("size"))))
+        cells, largest = children.drop("n_vectors"), seen["largest"]
+        occupied = nodes.drop("n_vectors").join(children.selectExpr("cell AS list_id", "n_vectors"), "list_id")
+        levels.append(Level(occupied, n_cells))
+
+    planned = points.join(broadcast_within_limit(cells, n_cells * NARROW_ROW_BYTES), "cell")
+    learned, members = _learn_in_cells(planned, n_points, capacity)
+    tree = CentreTree([*levels, _with_empty_lists(learned, n_lists, width)])
+    return Lists(tree, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
 
 
 def _point() -> Column:
@@ -82,48 +108,79 @@ def _point() -> Column:
     return F.xxhash64("embedding")
 
 
-def _cluster(points: DataFrame, n_points: int, n_lists: int) -> _Clustering:
-    """Cluster about ``n_points`` rows of ``point, embedding, weight`` into lists with ids below ``n_lists``."""
-    capacity = Limits.of(points.sparkSession).task_vectors
-    if n_points <= capacity:
-        whole = {"cell": ROOT, "part": 0, "n_parts": 1, "first_list": 0, "n_lists": n_lists}
-        return _learn_in_cells(points.withColumns({name: F.lit(value) for name, value in whole.items()}), CentreTree())
+def _fanout(capacity: int) -> Column:
+    most = min(MAX_FANOUT, capacity // PARTS_PER_MERGE)
+    wanted = F.least(F.ceil(F.col("size") * CELL_HEADROOM / capacity), F.lit(most))
+    return F.least(F.greatest(wanted, F.lit(2)), "n_lists")
 
-    n_cells = ceil(n_points * CELL_HEADROOM / capacity)
-    if n_lists < 2 * n_cells:
-        return _merge(_cluster(points, n_points, 2 * n_cells), n_lists)
 
-    # The draw only positions the borders between cells; every point is then placed and trained on.
-    n_drawn = min(n_cells * DRAWS_PER_CELL, n_points // 3)
-    drawn = points.where(F.pmod(F.xxhash64("point", F.lit(n_points)), F.lit(n_points)) < n_drawn)
-    cells = _cluster(drawn.withColumn("weight", F.lit(1)), n_drawn, n_cells).tree
-    assigned = cells.assign(points, "point", CELL_BEAM).selectExpr("point", "embedding", "weight", "list_id AS cell")
-    placed, seen = checkpoint_measured(assigned, n_points=F.count("*"))
+def _child_centres(points: DataFrame, n_points: int, largest: int, capacity: int) -> DataFrame:
+    """``fanout`` nodes below each cell, numbered from its ``first_list`` so that no two cells' children clash."""
 
-    shares = _share_out(placed.groupBy("cell").agg(F.count("*").alias("size")), seen["n_points"], n_cells, n_lists)
-    # Points too alike to be told apart may overfill their cell, which is then dealt out by hash.
-    shares = shares.withColumn("n_parts", F.least(F.ceil(F.col("size") / capacity), "n_lists"))
-    parts = placed.join(broadcast_within_limit(shares, n_cells * NARROW_ROW_BYTES), "cell")
-    parts = parts.withColumn("part", F.pmod("point", "n_parts"))
-    return _learn_in_cells(spread(parts, n_points, "cell", "part"), cells)
+    def sum_up(part: pa.Table) -> pa.Table:
+        n_sums = min(SUMS_PER_CELL * part["fanout"][0].as_py(), max(2, capacity // PARTS_PER_MERGE))
+        centres, weights = _partial_sums(part, n_sums)
+        labels = part.select(["cell", "first_list", "fanout", "part", "point"]).sort_by("point").slice(0, len(centres))
+        return labels.append_column("embedding", to_vectors(centres)).append_column("weight", pa.array(weights))
 
+    def merge(sums: pa.Table) -> pa.Table:
+        centres, _ = _partial_sums(sums, sums["fanout"][0].as_py())
+        return pa.table(
+            {
+                "list_id": sums["first_list"][0].as_py() + np.arange(len(centres)),
+                "parent_id": sums["cell"][: len(centres)],
+                "centre": to_vectors(centres),
+                "n_vectors": pa.nulls(len(centres), pa.int64()),
+            }
+        )
+
+    n_parts = F.greatest(F.ceil(F.col("size") / capacity), F.lit(PARTS_PER_MERGE))
+    sums = spread(points.withColumn("part", F.pmod("point", n_parts)), n_points, "cell", "part")
+    reach = capacity
+    while reach < max(largest, capacity * PARTS_PER_MERGE):
+        sums = sums.groupBy("cell", "part").applyInArrow(sum_up, SUMS)
+        sums, reach = sums.withColumn("part", F.expr(f"part div {PARTS_PER_MERGE}")), reach * PARTS_PER_MERGE
+    return sums.groupBy("cell").applyInArrow(merge, NODE_SCHEMA)
+
+
+def _partial_sums(points: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster weighted points, and return each cluster's sum as a direction and a length."""
+    points = points.sort_by("point")
+    units, weights, k = to_units(points["embedding"]), points["weight"].to_numpy(), min(k, len(points))
+    centres, groups = spherical_kmeans(units, weights, k)
+    return centres, np.maximum(row_norms(sum_by_group(units * weights[:, None], groups, k)), TINY_NORM)
+
+
+def _child_cells(points: DataFrame, parents: DataFrame, capacity: int) -> DataFrame:
+    """The cells that got points. Each owns one of its parent's lists, and of the others a share by size."""
+    sizes = points.groupBy("parent", "cell").agg(F.count("*").alias("size"), F.sum("weight").alias("n_vectors"))
+    family = Window.partitionBy("parent")
+    spare, in_order = F.col("size") - 1, family.orderBy("cell")
+    children = sizes.join(parents.selectExpr("cell AS parent", "first_list", "n_lists"), "parent").withColumns(
+        {
+            "n_children": F.count("*").over(family),
+            "n_spare": F.sum(spare).over(family),
+            "place": F.row_number().over(in_order) - 1,
+            "through": F.sum(spare).over(in_order),
+        }
+    )
 
-def _share_out(cells: DataFrame, n_points: int, n_cells: int, n_lists: int) -> DataFrame:
-    """Give each ``cell`` a run of ``n_lists`` ids from ``first_list``: one, and of the rest a share by ``size``."""
+    def share_of(n_spare: str) -> Column:
+        return F.expr(f"cast({n_spare} AS decimal(19)) * (n_lists - n_children) div greatest(n_spare, 1)")
 
-    def share_of(points: str) -> Column:
-        return F.expr(f"cast({points} AS decimal(19)) * {n_lists - n_cells} div {n_points}")
+    before = share_of("through - size + 1")
+    owned = {"first_list": F.col("first_list") + F.col("place") + before, "n_lists": 1 + share_of("through") - before}
+    # An only child holds points that clustering can't tell apart, so splitting it again would lead nowhere.
+    overfull = (F.col("size") > capacity) & (F.col("n_children") > 1) & (F.col("n_lists") > 1)
+    fanout = F.when(overfull, _fanout(capacity)).alias("fanout")
+    return children.withColumns(owned).select(*CELL_COLUMNS, "n_vectors", fanout)
 
-    return with_running_totals(cells.orderBy("cell"), "place", before=F.col("size")).select(
-        "cell",
-        "size",
-        (F.col("cell") + share_of("before")).alias("first_list"),
-        (1 + share_of("before + size") - share_of("before")).alias("n_lists"),
-    )
 
+def _learn_in_cells(points: DataFrame, n_points: int, capacity: int) -> tuple[Level, DataFrame]:
+    """Run k-means in each cell; return the lists, and the ``list_id`` of each ``point``.
 
-def _learn_in_cells(points: DataFrame, cells: CentreTree) -> _Clustering:
-    """Run k-means on each part of each cell, and hang the resulting lists below the cells."""
+    Only points that are all alike can still overfill a cell. Any division of those is as good as another.
+    """
 
     def learn(part: pa.Table) -> pa.Table:
         part = part.sort_by("point")
@@ -145,19 +202,11 @@ def _learn_in_cells(points: DataFrame, cells: CentreTree) -> _Clustering:
             }
         )
 
-    learned = points.groupBy("cell", "part").applyInArrow(learn, f"{NODE_SCHEMA}, points array<bigint>")
+    parts = points.withColumn("n_parts", F.least(F.ceil(F.col("size") / capacity), "n_lists"))
+    parts = spread(parts.withColumn("part", F.pmod("point", "n_parts")), n_points, "cell", "part")
+    learned = parts.groupBy("cell", "part").applyInArrow(learn, f"{NODE_SCHEMA}, points array<bigint>")
     lists, seen = checkpoint_measured(learned, n_lists=F.count("*"))
-    members = lists.select(F.explode("points").alias("point"), "list_id")
-    return _Clustering(cells.extended(Level(lists.drop("points"), seen["n_lists"])), members)
-
-
-def _merge(fine: _Clustering, n_lists: int) -> _Clustering:
-    """Make lists too large to be learned within a cell, by clustering the centres of smaller ones."""
-    occupied = fine.tree.lists.nodes.where(F.col("n_vectors") > 0)
-    points = occupied.selectExpr("list_id AS point", "centre AS embedding", "n_vectors AS weight")
-    coarse = _cluster(points, fine.tree.lists.size, n_lists)
-    members = fine.members.toDF("point", "fine_id").join(coarse.members.toDF("fine_id", "list_id"), "fine_id")
-    return _Clustering(coarse.tree, members.drop("fine_id"))
+    return Level(lists.drop("points"), seen["n_lists"]), lists.select(F.explode("points").alias("point"), "list_id")
 
 
 def _with_empty_lists(learned: Level, n_lists: int, width: int) -> Level:

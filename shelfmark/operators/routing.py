@@ -1,7 +1,7 @@
 """Leading vectors to their nearest list centres, however many centres there are.
 
-A few thousand centres are simply compared with every vector. More are arranged in a tree whose
-upper levels are coarser centres; a vector descends it and keeps its best few nodes at each level.
+The centres form a tree whose upper levels are coarser centres. A vector descends it and keeps its best
+``beam`` nodes on each level, at every size of index.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.ranking import Candidates, Queries
-from shelfmark.operators.similarity import ListAccess, nearest_ids, query_settings, ranked_list
+from shelfmark.operators.similarity import nearest_tagged, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
 
 NODE_SCHEMA = "list_id bigint, parent_id bigint, centre array<float>, n_vectors bigint"
@@ -24,16 +24,10 @@ NODE_SCHEMA = "list_id bigint, parent_id bigint, centre array<float>, n_vectors
 # The parent of the nodes on the top level.
 ROOT = -1
 
-# A level of up to this many nodes needs no levels above it.
-MAX_TOP_NODES = 4096
-
-# The fewest nodes that a vector keeps on each level above the lists.
+# The nodes that a vector keeps on each level above the lists, unless it asks for more lists than that.
 DEFAULT_BEAM = 8
 
-# It keeps more until they lead to about this many lists for each one that it asks for.
-LISTS_SEEN_PER_LIST = 12
-
-# The children of this many neighbouring parents share a tile where a level is too large to broadcast.
+# The children of parents whose ids lie this close share a tile where a level is too large to broadcast.
 PARENTS_PER_BLOCK = 16
 
 
@@ -45,8 +39,9 @@ class Level:
     size: int
 
     def attach_nearest(self, rows: DataFrame, key: str, k: Column | int, parents: Column | None = None) -> DataFrame:
-        """Add ``nearest``: the best ``k`` nodes as ``(id, score)``, among the children of ``parents`` if given.
+        """Add ``nearest``: the best ``k`` nodes as ``(id, score, tag)``, among the children of ``parents`` if given.
 
+        A node's tag is its number of vectors, or 1 if that isn't known.
         ``rows`` have the unique column ``key`` and a usable ``embedding``; none of them is dropped.
         Nodes known to be empty are passed over. A level within the broadcast limit is broadcast
         once and then serves any number of tables without a shuffle.
@@ -57,7 +52,7 @@ class Level:
             return self._attach_by_join(checkpoint(rows), key, settings)
         shared = self._shared_candidates
 
-        @F.arrow_udf("array<struct<id:bigint,score:double>>")
+        @F.arrow_udf("array<struct<id:bigint,score:double,tag:bigint>>")
         def nearest_nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             candidates = Candidates(shared.value)
             for batch in batches:
@@ -67,14 +62,16 @@ class Level:
 
     def _attach_by_join(self, rows: DataFrame, key: str, settings: list[Column]) -> DataFrame:
         queries = rows.select(F.col(key).alias("query_id"), "embedding", *settings)
-        hits = nearest_ids(queries, self._candidates(), ListAccess(PARENTS_PER_BLOCK))
-        found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score").alias("nearest"))
+        hits = nearest_tagged(queries, self._candidates(), PARENTS_PER_BLOCK)
+        found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score", "tag").alias("nearest"))
         return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce("nearest", F.array()))
 
     def _candidates(self) -> DataFrame:
         """To the search, a node is a candidate and its parent is the list that it lies in."""
         occupied = self.nodes.where(~F.col("n_vectors").eqNullSafe(0))
-        return occupied.selectExpr("list_id AS id", "parent_id AS list_id", "centre AS embedding")
+        return occupied.selectExpr(
+            "list_id AS id", "parent_id AS list_id", "centre AS embedding", "coalesce(n_vectors, 1) AS tag"
+        )
 
     @cached_property
     def _shared_candidates(self) -> Broadcast:
@@ -107,31 +104,38 @@ class CentreTree:
     def lists(self) -> Level:
         return self.levels[-1]
 
-    def extended(self, bottom: Level) -> CentreTree:
-        """This tree with another level below it. Nodes that lead to none of the new ones are cut off."""
-        levels = [bottom]
-        max_top_nodes = min(MAX_TOP_NODES, Limits.of(bottom.nodes.sparkSession).broadcast_vectors)
-        for upper in reversed(self.levels):
-            if levels[0].size <= max_top_nodes:
-                break
-            parents = levels[0].nodes.select(F.col("parent_id").alias("list_id")).distinct()
-            levels.insert(0, Level(upper.nodes.join(parents, "list_id", "left_semi"), upper.size))
-        return CentreTree(levels)
-
-    def route(self, rows: DataFrame, key: str, n_lists: Column | int, beam: Column | int = DEFAULT_BEAM) -> DataFrame:
-        """Add ``nearest``: each row's best ``n_lists`` lists as ``(id, score)``, best first.
-
-        Every node leads to a list, so at least ``beam`` lists are there to choose from.
+    def route(
+        self, rows: DataFrame, key: str, n_lists: int, beam: int | None = None, n_vectors: Column | None = None
+    ) -> DataFrame:
+        """Add ``nearest``: each row's best ``n_lists`` lists as ``(id, score, tag)``, best first.
+
+        They are chosen among the lists below the best ``beam`` nodes of each upper level. Every node leads to
+        a list, so the default, which is at least ``n_lists``, always leaves enough to choose from. With
+        ``n_vectors``, a row takes further nodes and lists until they hold that many vectors.
         """
         parents = None
-        for level in self.levels[:-1]:
-            in_proportion = F.ceil(F.lit(n_lists) * min(1, LISTS_SEEN_PER_LIST * level.size / self.lists.size))
-            rows = level.attach_nearest(rows, key, F.greatest(in_proportion, F.lit(beam)), parents)
+        for level in self.levels:
+            least = n_lists if level is self.lists else beam or max(DEFAULT_BEAM, n_lists)
+            if n_vectors is None:
+                rows = level.attach_nearest(rows, key, least, parents)
+            else:
+                most = F.greatest(F.least(n_vectors, F.lit(level.size)), F.lit(least))
+                needed = F.slice("nearest", 1, F.greatest(_n_holding(n_vectors), F.lit(least)))
+                rows = level.attach_nearest(rows, key, most, parents).withColumn("nearest", needed)
             parents = F.col("nearest.id")
-        return self.lists.attach_nearest(rows, key, n_lists, parents)
+        return rows
 
     def assign(self, rows: DataFrame, key: str, beam: int = DEFAULT_BEAM) -> DataFrame:
         """Add the ``list_id`` and ``score`` of each row's nearest centre; both are null if there is no centre."""
         best = F.get("nearest", 0)
         routed = self.route(rows, key, 1, beam)
         return routed.withColumns({"list_id": best["id"], "score": best["score"]}).drop("nearest")
+
+
+def _n_holding(n_vectors: Column) -> Column:
+    """How many of the ``nearest`` nodes it takes to hold that many vectors."""
+
+    def add(taken: Column, node: Column) -> Column:
+        return F.when(taken[1] < n_vectors, F.array(taken[0] + 1, taken[1] + node["tag"])).otherwise(taken)
+
+    return F.aggregate("nearest", F.expr("array(0L, 0L)"), add, lambda taken: taken[0].cast("int"))

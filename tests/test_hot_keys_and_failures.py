@@ -85,6 +85,19 @@ def test_cells_stay_bounded_when_a_third_of_the_vectors_are_nearly_equal(spark,
     assert lists.assign(rows).count() == lists.centres.agg(F.sum("n_vectors")).first()[0] == 3000
 
 
+def test_no_task_clusters_a_whole_corpus_however_small(spark, monkeypatch):
+    original = clustering.spherical_kmeans
+
+    def partial_kmeans(units, weights, k):
+        if len(units) > 700:
+            raise MemoryError("one task holds most of the corpus")
+        return original(units, weights, k)
+
+    monkeypatch.setattr(clustering, "spherical_kmeans", partial_kmeans)
+    rows = spark.range(1000).selectExpr("array(float(cos(id)), float(sin(id))) AS embedding")
+    assert clustering.learn_lists(rows, 10, width=2).centres.agg(F.sum("n_vectors")).first()[0] == 1000
+
+
 def test_a_build_whose_tasks_fail_half_way_counts_and_stores_each_chunk_once(spark, settings, database, tmp_path):
     calls = []
 
