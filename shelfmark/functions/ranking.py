@@ -23,20 +23,22 @@ Rows = pa.Table | pa.RecordBatch
 
 
 class Matches(NamedTuple):
-    """Parallel arrays: the query's position in its block, the candidate's id and their cosine."""
+    """Parallel arrays: the query's position in its block, the candidate's id, their cosine and its tag."""
 
     rows: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
+    tags: np.ndarray
 
 
-NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
 
 
 class Candidates:
     """Rows of ``id`` and ``embedding``, with ``list_id`` and ``path`` where queries restrict by them.
 
-    With a ``width``, rows whose vector hasn't that many finite entries are left out.
+    With a ``width``, rows whose vector hasn't that many finite entries are left out. A number in the
+    column ``tag`` stays with the candidate's matches.
     """
 
     def __init__(self, rows: Rows, width: int | None = None):
@@ -47,11 +49,12 @@ class Candidates:
             rows = rows.drop_columns("embedding").take(usable)
         self.rows = rows
         self.ids = rows["id"].to_numpy()
+        self.tags = rows["tag"].to_numpy()
         self.by_list = positions_by_value(rows["list_id"].to_numpy()) if "list_id" in rows.schema.names else {}
 
-    def under(self, folder: str | None) -> np.ndarray | slice:
+    def under(self, folder: str | None) -> np.ndarray:
         """The positions of the rows whose path starts with ``folder``, or all for ``None``."""
-        return slice(None) if folder is None else true_positions(pc.starts_with(self.rows["path"], folder))
+        return np.arange(len(self.ids)) if folder is None else true_positions(pc.starts_with(self.rows["path"], folder))
 
 
 class Queries:
@@ -81,27 +84,28 @@ class Queries:
         """
         found = [earlier]
         for rows, among in self._scopes(candidates):
-            ids, units = candidates.ids[among], candidates.units[among]
             if len(rows) >= MANY_QUERIES:
-                ids, units = _without_spare_copies(ids, units, self.k[rows].max())
+                among = _without_spare_copies(candidates, among, self.k[rows].max())
+            chosen = candidates.ids[among], candidates.units[among], candidates.tags[among]
             # A product is shortlisted to its largest k, so queries with a like k go together.
             rows = rows[np.argsort(self.k[rows], kind="stable")]
-            step = max(1, SCORES_PER_PRODUCT // max(1, len(ids)))
-            found += [self._shortlist(rows[start : start + step], ids, units) for start in range(0, len(rows), step)]
+            step = max(1, SCORES_PER_PRODUCT // max(1, len(among)))
+            found += [self._shortlist(rows[start : start + step], *chosen) for start in range(0, len(rows), step)]
         return self._best_of(Matches(*map(np.concatenate, zip(*found))))
 
     def match_lists(self, candidates: Candidates) -> pa.ListArray:
-        """One list of ``(id, score)`` per query, best first."""
-        rows, ids, scores = self.best_matches(candidates)
+        """One list of ``(id, score, tag)`` per query, best first."""
+        rows, *fields = self.best_matches(candidates)
         offsets = np.searchsorted(rows, np.arange(len(self.rows) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([ids, scores], ["id", "score"]))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["id", "score", "tag"]))
 
     def match_table(self, matches: Matches) -> pa.Table:
-        """The matches as rows of ``query_id, k, id, score``."""
-        rows, ids, scores = matches
-        return pa.table({"query_id": self.rows["query_id"].take(rows), "k": self.k[rows], "id": ids, "score": scores})
+        """The matches as rows of ``query_id, k, id, score, tag``."""
+        rows, *fields = matches
+        columns = [self.rows["query_id"].take(rows), self.k[rows], *fields]
+        return pa.table(columns, ["query_id", "k", "id", "score", "tag"])
 
-    def _scopes(self, candidates: Candidates) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
+    def _scopes(self, candidates: Candidates) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pair the queries that share a restriction with the candidates it allows."""
         if len(candidates.ids) == 0:
             return
@@ -110,7 +114,7 @@ class Queries:
         for list_id in self._by_list.keys() & candidates.by_list.keys():
             yield self._by_list[list_id], candidates.by_list[list_id]
 
-    def _shortlist(self, rows: np.ndarray, ids: np.ndarray, units: np.ndarray) -> Matches:
+    def _shortlist(self, rows: np.ndarray, ids: np.ndarray, units: np.ndarray, tags: np.ndarray) -> Matches:
         scores = self.units[rows] @ units.T
         levels = np.rint(scores * SCORE_SCALE)
         wanted = levels >= self._least_level[rows, None]
@@ -120,11 +124,11 @@ class Queries:
             levels -= np.argsort(np.argsort(ids)) / len(ids)
             wanted &= levels >= np.partition(levels, -depth, axis=1)[:, -depth, None]
         row, column = np.nonzero(wanted)
-        return Matches(rows[row], ids[column], scores[row, column])
+        return Matches(rows[row], ids[column], scores[row, column], tags[column])
 
     def _best_of(self, matches: Matches) -> Matches:
         """Sorting plain integers finds each query's cut-off quickly; only what makes the cut is sorted by id too."""
-        rows, ids, scores = matches
+        rows, ids, scores, _ = matches
         by_query_then_score = (rows.astype(np.int64) << 32) - np.rint(scores * SCORE_SCALE).astype(np.int64)
         counts = np.bincount(rows, minlength=len(self.k))
         last_places = np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1
@@ -132,15 +136,15 @@ class Queries:
         order = close[np.lexsort((ids[close], by_query_then_score[close]))]
         place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         kept = order[place < self.k[rows[order]]]
-        return Matches(rows[kept], ids[kept], scores[kept])
+        return Matches(*(column[kept] for column in matches))
 
 
-def _without_spare_copies(ids: np.ndarray, units: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _without_spare_copies(candidates: Candidates, among: np.ndarray, depth: int) -> np.ndarray:
     """Of equal vectors only the ``depth`` with the lowest ids can be among anyone's best ``depth``."""
     n_copies, kept = Counter(), []
-    for place in np.argsort(ids):
-        vector = units[place].tobytes()
+    for place in among[np.argsort(candidates.ids[among])]:
+        vector = candidates.units[place].tobytes()
         n_copies[vector] += 1
         if n_copies[vector] <= depth:
             kept.append(place)
-    return (ids, units) if len(kept) == len(ids) else (ids[kept], units[kept])
+    return np.array(kept, np.int64)

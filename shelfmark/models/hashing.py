@@ -48,7 +48,7 @@ class TokenSlots(dict):
 class HashingEmbedder:
     """Entry ``i`` of a text's vector counts its tokens with slot ``i``."""
 
-    name = "hashing"
+    name = "builtin"
 
     def __init__(self, width: int = WIDTH):
         self.width = width

@@ -6,6 +6,7 @@ two passes over all chunks, and each brings back only sums of that fixed size.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,15 @@ SKETCH_TRACE = 1e-3
 class LatentEmbedder:
     """Weighs a text's words by ``rarity``, folds them into a sketch and projects that onto ``topics``."""
 
-    name = "latent"
-
     def __init__(self, rarity: np.ndarray, topics: np.ndarray | None = None):
         self.rarity, self.topics = rarity, topics
         self._slots = TokenSlots(N_WORD_SLOTS)
 
+    @property
+    def name(self) -> str:
+        """Each fit spans a space of its own, so the name tells fits apart."""
+        return f"latent-{hashlib.sha256(self.topics.tobytes()).hexdigest()[:12]}"
+
     def __call__(self, texts: list[str]) -> np.ndarray:
         """Vectors of length 1, or zeros for a text without a known word."""
         return unit_rows(self.sketch(texts) @ self.topics)

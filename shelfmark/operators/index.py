@@ -7,8 +7,10 @@ entries also offer that vector as the plain array ``unit``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,41 +19,60 @@ from pyspark.sql import functions as F
 from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.packing import pack_usable, unit_array
-from shelfmark.operators.routing import DEFAULT_BEAM, CentreTree
-from shelfmark.operators.similarity import ListAccess, in_lists, nearest
+from shelfmark.operators.routing import CentreTree
+from shelfmark.operators.similarity import ListAccess, nearest
 from shelfmark.schemas import TABLES
-from shelfmark.session import Limits, checkpoint, checkpoint_measured
+from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint_measured
 from shelfmark.sources.tables import no_rows
 from shelfmark.sources.versioned import Batch, VersionedTable
 
 DEFAULT_PROBES = 32
 
-# A query for more hits than this is compared with every entry instead of being routed.
-MAX_ROUTED_K = 1024
+# A query probes further lists until they hold this many entries for each hit that it asks for.
+ENTRIES_PER_HIT = 16
 
 VECTORS_PER_FILE = 32_768
 MAX_SHELVES = 4096
 
+# The ranges of list ids by which a read skips row groups.
+MAX_RANGES = 64
+
+
+class WrongEmbedder(ValueError):
+    """Vectors of different embedders can't be compared, even if they are equally wide."""
+
 
 @dataclass(frozen=True)
 class Layout:
     """How entries are stored: neighbouring lists share a file, and files lie in a bounded number of folders.
 
     Such a folder is a ``shelf``. A search for a few questions opens only the shelves of their lists.
+    An update replaces all entries that have its value in the column ``key``.
     """
 
     width: int
     vectors_per_list: int
     lists_per_file: int
+    key: str = "id"
 
     def shelf(self) -> Column:
         """The shelf of an entry's ``list_id``."""
         return F.pmod(self._file_group(), F.lit(MAX_SHELVES)).cast("int")
 
-    def in_lists(self, list_ids: Sequence[int]) -> Column:
-        """A filter that prunes folders first, then row groups."""
-        shelves = {list_id // self.lists_per_file % MAX_SHELVES for list_id in list_ids}
-        return F.expr(f"shelf IN ({','.join(map(str, shelves or [-1]))})") & in_lists(list_ids)
+    def covering(self, lists: DataFrame) -> Column:
+        """A filter that holds for all these lists, and lets the reader skip other folders and row groups.
+
+        It names their shelves and a few ranges of ids, so its size is bounded however many lists there are.
+        """
+        spans = lists.groupBy(self.shelf()).agg(F.min("list_id"), F.max("list_id")).collect()
+        if not spans:
+            return F.lit(False)
+        shelves, lows, highs = (sorted(column) for column in zip(*spans))
+        gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start > end + 1]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+        edges = sorted([lows[0], *(edge for gap in widest for edge in gap), highs[-1]])
+        ranges = " OR ".join(f"list_id BETWEEN {low}L AND {high}L" for low, high in zip(edges[::2], edges[1::2]))
+        return F.expr(f"shelf IN ({','.join(map(str, shelves))})") & F.expr(ranges)
 
     def arrange(self, entries: DataFrame) -> DataFrame:
         """Gather each file's lists. Rebalancing splits a list that is too large for one task."""
@@ -64,21 +85,35 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``tree`` of centres, and ``entries``: the chunks' columns with their ``list_id``."""
+    """The ``tree`` of centres, and ``entries``: the chunks' columns with their ``list_id``.
+
+    ``embedder`` names the model that made the vectors, if that is known.
+    """
 
     tree: CentreTree
     entries: DataFrame
     layout: Layout
+    embedder: str | None = None
     folder: str | None = None
+    reader: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def learn(cls, chunks: DataFrame, vectors_per_list: int = 10, width: int = WIDTH) -> VectorIndex:
-        """Index the chunks with a usable ``embedding`` in lists learned from them."""
-        usable = checkpoint(pack_usable(chunks.drop("unit"), width))
-        lists = learn_lists(usable, vectors_per_list, width)
+    def learn(
+        cls,
+        chunks: DataFrame,
+        vectors_per_list: int = 10,
+        width: int = WIDTH,
+        embedder: str | None = None,
+        key: str = "id",
+    ) -> VectorIndex:
+        """Index the chunks with a usable ``embedding`` in lists learned from them.
+
+        Training reads only the vectors, and the entries read ``chunks`` again. So save costly vectors first.
+        """
+        lists = learn_lists(pack_usable(chunks.select("embedding"), width), vectors_per_list, width)
         n_files = max(chunks.sparkSession.sparkContext.defaultParallelism, lists.n_vectors / VECTORS_PER_FILE)
-        layout = Layout(width, vectors_per_list, max(1, ceil(lists.n_lists / n_files)))
-        return cls(lists.tree, lists.assign(usable), layout)
+        layout = Layout(width, vectors_per_list, max(1, ceil(lists.n_lists / n_files)), key)
+        return cls(lists.tree, lists.assign(pack_usable(chunks.drop("unit"), width)), layout, embedder)
 
     @classmethod
     def around(cls, centres: DataFrame, chunks: DataFrame | None = None, width: int = WIDTH) -> VectorIndex:
@@ -107,14 +142,18 @@ class VectorIndex:
         layout = Layout(**saved["layout"])
         tree = CentreTree.load(spark, f"{folder}/{saved['centres']}", saved["level_sizes"])
         entries = _entry_table(spark, folder, layout).read(commit)
-        return cls(tree, entries.withColumn("unit", unit_array()), layout, folder)
+        return cls(tree, entries.withColumn("unit", unit_array()), layout, saved.get("embedder"), folder)
 
     def save(self, folder: str) -> VectorIndex:
-        """Replace the index in ``folder``, centres and entries in one step, and open it."""
+        """Replace the index in ``folder``, centres, entries and embedder in one step, and open it."""
         spark, centres = self.entries.sparkSession, f"centres/{uuid.uuid4().hex}"
         self.tree.save(f"{folder}/{centres}")
-        level_sizes = [level.size for level in self.tree.levels]
-        properties = {"layout": asdict(self.layout), "centres": centres, "level_sizes": level_sizes}
+        properties = {
+            "layout": asdict(self.layout),
+            "embedder": self.embedder,
+            "centres": centres,
+            "level_sizes": [level.size for level in self.tree.levels],
+        }
         _entry_table(spark, folder, self.layout).overwrite(self._stored_form(self.entries), properties)
         return VectorIndex.load(spark, folder)
 
@@ -123,7 +162,7 @@ class VectorIndex:
         self.table.append(self._stored_form(entries), batch)
 
     def update(self, entries: DataFrame) -> None:
-        """Replace saved entries by id, or remove those marked ``REMOVED``."""
+        """Replace saved entries by the layout's key, or remove those marked ``REMOVED``."""
         self.table.upsert(self._stored_form(entries))
 
     @property
@@ -146,46 +185,67 @@ class VectorIndex:
     def width(self) -> int:
         return self.layout.width
 
-    def read_lists(self, list_ids: Sequence[int]) -> DataFrame:
-        """The entries of some lists; a saved index doesn't read the others."""
-        return self.entries.where(self._in_lists(list_ids))
+    def require_embedder(self, name: str) -> None:
+        """Refuse vectors of the named embedder unless the index is known to hold vectors of the same one."""
+        if name != self.embedder:
+            maker = f'the embedder "{self.embedder}"' if self.embedder else "an unknown embedder"
+            raise WrongEmbedder(f'The index was made by {maker}, so it can\'t be used with "{name}".')
+
+    def read_lists(self, lists: DataFrame) -> DataFrame:
+        """The entries of the lists in a table of ``list_id``, each list's together. A saved index skips the others."""
+        wanted = broadcast_within_limit(lists.distinct(), self.n_lists * NARROW_ROW_BYTES)
+        if self.folder is not None:
+            return self.entries.where(self.layout.covering(lists)).join(wanted, "list_id", "left_semi")
+        scattered = self.entries.join(wanted, "list_id", "left_semi")
+        return scattered.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+
+    @contextmanager
+    def keeping_lists(self) -> Iterator[VectorIndex]:
+        """This index for a series of searches. Each list is loaded once, when it is first probed."""
+        loaded: list[DataFrame] = []
+        cached: list[DataFrame] = []
+
+        def read(lists: DataFrame) -> DataFrame:
+            new = reduce(lambda rest, known: rest.join(known, "list_id", "left_anti"), loaded, lists)
+            new, seen = checkpoint_measured(new.distinct(), n_lists=F.count("*"))
+            if seen["n_lists"] or not cached:
+                loaded.append(broadcast_within_limit(new, seen["n_lists"] * NARROW_ROW_BYTES))
+                cached.append(self.read_lists(new).drop("unit").persist())
+            wanted = broadcast_within_limit(lists.distinct(), self.n_lists * NARROW_ROW_BYTES)
+            return reduce(DataFrame.union, cached).join(wanted, "list_id", "left_semi")
+
+        try:
+            yield replace(self, reader=read)
+        finally:
+            for entries in cached:
+                entries.unpersist()
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with a usable embedding, with the ``list_id`` and ``score`` of their nearest centre."""
         return self.tree.assign(pack_usable(rows, self.width), key)
 
-    def route(self, rows: DataFrame, key: str, n_probes: Column | int) -> DataFrame:
+    def route(self, rows: DataFrame, key: str, n_probes: int) -> DataFrame:
         """The rows with a usable embedding, with their ``nearest`` lists. Lists built empty are passed over."""
         return self.tree.route(pack_usable(rows, self.width), key, n_probes)
 
-    def search(self, queries: DataFrame, n_probes: int | None = DEFAULT_PROBES, fill: bool = True) -> DataFrame:
+    def search(
+        self, queries: DataFrame, n_probes: int | None = DEFAULT_PROBES, fill: bool = True, beam: int | None = None
+    ) -> DataFrame:
         """Rank the entries of the ``n_probes`` lists nearest to each query, or all entries for ``None``.
 
         ``queries`` have ``query_id``, ``embedding``, ``k`` and optionally ``threshold``; those with
-        an unusable embedding get no hits. With ``fill`` a query probes at least ``k`` lists, so
-        short lists can't leave it with fewer than ``k`` candidates.
+        an unusable embedding get no hits. With ``fill`` a query probes further lists until they hold
+        plenty of entries for its ``k``. The lists are found on the ``beam`` of ``CentreTree.route``.
         """
         queries = pack_usable(queries, self.width)
-        if n_probes is not None and n_probes < self.n_lists:
-            queries = self._with_probed_lists(queries, n_probes, fill)
+        if n_probes is not None:
+            n_entries = F.col("k").cast("bigint") * ENTRIES_PER_HIT if fill else None
+            routed = self.tree.route(queries, "query_id", n_probes, beam, n_entries)
+            queries = routed.withColumn("lists", F.col("nearest.id"))
         lists_per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
-        lists = ListAccess(max(1, lists_per_block), self._skipping_other_lists, scattered=self.folder is None)
-        return nearest(queries, self.entries.drop("score", "unit"), lists).drop("shelf")
-
-    def _with_probed_lists(self, queries: DataFrame, n_probes: int, fill: bool) -> DataFrame:
-        if not fill:
-            return self.tree.route(queries, "query_id", n_probes).withColumn("lists", F.col("nearest.id"))
-        routed = F.col("k") <= MAX_ROUTED_K
-        n_lists, beam = (F.greatest(F.when(routed, F.col("k")), F.lit(least)) for least in (n_probes, DEFAULT_BEAM))
-        probing = self.tree.route(queries, "query_id", n_lists, beam)
-        return probing.withColumn("lists", F.when(routed, F.col("nearest.id")))
-
-    def _skipping_other_lists(self, list_ids: Sequence[int]) -> Column:
-        """A filter that names most lists costs more to plan than it saves."""
-        return self._in_lists(list_ids) if 2 * len(list_ids) <= self.n_lists else F.lit(True)
-
-    def _in_lists(self, list_ids: Sequence[int]) -> Column:
-        return self.layout.in_lists(list_ids) if self.folder else in_lists(list_ids)
+        read = self.reader or self.read_lists
+        lists = ListAccess(lambda wanted: read(wanted).drop("score"), max(1, lists_per_block))
+        return nearest(queries, self.entries.drop("score", "unit", "shelf"), lists)
 
     def _stored_form(self, entries: DataFrame) -> DataFrame:
         unset = {"score": F.lit(None).cast("double"), "stale": F.lit(False)}
@@ -194,4 +254,4 @@ class VectorIndex:
 
 
 def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
-    return VersionedTable(spark, folder, key=["id"], partition_by=["shelf"], arrange=layout.arrange)
+    return VersionedTable(spark, folder, key=[layout.key], partition_by=["shelf"], arrange=layout.arrange)

@@ -16,6 +16,11 @@ def pack_usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     """The rows whose ``embedding`` has ``width`` finite entries, with it packed if it isn't yet."""
     if dict(rows.dtypes)["embedding"] == PACKED:
         return rows.where(F.col("embedding.width") == width)
+    return rows.withColumn("embedding", packed("embedding", width)).where(F.isnotnull("embedding"))
+
+
+def packed(vector: str, width: int = WIDTH) -> Column:
+    """An array as a packed vector; null unless it has ``width`` finite entries."""
 
     @F.arrow_udf(PACKED)
     def pack(vectors: pa.Array) -> pa.Array:
@@ -23,8 +28,7 @@ def pack_usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
         return matrices.scatter(matrices.to_packed(matrix), usable, len(vectors))
 
     # Marked non-deterministic so that the optimizer doesn't pack once more for the filter.
-    packed = pack.asNondeterministic()(F.col("embedding").cast("array<float>"))
-    return rows.withColumn("embedding", packed).where(F.isnotnull("embedding"))
+    return pack.asNondeterministic()(F.col(vector).cast("array<float>"))
 
 
 def unit_array(vector: Column | str = "embedding") -> Column:

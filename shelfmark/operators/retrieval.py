@@ -62,9 +62,11 @@ def index_search(
     threshold: Column | float | None = None,
     n_probes: int | None = DEFAULT_PROBES,
     fill: bool = True,
+    beam: int | None = None,
 ) -> DataFrame:
     """Like ``exact_search``, among the ``n_probes`` nearest lists: more is slower and misses less."""
-    return index.search(_queries(questions, key, k, threshold), n_probes, fill).withColumnRenamed("query_id", key)
+    hits = index.search(_queries(questions, key, k, threshold), n_probes, fill, beam)
+    return hits.withColumnRenamed("query_id", key)
 
 
 def text_search(

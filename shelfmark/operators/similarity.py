@@ -12,14 +12,13 @@ unique ``id`` and ``embedding``. Vectors on either side may be arrays or packed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,29 +41,23 @@ QUERY_DEFAULTS = {
 HIT_BYTES = 96
 LIST_ID_BYTES = 8
 
-# The most list ids worth spelling out in a filter that the Parquet reader can apply.
-MAX_FILTERED_LISTS = 20_000
+# Files are known by a hash with this many values, which bounds the filter that selects those with hits.
+FILE_TAGS = 1 << 16
 
 # A task passes its matches on early once it holds this many, as it may for a very large k.
 MAX_HELD_MATCHES = 1 << 19
 
 
-def in_lists(list_ids: Sequence[int]) -> Column:
-    """Whether ``list_id`` is one of the given; built as text, since ``isin`` is slow for thousands."""
-    return F.expr(f"list_id IN ({','.join(f'{int(one)}L' for one in list_ids)})") if list_ids else F.lit(False)
-
-
 @dataclass(frozen=True)
 class ListAccess:
     """How to get at the candidates' lists.
 
-    ``per_block`` neighbouring lists share a tile. ``filter`` lets a partitioned table skip the lists
-    that nobody searches. Lists whose rows are ``scattered`` over the table are gathered before scoring.
+    ``read`` takes a table of ``list_id`` and returns the candidates in those lists. ``per_block``
+    neighbouring lists share a tile.
     """
 
+    read: Callable[[DataFrame], DataFrame] | None = None
     per_block: int = 1
-    filter: Callable[[Sequence[int]], Column] = in_lists
-    scattered: bool = False
 
 
 def query_settings(**given: Column) -> list[Column]:
@@ -78,22 +71,43 @@ def nearest(queries: DataFrame, candidates: DataFrame, lists: ListAccess = ListA
     Hits rank by score, then by lower id; a candidate with a flawed vector is never one.
     """
     queries, demand = _measure(queries)
+    by_list = lists.read is not None
+    searched = candidates
+    if by_list and demand.n_listed == demand.n_queries:
+        searched = lists.read(queries.select(F.explode("lists").alias("list_id")))
+    place = F.col("list_id") if by_list else _file_tag(candidates)
+    tagged = searched.withColumn("tag", place.cast("bigint"))
     if demand.fits_broadcast:
-        hits, searched = _rank(queries, demand, candidates, lists)
+        hits = _rank(queries, demand, tagged, lists.per_block)
+    else:
+        hits = _rank_copies_once(queries, tagged, lists.per_block)
+    details = candidates.drop("id", "embedding").columns
+    if not details:
+        return hits.drop("tag")
+
+    # Texts are looked up only now, in the lists or files that hold hits. So they pass through neither
+    # Python nor the ranking shuffle.
+    if by_list:
+        hits, seen = checkpoint_measured(hits, n_hits=F.count("*"))
+        holders = lists.read(hits.select(F.col("tag").alias("list_id"))).withColumn("tag", place)
     else:
-        hits, searched = _rank_copies_once(queries, candidates, lists)
+        hits, seen = checkpoint_measured(hits, n_hits=F.count("*"), files=F.collect_set("tag"))
+        holders = candidates.where(is_among(place, seen["files"]))
+    hits = broadcast_within_limit(hits, seen["n_hits"] * HIT_BYTES)
+    return hits.join(holders, ["id", "tag"] if by_list else "id").select("query_id", "rank", "id", "score", *details)
 
-    # Texts are looked up only now, so that they pass through neither Python nor the ranking shuffle.
-    details = searched.drop("embedding")
-    if details.columns == ["id"]:
-        return hits
-    described = broadcast_within_limit(hits, demand.max_hits * HIT_BYTES).join(details, "id")
-    return described.select(*hits.columns, *details.drop("id").columns)
 
+def nearest_tagged(queries: DataFrame, candidates: DataFrame, lists_per_block: int) -> DataFrame:
+    """Just ``query_id, rank, id, score`` and the candidates' ``tag``, for queries not worth searching for copies."""
+    return _rank(*_measure(queries), candidates, lists_per_block)
 
-def nearest_ids(queries: DataFrame, candidates: DataFrame, lists: ListAccess) -> DataFrame:
-    """Just ``query_id, rank, id, score``, for queries that aren't worth searching for copies."""
-    return _rank(*_measure(queries), candidates, lists).hits
+
+def is_among(number: Column, values: list[int]) -> Column:
+    """Like ``isin`` for small numbers that aren't negative, but with one literal however many there are."""
+    flags = bytearray(max(values, default=0) + 1)
+    for value in values:
+        flags[value] = 1
+    return F.substring(F.lit(bytes(flags)), (number + 1).cast("int"), 1) == F.lit(b"\1")
 
 
 def ranked_list(*fields: str) -> Column:
@@ -122,12 +136,11 @@ class _Demand:
     n_queries: int
     n_listed: int
     n_foldered: int
-    max_hits: int
     fits_broadcast: bool
 
     def vectors_of(self, candidates: DataFrame) -> DataFrame:
         """The candidates with just the columns that scoring these queries needs."""
-        columns = [F.col("id"), F.col("embedding")]
+        columns = [F.col("id"), F.col("embedding"), F.col("tag")]
         if self.n_listed:
             columns.append(F.col("list_id"))
         if self.n_foldered:
@@ -143,7 +156,6 @@ def _measure(queries: DataFrame) -> tuple[DataFrame, _Demand]:
         n_queries=F.count("*"),
         n_listed=F.count("lists"),
         n_foldered=F.count("folder"),
-        max_hits=F.sum("k"),
         restriction_bytes=F.sum(F.coalesce(F.array_size("lists") * LIST_ID_BYTES, F.octet_length("folder"))),
     )
     limits, restriction_bytes = Limits.of(queries.sparkSession), totals.pop("restriction_bytes") or 0
@@ -151,41 +163,35 @@ def _measure(queries: DataFrame) -> tuple[DataFrame, _Demand]:
     return saved, _Demand(**{name: total or 0 for name, total in totals.items()}, fits_broadcast=fits)
 
 
-class _Ranking(NamedTuple):
-    """The ``hits``, and the part of the candidates that had to be ``searched`` for them."""
-
-    hits: DataFrame
-    searched: DataFrame
+def _file_tag(candidates: DataFrame) -> Column:
+    """A number for the file that a row comes from. Spark applies a filter on it before it opens any file."""
+    try:
+        return F.pmod(F.xxhash64(candidates.metadataColumn("_metadata")["file_path"]), F.lit(FILE_TAGS))
+    except AnalysisException:
+        return F.lit(0)
 
 
-def _rank(queries: DataFrame, demand: _Demand, candidates: DataFrame, lists: ListAccess) -> _Ranking:
+def _rank(queries: DataFrame, demand: _Demand, candidates: DataFrame, lists_per_block: int) -> DataFrame:
+    vectors = demand.vectors_of(candidates)
     if demand.fits_broadcast:
-        block = queries.toArrow()
-        probed = pc.unique(pc.list_flatten(block["lists"]))
-        if demand.n_listed == demand.n_queries and len(probed) <= MAX_FILTERED_LISTS:
-            candidates = candidates.where(lists.filter(probed.to_pylist()))
-        vectors = demand.vectors_of(candidates)
-        if demand.n_listed and lists.scattered:
-            vectors = vectors.hint("rebalance", "list_id").sortWithinPartitions("list_id")
-        matches = _match_broadcast(block, vectors, tiling.match_schema(queries))
+        matches = _match_broadcast(queries.toArrow(), vectors, tiling.match_schema(queries))
     else:
-        matches = _match_tiled(queries, demand, demand.vectors_of(candidates), lists.per_block)
+        matches = _match_tiled(queries, demand, vectors, lists_per_block)
 
     best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
     ranked = matches.withColumn("rank", F.row_number().over(best_first))
-    return _Ranking(ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score"), candidates)
+    return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score", "tag")
 
 
-def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists: ListAccess) -> _Ranking:
+def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists_per_block: int) -> DataFrame:
     """Search each distinct query once, or a popular question would meet a popular chunk in all pairs of copies."""
     content = ["embedding", *QUERY_DEFAULTS, F.isnull("lists")]
     # Two hashes make 128 bits, which even trillions of different queries won't share.
     digest = F.concat_ws(":", F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
     distinct = queries.withColumn("query_id", digest).dropDuplicates(["query_id"])
-    hits, searched = _rank(*_measure(distinct), candidates, lists)
+    hits = nearest_tagged(distinct, candidates, lists_per_block)
     shared_hits = lookup_side(hits.withColumnRenamed("query_id", "digest"), F.octet_length("digest"))
-    every_hit = queries.select("query_id", digest.alias("digest")).join(shared_hits, "digest")
-    return _Ranking(every_hit.select(hits.columns), searched)
+    return queries.select("query_id", digest.alias("digest")).join(shared_hits, "digest").select(hits.columns)
 
 
 def _match_broadcast(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:

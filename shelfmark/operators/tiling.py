@@ -21,7 +21,7 @@ TILE = ("block", "row", "column")
 
 def match_schema(queries: DataFrame) -> str:
     """The shape of the matches that tasks emit for these queries."""
-    return f"query_id {dict(queries.dtypes)['query_id']}, k int, id bigint, score double"
+    return f"query_id {dict(queries.dtypes)['query_id']}, k int, id bigint, score double, tag bigint"
 
 
 def match_all(queries: DataFrame, n_queries: int, vectors: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from shelfmark.models.hashing import Embedder
 from shelfmark.models.hosted import ChatModel
 from shelfmark.operators import chunking, landing
 from shelfmark.operators.answers import answer
-from shelfmark.operators.embedding import PAGE_BATCH_SIZE, embed
+from shelfmark.operators.embedding import PAGE_BATCH_SIZE, embed, embedder_name
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.numbering import with_running_totals
+from shelfmark.operators.packing import packed
 from shelfmark.operators.retrieval import ANSWER_K, Questions, index_search, question_table, text_search, with_sources
 from shelfmark.session import checkpoint, checkpoint_measured, spread
 from shelfmark.sources.files import read_files
@@ -27,32 +28,35 @@ def answer_from_index(
     key: str = "question_id",
     k: int = ANSWER_K,
     n_probes: int | None = DEFAULT_PROBES,
-    embedder: Embedder | None = None,
+    embedder: Embedder | str | None = None,
     chat: ChatModel | None = None,
     width: int | None = None,
 ) -> DataFrame:
     """Answer each distinct question from a saved index; save and return the answers with their sources.
 
-    Questions without an ``embedding`` column are embedded first, by the index's ``embedder``. The job
-    refuses vectors of another ``width`` than the index's, which it finds out itself unless it is told.
+    Questions without an ``embedding`` column are embedded first, and ``embedder`` must be the one that made
+    the index. For questions that bring their vectors it may be that embedder's name, which is checked too.
+    The job refuses vectors of another ``width`` than the index's, which it finds out itself unless it is told.
     """
     index = VectorIndex.load(spark, index_folder)
-    asked = question_table(spark, questions, key).dropDuplicates([key])
-    if "embedding" not in asked.columns:
-        asked = embed(asked, "question", embedder)
-    size = F.array_size("embedding")
+    asked = question_table(spark, questions, key)
+    if embedder is not None or "embedding" not in asked.columns:
+        index.require_embedder(embedder if isinstance(embedder, str) else embedder_name(embedder))
+    if "embedding" in asked.columns:
+        vectors = {"embedding": packed("embedding", index.width), "width": F.array_size("embedding")}
+        asked = asked.withColumns(vectors).select(key, "question", *vectors).dropDuplicates([key])
+    else:
+        asked = embed(asked.select(key, "question").dropDuplicates([key]), "question", embedder, form="packed")
+        asked = asked.withColumn("width", F.col("embedding.width"))
     asked, seen = checkpoint_measured(
-        asked.select(key, "question", "embedding"),
-        n_questions=F.count("*"),
-        n_fitting=F.count_if(size == index.width),
-        widest=F.max(size),
+        asked, n_questions=F.count("*"), n_fitting=F.count_if(F.col("width") == index.width), widest=F.max("width")
     )
     # Stray vectors of another width are mere flaws. Only if none fits do they come from another model.
     width = width or (index.width if seen["n_fitting"] else seen["widest"])
     if width and width != index.width:
         raise ValueError(f"The questions' vectors are {width} wide, but the index's are {index.width}.")
 
-    sourced = with_sources(asked.drop("embedding"), index_search(asked, index, key, k, n_probes=n_probes), key)
+    sourced = with_sources(asked.select(key, "question"), index_search(asked, index, key, k, n_probes=n_probes), key)
     answered = answer(spread(sourced, seen["n_questions"], key), chat)
     overwrite_table(answered.select(key, "question", "answer", "sources", "answered_by"), answer_table)
     return spark.table(answer_table)

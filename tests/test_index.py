@@ -87,15 +87,49 @@ def test_probing_searches_exactly_the_nearest_lists(spark, saved, either_plan, n
     assert_same_rows(tuples(hits.select("question_id", "rank", "id", "chunk", "score")), expected)
 
 
-def test_one_list_is_read_without_the_others(saved):
+def test_one_list_is_read_without_the_others(spark, saved):
     for list_id in {list_of(chunk["embedding"]) for chunk in CORPUS.chunks}:
-        one = saved.read_lists([list_id]).select("id")
+        one = saved.read_lists(spark.sql(f"SELECT {list_id}L AS list_id")).select("id")
         assert sorted(tuples(one)) == sorted(
             (row["id"],) for row in CORPUS.chunks if list_of(row["embedding"]) == list_id
         )
         assert "PartitionFilters: [isnotnull(shelf" in plan_of(one)
 
 
+def test_vectors_and_texts_are_read_only_from_the_probed_lists(spark, saved, checkpointed_plans):
+    hits = index_search(frame(spark, "questions", ASKED[:1]), saved, n_probes=1, fill=False)
+    for plan, column in ((checkpointed_plans[-1], "embedding#"), (plan_of(hits), "chunk#")):
+        (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "shelf#" in line]
+        assert "PartitionFilters: [isnotnull(shelf" in scan and "(list_id#" in scan
+        assert [name for name in ("embedding#", "chunk#") if name in scan] == [column]
+
+
+def test_a_large_k_probes_more_lists_but_not_all(spark, chunks, either_plan):
+    index = VectorIndex.learn(chunks, 5, WIDTH)
+    asked = frame(spark, "questions", ASKED[:9]).withColumn("wanted", F.col("question_id") * 10)
+    routed = index.tree.route(asked, "question_id", n_lists=2, beam=1, n_vectors=F.col("wanted"))
+    for wanted, sizes in tuples(routed.select("wanted", "nearest.tag")):
+        assert sum(sizes) >= wanted and (len(sizes) <= 2 or sum(sizes[:-1]) < wanted)
+
+
+def test_a_series_of_searches_loads_each_list_once(spark, saved, monkeypatch):
+    loaded, read_lists = [], VectorIndex.read_lists
+
+    def recording(index, lists):
+        loaded.extend(tuples(lists))
+        return read_lists(index, lists)
+
+    def hits(index, n_questions):
+        return tuples(index_search(frame(spark, "questions", ASKED[:n_questions]), index, n_probes=1, fill=False))
+
+    expected = {n_questions: hits(saved, n_questions) for n_questions in (1, 20)}
+    monkeypatch.setattr(VectorIndex, "read_lists", recording)
+    with saved.keeping_lists() as keeping:
+        for n_questions in (1, 20, 1):
+            assert_same_rows(hits(keeping, n_questions), expected[n_questions])
+    assert sorted(loaded) == sorted({(list_of(row["embedding"]),) for row in ASKED[:20]})
+
+
 def test_saving_again_replaces_the_index_and_spares_open_readers(spark, chunks, saved):
     VectorIndex.learn(frame(spark, "embedded_chunks", CORPUS.chunks[:20]), 10, WIDTH).save(saved.folder)
     reopened = VectorIndex.load(spark, saved.folder)
