@@ -3,29 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from math import ceil
+from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from shelfmark.functions.matrices import positions_by_value, usable_matrix
-from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
+from shelfmark.functions.matrices import to_packed, usable_matrix
+from shelfmark.functions.ranking import Candidates, Queries
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER
 from shelfmark.functions.vectors import SCORE_SCALE, TINY_NORM, WIDTH
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD
 from shelfmark.operators.similarity import cosine_udf
-from shelfmark.schemas import TABLES
-from shelfmark.sources.filesystem import Location, input_files, open_in_task
-
-BYTES_PER_SHARD = 128 << 20
-CHUNKS_PER_BATCH = 2048
+from shelfmark.sources.tables import as_frame
 
 FILE_NAME = """
 CREATE OR REPLACE TEMPORARY FUNCTION file_name(path STRING) RETURNS STRING
@@ -40,31 +32,27 @@ RETURN aggregate(
         THEN transform(vector, x -> float(x / if(squares = 0, {TINY_NORM}, sqrt(squares)))) END)
 """
 
-# Spark turns a lateral call into one plan over the distinct calls. Each call is sent to every shard of
-# the corpus, and a task scores its shard against all calls at once. The shards' hits are merged in two
-# steps, so that no group holds those of more than about a thousand shards.
+# Spark turns a lateral call into one plan over the distinct calls. A task scans its split of the corpus
+# in blocks, against one partition of the calls, and only each block's best hits reach the shuffle. The
+# hint keeps Spark from broadcasting either side, since the size of neither is known.
 SEARCH_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     embedding ARRAY<FLOAT>, k INT DEFAULT {k}, threshold DOUBLE DEFAULT {threshold})
 RETURNS TABLE (rank INT, id BIGINT, path STRING, score DOUBLE)
 RETURN
     WITH asked AS (
-        SELECT embedding AS vector, greatest(coalesce(k, {k}), 0) AS depth, coalesce(threshold, {threshold}) AS least),
-    sent AS (
-        SELECT /*+ REPARTITION({n_tasks}, shard) */ shard, vector, depth, least
-        FROM asked LATERAL VIEW explode(sequence(0, {n_shards} - 1)) AS shard),
+        SELECT embedding AS vector, coalesce(k, {k}) AS depth, coalesce(threshold, {threshold}) AS least),
     found AS (
-        SELECT shard, depth, {name}_in_shard(shard, vector, depth, least) AS hits FROM sent),
-    merged AS (
-        SELECT depth, slice(sort_array(flatten(collect_list(hits))), 1, depth) AS hits
-        FROM found GROUP BY depth, shard div 1024),
-    best AS (
-        SELECT slice(sort_array(flatten(collect_list(hits))), 1, depth) AS hits FROM merged GROUP BY depth)
-    SELECT place + 1, hit.id, hit.path, hit.score FROM best LATERAL VIEW posexplode(hits) AS place, hit
+        SELECT /*+ SHUFFLE_REPLICATE_NL(asked) */ depth, {name}_in_block(block, vector, depth, least) AS hits
+        FROM {name}_blocks, asked),
+    ranked AS (
+        SELECT row_number() OVER (ORDER BY rint(hit.score * {scale}) DESC, hit.id) AS place, depth, hit
+        FROM found LATERAL VIEW OUTER explode(hits) AS hit
+        WHERE hit IS NOT NULL)
+    SELECT place, hit.id, hit.path, hit.score FROM ranked WHERE place <= depth
 """
 
-# A hit sorts best first by its leading fields: the negated score level, then the id.
-SHARD_HITS = "array<struct<rank_key:bigint,id:bigint,path:string,score:double>>"
+HIT = pa.struct({"id": pa.int64(), "path": pa.string(), "score": pa.float64()})
 
 
 def register_helpers(spark: SparkSession, width: int = WIDTH) -> None:
@@ -82,59 +70,39 @@ def register_helpers(spark: SparkSession, width: int = WIDTH) -> None:
     spark.sql(FILE_NAME)
 
 
-def register_search(spark: SparkSession, chunk_folder: str, name: str = "search_documents", width: int = WIDTH) -> None:
+def register_search(
+    spark: SparkSession, chunks: DataFrame | str, name: str = "search_documents", width: int = WIDTH
+) -> None:
     """Register the exact search ``name(embedding, k => 3, threshold => 0.65)`` as a table function.
 
-    It searches the Parquet files now in ``chunk_folder``, which hold ``id, path, embedding``.
-    Joining the corpus inside a lateral call would be a cross join, with a row for every pair of
-    call and chunk. So Spark shuffles the calls to the shards, and a task reads its own shard.
+    ``chunks`` is a table, a view or a DataFrame of ``id, path, embedding``. Each call is handed every block
+    of it, so for a large table of questions ``retrieval.exact_search`` or an index is much faster.
     """
-    files = input_files(spark.read.schema(TABLES["embedded_chunks"]).parquet(chunk_folder))
-    wanted_shards = max(Location(spark, chunk_folder).size() / BYTES_PER_SHARD, spark.sparkContext.defaultParallelism)
-    shards = _Shards(spark.sparkContext.broadcast(files), ceil(wanted_shards / max(1, len(files))))
-    hits_type = to_arrow_type(DataType.fromDDL(SHARD_HITS))
 
-    @F.arrow_udf(SHARD_HITS)
-    def search_in_shard(shard_numbers: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable, matrix = usable_matrix(batch["embedding"], width)
+            block = batch.drop_columns("embedding").take(usable).append_column("embedding", to_packed(matrix))
+            block, sink = block.append_column("tag", pa.array(np.arange(len(usable)))), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema) as writer:
+                writer.write_batch(block)
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    @F.arrow_udf("array<struct<id:bigint,path:string,score:double>>")
+    def search_in_block(blocks: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
         calls = pa.table({"embedding": vectors, "k": ks, "threshold": thresholds})
-        usable, _ = usable_matrix(vectors, width)
-        answerable = np.intersect1d(usable, np.flatnonzero(ks.to_numpy() >= 1))
+        answerable = np.intersect1d(usable_matrix(vectors, width)[0], np.flatnonzero(ks.to_numpy() >= 1))
         hits: list[list[tuple]] = [[] for _ in range(len(calls))]
-        for shard, places in positions_by_value(shard_numbers.to_numpy()[answerable]).items():
-            rows = answerable[places]
-            for row, hit in _hits_in(shards.read(shard), Queries(calls.take(rows))):
-                hits[rows[row]].append(hit)
-        return pa.array(hits, hits_type)
-
-    n_shards = max(1, len(files) * shards.per_file)
-    spark.udf.register(f"{name}_in_shard", search_in_shard)
-    settings = {"k": SEARCH_K, "threshold": SEARCH_THRESHOLD, "scale": SCORE_SCALE}
-    spark.sql(SEARCH_FUNCTION.format(name=name, n_shards=n_shards, n_tasks=2 * n_shards, **settings))
-
-
-@dataclass(frozen=True)
-class _Shards:
-    """Parquet ``files`` whose row groups are dealt out to ``per_file`` numbered shards each."""
-
-    files: Broadcast
-    per_file: int
-
-    def read(self, shard: int) -> Iterator[pa.RecordBatch]:
-        if not self.files.value:
-            return
-        file_number, first_group = divmod(shard, self.per_file)
-        system, path = open_in_task(self.files.value[file_number])
-        with pq.ParquetFile(path, filesystem=system) as file:
-            row_groups = range(first_group, file.num_row_groups, self.per_file)
-            yield from file.iter_batches(CHUNKS_PER_BATCH, row_groups, ["id", "path", "embedding"], use_threads=False)
-
-
-def _hits_in(batches: Iterator[pa.RecordBatch], calls: Queries) -> Iterator[tuple[int, tuple]]:
-    """Each call's best hits among the batches, as the call's position and the fields of a hit."""
-    best, paths = NO_MATCHES, {}
-    for batch in batches:
-        best = calls.best_matches(Candidates(batch, calls.width), best)
-        paths.update(zip(batch["id"].to_pylist(), batch["path"].to_pylist()))
-        paths = {found: paths[found] for found in best.ids.tolist()}
-    for row, found, score in zip(*(column.tolist() for column in best)):
-        yield row, (-round(score * SCORE_SCALE), found, paths[found], score)
+        # Neighbouring rows mostly hold the same block, which is then unpacked once for all their calls.
+        for block, rows in groupby(answerable.tolist(), lambda row: blocks[row].as_buffer()):
+            rows, candidates = list(rows), Candidates(pa.ipc.open_stream(block).read_next_batch())
+            found = Queries(calls.take(rows)).best_matches(candidates)
+            paths = candidates.rows["path"].take(found.tags).to_pylist()
+            for row, *hit in zip(found.rows, found.ids.tolist(), paths, found.scores.tolist()):
+                hits[rows[row]].append(tuple(hit))
+        return pa.array(hits, pa.list_(HIT))
+
+    vectors = as_frame(spark, chunks).selectExpr("bigint(id) AS id", "path", "cast(embedding AS array<float>)")
+    vectors.mapInArrow(to_blocks, "block binary").createOrReplaceTempView(f"{name}_blocks")
+    spark.udf.register(f"{name}_in_block", search_in_block)
+    spark.sql(SEARCH_FUNCTION.format(name=name, k=SEARCH_K, threshold=SEARCH_THRESHOLD, scale=SCORE_SCALE))

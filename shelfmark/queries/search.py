@@ -11,7 +11,7 @@ from shelfmark.operators.index import DEFAULT_PROBES
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, text_search
 from shelfmark.queries.indexing import index_in_service, learned_index
 from shelfmark.session import scratch_folder
-from shelfmark.sources.tables import load, load_spread, table_path
+from shelfmark.sources.tables import load, load_spread
 
 SWEPT_KS = (1, 2, 3, 4)
 SWEPT_PERCENTS = (50, 55, 60, 65, 70, 75, 80)
@@ -82,7 +82,7 @@ def out_of_scope_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search called from SQL for every question, with the question's own ``k`` and threshold."""
-    sql_functions.register_search(spark, table_path(data_dir, "embedded_chunks"))
+    sql_functions.register_search(spark, load_spread(spark, data_dir, "embedded_chunks"))
     return spark.sql(SEARCH_PER_QUESTION, questions=load(spark, data_dir, "questions"))
 
 

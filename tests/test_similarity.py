@@ -85,14 +85,26 @@ def test_a_plain_list_of_questions_goes_through_the_chunks_embedder(spark):
     assert sorted(tuples(hits)) == [(0, 1, 2), (0, 2, 1), (2, 1, 1), (2, 2, 2)]
 
 
-def test_search_from_sql(spark, questions, chunks, tmp_path):
-    chunks.repartition(3).write.parquet(str(tmp_path / "the chunks"))
-    register_search(spark, str(tmp_path / "the chunks"), "find", WIDTH)
+def test_texts_are_looked_up_only_in_the_files_that_hold_hits(spark, questions, chunks, tmp_path):
+    chunks.repartition(20).write.parquet(str(tmp_path / "chunks"))
+    stored = spark.read.parquet(str(tmp_path / "chunks"))
+    holders = dict(tuples(stored.select("id", "_metadata.file_name")))
+    expected = [hit for hit in expected_hits() if hit[0] == 0]
+    hits = exact_search(questions.where("question_id = 0"), stored, width=WIDTH)
+    for name in set(holders.values()) - {holders[hit[2]] for hit in expected}:
+        (tmp_path / "chunks" / name).write_bytes(b"made unreadable for the test")
+    assert_same_rows(tuples(hits.select(*HIT_COLUMNS)), expected)
+
+
+def test_search_from_sql(spark, questions, chunks, database, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    chunks.repartition(3).write.saveAsTable(f"{database}.library")
+    register_search(spark, f"{database}.library", "find", WIDTH)
     hits = spark.sql(
         "SELECT question_id, hit.* FROM {asked} q, LATERAL find(q.embedding, q.k, q.threshold) hit", asked=questions
     )
     assert_same_rows(tuples(hits), expected_hits(own_settings=True))
-    assert "NestedLoop" not in plan_of(hits) and "Cartesian" not in plan_of(hits)
+    assert f"FileScan parquet spark_catalog.{database}.library" in plan_of(hits)
 
     vector, corpus = question_rows()[0]["embedding"], naive.Corpus(chunk_rows(), width=WIDTH)
     literal = f"array({', '.join(f'{x}F' for x in vector)})"
