@@ -11,20 +11,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
-from shelfmark.functions.binding import bind
 from shelfmark.functions.prompts import STEP_LIMIT_REACHED
 from shelfmark.operators.agent_models import RUN, AgentModel, added_items
-from shelfmark.operators.generation import within_concurrency
+from shelfmark.operators.generation import within_limits
 from shelfmark.operators.requests import session_id
-from shelfmark.operators.tools import Tool, output_item, result_of, with_results
-from shelfmark.schemas import SOURCES
-from shelfmark.session import Limits, checkpoint_measured
+from shelfmark.operators.tools import Tool, Toolbox, output_item
+from shelfmark.session import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +32,7 @@ MAX_STEPS = 10
 class Agent:
     """Every item added to a history, by the ``model`` or by one of the ``tools``, takes one step.
 
+    The calls of one reply are added and answered in turn, before the model is asked again.
     While it runs, each row carries its progress in the struct column ``_run``, of the type ``RUN``.
     """
 
@@ -48,21 +46,20 @@ class Agent:
         A history that uses up all steps ends with the step-limit message.
         """
         run, messages = F.col("_run"), history.with_system_message("input")
-        start = _run_of(messages, F.size(messages), F.array().cast(SOURCES))
+        start = F.struct(messages, F.size(messages), F.array(), F.array()).cast(RUN)
         state = self._ask_model(requests.withColumn("_run", start).drop("input"))
-        is_open = self._action(run) != history.STOP
-        stopped, calls_left = [], ceil(self.max_steps / 2)
-        for _ in range(self.max_steps + 1):
-            state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
-            stopped.append(state.where(~is_open))
-            log.info("%d histories are still open", seen["n_open"])
-            if seen["n_open"] == 0:
-                break
-            n_calls = self._calls_per_pass(state, seen["n_open"], calls_left)
-            state = self._advance(state.where(is_open), seen["n_open"], n_calls)
-            calls_left -= n_calls
-        else:
-            raise RuntimeError("Some calls never got an output. A tool must keep all the rows that it is given.")
+        is_open, stopped = self._action(run) != history.STOP, []
+        with Toolbox(self.tools) as toolbox:
+            for _ in range(self.max_steps + 1):
+                state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
+                stopped.append(state.where(~is_open))
+                log.info("%d histories are still open", seen["n_open"])
+                if seen["n_open"] == 0:
+                    break
+                answered = toolbox.with_results(state.where(is_open), self._pending_call, seen["n_open"])
+                state = self._ask_model(answered.withColumn("_run", self._after_tool).drop("result"))
+            else:
+                raise RuntimeError("Some calls never got an output. A tool must keep all the rows that it is given.")
 
         cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
         closed = F.when(self._is_out_of_steps(run), cut_off).otherwise(run)
@@ -93,56 +90,41 @@ class Agent:
             "messages",
         )
 
-    def _advance(self, state: DataFrame, n_open: int, n_calls: int) -> DataFrame:
-        """Run each history's next ``n_calls`` calls at once, then let tool and model take that many turns."""
-        if n_calls == 1:
-            answered = with_results(state, self._pending_calls, n_open, self.tools)
-            return self._ask_model(answered.withColumn("_run", self._tool_step).drop("results"))
-        calls = F.concat(self._pending_calls, self.model.foresee(F.col("_run"), n_calls - 1))
-        answered = with_results(state, calls, n_open * n_calls, self.tools).withColumn("_n_turns", F.lit(n_calls))
-        return answered.withColumn("_run", self._several_turns).drop("results", "_n_turns")
-
     def _ask_model(self, state: DataFrame) -> DataFrame:
-        waiting, continued = self._model_step
-        marked = within_concurrency(state, self.model).withColumn("_waiting", waiting)
-        return marked.withColumn("_run", continued).drop("_waiting")
+        def ask(runs: DataFrame) -> DataFrame:
+            return runs.withColumn("_reply", self._reply).drop("_waiting")
+
+        replied = within_limits(state.withColumn("_waiting", self._waiting), self.model, ask)
+        return replied.withColumn("_run", self._after_model).drop("_reply")
 
     # The steps are large expressions, so each is built once for all passes and all batches of a stream.
 
     @cached_property
-    def _pending_calls(self) -> Column:
-        last = history.last_item("_run.messages")
-        return F.when(self._action(F.col("_run")) == history.RUN_TOOL, F.array(last)).otherwise(F.array())
+    def _waiting(self) -> Column:
+        """Spark calls an outside model for every row whatever the branch, so it is shown only the runs that wait."""
+        run = F.col("_run")
+        return F.when((self._action(run) == history.CALL_MODEL) & (F.size(run["queued"]) == 0), run)
 
     @cached_property
-    def _tool_step(self) -> Column:
-        return self._after_tool(F.col("_run"))
+    def _reply(self) -> Column:
+        return self.model.reply(F.col("_waiting"))
 
     @cached_property
-    def _model_step(self) -> tuple[Column, Column]:
-        """Spark calls an outside model for every row whatever the branch, so it is shown only the runs that wait."""
+    def _after_model(self) -> Column:
         run = F.col("_run")
-        waiting = F.when(self._action(run) == history.CALL_MODEL, run)
-        return waiting, self._after_model(run, self.model.next_item(F.col("_waiting")))
+        items = F.when(F.size(run["queued"]) > 0, run["queued"]).otherwise(F.col("_reply"))
+        continued = _appended(run, F.get(items, 0)).withField("queued", F.slice(items, 2, F.size(items)))
+        return F.when(self._action(run) == history.CALL_MODEL, continued).otherwise(run)
 
     @cached_property
-    def _several_turns(self) -> Column:
-        def take_turn(run: Column, _: Column) -> Column:
-            return bind(self._after_tool(run), lambda now: self._after_model(now, self.model.next_item(now)))
-
-        return F.aggregate(F.sequence(F.lit(1), "_n_turns"), F.col("_run").cast(RUN), take_turn)
-
-    def _after_model(self, run: Column, item: Column) -> Column:
-        return F.when(self._action(run) == history.CALL_MODEL, _appended(run, item)).otherwise(run)
+    def _pending_call(self) -> Column:
+        return F.when(self._action(F.col("_run")) == history.RUN_TOOL, history.last_item("_run.messages"))
 
-    def _after_tool(self, run: Column) -> Column:
-        call = history.last_item(run["messages"])
-
-        def with_output(result: Column) -> Column:
-            answered = _appended(run, output_item(call, result), result["sources"])
-            return F.when(result.isNotNull(), answered).otherwise(run)
-
-        return bind(F.when(self._action(run) == history.RUN_TOOL, result_of(call, self.tools)), with_output)
+    @cached_property
+    def _after_tool(self) -> Column:
+        run, result = F.col("_run"), F.col("result")
+        answered = _appended(run, output_item(self._pending_call, result)).withField("sources", result["sources"])
+        return F.when(self._pending_call.isNotNull() & result.isNotNull(), answered).otherwise(run)
 
     def _action(self, run: Column) -> Column:
         return F.when(self._is_out_of_steps(run), history.STOP).otherwise(history.next_action(run["messages"]))
@@ -150,12 +132,6 @@ class Agent:
     def _is_out_of_steps(self, run: Column) -> Column:
         return F.size(run["messages"]) - run["n_given"] >= self.max_steps
 
-    def _calls_per_pass(self, state: DataFrame, n_open: int, calls_left: int) -> int:
-        """Calls run ahead may prove needless, so there are only as many as one broadcast scan of the index serves."""
-        if self.model.foresee is None:
-            return 1
-        return max(1, min(calls_left, Limits.of(state.sparkSession).broadcast_vectors // n_open))
-
 
 def as_events(responses: DataFrame) -> DataFrame:
     """One finished-item event per item of each response."""
@@ -171,10 +147,5 @@ def as_events(responses: DataFrame) -> DataFrame:
     )
 
 
-def _run_of(messages: Column, n_given: Column, sources: Column) -> Column:
-    return F.struct(messages.alias("messages"), n_given.alias("n_given"), sources.alias("sources"))
-
-
-def _appended(run: Column, item: Column, sources: Column | None = None) -> Column:
-    messages = F.concat(run["messages"], F.array(item))
-    return _run_of(messages, run["n_given"], run["sources"] if sources is None else sources)
+def _appended(run: Column, item: Column) -> Column:
+    return run.withField("messages", F.concat(run["messages"], F.array(item)))

@@ -18,7 +18,8 @@ from shelfmark.operators.tools import ERROR_PREFIX, Tool
 from shelfmark.schemas import ITEM, SOURCES
 
 # What a model sees of one request: the history so far, its length at the start and the last search's hits.
-RUN = f"struct<messages:array<{ITEM}>,n_given:int,sources:{SOURCES}>"
+# The items of its last reply that are still to be added wait in ``queued``.
+RUN = f"struct<messages:array<{ITEM}>,n_given:int,sources:{SOURCES},queued:array<{ITEM}>>"
 
 # How the output of a search with hits begins.
 HITS_START = "\n[Source"
@@ -26,16 +27,13 @@ HITS_START = "\n[Source"
 
 @dataclass(frozen=True)
 class AgentModel:
-    """``next_item`` maps a run to the item that continues it; the run is null where none is wanted.
+    """``reply`` maps a run to the items that continue it: one or more calls, or a message.
 
-    A model that knows its next calls in advance offers ``foresee``, the array of up to that many.
-    While few histories are open they are run ahead, which reads the index once instead of once per
-    step. Such a model must consist of built-in expressions. One that calls an outside service may
-    set the ``concurrency``, the number of tasks that do so.
+    The run is null where no reply is wanted. A model that calls an outside service may set the
+    ``concurrency``, the number of tasks that do so at a time.
     """
 
-    next_item: Callable[[Column], Column]
-    foresee: Callable[[Column, int], Column] | None = None
+    reply: Callable[[Column], Column]
     concurrency: int | None = None
 
 
@@ -51,29 +49,27 @@ def keyword_model(quote_best_chunk: bool = False) -> AgentModel:
     refuses when no words are left.
     """
 
-    def next_item(run: Column) -> Column:
+    def reply(run: Column) -> Column:
         found = history.last_item(run["messages"])["output"]
         quoted = F.coalesce(F.get(run["sources"], 0)["chunk"], found) if quote_best_chunk else found
-        search_or_refuse = F.coalesce(F.get(_next_searches(run, 1), 0), history.assistant_message(AGENT_REFUSAL))
-        return F.when(found.startswith(HITS_START), history.assistant_message(quoted)).otherwise(search_or_refuse)
+        search_or_refuse = F.coalesce(_next_search(run), history.assistant_message(AGENT_REFUSAL))
+        answer = F.when(found.startswith(HITS_START), history.assistant_message(quoted))
+        return F.array(answer.otherwise(search_or_refuse))
 
-    return AgentModel(next_item, _next_searches)
+    return AgentModel(reply)
 
 
-def _next_searches(run: Column, n_calls: int) -> Column:
+def _next_search(run: Column) -> Column:
     n_made = F.size(history.calls_in(added_items(run)))
     # Derived from all call ids so far, so it is none of them and a retried task repeats it.
     call_id = F.concat(F.lit("call_"), F.md5(F.to_json(run["messages"]["call_id"])))
 
-    def searches(words: Column) -> Column:
-        def search(_: Column, place: Column) -> Column:
-            query = F.array_join(F.slice(words, n_made + place + 1, F.size(words)), " ")
-            arguments = F.to_json(F.struct(query.alias("query")))
-            return history.item(type=history.CALL, name=history.SEARCH_TOOL, call_id=call_id, arguments=arguments)
+    def search(words: Column) -> Column:
+        arguments = F.to_json(F.struct(F.array_join(F.slice(words, n_made + 1, F.size(words)), " ").alias("query")))
+        call = history.item(type=history.CALL, name=history.SEARCH_TOOL, call_id=call_id, arguments=arguments)
+        return F.when(F.size(words) > n_made, call)
 
-        return F.transform(F.slice(words, n_made + 1, n_calls), search)
-
-    return bind(tokens(history.last_question(run["messages"])), searches)
+    return bind(tokens(history.last_question(run["messages"])), search)
 
 
 def chat_model(chat: HostedChat, tools: Sequence[Tool]) -> AgentModel:
@@ -81,9 +77,10 @@ def chat_model(chat: HostedChat, tools: Sequence[Tool]) -> AgentModel:
     chooser = HostedToolChooser(chat.endpoint, chat.max_tokens, chat.temperature, [tool.spec() for tool in tools])
 
     def reply_or_error(call: Column) -> Column:
-        return F.coalesce(call["reply"], history.assistant_message(F.concat(F.lit(ERROR_PREFIX), call["error"])))
+        error = history.assistant_message(F.concat(F.lit(ERROR_PREFIX), call["error"]))
+        return F.coalesce(call["reply"], F.array(error))
 
-    def next_item(run: Column) -> Column:
-        return bind(model_call(run["messages"], chooser, ITEM), reply_or_error)
+    def reply(run: Column) -> Column:
+        return bind(model_call(run["messages"], chooser, f"array<{ITEM}>"), reply_or_error)
 
-    return AgentModel(next_item, concurrency=chat.concurrency)
+    return AgentModel(reply, chat.concurrency)

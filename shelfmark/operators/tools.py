@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, NamedTuple
@@ -15,14 +16,14 @@ from shelfmark.functions.history import CALL_OUTPUT, SEARCH_TOOL, item
 from shelfmark.functions.json_values import json_boolean, json_integer, json_number, json_string, with_json_object
 from shelfmark.functions.prompts import search_output
 from shelfmark.models.hashing import Embedder
-from shelfmark.operators.embedding import embed
+from shelfmark.operators.embedding import embed, embedder_name
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, with_sources
 from shelfmark.schemas import SOURCES
-from shelfmark.session import checkpoint, lookup_side, spread
+from shelfmark.session import broadcast_within_limit, checkpoint, checkpoint_measured, spread
 
 # What became of one call.
-RESULT = f"struct<name:string,arguments:string,status:string,output:string,sources:{SOURCES}>"
+RESULT = f"struct<status:string,output:string,sources:{SOURCES}>"
 
 # The output of a call that can't run is this prefix and the reason.
 ERROR_PREFIX = "Error: "
@@ -58,13 +59,15 @@ class Tool:
     """Something that the model may call.
 
     ``run`` gets the valid calls as a unique ``call_key`` and a typed column per parameter. It keeps
-    their rows and columns and adds ``output``, and ``sources`` if it has any.
+    their rows and columns and adds ``output``, and ``sources`` if it has any. A tool that can save
+    work over several runs offers ``opened``, which gives the tool to use for as long as they last.
     """
 
     name: str
     description: str
     parameters: Mapping[str, Parameter]
     run: Callable[[DataFrame], DataFrame]
+    opened: Callable[[], AbstractContextManager[Tool]] | None = None
 
     def spec(self) -> dict:
         """The description that a chat model is given."""
@@ -82,6 +85,8 @@ def search_tool(
     library: VectorIndex | DataFrame, embedder: Embedder | None = None, n_probes: int | None = DEFAULT_PROBES
 ) -> Tool:
     """Document search over an index, or exactly over a table of chunks, whose vectors ``embedder`` has made."""
+    if isinstance(library, VectorIndex):
+        library.require_embedder(embedder_name(embedder))
     settings = {"key": "call_key", "k": F.col("k"), "threshold": F.col("threshold")}
     output = search_output(F.col("sources"), F.col("threshold"))
 
@@ -93,7 +98,13 @@ def search_tool(
             hits = exact_search(queries, library, width=None, **settings)
         return with_sources(calls, hits, "call_key").withColumn("output", output)
 
-    return Tool(SEARCH_TOOL, "Find the passages of the library that best match a query.", SEARCH_PARAMETERS, run)
+    @contextmanager
+    def opened() -> Iterator[Tool]:
+        with library.keeping_lists() as index:
+            yield search_tool(index, embedder, n_probes)
+
+    description = "Find the passages of the library that best match a query."
+    return Tool(SEARCH_TOOL, description, SEARCH_PARAMETERS, run, opened if isinstance(library, VectorIndex) else None)
 
 
 def sql_function_tool(name: str, description: str, parameters: Mapping[str, Parameter]) -> Tool:
@@ -146,32 +157,39 @@ def parse_arguments(calls: DataFrame, tool_name: str, parameters: Mapping[str, P
     return typed.withColumn("status", status).withColumns(only_if_ok).drop("_given", "_tool")
 
 
-def with_results(rows: DataFrame, calls: Column, n_calls: int, tools: Sequence[Tool]) -> DataFrame:
-    """Run each row's array of call items and add their ``results``, for ``result_of`` to look up.
-
-    ``n_calls`` is about how many there are in all. Rows with equal calls share the work. A call
-    that can't run gets an error text as its output and disturbs no other call.
-    """
-    if not tools:
-        return rows.withColumn("results", F.array().cast(f"array<{RESULT}>"))
-    keyed = rows.withColumn("_calls", F.transform(calls, _identity))
-    keyed = keyed.withColumn("_calls_key", F.sha2(F.to_json("_calls"), 256))
-    distinct = keyed.select("_calls_key", F.posexplode("_calls").alias("_place", "_call")).distinct()
-    pending = distinct.selectExpr("_calls_key", "_call", "_calls_key || _place AS call_key", "_call.*")
-    pending = spread(pending, n_calls, "call_key")
-
-    served = reduce(DataFrame.unionByName, (_serve(tool, pending) for tool in tools))
-    # An output repeats the texts of its sources, so a result weighs about twice its output.
-    n_bytes = F.expr("sum(2 * octet_length(concat_ws('', result.arguments, result.output)) + 256)")
-    gathered = served.groupBy("_calls_key").agg(F.collect_list("result").alias("results"), n_bytes.alias("_bytes"))
-    return keyed.join(lookup_side(gathered, F.col("_bytes")), "_calls_key", "left").select(*rows.columns, "results")
-
-
-def result_of(call: Column, tools: Sequence[Tool]) -> Column:
-    """The ``status``, ``output`` and ``sources`` of a call item; null if it has yet to be run."""
-    found = F.get(F.filter("results", lambda result: _identity(result) == _identity(call)), 0)
-    unknown = F.expr(f"struct(NULL, NULL, '{UNKNOWN_TOOL}', '{ERROR_PREFIX}{UNKNOWN_TOOL}', array())").cast(RESULT)
-    return F.when(call["name"].isin([tool.name for tool in tools]), found).otherwise(unknown)
+class Toolbox(ExitStack):
+    """Runs tables of calls while it is open. Each distinct call is run once, however often and late it is made."""
+
+    def __init__(self, tools: Sequence[Tool]):
+        super().__init__()
+        self._tools = [self.enter_context(tool.opened()) if tool.opened else tool for tool in tools]
+        self._results: DataFrame | None = None
+        self._n_bytes = 0
+
+    def with_results(self, rows: DataFrame, call: Column, n_rows: int) -> DataFrame:
+        """Add the ``result`` of each row's call item: its ``status``, ``output`` and ``sources``.
+
+        A call that can't run gets an error text as its output and disturbs no other call.
+        """
+        identity = call["name"].alias("name"), call["arguments"].alias("arguments")
+        keyed = rows.withColumn("call_key", F.sha2(F.to_json(F.struct(*identity)), 256))
+        unknown = F.expr(f"struct('{UNKNOWN_TOOL}', '{ERROR_PREFIX}{UNKNOWN_TOOL}', array())").cast(RESULT)
+        if not self._tools:
+            return rows.withColumn("result", unknown)
+        self._run_new(keyed.select("call_key", *identity).distinct(), n_rows)
+        is_known = call["name"].isin([tool.name for tool in self._tools])
+        answered = keyed.join(broadcast_within_limit(self._results, self._n_bytes), "call_key", "left")
+        return answered.select(*rows.columns, F.when(is_known, F.col("result")).otherwise(unknown).alias("result"))
+
+    def _run_new(self, calls: DataFrame, n_calls: int) -> None:
+        if self._results is not None:
+            calls = calls.join(broadcast_within_limit(self._results, self._n_bytes), "call_key", "left_anti")
+        served = reduce(DataFrame.union, (_serve(tool, spread(calls, n_calls, "call_key")) for tool in self._tools))
+        # An output repeats the texts of its sources, so a result weighs about twice its output.
+        n_bytes = F.sum(2 * F.coalesce(F.octet_length("result.output"), F.lit(0)) + 256)
+        served, seen = checkpoint_measured(served, n_bytes=n_bytes)
+        self._results = served if self._results is None else self._results.union(served)
+        self._n_bytes += seen["n_bytes"] or 0
 
 
 def output_item(call: Column, result: Column) -> Column:
@@ -180,7 +198,7 @@ def output_item(call: Column, result: Column) -> Column:
 
 
 def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
-    """``_calls_key`` and ``result`` of each pending call that names this tool."""
+    """``call_key`` and ``result`` of each pending call that names this tool."""
     parsed = checkpoint(parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters))
     is_ok = F.col("status") == "ok"
     answered = tool.run(parsed.where(is_ok))
@@ -188,11 +206,7 @@ def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
 
     def as_results(calls: DataFrame) -> DataFrame:
         sources = F.col("sources") if "sources" in set(calls.columns) - set(parsed.columns) else F.array()
-        result = F.struct("_call.name", "_call.arguments", "status", "output", sources).cast(RESULT)
-        return calls.select("_calls_key", result.alias("result"))
+        result = F.struct("status", "output", sources).cast(RESULT)
+        return calls.select("call_key", result.alias("result"))
 
     return as_results(answered).unionByName(as_results(refused))
-
-
-def _identity(call: Column) -> Column:
-    return F.struct(call["name"].alias("name"), call["arguments"].alias("arguments"))

@@ -15,7 +15,7 @@ from shelfmark.operators.agent_models import AgentModel, chat_model, keyword_mod
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.requests import distinct_requests
 from shelfmark.operators.retrieval import Questions, question_table
-from shelfmark.operators.tools import Tool, output_item, result_of, search_tool, with_results
+from shelfmark.operators.tools import Tool, Toolbox, output_item, search_tool
 from shelfmark.session import checkpoint_measured
 from shelfmark.sources.tables import as_frame, overwrite_table
 
@@ -32,7 +32,7 @@ def open_agent(
     """An agent that searches a ``library``: an index folder, opened once for all runs, or embedded chunks.
 
     The built-in keyword model drives it unless another is given. An extra tool that is named like
-    the search tool replaces it.
+    the search tool replaces it. An index that ``embedder`` didn't make is refused.
     """
     search = search_tool(VectorIndex.load(spark, library) if isinstance(library, str) else library, embedder, n_probes)
     tools = list({tool.name: tool for tool in (search, *extra_tools)}.values())
@@ -71,12 +71,13 @@ def serve_pending_calls(
     waiting = distinct_requests(as_frame(spark, requests).where(next_action("input") == RUN_TOOL))
     waiting, seen = checkpoint_measured(waiting, n_calls=F.count("*"))
     call, result = last_item("input"), F.col("result")
-    served = with_results(waiting, F.array(call), seen["n_calls"], tools).withColumn("result", result_of(call, tools))
+    with Toolbox(tools) as toolbox:
+        served = toolbox.with_results(waiting, call, seen["n_calls"])
     outcome = {
         "call_id": call["call_id"],
         "status": result["status"],
         "output": result["output"],
         "input": F.concat("input", F.array(output_item(call, result))),
     }
-    overwrite_table(served.withColumns(outcome).drop("results", "result"), history_table)
+    overwrite_table(served.withColumns(outcome).drop("result"), history_table)
     return spark.table(history_table)

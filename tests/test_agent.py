@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import history
 from shelfmark.operators import requests
 from shelfmark.operators.agent import Agent
-from shelfmark.operators.agent_models import AgentModel, keyword_model
+from shelfmark.operators.agent_models import keyword_model
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.scoring import ALL_SCORERS
@@ -70,7 +70,7 @@ HISTORIES = [
 @pytest.fixture(scope="module")
 def search(spark, tmp_path_factory):
     chunks = embed(frame(spark, "embedded_chunks", CHUNKS))
-    return search_tool(VectorIndex.learn(chunks).save(str(tmp_path_factory.mktemp("index"))))
+    return search_tool(VectorIndex.learn(chunks, embedder="builtin").save(str(tmp_path_factory.mktemp("index"))))
 
 
 def test_arguments_are_typed_strictly(spark):
@@ -132,15 +132,27 @@ def test_a_custom_session_key_hides_the_conversation_even_when_empty(spark):
     assert tuples(rows.select(requests.session_id(), requests.session_origin())) == [found for _, _, found in cases]
 
 
-@pytest.mark.parametrize(("foresees", "max_steps"), [(True, 10), (True, 3), (True, 0), (False, 10)])
-def test_the_table_of_histories_advances_as_each_would_alone(spark, search, foresees, max_steps):
-    model = keyword_model() if foresees else AgentModel(keyword_model().next_item)
-    responses = Agent([search], model, max_steps).respond(payloads(spark, HISTORIES))
+@pytest.mark.parametrize("max_steps", [10, 3, 0])
+def test_the_table_of_histories_advances_as_each_would_alone(spark, search, max_steps):
+    responses = Agent([search], keyword_model(), max_steps).respond(payloads(spark, HISTORIES))
     briefly = F.transform("output", lambda one: F.array(one["type"], history.item_text(one)))
     found = [list(map(tuple, items)) for _, items in sorted(tuples(responses.select("request_id", briefly)))]
     assert found == [naive.run_agent(CORPUS, given, max_steps) for given in HISTORIES]
 
 
+def test_a_tool_sees_each_issued_call_once_and_no_other(spark):
+    seen = []
+
+    def counting(calls):
+        seen.extend(query for (query,) in tuples(calls.select("query")))
+        return calls.withColumn("output", F.when(F.col("query").startswith("c"), "\n[Source 1]").otherwise("none"))
+
+    agent = Agent([Tool(history.SEARCH_TOOL, "Counts.", SEARCH_PARAMETERS, counting)], keyword_model())
+    ended = agent.run(payloads(spark, [[user(text)] for text in ("a b c d e", "b c d e", "B, c d e", "x c d e")]))
+    assert sorted(seen) == ["a b c d e", "b c d e", "c d e", "x c d e"]
+    assert sorted(tuples(ended.select(F.size(history.calls_in("output"))))) == [(2,), (2,), (2,), (3,)]
+
+
 def test_sql_functions_serve_as_tools(spark, search, database):
     spark.sql(
         f"CREATE FUNCTION {database}.greet(name STRING, times INT) RETURNS STRING RETURN repeat('hi ', times) || name"
