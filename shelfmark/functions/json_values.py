@@ -12,9 +12,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> Da
     """Add column ``name``: the JSON object in ``text`` as ``shape``, or null if it isn't one.
 
     Parts of the object that don't fit ``shape`` become null on their own. Of repeated keys the
-    last counts, which Spark offers only as a session setting.
+    last counts, in a session that has passed through ``session.tune``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing "[text, seal]" and finding
     # the seal in second place proves that the text was one value and nothing more.
     seal = F.xxhash64(text)

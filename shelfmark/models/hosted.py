@@ -30,6 +30,8 @@ API_KEY_VARIABLE = "SHELFMARK_API_KEY"
 
 TIMEOUT_SECONDS = 300
 
+NO_REPLY = "the model gave no reply"
+
 # HTTP statuses that are worth another try, and those that fault the one request.
 PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 REFUSING_STATUSES = (400, 413, 415, 422)
@@ -66,7 +68,7 @@ def post_json(url: str, payload: dict) -> dict:
 class Endpoint:
     """A hosted model with a rate limit for the whole job.
 
-    The job runs ``concurrency`` tasks and each keeps to its part of ``calls_per_second``.
+    The job runs ``concurrency`` tasks at a time and each keeps to its part of ``calls_per_second``.
     A call that meets a rate limit or an outage is repeated with exponential backoff.
     """
 
@@ -144,7 +146,7 @@ class HostedChat(HostedModel):
     temperature: float = 0.1
 
     def __call__(self, prompt: str | list[dict]) -> str:
-        return self._complete([{"role": "user", "content": prompt}])["content"]
+        return _content_of(self._complete([{"role": "user", "content": prompt}]))
 
     def _complete(self, messages: list[dict], **options) -> dict:
         if self.max_tokens is not None:
@@ -155,22 +157,22 @@ class HostedChat(HostedModel):
 
 @dataclass
 class HostedToolChooser(HostedChat):
-    """Continues an agent's history with a call to one of the described tools, or with the assistant's message."""
+    """Continues an agent's history with all the tool calls of one reply, or with the assistant's message."""
 
     tool_specs: Sequence[dict] = ()
 
-    def __call__(self, history: Sequence[dict]) -> dict:
-        messages = [_as_chat_message(entry) for entry in history if entry]
-        reply = self._complete(messages, tools=list(self.tool_specs), parallel_tool_calls=False)
-        if calls := reply.get("tool_calls"):
-            return {"type": CALL, "call_id": calls[0]["id"], **calls[0]["function"]}
-        return {"type": MESSAGE, "role": "assistant", "content": reply["content"]}
+    def __call__(self, history: Sequence[dict]) -> list[dict]:
+        reply = self._complete([_as_chat_message(entry) for entry in history if entry], tools=list(self.tool_specs))
+        calls = [{"type": CALL, "call_id": call["id"], **call["function"]} for call in reply.get("tool_calls") or ()]
+        return calls or [{"type": MESSAGE, "role": "assistant", "content": _content_of(reply)}]
 
 
 @dataclass
 class HostedLayout(HostedModel):
     """Has a vision model transcribe a file. An image file is its own page image."""
 
+    reads_text_files = False
+
     def __call__(self, content: bytes) -> list[dict]:
         media_type = next((name for start, name in MEDIA_TYPES.items() if content.startswith(start)), None)
         if media_type is None:
@@ -190,6 +192,12 @@ class HostedLayout(HostedModel):
             raise RequestRefused(f"the reply is not a layout: {error!r}") from error
 
 
+def _content_of(message: dict) -> str:
+    if message.get("content") is None:
+        raise RequestRefused(message.get("refusal") or NO_REPLY)
+    return message["content"]
+
+
 def _as_chat_message(entry: dict) -> dict:
     if entry["type"] == CALL:
         function = {"name": entry["name"], "arguments": entry["arguments"]}

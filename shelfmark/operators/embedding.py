@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.errors import is_a
 from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors, true_positions, unit_rows
 from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm
 from shelfmark.models.hashing import Embedder, HashingEmbedder
-from shelfmark.operators.generation import within_concurrency
+from shelfmark.models.hosted import RequestRefused
+from shelfmark.operators.generation import model_name, within_limits
 
 # Texts per embedder call for document chunks and for the shorter page chunks.
 DOCUMENT_BATCH_SIZE = 15
@@ -31,6 +33,11 @@ FORMS = {
 BROKEN_VECTORS = ("missing", "wrong_width", "not_finite")
 
 
+def embedder_name(embedder: Embedder | None) -> str:
+    """The name under which an index records this embedder; ``None`` is the built-in one."""
+    return model_name(embedder or HashingEmbedder)
+
+
 def embed(
     rows: DataFrame,
     text: Column | str = "chunk",
@@ -42,6 +49,7 @@ def embed(
     """Set ``embedding`` to the vector of each row's text; a null text isn't sent and gets null.
 
     Every task calls the embedder, by default the built-in one, with at most ``batch_size`` texts.
+    If it refuses a call, the texts are sent one by one, and only those that it refuses alone get null.
     ``with_calls`` adds the ``batch_id`` and ``batch_size`` of the call that carried the row.
     """
     if batch_size < 1:
@@ -55,10 +63,12 @@ def embed(
         for batch in batches:
             texts = batch.drop_null().to_pylist()
             calls = [texts[start : start + batch_size] for start in range(0, len(texts), batch_size)]
-            replies = [_checked(model(call), len(call), widths) for call in calls]
+            vectors = [vector for call in calls for vector in _vectors_for(model, call, widths)]
+            given = np.flatnonzero([vector is not None for vector in vectors])
+            matrix = np.stack([vectors[place] for place in given]) if len(given) else np.empty((0, 0), np.float32)
             call_of_text = np.arange(len(texts)) // batch_size
             fields = {
-                "embedding": to_column(np.concatenate(replies) if replies else np.empty((0, 0), np.float32)),
+                "embedding": scatter(to_column(matrix), given, len(texts)),
                 "batch_id": pa.array([uuid.uuid4().hex for _ in calls], pa.string()).take(call_of_text),
                 "batch_size": pa.array(map(len, calls), pa.int32()).take(call_of_text),
             }
@@ -66,11 +76,27 @@ def embed(
             yield scatter(results, true_positions(batch.is_valid()), len(batch))
 
     # Marked non-deterministic so that the optimizer never copies a paid call into a filter.
-    called = within_concurrency(rows, model).withColumn("_reply", embedded.asNondeterministic()(text))
+    reply = embedded.asNondeterministic()(text)
+    called = within_limits(rows, model, lambda part: part.withColumn("_reply", reply), batch_size)
     kept = ("embedding", "batch_id", "batch_size") if with_calls else ("embedding",)
     return called.withColumns({name: F.col("_reply")[name] for name in kept}).drop("_reply")
 
 
+def _vectors_for(model: Embedder, texts: list[str], widths: set[int]) -> list[np.ndarray | None]:
+    try:
+        return list(_checked(model(texts), len(texts), widths))
+    except Exception as error:
+        if not is_a(error, RequestRefused):
+            raise
+        return [_vectors_for(model, [text], widths)[0] for text in texts] if len(texts) > 1 else [None]
+
+
+def refused_texts(embedded: DataFrame, text: str = "chunk") -> DataFrame:
+    """The rows whose text the embedder gave no vector for, with that as their ``problem``."""
+    refused = embedded.where(F.isnull("embedding") & F.isnotnull(text)).drop("embedding")
+    return refused.withColumn("problem", F.lit("refused by the embedder"))
+
+
 def _checked(vectors, n_texts: int, widths: set[int]) -> np.ndarray:
     if len(vectors) != n_texts:
         raise ValueError(f"The embedder returned {len(vectors)} vectors for {n_texts} texts.")

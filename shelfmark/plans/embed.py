@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,23 +13,30 @@ from pyspark.sql import functions as F
 
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.latent import DEFAULT_WIDTH, LatentEmbedder
-from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, Form, embed
+from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, Form, embed, refused_texts
 from shelfmark.operators.quality import RELEVANT_GRADE, score_pairs
 from shelfmark.operators.scoring import area_under_curve
 from shelfmark.sources.tables import append_to_table, as_frame, overwrite_table
 
 log = logging.getLogger(__name__)
 
+# Sees the rows on their way into a store. If it makes a task fail, as ``assert_true`` can, the old rows stay.
+Check = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class EmbeddingReport:
-    """``n_done`` of ``n_total`` chunks are saved; this run made ``n_calls`` embedder calls."""
+    """``n_done`` of ``n_total`` chunks are saved; this run made ``n_calls`` embedder calls.
+
+    ``n_refused`` of this run's chunks were refused by the embedder, and are saved without a vector.
+    """
 
     n_done: int
     n_total: int
     n_calls: int
     width: int | None
     seconds: float
+    n_refused: int = 0
 
 
 def embed_table(
@@ -40,11 +48,12 @@ def embed_table(
     text: str = "chunk",
     form: Form = "raw",
     with_calls: bool = False,
+    check: Check | None = None,
 ) -> EmbeddingReport:
     """Overwrite ``embedding_table`` with the chunks and their vectors; the options are those of ``embed``."""
     started, meter = time.monotonic(), _Meter()
     embedded = meter.watch(embed(as_frame(spark, chunks), text, embedder, batch_size, form, True), with_calls)
-    n_chunks = overwrite_table(embedded, embedding_table)
+    n_chunks = overwrite_table(check(embedded) if check else embedded, embedding_table)
     return meter.report(n_chunks, n_chunks, started)
 
 
@@ -56,30 +65,40 @@ def resume_embedding(
     batch_size: int = DOCUMENT_BATCH_SIZE,
     n_slices: int = 16,
     stop_after: int | None = None,
+    quarantine_table: str | None = None,
 ) -> EmbeddingReport:
     """Embed the chunks whose ``id`` is not yet in ``embedding_table``, and mark them with this ``run``.
 
     The missing ids are cut into ``n_slices`` ranges of equal size and each is saved when done,
     so a failure costs one slice at most. ``stop_after`` ends the run after that many slices, for
     a daily quota. What is saved decides what is missing, so no progress record can go stale.
+    Chunks that the embedder refuses aren't tried again; ``quarantine_table`` lists them if it is named.
     """
     started, meter = time.monotonic(), _Meter()
     missing, n_done, run = as_frame(spark, chunks).drop("embedding"), 0, 1
     if spark.catalog.tableExists(embedding_table):
         saved = spark.table(embedding_table)
         n_done, run = saved.agg(F.count("*"), F.coalesce(F.max("run"), F.lit(0)) + 1).first()
-        meter.widths.update(width for (width,) in saved.select(F.size("embedding")).take(1))
+        meter.widths.update(saved.where(F.isnotnull("embedding")).select(F.size("embedding")).first() or ())
         missing = missing.join(saved.select("id"), "id", "left_anti")
 
-    cuts = F.percentile_approx("id", [i / n_slices for i in range(1, n_slices + 1)])
-    n_missing, last_ids = missing.agg(F.count("*"), cuts).first()
+    quantiles = F.percentile_approx("id", [i / n_slices for i in range(1, n_slices + 1)])
+    n_missing, lowest, highest, ends = missing.agg(F.count("*"), F.min("id"), F.max("id"), quantiles).first()
     n_total = n_done + n_missing
+    # Quantiles of large ids are rounded, so they serve only as inner cuts and the outer slices are open.
     # With nothing missing there is one empty slice, so that the table exists afterwards.
-    for after, last in list(pairwise([None, *sorted(set(last_ids or [0]))]))[:stop_after]:
-        in_slice = (F.col("id") <= last) & (F.lit(True) if after is None else F.col("id") > after)
-        embedded = meter.watch(embed(missing.where(in_slice), "chunk", embedder, batch_size, with_calls=True))
+    cuts = sorted({min(max(end, lowest), highest - 1) for end in ends[:-1]}) if lowest != highest else []
+    slices = list(pairwise([None, *cuts, None]))
+    for after, last in slices[:stop_after]:
+        part = missing if after is None else missing.where(F.col("id") > after)
+        part = part if last is None else part.where(F.col("id") <= last)
+        embedded = meter.watch(embed(part, "chunk", embedder, batch_size, with_calls=True))
         n_done += append_to_table(embedded.withColumn("run", F.lit(run)), embedding_table)
         log.info("%d of %d chunks are embedded", n_done, n_total)
+    if slices[:stop_after] == slices and n_done != n_total:
+        raise RuntimeError(f"The run has ended with {n_done} of {n_total} chunks saved. Every chunk needs an id.")
+    if quarantine_table:
+        overwrite_table(refused_texts(spark.table(embedding_table)), quarantine_table)
     return meter.report(n_done, n_total, started)
 
 
@@ -113,6 +132,7 @@ class _Meter:
             self._observations[-1],
             F.sum(1 / F.col("batch_size")).alias("n_calls"),
             F.collect_set(F.array_size("embedding")).alias("widths"),
+            F.count_if(F.isnotnull("batch_size") & F.isnull("embedding")).alias("n_refused"),
         )
         return watched if with_calls else watched.drop("batch_id", "batch_size")
 
@@ -122,6 +142,7 @@ class _Meter:
         if len(widths) > 1:
             raise ValueError(f"The embedder returned vectors of uneven widths: {sorted(widths)}.")
         n_calls = round(sum(one["n_calls"] or 0 for one in measured))
-        report = EmbeddingReport(n_done, n_total, n_calls, min(widths, default=None), time.monotonic() - started)
+        n_refused, seconds = sum(one["n_refused"] for one in measured), time.monotonic() - started
+        report = EmbeddingReport(n_done, n_total, n_calls, min(widths, default=None), seconds, n_refused)
         log.info("%s", report)
         return report

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -26,6 +28,8 @@ TUNING = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     # Split a hot key's partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of repeated keys in JSON the last counts. Without this such a text is no JSON at all.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # The size of a row of a few numbers in a broadcast table.
@@ -44,7 +48,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in those ``TUNING`` settings that the session leaves open. None of them changes a result."""
+    """Fill in those ``TUNING`` settings that the session leaves open."""
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -58,6 +62,7 @@ class Limits:
     broadcast_vectors: int
     broadcast_bytes: int
     task_vectors: int
+    task_calls: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -65,6 +70,7 @@ class Limits:
             broadcast_vectors=int(spark.conf.get("spark.shelfmark.maxBroadcastVectors", "16384")),
             broadcast_bytes=int(spark.conf.get("spark.shelfmark.maxBroadcastBytes", str(64 << 20))),
             task_vectors=int(spark.conf.get("spark.shelfmark.maxTaskVectors", "8192")),
+            task_calls=int(spark.conf.get("spark.shelfmark.maxTaskCalls", "500")),
         )
 
 
@@ -77,9 +83,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfmark-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="shelfmark-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

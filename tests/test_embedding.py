@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfmark.models.hashing import TOKEN, HashingEmbedder
+from shelfmark.models.hosted import RequestRefused
 from shelfmark.models.latent import LatentEmbedder
 from shelfmark.operators.embedding import embed, with_unit_vectors
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding
@@ -81,6 +82,34 @@ def test_a_crashed_run_is_finished_without_embedding_saved_chunks_again(spark, d
     assert sorted(tuples(spark.table(table))) == [(n, str(n), [n], 1 + n // 20) for n in range(40)]
 
 
+@pytest.mark.parametrize("ids", [f"{2**60}L + id", f"-{2**60}L - id", "xxhash64(id)"])
+def test_ids_too_large_for_a_double_are_each_embedded_once(spark, database, ids):
+    chunks, table = numbers(spark, 40).selectExpr(f"{ids} AS id", "chunk"), f"{database}.vectors"
+    assert 0 < resume_embedding(spark, chunks, table, n_slices=2, stop_after=1).n_done < 40
+    resume_embedding(spark, chunks, table, n_slices=2)
+    assert sorted(tuples(spark.table(table).select("id", "chunk"))) == sorted(tuples(chunks))
+
+
+def test_a_full_run_that_leaves_a_chunk_out_says_so(spark, database):
+    chunks = numbers(spark, 10).selectExpr("nullif(id, 3) AS id", "chunk")
+    with pytest.raises(RuntimeError, match="9 of 10"):
+        resume_embedding(spark, chunks, f"{database}.vectors", n_slices=2)
+
+
+def test_a_refused_text_is_set_aside_and_its_batch_goes_through(spark, database):
+    def picky(texts):
+        if "7" in texts:
+            raise RequestRefused("made up")
+        return [[int(text)] for text in texts]
+
+    table, quarantine = f"{database}.vectors", f"{database}.refused"
+    report = resume_embedding(spark, numbers(spark, 20), table, picky, n_slices=1, quarantine_table=quarantine)
+    assert (report.n_done, report.n_refused) == (20, 1)
+    assert dict(tuples(spark.table(table).select("id", "embedding"))) == {n: [n] for n in range(20)} | {7: None}
+    assert tuples(spark.table(quarantine).select("id", "problem")) == [(7, "refused by the embedder")]
+    assert resume_embedding(spark, numbers(spark, 20), table, picky).n_calls == 0
+
+
 def test_the_learned_embedder_links_words_that_occur_together(spark, tmp_path):
     topics = ["pump valve pressure seal", "battery voltage charger cell", "lens focus aperture shutter"]
     texts = [" ".join(words[:n] + words[n + 1 :]) for words in map(str.split, topics) for n in range(4)]

@@ -2,9 +2,11 @@
 
 import json
 import time
+from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from shelfmark.functions.prompts import CLEANING_PROMPT, NO_ANSWER
 from shelfmark.models.hosted import Endpoint, HostedChat, HostedEmbedder, HostedLayout, RequestRefused
@@ -79,17 +81,24 @@ def test_models_are_configured_in_the_session(spark, settings):
     )
 
 
-def test_hosted_embeddings_are_put_back_in_order_within_the_concurrency(spark):
+def test_hosted_embeddings_come_in_order_from_a_few_small_tasks_at_a_time(spark, settings):
     def post(url, payload):
-        return {
-            "data": [{"index": place, "embedding": [int(text)]} for place, text in enumerate(payload["input"])][::-1]
-        }
+        task = TaskContext.get()
+        vectors = ([int(text), task.stageId(), task.partitionId()] for text in payload["input"])
+        return {"data": [{"index": place, "embedding": vector} for place, vector in enumerate(vectors)][::-1]}
+
+    settings({"spark.shelfmark.maxTaskCalls": "5"})
+    chunks = spark.range(600).selectExpr("id", "string(id) AS chunk")
+    vectors = dict(tuples(embed(chunks, embedder=HostedEmbedder(endpoint(post, concurrency=2))).drop("chunk")))
+    assert {key: vector[0] for key, vector in vectors.items()} == {n: n for n in range(600)}
+    texts_by_task = Counter((stage, task) for _, stage, task in vectors.values())
+    assert max(texts_by_task.values()) < 1.3 * 5 * 15
+    assert sorted(Counter(stage for stage, _ in texts_by_task).values()) == [2, 2, 2, 2]
 
-    embedded = embed(
-        spark.range(40).selectExpr("id", "string(id) AS chunk"), embedder=HostedEmbedder(endpoint(post, concurrency=2))
-    )
-    assert sorted(tuples(embedded.drop("chunk"))) == [(n, [n]) for n in range(40)]
-    assert embedded.rdd.getNumPartitions() == 2
+
+def test_a_null_reply_is_a_refusal():
+    with pytest.raises(RequestRefused, match="no reply"):
+        HostedLayout(chatting(lambda payload: {"content": None}))(pdfs.with_pages("text"))
 
 
 def test_a_refused_question_falls_back_on_extraction(spark):
@@ -162,19 +171,25 @@ def test_a_chat_model_judges_with_a_reason(spark):
     assert tuples(verdicts) == [(True, False, None, "Risky."), (None, None, None, "the reply gave no reason")]
 
 
-def test_a_chat_model_drives_the_agent(spark):
+def test_a_chat_model_drives_the_agent_and_all_calls_of_a_reply_are_answered(spark):
     def reply(payload):
         last = payload["messages"][-1]
         if last["role"] == "tool":
             roles = [message["role"] for message in payload["messages"]]
             return {"content": f"{roles} {last['tool_call_id']} {last['content']}"}
-        function = {"name": payload["tools"][0]["function"]["name"], "arguments": json.dumps({"text": last["content"]})}
-        return {"tool_calls": [{"id": "id-1", "function": function}]}
+        name = payload["tools"][0]["function"]["name"]
+        functions = ({"name": name, "arguments": json.dumps({"text": word})} for word in last["content"].split())
+        return {"tool_calls": [{"id": f"id-{n}", "function": function} for n, function in enumerate(functions)]}
 
     tools = [sql_function_tool("upper", "Shouts.", {"text": Parameter("string", "What to shout.")})]
     agent = Agent(tools, chat_model(HostedChat(chatting(reply)), tools))
-    (response,) = dicts(
-        agent.respond(frame(spark, "agent_requests", [{"request_id": 1, "input": [item(role="user", content="hey")]}]))
-    )
-    assert [one["type"] for one in response["output"]] == ["function_call", "function_call_output", "message"]
-    assert response["output"][-1]["content"] == "['system', 'user', 'assistant', 'tool'] id-1 HEY"
+    requests = frame(spark, "agent_requests", [{"request_id": 1, "input": [item(role="user", content="hey you")]}])
+    (response,) = dicts(agent.respond(requests))
+    *steps, last = response["output"]
+    assert [(one["call_id"], one["output"]) for one in steps] == [
+        ("id-0", None),
+        ("id-0", "HEY"),
+        ("id-1", None),
+        ("id-1", "YOU"),
+    ]
+    assert last["content"] == "['system', 'user', 'assistant', 'tool', 'assistant', 'tool'] id-1 YOU"
