@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfmark.schemas import TABLES
-from shelfmark.session import tune
+from shelfmark.session import checkpoint, tune
 from shelfmark.sources.filesystem import Location
 
+# Table formats that are bare files, whose own overwrite deletes the old rows before it writes the new.
+FILE_FORMATS = ("parquet", "orc")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds a table of ``data_dir``."""
@@ -49,44 +56,61 @@ def overwrite_table(rows: DataFrame, name: str) -> int:
 
     New columns are accepted and columns that ``rows`` lack stay, filled with nulls. A changed
     type would break the table's readers, so it is refused before anything is touched.
+
+    A write that fails leaves the old rows and columns. A table of bare files is written to a new folder
+    beside it and then pointed there; earlier folders stay for their readers, until a retention job clears them.
     """
-    return _insert(rows, name, overwrite=True)
+    spark, written = rows.sparkSession, Observation()
+    rows, added = _fitted(rows, name)
+    described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+    if described["provider"].lower() not in FILE_FORMATS or described.keys() & {"partition_columns", "num_buckets"}:
+        return _insert(checkpoint(rows), name, added, overwrite=True)
+
+    home = re.sub(r"\.versions/[0-9a-f]{32}$", "", described["location"].rstrip("/"))
+    folder = f"{home}.versions/{uuid.uuid4().hex}"
+    rows.observe(written, F.count("*").alias("rows")).write.save(folder, described["provider"])
+    _add_columns(spark, name, added)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+    return written.get["rows"]
 
 
 def append_to_table(rows: DataFrame, name: str) -> int:
     """Add rows to a named table, under the same rules, and return how many were written."""
-    return _insert(rows, name, overwrite=False)
+    rows, added = _fitted(rows, name)
+    return _insert(rows, name, added, overwrite=False)
 
 
-def _insert(rows: DataFrame, name: str, overwrite: bool) -> int:
-    offered = {column.lower() for column in rows.columns}
-    columns = [
-        rows[field.name] if field.name.lower() in offered else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in _make_room(rows, name)
-    ]
-    written = Observation()
-    rows.select(columns).observe(written, F.count("*").alias("rows")).write.insertInto(name, overwrite)
+def _insert(rows: DataFrame, name: str, added: list[StructField], overwrite: bool) -> int:
+    spark, written = rows.sparkSession, Observation()
+    _add_columns(spark, name, added)
+    in_order = rows.select(spark.table(name).columns)
+    in_order.observe(written, F.count("*").alias("rows")).write.insertInto(name, overwrite)
     return written.get["rows"]
 
 
-def _make_room(rows: DataFrame, name: str) -> list[StructField]:
-    """Create the table or add the columns that it lacks, and return all of its columns.
+def _fitted(rows: DataFrame, name: str) -> tuple[DataFrame, list[StructField]]:
+    """The rows with the table's columns first, and the columns that the table still lacks.
 
-    The table exists before any row is written. Otherwise a write that stops half-way would leave
-    a folder that the catalog doesn't know, and Spark would refuse the rerun.
+    A missing table is created before any row is written. Otherwise a write that stops half-way would
+    leave a folder that the catalog doesn't know, and Spark would refuse the rerun.
     """
     spark = rows.sparkSession
     offered = {field.name.lower(): field for field in rows.schema.toNullable()}
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, schema=StructType(list(offered.values())))
-        return list(offered.values())
+        return rows, []
 
-    stored = spark.table(name).schema.fields
-    for field in stored:
-        old_type, new_type = (one.dataType.simpleString() for one in (field, offered.pop(field.name.lower(), field)))
+    columns = []
+    for field in spark.table(name).schema:
+        given = offered.pop(field.name.lower(), None)
+        old_type, new_type = (one.dataType.simpleString() for one in (field, given or field))
         if new_type != old_type:
             raise ValueError(f"Column {field.name} of {name} is {old_type} and can't become {new_type}.")
+        columns.append((rows[field.name] if given else F.lit(None).cast(field.dataType)).alias(field.name))
     added = list(offered.values())
-    if added:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", {"name": name})
-    return [*stored, *added]
+    return rows.select(*columns, *(field.name for field in added)), added
+
+
+def _add_columns(spark: SparkSession, name: str, columns: list[StructField]) -> None:
+    if columns:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(columns).toDDL()})", {"name": name})

@@ -7,7 +7,7 @@ from shelfmark.sources import versioned
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import overwrite_table
 from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
-from tests.support import tuples
+from tests.support import dicts, tuples
 
 
 def rows(spark, *pairs):
@@ -44,6 +44,21 @@ def test_a_first_write_that_stops_half_way_can_be_run_again(spark, database):
     assert overwrite_table(spark.range(8), f"{database}.t") == spark.table(f"{database}.t").count() == 8
 
 
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (part)"])
+def test_a_failed_overwrite_keeps_the_old_rows_and_columns(spark, database, tmp_path, layout):
+    name = f"{database}.t"
+    spark.sql(f"CREATE TABLE {name} (id bigint, part int) USING parquet {layout} LOCATION '{tmp_path}/a b%'")
+    spark.sql(f"INSERT INTO {name} VALUES (-1, 0)")
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id", "1 AS part")
+    with pytest.raises(Exception, match="stop"):
+        overwrite_table(failing.withColumn("new", F.lit(True)), name)
+    assert dicts(spark.table(name)) == [{"id": -1, "part": 0}]
+    for _ in range(2):
+        overwrite_table(spark.table(name).selectExpr("id + 1 AS id", "1 AS part", "true AS new"), name)
+    assert dicts(spark.table(name)) == [{"id": 1, "part": 1, "new": True}]
+    assert {path.name for path in tmp_path.iterdir()} <= {"a b%", "a b%.versions"}
+
+
 def test_a_lookup_sees_only_the_newest_rows_of_the_wanted_keys(spark, stored, either_plan):
     stored.upsert(rows(spark, ("b", None), ("c", 6), ("d", 7)))
     wanted = rows(spark, ("a", 0), ("a", 0), ("b", 0), ("c", 0), ("unknown", 0))
