@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.errors import is_a
 from shelfmark.functions.text import PAGE_BREAK, file_name, strip
 from shelfmark.sources.pdf import PdfReader, UnreadablePdf, page_texts
 
@@ -27,11 +28,12 @@ def describe_paths(files: DataFrame) -> DataFrame:
 
 
 def file_kind(content: str = "content") -> Column:
-    """``empty``, ``pdf``, ``cut_pdf``, ``text`` or ``unsupported``; names often lie, so bytes decide."""
+    """``gone``, ``empty``, ``pdf``, ``cut_pdf``, ``text`` or ``unsupported``; names often lie, so bytes decide."""
     raw = F.col(content)
     text = raw.cast("string")
     return (
-        F.when(F.length(raw) == 0, "empty")
+        F.when(raw.isNull(), "gone")
+        .when(F.length(raw) == 0, "empty")
         .when(F.startswith(raw, F.lit(PDF_START)), F.when(text.rlike(r"%%EOF\s*+\z"), "pdf").otherwise("cut_pdf"))
         .when(~F.contains(raw, F.lit(b"\0")) & F.is_valid_utf8(text), "text")
         .otherwise("unsupported")
@@ -79,7 +81,9 @@ def _read_pdf(content: bytes | None, pdf_reader: PdfReader) -> dict:
         return {"pages": []}
     try:
         pages = pdf_reader(content)
-    except UnreadablePdf as error:
+    except Exception as error:
+        if not is_a(error, UnreadablePdf):
+            raise
         return {"pages": [], "problem": str(error)}
     return {"pages": pages, "problem": None if pages else "no pages"}
 

@@ -8,12 +8,13 @@ from shelfmark.models.hosted import HostedLayout
 from shelfmark.operators import landing, web
 from shelfmark.plans import documents, screening
 from shelfmark.session import scratch_database
+from shelfmark.sources.files import list_files
 from shelfmark.sources.tables import load, load_spread
 
 
 def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its folder, name, extension, size and time; no file is opened."""
-    return landing.describe_paths(load(spark, data_dir, "landing_files"))
+    return landing.describe_paths(list_files(spark, load(spark, data_dir, "landing_files")))
 
 
 def check_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

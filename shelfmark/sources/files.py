@@ -1,73 +1,97 @@
-"""A landing folder of raw files as rows of ``path, modification_time, length, content``."""
+"""A landing folder of raw files as rows of ``path, modification_time, length, content``.
+
+Spark's own file source lists on the driver, hides names that start with a dot or an underscore, and
+passes over empty files. Every landed file must be accounted for, so tasks list and read the folder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from math import ceil
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.sources.filesystem import Location, input_files, open_in_task
+from shelfmark.schemas import TABLES
+from shelfmark.session import MAX_TASKS, checkpoint_measured, spread
+from shelfmark.sources.filesystem import Location, open_in_task
+
+ENTRIES = "path string, modification_time timestamp, length bigint, is_folder boolean"
+
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 16 << 20
+
+# What opening a file costs, in bytes that could be read meanwhile.
+OPENING_BYTES = 256 << 10
+
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILES_PER_BATCH = 1000
+def read_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """Read every file of a folder and its subfolders, or pass on a table that already has this shape."""
+    return with_content(list_files(spark, source), source) if isinstance(source, str) else source
 
 
-def read_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
-    """Read a folder with its subfolders, or pass on a table that already has this shape.
+def list_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """The same without ``content``; no file is opened. Paths are relative to the folder.
 
-    Paths are relative to the folder. A file is opened only if ``content`` is used. As everywhere
-    in Spark, names that start with a dot or an underscore are hidden.
+    The folders of one depth are listed side by side, and the listing is saved in the shared scratch space.
     """
     if not isinstance(source, str):
-        return source
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(source)
-    return _relative_to(scan.unionByName(_empty_files(scan)), Location(spark, source))
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow a folder and its subfolders; Spark's streaming source passes over empty files."""
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
-        .load(folder)
-    )
-    return _relative_to(scan, Location(spark, folder))
-
-
-def file_stream_options(files_per_batch: int) -> dict[str, str]:
-    """Bound a batch, and lift the default by which files a week older than the newest are ignored."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-
-
-def _relative_to(scan: DataFrame, folder: Location) -> DataFrame:
-    start = len(folder.qualified().rstrip("/")) + 2
-    return scan.select(
-        F.substr("path", F.lit(start)).alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
-
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files that Spark has listed but leaves out of every scan because they have no bytes."""
-
-    @F.arrow_udf("timestamp")
-    def modified(uris: pa.Array) -> pa.Array:
-        files = (open_in_task(uri) for uri in uris.to_pylist())
-        return pa.array([system.get_file_info(path).mtime for system, path in files], pa.timestamp("us", "UTC"))
-
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
-    unseen = listed.withColumn("path", _hadoop_spelling("uri")).join(scan.select("path"), "path", "left_anti")
-    return unseen.select(
-        "path",
-        modified("uri").alias("modificationTime"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").alias("content"),
-    )
-
-
-def _hadoop_spelling(uri: str) -> Column:
-    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"^(\w+):///", "$1:/")
+        return source.drop("content")
+    if not (root := Location(spark, source)).exists():
+        raise FileNotFoundError(f"There is no folder {source}.")
+    address = root.uri()
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = open_in_task(address)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = system.get_file_info(FileSelector(f"{top}/{folder}", allow_not_found=True))
+            entries = [entry for entry in entries if entry.type in (FileType.File, FileType.Directory)]
+            yield pa.record_batch(
+                {
+                    "path": pa.array([entry.path[len(top) + 1 :] for entry in entries], pa.string()),
+                    "modification_time": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+                    "length": pa.array([entry.size for entry in entries], pa.int64()),
+                    "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
+                }
+            )
+
+    depths, folders, n_folders = [], spark.sql("SELECT '' AS path"), 1
+    while n_folders:
+        listed = spread(folders, n_folders, "path").mapInArrow(entries_of, ENTRIES)
+        listed, seen = checkpoint_measured(listed, n_folders=F.count_if("is_folder"))
+        depths.append(listed.where("NOT is_folder").drop("is_folder"))
+        folders, n_folders = listed.where("is_folder").select("path"), seen["n_folders"]
+    return reduce(DataFrame.union, depths)
+
+
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of the listed files, in tasks of even load. A file that has gone meanwhile gets null."""
+    spark = listing.sparkSession
+    address = Location(spark, folder).uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = open_in_task(address)
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                contents.append(_content(system, f"{top}/{path}"))
+                n_bytes += len(contents[-1] or b"")
+                if n_bytes >= BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    n_files, cost = listing.agg(F.count("*"), F.sum(F.col("length") + OPENING_BYTES)).first()
+    n_tasks = max(1, min(spark.sparkContext.defaultParallelism, n_files), ceil((cost or 0) / BYTES_PER_TASK))
+    described = listing.select("path", "modification_time", "length")
+    return described.repartition(min(n_tasks, MAX_TASKS), "path").mapInArrow(read, TABLES["landing_files"])
+
+
+def _content(system: FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None

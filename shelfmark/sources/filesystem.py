@@ -28,6 +28,10 @@ class Location:
         """The absolute path with its scheme, as Spark's file sources spell it."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The same with special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -60,12 +64,11 @@ class Location:
             raise FileExistsError(f"Another job has written {self.qualified()} in the meantime.")
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs that Spark has listed for a scan. ``inputFiles`` would fetch them from the JVM one call at a time."""
-    joined = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return joined.split("\n") if joined else []
+def n_input_files(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan; their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
 
 
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Resolve one of the ``input_files`` inside a task, where no JVM is at hand."""
+    """Resolve the ``uri`` of a ``Location`` inside a task, where no JVM is at hand."""
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from shelfmark.operators import landing
 from shelfmark.plans.screening import screen_files
-from shelfmark.sources.files import read_files
+from shelfmark.sources.files import list_files, read_files
 from shelfmark.sources.pdf import UnreadablePdf, page_texts
 from tests import pdfs
 from tests.support import dicts, plan_of, tuples
@@ -18,6 +18,8 @@ FILES = {
     "sub folder/deep/empty 1+1%.pdf": b"",
     "cut.pdf": pdfs.with_pages("lost")[:-20],
     "rotten.pdf": pdfs.with_pages("lost").replace(b"4 0 obj", b"9 9 xxx"),
+    "_index.md": b"listed",
+    "_old/.b.txt": b"too",
     "latin": "é".encode("latin-1"),
     "wide.txt": "a".encode("utf-16-le"),
 }
@@ -96,8 +98,8 @@ def test_corrupted_bytes_never_raise_anything_else(start, length, patch):
         pass
 
 
-def test_listing_includes_subfolders_and_empty_files_and_reads_no_content(spark, folder):
-    listing = landing.describe_paths(read_files(spark, folder))
+def test_listing_includes_subfolders_hidden_and_empty_files_and_reads_no_content(spark, folder):
+    listing = landing.describe_paths(list_files(spark, folder))
     rows = {row["path"]: row for row in dicts(listing)}
     assert {path: row["length"] for path, row in rows.items()} == {
         path: len(content) for path, content in FILES.items()
@@ -105,7 +107,7 @@ def test_listing_includes_subfolders_and_empty_files_and_reads_no_content(spark,
     assert all(row["modification_time"] for row in rows.values())
     assert list(rows["sub folder/notes (2) 100%+[x].MD"].values())[1:4] == ["sub folder", "notes (2) 100%+[x].MD", "md"]
     assert list(rows["latin"].values())[1:4] == ["", "latin", None]
-    assert "content:binary" not in plan_of(listing)
+    assert "content" not in plan_of(listing)
 
 
 def test_bytes_decide_and_a_damaged_file_fails_no_other(spark, folder):
@@ -116,6 +118,8 @@ def test_bytes_decide_and_a_damaged_file_fails_no_other(spark, folder):
         "sub folder/deep/empty 1+1%.pdf": ("empty", [], True),
         "cut.pdf": ("cut_pdf", [], True),
         "rotten.pdf": ("pdf", [], True),
+        "_index.md": ("text", ["listed"], False),
+        "_old/.b.txt": ("text", ["too"], False),
         "latin": ("unsupported", [], True),
         "wide.txt": ("unsupported", [], True),
     }
@@ -128,6 +132,6 @@ def test_the_pdf_reader_is_replaceable(spark, folder):
 
 def test_screening_writes_both_lists_without_bytes(spark, folder, database):
     screen_files(spark, folder, f"{database}.readable", f"{database}.quarantine")
-    assert sorted(tuples(spark.table(f"{database}.readable").select("kind"))) == [("pdf",), ("pdf",), ("text",)]
+    assert sorted(tuples(spark.table(f"{database}.readable").select("kind"))) == [("pdf",)] * 2 + [("text",)] * 3
     assert spark.table(f"{database}.quarantine").count() == 4
     assert "content" not in spark.table(f"{database}.readable").columns

@@ -45,11 +45,12 @@ def event(event_id, request_id, minute, finished=None, late=0, kind="response.ou
 
 
 def test_files_are_ingested_once_however_old(spark, folders, tmp_path):
-    (tmp_path / "feed/sub").mkdir(parents=True)
+    (tmp_path / "feed/_old").mkdir(parents=True)
     for name, content, age in [
         ("a.pdf", pdfs.with_pages("one", ""), 2e9),
-        ("sub/b.txt", b"two", 1e3),
+        ("_old/b.txt", b"two", 1e3),
         ("c", b"\xff", 1e3),
+        (".empty", b"", 1e3),
     ]:
         (tmp_path / "feed" / name).write_bytes(content)
         os.utime(tmp_path / "feed" / name, (age, age))
@@ -57,11 +58,25 @@ def test_files_are_ingested_once_however_old(spark, folders, tmp_path):
             spark, folders["feed"], folders["out"], folders["quarantine"], folders["checkpoint"]
         ).awaitTermination()
     assert written(spark, folders["out"], "path", "page_num", "text") == [
+        ("_old/b.txt", 1, "two"),
         ("a.pdf", 1, "one"),
         ("a.pdf", 2, ""),
-        ("sub/b.txt", 1, "two"),
     ]
-    assert written(spark, folders["quarantine"], "path", "problem") == [("c", "unsupported")]
+    assert written(spark, folders["quarantine"], "path", "problem") == [(".empty", "empty"), ("c", "unsupported")]
+
+
+def test_a_file_that_lands_while_a_batch_is_stopped_is_not_lost(spark, folders, tmp_path, monkeypatch):
+    def ingest(name):
+        (tmp_path / "feed" / name).write_text(name)
+        places = (folders[purpose] for purpose in ("feed", "out", "quarantine", "checkpoint"))
+        indexing.ingest_files(spark, *places).awaitTermination()
+
+    (tmp_path / "feed").mkdir()
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="by zero"):
+        patched.setattr(indexing.landing, "unreadable_files", lambda files: 1 / 0)
+        ingest("first")
+    ingest("second")
+    assert written(spark, folders["out"], "text") == [("first",), ("second",)]
 
 
 def test_a_late_change_never_undoes_a_newer_one(spark, folders, deliver):
