@@ -7,22 +7,28 @@ beat it is ignored, so changes may arrive late, twice or in any order.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import WIDTH
 from shelfmark.operators.changes import as_versions, newer_versions, newest_versions
 from shelfmark.operators.chunking import TEXT
-from shelfmark.operators.embedding import embed
-from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.embedding import embed, embedder_name
+from shelfmark.operators.index import VectorIndex, WrongEmbedder
 from shelfmark.operators.packing import unit_array
 from shelfmark.plans.build import Recipe
-from shelfmark.session import checkpoint, lookup_side
+from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured, lookup_side
 from shelfmark.sources.tables import as_frame
 from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
 
+# A store is partitioned by a hash of the path, so that a change reads about this many documents' rows.
+DOCUMENTS_PER_BUCKET = 4096
+FEWEST_BUCKETS = 8
+MOST_BUCKETS = 1 << 16
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -33,20 +39,40 @@ class DocumentStore:
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder, key=["path"])
+        return VersionedTable(self.spark, self.folder, ["bucket", "path"], ["bucket"], _by_bucket)
 
-    def rebuild(self, documents: DataFrame | str) -> None:
-        """Start over from the documents of a full build."""
-        self.table.overwrite(self._rows_for(as_versions(as_frame(self.spark, documents))))
+    def rebuild(self, documents: DataFrame | str, n_buckets: int | None = None) -> None:
+        """Start over from the documents of a full build. Give ``n_buckets`` if the store is to grow far beyond them."""
+        documents = as_frame(self.spark, documents)
+        n_buckets = n_buckets or min(MOST_BUCKETS, max(FEWEST_BUCKETS, ceil(documents.count() / DOCUMENTS_PER_BUCKET)))
+        rows = self._rows_for(as_versions(documents)).withColumn("bucket", _bucket(n_buckets))
+        self.table.overwrite(rows, {"n_buckets": n_buckets, "embedder": self.embedder})
 
     def merge(self, changes: DataFrame | str, batch: Batch | None = None) -> None:
         """Apply the changes that are newer than what is stored, all in one step."""
         changes = as_frame(self.spark, changes)
-        if self.table.exists():
-            winners = newer_versions(changes, self._versions_in(self.table.lookup(changes)))
-        else:
-            winners = newest_versions(changes)
-        self.table.upsert(self._rows_for(winners), batch)
+        if not self.table.exists():
+            self.rebuild(changes.limit(0))
+        saved = self.table.latest().properties
+        if saved["embedder"] != self.embedder:
+            raise WrongEmbedder(f"The store holds vectors of {saved['embedder']}, not of {self.embedder}.")
+        winners = newer_versions(changes, self._versions_in(self.rows_of(changes)))
+        self.table.upsert(self._rows_for(winners).withColumn("bucket", _bucket(saved["n_buckets"])), batch)
+
+    def rows_of(self, paths: DataFrame) -> DataFrame:
+        """The stored rows of the paths that occur in a table. Only their buckets are read."""
+        commit = self.table.latest()
+        wanted = paths.select(_bucket(commit.properties["n_buckets"]).alias("bucket"), "path").distinct()
+        wanted, seen = checkpoint_measured(
+            wanted, buckets=F.collect_set("bucket"), bytes=F.sum(F.octet_length("path") + NARROW_ROW_BYTES)
+        )
+        in_buckets = self.table.read(commit).where(f"bucket IN ({','.join(map(str, seen['buckets'] or [-1]))})")
+        return in_buckets.join(broadcast_within_limit(wanted.select("path"), seen["bytes"]), "path", "left_semi")
+
+    @property
+    def embedder(self) -> str | None:
+        """The name of the model whose vectors the store holds, if it holds any."""
+        return None
 
     def versions(self) -> DataFrame:
         """One row for every path ever seen, with its winning ``modification_time`` and ``change_id``."""
@@ -73,20 +99,24 @@ class ChunkStore(DocumentStore):
 
     recipe: Recipe = Recipe()
 
+    @property
+    def embedder(self) -> str:
+        return embedder_name(self.recipe.embedder)
+
     def read(self) -> DataFrame:
-        """The chunks that exist now, ready to search or index: ``id`` is a hash of path and position.
+        """The chunks that exist now, ready to search or index. Their key is ``path`` and ``chunk_no``.
 
-        Each has its unit vector packed in ``embedding`` and as the plain array ``unit``.
+        Each has its unit vector packed in ``embedding`` and as the plain array ``unit``, and a hash of its
+        key as ``id``, by which equal scores are ranked.
         """
-        chunks = self.table.read().where(F.isnotnull("chunk_no")).drop("change_id", "n_chunks")
-        return chunks.withColumns({"id": F.xxhash64("path", "chunk_no"), "unit": unit_array()})
+        return _as_chunks(self.table.read()).withColumn("unit", unit_array())
 
     def learn_index(self, index_folder: str) -> VectorIndex:
         """Save a clustered index of the chunks that exist now, which ``align_index`` can keep up to date."""
         chunks = self.read()
-        some_vector = chunks.select("embedding.width").first()
+        some_vector = chunks.select("embedding.width").dropna().first()
         width = some_vector["width"] if some_vector else WIDTH
-        return VectorIndex.learn(chunks, self.recipe.vectors_per_list, width).save(index_folder)
+        return VectorIndex.learn(chunks, self.recipe.vectors_per_list, width, self.embedder, "path").save(index_folder)
 
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")
@@ -117,24 +147,26 @@ def refresh_chunks(store: ChunkStore, changes: DataFrame | str) -> DataFrame:
     return compared.withColumns({"action": action, **counts}).select("path", "action", *counts)
 
 
-def align_index(store: ChunkStore, index_folder: str) -> VectorIndex:
+def align_index(store: ChunkStore, index_folder: str, paths: DataFrame | None = None) -> VectorIndex:
     """Bring the index that a store has learned up to date with that store, without training again.
 
-    Documents are compared by their digest, one narrow row each. Only those that differ are rewritten,
-    in one step. The comparison needs no record of earlier runs, so a missed or repeated one does no harm.
+    The entries of the documents in the table of ``paths`` are replaced in one step, and none is read, so
+    the cost follows what has changed. Doing so twice does no harm. Without ``paths``, as after a missed
+    run, they are found by comparing one narrow row of each document on either side.
     """
     index = VectorIndex.load(store.spark, index_folder)
-    if index.n_lists == 0:
+    index.require_embedder(store.embedder)
+    if index.n_lists == 0 or index.layout.key != "path":
         return store.learn_index(index_folder)
-    chunks = store.read().drop("unit")
-    stored, indexed = (rows.where("chunk_no = 0").select("path", "digest") for rows in (chunks, index.entries))
-    on_one_side = stored.union(indexed).groupBy("path", "digest").count().where("count = 1")
-    changed = lookup_side(on_one_side.select("path"), F.octet_length("path"))
-
-    entering = checkpoint(index.assign(chunks.join(changed, "path", "left_semi"), "id"))
-    leaving = index.entries.join(changed, "path", "left_semi").join(entering.select("id"), "id", "left_anti")
-    removals = leaving.select("id", "list_id", F.lit(True).alias(REMOVED))
-    index.update(entering.unionByName(removals, allowMissingColumns=True))
+    if paths is None:
+        sides = store.read(), index.entries
+        stored, indexed = (rows.where("chunk_no = 0").select("path", "digest") for rows in sides)
+        paths = stored.union(indexed).groupBy("path", "digest").count().where("count = 1")
+
+    rows = store.rows_of(paths)
+    # A mark takes a path's earlier entries away, which matters for those that bring no new ones.
+    marks = rows.where(F.isnull("embedding")).select("path", F.lit(True).alias(REMOVED))
+    index.update(index.assign(_as_chunks(rows), "id").unionByName(marks, allowMissingColumns=True))
     return VectorIndex.load(store.spark, index_folder)
 
 
@@ -154,3 +186,16 @@ def prune(spark: SparkSession, index_folder: str, changes: DataFrame | str) -> V
     payload = {name: F.when(~F.col(REMOVED), F.col(name)) for name in ("chunk", "embedding")}
     index.update(affected.where(F.col(REMOVED) | ~F.col("stale")).withColumns({"stale": F.lit(True), **payload}))
     return VectorIndex.load(spark, index_folder)
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(n_buckets)).cast("int")
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "path")
+
+
+def _as_chunks(rows: DataFrame) -> DataFrame:
+    chunks = rows.where(F.isnotnull("chunk_no")).drop("change_id", "n_chunks", "bucket")
+    return chunks.withColumn("id", F.xxhash64("path", "chunk_no"))

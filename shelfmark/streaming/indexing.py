@@ -13,9 +13,8 @@ from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.build import Recipe
 from shelfmark.plans.refresh import ChunkStore, align_index
 from shelfmark.session import checkpoint
-from shelfmark.sources.files import stream_files
 from shelfmark.sources.versioned import Batch, VersionedTable
-from shelfmark.streaming.feeds import read_feed, start
+from shelfmark.streaming.feeds import follow_files, read_feed, start
 
 
 def ingest_files(
@@ -34,7 +33,9 @@ def ingest_files(
         pages.append(landing.file_pages(parsed, "modification_time", "kind"), batch)
         quarantine.append(landing.unreadable_files(parsed), batch)
 
-    return start(stream_files(spark, source) if isinstance(source, str) else source, write, checkpoint_folder, every)
+    if isinstance(source, str):
+        return follow_files(spark, source, write, checkpoint_folder, every)
+    return start(source, write, checkpoint_folder, every)
 
 
 def sync_chunks(
@@ -49,13 +50,14 @@ def sync_chunks(
     """Apply the document change feed to a chunk store, and to the clustered index of it if one is named.
 
     The store itself knows each path's newest version, so no change is too late and none counts twice.
+    A batch reads only its own paths' buckets of the store, and none of the index's entries.
     """
     store = ChunkStore(spark, store_folder, recipe)
 
     def write(changes: DataFrame, batch: Batch) -> None:
         store.merge(changes, batch)
         if index_folder:
-            align_index(store, index_folder)
+            align_index(store, index_folder, changes)
 
     return start(read_feed(spark, feed, "doc_changes"), write, checkpoint_folder, every)
 
