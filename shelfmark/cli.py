@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import queries
 from shelfmark.functions.prompts import citation
-from shelfmark.models.hosted import HostedChat, HostedEmbedder
+from shelfmark.models.hosted import HostedChat, HostedEmbedder, HostedLayout
 from shelfmark.operators.agent import MAX_STEPS
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import ANSWER_K
@@ -27,12 +27,8 @@ from shelfmark.session import get_session, scratch_database
 from shelfmark.streaming.indexing import sync_chunks
 from shelfmark.streaming.serving import serve_agent
 
-# The build job for each kind of document table.
-TABLE_BUILDS = {
-    "parsed": build.build_from_parsed,
-    "web-pages": build.build_from_web_pages,
-    "markdown": build.build_from_markdown,
-}
+# The build job for each kind of document table that needs no cleaning model.
+TEXT_BUILDS = {"web-pages": build.build_from_web_pages, "markdown": build.build_from_markdown}
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -57,11 +53,23 @@ def _build(spark: SparkSession, options: Namespace) -> build.IndexReport:
     database = _database(spark, options)
     if options.kind == "vectors":
         chunks, quarantine = _table(spark, options.source), f"{database}.vectors_quarantined"
-        return build.build_from_vectors(spark, chunks, options.index, quarantine, options.vectors_per_list)
-    tables, recipe = build.BuildTables.in_database(database), _recipe(spark, options)
+        return build.build_from_vectors(
+            spark, chunks, options.index, quarantine, options.vectors_per_list, embedder=options.embedder
+        )
+    target = build.BuildTables.in_database(database), options.index, _recipe(spark, options)
+    # A whole document is rewritten, so the cleaning model's reply has no limit.
+    cleaner = HostedChat.configured(spark, "chat", max_tokens=None)
     if options.kind == "files":
-        return build.build_from_files(spark, options.source, tables, options.index, recipe)
-    return TABLE_BUILDS[options.kind](spark, _table(spark, options.source), tables, options.index, recipe)
+        return build.build_from_files(spark, options.source, *target, HostedLayout.configured(spark, "layout"), cleaner)
+    if options.kind == "parsed":
+        return build.build_from_parsed(spark, _table(spark, options.source), *target, cleaner)
+    return TEXT_BUILDS[options.kind](spark, _table(spark, options.source), *target)
+
+
+def _switch_embedder(spark: SparkSession, options: Namespace) -> build.IndexReport:
+    """Embed an index's texts anew with the configured embedder, or else the built-in one."""
+    embedder, quarantine = HostedEmbedder.configured(spark, "embedding"), "chunks_quarantined"
+    return build.switch_embedder(spark, options.index, embedder, f"{_database(spark, options)}.{quarantine}")
 
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -155,8 +163,9 @@ def _parser() -> ArgumentParser:
         return command
 
     command = add("build", _build, learning)
-    command.add_argument("kind", choices=["files", *TABLE_BUILDS, "vectors"])
+    command.add_argument("kind", choices=["files", "parsed", *TEXT_BUILDS, "vectors"])
     command.add_argument("source", help="the landing folder, or a TABLE of that kind")
+    command.add_argument("--embedder", metavar="NAME", help="for vectors: the model that made them")
 
     command = add("ask", _ask, searching)
     asked = command.add_mutually_exclusive_group(required=True)
@@ -176,6 +185,7 @@ def _parser() -> ArgumentParser:
     add("serve-stream", _serve_stream, streaming, stepping).add_argument("--events", required=True, metavar="FOLDER")
     add("evaluate", _evaluate, stepping).add_argument("cases", metavar="TABLE")
     add("prune", _prune, indexed).add_argument("changes", metavar="TABLE")
+    add("switch-embedder", _switch_embedder, indexed)
     add("compact", _compact, indexed)
     return parser
 

@@ -30,6 +30,16 @@ def clean(documents: DataFrame, chat: ChatModel | None = None) -> DataFrame:
     return rendered.drop("parsed_content").withColumnRenamed("markdown", "clean_markdown_text")
 
 
+def clean_or_refuse(documents: DataFrame, chat: ChatModel | None = None) -> DataFrame:
+    """``path`` and the model's reply as it stands, or else the ``problem``. Without a model the rules reply."""
+    if chat is None:
+        replied = render(documents).withColumn("reply", F.nullif("markdown", F.lit("")))
+        replied = replied.withColumn("error", F.when(F.isnull("reply"), "the layout holds no text"))
+    else:
+        replied = call_model(documents.select("path", "parsed_content"), cleaning_prompt("parsed_content"), chat)
+    return replied.select("path", F.col("reply").alias("clean_markdown_text"), F.col("error").alias("problem"))
+
+
 def markdown_status(text: Column) -> Column:
     """The first that applies: missing, blank, json, code_block or ok."""
     return (

@@ -20,11 +20,12 @@ FORMAT_VERSION = "2.0"
 HEADING = r"\A[^\n]{0,79}[^\n.!?:;,]\z"
 
 
-def parse_layout(files: DataFrame, model: LayoutModel | None = None) -> DataFrame:
-    """Replace ``content`` by ``parsed_content`` (JSON), ``parsed_by`` and the array ``images``.
+def parse_layout(files: DataFrame, model: LayoutModel | None = None, fall_back: bool = True) -> DataFrame:
+    """Replace ``content`` by ``parsed_content`` (JSON), ``parsed_by``, ``n_pages``, any ``problem`` and the ``images``.
 
-    PDFs and images go to the model. Text files, and all files when there is no model or it
-    refuses, are read from their text layer by rules; a scan then carries an error and no text.
+    Every file goes to the model, or only PDFs and images if its ``reads_text_files`` is false. The others
+    are read from their text layer by rules, and with ``fall_back`` so are those that the model refuses.
+    A scan then carries an error and no text.
     """
     raw = F.col("_raw")
     starts = (start for start, media_type in MEDIA_TYPES.items() if media_type.startswith("image/"))
@@ -39,9 +40,11 @@ def parse_layout(files: DataFrame, model: LayoutModel | None = None) -> DataFram
     )
     if model is not None:
         understood = F.col("reply").isNotNull()
-        read = call_model(read, F.when(is_image | (F.col("kind") == "pdf"), raw), model, PAGES).withColumns(
+        is_sent = is_image | (F.col("kind") == "pdf") | F.lit(getattr(model, "reads_text_files", True))
+        by_rules = F.when(F.isnull("error") | F.lit(fall_back), F.col("pages"))
+        read = call_model(read, F.when(is_sent, raw), model, PAGES).withColumns(
             {
-                "pages": F.coalesce("reply", "pages"),
+                "pages": F.coalesce("reply", by_rules, F.array()),
                 "problem": F.when(~understood, F.coalesce("error", "problem")),
                 "parsed_by": F.when(understood, model_name(model)).otherwise(F.col("parsed_by")),
             }
@@ -54,6 +57,8 @@ def parse_layout(files: DataFrame, model: LayoutModel | None = None) -> DataFram
         "length",
         _as_json().alias("parsed_content"),
         "parsed_by",
+        F.size("pages").alias("n_pages"),
+        "problem",
         F.filter(images, lambda one: one["image"].isNotNull()).alias("images"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.binding import bind
 from shelfmark.functions.json_values import json_integer, json_string, with_json_object
-from shelfmark.functions.text import PAGE_BREAK, file_name, has_text, strip
+from shelfmark.functions.text import HEADING_PREFIXES, PAGE_BREAK, file_name, has_text, strip
 from shelfmark.session import checkpoint_measured
 
 # Leaves stay variants so that their JSON type can be tested; a cast would turn "3" into 3.
@@ -20,9 +20,6 @@ JSON_SHAPE = """struct<
         elements: array<struct<type: variant, content: variant, page_id: variant>>>,
     error_status: array<variant>>"""
 
-# The markdown prefix of each element type that has one.
-HEADING_PREFIXES = {"title": "# ", "section_header": "## "}
-
 NOTHING_PARSED = "No parsed documents found. Please check your input volume and parsing step."
 
 

@@ -1,14 +1,14 @@
 """Building an index, from whichever stage the documents have reached.
 
 Every stage overwrites its table and the next one reads that table back, so nothing is parsed or
-embedded twice and a rerun after a stop leaves no partial or doubled rows. Searches keep seeing
-the old index until the new one is complete.
+embedded twice and a rerun after a stop leaves no partial or doubled rows. Readers keep seeing a
+table's old rows, and searches the old index, until the new ones are complete.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
 from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.models.hashing import Embedder
-from shelfmark.models.hosted import ChatModel
+from shelfmark.models.hosted import ChatModel, LayoutModel
 from shelfmark.operators import chunking, cleaning, embedding, landing, parsed, web
 from shelfmark.operators.index import VectorIndex
-from shelfmark.plans.embed import embed_table
+from shelfmark.operators.layout import parse_layout
+from shelfmark.plans.embed import Check, EmbeddingReport, embed_table
 from shelfmark.schemas import TABLES
 from shelfmark.session import checkpoint, checkpoint_measured
 from shelfmark.sources.files import read_files
 from shelfmark.sources.pdf import PdfReader, page_texts
-from shelfmark.sources.tables import as_frame, overwrite_table
+from shelfmark.sources.tables import append_to_table, as_frame, no_rows, overwrite_table
 
 log = logging.getLogger(__name__)
 
@@ -75,15 +76,78 @@ class PageTableReport:
     n_set_aside: int
 
 
+@dataclass(frozen=True)
+class Rebuild:
+    """Replaces the chunk table, the embedding table and the index, in this order.
+
+    Each step reads what the one before has saved. A step that fails leaves its store as it was, and can
+    be run again by itself.
+    """
+
+    spark: SparkSession
+    tables: BuildTables
+    index_folder: str
+    recipe: Recipe = Recipe()
+
+    def run(self, documents: DataFrame, set_aside: DataFrame | None = None) -> IndexReport:
+        """All three steps. The quarantine table gets the rows ``set_aside`` before, and any refused chunks."""
+        if set_aside is None:
+            set_aside = no_rows(self.spark, "path string, problem string")
+        n_set_aside = overwrite_table(set_aside, self.tables.quarantine)
+        n_chunks = self.write_chunks(documents)
+        if self.write_vectors().n_refused:
+            refused = embedding.refused_texts(self.spark.table(self.tables.embedded))
+            n_set_aside += append_to_table(refused.select("path", "problem", "chunk_no"), self.tables.quarantine)
+        index = self.write_index()
+        return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), index.width, index.n_lists, n_set_aside))
+
+    def write_chunks(self, documents: DataFrame, check: Check | None = None) -> int:
+        chunks = chunking.chunk(documents.select("path", chunking.TEXT), splitter=self.recipe.splitter)
+        chunks = chunks.withColumn("id", F.monotonically_increasing_id())
+        return overwrite_table(check(chunks) if check else chunks, self.tables.chunked)
+
+    def write_vectors(self, check: Check | None = None) -> EmbeddingReport:
+        tables, recipe = self.tables, self.recipe
+        return embed_table(self.spark, tables.chunked, tables.embedded, recipe.embedder, recipe.batch_size, check=check)
+
+    def write_index(self, check: Check | None = None) -> VectorIndex:
+        chunks = self.spark.table(self.tables.embedded)
+        (width,) = chunks.where(F.isnotnull("embedding")).select(F.size("embedding")).first() or (WIDTH,)
+        name = embedding.embedder_name(self.recipe.embedder)
+        index = VectorIndex.learn(chunks, self.recipe.vectors_per_list, width, name)
+        return (replace(index, entries=check(index.entries)) if check else index).save(self.index_folder)
+
+
 def build_from_files(
-    spark: SparkSession, source: DataFrame | str, tables: BuildTables, index_folder: str, recipe: Recipe = Recipe()
+    spark: SparkSession,
+    source: DataFrame | str,
+    tables: BuildTables,
+    index_folder: str,
+    recipe: Recipe = Recipe(),
+    layout: LayoutModel | None = None,
+    chat: ChatModel | None = None,
 ) -> IndexReport:
-    """Index a landing folder, or a table of files. Unreadable files are set aside with the reason."""
-    overwrite_table(landing.parse_files(read_files(spark, source), recipe.pdf_reader), tables.parsed)
+    """Index a landing folder, or a table of files. Unreadable files are set aside with the reason.
+
+    Without models the files' text layers are indexed. With a ``layout`` model, which can also read scans, or a
+    ``chat`` model to clean with, each file is parsed into typed elements and rewritten as markdown first.
+    Rules stand in for the model that isn't given. A file that either model refuses is set aside, with the
+    ``status`` ``not_parsed`` or ``not_cleaned``.
+    """
+    files, rebuild = read_files(spark, source), Rebuild(spark, tables, index_folder, recipe)
+    if layout is None and chat is None:
+        overwrite_table(landing.parse_files(files, recipe.pdf_reader), tables.parsed)
+        files = spark.table(tables.parsed)
+        return rebuild.run(files.withColumn(chunking.TEXT, landing.document_text()), landing.unreadable_files(files))
+
+    overwrite_table(parse_layout(files, layout, fall_back=False).drop("images"), tables.parsed)
     files = spark.table(tables.parsed)
-    n_set_aside = overwrite_table(landing.unreadable_files(files), tables.quarantine)
-    documents = files.select("path", landing.document_text().alias(chunking.TEXT))
-    return _index_texts(documents, tables, index_folder, recipe, n_set_aside)
+    cleaned = checkpoint(cleaning.clean_or_refuse(files.where(F.isnull("problem")), chat))
+    not_parsed, not_cleaned = (
+        rows.where(F.isnotnull("problem")).select("path", "problem", F.lit(status).alias("status"))
+        for rows, status in ((files, "not_parsed"), (cleaned, "not_cleaned"))
+    )
+    return rebuild.run(cleaned, not_parsed.union(not_cleaned))
 
 
 def build_from_parsed(
@@ -101,8 +165,7 @@ def build_from_parsed(
     cleaned = checkpoint(cleaned.select("path", chunking.TEXT, F.when(broken, F.col("raw_json")).alias("raw_json")))
     problem = F.when(F.isnull("raw_json"), "missing").otherwise("bad_json")
     set_aside = cleaned.where(broken).select("path", problem.alias("problem"), "raw_json")
-    n_set_aside = overwrite_table(set_aside, tables.quarantine)
-    return _index_texts(cleaned, tables, index_folder, recipe, n_set_aside)
+    return Rebuild(spark, tables, index_folder, recipe).run(cleaned, set_aside)
 
 
 def build_from_web_pages(
@@ -119,18 +182,7 @@ def build_from_markdown(
     spark: SparkSession, documents: DataFrame | str, tables: BuildTables, index_folder: str, recipe: Recipe = Recipe()
 ) -> IndexReport:
     """Chunk, embed and index a table of ``path`` and ``clean_markdown_text``."""
-    return _index_texts(as_frame(spark, documents), tables, index_folder, recipe, n_set_aside=0)
-
-
-def _index_texts(
-    documents: DataFrame, tables: BuildTables, index_folder: str, recipe: Recipe, n_set_aside: int
-) -> IndexReport:
-    spark = documents.sparkSession
-    chunks = chunking.chunk(documents.select("path", chunking.TEXT), splitter=recipe.splitter)
-    n_chunks = overwrite_table(chunks.withColumn("id", F.monotonically_increasing_id()), tables.chunked)
-    width = embed_table(spark, tables.chunked, tables.embedded, recipe.embedder, recipe.batch_size).width or WIDTH
-    index = VectorIndex.learn(spark.table(tables.embedded), recipe.vectors_per_list, width).save(index_folder)
-    return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), width, index.n_lists, n_set_aside))
+    return Rebuild(spark, tables, index_folder, recipe).run(as_frame(spark, documents))
 
 
 def build_from_vectors(
@@ -140,16 +192,43 @@ def build_from_vectors(
     quarantine_table: str = "vectors_quarantined",
     vectors_per_list: int = 10,
     width: int = WIDTH,
+    embedder: str | None = None,
 ) -> IndexReport:
-    """Index a table of ``id, path, chunk, embedding``. Unusable vectors are set aside with the reason."""
+    """Index a table of ``id, path, chunk, embedding``. Unusable vectors are set aside with the reason.
+
+    Name the ``embedder`` that made the vectors, or the index will refuse questions that come as text.
+    """
     chunks = as_frame(spark, chunks)
     unusable = embedding.vector_checks(chunks.where(~is_usable("embedding", width)), width)
     n_set_aside = overwrite_table(unusable, quarantine_table)
-    index = VectorIndex.learn(chunks, vectors_per_list, width).save(index_folder)
+    index = VectorIndex.learn(chunks, vectors_per_list, width, embedder).save(index_folder)
     n_vectors = index.table.n_stored_rows()
     return _logged(IndexReport(n_vectors + n_set_aside, n_vectors, width, index.n_lists, n_set_aside))
 
 
+def switch_embedder(
+    spark: SparkSession,
+    index_folder: str,
+    embedder: Embedder | None = None,
+    quarantine_table: str = "chunks_quarantined",
+    batch_size: int = embedding.DOCUMENT_BATCH_SIZE,
+) -> IndexReport:
+    """Embed a saved index's own texts with another embedder, by default the built-in one, and learn new lists.
+
+    Vectors, lists and the embedder's name change in one step, so a switch that stops leaves the old index
+    in service. Entries keep their ids. Those whose text the new embedder refuses are set aside.
+    """
+    old = VectorIndex.load(spark, index_folder)
+    texts = old.entries.drop("embedding", "unit", "score", "list_id", "shelf")
+    embedded, seen = checkpoint_measured(
+        embedding.embed(texts, "chunk", embedder, batch_size, "packed"), n=F.count("*"), width=F.max("embedding.width")
+    )
+    n_set_aside = overwrite_table(embedding.refused_texts(embedded), quarantine_table)
+    width, name = seen["width"] or old.width, embedding.embedder_name(embedder)
+    new = VectorIndex.learn(embedded, old.layout.vectors_per_list, width, name, old.layout.key).save(index_folder)
+    return _logged(IndexReport(seen["n"], new.table.n_stored_rows(), width, new.n_lists, n_set_aside))
+
+
 def build_page_table(
     spark: SparkSession,
     source: DataFrame | str,

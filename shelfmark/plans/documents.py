@@ -30,7 +30,7 @@ def save_layouts(
     """Save each file's layout as JSON, and its page images by ``image_uri``; return the number of files."""
     layouts = checkpoint(layout.parse_layout(read_files(spark, source), model))
     n_images = overwrite_table(layouts.select("path", F.inline("images")), image_table)
-    n_files = overwrite_table(layouts.drop("images"), parsed_table)
+    n_files = overwrite_table(layouts.drop("images", "n_pages", "problem"), parsed_table)
     log.info("%d files and %d page images were saved", n_files, n_images)
     return n_files
 

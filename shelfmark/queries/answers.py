@@ -12,17 +12,18 @@ from shelfmark.models.hosted import HostedChat
 from shelfmark.operators.answers import answer
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, with_sources
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
-from shelfmark.queries.indexing import learned_index
+from shelfmark.queries.indexing import STORED_EMBEDDER, learned_index
 from shelfmark.queries.search import exact_top_k
-from shelfmark.session import checkpoint, scratch_database, scratch_folder
+from shelfmark.session import checkpoint, scratch_database
 from shelfmark.sources.tables import load, load_spread
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer with its four sources for every logged search, from a saved index."""
-    folder = learned_index(spark, data_dir).save(scratch_folder(spark, "index")).folder
+    folder = learned_index(spark, data_dir).folder
     searches, table = load(spark, data_dir, "search_log"), f"{scratch_database(spark)}.answers"
-    return answer_from_index(spark, folder, searches, table, key="search_id", width=WIDTH).drop("answered_by")
+    answers = answer_from_index(spark, folder, searches, table, "search_id", embedder=STORED_EMBEDDER, width=WIDTH)
+    return answers.drop("answered_by")
 
 
 def answer_questions_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:

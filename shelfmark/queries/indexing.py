@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.models.dry_run import first_line_layout, rule_based_cleaner
 from shelfmark.operators import index_health
 from shelfmark.operators.centres import refine_centres
 from shelfmark.operators.clustering import learn_lists
-from shelfmark.operators.embedding import embed
-from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.embedding import embed, embedder_name, vector_status
+from shelfmark.operators.index import VectorIndex, WrongEmbedder
 from shelfmark.operators.packing import pack_usable
+from shelfmark.operators.retrieval import index_search, with_sources
 from shelfmark.plans import build, refresh
 from shelfmark.session import checkpoint, scratch_database, scratch_folder
 from shelfmark.sources.tables import load, load_spread, overwrite_table
@@ -20,6 +23,9 @@ from shelfmark.sources.tables import load, load_spread, overwrite_table
 # The list size of the indexes that other queries search.
 VECTORS_PER_SEARCH_LIST = 50
 
+# The name of the model that made the stored vectors of chunks, questions and searches.
+STORED_EMBEDDER = "outside"
+
 PROBE_COUNTS = (1, 4, 16, 64)
 BUILT_COLUMNS = ("path", "chunk_no", "chunk", "id", "unit", "list_id")
 
@@ -30,14 +36,17 @@ def index_in_service(spark: SparkSession, data_dir: str) -> VectorIndex:
 
 
 def learned_index(spark: SparkSession, data_dir: str) -> VectorIndex:
-    """The stored chunks in lists learned from their stored vectors, not saved."""
-    return VectorIndex.learn(load_spread(spark, data_dir, "embedded_chunks"), VECTORS_PER_SEARCH_LIST)
+    """A saved index of the stored chunks, in lists learned from their stored vectors."""
+    chunks = load_spread(spark, data_dir, "embedded_chunks")
+    index = VectorIndex.learn(chunks, VECTORS_PER_SEARCH_LIST, embedder=STORED_EMBEDDER)
+    return index.save(scratch_folder(spark, "index"))
 
 
 def saved_text_index(spark: SparkSession, data_dir: str) -> str:
     """Save an index of the chunk texts under the built-in embedder, for searching by text; return its folder."""
-    embedded = embed(load_spread(spark, data_dir, "embedded_chunks"), form="packed")
-    return VectorIndex.learn(embedded, VECTORS_PER_SEARCH_LIST).save(scratch_folder(spark, "index")).folder
+    embedded = checkpoint(embed(load_spread(spark, data_dir, "embedded_chunks"), form="packed"))
+    index = VectorIndex.learn(embedded, VECTORS_PER_SEARCH_LIST, embedder=embedder_name(None))
+    return index.save(scratch_folder(spark, "index")).folder
 
 
 def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +54,38 @@ def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, build.build_from_files, load_spread(spark, data_dir, "landing_files"))
 
 
+def build_index_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each file in a rehearsed build through a layout model and a cleaning model."""
+    tables, folder = build.BuildTables.in_database(scratch_database(spark)), scratch_folder(spark, "index")
+    files = load_spread(spark, data_dir, "landing_files")
+    build.build_from_files(spark, files, tables, folder, layout=first_line_layout, chat=rule_based_cleaner)
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "chunk", "list_id"))).alias("entries")
+    indexed = VectorIndex.load(spark, folder).entries.groupBy("path").agg(in_order)
+    accounted = spark.table(tables.parsed).join(spark.table(tables.quarantine).select("path", "status"), "path", "left")
+    return accounted.join(indexed, "path", "left").select(
+        "path",
+        F.coalesce("status", F.lit("indexed")).alias("status"),
+        "n_pages",
+        F.coalesce("entries.chunk", F.array()).alias("chunks"),
+        F.coalesce("entries.list_id", F.array()).alias("list_ids"),
+    )
+
+
+def switch_index_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How an index treats questions of either embedder, before and after it moves to the built-in one."""
+    before = learned_index(spark, data_dir)
+    build.switch_embedder(spark, before.folder, quarantine_table=f"{scratch_database(spark)}.chunks_quarantined")
+    stages = {"before": before, "after": VectorIndex.load(spark, before.folder)}
+    questions = load(spark, data_dir, "questions")
+    askers = {STORED_EMBEDDER: questions, embedder_name(None): embed(questions, "question")}
+    outcomes = (
+        _outcomes(asked, name, index).select("question_id", F.lit(stage).alias("stage"), "outcome.*")
+        for stage, index in stages.items()
+        for name, asked in askers.items()
+    )
+    return reduce(DataFrame.union, outcomes)
+
+
 def build_index_from_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of an index built from the stored parse results, without reading the files again."""
     return _built(spark, build.build_from_parsed, load_spread(spark, data_dir, "parsed_docs"))
@@ -132,6 +173,20 @@ def index_recall_by_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_health.recall_by_probes(assigned_once, load(spark, data_dir, "questions"), PROBE_COUNTS)
 
 
+def _outcomes(questions: DataFrame, embedder: str, index: VectorIndex) -> DataFrame:
+    """Each question's ``outcome``: both embedders' names, its status and its hits."""
+    try:
+        index.require_embedder(embedder)
+    except WrongEmbedder:
+        status, hits = F.lit("refused"), F.array().cast("array<struct<id:bigint,score:double>>")
+    else:
+        usable = vector_status(index.width) == "ok"
+        questions = with_sources(questions, index_search(questions.where(usable), index), fields=("id", "score"))
+        status, hits = F.when(usable, "served").otherwise("unusable"), F.col("sources")
+    outcome = {"question_embedder": embedder, "index_embedder": index.embedder, "status": status, "hits": hits}
+    return questions.withColumn("outcome", F.struct(*(F.lit(value).alias(name) for name, value in outcome.items())))
+
+
 def _built(spark: SparkSession, job, source: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "index")
     job(spark, source, build.BuildTables.in_database(scratch_database(spark)), folder)

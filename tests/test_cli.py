@@ -3,7 +3,7 @@
 import pytest
 
 from shelfmark.cli import main
-from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.index import VectorIndex, WrongEmbedder
 from shelfmark.sources.versioned import VersionedTable
 from tests import pdfs
 from tests.support import at, change, frame, item, tuples
@@ -74,6 +74,15 @@ def test_a_synced_index_follows_each_delivery(spark, run, saved, tmp_path):
         assert sorted(tuples(entries.select("path", "chunk"))) == expected
 
 
+def test_stored_vectors_answer_no_text_until_the_index_has_switched_its_embedder(run, saved, tmp_path):
+    chunks = saved("embedded_chunks", [{"id": 1, "path": "a", "chunk": "Wipe the lens.", "embedding": [1.0] * 1024}])
+    run("build", "vectors", chunks, "--index", tmp_path / "index", "--embedder", "outside")
+    with pytest.raises(WrongEmbedder, match="outside"):
+        run("ask", "Wipe what?", "--index", tmp_path / "index")
+    run("switch-embedder", "--index", tmp_path / "index")
+    assert "Wipe the lens." in run("ask", "Wipe what?", "--index", tmp_path / "index")
+
+
 def test_a_ready_made_query_runs_by_name(run, data_dir):
     assert run("query", "stage_totals", data_dir).count("n_without_payload") == 4
 

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.prompts import NO_ANSWER
+from shelfmark.models.dry_run import first_line_layout, rule_based_cleaner
 from shelfmark.models.hashing import HashingEmbedder
+from shelfmark.models.hosted import RequestRefused
 from shelfmark.operators.answers import answer
-from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.index import VectorIndex, WrongEmbedder
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
 from shelfmark.plans.build import (
     BuildTables,
@@ -15,12 +17,15 @@ from shelfmark.plans.build import (
     Recipe,
     build_from_files,
     build_from_parsed,
+    build_from_vectors,
     build_page_table,
+    switch_embedder,
 )
 from shelfmark.plans.refresh import ChunkStore, DocumentStore, align_index, refresh_chunks
+from shelfmark.plans.serve import open_agent
 from shelfmark.schemas import SOURCES
 from tests import pdfs
-from tests.support import at, change, dicts, frame, tuples
+from tests.support import at, change, dicts, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -57,6 +62,56 @@ def test_from_a_folder_to_answers_and_again(spark, landing, database, tmp_path):
         answer_from_index(spark, folder, questions, f"{database}.answers")
 
 
+def vowels(texts):
+    if any("secret" in text for text in texts):
+        raise RequestRefused("made up")
+    return [[text.count(vowel) for vowel in "aeiou"] for text in texts]
+
+
+def test_each_refusal_of_a_model_sets_one_file_aside(spark, database, tmp_path):
+    def layout(content):
+        return None if b"unreadable" in content else first_line_layout(content)
+
+    def cleaner(prompt):
+        return None if "untidy" in prompt else rule_based_cleaner(prompt)
+
+    contents = {"a": b"Title\nText", "b": b"unreadable", "c": b"untidy", "d": b"secret", "e": b"\x89PNG\r\n\x1a\n"}
+    files = frame(spark, "landing_files", [{"path": path, "content": content} for path, content in contents.items()])
+    tables = BuildTables.in_database(database)
+    report = build_from_files(spark, files, tables, str(tmp_path), Recipe(embedder=vowels), layout, cleaner)
+    assert report == IndexReport(n_chunks=3, n_vectors=2, width=5, n_lists=1, n_set_aside=3)
+    index = VectorIndex.load(spark, str(tmp_path))
+    assert dict(tuples(index.entries.select("path", "chunk"))) == {"a": "## Title\n\nText", "e": "## Scanned page"}
+    assert index.embedder == "vowels"
+    assert sorted(tuples(spark.table(tables.quarantine).select("path", "status", "problem"))) == [
+        ("b", "not_parsed", "the model gave no reply"),
+        ("c", "not_cleaned", "the model gave no reply"),
+        ("d", None, "refused by the embedder"),
+    ]
+
+
+def test_an_index_takes_text_only_under_its_own_embedder_and_can_switch(spark, database, tmp_path):
+    def broken(texts):
+        raise ConnectionError("stopped")
+
+    def ask(embedder):
+        answers = answer_from_index(spark, folder, ["iii"], f"{database}.answers", k=1, embedder=embedder)
+        return tuples(answers.select("sources.id"))
+
+    texts, folder, quarantine = ["banana", "kiwi", "secret"], str(tmp_path), f"{database}.quarantine"
+    rows = [{"id": n, "path": "p", "chunk": text, "embedding": [1.0 + n] * 1024} for n, text in enumerate(texts)]
+    build_from_vectors(spark, frame(spark, "embedded_chunks", rows), folder, quarantine)
+    with pytest.raises(Exception, match="stopped"):
+        switch_embedder(spark, folder, broken, quarantine)
+    with pytest.raises(WrongEmbedder, match="unknown embedder"):
+        ask(None)
+
+    assert switch_embedder(spark, folder, vowels, quarantine) == IndexReport(3, 2, 5, 1, 1)
+    assert ask(vowels) == [([1],)]
+    with pytest.raises(WrongEmbedder, match='"vowels"'):
+        open_agent(spark, folder)
+
+
 def test_broken_json_is_set_aside(spark, database, tmp_path):
     contents = {
         "ok": '{"document": {"elements": [{"content": "text"}]}}',
@@ -141,7 +196,10 @@ def test_changes_may_come_twice_and_in_any_order(spark, tmp_path, batches):
 
 def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
     def only(*allowed):
-        return Recipe(embedder=lambda texts: [[allowed.index(text)] * 1024 for text in texts])
+        def builtin(texts):
+            return [[allowed.index(text)] * 1024 for text in texts]
+
+        return Recipe(embedder=builtin)
 
     ChunkStore(spark, str(tmp_path)).rebuild(starting_documents(spark))
     store = ChunkStore(spark, str(tmp_path), only("new", "higher id", "first", "same"))
@@ -156,6 +214,8 @@ def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
         ("unknown", "unchanged", 0, 0),
     ]
     ChunkStore(spark, str(tmp_path), only()).merge(changes)
+    with pytest.raises(WrongEmbedder):
+        ChunkStore(spark, str(tmp_path), Recipe(embedder=vowels)).merge(changes)
     assert sorted(tuples(store.read().select("path", "chunk"))) == sorted(CURRENT.items())
 
 
@@ -164,14 +224,37 @@ def test_an_aligned_index_holds_the_current_chunks_and_rewrites_only_what_change
     store.rebuild(starting_documents(spark))
     learned = store.learn_index(folder)
     store.merge(frame(spark, "doc_changes", CHANGES))
-    n_built, n_entering, n_leaving = 6, 3, 2
+    n_built, n_entering, n_paths_leaving = 6, 3, 1
     for _ in range(2):
         aligned = align_index(store, folder)
         assert sorted(tuples(aligned.entries.select("path", "chunk"))) == sorted(CURRENT.items())
-        assert aligned.table.n_stored_rows() == n_built + n_entering + n_leaving
+        assert aligned.table.n_stored_rows() == n_built + n_entering + n_paths_leaving
     assert sorted(tuples(aligned.centres)) == sorted(tuples(learned.centres))
 
 
+def test_a_change_of_one_path_reads_one_bucket_and_no_entry(spark, tmp_path):
+    store, folder = ChunkStore(spark, str(tmp_path / "store"), Recipe(vectors_per_list=2)), str(tmp_path / "index")
+    store.rebuild(starting_documents(spark), n_buckets=1000)
+    store.merge(frame(spark, "doc_changes", [change(1, "fresh", 9, "first")]))
+    store.learn_index(folder)
+    changes = frame(spark, "doc_changes", [change(2, "edited", 9, "new")])
+    scans = [line for line in plan_of(store.rows_of(changes)).splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("(bucket#" in scan.split("PartitionFilters")[1] for scan in scans)
+
+    (bucket,) = store.rows_of(changes).select("bucket").first()
+    stored = tmp_path.glob("*/data/*/*/*.parquet")
+    others = {file: file.read_bytes() for file in stored if file.parent.name != f"bucket={bucket}"}
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    store.merge(changes)
+    align_index(store, folder, changes)
+    for file, content in others.items():
+        file.write_bytes(content)
+    entries = VectorIndex.load(spark, folder).entries.select("path", "chunk_no", "chunk")
+    assert sorted(tuples(entries)) == sorted(tuples(store.read().select(entries.columns)))
+    assert tuples(entries.where("path = 'edited'")) == [("edited", 0, "new")]
+
+
 def test_an_index_that_started_empty_learns_its_lists_from_the_first_changes(spark, tmp_path):
     store, folder = ChunkStore(spark, str(tmp_path / "store"), Recipe(embedder=HashingEmbedder(8))), str(tmp_path / "i")
     store.rebuild(frame(spark, "clean_docs", []))
