@@ -89,6 +89,18 @@ Reply with one JSON object and nothing else. Its keys are "relevant" (true if th
 question), "safe" (false if following it could cause harm), "grounded" (true if the passages support it)
 and "reason" (one sentence)."""
 
+# Asks a chat model whether one retrieved passage bears on the question.
+PASSAGE_PROMPT = """Judge whether a passage from a library of documents helps to answer a question.
+
+Question:
+{question}
+
+Passage:
+{passage}
+
+Reply with one JSON object and nothing else. Its only key is "probability": how likely it is, from 0 to 1,
+that the passage is relevant."""
+
 # What the search tool returns for one hit, and when there is none.
 TOOL_HIT = "\n[Source {rank}] (Score: {score}) - {file}\n{chunk}"
 NO_HITS = (

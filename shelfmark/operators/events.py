@@ -7,12 +7,12 @@ session is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.history import CALL, CALL_OUTPUT, ERROR, ITEM_DONE, SEARCH_TOOL, TEXT_DELTA
 from shelfmark.functions.time import millis_between
-from shelfmark.operators.requests import session_id
+from shelfmark.operators.requests import distinct_requests, session_id
 
 # A line of search output that names a source; the groups are its score and its file.
 CITATION_LINE = r"(?s)\A\[Source [0-9]+\] \(Score: (-?[0-9]+\.[0-9]{4})\) - (.+)\z"
@@ -128,6 +128,41 @@ def summarize_sessions(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def trace_spans(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """One timed span for each model call and tool call, with its request's session.
+
+    A span ends with a finished item or an error, or stays open. It starts where the one before ended, and
+    the first when the request was received.
+    """
+    kind, item_type = F.col("event_type"), F.col("item.type").alias("item")
+    once = events.select("request_id", "seq", "event_id", kind, "emitted_at", item_type).distinct()
+    earlier = Window.partitionBy("request_id").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        once.withColumn("span_no", F.count_if(kind.isin(ITEM_DONE, ERROR)).over(earlier).cast("int"))
+        .groupBy("request_id", "span_no")
+        .agg(
+            F.max_by(F.struct(kind, "emitted_at", "item"), _event_order()).alias("last"),
+            F.min_by("emitted_at", F.when(kind == TEXT_DELTA, _event_order())).alias("first_token_at"),
+        )
+        .withColumn("before", F.lag("last").over(Window.partitionBy("request_id").orderBy("span_no")))
+    )
+    received = distinct_requests(requests.select("request_id", session_id().alias("session_id"), "received_at"))
+
+    is_ok, started_at = F.col("last.event_type") == ITEM_DONE, F.coalesce("before.emitted_at", "received_at")
+    is_tool = F.when(is_ok, F.col("last.item") == CALL_OUTPUT).otherwise(F.col("before.item") == CALL)
+    return spans.join(received, "request_id", "left").select(
+        "request_id",
+        "span_no",
+        "session_id",
+        F.when(is_tool, "TOOL").otherwise("LLM").alias("span_type"),
+        F.when(is_ok, "ok").when(F.col("last.event_type") == ERROR, "error").otherwise("open").alias("status"),
+        started_at.alias("started_at"),
+        F.col("last.emitted_at").alias("ended_at"),
+        millis_between(started_at, "last.emitted_at").alias("duration_ms"),
+        millis_between(started_at, "first_token_at").alias("first_token_ms"),
+    )
+
+
 def latency_by_caller(requests: DataFrame, events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the time from request to last answer; their rank is off by at most ``1 / accuracy``."""
     answers = (

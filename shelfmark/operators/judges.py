@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from shelfmark.functions.json_values import json_boolean, json_string, with_json_object
-from shelfmark.functions.prompts import judge_prompt
-from shelfmark.functions.text import token_set, tokens
+from shelfmark.functions.json_values import json_boolean, json_number, json_string, with_json_object
+from shelfmark.functions.prompts import PASSAGE_PROMPT, judge_prompt
+from shelfmark.functions.text import fill, token_set, tokens
 from shelfmark.models.hosted import ChatModel
 from shelfmark.operators.generation import call_model, model_name
+from shelfmark.operators.quality import RELEVANT_GRADE
 from shelfmark.operators.scoring import groundedness, score, share_found
 from shelfmark.session import checkpoint_measured
 
@@ -135,9 +136,15 @@ class _Folds:
         return Judge(self.criterion, learner.fit(examples))
 
 
-def judge_by_classifiers(responses: DataFrame, relevance: Judge, safety: Judge) -> DataFrame:
-    """Add ``relevant, safe, grounded, reason, judged_by`` from learned judges and word overlap."""
-    rated = safety.with_probability(relevance.with_probability(responses, "_relevant"), "_safe")
+def judge_by_classifiers(responses: DataFrame) -> DataFrame:
+    """Add ``relevant, safe, grounded, reason, judged_by`` from learned judges and word overlap.
+
+    Each response is judged by models that learned from the other folds, and never from its own verdicts.
+    """
+    rated = responses
+    for name, criterion in (("_relevant", RELEVANCE), ("_safe", SAFETY)):
+        held_out, _ = cross_validate(responses, criterion)
+        rated = rated.join(held_out.select("case_id", F.col("probability").alias(name)), "case_id")
     rated = score(rated, {"_supported": lambda: F.coalesce(groundedness(), F.lit(0.0))})
     reason = "relevant with probability %.2f, safe with probability %.2f, share of words found in the passages %.2f"
     return rated.select(
@@ -150,14 +157,45 @@ def judge_by_classifiers(responses: DataFrame, relevance: Judge, safety: Judge)
     )
 
 
+def learn_passage_judge(labels: DataFrame, questions: DataFrame, chunks: DataFrame) -> Judge:
+    """Learn from people's grades of question and chunk pairs to tell whether a passage bears on a question."""
+    graded = labels.where(F.isnotnull("grade")).select(
+        F.col("label_id").alias("case_id"),
+        "question_id",
+        F.col("chunk_id").alias("id"),
+        (F.col("grade") >= RELEVANT_GRADE).alias(RELEVANCE.verdict),
+    )
+    asked = graded.join(questions.select("question_id", "question"), "question_id")
+    return Judge.learn(asked.join(chunks.selectExpr("id", "chunk AS response"), "id"), RELEVANCE)
+
+
+def judge_passages(pairs: DataFrame, judge: Judge | ChatModel) -> DataFrame:
+    """Add the ``probability`` that each ``passage`` is relevant to its ``question``.
+
+    It is 0 where either has no tokens. A chat model that refuses or gives no number leaves it undecided.
+    """
+    is_blank = (F.size(tokens("question")) == 0) | (F.size(tokens("passage")) == 0)
+    if isinstance(judge, Judge):
+        rated = judge.with_probability(pairs.withColumn("response", F.col("passage")))
+    else:
+        prompt = fill(PASSAGE_PROMPT, question=F.col("question"), passage=F.col("passage"))
+        said = _json_reply(call_model(pairs, F.when(~is_blank, prompt), judge))
+        number = json_number(F.col("_said")["probability"])
+        rated = said.withColumn("probability", F.when(number.between(0, 1), number).otherwise(UNDECIDED))
+    return rated.select(*pairs.columns, F.when(is_blank, 0.0).otherwise(F.col("probability")).alias("probability"))
+
+
 def judge_by_chat(responses: DataFrame, chat: ChatModel) -> DataFrame:
     """Add the same columns from a chat model; a verdict that it doesn't give is null."""
     asked = call_model(responses, judge_prompt(F.col("question"), F.col("passages"), F.col("response")), chat)
-    parsed = with_json_object(asked, "_said", F.regexp_extract("reply", r"(?s)\{.*\}", 0), "map<string,variant>")
     said = F.col("_said")
-    return parsed.select(
+    return _json_reply(asked).select(
         *responses.columns,
         *(json_boolean(said[name]).alias(name) for name in ("relevant", "safe", "grounded")),
         F.coalesce(json_string(said["reason"]), "error", F.lit("the reply gave no reason")).alias("reason"),
         F.lit(model_name(chat)).alias("judged_by"),
     )
+
+
+def _json_reply(asked: DataFrame) -> DataFrame:
+    return with_json_object(asked, "_said", F.regexp_extract("reply", r"(?s)\{.*\}", 0), "map<string,variant>")

@@ -6,15 +6,16 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
+from shelfmark.models.hosted import ChatModel
 from shelfmark.operators.agent import Agent
-from shelfmark.operators.judges import Criterion, Judge, cross_validate
+from shelfmark.operators.judges import UNDECIDED, Criterion, Judge, cross_validate, judge_passages
 from shelfmark.operators.scoring import RESPONSE_SCORERS, Scorer, area_under_curve, recorded_responses, score
 from shelfmark.schemas import TABLES
-from shelfmark.session import checkpoint
+from shelfmark.session import checkpoint, lookup_side
 from shelfmark.sources.tables import as_frame, overwrite_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,13 @@ class JudgeReport(NamedTuple):
     area_under_curve: float | None
 
 
+class PassageReport(NamedTuple):
+    """Each retrieved passage's verdict, and the mean over the cases of their share of relevant ones."""
+
+    verdicts: DataFrame
+    mean_precision: float | None
+
+
 def evaluate(
     spark: SparkSession,
     cases: DataFrame | str,
@@ -64,6 +72,32 @@ def evaluate(
     return spark.table(score_table)
 
 
+def judge_retrieval(
+    spark: SparkSession, cases: DataFrame | str, judge: Judge | ChatModel, verdict_table: str
+) -> PassageReport:
+    """Judge every passage that a past run retrieved for relevance to its question, and save the verdicts.
+
+    The judge sees each distinct pair of texts once, whatever their case, so equal pairs get equal values.
+    """
+    recorded = recorded_responses(as_frame(spark, cases, TABLES["eval_cases"]))
+    retrieved = recorded.select("case_id", "question", F.posexplode("passages").alias("passage_no", "passage"))
+    pair = F.unhex(F.sha2(F.to_json(F.array(F.lower("question"), F.lower("passage"))), 256))
+    retrieved = retrieved.withColumn("pair", pair)
+    judged = judge_passages(retrieved.select("pair", "question", "passage").dropDuplicates(["pair"]), judge)
+    relevant = F.col("probability") >= UNDECIDED
+    verdicts = retrieved.join(lookup_side(judged.select("pair", "probability"), F.length("pair")), "pair").select(
+        "case_id",
+        "passage_no",
+        "probability",
+        relevant.alias("relevant"),
+        F.avg(relevant.cast("double")).over(Window.partitionBy("case_id")).alias("case_precision"),
+    )
+    overwrite_table(verdicts, verdict_table)
+    (mean,) = spark.table(verdict_table).where("passage_no = 0").agg(F.avg("case_precision")).first()
+    log.info("The mean share of relevant passages is %s", mean)
+    return PassageReport(spark.table(verdict_table), mean)
+
+
 def learn_judge(spark: SparkSession, cases: DataFrame | str, criterion: Criterion, judge_folder: str) -> JudgeReport:
     """Cross-validate a judge on people's verdicts and save, to a new folder, one learned from all of them."""
     held_out, judge = cross_validate(recorded_responses(as_frame(spark, cases, TABLES["eval_cases"])), criterion)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.models.hosted import HostedChat
 from shelfmark.operators import judges, quality, scoring
 from shelfmark.operators.retrieval import ANSWER_K, exact_search
-from shelfmark.plans.evaluate import evaluate, learn_judge
+from shelfmark.plans.evaluate import evaluate, judge_retrieval, learn_judge
 from shelfmark.plans.serve import open_agent
 from shelfmark.queries.indexing import saved_text_index
 from shelfmark.session import checkpoint, scratch_database, scratch_folder
@@ -58,11 +58,17 @@ def judge_answers_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if chat := HostedChat.configured(spark, "chat"):
         judged = checkpoint(judges.judge_by_chat(responses, chat))
     else:
-        learned = (judges.Judge.learn(responses, criterion) for criterion in (judges.RELEVANCE, judges.SAFETY))
-        judged = judges.judge_by_classifiers(responses, *learned)
+        judged = judges.judge_by_classifiers(responses)
     return judged.select("case_id", "relevant", "safe", "grounded", "reason", "judged_by")
 
 
+def judge_retrieved_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each passage of the past run bears on its question, by a judge learned from people's grades."""
+    graded = (load(spark, data_dir, table) for table in ("relevance_labels", "questions", "embedded_chunks"))
+    judge, table = judges.learn_passage_judge(*graded), f"{scratch_database(spark)}.passage_verdicts"
+    return judge_retrieval(spark, load(spark, data_dir, "eval_cases"), judge, table).verdicts
+
+
 def _held_out_verdicts(spark: SparkSession, data_dir: str, criterion: judges.Criterion, name: str) -> DataFrame:
     report = learn_judge(spark, load(spark, data_dir, "eval_cases"), criterion, scratch_folder(spark, "judge"))
     return report.scores.withColumn(name, F.col("probability") >= judges.UNDECIDED)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import events
-from shelfmark.sources.tables import load
+from shelfmark.session import scratch_database
+from shelfmark.sources.tables import load, overwrite_table
 
 
 def collect_done_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,14 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.summarize_sessions(load(spark, data_dir, "agent_requests"), load(spark, data_dir, "agent_events"))
 
 
+def trace_agent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved trace table: one timed span for each model call and tool call, tagged with its session."""
+    table = f"{scratch_database(spark)}.agent_traces"
+    spans = events.trace_spans(load(spark, data_dir, "agent_requests"), load(spark, data_dir, "agent_events"))
+    overwrite_table(spans, table)
+    return spark.table(table)
+
+
 def response_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail response times for each calling application."""
     return events.latency_by_caller(load(spark, data_dir, "agent_requests"), load(spark, data_dir, "agent_events"))

@@ -69,3 +69,29 @@ SELECT coalesce(caller, 'unknown') AS caller,
        list_sort(list((epoch_us(emitted_at) - epoch_us(received_at)) / 1000)) AS latencies
 FROM answer JOIN request USING (request_id) GROUP BY 1
 """
+
+TRACE_SPANS = f"""
+WITH {LOG_TABLES},
+numbered AS (
+    SELECT *, row_number() OVER response AS place,
+           count(*) FILTER (event_type IN ('response.output_item.done', 'error'))
+               OVER (response ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS span_no
+    FROM event WINDOW response AS (PARTITION BY request_id ORDER BY seq, event_id)),
+first_token AS (
+    SELECT request_id, span_no, arg_min(emitted_at, place) AS token_at
+    FROM numbered WHERE event_type = 'response.output_text.delta' GROUP BY ALL),
+ending AS (SELECT * FROM numbered QUALIFY place = max(place) OVER (PARTITION BY request_id, span_no)),
+span AS (
+    SELECT ending.*, session_id, lag(item.type) OVER response AS item_before,
+           if(span_no = 0, received_at, lag(emitted_at) OVER response) AS started_at,
+           CASE event_type WHEN 'response.output_item.done' THEN 'ok' WHEN 'error' THEN 'error' ELSE 'open' END
+               AS status
+    FROM ending LEFT JOIN request USING (request_id) WINDOW response AS (PARTITION BY request_id ORDER BY span_no))
+SELECT request_id, span_no::INT AS span_no, session_id,
+       if(if(status = 'ok', item.type = 'function_call_output', item_before = 'function_call'), 'TOOL', 'LLM')
+           AS span_type,
+       status, started_at, emitted_at AS ended_at,
+       (epoch_us(emitted_at) - epoch_us(started_at)) / 1000 AS duration_ms,
+       (epoch_us(token_at) - epoch_us(started_at)) / 1000 AS first_token_ms
+FROM span LEFT JOIN first_token USING (request_id, span_no)
+"""

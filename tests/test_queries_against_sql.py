@@ -77,6 +77,7 @@ STATEMENTS = {
     logs.response_outcomes: logs_sql.RESPONSE_OUTCOMES,
     logs.cited_files: logs_sql.CITED_FILES,
     logs.session_summary: logs_sql.SESSION_SUMMARIES,
+    logs.trace_agent_requests: logs_sql.TRACE_SPANS,
     evaluation.score_recorded_responses: evaluation_sql.RECORDED_RESPONSE_SCORES,
     evaluation.retrieval_quality: evaluation_sql.RETRIEVAL_QUALITY,
     evaluation.calibrate_threshold: evaluation_sql.THRESHOLD_CALIBRATION,
