@@ -11,7 +11,7 @@ from itertools import groupby
 
 import numpy as np
 
-from shelfmark.functions.prompts import AGENT_REFUSAL, NO_ANSWER, NO_HITS, STEP_LIMIT_REACHED
+from tests.wording import AGENT_REFUSAL, NO_ANSWER, NO_HITS, STEP_LIMIT_REACHED
 
 SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
 DOCUMENT_SETTING = (2000, 200, ["\n== page ==\n", "== page ==", "\n\n", "\n", " ", ""])
@@ -166,11 +166,20 @@ class Corpus:
         ]
 
     def search_output(self, query, k=3, threshold=0.65):
-        hits = enumerate(self.search(hashed(query), k, threshold), 1)
-        blocks = [
-            f"\n[Source {n}] (Score: {h['score']:.4f}) - {h['path'].split('/')[-1]}\n{h['chunk']}" for n, h in hits
-        ]
-        return "\n".join(blocks) or NO_HITS.format(threshold=float(threshold))
+        return search_output(self.search(hashed(query), k, threshold), threshold)
+
+
+def hit_block(rank, hit):
+    return f"\n[Source {rank}] (Score: {hit['score']:.4f}) - {hit['path'].split('/')[-1]}\n{hit['chunk']}"
+
+
+def search_output(hits, threshold):
+    return "\n".join(hit_block(*ranked) for ranked in enumerate(hits, 1)) or NO_HITS.format(threshold=float(threshold))
+
+
+def session_id(request):
+    custom = dict(request["custom_inputs"] or [])
+    return custom.get("session_id", (request["context"] or {}).get("conversation_id")) or None
 
 
 def cohesion(units, groups):

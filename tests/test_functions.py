@@ -4,13 +4,14 @@ import math
 from datetime import UTC, date, datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import prompts, text, vectors
 from shelfmark.functions.json_values import with_json_object
 from shelfmark.functions.time import utc_day, utc_hour
 from shelfmark.schemas import SOURCES
-from tests import naive
+from tests import naive, wording
 from tests.support import close, tuples
 
 
@@ -101,3 +102,8 @@ def test_only_a_single_json_object_is_accepted(spark):
     rows = spark.createDataFrame([(one,) for one in good + bad], "text string")
     parsed = with_json_object(rows, "value", F.col("text"), "struct<a:int>").select("value")
     assert tuples(parsed) == [({"a": 1},)] * len(good) + [(None,)] * len(bad)
+
+
+@pytest.mark.parametrize("name", [name for name in vars(wording) if name.isupper()])
+def test_fixed_wording(name):
+    assert getattr(prompts, name) == getattr(wording, name)
