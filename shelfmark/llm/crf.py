@@ -65,7 +65,7 @@ class ChainModel:
         model, theta, mean, square = self, prior, 0.0, 0.0
         for step in range(1, n_steps + 1):
             ones, transitions = model.expected_counts(features, offsets)
-            slope = np.concatenate([(labels - ones) @ features, seen - transitions.ravel()]) - stiffness * (theta - prior)
+            slope = np.append((labels - ones) @ features, seen - transitions.ravel()) - stiffness * (theta - prior)
             mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
             rate = 0.3 * (1 - step / (n_steps + 1)) / np.sqrt(1 - 0.9**step)
             theta = theta + rate * mean / (np.sqrt(square) + 1e-8)

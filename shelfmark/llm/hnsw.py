@@ -29,7 +29,8 @@ class Graph:
         sizes = [len(points)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
-        layers = [np.full((size, degree if level else 2 * degree), NO_POINT, np.int32) for level, size in enumerate(sizes)]
+        shapes = [(size, degree if level else 2 * degree) for level, size in enumerate(sizes)]
+        layers = [np.full(shape, NO_POINT, np.int32) for shape in shapes]
         graph, n_inserted = cls(points, layers), 1
         while n_inserted < len(points):
             end = min(n_inserted + min(n_inserted, BATCH), *(size for size in sizes if size > n_inserted))
@@ -60,7 +61,9 @@ class Graph:
                 self._link_back(layer, new, chosen)
                 found = found[:, :1]
 
-    def _explore(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
+    def _explore(
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of one layer. Distances are squared, less the query's own squared length."""
         found = np.full((len(queries), beam), NO_POINT, np.int32)
         distances = np.full(found.shape, np.inf)
@@ -79,7 +82,8 @@ class Graph:
             found[rows], distances[rows] = _nearest(*merged, beam)
 
             waiting = ~expanded[active[:, None], found[active]]
-            active, nearest = (values[waiting.any(axis=1)] for values in (active, found[active, waiting.argmax(axis=1)]))
+            goes_on = waiting.any(axis=1)
+            active, nearest = active[goes_on], found[active, waiting.argmax(axis=1)][goes_on]
             expanded[active, nearest] = True
             offered = layer[nearest]
         return found, distances
@@ -115,7 +119,8 @@ class Graph:
             full = offered[:, n_places] != NO_POINT
             points, offered = points[full], offered[full]
             products = (self._points[offered] @ self._points[points, :, None])[:, :, 0]
-            distances = np.where(offered == NO_POINT, np.inf, self._norms[offered] + self._norms[points, None] - 2 * products)
+            distances = self._norms[offered] + self._norms[points, None] - 2 * products
+            distances[offered == NO_POINT] = np.inf
             layer[points] = self._diverse(*_nearest(offered, distances, offered.shape[1]), n_places)
 
 

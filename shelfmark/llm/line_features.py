@@ -49,7 +49,9 @@ class Lines:
     def features(self) -> dict[str, np.ndarray]:
         """Named columns with values from 0 to about 1, one entry for each line."""
         words, depth = self._vocabulary, ranges(0, np.diff(self.offsets))
-        first_words, last_words = (words.take(self._ids[at]) for at in (self._word_offsets[:-1], self._word_offsets[1:] - 1))
+        first_words = words.take(self._ids[self._word_offsets[:-1]])
+        last_words = words.take(self._ids[self._word_offsets[1:] - 1])
+        is_long = (self._word_chars > LONG_WORD_CHARS) & _flags(pc.string_is_ascii(words))
         echoes = np.diff(self._ids, prepend=-1) == 0
         echoes[self._word_offsets[:-1]] = False
         return {
@@ -61,8 +63,7 @@ class Lines:
             "shouted_words": self._total(_flags(pc.ends_with(words, "!"))) / self.n_words,
             "letterless_words": self._total(~_flags(pc.match_substring_regex(words, r"\pL"))) / self.n_words,
             "echoed_words": run_sums(echoes, self._word_offsets) / self.n_words,
-            "long_words": self._total((self._word_chars > LONG_WORD_CHARS) & _flags(pc.string_is_ascii(words)))
-            / self.n_words,
+            "long_words": self._total(is_long) / self.n_words,
             "starts_upper": _flags(pc.match_substring_regex(first_words, r"^\p{Lu}")),
             "ends_sentence": _flags(pc.match_substring_regex(last_words, SENTENCE_END)),
             "is_repeat": self.is_repeat,
@@ -82,7 +83,8 @@ class Lines:
             for width in (1, 2, 4):
                 hashes = scramble(hashes[:-width]) + hashes[width:]
             starts = starts[_occurs_twice(hashes[starts])]
-            windows = np.column_stack([texts[starts].astype(np.int32), sliding_window_view(self._ids, REPEAT_WINDOW)[starts]])
+            windows = sliding_window_view(self._ids, REPEAT_WINDOW)[starts]
+            windows = np.column_stack([texts[starts].astype(np.int32), windows])
             starts = starts[_occurs_twice(windows.view(f"V{4 * (REPEAT_WINDOW + 1)}").ravel())]
             for shift in range(REPEAT_WINDOW):
                 covered[starts + shift] = True

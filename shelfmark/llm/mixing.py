@@ -152,8 +152,8 @@ def _with_slots(blocks: DataFrame, sizes: dict[Source, int], mixture: Mixture) -
     if mixture.weights is None:
         n_slots = ceil(mixture.budget * sum(sizes.values()))
     else:
-        dry = (sizes[source] // len(own) * period + own[sizes[source] % len(own)] for source, own in zip(weights, slots))
-        n_slots = min(dry, default=0)
+        stocks = zip(map(sizes.get, weights), slots)
+        n_slots = min((size // len(own) * period + own[size % len(own)] for size, own in stocks), default=0)
 
     sources = pa.table(
         {

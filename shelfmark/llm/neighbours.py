@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import offsets_of, ranges
@@ -21,7 +20,8 @@ INDEX = (
     "width int, shard long, points array<double>, ids array<long>, id_offsets array<long>, "
     "layers array<array<int>>, degrees array<int>"
 )
-HITS = "query_id long, vec_id long, score double"
+HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+CELL = ("width", "shard", "block")
 
 
 def build_graph_index(vectors: DataFrame, shard_size: int = 4096, degree: int = 16, beam: int = 64) -> DataFrame:
@@ -65,13 +65,15 @@ def search_graph_index(
     n_blocks = asked.groupBy("width").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     grid, total = checkpoint_measured(n_shards.join(n_blocks, "width"), n_cells=F.expr("sum(n_shards * n_blocks)"))
 
-    def cells(rows: DataFrame):
-        return rows.repartition(_n_tasks(total["n_cells"]), "width", "shard", "block").groupBy("width", "shard", "block")
+    def cells(rows: DataFrame) -> GroupedData:
+        return rows.repartition(_n_tasks(total["n_cells"]), *CELL).groupBy(*CELL)
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_hits(shard, block, k, beam, exclude_self) if len(shard) else [], HITS)
 
     shards = index.join(grid, "width").withColumn("block", _each("n_blocks"))
     blocks = asked.join(grid, "width").withColumns({"block": _draw("n_blocks"), "shard": _each("n_shards")})
-    search = partial(_search_shard, k=k, beam=beam, exclude_self=exclude_self)
-    hits = cells(shards).cogroup(cells(blocks)).applyInArrow(lambda shard, block: search(shard, block), HITS)
+    hits = cells(shards).cogroup(cells(blocks)).applyInArrow(search, "query_id long, vec_id long, score double")
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     merged = hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", rank)
@@ -122,14 +124,10 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, exclude_self: bool) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_batches(_hits(shard, block, k, beam, exclude_self) if len(shard) else [], schema)
-
-
 def _hits(shard: pa.Table, block: pa.Table, k: int, beam: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
     width = shard["width"][0].as_py()
-    points, (ids, id_offsets) = _matrix(shard["points"], width), (shard[name][0].values.to_numpy() for name in ("ids", "id_offsets"))
+    points = _matrix(shard["points"], width)
+    ids, id_offsets = (shard[name][0].values.to_numpy() for name in ("ids", "id_offsets"))
     flat_layers = zip(shard["layers"][0].values, shard["degrees"][0].as_py())
     graph = Graph(points, [layer.values.to_numpy().reshape(-1, degree) for layer, degree in flat_layers])
     for first in range(0, len(block), BATCH):

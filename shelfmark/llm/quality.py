@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.matrices import to_vectors
 from shelfmark.llm.arrays import offsets_of, owners, ranges, run_sums, text_slices
 from shelfmark.llm.corpus import doc_id, id_and_text
 from shelfmark.llm.crf import ChainModel
@@ -73,7 +74,7 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, m
                     "good": batch["good"].take(rows),
                     "short": lines.n_words[taken] <= MAX_TEMPLATE_WORDS,
                     "hash": pa.array(map(xxhash.xxh32_intdigest, lines.as_bytes(taken)), pa.int64()),
-                    "features": pa.ListArray.from_arrays(np.arange(len(taken) + 1) * features.shape[1], features.ravel()),
+                    "features": to_vectors(features),
                 }
             )
 

@@ -17,7 +17,8 @@ def test_held_out_accuracy_and_clean_documents_are_kept(spark, data_dir):
     good = {row["doc_id"] for row in table(data_dir, "labels") if row["quality"] == 1}
     rows = dicts(language_predictions(spark, data_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(docs)
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) and 0 <= row["score"] <= 1 for row in rows)
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
+    assert all(0 <= row["score"] <= 1 for row in rows)
     held_out = [row for row in rows if row["held_out"] and docs[row["doc_id"]]["text"] and docs[row["doc_id"]]["lang"]]
     assert sum(row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in held_out) >= 0.98 * len(held_out)
     assert sum(row["rejected"] for row in held_out if row["doc_id"] in good) <= 0.005 * len(held_out)

@@ -42,7 +42,8 @@ def test_very_long_texts(spark):
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
-    rows = [(None, "a\nb\nc\nown"), (7, "a\nb\nc"), (7, "a\nb\nc"), (7, "other"), (8, "a\nb\nc\n"), (9, None), (10, " ")]
+    rows = [(None, "a\nb\nc\nown"), (7, "a\nb\nc"), (7, "a\nb\nc"), (7, "other"), (8, "a\nb\nc\n")]
+    rows += [(9, None), (10, " ")]
     docs = with_clashes(documents(spark, rows))
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns

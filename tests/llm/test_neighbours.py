@@ -41,8 +41,9 @@ def recall(found, exact):
     assert {query: len(own) for query, own in hits.items()} == {query: len(own) for query, own in exact.items() if own}
     assert all(own == sorted(own) for own in hits.values())
     true = {(query, number): score for query, own in exact.items() for score, number in own}
-    right = [(score, true[query, number]) for query, own in hits.items() for score, number in own if (query, number) in true]
-    assert all(score == pytest.approx(wanted, rel=1e-12) for score, wanted in right)
+    reported = {(query, number): score for query, own in hits.items() for score, number in own}
+    right = true.keys() & reported.keys()
+    assert all(reported[hit] == pytest.approx(true[hit], rel=1e-12) for hit in right)
     return len(right) / len(true)
 
 

@@ -6,7 +6,6 @@ import pytest
 from shelfmark.llm.crf import ChainModel
 from shelfmark.llm.quality import PRIOR, judge_quality, learn_line_model
 from shelfmark.llm.queries import quality_verdicts
-from shelfmark.schemas import TABLES
 from shelfmark.sources.tables import load
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
@@ -26,12 +25,13 @@ def test_viterbi_and_forward_backward_match_enumeration(seed):
     model, features = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(12, 3))
     offsets = np.array([0, 7, 7, 8, 12])
     chains = [labellings(model, features[start:end]) for start, end in [(0, 7), (7, 8), (8, 12)]]
-    assert model.decode(features, offsets).tolist() == [label for paths, odds in chains for label in paths[odds.argmax()]]
+    likeliest = [label for paths, odds in chains for label in paths[odds.argmax()]]
+    assert model.decode(features, offsets).tolist() == likeliest
     ones, transitions = model.expected_counts(features, offsets)
     assert ones == pytest.approx(np.concatenate([odds @ paths for paths, odds in chains]))
     for before, after in product((0, 1), repeat=2):
-        counted = sum(odds @ ((paths[:, :-1] == before) & (paths[:, 1:] == after)).sum(axis=1) for paths, odds in chains)
-        assert transitions[before, after] == pytest.approx(counted)
+        counted = (odds @ ((paths[:, :-1] == before) & (paths[:, 1:] == after)).sum(axis=1) for paths, odds in chains)
+        assert transitions[before, after] == pytest.approx(sum(counted))
 
 
 def test_training_learns_that_labels_come_in_runs():
@@ -74,7 +74,7 @@ def test_held_out_accuracy(spark, data_dir):
 
 def test_flawed_grades_and_empty_tables(spark):
     docs = with_clashes(documents(spark, [None, prose(1, 50), (1, prose(1, 50)), prose(2, 50).upper()]))
-    grades = spark.createDataFrame([(0, 1, 0), (1, 1, 0), (3, 0, 0), (3, 1, 0), (None, 0, 0), (9, None, 0)], TABLES["labels"])
+    grades = spark.createDataFrame([(0, 1), (1, 1), (3, 0), (3, 1), (None, 0), (9, None)], "doc_id long, quality int")
     assert np.isfinite(learn_line_model(docs, grades).weights).all()
     assert learn_line_model(docs, grades.where("quality IS NULL")) is PRIOR
     assert judge_quality(documents(spark, [])).isEmpty()

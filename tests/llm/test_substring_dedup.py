@@ -28,7 +28,8 @@ def assert_matches_brute_force(spark, rows, length, **options):
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map(b"".join), min_size=1), st.sampled_from([1, 7, 40]))
 def test_dictionary_and_parse_give_the_order_of_plain_sorting(texts, min_length):
     data, offsets = flat_bytes(pa.array(texts, pa.binary()))
-    suffixes = {start + at: text[at:] for text, start in zip(texts, offsets) for at in range(len(text) - min_length + 1)}
+    suffixes = {start + at: text[at:] for text, start in zip(texts, offsets) for at in range(len(text))}
+    suffixes = {start: suffix for start, suffix in suffixes.items() if len(suffix) >= min_length}
     order = suffix_array(data, offsets, min_length).tolist()
     assert sorted(order) == list(suffixes)
     assert [suffixes[start] for start in order] == sorted(suffixes.values())
