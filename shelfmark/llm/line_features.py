@@ -13,6 +13,7 @@ SYMBOLS = b"#*$%&|<>"
 DIGITS = b"0123456789"
 SENTENCE_END = r"""[.!?…。！？]["')\]”»]*$"""
 LONG_WORD_CHARS = 30
+SHORT_LINE_WORDS = 16
 REPEAT_WINDOW = 8
 
 
@@ -33,6 +34,7 @@ class Lines:
         self.numbers = ranges(0, n_lines)[has_word]
         self.offsets = offsets_of(has_word)[offsets_of(n_lines)]
         self.n_words = np.diff(word_offsets)[has_word]
+        self.is_short = self.n_words <= SHORT_LINE_WORDS
         self._word_offsets = offsets_of(self.n_words)
 
         self._word_chars = pc.utf8_length(self._vocabulary).to_numpy()
@@ -52,11 +54,13 @@ class Lines:
         first_words = words.take(self._ids[self._word_offsets[:-1]])
         last_words = words.take(self._ids[self._word_offsets[1:] - 1])
         is_long = (self._word_chars > LONG_WORD_CHARS) & _flags(pc.string_is_ascii(words))
+        is_short, is_first, is_last = self.is_short, depth == 0, np.roll(depth == 0, -1)
         echoes = np.diff(self._ids, prepend=-1) == 0
         echoes[self._word_offsets[:-1]] = False
         return {
             "bias": np.ones(len(depth)),
             "log_words": np.log(self.n_words.clip(max=128)) / np.log(128),
+            "text_share": self.n_chars / run_sums(self.n_chars, self.offsets)[owners(self.offsets)],
             "upper_share": self._total(self._word_chars * _flags(pc.utf8_is_upper(words))) / self.n_chars,
             "digit_share": self._total(self._bytes_among(DIGITS)) / self.n_chars,
             "symbol_words": self._total(self._word_symbols > 0) / self.n_words,
@@ -67,8 +71,9 @@ class Lines:
             "starts_upper": _flags(pc.match_substring_regex(first_words, r"^\p{Lu}")),
             "ends_sentence": _flags(pc.match_substring_regex(last_words, SENTENCE_END)),
             "is_repeat": self.is_repeat,
-            "is_first": depth == 0,
-            "is_last": np.roll(depth == 0, -1),
+            "is_short": is_short,
+            "is_header": is_short & is_first & ~is_last,
+            "is_footer": is_short & is_last & ~is_first,
         }
 
     def repeated_words(self) -> np.ndarray:

@@ -24,6 +24,7 @@ MAX_REPEAT_PERCENT = 30
 PRIOR_WEIGHTS = {
     "bias": 1.0,
     "log_words": 3.0,
+    "text_share": 0.5,
     "upper_share": -5.0,
     "digit_share": -4.0,
     "symbol_words": -8.0,
@@ -34,15 +35,18 @@ PRIOR_WEIGHTS = {
     "starts_upper": 0.3,
     "ends_sentence": 0.7,
     "is_repeat": -2.0,
-    "is_first": -0.2,
-    "is_last": -0.2,
+    "is_short": -0.2,
+    "is_header": -0.5,
+    "is_footer": -0.5,
 }
 PRIOR = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
-# Within a good document, a line this short that so many sampled texts share is taken for boilerplate.
-MAX_TEMPLATE_WORDS = 20
+# Within a good document, a short line that this many sampled texts share is taken for boilerplate.
 MIN_TEMPLATE_TEXTS = 5
 
+# But a good document is mostly content. Where such lines make up more of it than this, its grade wins.
+MAX_TEMPLATE_SHARE = 0.25
+
 MEASURES = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "content_share double, boilerplate_lines array<int>"
@@ -72,7 +76,7 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, m
                     "chain": chain[rows],
                     "number": lines.numbers[taken],
                     "good": batch["good"].take(rows),
-                    "short": lines.n_words[taken] <= MAX_TEMPLATE_WORDS,
+                    "short": lines.is_short[taken],
                     "hash": pa.array(map(xxhash.xxh32_intdigest, lines.as_bytes(taken)), pa.int64()),
                     "features": to_vectors(features),
                 }
@@ -89,11 +93,10 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, m
         .limit(max_docs * max_lines)
         .toArrow()
     )
-    chain, good, short, hashes = (sample[name].to_numpy() for name in ("chain", "good", "short", "hash"))
-    shared, n_texts = np.unique(np.unique(np.column_stack([hashes, chain]), axis=0)[:, 0], return_counts=True)
-    content = good & ~(short & np.isin(hashes, shared[n_texts >= MIN_TEMPLATE_TEXTS]))
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-    return PRIOR.refit(features, offsets_of(np.unique(chain, return_counts=True)[1]), content.astype(np.int64))
+    offsets = offsets_of(np.unique(sample["chain"].to_numpy(), return_counts=True)[1])
+    shares = features[:, list(PRIOR_WEIGHTS).index("text_share")]
+    return PRIOR.refit(features, offsets, _content_labels(sample, shares, owners(offsets)))
 
 
 def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share: float = 0.5) -> DataFrame:
@@ -140,6 +143,15 @@ def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share:
     return measured.select(*counts, failed.alias("base_failed"), kept.alias("kept"), share, boilerplate)
 
 
+def _content_labels(sample: pa.Table, text_shares: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """1 for the lines of good documents but their template lines, else 0."""
+    good, short, hashes = (sample[name].to_numpy() for name in ("good", "short", "hash"))
+    distinct, n_texts = np.unique(np.unique(np.column_stack([hashes, chains]), axis=0)[:, 0], return_counts=True)
+    template = short & np.isin(hashes, distinct[n_texts >= MIN_TEMPLATE_TEXTS])
+    template &= (np.bincount(chains, text_shares * template) <= MAX_TEMPLATE_SHARE)[chains]
+    return (good & ~template).astype(np.int64)
+
+
 def _matrix(lines: Lines) -> np.ndarray:
     features = lines.features()
     return np.column_stack([features[name] for name in PRIOR_WEIGHTS])
