@@ -78,29 +78,45 @@ def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -
     spark = vectors.sparkSession
     capacity = max(Limits.of(spark).task_vectors, 2 * CELL_HEADROOM * vectors_per_list)
     root = spark.sql(f"VALUES ({ROOT}L, {n_points}L, 0L, {min(n_lists, n_points)}L)").toDF(*CELL_COLUMNS)
-    cells, n_cells, largest = root.withColumn("fanout", _fanout(capacity)), 1, n_points
-    points, levels = points.withColumn("cell", F.lit(ROOT).cast("bigint")), []
-    while largest is not None:
-        planned = points.join(broadcast_within_limit(cells, n_cells * NARROW_ROW_BYTES), "cell")
-        nodes = _child_centres(planned.where(F.isnotnull("fanout")), n_points, largest, capacity)
-        if levels:
-            final = cells.where(F.isnull("fanout")).join(levels[-1].nodes, F.col("cell") == F.col("list_id"))
+    in_root = points.withColumn("cell", F.lit(ROOT).cast("bigint"))
+    cells = _Cells(in_root, root.withColumn("fanout", _fanout(capacity)), n_cells=1, largest_unsplit=n_points)
+    while cells.largest_unsplit is not None:
+        cells = cells.split(n_points, capacity)
+
+    learned, members = _learn_in_cells(cells.planned_points(), n_points, capacity)
+    tree = CentreTree([*cells.levels, _with_empty_lists(learned, n_lists, width)])
+    return Lists(tree, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The ``points`` with their ``cell``, each cell's ``plan``, and the ``levels`` of centres that lead there."""
+
+    points: DataFrame
+    plan: DataFrame
+    n_cells: int
+    largest_unsplit: int | None
+    levels: tuple[Level, ...] = ()
+
+    def planned_points(self) -> DataFrame:
+        return self.points.join(broadcast_within_limit(self.plan, self.n_cells * NARROW_ROW_BYTES), "cell")
+
+    def split(self, n_points: int, capacity: int) -> _Cells:
+        """One level more. A final cell becomes its own only child, so that all lists lie equally deep."""
+        splitting = self.planned_points().where(F.isnotnull("fanout"))
+        nodes = _child_centres(splitting, n_points, self.largest_unsplit, capacity)
+        if self.levels:
+            final = self.plan.where(F.isnull("fanout")).join(self.levels[-1].nodes, F.col("cell") == F.col("list_id"))
             nodes = nodes.union(final.select("first_list", "cell", "centre", "n_vectors"))
-        nodes, seen = checkpoint_measured(nodes, n_cells=F.count("*"))
-        n_cells = seen["n_cells"]
+        nodes, made = checkpoint_measured(nodes, n_cells=F.count("*"))
 
-        placed = Level(nodes, n_cells).attach_nearest(points, "point", 1, F.array("cell"))
+        placed = Level(nodes, made["n_cells"]).attach_nearest(self.points, "point", 1, F.array("cell"))
         points = checkpoint(placed.selectExpr(*POINT_COLUMNS, "cell AS parent", "nearest[0].id AS cell"))
-        children = _child_cells(points, cells, capacity)
-        children, seen = checkpoint_measured(children, largest=F.max(F.when(F.isnotnull("fanout"), F.col("size"))))
-        cells, largest = children.drop("n_vectors"), seen["largest"]
-        occupied = nodes.drop("n_vectors").join(children.selectExpr("cell AS list_id", "n_vectors"), "list_id")
-        levels.append(Level(occupied, n_cells))
-
-    planned = points.join(broadcast_within_limit(cells, n_cells * NARROW_ROW_BYTES), "cell")
-    learned, members = _learn_in_cells(planned, n_points, capacity)
-    tree = CentreTree([*levels, _with_empty_lists(learned, n_lists, width)])
-    return Lists(tree, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
+        unsplit_size = F.when(F.isnotnull("fanout"), F.col("size"))
+        plan, seen = checkpoint_measured(_child_cells(points, self.plan, capacity), largest=F.max(unsplit_size))
+        occupied = nodes.drop("n_vectors").join(plan.selectExpr("cell AS list_id", "n_vectors"), "list_id")
+        levels = (*self.levels, Level(occupied, made["n_cells"]))
+        return _Cells(points, plan.drop("n_vectors"), made["n_cells"], seen["largest"], levels)
 
 
 def _point() -> Column:

@@ -87,7 +87,8 @@ class Layout:
 class VectorIndex:
     """The ``tree`` of centres, and ``entries``: the chunks' columns with their ``list_id``.
 
-    ``embedder`` names the model that made the vectors, if that is known.
+    ``embedder`` names the model that made the vectors, if that is known. A ``reader`` stands in for
+    ``read_lists`` while lists are being kept.
     """
 
     tree: CentreTree
@@ -202,23 +203,11 @@ class VectorIndex:
     @contextmanager
     def keeping_lists(self) -> Iterator[VectorIndex]:
         """This index for a series of searches. Each list is loaded once, when it is first probed."""
-        loaded: list[DataFrame] = []
-        cached: list[DataFrame] = []
-
-        def read(lists: DataFrame) -> DataFrame:
-            new = reduce(lambda rest, known: rest.join(known, "list_id", "left_anti"), loaded, lists)
-            new, seen = checkpoint_measured(new.distinct(), n_lists=F.count("*"))
-            if seen["n_lists"] or not cached:
-                loaded.append(broadcast_within_limit(new, seen["n_lists"] * NARROW_ROW_BYTES))
-                cached.append(self.read_lists(new).drop("unit").persist())
-            wanted = broadcast_within_limit(lists.distinct(), self.n_lists * NARROW_ROW_BYTES)
-            return reduce(DataFrame.union, cached).join(wanted, "list_id", "left_semi")
-
+        kept = _KeptLists(self)
         try:
-            yield replace(self, reader=read)
+            yield replace(self, reader=kept.read)
         finally:
-            for entries in cached:
-                entries.unpersist()
+            kept.release()
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with a usable embedding, with the ``list_id`` and ``score`` of their nearest centre."""
@@ -253,5 +242,31 @@ class VectorIndex:
         return filled.drop("unit").withColumn("shelf", self.layout.shelf())
 
 
+class _KeptLists:
+    """The lists of an index that have been read so far, cached on the executors. A lost part is read again."""
+
+    def __init__(self, index: VectorIndex):
+        self._index, self._n_lists = index, 0
+        self._ids: list[DataFrame] = []
+        self._entries: list[DataFrame] = []
+
+    def read(self, lists: DataFrame) -> DataFrame:
+        if not self._entries or self._n_lists < self._index.n_lists:
+            self._load(reduce(lambda rest, known: rest.join(known, "list_id", "left_anti"), self._ids, lists))
+        wanted = broadcast_within_limit(lists.distinct(), self._n_lists * NARROW_ROW_BYTES)
+        return reduce(DataFrame.union, self._entries).join(wanted, "list_id", "left_semi")
+
+    def release(self) -> None:
+        for entries in self._entries:
+            entries.unpersist()
+
+    def _load(self, lists: DataFrame) -> None:
+        lists, seen = checkpoint_measured(lists.distinct(), n_lists=F.count("*"))
+        if seen["n_lists"] or not self._entries:
+            self._n_lists += seen["n_lists"]
+            self._ids.append(broadcast_within_limit(lists, seen["n_lists"] * NARROW_ROW_BYTES))
+            self._entries.append(self._index.read_lists(lists).drop("unit").persist())
+
+
 def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
     return VersionedTable(spark, folder, key=[layout.key], partition_by=["shelf"], arrange=layout.arrange)

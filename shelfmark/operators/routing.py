@@ -41,10 +41,9 @@ class Level:
     def attach_nearest(self, rows: DataFrame, key: str, k: Column | int, parents: Column | None = None) -> DataFrame:
         """Add ``nearest``: the best ``k`` nodes as ``(id, score, tag)``, among the children of ``parents`` if given.
 
-        A node's tag is its number of vectors, or 1 if that isn't known.
         ``rows`` have the unique column ``key`` and a usable ``embedding``; none of them is dropped.
-        Nodes known to be empty are passed over. A level within the broadcast limit is broadcast
-        once and then serves any number of tables without a shuffle.
+        A node's tag is its number of vectors, or 1 if that isn't known; empty nodes are passed over.
+        A level within the broadcast limit is broadcast once and then serves any number of tables.
         """
         restriction = {} if parents is None else {"lists": parents}
         settings = query_settings(k=F.lit(k).cast("int"), **restriction)

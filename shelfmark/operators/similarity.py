@@ -28,6 +28,7 @@ from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
 from shelfmark.operators import tiling
 from shelfmark.session import Limits, broadcast_within_limit, checkpoint_measured, lookup_side
+from shelfmark.sources.filesystem import n_input_files
 
 # The optional columns of a query, and SQL for the value that an absent one stands for.
 QUERY_DEFAULTS = {
@@ -92,9 +93,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, lists: ListAccess = ListA
         holders = lists.read(hits.select(F.col("tag").alias("list_id"))).withColumn("tag", place)
     else:
         hits, seen = checkpoint_measured(hits, n_hits=F.count("*"), files=F.collect_set("tag"))
-        holders = candidates.where(is_among(place, seen["files"]))
+        holders = tagged.where(f"tag IN ({','.join(f'{tag}L' for tag in seen['files'] or [-1])})")
     hits = broadcast_within_limit(hits, seen["n_hits"] * HIT_BYTES)
-    return hits.join(holders, ["id", "tag"] if by_list else "id").select("query_id", "rank", "id", "score", *details)
+    return hits.join(holders, ["id", "tag"]).select("query_id", "rank", "id", "score", *details)
 
 
 def nearest_tagged(queries: DataFrame, candidates: DataFrame, lists_per_block: int) -> DataFrame:
@@ -102,14 +103,6 @@ def nearest_tagged(queries: DataFrame, candidates: DataFrame, lists_per_block: i
     return _rank(*_measure(queries), candidates, lists_per_block)
 
 
-def is_among(number: Column, values: list[int]) -> Column:
-    """Like ``isin`` for small numbers that aren't negative, but with one literal however many there are."""
-    flags = bytearray(max(values, default=0) + 1)
-    for value in values:
-        flags[value] = 1
-    return F.substring(F.lit(bytes(flags)), (number + 1).cast("int"), 1) == F.lit(b"\1")
-
-
 def ranked_list(*fields: str) -> Column:
     """Aggregate one query's hits, at most its ``k``, into an array of structs in rank order."""
     ordered = F.sort_array(F.collect_list(F.struct("rank", *fields)))
@@ -164,7 +157,12 @@ def _measure(queries: DataFrame) -> tuple[DataFrame, _Demand]:
 
 
 def _file_tag(candidates: DataFrame) -> Column:
-    """A number for the file that a row comes from. Spark applies a filter on it before it opens any file."""
+    """A number for the file that a row comes from. Spark applies a filter on it before it opens any file.
+
+    It is 0 for rows that are cached or don't come from the files of one table.
+    """
+    if not n_input_files(candidates):
+        return F.lit(0)
     try:
         return F.pmod(F.xxhash64(candidates.metadataColumn("_metadata")["file_path"]), F.lit(FILE_TAGS))
     except AnalysisException:

@@ -45,6 +45,8 @@ def answer_from_index(
     if "embedding" in asked.columns:
         vectors = {"embedding": packed("embedding", index.width), "width": F.array_size("embedding")}
         asked = asked.withColumns(vectors).select(key, "question", *vectors).dropDuplicates([key])
+    elif isinstance(embedder, str):
+        raise ValueError("Questions without vectors need the embedder itself, not just its name.")
     else:
         asked = embed(asked.select(key, "question").dropDuplicates([key]), "question", embedder, form="packed")
         asked = asked.withColumn("width", F.col("embedding.width"))

@@ -1,6 +1,6 @@
 """A landing folder of raw files as rows of ``path, modification_time, length, content``.
 
-Spark's own file source lists on the driver, hides names that start with a dot or an underscore, and
+Spark's own file source lists in one process, hides names that start with a dot or an underscore, and
 passes over empty files. Every landed file must be accounted for, so tasks list and read the folder.
 """
 

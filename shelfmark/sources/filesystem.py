@@ -45,6 +45,12 @@ class Location:
         finally:
             reader.close()
 
+    def create_temporary(self) -> None:
+        """Make this new folder, and have it removed when the application ends."""
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise FileExistsError(f"{self.qualified()} can't be made as a new folder.")
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

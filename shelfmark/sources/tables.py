@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 
@@ -16,6 +15,7 @@ from shelfmark.sources.filesystem import Location
 
 # Table formats that are bare files, whose own overwrite deletes the old rows before it writes the new.
 FILE_FORMATS = ("parquet", "orc")
+TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,16 +59,20 @@ def overwrite_table(rows: DataFrame, name: str) -> int:
 
     A write that fails leaves the old rows and columns. A table of bare files is written to a new folder
     beside it and then pointed there; earlier folders stay for their readers, until a retention job clears them.
+    Partitioned or bucketed ones can't be moved like that, so their rows are computed in full beforehand.
     """
     spark, written = rows.sparkSession, Observation()
     rows, added = _fitted(rows, name)
-    described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
-    if described["provider"].lower() not in FILE_FORMATS or described.keys() & {"partition_columns", "num_buckets"}:
+    table = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()}
+    provider = table.get("Provider", "").lower()
+    if provider in TRANSACTIONAL_FORMATS:
+        return _insert(rows, name, added, overwrite=True)
+    if provider not in FILE_FORMATS or table.keys() & {"# Partition Information", "Num Buckets"}:
         return _insert(checkpoint(rows), name, added, overwrite=True)
 
-    home = re.sub(r"\.versions/[0-9a-f]{32}$", "", described["location"].rstrip("/"))
+    home = re.sub(r"\.versions/[0-9a-f]{32}$", "", table["Location"].rstrip("/"))
     folder = f"{home}.versions/{uuid.uuid4().hex}"
-    rows.observe(written, F.count("*").alias("rows")).write.save(folder, described["provider"])
+    rows.observe(written, F.count("*").alias("rows")).write.save(folder, provider)
     _add_columns(spark, name, added)
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
     return written.get["rows"]
