@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.session import scratch_folder
+from shelfmark.sources.filesystem import Location
 
 # Tells rows apart even where ids are missing or repeated: the id, and a hash of the text.
 ROW_KEY = ["doc", "variant"]
@@ -38,14 +39,26 @@ def whole_row() -> Column:
 def save(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch space and read them back.
 
-    They then outlive any executor. Unlike a checkpoint, the table is compressed and read by column.
+    They then outlive any executor, but not the application. Unlike a checkpoint, the table is compressed
+    and read by column.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    Location(spark, folder).create_temporary()
+    rows.write.parquet(folder, "append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def summary_by(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+    """The named aggregates for each key, to be joined back to rows among which a key may be hot.
+
+    Adaptive execution can split a hot key's partition only if both sides of the join come straight from a
+    shuffle. Grouping by a struct keeps Spark from reusing the aggregation's partitioning for the join.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("key")).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select("key.*", *aggregates)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
