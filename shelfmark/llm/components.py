@@ -1,10 +1,11 @@
-"""Connected components by alternating large-star and small-star rounds (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.corpus import summary_by
 from shelfmark.session import checkpoint_measured
 
 
@@ -12,21 +13,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and its ``component``, the smallest node it can reach, for all nodes but those smallest.
 
     ``links`` has two columns of nodes, in either order; loops, repeats and nulls are ignored. The number of
-    links never grows, and the rounds grow at worst with the squared logarithm of a component's size. A
+    links never grows, and the passes grow at worst with the squared logarithm of a component's size. A
     node's neighbours are only ever reduced to their minimum, so no task holds a component.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     edges, state = checkpoint_measured(edges, unsettled=F.count("*"))
     while state["unsettled"]:
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+        lowest = summary_by(edges, ["node"], lowest=F.min("parent"))
         # Large star: every link is moved from a parent to that parent's lowest parent.
         lifted = edges.join(lowest.withColumnRenamed("node", "parent"), "parent", "left").select(
             "node", F.coalesce("lowest", "parent").alias("parent"), F.col("lowest").isNotNull().alias("moved")
         )
         lifted = lifted.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
         # Small star: a node keeps its lowest parent, and hands its other parents over to that one.
-        paired = lifted.join(lifted.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
+        paired = lifted.join(summary_by(lifted, ["node"], lowest=F.min("parent")), "node")
         handed_over = F.col("parent") != F.col("lowest")
         edges = paired.select(
             F.when(handed_over, F.col("parent")).otherwise(F.col("node")).alias("node"),

@@ -15,13 +15,17 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import offsets_of, scramble, split_words
+from shelfmark.functions.matrices import to_vectors
+from shelfmark.llm.arrays import offsets_of, owners, ranges, scramble, split_words
 
 SKETCH = "n_shingles long, digest binary, signature array<long>, buckets array<long>"
 
 # How many shingles are permuted at a time, so that they stay in the processor's cache.
 BLOCK_SHINGLES = 1 << 15
 
+# How many shared shingles one matrix product counts.
+BLOCK_COLUMNS = 4096
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -74,8 +78,8 @@ class MinHash:
         return {
             "n_shingles": pa.array(sizes),
             "digest": pa.array([xxhash.xxh3_128_digest(hashes) for hashes in sets], pa.binary()),
-            "signature": _as_lists(signatures),
-            "buckets": _as_lists(banded.reshape(len(sets), -1, self.band_rows).sum(axis=2)),
+            "signature": to_vectors(signatures.view(np.int64)),
+            "buckets": to_vectors(banded.reshape(len(sets), -1, self.band_rows).sum(axis=2).view(np.int64)),
         }
 
     def estimate(self, one: Column, other: Column) -> Column:
@@ -96,18 +100,26 @@ class MinHash:
             folded = folded | different >> shift
         return self._corrected(np.bitwise_count(folded & self._field_starts).sum(axis=-1))
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's full set, without any hashing."""
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
-
-    def similar(self, one: set, other: set) -> bool:
-        shared, least = len(one & other), self._exact_threshold
-        return shared > 0 and shared * least.denominator >= least.numerator * (len(one) + len(other) - shared)
-
-    @cached_property
-    def _exact_threshold(self) -> Fraction:
-        return Fraction(str(self.threshold))
+    def links(self, texts: pa.Array) -> np.ndarray:
+        """A matrix that says which of a few texts are similar, by their full sets and without any hashing."""
+        vocabulary, ids, offsets = split_words(pc.ascii_lower(texts))
+        words, starts, offsets = self._windows(ids + 1, offsets)
+        shingles = words[starts]
+        for shift in range(1, self.shingle_words):
+            extended = shingles.astype(np.int64) * (len(vocabulary) + 1) + words[starts + shift]
+            shingles = pa.array(extended).dictionary_encode().indices.to_numpy()
+        shingles, holders = np.divmod(_distinct(shingles.astype(np.int64) * len(texts) + owners(offsets)), len(texts))
+        sizes, is_shared = np.bincount(holders, minlength=len(texts)), np.bincount(shingles) > 1
+
+        columns, holders = (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]], holders[is_shared[shingles]]
+        shared, n_columns = np.zeros((len(texts), len(texts)), np.int64), np.count_nonzero(is_shared)
+        for first in range(0, n_columns, BLOCK_COLUMNS):
+            block = slice(*np.searchsorted(columns, [first, first + BLOCK_COLUMNS]))
+            held = np.zeros((len(texts), min(BLOCK_COLUMNS, n_columns - first)), np.float32)
+            held[holders[block], columns[block] - first] = 1
+            shared += (held @ held.T).astype(np.int64)
+        least = Fraction(self.threshold).limit_denominator(10**6)
+        return (shared > 0) & (shared * least.denominator >= least.numerator * (sizes[:, None] + sizes - shared))
 
     @cached_property
     def _field_starts(self) -> int:
@@ -117,22 +129,26 @@ class MinHash:
         """Different minima still agree in their low bits once in ``2 ** bits`` times; take that out."""
         return 1 - n_different / (self.n_hashes * (1 - 2.0**-self.bits))
 
+    def _windows(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The padded words, where shingles start among them, and the texts' offsets in those starts.
+
+        Zeros after each text complete the only shingle of a short text.
+        """
+        padding, n_words = self.shingle_words - 1, np.diff(offsets)
+        n_shingles = np.maximum(n_words - padding, np.minimum(n_words, 1))
+        starts = ranges(offsets[:-1] + padding * np.arange(len(n_words)), n_shingles)
+        return np.insert(words, np.repeat(offsets[1:], padding), 0), starts, offsets_of(n_shingles)
+
     def _shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set as ascending 64-bit hashes."""
         vocabulary, ids, offsets = split_words(pc.ascii_lower(texts))
         spelled = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[ids]
-        # Zeros after each text keep shingles from reaching into the next, and complete a short text's only one.
-        padding = self.shingle_words - 1
-        words = np.insert(words, np.repeat(offsets[1:], padding), 0)
-        hashes = np.zeros(max(0, len(words) - padding), np.uint64)
-        for shift in range(self.shingle_words):
-            hashes = scramble(hashes + words[shift : shift + len(hashes)])
-        sets = []
-        for start, n_words in zip((offsets + padding * np.arange(len(offsets))).tolist(), np.diff(offsets).tolist()):
-            own = np.sort(hashes[start : start + max(n_words - padding, min(n_words, 1))])
-            sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-        return sets
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        words, starts, offsets = self._windows(hashed[ids], offsets)
+        hashes = words[starts]
+        for shift in range(1, self.shingle_words):
+            hashes = scramble(hashes) + words[starts + shift]
+        return [_distinct(own) for own in np.split(scramble(hashes), offsets[1:-1])]
 
     def _minima(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each run of hashes, its minimum under each permutation: a product with an odd number modulo 2**32."""
@@ -147,5 +163,7 @@ class MinHash:
         return minima
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.view(np.int64).ravel())
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which builds a hash table first and takes several times as long."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

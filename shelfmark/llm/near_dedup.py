@@ -1,11 +1,11 @@
 """Group near copies: MinHash bands propose, b-bit signatures sift, and the full shingle sets decide.
 
-Documents with equal sets are merged first. Then two rounds settle the buckets without listing their pairs:
+Documents with equal sets are merged first. Then two passes settle the buckets without listing their pairs:
 
 1. Each member is compared with its bucket's lowest id. That joins a group of near copies of any size
    with work in proportion to it.
 2. Where a bucket still holds several components, the pairs that lie in different ones are compared in
-   tiles of bounded size. A task skips pairs it has already connected, and returns only a spanning forest.
+   tiles of bounded size. A task returns only a spanning forest of the links that it confirms.
 
 So every pair that shares a bucket is either connected or has been looked at.
 """
@@ -13,7 +13,7 @@ So every pair that shares a bucket is either connected or has been looked at.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from shelfmark.llm.minhash import SKETCH, MinHash
 
 SLICE_BYTES = 2 << 20
 
+# A document takes one more place in a block for each so many shingles, which bounds a tile's texts.
+SHINGLES_PER_PLACE = 2048
+
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
@@ -42,11 +45,11 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size:
     texts = id_and_text(docs)
     sketches = save(texts.mapInArrow(partial(_sketch, minhash), f"doc_id long, {SKETCH}"), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = save(linkable.join(firsts, "digest").where("doc_id != node").select("doc_id", "node"), "copies")
-    nodes = linkable.join(firsts.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
+    sets = linkable.groupBy("digest", "n_shingles", "signature", "buckets")
+    nodes = save(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct-sets")
+    copies = linkable.join(nodes.where("n > 1"), "digest").select("doc_id", "node")
 
-    members, candidates = _candidates(nodes.withColumnRenamed("doc_id", "node"), texts)
+    members, candidates = _candidates(nodes, texts)
     near_pivots = connected_components(_pivot_links(members, candidates, minhash))
     remaining = _tile_links(_tiles(members, near_pivots, block_size), candidates, minhash)
     components = connected_components(near_pivots.union(remaining).union(copies))
@@ -70,16 +73,17 @@ def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _candidates(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``bucket``, ``node`` and ``pivot`` of all shared buckets, and those nodes' ``signature`` and ``text``."""
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """The members of all shared buckets with their bucket's ``pivot``, and their ``signature`` and ``text``."""
+    places = F.expr(f"1 + n_shingles div {SHINGLES_PER_PLACE}").alias("places")
+    banded = nodes.select("node", places, F.explode("buckets").alias("bucket"))
     extremes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     pivots = save(extremes.where("pivot < last").drop("last"), "pivots")
     members = save(banded.join(pivots, "bucket"), "bucket-members")
     candidates = (
         nodes.select("node", "signature")
-        .join(members.select("node").distinct(), "node")
+        .join(members, "node", "left_semi")
+        .join(texts.withColumnRenamed("doc_id", "node"), "node")
         .distinct()
-        .join(texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary")), "node")
     )
     return members, save(candidates, "candidates")
 
@@ -88,10 +92,9 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, minhash: MinHash) ->
     """The confirmed links between members and their buckets' pivots."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot_shingles = lru_cache(1)(minhash.shingles)
         for batch in batches:
-            pairs = zip(batch["text"].to_pylist(), batch["pivot_text"].to_pylist())
-            linked = [minhash.similar(minhash.shingles(text), pivot_shingles(pivot_text)) for text, pivot_text in pairs]
+            pairs = zip(batch["text"], batch["pivot_text"])
+            linked = [minhash.links(pa.array(pair))[0, 1] for pair in pairs]
             yield batch.select(["node", "pivot"]).filter(pa.array(linked, pa.bool_()))
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
@@ -112,15 +115,15 @@ def _tiles(members: DataFrame, components: DataFrame, block_size: int) -> DataFr
     itself. A tile that several bands give is listed once.
     """
     labelled = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+        "bucket", "node", "places", F.coalesce("component", "node").alias("component")
     )
-    sizes = labelled.groupBy("bucket", "component").count()
+    sizes = labelled.groupBy("bucket", "component").agg(F.sum("places").alias("size"))
     mixed = (
         sizes.groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.max("count") / block_size).alias("n_settled"),
-            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_open"),
+            F.max(F.struct("size", "component"))["component"].alias("largest"),
+            F.ceil(F.max("size") / block_size).alias("n_settled"),
+            F.ceil((F.sum("size") - F.max("size")) / block_size).alias("n_open"),
         )
         .where("n_open > 0")
     )
@@ -153,10 +156,9 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> Da
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in each_group(batches, "tile"):
-            texts, labels = tile["text"].to_pylist(), tile["component"].to_numpy().copy()
-            shingles, links = lru_cache(None)(minhash.shingles), []
-            for one, other in _likely_pairs(tile, minhash).tolist():
-                if labels[one] != labels[other] and minhash.similar(shingles(texts[one]), shingles(texts[other])):
+            pairs, labels, links = _likely_pairs(tile, minhash), tile["component"].to_numpy().copy(), []
+            for one, other in pairs[minhash.links(tile["text"])[*pairs.T]].tolist():
+                if labels[one] != labels[other]:
                     links.append((labels[one], labels[other]))
                     labels[labels == labels[other]] = labels[one]
             if links:
@@ -169,10 +171,9 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> Da
 
 
 def _likely_pairs(tile: pa.RecordBatch, minhash: MinHash) -> np.ndarray:
-    """The tile's pairs of rows in different components whose signatures are close enough, the closest first."""
+    """The tile's pairs of rows in different components whose signatures are close enough."""
     signatures = tile["signature"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
     sides, labels = tile["side"].to_numpy(), tile["component"].to_numpy()
     pairs = np.argwhere((sides[:, None] == -sides) & (labels[:, None] < labels))
     estimates = minhash.estimates(signatures[pairs[:, 0]], signatures[pairs[:, 1]])
-    likely = np.flatnonzero(estimates >= minhash.min_estimate)
-    return pairs[likely[np.argsort(-estimates[likely], kind="stable")]]
+    return pairs[estimates >= minhash.min_estimate]
