@@ -80,7 +80,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
             yield batch.slice(first, end - first)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by a numeric key, so that no key's rows lie in two of them."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
@@ -94,9 +94,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch for each value of the numeric key that the rows are sorted by."""
-    for batch in whole_groups(batches, key):
+def each_group(batches: Iterable[pa.RecordBatch], key: str, n_rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """One batch for each value of the numeric key that rows are sorted by, or for each ``n_rows`` of small groups."""
+    for batch in _whole_groups(batches, key):
         keys = batch[key].to_numpy()
-        for first, end in pairwise([0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]):
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        for first, end in pairwise([*starts[np.diff(starts // n_rows, prepend=-1) > 0], len(keys)]):
             yield batch.slice(first, end - first)

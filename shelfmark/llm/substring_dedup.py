@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import flat_bytes, owners, ranges, text_slices, whole_groups
+from shelfmark.llm.arrays import each_group, flat_bytes, owners, ranges, text_slices
 from shelfmark.llm.corpus import ROW_KEY, doc_id, grouped_by, row_key, save, text_or_empty
 from shelfmark.llm.prefix_free import RollingHash, suffix_array
 
@@ -34,12 +35,16 @@ SLICE_BYTES = 2 << 20
 STRETCH_WINDOWS = 1 << 15
 MAX_FRAGMENT_WINDOWS = 256
 
+# Small shards share a suffix array until it holds about this many fragments.
+FRAGMENTS_PER_ARRAY = 256
+
 FRAGMENTS = "doc long, variant int, start int, n_windows int, anchor long, digest long, periodic boolean"
+FETCHED = "shard long, crowded boolean, copied boolean, doc long, variant int, start int, text binary"
 FINDINGS = "high long, low long, lone boolean, doc long, variant int, start int, n_windows int"
 CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor: int = 4096) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor: int = 1024) -> DataFrame:
     """Return ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes for each row.
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of ``length`` bytes that also starts anywhere
@@ -69,9 +74,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor:
     )
     by_row = distinct.groupBy("at.doc", "at.variant").agg(F.collect_list(wanted).alias("wanted"))
     # Both joins with the texts are the same outer join, so that they share one shuffle of them.
-    fragments = texts.join(by_row, ROW_KEY, "left").mapInArrow(
-        partial(_fetch, length), "shard long, crowded boolean, copied boolean, doc long, variant int, start int, text binary"
-    )
+    fragments = texts.join(by_row, ROW_KEY, "left").mapInArrow(partial(_fetch, length), FETCHED)
     findings = grouped_by(fragments, "shard").mapInArrow(partial(_search_shards, length), FINDINGS)
     lone = (
         findings.groupBy("high", "low")
@@ -114,8 +117,7 @@ def _fragments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         rows = np.repeat(rows, n_parts)
         starts = np.repeat(cuts[:-1], n_parts) + MAX_FRAGMENT_WINDOWS * ranges(0, n_parts)
         ends = np.minimum(starts + MAX_FRAGMENT_WINDOWS, np.repeat(cuts[1:], n_parts))
-        view = memoryview(data)
-        digests = [xxhash.xxh3_64_digest(view[start : end + length - 1]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = map(xxhash.xxh3_64_digest, _views(data, starts, ends + length - 1))
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(rows),
@@ -152,14 +154,16 @@ def _anchor_runs(data: np.ndarray, length: int, gram: int, hash_grams: RollingHa
 
 
 def _fetch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each ``wanted`` fragment of each text, with its bytes."""
+    """A row for each ``wanted`` fragment of each text, with its bytes. Copies of a row add none."""
+    previous = None
     for batch in text_slices(batches, SLICE_BYTES):
+        keys = [previous, *zip(*batch.select(ROW_KEY).to_pydict().values())]
+        batch, previous = batch.filter([key != before for before, key in pairwise(keys)]), keys[-1]
         data, offsets = flat_bytes(batch["text"])
         rows, wanted = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten()
         shard, crowded, copied, start, n_windows = wanted.flatten()
         starts = offsets[rows] + start.to_numpy()
-        view, ends = memoryview(data), starts + n_windows.to_numpy() + length - 1
-        texts = pa.array([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        texts = pa.array(_views(data, starts, starts + n_windows.to_numpy() + length - 1), pa.binary())
         yield pa.record_batch(
             [shard, crowded, copied, batch["doc"].take(rows), batch["variant"].take(rows), start, texts],
             ["shard", "crowded", "copied", *ROW_KEY, "start", "text"],
@@ -171,7 +175,7 @@ def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
     Under a crowded anchor another shard may hold a twin, so there every distinct window is reported singly.
     """
-    for batch in whole_groups(batches, "shard"):
+    for batch in each_group(batches, "shard", FRAGMENTS_PER_ARRAY):
         data, offsets = flat_bytes(batch["text"])
         fragment_of = owners(offsets)
         copied, crowded = (batch[name].to_numpy(zero_copy_only=False)[fragment_of] for name in ("copied", "crowded"))
@@ -186,8 +190,8 @@ def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         unsettled = order[opens & crowded[order]]
         starts = np.append(settled[breaks], unsettled)
         n_windows = np.append(np.diff(breaks, append=len(settled)), np.ones_like(unsettled))
-        view, rows = memoryview(data), fragment_of[starts]
-        hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(view[at : at + length]) for at in starts.tolist()]), np.int64)
+        rows = fragment_of[starts]
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, _views(data, starts, starts + length))), np.int64)
         yield pa.record_batch(
             {
                 "high": hashes[::2],
@@ -201,6 +205,11 @@ def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
+def _views(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
+    view = memoryview(data)
+    return (view[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def _same_windows(data: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
     """Whether the windows at each pair of starts are equal. Sorted neighbours mostly differ in their last byte."""
     windows = sliding_window_view(data, length)
