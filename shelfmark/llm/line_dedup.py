@@ -16,9 +16,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfmark.functions.binding import bind
-from shelfmark.llm.corpus import ROW_KEY, doc_id, row_key, save, text_or_empty, whole_row
+from shelfmark.llm.corpus import ROW_KEY, doc_id, row_key, save, summary_by, text_or_empty, whole_row
 
 # ``ahead`` holds the hashes of the chosen line and those after it, ``behind`` those before it, nearest first.
 POSITION = pa.struct(
@@ -32,7 +33,6 @@ POSITION = pa.struct(
         "windows": pa.list_(pa.int64()),
     }
 )
-POSITIONS = "fingerprint long, doc long, variant int, line int, behind array<long>, ahead array<long>, windows array<long>"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -82,14 +82,14 @@ def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, POSITION))
 
     texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
-    positions = save(texts.mapInArrow(winnow, POSITIONS), "line-fingerprints")
-    repeated = positions.groupBy("fingerprint").count().where("count > 1")
+    positions = save(texts.mapInArrow(winnow, from_arrow_type(POSITION)), "line-fingerprints")
+    repeated = summary_by(positions, ["fingerprint"], n=F.count("*")).where("n > 1")
     place = F.struct(*ROW_KEY, "line", "behind", "ahead")
     candidates = positions.join(repeated, "fingerprint", "left_semi").select(
         "fingerprint", F.explode("windows").alias("window"), place.alias("here")
     )
     # One partner for each window that chose the line finds all there is to find, so a common line costs no pairs.
-    earliest = candidates.groupBy("fingerprint", "window").agg(F.min("here").alias("there"))
+    earliest = summary_by(candidates, ["fingerprint", "window"], there=F.min("here"))
     matches = candidates.join(earliest, ["fingerprint", "window"]).where(F.col("here") != F.col("there"))
     run = F.struct(
         (F.col("here.line") - _common_prefix("here.behind", "there.behind")).alias("first"),
@@ -143,8 +143,8 @@ def _with_removed_lines(rows: DataFrame, text: str, runs: DataFrame) -> DataFram
         return F.sort_array(F.array_union(F.transform(covered, lambda line: numbers[line]), gaps))
 
     numbers = F.array_compact(F.transform(F.split(text, "\n"), lambda line, at: F.when(line.rlike(NOT_BLANK), at)))
-    removed = F.when(F.col("runs").isNotNull(), bind(numbers, spanned))
-    return rows.join(runs, ROW_KEY, "left").withColumn("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
+    removed = F.when(F.col("runs").isNotNull(), bind(numbers, spanned)).otherwise(F.array())
+    return rows.join(runs, ROW_KEY, "left").withColumn("removed_lines", removed)
 
 
 def _remaining(text: str) -> Column:
