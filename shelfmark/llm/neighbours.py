@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import offsets_of, ranges
 from shelfmark.llm.corpus import save
 from shelfmark.llm.hnsw import BATCH, NO_POINT, Graph
-from shelfmark.session import MAX_TASKS, checkpoint_measured
+from shelfmark.session import MAX_TASKS, NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured
 
 # A row is a shard. Point ``p`` is the vector of ``ids[id_offsets[p]:id_offsets[p + 1]]``. ``layers`` holds
 # one flat array of neighbours for each level, and ``degrees`` the places that a point has there.
@@ -36,9 +36,9 @@ def build_graph_index(vectors: DataFrame, shard_size: int = 4096, degree: int =
     """
     usable = _usable(vectors)
     widths = usable.groupBy("width").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    widths, total = checkpoint_measured(widths, n_shards=F.sum("n_shards"))
+    widths, n_tasks = _by_width(widths, F.col("n_shards"))
     dealt = usable.join(widths, "width").select("width", _draw("n_shards").alias("shard"), "vec_id", "embedding")
-    shards = dealt.repartition(_n_tasks(total["n_shards"]), "width", "shard").groupBy("width", "shard")
+    shards = dealt.repartition(n_tasks, "width", "shard").groupBy("width", "shard")
     return shards.applyInArrow(lambda rows: _build_shard(rows, degree, beam), INDEX)
 
 
@@ -63,10 +63,10 @@ def search_graph_index(
     index, asked = save(index, "graph-index"), _usable(queries)
     n_shards = index.groupBy("width").agg((F.max("shard") + 1).alias("n_shards"))
     n_blocks = asked.groupBy("width").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    grid, total = checkpoint_measured(n_shards.join(n_blocks, "width"), n_cells=F.expr("sum(n_shards * n_blocks)"))
+    grid, n_tasks = _by_width(n_shards.join(n_blocks, "width"), F.col("n_shards") * F.col("n_blocks"))
 
     def cells(rows: DataFrame) -> GroupedData:
-        return rows.repartition(_n_tasks(total["n_cells"]), *CELL).groupBy(*CELL)
+        return rows.repartition(n_tasks, *CELL).groupBy(*CELL)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_hits(shard, block, k, beam, exclude_self) if len(shard) else [], HITS)
@@ -95,9 +95,11 @@ def _each(n: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
 
-def _n_tasks(n_groups: int | None) -> int:
-    """Several times as many tasks as groups, so that hashing seldom puts two into one."""
-    return min(MAX_TASKS, 4 * (n_groups or 1))
+def _by_width(widths: DataFrame, n_groups: Column) -> tuple[DataFrame, int]:
+    """A row per width as a join side, and so many tasks that hashing seldom puts two groups into one."""
+    widths, seen = checkpoint_measured(widths, n_widths=F.count("*"), n_groups=F.sum(n_groups))
+    n_tasks = min(MAX_TASKS, 4 * (seen["n_groups"] or 1))
+    return broadcast_within_limit(widths, seen["n_widths"] * NARROW_ROW_BYTES), n_tasks
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
