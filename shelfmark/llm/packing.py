@@ -70,7 +70,7 @@ def pack_pieces(
 
     ``pieces`` needs the ``length`` and ``position`` of ``cut_pieces``. Its other columns are passed on, so
     drop ``ids`` first if only the plan is wanted; an earlier ``sequence_id`` or ``offset`` is replaced.
-    The pieces are saved, so a lost task is redone with the same ones.
+    The pieces are saved, so a lost task is redone with the same ones. Each sequence's rows come in order.
 
     Pieces are dealt into groups of about ``group_size``, and each group is packed by bin completion with
     ``steps_per_piece`` search steps for each of its pieces. Where these run out, the best packing so far
@@ -84,15 +84,16 @@ def pack_pieces(
     pieces = save(pieces.drop("sequence_id", "offset"), "pieces")
     group = _stretch(group_size) if keep_order else _draw(ceil(pieces.count() / group_size))
     dealt = pieces.select(group.alias("group"), "position", "length", F.struct("*").alias("piece"))
-    placed = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in each_group(batches, "group"):
             lengths, positions = rows["length"].to_pylist(), rows["position"].to_pylist()
             sequence_ids, offsets = _place(lengths, positions, capacity, steps_per_piece * max(len(rows), group_size))
-            yield pa.record_batch({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
+            placed = pa.record_batch({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
+            yield from map(placed.take, np.array_split(np.lexsort((offsets, sequence_ids)), len(rows) // 1024 + 1))
 
-    packed = grouped_by(dealt, "group", "position").mapInArrow(place, placed)
+    packed = grouped_by(dealt, "group", "position").mapInArrow(place, schema)
     return packed.select("piece.*", "sequence_id", "offset").drop("position")
 
 

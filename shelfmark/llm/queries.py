@@ -62,14 +62,14 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each document's pieces in sequences of 4096 tokens."""
-    return packing_plan(load_spread(spark, data_dir, "documents"))
+    """The place of each document's pieces in sequences of 4096 tokens, with a checksum instead of their ids."""
+    pieces = standard_pieces(load_spread(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Pack ``docs`` with the standard tokenizer. Each piece carries a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, keep_order)
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids under the standard tokenizer, cut to fit a sequence."""
+    return cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

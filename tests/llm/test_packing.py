@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from shelfmark.llm.bin_completion import best_fit, lower_bound, pack_sizes
 from shelfmark.llm.packing import cut_pieces, join_sequences, pack_pieces
 from shelfmark.llm.pretokens import load_tokenizer, tokenizer_file
-from shelfmark.llm.queries import TOKENIZER, packed_sequences, packing_plan
+from shelfmark.llm.queries import TOKENIZER, packed_sequences, standard_pieces
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
 from tests.support import dicts, table
 
@@ -101,4 +101,4 @@ def test_the_query_holds_every_token_in_nearly_the_fewest_sequences(spark, data_
 
 
 def test_an_empty_table(spark):
-    assert packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(standard_pieces(documents(spark, []))).isEmpty()
