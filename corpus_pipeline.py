@@ -15,7 +15,8 @@ from shelfmark.llm.language import drop_unidentified, learn_dictionaries
 from shelfmark.llm.line_dedup import drop_repeated_lines
 from shelfmark.llm.mixing import mix_documents
 from shelfmark.llm.near_dedup import drop_near_copies
-from shelfmark.llm.queries import packing_plan
+from shelfmark.llm.packing import pack_pieces
+from shelfmark.llm.queries import SEQUENCE_TOKENS, standard_pieces
 from shelfmark.session import tune
 from shelfmark.sources.tables import load_spread
 
@@ -47,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack neighbouring documents of the mix into sequences of 4096 tokens."""
     tune(spark)
-    return packing_plan(docs, keep_order=True)
+    return pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS, keep_order=True)
 
 
 STAGES = [
@@ -60,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return where each piece is packed."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces with their ids."""
     docs = load_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
