@@ -64,7 +64,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text if
     there are no dictionaries. Rows are judged one by one without a shuffle, so null ids and repeated rows
-    come back as they are, and an empty table gives an empty result.
+    come back as they are, and an empty table gives an empty result. A very long text is encoded whole,
+    frame by frame, and other columns are ignored.
     """
     verdict = _verdict(docs.sparkSession, dictionaries, min_margin)
     return docs.select(doc_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")

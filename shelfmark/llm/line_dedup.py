@@ -46,7 +46,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
 
     A null text stays null, and like the empty text it has 0 lines. A row without an id comes last. Rows
     that share an id are ordered by a hash of their texts; wholly repeated rows are the same document and
-    get the same result. An empty table gives an empty result.
+    get the same result. An empty table gives an empty result. A very long text is read whole, in time
+    proportional to its lines, and other columns are ignored.
     """
     rows = docs.select(doc_id(), F.col("text").cast("string").alias("text"), *row_key())
     marked = _with_removed_lines(rows, "text", _later_runs(docs, min_lines, min_words))

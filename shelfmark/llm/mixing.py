@@ -69,7 +69,8 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     A null source is a source like any other. A null or empty text is one stretch of length 0. Rows with
     null or repeated ids are placed each by itself. Equal deadlines go to the first source by name, and an
-    empty table gives an empty result. More than ``MAX_SOURCES`` sources are refused.
+    empty table gives an empty result. A very long text spans many blocks, and other columns are ignored.
+    More than ``MAX_SOURCES`` sources are refused.
     """
     placed, sizes = _lay_out(docs, doc_id(), mixture)
     size, begin, end = mixture.block_chars, F.col("chars_before"), F.col("chars_before") + F.col("n_chars")

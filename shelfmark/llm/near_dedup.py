@@ -40,7 +40,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size:
 
     A null, empty or blank text has no shingles and no links. A row without an id has no links either; it is
     kept, with a null component. Rows that share an id are one document with the links of all its texts.
-    An empty table gives an empty result.
+    An empty table gives an empty result. A very long text counts whole, and other columns are ignored.
     """
     texts = id_and_text(docs)
     sketches = save(texts.mapInArrow(partial(_sketch, minhash), f"doc_id long, {SKETCH}"), "sketches")

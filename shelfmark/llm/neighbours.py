@@ -32,7 +32,7 @@ def build_graph_index(vectors: DataFrame, shard_size: int = 4096, degree: int =
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds a null, NaN or
     infinity. Vectors of different widths are indexed apart. Repeated rows count once, and an empty table
-    gives an empty index.
+    gives an empty index. Other columns are ignored.
     """
     usable = _usable(vectors)
     widths = usable.groupBy("width").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))

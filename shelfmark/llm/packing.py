@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     piece to piece within an input partition. Nothing is shuffled.
 
     A null or empty text is one piece holding ``end_id``. Every row is a document of its own, also with a
-    null or repeated id.
+    null or repeated id. No text is truncated, other columns are ignored, and an empty table gives no pieces.
     """
     # A worker keeps its copy of a broadcast from task to task, and with it the ids it has worked out.
     shared = docs.sparkSession.sparkContext.broadcast((load_tokenizer(tokenizer_path), {}))

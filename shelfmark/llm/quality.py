@@ -113,7 +113,8 @@ def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share:
     - ``boilerplate_lines``: the numbers, from 0, of the other lines that have a word.
 
     A null, empty or blank text counts 0 everywhere and fails. Rows are judged one by one, so null ids and
-    repeated rows come back as they are, and an empty table gives an empty result.
+    repeated rows come back as they are, and an empty table gives an empty result. A very long text is
+    decoded whole, equally good labellings go to content, and other columns are ignored.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor:
 
     A null text is the empty one, and a text shorter than ``length`` is kept whole. Every row is a document
     of its own, also with a null or repeated id, so a repeated row is a copy. An empty table gives an empty
-    result.
+    result. A very long text is searched whole, and other columns are ignored.
     """
     if length < 1:
         raise ValueError("A repeated string must have at least one byte.")

@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 300_000
     lie, so no hot word is shuffled. All the others are joined by a shuffle. The split changes no count.
 
     A null or empty text has 0 bytes and 0 tokens. Rows with a null or repeated id are counted each by
-    itself, and an empty table gives an empty result.
+    itself, and an empty table gives an empty result. No text is truncated, and other columns are ignored.
     """
     texts = id_and_text(docs)
     context = docs.sparkSession.sparkContext

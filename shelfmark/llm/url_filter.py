@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A URL that is null or lacks ``://`` has an empty host and path. Rows are judged one by one, so null ids
     and repeated rows come back as they are. Rules without a host or verdict are ignored, a null path is
-    the empty one, and ``block`` wins over ``allow`` for the same rule. Either table may be empty.
+    the empty one, and ``block`` wins over ``allow`` for the same rule. Either table may be empty. A very
+    long URL counts whole, and other columns are ignored.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     urls = pages.select(
