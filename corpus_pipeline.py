@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again
 as the next stage's documents, so a lost executor costs part of one stage at most. All stages but the
-last return the columns that they were given.
+last return the columns that they were given, extra ones too, whatever their names. Every stage reads
+texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,31 +23,50 @@ from shelfmark.sources.tables import load_spread
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language's dictionary compresses clearly best."""
+    """Drop the documents that no language's dictionary compresses clearly best.
+
+    That includes ties, and texts that are null, empty or without letters. A null ``lang`` gets the
+    prediction. Other nulls and repeated rows pass as they are.
+    """
     tune(spark)
     return drop_unidentified(docs, learn_dictionaries(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came before, and the documents that consist of nothing else."""
+    """Delete the runs of lines that came before, and the documents that consist of nothing else.
+
+    The lowest id keeps a run, and a null id comes last. Null and empty texts pass, as do repeated rows.
+    ``n_chars`` is counted anew.
+    """
     tune(spark)
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the lowest id of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    Texts without words and rows without an id belong to no group and stay. Of repeated rows one stays.
+    """
     tune(spark)
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 80% of the text with the large sources damped, and interleave the sources evenly."""
+    """Draw 80% of the text with the large sources damped, and interleave the sources evenly.
+
+    Rows without a source form one source. A null or empty text takes no room, and repeated rows are
+    placed one after the other.
+    """
     tune(spark)
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack neighbouring documents of the mix into sequences of 4096 tokens."""
+    """Pack neighbouring documents of the mix into sequences of 4096 tokens.
+
+    Every row is packed, also a repeated one. A null or empty text is just the end token, and only a text
+    longer than a sequence is cut.
+    """
     tune(spark)
     return pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS, keep_order=True)
 
