@@ -17,7 +17,7 @@ from shelfmark.llm.bin_completion import pack_sizes
 from shelfmark.llm.corpus import doc_id, grouped_by, save, text_or_empty
 from shelfmark.llm.pretokens import PreTokenizer, load_tokenizer
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary, position long"
 
 

@@ -40,8 +40,8 @@ PLAIN_WORD = f"^[{LETTERS}]*[{re.escape(MARKS)}]*$"
 UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLING = "".join(chr(0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
-# What one worker remembers between batches: about 100 MB.
-MAX_REMEMBERED = 650_000
+# What one worker remembers between batches: about 50 MB.
+MAX_REMEMBERED = 340_000
 LONGEST_REMEMBERED = 64
 
 
