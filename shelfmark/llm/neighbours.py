@@ -21,13 +21,14 @@ INDEX = (
     "layers array<array<int>>, degrees array<int>"
 )
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+FEWEST_SHARDS = 4
 CELL = ("width", "shard", "block")
 
 
-def build_graph_index(vectors: DataFrame, shard_size: int = 4096, degree: int = 16, beam: int = 64) -> DataFrame:
-    """Index every usable ``embedding`` under its ``vec_id``. The result is a plain table, to be saved like any other.
+def build_graph_index(vectors: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64) -> DataFrame:
+    """Index every usable ``embedding`` under its ``vec_id``. The result is a plain table; write it to keep it.
 
-    Vectors are dealt by id into shards of about ``shard_size``, so copies of one vector spread evenly; within
+    Vectors are dealt by id into shards of up to about ``shard_size``, so copies of a vector spread evenly; within
     a shard they share a point. Each point is linked to ``degree`` of the ``beam`` nearest that a search finds.
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds a null, NaN or
@@ -35,11 +36,12 @@ def build_graph_index(vectors: DataFrame, shard_size: int = 4096, degree: int =
     gives an empty index. Other columns are ignored.
     """
     usable = _usable(vectors)
-    widths = usable.groupBy("width").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
+    n_shards = F.greatest(F.ceil(F.count("*") / shard_size), F.lit(FEWEST_SHARDS))
+    widths = usable.groupBy("width").agg(n_shards.alias("n_shards"))
     widths, n_tasks = _by_width(widths, F.col("n_shards"))
     dealt = usable.join(widths, "width").select("width", _draw("n_shards").alias("shard"), "vec_id", "embedding")
     shards = dealt.repartition(n_tasks, "width", "shard").groupBy("width", "shard")
-    return shards.applyInArrow(lambda rows: _build_shard(rows, degree, beam), INDEX)
+    return save(shards.applyInArrow(lambda rows: _build_shard(rows, degree, beam), INDEX), "graph-index")
 
 
 def search_graph_index(
@@ -60,7 +62,7 @@ def search_graph_index(
     Each block of about ``block_size`` queries meets each shard in one task, which passes on ``k`` hits a
     query. A wider ``beam`` misses less and takes longer.
     """
-    index, asked = save(index, "graph-index"), _usable(queries)
+    asked = _usable(queries)
     n_shards = index.groupBy("width").agg((F.max("shard") + 1).alias("n_shards"))
     n_blocks = asked.groupBy("width").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     grid, n_tasks = _by_width(n_shards.join(n_blocks, "width"), F.col("n_shards") * F.col("n_blocks"))
