@@ -20,7 +20,7 @@ from shelfmark.operators.embedding import embed, embedder_name
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, with_sources
 from shelfmark.schemas import SOURCES
-from shelfmark.session import broadcast_within_limit, checkpoint, checkpoint_measured, spread
+from shelfmark.session import broadcast_within_limit, checkpoint_measured, spread
 
 # What became of one call.
 RESULT = f"struct<status:string,output:string,sources:{SOURCES}>"
@@ -199,9 +199,9 @@ def output_item(call: Column, result: Column) -> Column:
 
 def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
     """``call_key`` and ``result`` of each pending call that names this tool."""
-    parsed = checkpoint(parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters))
     is_ok = F.col("status") == "ok"
-    answered = tool.run(parsed.where(is_ok))
+    parsed = parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters)
+    parsed, seen = checkpoint_measured(parsed, n_valid=F.count_if(is_ok))
     refused = parsed.where(~is_ok).withColumn("output", F.concat(F.lit(ERROR_PREFIX), "status"))
 
     def as_results(calls: DataFrame) -> DataFrame:
@@ -209,4 +209,6 @@ def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
         result = F.struct("status", "output", sources).cast(RESULT)
         return calls.select("call_key", result.alias("result"))
 
-    return as_results(answered).unionByName(as_results(refused))
+    if not seen["n_valid"]:
+        return as_results(refused)
+    return as_results(tool.run(parsed.where(is_ok))).union(as_results(refused))
