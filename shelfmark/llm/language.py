@@ -18,6 +18,9 @@ UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 MAX_LANGUAGES = 256
 
+# Besides twice the wanted sample, about this many more rows enter the final draw, so that it never falls short.
+SPARE_DRAWS = 32
+
 # A long text would soon draw on itself instead of the dictionary, so all of it is encoded in short frames.
 FRAME_BYTES = 2048
 
@@ -35,19 +38,21 @@ def learn_dictionaries(docs: DataFrame, docs_per_language: int = 256, excerpt_ch
     """A raw-content dictionary for each value of ``lang``, the commonest first, from a bounded sample.
 
     The sample holds ``docs_per_language`` rows, drawn by hash, and ``excerpt_chars`` from the middle of
-    each, where headers and footers are least likely. Each task passes on only its own best draws, so a
+    each, where headers and footers are least likely. Only draws that stand a chance are shuffled, so a
     dominant language is no hot key. Rows without a language or without a letter teach nothing, and equal
     excerpts count once. More than ``MAX_LANGUAGES`` languages are refused.
     """
     text, lang = text_or_empty(), F.col("lang").cast("string").alias("lang")
-    labelled = docs.where(lang.isNotNull())
+    labelled = docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
     languages = labelled.groupBy(lang).count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
 
+    sizes = F.create_map(*(F.lit(value) for language in languages for value in language)).cast("map<string,bigint>")
+    draw = F.xxhash64(doc_id(), text) / 2.0**64 + 0.5
     middle = F.greatest(F.lit(1), ((F.length(text) - excerpt_chars) / 2).cast("int"))
-    excerpts = labelled.where(text.rlike(r"\p{L}")).select(
-        lang, F.xxhash64(doc_id(), text).alias("draw"), F.substring(text, middle, excerpt_chars).alias("excerpt")
+    excerpts = labelled.where(draw * sizes[lang] <= 2 * docs_per_language + SPARE_DRAWS).select(
+        lang, draw.alias("draw"), F.substring(text, middle, excerpt_chars).alias("excerpt")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     sample = excerpts.withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
