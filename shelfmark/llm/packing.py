@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from shelfmark.llm.arrays import each_group, offsets_of, ranges, text_slices
 from shelfmark.llm.bin_completion import pack_sizes
-from shelfmark.llm.corpus import doc_id, grouped_by, save, text_or_empty
+from shelfmark.llm.corpus import doc_id, save, text_or_empty
 from shelfmark.llm.pretokens import PreTokenizer, load_tokenizer
+from shelfmark.session import MAX_TASKS
 
 SLICE_BYTES = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary, position long"
@@ -76,14 +77,13 @@ def pack_pieces(
     ``steps_per_piece`` search steps for each of its pieces. Where these run out, the best packing so far
     stands, so every piece is always placed. Groups are even draws from all pieces, whatever their ids or
     sources. With ``keep_order`` they are stretches of neighbouring pieces instead, which preserves a
-    mixture that the input's order holds.
+    mixture that the input's order holds and needs no shuffle.
 
     Pieces of equal length are placed in the order of their positions. A length that is null or not from 1
     to ``capacity`` is an error, and an empty table gives an empty result.
     """
     pieces = save(pieces.drop("sequence_id", "offset"), "pieces")
-    group = _stretch(group_size) if keep_order else _draw(ceil(pieces.count() / group_size))
-    dealt = pieces.select(group.alias("group"), "position", "length", F.struct("*").alias("piece"))
+    dealt = _in_stretches(pieces, group_size) if keep_order else _in_draws(pieces, group_size)
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def pack_pieces(
             placed = pa.record_batch({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
             yield from map(placed.take, np.array_split(np.lexsort((offsets, sequence_ids)), len(rows) // 1024 + 1))
 
-    packed = grouped_by(dealt, "group", "position").mapInArrow(place, schema)
+    packed = dealt.sortWithinPartitions("group", "position").mapInArrow(place, schema)
     return packed.select("piece.*", "sequence_id", "offset").drop("position")
 
 
@@ -112,12 +112,18 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _stretch(group_size: int) -> Column:
-    return F.col("position") - F.col("position") % group_size
+def _in_stretches(pieces: DataFrame, group_size: int) -> DataFrame:
+    return _in_groups(pieces, F.col("position") - F.col("position") % group_size)
 
 
-def _draw(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("position"), F.lit(max(1, n_groups)))
+def _in_draws(pieces: DataFrame, group_size: int) -> DataFrame:
+    n_groups = max(1, ceil(pieces.count() / group_size))
+    drawn = _in_groups(pieces, F.pmod(F.xxhash64("position"), F.lit(n_groups)).cast("int"))
+    return drawn.repartitionById(min(n_groups, MAX_TASKS), F.col("group"))
+
+
+def _in_groups(pieces: DataFrame, group: Column) -> DataFrame:
+    return pieces.select(group.alias("group"), "position", "length", F.struct("*").alias("piece"))
 
 
 def _place(lengths: list[int], positions: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
