@@ -26,9 +26,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def variant() -> Column:
+    """Tells apart the texts under one id. With 32 bits, two of a mere 100,000 texts would usually be confused."""
+    return F.xxhash64(text_or_empty()).alias("variant")
+
+
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns. They are never null, and a row without an id sorts last."""
-    return [F.coalesce(doc_id(), F.lit(LAST_ID)).alias("doc"), F.hash(text_or_empty()).alias("variant")]
+    return [F.coalesce(doc_id(), F.lit(LAST_ID)).alias("doc"), variant()]
 
 
 def whole_row() -> Column:

@@ -26,7 +26,7 @@ POSITION = pa.struct(
     {
         "fingerprint": pa.int64(),
         "doc": pa.int64(),
-        "variant": pa.int32(),
+        "variant": pa.int64(),
         "line": pa.int32(),
         "behind": pa.list_(pa.int64()),
         "ahead": pa.list_(pa.int64()),

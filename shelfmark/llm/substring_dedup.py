@@ -38,9 +38,9 @@ MAX_FRAGMENT_WINDOWS = 256
 # Small shards share a suffix array until it holds about this many fragments.
 FRAGMENTS_PER_ARRAY = 256
 
-FRAGMENTS = "doc long, variant int, start int, n_windows int, anchor long, digest long, periodic boolean"
-FETCHED = "shard long, crowded boolean, copied boolean, doc long, variant int, start int, text binary"
-FINDINGS = "high long, low long, lone boolean, doc long, variant int, start int, n_windows int"
+FRAGMENTS = "doc long, variant long, start int, n_windows int, anchor long, digest long, periodic boolean"
+FETCHED = "shard long, crowded boolean, copied boolean, doc long, variant long, start int, text binary"
+FINDINGS = "high long, low long, lone boolean, doc long, variant long, start int, n_windows int"
 CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 

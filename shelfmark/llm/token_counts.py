@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import Terms, owners, run_sums, text_slices
-from shelfmark.llm.corpus import id_and_text, save
+from shelfmark.llm.corpus import id_and_text, save, variant
 from shelfmark.llm.pretokens import PreTokenizer, load_tokenizer
 
 SLICE_BYTES = 4 << 20
 LONGEST_COMMON_BYTES = 64
-FREQUENCIES = "doc_id long, variant int, pretoken string, frequency long, n_bytes long, common_tokens long"
+FREQUENCIES = "doc_id long, variant long, pretoken string, frequency long, n_bytes long, common_tokens long"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 300_000) -> DataFrame:
@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_common: int = 300_000
         for batch in text_slices(batches, SLICE_BYTES):
             yield from _join_common(batch, splitter.split(batch["text"]), common.value)
 
-    rows = texts.withColumn("variant", F.hash("text")).mapInArrow(frequencies, FREQUENCIES)
+    rows = texts.select("*", variant()).mapInArrow(frequencies, FREQUENCIES)
     # A document's own row has no pre-token and no frequency. Any key will do that spreads these rows out.
     rows = rows.withColumn("pretoken", F.coalesce("pretoken", F.hash("doc_id", "variant").cast("string")))
     tokens = F.coalesce("common_tokens", F.col("frequency") * F.col("n_pieces"))
