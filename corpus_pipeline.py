@@ -4,10 +4,16 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 as the next stage's documents, so a lost executor costs part of one stage at most. All stages but the
 last return the columns that they were given, extra ones too, whatever their names. Every stage reads
 texts of any length whole, and turns an empty table into an empty one.
+
+As a script it keeps the stages' tables, and after a stop goes on from the last finished one:
+
+    spark-submit corpus_pipeline.py DATA_DIR WORK_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +24,8 @@ from shelfmark.llm.mixing import mix_documents
 from shelfmark.llm.near_dedup import drop_near_copies
 from shelfmark.llm.packing import pack_pieces
 from shelfmark.llm.queries import SEQUENCE_TOKENS, standard_pieces
-from shelfmark.session import tune
+from shelfmark.llm.stages import run_stages
+from shelfmark.session import get_session, tune
 from shelfmark.sources.tables import load_spread
 
 
@@ -86,3 +93,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages that the work folder still lacks, and print each stage's rows and table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="a shared folder that keeps each stage's table")
+    given = parser.parse_args(arguments)
+    for table in run_stages(get_session(), STAGES, given.data_dir, given.work_dir):
+        print(f"{table.stage:<14}{table.n_rows:>15,} rows in {table.folder}")
+
+
+if __name__ == "__main__":
+    main()
