@@ -93,9 +93,9 @@ class Queries:
             found += [self._shortlist(rows[start : start + step], *chosen) for start in range(0, len(rows), step)]
         return self._best_of(Matches(*map(np.concatenate, zip(*found))))
 
-    def match_lists(self, candidates: Candidates) -> pa.ListArray:
-        """One list of ``(id, score, tag)`` per query, best first."""
-        rows, *fields = self.best_matches(candidates)
+    def match_lists(self, matches: Matches) -> pa.ListArray:
+        """The matches, which are ordered by query, as one list of ``(id, score, tag)`` per query."""
+        rows, *fields = matches
         offsets = np.searchsorted(rows, np.arange(len(self.rows) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["id", "score", "tag"]))
 

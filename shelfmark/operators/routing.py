@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import takewhile
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.ranking import Candidates, Queries
+from shelfmark.functions.ranking import Candidates, Matches, Queries
 from shelfmark.operators.similarity import nearest_tagged, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
 
@@ -38,34 +41,15 @@ class Level:
     nodes: DataFrame
     size: int
 
-    def attach_nearest(self, rows: DataFrame, key: str, k: Column | int, parents: Column | None = None) -> DataFrame:
+    def attach_nearest(self, rows: DataFrame, key: str, k: int, parents: Column | None = None) -> DataFrame:
         """Add ``nearest``: the best ``k`` nodes as ``(id, score, tag)``, among the children of ``parents`` if given.
 
         ``rows`` have the unique column ``key`` and a usable ``embedding``; none of them is dropped.
         A node's tag is its number of vectors, or 1 if that isn't known; empty nodes are passed over.
-        A level within the broadcast limit is broadcast once and then serves any number of tables.
         """
-        restriction = {} if parents is None else {"lists": parents}
-        settings = query_settings(k=F.lit(k).cast("int"), **restriction)
-        if self.size > Limits.of(rows.sparkSession).broadcast_vectors:
-            return self._attach_by_join(checkpoint(rows), key, settings)
-        shared = self._shared_candidates
-
-        @F.arrow_udf("array<struct<id:bigint,score:double,tag:bigint>>")
-        def nearest_nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            candidates = Candidates(shared.value)
-            for batch in batches:
-                yield Queries(pa.RecordBatch.from_struct_array(batch)).match_lists(candidates)
-
-        return rows.withColumn("nearest", nearest_nodes.asNondeterministic()(F.struct("embedding", *settings)))
-
-    def _attach_by_join(self, rows: DataFrame, key: str, settings: list[Column]) -> DataFrame:
-        queries = rows.select(F.col(key).alias("query_id"), "embedding", *settings)
-        hits = nearest_tagged(queries, self._candidates(), PARENTS_PER_BLOCK)
-        found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score", "tag").alias("nearest"))
-        return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce("nearest", F.array()))
-
-    def _candidates(self) -> DataFrame:
+        return _descend(rows, key, [_Step(self, k)], parents)
+
+    def candidates(self) -> DataFrame:
         """To the search, a node is a candidate and its parent is the list that it lies in."""
         occupied = self.nodes.where(~F.col("n_vectors").eqNullSafe(0))
         return occupied.selectExpr(
@@ -73,8 +57,9 @@ class Level:
         )
 
     @cached_property
-    def _shared_candidates(self) -> Broadcast:
-        return self.nodes.sparkSession.sparkContext.broadcast(self._candidates().toArrow())
+    def shared_candidates(self) -> Broadcast:
+        """For a level within the broadcast limit. It is sent once and then serves any number of tables."""
+        return self.nodes.sparkSession.sparkContext.broadcast(self.candidates().toArrow())
 
 
 @dataclass(frozen=True)
@@ -112,17 +97,8 @@ class CentreTree:
         a list, so the default, which is at least ``n_lists``, always leaves enough to choose from. With
         ``n_vectors``, a row takes further nodes and lists until they hold that many vectors.
         """
-        parents = None
-        for level in self.levels:
-            least = n_lists if level is self.lists else beam or max(DEFAULT_BEAM, n_lists)
-            if n_vectors is None:
-                rows = level.attach_nearest(rows, key, least, parents)
-            else:
-                most = F.greatest(F.least(n_vectors, F.lit(level.size)), F.lit(least))
-                needed = F.slice("nearest", 1, F.greatest(_n_holding(n_vectors), F.lit(least)))
-                rows = level.attach_nearest(rows, key, most, parents).withColumn("nearest", needed)
-            parents = F.col("nearest.id")
-        return rows
+        upper = [_Step(level, beam or max(DEFAULT_BEAM, n_lists)) for level in self.levels[:-1]]
+        return _descend(rows, key, [*upper, _Step(self.lists, n_lists)], n_vectors=n_vectors)
 
     def assign(self, rows: DataFrame, key: str, beam: int = DEFAULT_BEAM) -> DataFrame:
         """Add the ``list_id`` and ``score`` of each row's nearest centre; both are null if there is no centre."""
@@ -131,6 +107,67 @@ class CentreTree:
         return routed.withColumns({"list_id": best["id"], "score": best["score"]}).drop("nearest")
 
 
+class _Step(NamedTuple):
+    """A level, and the least number of its nodes that a vector keeps."""
+
+    level: Level
+    least: int
+
+
+def _descend(
+    rows: DataFrame, key: str, steps: Sequence[_Step], parents: Column | None = None, n_vectors: Column | None = None
+) -> DataFrame:
+    """Add the ``nearest`` nodes of the last level. The top levels that can be broadcast take one pass together."""
+    limit = Limits.of(rows.sparkSession).broadcast_vectors
+    shared = list(takewhile(lambda step: step.level.size <= limit, steps))
+    if shared:
+        rows, parents = rows.withColumn("nearest", _nearest_shared(shared, parents, n_vectors)), F.col("nearest.id")
+    for step in steps[len(shared) :]:
+        rows, parents = _attach_by_join(checkpoint(rows), key, step, parents, n_vectors), F.col("nearest.id")
+    return rows
+
+
+def _nearest_shared(steps: Sequence[_Step], parents: Column | None, n_vectors: Column | None) -> Column:
+    shared = [(level.shared_candidates, least) for level, least in steps]
+
+    @F.arrow_udf("array<struct<id:bigint,score:double,tag:bigint>>")
+    def nearest_nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        levels = [(Candidates(nodes.value), least) for nodes, least in shared]
+        for batch in batches:
+            embedding, lists, wanted = batch.flatten()
+            wanted, asked = wanted.to_numpy(), {"embedding": embedding, "threshold": np.full(len(batch), -np.inf)}
+            for nodes, least in levels:
+                most = np.maximum(np.minimum(wanted, len(nodes.ids)), least)
+                queries = Queries(pa.record_batch({**asked, "k": most, "lists": lists}))
+                nearest = queries.match_lists(_holding(queries.best_matches(nodes), wanted, least))
+                lists = pa.ListArray.from_arrays(nearest.offsets, nearest.values.field("id"))
+            yield nearest
+
+    lists, wanted = F.lit(parents).cast("array<bigint>"), F.coalesce(F.lit(n_vectors).cast("bigint"), F.lit(0))
+    return nearest_nodes.asNondeterministic()(F.struct("embedding", lists, wanted))
+
+
+def _holding(matches: Matches, n_vectors: np.ndarray, least: int) -> Matches:
+    """Each query's first ``least`` nodes, and as many more as it takes to hold its ``n_vectors``."""
+    first, held = np.searchsorted(matches.rows, matches.rows), np.cumsum(matches.tags) - matches.tags
+    needed = (np.arange(len(first)) - first < least) | (held - held[first] < n_vectors[matches.rows])
+    return Matches(*(column[needed] for column in matches))
+
+
+def _attach_by_join(
+    rows: DataFrame, key: str, step: _Step, parents: Column | None, n_vectors: Column | None
+) -> DataFrame:
+    """One step down to a level that is too large to broadcast."""
+    least, nearest = F.lit(step.least), F.col("nearest")
+    most = least if n_vectors is None else F.greatest(F.least(n_vectors, F.lit(step.level.size)), least)
+    needed = nearest if n_vectors is None else F.slice(nearest, 1, F.greatest(_n_holding(n_vectors), least))
+    settings = query_settings(k=most.cast("int"), lists=F.lit(parents).cast("array<bigint>"))
+    queries = rows.select(F.col(key).alias("query_id"), "embedding", *settings)
+    hits = nearest_tagged(queries, step.level.candidates(), PARENTS_PER_BLOCK)
+    found = hits.groupBy(F.col("query_id").alias(key)).agg(ranked_list("id", "score", "tag").alias("nearest"))
+    return rows.drop("nearest").join(found, key, "left").withColumn("nearest", F.coalesce(needed, F.array()))
+
+
 def _n_holding(n_vectors: Column) -> Column:
     """How many of the ``nearest`` nodes it takes to hold that many vectors."""
 

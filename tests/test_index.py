@@ -112,6 +112,21 @@ def test_a_large_k_probes_more_lists_but_not_all(spark, chunks, either_plan):
         assert sum(sizes) >= wanted and (len(sizes) <= 2 or sum(sizes[:-1]) < wanted)
 
 
+def test_routing_takes_one_pass_and_agrees_with_joins_on_any_of_its_levels(spark, chunks, settings):
+    settings({"spark.shelfmark.maxTaskVectors": "40"})
+    tree = VectorIndex.learn(chunks, 5, WIDTH).tree
+    asked = frame(spark, "questions", ASKED[:12]).withColumn("wanted", F.expr("nullif(question_id, 3) * 10 - 10"))
+
+    def routed():
+        return tree.route(asked, "question_id", 2, 1, F.col("wanted")).select("question_id", "nearest.id")
+
+    assert len(tree.levels) > 2 and plan_of(routed()).count("ArrowEvalPython") == 1
+    expected = sorted(tuples(routed()))
+    for limit in (tree.levels[-2].size, 0):
+        settings({"spark.shelfmark.maxBroadcastVectors": str(limit)})
+        assert sorted(tuples(routed())) == expected
+
+
 def test_a_series_of_searches_loads_each_list_once(spark, saved, monkeypatch):
     loaded, read_lists = [], VectorIndex.read_lists
 
