@@ -40,9 +40,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came before, and the documents that consist of nothing else.
+    """Delete the lines that came before, alone or in runs, and the documents that consist of nothing else.
 
-    The lowest id keeps a run, and a null id comes last. Null and empty texts pass, as do repeated rows.
+    The lowest id keeps a line, and a null id comes last. Null and empty texts pass, as do repeated rows.
     ``n_chars`` is counted anew.
     """
     tune(spark)

@@ -36,13 +36,14 @@ POSITION = pa.struct(
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_words: int = 50) -> DataFrame:
     """Return ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``removed_lines`` for each row.
 
     A run of consecutive lines counts if it has ``min_lines`` lines or ``min_words`` words. A line is removed
     if it lies in such a run that also starts earlier: in a document with a lower id, or further up in the
     same one. Runs are judged on the input. Lines end at line feeds, are numbered from 0, and compare
     without the ASCII white space around them. Blank lines don't take part, but go if both neighbours do.
+    By default one line is a run, since most boilerplate is a single short line; a higher ``min_lines`` spares it.
 
     A null text stays null, and like the empty text it has 0 lines. A row without an id comes last. Rows
     that share an id are ordered by a hash of their texts; wholly repeated rows are the same document and
@@ -60,7 +61,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_words: int = 50) -> DataFrame:
     """``docs`` with the texts of ``remove_repeated_lines``. A row that loses all its words is left out."""
     rows = docs.select(whole_row(), *row_key())
     marked = _with_removed_lines(rows, "row.text", _later_runs(docs, min_lines, min_words))

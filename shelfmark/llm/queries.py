@@ -39,7 +39,7 @@ def source_mix_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of 3 lines or 50 words that came before."""
+    """Each text without the lines that came before, alone or in runs."""
     return remove_repeated_lines(load_spread(spark, data_dir, "documents"))
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import dedup_lines
 from shelfmark.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from shelfmark.llm.queries import repeated_line_removal
 from tests.llm import naive
@@ -9,7 +10,7 @@ from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
 from tests.support import table, tuples
 
 
-def expected(rows, min_lines=3, min_words=50):
+def expected(rows, min_lines=1, min_words=50):
     for (doc, text), removed in zip(rows, naive.repeated_lines([text for _, text in rows], min_lines, min_words)):
         lines = text.split("\n") if text else []
         kept = text and "\n".join(line for at, line in enumerate(lines) if at not in removed)
@@ -30,15 +31,27 @@ def test_the_query_matches_brute_force(spark, data_dir):
     assert bag(tuples(repeated_line_removal(spark, data_dir))) == bag(expected(rows))
 
 
+def test_a_one_line_footer_stays_only_where_it_first_occurs(spark):
+    # Made-up texts with a made-up footer.
+    bodies, footer = [prose(seed, 20, words_per_line=5) for seed in range(30)], "All rights reserved."
+    docs = documents(spark, [f"{body}\n{footer}" for body in bodies])
+    wanted = list(enumerate([f"{bodies[0]}\n{footer}", *bodies[1:]]))
+    for found in (remove_repeated_lines(docs), dedup_lines(spark, docs, "")):
+        assert sorted(tuples(found.select("doc_id", "text"))) == wanted
+
+
 def test_a_run_is_found_although_its_lines_first_occurred_apart(spark):
-    found = remove_repeated_lines(documents(spark, ["c\nx\nb\ny\na", "a\nb\nc", "z\na\nb\nc"]))
+    found = remove_repeated_lines(documents(spark, ["c\nx\nb\ny\na", "a\nb\nc", "z\na\nb\nc"]), min_lines=3)
     assert [row[1] for row in sorted(tuples(found))] == ["c\nx\nb\ny\na", "a\nb\nc", "z"]
 
 
 def test_very_long_texts(spark):
     long = prose(0, 40_000, words_per_line=2)
-    found = remove_repeated_lines(documents(spark, [long, f"head\n{long}\ntail", "same\n" * 20_000]))
-    assert [row[1] for row in sorted(tuples(found))] == [long, "head\ntail", "same\n"]
+    docs = documents(spark, [long, f"head\n{long}\ntail", "same\n" * 20_000])
+    assert [row[1] for row in sorted(tuples(remove_repeated_lines(docs, 3)))] == [long, "head\ntail", "same\n"]
+    # Among so many lines of two words, some recur by chance.
+    distinct = "\n".join(dict.fromkeys(long.split("\n")))
+    assert [row[1] for row in sorted(tuples(remove_repeated_lines(docs)))] == [distinct, "head\ntail", "same\n"]
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
