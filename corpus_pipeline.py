@@ -59,7 +59,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 80% of the text with the large sources damped, and interleave the sources evenly.
+    """Interleave all documents with the large sources damped, so that the surplus of those comes last.
 
     Rows without a source form one source. A null or empty text takes no room, and repeated rows are
     placed one after the other.

@@ -1,31 +1,29 @@
 """Interleave sources at target weights by proportionate-fair (Pfair) scheduling.
 
 Each source's documents are laid end to end in a shuffled order and cut into blocks of equally many
-characters. Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and is due by slot
-``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline. After any number
-of slots, each source is then less than one block from its share (Baruah et al., 1996).
-
-With weights that are whole shares of a period, all sources are exactly on target when the period ends,
-and the schedule repeats. So one period is worked out, and every block finds its slot by arithmetic.
+characters. ``pfair.Schedule`` gives every block a slot. It can start anywhere, so each task works out one
+range of slots, and together they give what a single pass would.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import islice
 from math import ceil, lcm
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfmark.llm.corpus import doc_id, shuffle_partitions, text_or_empty, whole_row
-from shelfmark.session import checkpoint
+from shelfmark.llm.pfair import Schedule, Turn
+from shelfmark.session import MAX_TASKS, checkpoint
 
 MAX_SOURCES = 50_000
+TURN = pa.struct(dict.fromkeys(Turn._fields, pa.int64()))
 
 Source = str | None
 
@@ -38,23 +36,23 @@ class Mixture:
     nothing. The mix ends just before the first weighted source runs dry, so that the weights hold
     throughout. Weights for sources without any text are ignored.
 
-    Without ``weights``, the mix takes ``budget`` of the corpus and shares it out by each source's size to
-    the power ``exponent``, but asks no source for more than it has. If rounding still gives a small source
-    a slot too many, that slot stays empty.
+    Without ``weights``, a source weighs its size to the power ``exponent``. When one is used up the others
+    go on in their proportions, so all text is placed and the surplus of a large source comes last.
+    A ``budget`` below 1 ends this mix after that part of all blocks.
 
-    Weights that aren't whole shares of ``max_period`` slots or fewer are rounded to such shares.
+    Weights are not rounded, and ``slots_per_task`` has no effect on the result.
     """
 
     weights: Mapping[Source, float] | None = None
-    budget: float = 0.8
+    budget: float = 1.0
     exponent: float = 0.5
     block_chars: int = 8192
-    max_period: int = 1 << 16
+    slots_per_task: int = 1 << 16
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.budget <= 1 and self.block_chars > 0 and self.max_period > 0):
-            raise ValueError("The budget must be above 0 and at most 1, and block size and period positive.")
+        if not (0 < self.budget <= 1 and self.block_chars > 0 and self.slots_per_task > 0):
+            raise ValueError("The budget must be above 0 and at most 1, and block size and slots per task positive.")
         if not all(0 <= weight < float("inf") for weight in (self.weights or {}).values()):
             raise ValueError("Weights must be finite and not negative.")
 
@@ -64,19 +62,20 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     The columns are ``doc_id``, ``source``, its ``weight``, ``start`` and ``length`` (characters of the text),
     ``block`` (within the source), ``offset`` (within the block), and the block's ``release``, ``deadline``
-    and ``slot``. Reading by ``slot`` and ``offset`` gives the mix. Text that the mix has no room for is
-    listed with a null slot. No text is shuffled, and a hot source is numbered by many tasks.
+    and ``slot``. Reading by ``slot`` and ``offset`` gives the mix, and ``weight`` is the source's share of it until
+    the first source is used up. Text that given weights or a budget leave out is listed with null for release,
+    deadline and slot. No text is shuffled, and a hot source is numbered by many tasks.
 
     A null source is a source like any other. A null or empty text is one stretch of length 0. Rows with
     null or repeated ids are placed each by itself. Equal deadlines go to the first source by name, and an
     empty table gives an empty result. A very long text spans many blocks, and other columns are ignored.
     More than ``MAX_SOURCES`` sources are refused.
     """
-    placed, sizes = _lay_out(docs, doc_id(), mixture)
+    rows, buckets, sizes = _in_buckets(docs, doc_id(), mixture)
     size, begin, end = mixture.block_chars, F.col("chars_before"), F.col("chars_before") + F.col("n_chars")
     blocks = F.sequence(_div(begin, size), _div(F.greatest(begin, end - 1), size))
     first, last = F.greatest(begin, F.col("block") * size), F.least(end, (F.col("block") + 1) * size)
-    return _with_slots(placed.withColumn("block", F.explode(blocks)), sizes, mixture).select(
+    return _with_slots(_lay_out(rows, buckets).withColumn("block", F.explode(blocks)), sizes, mixture).select(
         "doc_id",
         "source",
         "weight",
@@ -91,34 +90,33 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows whose first block has a slot in ``schedule_blocks``, whole and in the order of the mix."""
-    placed, sizes = _lay_out(docs, whole_row(), mixture)
-    first_blocks = placed.withColumn("block", _div(F.col("chars_before"), mixture.block_chars))
-    mixed = _with_slots(first_blocks, sizes, mixture).where(F.col("slot").isNotNull())
-    return mixed.orderBy("slot", "chars_before", "draw").select("row.*")
+    """The rows, whole and in the order of their first stretches in ``schedule_blocks``.
+
+    Only given weights or a budget leave rows out: those whose first block has no slot.
+    """
+    rows, buckets, sizes = _in_buckets(docs, whole_row(), mixture)
+    size = mixture.block_chars
+    spanned = F.explode(F.sequence(_div(F.col("bucket_start"), size), _div(F.col("bucket_end"), size)))
+    slots = _with_slots(buckets.select("bucket", "bucket.source", spanned.alias("block")), sizes, mixture)
+    # The slots travel to the buckets as rows of their own, since a join by block would shuffle the texts once more.
+    placed = _lay_out(rows.unionByName(slots.select("bucket", "block", "slot"), allowMissingColumns=True), buckets)
+    same_block = Window.partitionBy("bucket", F.coalesce("block", _div(F.col("chars_before"), size)))
+    mixed = placed.withColumn("slot", F.max("slot").over(same_block)).where(F.col("draw").isNotNull())
+    if mixture.weights is not None or mixture.budget < 1:
+        mixed = mixed.where(F.col("slot").isNotNull())
+    return mixed.orderBy(F.asc_nulls_last("slot"), "chars_before", "draw").select("row.*")
 
 
 def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
     """The slots of each source within one period of ``sum(shares)`` slots."""
-    period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+    for turn in Schedule(shares, shares).turns():
+        slots[turn.number].append(turn.slot)
     return slots
 
 
-def _lay_out(docs: DataFrame, carried: Column, mixture: Mixture) -> tuple[DataFrame, dict[Source, int]]:
-    """Each row with the ``chars_before`` it in its source, and the blocks of each source that has any.
-
-    The running sum has two levels: within buckets of the shuffled order, and over the buckets' totals.
-    """
+def _in_buckets(docs: DataFrame, carried: Column, mixture: Mixture) -> tuple[DataFrame, DataFrame, dict[Source, int]]:
+    """Each row with its bucket of the shuffled order, each bucket's range in its source, and the sources' blocks."""
     bucket_bits = (16 * shuffle_partitions(docs)).bit_length()
     n_chars = F.length(text_or_empty()).cast("long")
     rows = docs.select(
@@ -133,72 +131,65 @@ def _lay_out(docs: DataFrame, carried: Column, mixture: Mixture) -> tuple[DataFr
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"The column source holds more than {MAX_SOURCES} sources.")
 
-    def earlier(partition: str, order: str) -> Column:
-        so_far = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("n_chars").over(so_far) - F.col("n_chars")
+    start = _earlier("bucket.source", "bucket.number")
+    ranges = buckets.select("bucket", start.alias("bucket_start"), (start + F.col("n_chars")).alias("bucket_end"))
+    return rows, ranges, {source: -(-n // mixture.block_chars) for source, n in totals if n}
+
 
-    starts = buckets.select("bucket", earlier("bucket.source", "bucket.number").alias("bucket_start"))
-    placed = rows.join(starts, "bucket").withColumn("chars_before", F.col("bucket_start") + earlier("bucket", "draw"))
-    return placed, {source: -(-n // mixture.block_chars) for source, n in totals if n}
+def _lay_out(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the ``chars_before`` each row in its source: those of earlier buckets, and those within its own."""
+    return rows.join(buckets, "bucket").withColumn("chars_before", F.col("bucket_start") + _earlier("bucket", "draw"))
+
+
+def _earlier(partition: str, order: str) -> Column:
+    so_far = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("n_chars").over(so_far) - F.col("n_chars")
 
 
 def _with_slots(blocks: DataFrame, sizes: dict[Source, int], mixture: Mixture) -> DataFrame:
-    """Add ``weight``, ``release``, ``deadline`` and ``slot``. Both broadcasts are bounded by the period."""
+    """Add ``weight``, ``release``, ``deadline`` and ``slot``. The driver holds only a few numbers per source."""
     if mixture.weights is None:
-        weights = _tempered(sizes, mixture.budget, mixture.exponent)
+        weights = {source: size**mixture.exponent for source, size in sizes.items()}
     else:
         weights = {source: mixture.weights[source] for source in sizes if mixture.weights.get(source)}
-    shares = _whole_shares(list(weights.values()), mixture.max_period)
-    slots, period = earliest_deadline_first(shares), max(1, sum(shares))
+    shares, stocks = _whole_shares(list(weights.values())), [sizes[source] for source in weights]
+    all_shares, n_blocks, step = sum(shares), sum(stocks), mixture.slots_per_task
     if mixture.weights is None:
-        n_slots = ceil(mixture.budget * sum(sizes.values()))
+        schedule, n_slots = Schedule(shares, stocks), ceil(mixture.budget * n_blocks)
     else:
-        stocks = zip(map(sizes.get, weights), slots)
-        n_slots = min((size // len(own) * period + own[size % len(own)] for size, own in stocks), default=0)
-
+        # Plan as if no source could run dry, and stop at the first block that isn't there.
+        schedule = Schedule(shares, [share * (n_blocks + 1) for share in shares])
+        first_dry = min((stock * all_shares // share for stock, share in zip(stocks, shares)), default=0)
+        n_slots = next((turn.slot for turn in schedule.turns(first_dry) if turn.block >= stocks[turn.number]), 0)
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            own = list(islice(schedule.turns(first), min(step, n_slots - first)))
+            yield pa.RecordBatch.from_struct_array(pa.array(own, TURN))
+
+    spark = blocks.sparkSession
+    firsts = spark.range(0, n_slots, step, max(1, min(MAX_TASKS, ceil(n_slots / step))))
     sources = pa.table(
         {
             "name": pa.array(list(weights), pa.string()),
-            "share": pa.array(shares, pa.int64()),
-            "first_turn": np.cumsum([0, *shares])[:-1],
+            "number": pa.array(range(len(weights)), pa.int64()),
+            "weight": pa.array([share / all_shares for share in shares], pa.float64()),
         }
     )
-    turns = pa.table({"turn": np.arange(sum(shares)), "phase": pa.array([s for own in slots for s in own], pa.int64())})
-    sources, turns = (F.broadcast(blocks.sparkSession.createDataFrame(table)) for table in (sources, turns))
-
-    block, share = F.col("block"), F.col("share")
-    slot = _div(block, share) * period + F.col("phase")
+    # Spark would size the turns by the few rows that they are made from, and broadcast them all.
+    turns = firsts.mapInArrow(work_out, from_arrow_type(TURN)).hint("merge")
     return (
-        blocks.join(sources, F.col("source").eqNullSafe(F.col("name")), "left")
-        .withColumn("turn", F.col("first_turn") + block % share)
-        .join(turns, "turn", "left")
-        .withColumns(
-            {
-                "weight": F.coalesce(share / period, F.lit(0.0)),
-                "release": _div(block * period, share),
-                "deadline": _div((block + 1) * period + share - 1, share),
-                "slot": F.when(slot < n_slots, slot),
-            }
-        )
+        blocks.join(F.broadcast(spark.createDataFrame(sources)), F.col("source").eqNullSafe(F.col("name")), "left")
+        .join(turns, ["number", "block"], "left")
+        .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     )
 
 
-def _tempered(sizes: dict[Source, int], budget: float, exponent: float) -> dict[Source, float]:
-    """Blocks for each source, in proportion to ``size ** exponent`` but never more than it has."""
-    wanted, claims = budget * sum(sizes.values()), {source: size**exponent for source, size in sizes.items()}
-    unserved, granted = sum(claims.values()), {}
-    for source in sorted(sizes, key=lambda source: sizes[source] / claims[source]):
-        granted[source] = min(sizes[source], wanted * claims[source] / unserved)
-        wanted, unserved = wanted - granted[source], unserved - claims[source]
-    return {source: granted[source] for source in sizes}
-
-
-def _whole_shares(weights: list[float], max_period: int) -> list[int]:
-    """Whole numbers in the proportions of ``weights``: exactly if a short period allows, and at least 1 each."""
-    total, period = sum(weights), 1
-    for weight in weights:
-        period = min(lcm(period, Fraction(weight / total).limit_denominator(max_period**2).denominator), max_period)
-    return [max(1, round(weight / total * period)) for weight in weights]
+def _whole_shares(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``, read as the decimals that they print as."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -20,6 +20,22 @@ def assert_fair(order, weights):
         assert all(abs(served[one] - weight * n_slots) < 1 for one, weight in weights.items())
 
 
+def assert_damped(order, sizes):
+    """Each source stays within a block of its square-root share of what the used-up sources leave."""
+    served = Counter()
+    for n_slots, source in enumerate(order, 1):
+        served[source] += 1
+        left, claims = n_slots, sum(size**0.5 for size in sizes.values())
+        for one in sorted(sizes, key=sizes.get):
+            target = min(sizes[one], left * sizes[one] ** 0.5 / claims)
+            assert abs(served[one] - target) < 1
+            left, claims = left - target, claims - sizes[one] ** 0.5
+
+
+def blocks_by_source(stretches):
+    return Counter(source for source, _ in {(row["source"], row["block"]) for row in stretches if row["length"]})
+
+
 def sources_by_slot(stretches):
     slots = {(row["slot"], row["source"], row["block"]) for row in stretches if row["slot"] is not None}
     assert sorted(slot for slot, *_ in slots) == list(range(len(slots)))
@@ -56,17 +72,33 @@ def test_given_weights_hold_until_a_source_runs_dry(spark):
     assert {row["source"] for row in stretches if row["slot"] is None and row["length"]} == {"a", "b"}
 
 
-def test_the_query_damps_large_sources_within_its_budget(spark, data_dir):
+def test_the_query_damps_large_sources_and_places_every_block(spark, data_dir):
     stretches = dicts(source_mix_schedule(spark, data_dir))
     assert_tiled(stretches, {row["doc_id"]: len(row["text"] or "") for row in table(data_dir, "documents")}, 8192)
     order = sources_by_slot(stretches)
-    assert_fair(order, {row["source"]: row["weight"] for row in stretches})
-    sizes = Counter(source for source, _ in {(row["source"], row["block"]) for row in stretches})
+    sizes = blocks_by_source(stretches)
+    assert Counter(order) == sizes
+    assert_damped(order, sizes)
+    weights = {row["source"]: row["weight"] for row in stretches}
+    order = order[: int(min(size / weights[source] for source, size in sizes.items()))]
+    assert_fair(order, weights)
     (largest, _), *_, (smallest, _) = sizes.most_common()
-    assert len(order) == pytest.approx(0.8 * sizes.total(), abs=1)
     assert order.count(largest) / sizes[largest] < order.count(smallest) / sizes[smallest]
 
 
+@pytest.mark.parametrize("others", [[], [(-1, "tiny", None, "b"), (-2, "", None, "hollow"), (None, None, None, None)]])
+def test_the_mix_keeps_every_document(spark, others):
+    docs = documents(spark, [(number, "x" * 8192, None, "a") for number in range(20)] + others * 2)
+    assert bag(tuples(mix_documents(docs))) == bag(tuples(docs))
+
+
+def test_a_budget_ends_the_mix_early(spark):
+    stretches = dicts(schedule_blocks(documents(spark, ROWS), Mixture(budget=0.8, block_chars=50)))
+    order, sizes = sources_by_slot(stretches), blocks_by_source(stretches)
+    assert len(order) == pytest.approx(0.8 * sizes.total(), abs=1)
+    assert_damped(order, sizes)
+
+
 def test_the_schedule_depends_on_the_seed_but_not_on_the_partitions(spark, settings):
     def schedule(seed):
         return bag(tuples(schedule_blocks(documents(spark, ROWS), Mixture(block_chars=50, seed=seed))))

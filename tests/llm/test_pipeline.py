@@ -6,8 +6,8 @@ import corpus_pipeline
 from shelfmark.llm.corpus import save
 from shelfmark.sources.tables import load
 from tests.llm import naive
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import dicts
+from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
+from tests.support import dicts, tuples
 
 
 def outputs(spark, docs):
@@ -36,7 +36,8 @@ def texts(table):
 def test_each_stage_works_on_what_the_one_before_kept(staged):
     *tables, packed = staged.values()
     assert all(table.schema.simpleString() == tables[0].schema.simpleString() for table in tables)
-    assert all(texts(after).keys() < texts(before).keys() for before, after in pairwise(tables))
+    assert all(texts(after).keys() < texts(before).keys() for before, after in pairwise(tables[:-1]))
+    assert bag(tuples(staged["source_mixing"])) == bag(tuples(staged["near_dedup"]))
     assert {row["doc_id"] for row in dicts(packed)} == texts(tables[-1]).keys()
     assert all(row["n_chars"] == len(row["text"]) for row in dicts(tables[-1]))
 
