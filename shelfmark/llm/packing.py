@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from math import ceil
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfmark.llm.arrays import each_group, offsets_of, ranges, text_slices
 from shelfmark.llm.bin_completion import pack_sizes
@@ -20,6 +21,7 @@ from shelfmark.session import MAX_TASKS
 
 SLICE_BYTES = 1 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary, position long"
+PLACE = ["sequence_id", "offset", "room"]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -76,24 +78,35 @@ def pack_pieces(
     Pieces are dealt into groups of about ``group_size``, and each group is packed by bin completion with
     ``steps_per_piece`` search steps for each of its pieces. Where these run out, the best packing so far
     stands, so every piece is always placed. Groups are even draws from all pieces, whatever their ids or
-    sources. With ``keep_order`` they are stretches of neighbouring pieces instead, which preserves a
-    mixture that the input's order holds and needs no shuffle.
+    sources, and the part-filled sequences of all groups are then packed again together. With ``keep_order``
+    groups are stretches of neighbouring pieces instead and stay apart, which preserves a mixture that the
+    input's order holds and needs no shuffle.
 
     Pieces of equal length are placed in the order of their positions. A length that is null or not from 1
     to ``capacity`` is an error, and an empty table gives an empty result.
     """
     pieces = save(pieces.drop("sequence_id", "offset"), "pieces")
-    dealt = _in_stretches(pieces, group_size) if keep_order else _in_draws(pieces, group_size)
-    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in each_group(batches, "group"):
             lengths, positions = rows["length"].to_pylist(), rows["position"].to_pylist()
             sequence_ids, offsets = _place(lengths, positions, capacity, steps_per_piece * max(len(rows), group_size))
-            placed = pa.record_batch({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
+            # Pieces that have a place keep it, unless the new packing starts fewer sequences.
+            if "offset" in rows.column_names and np.sum(rows["offset"].to_numpy() == 0) <= np.sum(offsets == 0):
+                sequence_ids, offsets = rows["sequence_id"].to_numpy(), rows["offset"].to_numpy()
+            _, numbers = np.unique(sequence_ids, return_inverse=True)
+            rooms = capacity - np.bincount(numbers, lengths).astype(np.int64)[numbers]
+            placed = pa.record_batch([rows["piece"], sequence_ids, offsets, rooms], ["piece", *PLACE])
             yield from map(placed.take, np.array_split(np.lexsort((offsets, sequence_ids)), len(rows) // 1024 + 1))
 
-    packed = dealt.sortWithinPartitions("group", "position").mapInArrow(place, schema)
+    def pack(dealt: DataFrame) -> DataFrame:
+        schema = StructType([dealt.schema["piece"], *(StructField(name, LongType()) for name in PLACE)])
+        return dealt.sortWithinPartitions("group", "position").mapInArrow(place, schema)
+
+    if keep_order:
+        packed = pack(_in_stretches(pieces, group_size))
+    else:
+        packed = _repacked(pack(_in_draws(pieces, group_size)), pack, capacity, group_size)
     return packed.select("piece.*", "sequence_id", "offset").drop("position")
 
 
@@ -112,6 +125,31 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _repacked(packed: DataFrame, pack: Callable[[DataFrame], DataFrame], capacity: int, group_size: int) -> DataFrame:
+    """Pack all part-filled sequences again while their room adds up to a sequence and each pass halves it.
+
+    Whole sequences are dealt into groups in the order of their room, so that the emptiest ones meet.
+    """
+    room_before = inf
+    while True:
+        packed = save(packed, "packed")
+        part_filled = packed.where("room > 0")
+        counts = part_filled.groupBy("room").agg(F.count("*"), F.count_if(F.col("offset") == 0))
+        counts = sorted(counts.collect(), reverse=True)
+        room_left = sum(room * n_sequences for room, _, n_sequences in counts)
+        if not capacity <= room_left <= room_before / 2:
+            return packed
+        rooms, n_pieces, _ = zip(*counts)
+        *firsts, total = accumulate(n_pieces, initial=0)
+        spans = packed.sparkSession.createDataFrame(pa.table({"room": rooms, "first": firsts, "n_pieces": n_pieces}))
+        group = ((F.col("first") + F.pmod(F.xxhash64("sequence_id"), "n_pieces")) / group_size).cast("int")
+        dealt = part_filled.join(F.broadcast(spans), "room").select(
+            group.alias("group"), "piece.position", "piece.length", "piece", "sequence_id", "offset"
+        )
+        again = pack(dealt.repartitionById(min(ceil(total / group_size), MAX_TASKS), F.col("group")))
+        packed, room_before = packed.where("room = 0").union(again), room_left
+
+
 def _in_stretches(pieces: DataFrame, group_size: int) -> DataFrame:
     return _in_groups(pieces, F.col("position") - F.col("position") % group_size)
 

@@ -87,6 +87,14 @@ def test_odd_rows_make_the_round_trip_through_sequences(spark, keep_order):
     assert joined == {number: b"".join(one["ids"] for one in own) for number, own in sequences_of(placed, 64).items()}
 
 
+def test_the_part_filled_sequences_of_many_groups_are_joined(spark):
+    lengths = random.Random(0).choices(range(1, 200), k=600)
+    pieces = spark.createDataFrame([(at, n, at) for at, n in enumerate(lengths)], "id long, length long, position long")
+    placed = dicts(pack_pieces(pieces, 1000, group_size=50))
+    assert sorted((piece["id"], piece["length"]) for piece in placed) == list(enumerate(lengths))
+    assert len(sequences_of(placed, 1000)) <= lower_bound(lengths, 1000) + 1
+
+
 def test_keeping_the_order_packs_only_neighbours_together(spark):
     docs = documents(spark, [prose(seed, 5) for seed in range(300)])
     packed = pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER), 1, 64), 64, keep_order=True, group_size=20)
