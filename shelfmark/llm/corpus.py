@@ -12,6 +12,9 @@ from shelfmark.sources.filesystem import Location
 ROW_KEY = ["doc", "variant"]
 LAST_ID = 2**63 - 1
 
+# The ASCII white space.
+BLANKS = " \t\n\x0b\x0c\r"
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as the empty one."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.exact_dedup import DigestIndex, find_exact_copies
 from shelfmark.llm.language import identify_languages, learn_dictionaries
+from shelfmark.llm.lexical_search import rank_documents
 from shelfmark.llm.line_dedup import remove_repeated_lines
 from shelfmark.llm.minhash import MinHash
 from shelfmark.llm.mixing import schedule_blocks
@@ -17,6 +19,7 @@ from shelfmark.llm.quality import judge_quality, learn_line_model
 from shelfmark.llm.substring_dedup import remove_repeated_strings
 from shelfmark.llm.token_counts import count_tokens
 from shelfmark.llm.url_filter import RULES, judge_urls
+from shelfmark.session import scratch_folder
 from shelfmark.sources.tables import load, load_spread
 
 TOKENIZER = "word_bpe_49k.json"
@@ -101,5 +104,16 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts and the one that stays, from a new index filled in two deliveries."""
+    index = DigestIndex.open(spark, scratch_folder(spark, "digest-index"))
+    return find_exact_copies(load_spread(spark, data_dir, "documents"), index, n_deliveries=2)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25: the likeliest to have leaked it."""
+    return rank_documents(load_spread(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

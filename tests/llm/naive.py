@@ -1,7 +1,9 @@
 """The corpus operators by brute force, straight from their definitions."""
 
+import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 
@@ -78,3 +80,74 @@ def url_verdict(url, rules):
     ]
     *_, verdict, rule = max(fitting, default=("allow", None))
     return host, path, rule, verdict
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def nulls_last(number):
+    return number is None, number or 0
+
+
+def exact_copies(rows):
+    """For rows of id and text: the id, the id that stays, the group's size, whether the row stays, and the digest."""
+    groups = defaultdict(list)
+    for doc, text in rows:
+        groups[sha256(*words(text))].append((-len(text or ""), nulls_last(doc), doc))
+    for digest, members in groups.items():
+        members.sort(key=lambda member: member[:2])
+        for place, (*_, doc) in enumerate(members):
+            yield doc, members[0][2], len(members), place == 0, digest
+
+
+def merkle_leaf(row):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes, fanout):
+    """The top of a tree, and for each node the siblings before and after it on every level."""
+    steps, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[first : first + fanout] for first in range(0, len(nodes), fanout)]
+        for own, place in zip(steps, places):
+            own.append((runs[place // fanout][: place % fanout], runs[place // fanout][place % fanout + 1 :]))
+        nodes, places = [sha256(*run) for run in runs], [place // fanout for place in places]
+    return nodes[0], steps
+
+
+def merkle_checks(rows, change, fanout=3):
+    """For rows of id, source, language, size and text: id, leaf, subroot, root, siblings and the changed row's root."""
+    sources = sorted({row[1] for row in rows}, key=lambda source: (source is not None, (source or "").encode()))
+    ordered = sorted(rows, key=lambda row: (nulls_last(row[0]), merkle_leaf(row)))
+    members = [[row for row in ordered if row[1] == source] for source in sources]
+    trees = [merkle_tree([merkle_leaf(row) for row in own], fanout) for own in members]
+    root, upper_steps = merkle_tree([subroot for subroot, _ in trees], fanout)
+    for own, (subroot, steps), upper in zip(members, trees, upper_steps):
+        for row, lower in zip(own, steps):
+            folded, siblings = merkle_leaf(change(row)), []
+            for before, after in lower + upper:
+                folded, siblings = sha256(*before, folded, *after), siblings + before + after
+            yield row[0], merkle_leaf(row), subroot, root, siblings, folded
+
+
+def terms(text):
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+
+
+def ranked_documents(docs, items, k=10, k1=8, b=75):
+    """Score every pair of an item and a document, both rows of id and text."""
+    bags = [(doc, Counter(found)) for doc, text in docs if (found := terms(text))]
+    n_terms, held = sum(bag.total() for _, bag in bags), Counter(term for _, bag in bags for term in bag)
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * n + 1))) for term, n in held.items()}
+    factors = [100 - b + b * bag.total() * len(bags) // n_terms for _, bag in bags]
+    for item, text in items:
+        asked = terms(text)
+        scores = [
+            (sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + k1 * m)) for term in asked if term in bag), doc)
+            for (doc, bag), m in zip(bags, factors)
+        ]
+        best = sorted((hit for hit in scores if hit[0] > 0), key=lambda hit: (-hit[0], nulls_last(hit[1])))
+        for rank, (score, doc) in enumerate(best[:k], 1):
+            yield item, rank, doc, score

@@ -9,7 +9,8 @@ from shelfmark.schemas import TABLES
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row doc variant verdict score kept rank draw bucket block slot share node component position length start "
-    "offset partition runs marks key salt range host path rule width shard n_tokens pretoken"
+    "offset partition runs marks key salt range host path rule width shard n_tokens pretoken digest part keep_id "
+    "tree label leaf levels above root fanout item terms counts m members"
 ).split()
 
 ODD_TEXTS = [
