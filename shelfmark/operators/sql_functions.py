@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import to_packed, usable_matrix
+from shelfmark.functions.matrices import positions_by_value, to_packed, usable_matrix
 from shelfmark.functions.ranking import Candidates, Queries
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER
 from shelfmark.functions.vectors import SCORE_SCALE, TINY_NORM, WIDTH
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD
 from shelfmark.operators.similarity import cosine_udf
+from shelfmark.session import FEWEST_COSTLY_ROWS, Limits
 from shelfmark.sources.tables import as_frame
 
 FILE_NAME = """
@@ -32,19 +35,16 @@ RETURN aggregate(
         THEN transform(vector, x -> float(x / if(squares = 0, {TINY_NORM}, sqrt(squares)))) END)
 """
 
-# Spark turns a lateral call into one plan over the distinct calls. A task scans its split of the corpus
-# in blocks, against one partition of the calls, and only each block's best hits reach the shuffle. The
-# hint keeps Spark from broadcasting either side, since the size of neither is known.
+# One call. A task scans its split of the corpus in blocks, and only each block's best hits reach the shuffle.
 SEARCH_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     embedding ARRAY<FLOAT>, k INT DEFAULT {k}, threshold DOUBLE DEFAULT {threshold})
 RETURNS TABLE (rank INT, id BIGINT, path STRING, score DOUBLE)
 RETURN
-    WITH asked AS (
-        SELECT embedding AS vector, coalesce(k, {k}) AS depth, coalesce(threshold, {threshold}) AS least),
-    found AS (
-        SELECT /*+ SHUFFLE_REPLICATE_NL(asked) */ depth, {name}_in_block(block, vector, depth, least) AS hits
-        FROM {name}_blocks, asked),
+    WITH found AS (
+        SELECT coalesce(k, {k}) AS depth,
+               {name}_in_block(payload, embedding, coalesce(k, {k}), coalesce(threshold, {threshold})) AS hits
+        FROM {name}_scan),
     ranked AS (
         SELECT row_number() OVER (ORDER BY rint(hit.score * {scale}) DESC, hit.id) AS place, depth, hit
         FROM found LATERAL VIEW OUTER explode(hits) AS hit
@@ -52,6 +52,22 @@ RETURN
     SELECT place, hit.id, hit.path, hit.score FROM ranked WHERE place <= depth
 """
 
+# A table of calls. There is no join: a stripe's blocks come first in their partition, and then all batches of
+# calls stream past them. Spark allows no TABLE argument inside a SQL function, so this is a stored statement.
+SEARCH_STATEMENT = """
+WITH matches AS (
+    SELECT * FROM {name}_match(
+        TABLE(SELECT * FROM {name}_blocks UNION ALL SELECT * FROM {name}_calls(TABLE(SELECT * FROM IDENTIFIER(?))))
+        PARTITION BY stripe ORDER BY is_batch)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY rint(score * {scale}) DESC, id) AS rank
+    FROM matches)
+SELECT question_id, rank, id, path, score FROM ranked WHERE rank <= k
+"""
+
+# A block of chunks or a batch of calls as Arrow bytes, on its way to the task that holds a stripe of the corpus.
+STRIPED = "stripe bigint, is_batch boolean, payload binary"
+
 HIT = pa.struct({"id": pa.int64(), "path": pa.string(), "score": pa.float64()})
 
 
@@ -73,36 +89,128 @@ def register_helpers(spark: SparkSession, width: int = WIDTH) -> None:
 def register_search(
     spark: SparkSession, chunks: DataFrame | str, name: str = "search_documents", width: int = WIDTH
 ) -> None:
-    """Register the exact search ``name(embedding, k => 3, threshold => 0.65)`` as a table function.
+    """Register exact search over ``chunks``: a table, a view or a DataFrame of ``id, path, embedding``.
 
-    ``chunks`` is a table, a view or a DataFrame of ``id, path, embedding``. Each call is handed every block
-    of it, so for a large table of questions ``retrieval.exact_search`` or an index is much faster.
+    ``SELECT * FROM name(embedding, k => 3, threshold => 0.65)`` makes one call.
+
+    ``EXECUTE IMMEDIATE name_for USING 'questions'`` makes one for each row of a table or view of ``question_id``
+    and ``embedding``, with ``k`` and ``threshold`` if it has them. It is made of the table functions
+    ``name_calls(TABLE(questions), k => 3, threshold => 0.65)`` and ``name_match``, which other statements may
+    use as ``SEARCH_STATEMENT`` does. Each block of the corpus passes to Python once, however many calls there are.
+
+    The corpus is read anew by every statement, but counted only here, so register again once it has doubled.
     """
+    vectors = as_frame(spark, chunks).selectExpr("bigint(id) AS id", "path", "cast(embedding AS array<float>)")
+    n_vectors = vectors.count()
+    for_all_cores = min(spark.sparkContext.defaultParallelism, ceil(n_vectors / FEWEST_COSTLY_ROWS))
+    n_stripes = max(1, for_all_cores, ceil(n_vectors / Limits.of(spark).task_vectors))
+    _as_blocks(vectors, n_stripes, width).createOrReplaceTempView(f"{name}_blocks")
+    _as_blocks(vectors, 1, width).createOrReplaceTempView(f"{name}_scan")
+
+    spark.udf.register(f"{name}_in_block", _block_search(width))
+    spark.udtf.register(f"{name}_calls", _call_batcher(n_stripes, width))
+    spark.udtf.register(f"{name}_match", _stripe_matcher())
+    spark.sql(SEARCH_FUNCTION.format(name=name, k=SEARCH_K, threshold=SEARCH_THRESHOLD, scale=SCORE_SCALE))
+    spark.sql(f"DECLARE OR REPLACE {name}_for = '{SEARCH_STATEMENT.format(name=name, scale=SCORE_SCALE)}'")
+
+
+def _as_blocks(vectors: DataFrame, n_stripes: int, width: int) -> DataFrame:
+    """The usable vectors, packed. A chunk's stripe follows from its id, so a retried task deals it out alike."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usable, matrix = usable_matrix(batch["embedding"], width)
-            block = batch.drop_columns("embedding").take(usable).append_column("embedding", to_packed(matrix))
-            block, sink = block.append_column("tag", pa.array(np.arange(len(usable)))), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema) as writer:
-                writer.write_batch(block)
-            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
+            rows = _with_packed(batch, width)
+            if stripes := positions_by_value(rows["stripe"].to_numpy()):
+                yield _striped(list(stripes), False, [_to_bytes(rows.take(own)) for own in stripes.values()])
+
+    return vectors.withColumn("stripe", F.pmod(F.xxhash64("id"), F.lit(n_stripes))).mapInArrow(to_blocks, STRIPED)
+
+
+def _call_batcher(n_stripes: int, width: int):
+    @F.arrow_udtf(returnType=STRIPED)
+    class CallBatcher:
+        """Packs each Arrow batch of calls, and addresses it to every stripe. A row's own settings come first."""
+
+        def eval(self, calls: pa.RecordBatch, k: pa.Array | None = None, threshold: pa.Array | None = None):
+            def setting(name: str, given: pa.Array | None, default: pa.Scalar) -> pa.Array:
+                offered = [calls[name] if name in calls.column_names else None, given, pa.repeat(default, len(calls))]
+                return pc.coalesce(*(values.cast(default.type) for values in offered if values is not None))
+
+            asked = {
+                "query_id": calls["question_id"].cast(pa.int64()),
+                "embedding": calls["embedding"].cast(pa.list_(pa.float32())),
+                "k": setting("k", k, pa.scalar(SEARCH_K, pa.int32())),
+                "threshold": setting("threshold", threshold, pa.scalar(SEARCH_THRESHOLD)),
+            }
+            answerable = pc.and_not(pc.greater(asked["k"], 0), pc.is_nan(asked["threshold"]))
+            batch = _with_packed(pa.record_batch(asked).filter(answerable), width)
+            payload = _to_bytes(batch)
+            for stripe in range(n_stripes if len(batch) else 0):
+                yield _striped([stripe], True, [payload])
+
+    return CallBatcher
+
+
+def _stripe_matcher():
+    @F.arrow_udtf(returnType="question_id bigint, k int, id bigint, score double, path string")
+    class StripeMatcher:
+        """Gathers a stripe's blocks, and returns the best matches in them for each batch of calls that follows."""
+
+        def __init__(self):
+            self.blocks: list[pa.RecordBatch] = []
+            self.stripe: Candidates | None = None
+
+        def eval(self, rows: pa.RecordBatch):
+            for is_batch, payload in zip(rows["is_batch"].to_pylist(), rows["payload"]):
+                if not is_batch:
+                    self.blocks.append(_from_bytes(payload.as_buffer()))
+                elif self.blocks:
+                    self.stripe = self.stripe or _as_candidates(pa.concat_batches(self.blocks))
+                    calls = Queries(_from_bytes(payload.as_buffer()))
+                    found = calls.match_table(calls.best_matches(self.stripe))
+                    paths = self.stripe.rows["path"].take(found["tag"])
+                    yield found.drop_columns("tag").append_column("path", paths).rename_columns({"query_id": "question_id"})
+
+    return StripeMatcher
+
+
+def _block_search(width: int):
     @F.arrow_udf("array<struct<id:bigint,path:string,score:double>>")
     def search_in_block(blocks: pa.Array, vectors: pa.Array, ks: pa.Array, thresholds: pa.Array) -> pa.Array:
         calls = pa.table({"embedding": vectors, "k": ks, "threshold": thresholds})
         answerable = np.intersect1d(usable_matrix(vectors, width)[0], np.flatnonzero(ks.to_numpy() >= 1))
         hits: list[list[tuple]] = [[] for _ in range(len(calls))]
-        # Neighbouring rows mostly hold the same block, which is then unpacked once for all their calls.
+        # Under LATERAL neighbouring rows may hold the same block, which is then unpacked once for all their calls.
         for block, rows in groupby(answerable.tolist(), lambda row: blocks[row].as_buffer()):
-            rows, candidates = list(rows), Candidates(pa.ipc.open_stream(block).read_next_batch())
+            rows, candidates = list(rows), _as_candidates(_from_bytes(block))
             found = Queries(calls.take(rows)).best_matches(candidates)
             paths = candidates.rows["path"].take(found.tags).to_pylist()
             for row, *hit in zip(found.rows, found.ids.tolist(), paths, found.scores.tolist()):
                 hits[rows[row]].append(tuple(hit))
         return pa.array(hits, pa.list_(HIT))
 
-    vectors = as_frame(spark, chunks).selectExpr("bigint(id) AS id", "path", "cast(embedding AS array<float>)")
-    vectors.mapInArrow(to_blocks, "block binary").createOrReplaceTempView(f"{name}_blocks")
-    spark.udf.register(f"{name}_in_block", search_in_block)
-    spark.sql(SEARCH_FUNCTION.format(name=name, k=SEARCH_K, threshold=SEARCH_THRESHOLD, scale=SCORE_SCALE))
+    return search_in_block
+
+
+def _with_packed(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    usable, matrix = usable_matrix(rows["embedding"], width)
+    return rows.drop_columns("embedding").take(usable).append_column("embedding", to_packed(matrix))
+
+
+def _as_candidates(rows: pa.RecordBatch) -> Candidates:
+    return Candidates(rows.append_column("tag", pa.array(np.arange(len(rows)))))
+
+
+def _striped(stripes: list[int], is_batch: bool, payloads: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"stripe": stripes, "is_batch": [is_batch] * len(stripes), "payload": payloads})
+
+
+def _to_bytes(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(payload: pa.Buffer) -> pa.RecordBatch:
+    return pa.ipc.open_stream(payload).read_next_batch()

@@ -3,18 +3,20 @@
 Queries and candidates that must meet form a grid of tiles, each small enough for one task. A query
 is sent along one row of its grid and a candidate down one column, so the two meet exactly once.
 A grid is sized to its own load: a list with a third of all rows just gets more tiles.
+Queries that name no lists skip the blocks of candidates that provably hold none of their hits.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.matrices import PACKED
 from shelfmark.functions.ranking import Candidates, Queries
-from shelfmark.session import Limits, lookup_side, spread
+from shelfmark.operators.caps import Caps
+from shelfmark.session import Limits, checkpoint, checkpoint_measured, lookup_side, spread
+from shelfmark.sources.tables import no_rows
 
 TILE = ("block", "row", "column")
 
@@ -25,13 +27,27 @@ def match_schema(queries: DataFrame) -> str:
 
 
 def match_all(queries: DataFrame, n_queries: int, vectors: DataFrame) -> DataFrame:
-    """Each tile's best matches, for queries that must meet every candidate."""
-    side = Limits.of(queries.sparkSession).task_vectors
-    n_rows, n_columns = ceil(n_queries / side), max(1, ceil(vectors.count() / side))
-    grid = {"block": F.lit(0), "n_rows": F.lit(n_rows), "n_columns": F.lit(n_columns)}
-    # The queries are copied once per column, which is too much work for the few tasks that hold them.
-    queries = spread(queries, n_queries * n_columns, "query_id")
-    return _match_tiles(queries.withColumns(grid), vectors.withColumns(grid))
+    """Matches that include each query's best ``k`` of all candidates.
+
+    A query first searches the block nearest to it. Its ``k``-th score there is a floor for its hits, and it goes
+    on only to the blocks whose caps come that close.
+    """
+    is_packed = dict(queries.dtypes)["embedding"] == PACKED
+    (width,) = queries.select(F.col("embedding.width") if is_packed else F.size("embedding")).first()
+    caps = Caps.around(vectors, width)
+    if caps.n_blocks == 0:
+        return no_rows(queries.sparkSession, match_schema(queries))
+    queries = checkpoint(spread(queries, n_queries, "query_id").withColumn("block", caps.nearest_block()))
+    nearby = checkpoint(_match_blocks(queries, caps.vectors))
+
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    floors = nearby.withColumn("place", place).where("place = k").select("query_id", F.col("score").alias("floor"))
+    others = F.array_remove(caps.blocks_in_reach(F.greatest("floor", "threshold")), F.col("block"))
+    further = queries.join(floors, "query_id", "left").withColumn("block", others).drop("floor")
+    further, seen = checkpoint_measured(further, n_visits=F.sum(F.size("block")))
+    # The queries are copied once per block, which is too much work for the few tasks that hold them.
+    visits = spread(further, seen["n_visits"], "query_id").withColumn("block", F.explode("block"))
+    return nearby.union(_match_blocks(visits, caps.vectors))
 
 
 def match_by_list(queries: DataFrame, vectors: DataFrame, lists_per_block: int) -> DataFrame:
@@ -46,8 +62,10 @@ def match_by_list(queries: DataFrame, vectors: DataFrame, lists_per_block: int)
 
     queries = queries.withColumn("block", F.explode(F.array_distinct(F.transform("lists", block_of))))
     queries = queries.withColumn("lists", F.filter("lists", lambda list_id: block_of(list_id) == F.col("block")))
-    vectors = vectors.withColumn("block", block_of(F.col("list_id")))
+    return _match_blocks(queries, vectors.withColumn("block", block_of(F.col("list_id"))))
+
 
+def _match_blocks(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     n_tiles = F.ceil(F.count("*") / Limits.of(queries.sparkSession).task_vectors)
     heights = queries.groupBy("block").agg(n_tiles.alias("n_rows"))
     widths = vectors.groupBy("block").agg(n_tiles.alias("n_columns"))

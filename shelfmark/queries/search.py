@@ -16,11 +16,6 @@ from shelfmark.sources.tables import load, load_spread
 SWEPT_KS = (1, 2, 3, 4)
 SWEPT_PERCENTS = (50, 55, 60, 65, 70, 75, 80)
 
-SEARCH_PER_QUESTION = """
-SELECT q.question_id, hit.rank, hit.id, hit.path, hit.score
-FROM {questions} q, LATERAL search_documents(q.embedding, q.k, q.threshold) hit
-"""
-
 # A pair may be graded any number of times, so it is scored once and only the results meet the labels.
 INSPECT_GRADED_PAIRS = """
 WITH pairs AS (SELECT DISTINCT question_id, chunk_id FROM {labels}),
@@ -82,8 +77,9 @@ def out_of_scope_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search called from SQL for every question, with the question's own ``k`` and threshold."""
-    sql_functions.register_search(spark, load_spread(spark, data_dir, "embedded_chunks"))
-    return spark.sql(SEARCH_PER_QUESTION, questions=load(spark, data_dir, "questions"))
+    sql_functions.register_search(spark, load(spark, data_dir, "embedded_chunks"))
+    load(spark, data_dir, "questions").createOrReplaceTempView("standing_questions")
+    return spark.sql("EXECUTE IMMEDIATE search_documents_for USING 'standing_questions'")
 
 
 def sql_helper_functions(spark: SparkSession, data_dir: str) -> DataFrame:

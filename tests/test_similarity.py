@@ -1,10 +1,11 @@
 """Exact search equals sorting all chunks, within the broadcast limits and beyond them."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import ranking
-from shelfmark.operators import similarity
+from shelfmark.operators import similarity, sql_functions, tiling
 from shelfmark.operators.retrieval import exact_search, text_search
 from shelfmark.operators.sql_functions import register_helpers, register_search
 from tests import naive
@@ -71,6 +72,31 @@ def test_nothing_is_broadcast_beyond_the_limits(questions, chunks, tiny_limits,
     assert "FlatMapCoGroupsInArrow" in plan and "Broadcast" not in plan
 
 
+def test_blocks_that_cannot_hold_a_hit_are_skipped(spark, settings, monkeypatch):
+    settings({"spark.shelfmark.maxBroadcastVectors": "40", "spark.shelfmark.maxTaskVectors": "200"})
+    n_pairs, original = spark.sparkContext.accumulator(0), tiling.Queries
+
+    class CountingQueries(original):
+        def best_matches(self, candidates):
+            n_pairs.add(len(self.rows) * len(candidates.ids))
+            return original.best_matches(self, candidates)
+
+    monkeypatch.setattr(tiling, "Queries", CountingQueries)
+    draws = np.random.default_rng(0)
+    vectors = (30 * np.eye(WIDTH)[draws.integers(0, WIDTH, 2100)] + draws.integers(-2, 3, (2100, WIDTH))).tolist()
+    stored = [{"id": n, "embedding": vector} for n, vector in enumerate([*vectors[100:], [0.0] * WIDTH])]
+    asked = [{"question_id": n, "embedding": vector} for n, vector in enumerate([*vectors[:100], [-1.0] * WIDTH])]
+    hits = exact_search(frame(spark, "questions", asked), frame(spark, "embedded_chunks", stored), width=WIDTH)
+    corpus = naive.Corpus(stored, width=WIDTH)
+    expected = [
+        (row["question_id"], rank, hit["id"], hit["score"])
+        for row in asked
+        for rank, hit in enumerate(corpus.search(row["embedding"], 4), 1)
+    ]
+    assert_same_rows(tuples(hits.select("question_id", "rank", "id", "score")), expected)
+    assert 0 < n_pairs.value < len(asked) * len(stored) / 5
+
+
 def test_an_empty_side_gives_no_hits(questions, chunks, either_plan):
     assert exact_search(questions.limit(0), chunks, width=WIDTH).count() == 0
     assert exact_search(questions, chunks.limit(0), width=WIDTH).count() == 0
@@ -111,6 +137,33 @@ def test_search_from_sql(spark, questions, chunks, database, settings):
     for arguments, k, threshold in [("", 3, 0.65), (", 50", 50, 0.65), (", threshold => 0.98", 3, 0.98)]:
         found = spark.sql(f"SELECT id FROM find({literal}{arguments}) ORDER BY rank")
         assert tuples(found) == [(hit["id"],) for hit in corpus.search(vector, k, threshold)]
+        assert "Cartesian" not in plan_of(found)
+
+
+def test_a_table_of_calls_from_sql_meets_each_block_once(spark, questions, chunks, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.shelfmark.maxTaskVectors": "100"})
+    n_unpacked, as_candidates = spark.sparkContext.accumulator(0), sql_functions._as_candidates
+
+    def counting(rows):
+        n_unpacked.add(len(rows))
+        return as_candidates(rows)
+
+    monkeypatch.setattr(sql_functions, "_as_candidates", counting)
+    register_search(spark, chunks, "find", WIDTH)
+    questions.createOrReplaceTempView("asked")
+    hits = spark.sql("EXECUTE IMMEDIATE find_for USING 'asked'")
+    assert_same_rows(tuples(hits), expected_hits(own_settings=True))
+    corpus = naive.Corpus(chunk_rows(), width=WIDTH)
+    assert n_unpacked.value == len(corpus.chunks)
+    assert "Cartesian" not in plan_of(hits) and "Join" not in plan_of(hits)
+
+    questions.where("question_id = 0").select("question_id", "embedding").createOrReplaceTempView("plain")
+    vector = question_rows()[0]["embedding"]
+    found = spark.sql("EXECUTE IMMEDIATE find_for USING 'plain'").orderBy("rank").select("id")
+    assert tuples(found) == [(hit["id"],) for hit in corpus.search(vector, 3, 0.65)]
+    met = "SELECT * FROM find_blocks UNION ALL SELECT * FROM find_calls(TABLE(plain), k => 999, threshold => 0.9)"
+    found = spark.sql(f"SELECT id FROM find_match(TABLE({met}) PARTITION BY stripe ORDER BY is_batch)")
+    assert sorted(tuples(found)) == sorted((hit["id"],) for hit in corpus.search(vector, 999, 0.9))
 
 
 def test_helpers_from_sql(spark):
