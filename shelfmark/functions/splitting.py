@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -32,8 +32,11 @@ class Splitter:
 
     def split(self, text: str | None) -> list[str]:
         """The trimmed, non-empty chunks in order."""
-        chunks = (chunk.strip(WHITE_SPACE) for chunk in self._cut(text or "", self.separators))
-        return [chunk for chunk in chunks if chunk]
+        return [text[start:end] for start, end in self.spans(text)]
+
+    def spans(self, text: str | None) -> list[tuple[int, int]]:
+        """Where each of those chunks was cut from: its first code point, from 0, and its exclusive end."""
+        return trimmed_spans(self._cut(text or "", 0, self.separators))
 
     def as_udf(self):
         """A column function from a text to its chunks, which the optimizer won't run twice."""
@@ -44,26 +47,35 @@ class Splitter:
 
         return chunks.asNondeterministic()
 
-    def _cut(self, text: str, separators: tuple[str, ...]) -> Iterator[str]:
+    def _cut(self, text: str, offset: int, separators: tuple[str, ...]) -> Iterator[tuple[int, str]]:
         level = next((i for i, separator in enumerate(separators) if separator in text), None)
         if len(text) < self.size or level is None:
-            yield text
+            yield offset, text
             return
         edges = _piece_edges(text, separators[level])
         first = 0
         while first < len(edges) - 1:
             if edges[first + 1] - edges[first] >= self.size:
-                yield from self._cut(text[edges[first] : edges[first + 1]], separators[level + 1 :])
+                yield from self._cut(text[edges[first] : edges[first + 1]], offset + edges[first], separators[level + 1 :])
                 first += 1
                 continue
             end = bisect_right(edges, edges[first] + self.size) - 1
-            yield text[edges[first] : edges[end]]
+            yield offset + edges[first], text[edges[first] : edges[end]]
             if end == len(edges) - 1:
                 return
             # The next chunk starts as early as the overlap allows while the next piece still fits.
             first = min(end, bisect_left(edges, max(edges[end] - self.overlap, edges[end + 1] - self.size)))
 
 
+def trimmed_spans(stretches: Iterable[tuple[int, str]]) -> list[tuple[int, int]]:
+    """The start and end of each text, given with its offset, without the white space around it. Blank ones go."""
+    spans = (
+        (offset + len(text) - len(text.lstrip(WHITE_SPACE)), offset + len(text.rstrip(WHITE_SPACE)))
+        for offset, text in stretches
+    )
+    return [(start, end) for start, end in spans if start < end]
+
+
 def _piece_edges(text: str, separator: str) -> list[int] | range:
     """The offsets at which non-empty pieces start, and the text's end."""
     if not separator:

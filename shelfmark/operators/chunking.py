@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
+from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter, trimmed_spans
 from shelfmark.functions.text import PAGE_MARKER, file_name, has_text, preview, strip
 from shelfmark.operators.numbering import with_running_totals
 
 TEXT = "clean_markdown_text"
 
+LOCATED = pa.list_(
+    pa.struct({"chunk": pa.string(), "char_start": pa.int32(), "char_end": pa.int32(), "pages": pa.list_(pa.int32())})
+)
+
 
 def page_texts(text: Column | str) -> Column:
     """The trimmed pieces between page markers, empty ones too."""
@@ -33,10 +41,42 @@ def chunk(rows: DataFrame, text: str = TEXT, splitter: Splitter = DOCUMENT_SPLIT
     return split.select(*kept, F.posexplode("_chunks").alias("chunk_no", "chunk"))
 
 
-def chunk_each_page(pages: DataFrame, splitter: Splitter = PAGE_SPLITTER) -> DataFrame:
-    """Split pages one by one. The label ``id`` repeats across documents, so it is no key."""
-    label = F.format_string("chunk_id_%d_%d", "page_num", "chunk_no")
-    return chunk(pages, "text", splitter).select("path", "page_num", "chunk_no", label.alias("id"), "chunk")
+def locate_chunks(rows: DataFrame, text: str = TEXT, splitter: Splitter = DOCUMENT_SPLITTER) -> DataFrame:
+    """Like ``chunk``, with the place that each chunk was cut from, so that it can be cited and shown.
+
+    The text from ``char_start`` up to ``char_end``, in code points from 0, is exactly the chunk. ``pages`` are the
+    ascending numbers of the pages from which it holds more than white space and page markers.
+    """
+
+    @F.arrow_udf(from_arrow_type(LOCATED))
+    def located(texts: pa.Array) -> pa.Array:
+        return pa.array([_located(one or "", splitter) for one in texts.to_pylist()], LOCATED)
+
+    kept = rows.drop(text).columns
+    split = rows.select(*kept, located.asNondeterministic()(text).alias("_chunks"))
+    return split.select(*kept, F.posexplode("_chunks").alias("chunk_no", "_chunk")).select(*kept, "chunk_no", "_chunk.*")
+
+
+def _located(text: str, splitter: Splitter) -> list[tuple]:
+    """Chunks and pages are both trimmed, so a chunk that overlaps a page holds some of its text."""
+    pages = text.split(PAGE_MARKER)
+    placed = zip(accumulate((len(page) + len(PAGE_MARKER) for page in pages), initial=0), pages)
+    written = [(number, *span) for number, page in enumerate(placed, 1) for span in trimmed_spans([page])]
+    numbers, starts, ends = zip(*written) if written else ((), (), ())
+    return [
+        (text[start:end], start, end, numbers[bisect_right(ends, start) : bisect_left(starts, end)])
+        for start, end in splitter.spans(text)
+    ]
+
+
+def chunk_each_page(pages: DataFrame, splitter: Splitter = PAGE_SPLITTER, offsets: bool = False) -> DataFrame:
+    """Split pages one by one. The label ``id`` repeats across documents, so it is no key.
+
+    ``offsets`` adds each chunk's ``char_start`` and ``char_end`` within its page.
+    """
+    label = F.format_string("chunk_id_%d_%d", "page_num", "chunk_no").alias("id")
+    split, place = (locate_chunks, ["char_start", "char_end"]) if offsets else (chunk, [])
+    return split(pages, "text", splitter).select("path", "page_num", "chunk_no", label, "chunk", *place)
 
 
 def numbered_chunks(documents: DataFrame, text: str = TEXT, splitter: Splitter = DOCUMENT_SPLITTER) -> DataFrame:

@@ -25,6 +25,11 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.chunk(load_spread(spark, data_dir, "clean_docs").select("path", chunking.TEXT))
 
 
+def locate_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document chunk with its character offsets and pages, by which a source can be cited and shown."""
+    return chunking.locate_chunks(load_spread(spark, data_dir, "clean_docs").select("path", chunking.TEXT))
+
+
 def chunk_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of at most 1500 characters that stay within one page and keep its number."""
     return chunking.chunk_each_page(chunking.split_pages(load_spread(spark, data_dir, "clean_docs")))

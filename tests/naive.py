@@ -18,30 +18,45 @@ DOCUMENT_SETTING = (2000, 200, ["\n== page ==\n", "== page ==", "\n\n", "\n", "
 PAGE_SETTING = (1500, 300, ["\n\n", "\n", " ", ", ", ""])
 
 
-def split(text, size, overlap, separators):
-    """Pack pieces one at a time."""
-    text = text or ""
+def spans(text, size, overlap, separators, offset=0):
+    """Pack pieces one at a time; return each chunk's start and end before trimming."""
     present = [place for place, separator in enumerate(separators) if separator in text]
     if not present:
-        return [text.strip(SPACE)] if text.strip(SPACE) else []
+        return [(offset, offset + len(text))]
     separator, later = separators[present[0]], separators[present[0] + 1 :]
     cuts = [0, *(match.start() for match in re.finditer(re.escape(separator), text)), len(text)]
-    pieces = [text[start:end] for start, end in zip(cuts, cuts[1:]) if start < end]
+    pieces = [(offset + start, text[start:end]) for start, end in zip(cuts, cuts[1:]) if start < end]
     chunks = []
-    for is_long, run in groupby(pieces, lambda piece: len(piece) >= size):
+    for is_long, run in groupby(pieces, lambda piece: len(piece[1]) >= size):
         held, n_held = [], 0
-        for piece in run:
+        for start, piece in run:
             if is_long:
-                chunks += split(piece, size, overlap, later)
+                chunks += spans(piece, size, overlap, later, start)
                 continue
             if n_held + len(piece) > size:
-                chunks.append("".join(held))
+                chunks.append((start - n_held, start))
                 while n_held > overlap or n_held + len(piece) > size:
                     n_held -= len(held.pop(0))
             held.append(piece)
             n_held += len(piece)
-        chunks.append("".join(held))
-    return [chunk.strip(SPACE) for chunk in chunks if chunk.strip(SPACE)]
+        chunks.append((start + len(piece) - n_held, start + len(piece)))
+    return chunks
+
+
+def split(text, size, overlap, separators):
+    chunks = ((text or "")[start:end].strip(SPACE) for start, end in spans(text or "", size, overlap, separators))
+    return [chunk for chunk in chunks if chunk]
+
+
+def located(text, size, overlap, separators):
+    """Each chunk with its start, its end and its pages, found character by character."""
+    text, page_of = text or "", []
+    for number, page in enumerate(text.split("== page =="), 1):
+        page_of += [number] * len(page) + [None] * len("== page ==")
+    for start, end in spans(text, size, overlap, separators):
+        if written := [at for at in range(start, end) if text[at] not in SPACE]:
+            first, last = written[0], written[-1] + 1
+            yield text[first:last], first, last, sorted({page_of[at] for at in written} - {None})
 
 
 def document_chunks(text):

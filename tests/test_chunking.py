@@ -1,5 +1,7 @@
 """Splitting texts into pages, chunks and windows, and numbering the chunks."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +33,26 @@ def test_splitter_equals_packing_piece_by_piece(fragments, size, overlap, separa
     assert Splitter(size, overlap, separators).split(text) == naive.split(text, size, overlap, separators)
 
 
+def test_a_located_chunk_is_its_own_stretch_of_the_text_and_names_its_pages(spark):
+    draw = random.Random(0)
+    texts = {str(n): "".join(draw.choices(FRAGMENTS, k=n % 50)) for n in range(300)} | {"null": None}
+    for splitter in (Splitter(30, 12, DOCUMENT_SPLITTER.separators), Splitter(7, 2, (" ", ""))):
+        located = chunking.locate_chunks(documents(spark, texts).drop("modification_time"), splitter=splitter)
+        expected = [
+            (path, number, *chunk)
+            for path, text in texts.items()
+            for number, chunk in enumerate(naive.located(text, splitter.size, splitter.overlap, splitter.separators))
+        ]
+        assert tuples(located) == expected
+
+
+def test_page_chunks_tell_their_offsets_within_the_page(spark):
+    pages = chunking.split_pages(documents(spark, {"a": "one== page == 𝒜 same same"}))
+    chunks = chunking.chunk_each_page(pages, Splitter(6, 0, (" ",)), offsets=True)
+    found = tuples(chunks.select("page_num", "chunk", "char_start", "char_end"))
+    assert found == [(1, "one", 0, 3), (2, "𝒜 same", 0, 6), (2, "same", 7, 11)]
+
+
 def test_an_unbroken_run_is_cut_into_overlapping_chunks():
     assert [len(chunk) for chunk in DOCUMENT_SPLITTER.split("z" * 5000)] == [2000, 2000, 1400]
 
