@@ -7,6 +7,7 @@ models are used wherever the session's spark.shelfmark.* settings describe them.
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,7 @@ from shelfmark.operators.retrieval import ANSWER_K
 from shelfmark.plans import build, refresh
 from shelfmark.plans.answer import answer_from_index
 from shelfmark.plans.evaluate import evaluate
+from shelfmark.plans.interactive import LoadedIndex
 from shelfmark.plans.serve import open_agent, serve_requests
 from shelfmark.session import get_session, scratch_database
 from shelfmark.streaming.indexing import sync_chunks
@@ -56,11 +58,12 @@ def _build(spark: SparkSession, options: Namespace) -> build.IndexReport:
         return build.build_from_vectors(
             spark, chunks, options.index, quarantine, options.vectors_per_list, embedder=options.embedder
         )
-    target = build.BuildTables.in_database(database), options.index, _recipe(spark, options)
+    target = build.BuildTables.in_database(database, options.table_format), options.index, _recipe(spark, options)
     # A whole document is rewritten, so the cleaning model's reply has no limit.
     cleaner = HostedChat.configured(spark, "chat", max_tokens=None)
     if options.kind == "files":
-        return build.build_from_files(spark, options.source, *target, HostedLayout.configured(spark, "layout"), cleaner)
+        layout = HostedLayout.configured(spark, "layout")
+        return build.build_from_files(spark, options.source, *target, layout, cleaner, options.images)
     if options.kind == "parsed":
         return build.build_from_parsed(spark, _table(spark, options.source), *target, cleaner)
     return TEXT_BUILDS[options.kind](spark, _table(spark, options.source), *target)
@@ -88,10 +91,24 @@ def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
     return answers.select("question_id", "question", "answer", citations.alias("citations"))
 
 
+def _chat(spark: SparkSession, options: Namespace) -> None:
+    """Load an index once, and answer each line of standard input as it comes."""
+    models = HostedEmbedder.configured(spark, "embedding"), HostedChat.configured(spark, "chat")
+    index = LoadedIndex(spark, options.index, *models, options.probes)
+    for question in filter(None, map(str.strip, sys.stdin)):
+        reply = index.ask(question, k=options.k)
+        print(reply.answer)
+        for number, source in enumerate(reply.sources, 1):
+            pages = "".join(f", p. {page}" for page in source.get("pages") or ())
+            print(f"  {number}. {source['path']}{pages} (Score: {source['score']:.4f})")
+        print(f"  Found in {reply.seconds:.2f} s.", flush=True)
+
+
 def _serve(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the agent over a table of requests."""
     requests, table = _table(spark, options.requests), f"{_database(spark, options)}.responses"
-    return serve_requests(spark, options.index, requests, table, **_agent_options(spark, options))
+    agent_options = _agent_options(spark, options)
+    return serve_requests(spark, options.index, requests, table, trace_table=options.traces, **agent_options)
 
 
 def _serve_stream(spark: SparkSession, options: Namespace) -> None:
@@ -166,6 +183,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("kind", choices=["files", "parsed", *TEXT_BUILDS, "vectors"])
     command.add_argument("source", help="the landing folder, or a TABLE of that kind")
     command.add_argument("--embedder", metavar="NAME", help="for vectors: the model that made them")
+    command.add_argument("--images", metavar="FOLDER", help="for files: where a layout model's page images go")
+    command.add_argument("--table-format", metavar="FORMAT", help="of new tables, such as parquet, orc or delta")
 
     command = add("ask", _ask, searching)
     asked = command.add_mutually_exclusive_group(required=True)
@@ -173,6 +192,13 @@ def _parser() -> ArgumentParser:
     asked.add_argument("--table", metavar="TABLE", help="a table of question_id and question")
     command.add_argument("-k", type=int, default=ANSWER_K, help="sources per answer")
 
+    command = add("chat", _chat, searching)
+    command.add_argument("-k", type=int, default=ANSWER_K, help="sources per answer")
+
+    command = add("serve", _serve, stepping)
+    command.add_argument("requests", metavar="TABLE")
+    command.add_argument("--traces", metavar="NAME", help="a catalog table to write the timed spans to")
+
     command = add("sync", _sync, streaming, learning)
     command.add_argument("--store", required=True, metavar="FOLDER")
     command.add_argument("--documents", required=True, metavar="TABLE", help="what a new store starts from")
@@ -181,7 +207,6 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME")
     command.add_argument("data", help="the folder of tables")
 
-    add("serve", _serve, stepping).add_argument("requests", metavar="TABLE")
     add("serve-stream", _serve_stream, streaming, stepping).add_argument("--events", required=True, metavar="FOLDER")
     add("evaluate", _evaluate, stepping).add_argument("cases", metavar="TABLE")
     add("prune", _prune, indexed).add_argument("changes", metavar="TABLE")

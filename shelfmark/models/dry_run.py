@@ -1,13 +1,15 @@
-"""Stand-ins for a layout model and a cleaning model, to rehearse a build before paying for real ones."""
+"""Stand-ins for a layout model, a cleaning model and an embedder, to rehearse a build before paying for real ones."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from itertools import groupby
 from operator import itemgetter
 
 from shelfmark.functions.prompts import CLEANING_PROMPT
 from shelfmark.functions.text import HEADING_PREFIXES, PAGE_BREAK, WHITE_SPACE
+from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.models.hosted import RequestRefused
 from shelfmark.sources.pdf import UnreadablePdf, page_texts
 
@@ -17,7 +19,8 @@ SCANNED_PAGE = "Scanned page"
 
 def first_line_layout(content: bytes) -> list[dict]:
     """Read each page's first line as its header and the rest as text. A scan reads as ``SCANNED_PAGE``."""
-    pages = [text.partition("\n") for text in _pages(content)]
+    blank = SCANNED_PAGE if content.startswith((PNG_SIGNATURE, b"%PDF-")) else ""
+    pages = [(text or blank).partition("\n") for text in _pages(content)]
     if not pages:
         raise RequestRefused("the file has no pages")
     return [
@@ -26,6 +29,13 @@ def first_line_layout(content: bytes) -> list[dict]:
     ]
 
 
+def illustrated_layout(content: bytes) -> list[dict]:
+    """The same with an image of each page: a scan's own bytes, or else the PNG signature and the page's text."""
+    is_scan = content.startswith(PNG_SIGNATURE)
+    images = [content] if is_scan else [PNG_SIGNATURE + text.encode() for text in _pages(content)]
+    return [{**page, "image": image} for page, image in zip(first_line_layout(content), images)]
+
+
 def rule_based_cleaner(prompt: str) -> str | None:
     """Render the layout in a cleaning prompt as markdown, or give no reply if it holds no text."""
     elements = json.loads(prompt.removeprefix(CLEANING_PROMPT))["document"]["elements"]
@@ -38,13 +48,26 @@ def rule_based_cleaner(prompt: str) -> str | None:
     return PAGE_BREAK.join(pages) or None
 
 
+class ReceiptedEmbedder:
+    """Replies to each text with its built-in vector and a new receipt, which shows what a run would have paid for."""
+
+    name = "receipted"
+    reply_type = "struct<embedding:array<float>,receipt:string>"
+
+    def __init__(self) -> None:
+        self._embedder = HashingEmbedder()
+
+    def __call__(self, texts: list[str]) -> list[dict]:
+        return [{"embedding": vector, "receipt": uuid.uuid4().hex} for vector in self._embedder(texts)]
+
+
 def _pages(content: bytes) -> list[str]:
     try:
         if content.startswith(PNG_SIGNATURE):
-            return [SCANNED_PAGE]
+            return [""]
         if content.startswith(b"%PDF-"):
             texts = page_texts(content) if content.rstrip().endswith(b"%%EOF") else []
-            return [text.strip(WHITE_SPACE) or SCANNED_PAGE for text in texts]
+            return [text.strip(WHITE_SPACE) for text in texts]
         if content and b"\0" not in content:
             return [text.strip(WHITE_SPACE) for text in content.decode("utf-8-sig").split("\f")]
     except (UnreadablePdf, UnicodeDecodeError) as error:

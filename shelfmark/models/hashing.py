@@ -7,7 +7,11 @@ import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from shelfmark.functions.binding import bind
+from shelfmark.functions.text import tokens
 from shelfmark.functions.vectors import WIDTH
 
 # Takes a list of texts and returns one vector for each, in order.
@@ -46,7 +50,10 @@ class TokenSlots(dict):
 
 
 class HashingEmbedder:
-    """Entry ``i`` of a text's vector counts its tokens with slot ``i``."""
+    """Entry ``i`` of a text's vector counts its tokens with slot ``i``.
+
+    Jobs use ``as_column``, which runs in the JVM. Calling the embedder serves texts that are at hand in Python.
+    """
 
     name = "builtin"
 
@@ -56,3 +63,28 @@ class HashingEmbedder:
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         return np.array([np.bincount(self._slots.of_text(text), minlength=self.width) for text in texts], np.float32)
+
+    def as_column(self, text: Column | str) -> Column:
+        """The vector of each text, within its row; a null text counts as empty.
+
+        The tokens' slots are sorted, and each run of equal ones becomes the zeros before it and its length. One
+        more slot past the end brings the last zeros.
+        """
+
+        def slot(token: Column) -> Column:
+            return (F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % self.width).cast("int")
+
+        def counted(slots: Column) -> Column:
+            def entries(ends: Column) -> Column:
+                def of_run(end: Column, number: Column) -> Column:
+                    last = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                    n_zeros = slots[end] - F.coalesce(F.get(slots, last), F.lit(-1)) - 1
+                    return F.concat(F.array_repeat(F.expr("0F"), n_zeros), F.array((end - last).cast("float")))
+
+                return F.flatten(F.transform(ends, of_run))
+
+            places = F.sequence(F.lit(0), F.size(slots) - 1)
+            return bind(F.filter(places, lambda at: ~slots[at].eqNullSafe(F.get(slots, at + 1))), entries)
+
+        slots = F.sort_array(F.concat(F.transform(tokens(text), slot), F.array(F.lit(self.width))))
+        return F.slice(bind(slots, counted), 1, self.width)

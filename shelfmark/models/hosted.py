@@ -9,6 +9,7 @@ import base64
 import json
 import os
 import random
+import threading
 import time
 import urllib.request
 from collections.abc import Callable, Sequence
@@ -54,6 +55,14 @@ class RequestRefused(Exception):
     """The model can't handle this one input. The row records it and the job goes on."""
 
 
+class RateLimited(Exception):
+    """The model is busy. The call is made again, after ``retry_after`` seconds if the model says how many."""
+
+    def __init__(self, retry_after: float | None = None):
+        super().__init__("the model's rate limit is reached")
+        self.retry_after = retry_after
+
+
 def post_json(url: str, payload: dict) -> dict:
     """Send one request and return the decoded reply."""
     headers = {"Content-Type": "application/json"}
@@ -68,7 +77,7 @@ def post_json(url: str, payload: dict) -> dict:
 class Endpoint:
     """A hosted model with a rate limit for the whole job.
 
-    The job runs ``concurrency`` tasks at a time and each keeps to its part of ``calls_per_second``.
+    The job calls it from ``concurrency`` threads in all, and each keeps to its part of ``calls_per_second``.
     A call that meets a rate limit or an outage is repeated with exponential backoff.
     """
 
@@ -79,7 +88,7 @@ class Endpoint:
     attempts: int = 8
     first_backoff: float = 1.0
     post: Callable[[str, dict], dict] = post_json
-    _not_before: float = field(default=0.0, init=False, repr=False)
+    _not_before: dict[int, float] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def configured(cls, spark: SparkSession, role: str) -> Endpoint | None:
@@ -92,10 +101,11 @@ class Endpoint:
         return cls(url, spark.conf.get(f"{prefix}.model"), rate, concurrency)
 
     def call(self, route: str, **payload) -> dict:
-        """Post to a route of the endpoint once it is this task's turn, and return the reply."""
+        """Post to a route of the endpoint once it is this thread's turn, and return the reply."""
+        thread = threading.get_ident()
         for attempt in range(1, self.attempts + 1):
-            time.sleep(max(0.0, self._not_before - time.time()))
-            self._not_before = time.time() + self.concurrency / self.calls_per_second
+            time.sleep(max(0.0, self._not_before.get(thread, 0) - time.time()))
+            self._not_before[thread] = time.time() + self.concurrency / self.calls_per_second
             try:
                 return self.post(f"{self.url.rstrip('/')}/{route}", {"model": self.model, **payload})
             except OSError as error:
@@ -110,7 +120,7 @@ class Endpoint:
 
 @dataclass
 class HostedModel:
-    """Tells the operators what to call a model and in how many tasks to run it."""
+    """Tells the operators what to call a model and how many calls it takes at a time."""
 
     endpoint: Endpoint
 
@@ -124,6 +134,12 @@ class HostedModel:
     def name(self) -> str:
         return self.endpoint.model
 
+    @property
+    def identity(self) -> str:
+        """All that a reply depends on besides the request, so that no saved reply serves other settings."""
+        settings = {**vars(self), "endpoint": [self.endpoint.url, self.endpoint.model]}
+        return json.dumps([type(self).__name__, settings], sort_keys=True)
+
     @property
     def concurrency(self) -> int:
         return self.endpoint.concurrency

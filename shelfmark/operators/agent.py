@@ -8,6 +8,7 @@ and not on the number of requests.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -18,15 +19,23 @@ from pyspark.sql import functions as F
 from shelfmark.functions import history
 from shelfmark.functions.prompts import STEP_LIMIT_REACHED
 from shelfmark.operators.agent_models import RUN, AgentModel, added_items
-from shelfmark.operators.generation import within_limits
 from shelfmark.operators.requests import session_id
 from shelfmark.operators.tools import Tool, Toolbox, output_item
+from shelfmark.operators.tracing import LLM, TOOL
 from shelfmark.session import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
 MAX_STEPS = 10
 
+RESPONSE_COLUMNS = ("request_id", "session_id", "output", "custom_outputs")
+
+# Notes the item that a phase has added to a run, if any. The model takes the even phases and the tools the odd.
+NOTE_STEP = """
+if(size(_run.messages) - _run.n_given > size(_steps),
+   concat(_steps, array(named_struct('phase', {phase}, 'failed', {failed}))), _steps)
+"""
+
 
 @dataclass(frozen=True)
 class Agent:
@@ -43,35 +52,44 @@ class Agent:
     def run(self, requests: DataFrame) -> DataFrame:
         """Replace ``input`` by the final ``messages``, the ``output`` items added to it and the last ``sources``.
 
-        A history that uses up all steps ends with the step-limit message.
+        A history that uses up all steps ends with the step-limit message. A row also gets ``started_at`` and
+        ``ended_at``, and ``steps`` tells when the call behind each item ran, for ``tracing.run_spans``.
         """
         run, messages = F.col("_run"), history.with_system_message("input")
         start = F.struct(messages, F.size(messages), F.array(), F.array()).cast(RUN)
-        state = self._ask_model(requests.withColumn("_run", start).drop("input"))
-        is_open, stopped = self._action(run) != history.STOP, []
+        no_steps = F.array().cast("array<struct<phase:int,failed:boolean>>")
+        state, stopped, clock = requests.withColumns({"_run": start, "_steps": no_steps}).drop("input"), [], _Clock()
         with Toolbox(self.tools) as toolbox:
             for _ in range(self.max_steps + 1):
-                state, seen = checkpoint_measured(state, n_open=F.count_if(is_open))
-                stopped.append(state.where(~is_open))
+                state, seen = checkpoint_measured(self._ask_model(state, clock.phase), n_open=F.count_if("_open"))
+                clock.end_phase()
+                stopped.append(state.where("NOT _open"))
                 log.info("%d histories are still open", seen["n_open"])
                 if seen["n_open"] == 0:
                     break
-                answered = toolbox.with_results(state.where(is_open), self._pending_call, seen["n_open"])
-                state = self._ask_model(answered.withColumn("_run", self._after_tool).drop("result"))
+                answered = toolbox.with_results(state.where("_open"), self._pending_call, seen["n_open"])
+                noted = F.expr(NOTE_STEP.format(phase=clock.phase, failed="result.status != 'ok'"))
+                state = answered.withColumn("_run", self._after_tool).withColumn("_steps", noted).drop("result")
+                clock.end_phase()
             else:
                 raise RuntimeError("Some calls never got an output. A tool must keep all the rows that it is given.")
 
         cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
         closed = F.when(self._is_out_of_steps(run), cut_off).otherwise(run)
-        ended = reduce(DataFrame.unionByName, stopped).withColumn("_run", closed)
-        return ended.select("*", "_run.messages", "_run.sources", added_items(run).alias("output")).drop("_run")
+        ended = reduce(DataFrame.unionByName, stopped).withColumns({"_run": closed, **clock.timings()})
+        results = ended.select("*", "_run.messages", "_run.sources", added_items(run).alias("output"))
+        return results.drop("_run", "_steps", "_open")
 
-    def respond(self, requests: DataFrame) -> DataFrame:
-        """Answer distinct requests: ``request_id, session_id, output, custom_outputs``."""
+    def serve(self, requests: DataFrame) -> DataFrame:
+        """``run`` distinct requests, and keep their ``request_id``, ``session_id`` and ``custom_outputs``."""
         given = requests.select(
             "request_id", session_id().alias("session_id"), "input", F.col("custom_inputs").alias("custom_outputs")
         )
-        return self.run(given).select("request_id", "session_id", "output", "custom_outputs")
+        return self.run(given)
+
+    def respond(self, requests: DataFrame) -> DataFrame:
+        """Just the ``RESPONSE_COLUMNS`` of ``serve``."""
+        return self.serve(requests).select(*RESPONSE_COLUMNS)
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Answer each ``question``: adds ``outcome, answer, n_searches, source_ids`` and the ``messages``."""
@@ -90,12 +108,13 @@ class Agent:
             "messages",
         )
 
-    def _ask_model(self, state: DataFrame) -> DataFrame:
-        def ask(runs: DataFrame) -> DataFrame:
-            return runs.withColumn("_reply", self._reply).drop("_waiting")
-
-        replied = within_limits(state.withColumn("_waiting", self._waiting), self.model, ask)
-        return replied.withColumn("_run", self._after_model).drop("_reply")
+    def _ask_model(self, state: DataFrame, phase: int) -> DataFrame:
+        waiting = state.withColumn("_waiting", self._waiting)
+        if self.model.ask:
+            waiting = self.model.ask(waiting, F.col("_waiting"))
+        replied = waiting.withColumn("_reply", self._reply).withColumn("_run", self._after_model)
+        progress = {"_steps": F.expr(NOTE_STEP.format(phase=phase, failed="false")), "_open": self._is_open}
+        return replied.withColumns(progress).drop("_waiting", "_call", "_reply")
 
     # The steps are large expressions, so each is built once for all passes and all batches of a stream.
 
@@ -105,6 +124,10 @@ class Agent:
         run = F.col("_run")
         return F.when((self._action(run) == history.CALL_MODEL) & (F.size(run["queued"]) == 0), run)
 
+    @cached_property
+    def _is_open(self) -> Column:
+        return self._action(F.col("_run")) != history.STOP
+
     @cached_property
     def _reply(self) -> Column:
         return self.model.reply(F.col("_waiting"))
@@ -133,6 +156,37 @@ class Agent:
         return F.size(run["messages"]) - run["n_given"] >= self.max_steps
 
 
+class _Clock:
+    """When each phase of a run began and ended. It never goes back, even if the machine's time is set."""
+
+    def __init__(self) -> None:
+        self._origin = time.time_ns() - time.monotonic_ns()
+        self._micros: list[int] = []
+        self.end_phase()
+
+    @property
+    def phase(self) -> int:
+        return len(self._micros) - 1
+
+    def end_phase(self) -> None:
+        self._micros.append((self._origin + time.monotonic_ns()) // 1000)
+
+    def timings(self) -> dict[str, Column]:
+        """The times of a finished run and of its ``_steps``. One without steps ends with the first phase."""
+        starts = F.array(*(F.timestamp_micros(F.lit(micros)) for micros in self._micros))
+
+        def timed(step: Column) -> Column:
+            return F.struct(
+                F.when(step["phase"] % 2 == 0, LLM).otherwise(TOOL).alias("span_type"),
+                step["failed"].alias("failed"),
+                starts[step["phase"]].alias("started_at"),
+                starts[step["phase"] + 1].alias("ended_at"),
+            )
+
+        last_phase = F.coalesce(F.array_max("_steps.phase"), F.lit(0))
+        return {"started_at": starts[0], "ended_at": starts[last_phase + 1], "steps": F.transform("_steps", timed)}
+
+
 def as_events(responses: DataFrame) -> DataFrame:
     """One finished-item event per item of each response."""
     items = responses.select("request_id", "session_id", F.posexplode("output").alias("item_no", "item"))

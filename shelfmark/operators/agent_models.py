@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import history
@@ -13,7 +13,7 @@ from shelfmark.functions.binding import bind
 from shelfmark.functions.prompts import AGENT_REFUSAL
 from shelfmark.functions.text import tokens
 from shelfmark.models.hosted import HostedChat, HostedToolChooser
-from shelfmark.operators.generation import model_call
+from shelfmark.operators.generation import with_call
 from shelfmark.operators.tools import ERROR_PREFIX, Tool
 from shelfmark.schemas import ITEM, SOURCES
 
@@ -29,12 +29,12 @@ HITS_START = "\n[Source"
 class AgentModel:
     """``reply`` maps a run to the items that continue it: one or more calls, or a message.
 
-    The run is null where no reply is wanted. A model that calls an outside service may set the
-    ``concurrency``, the number of tasks that do so at a time.
+    The run is null where no reply is wanted. A model that calls an outside service does so in ``ask``, which
+    gets the table and the run, and adds the column ``_call`` for ``reply`` to read.
     """
 
     reply: Callable[[Column], Column]
-    concurrency: int | None = None
+    ask: Callable[[DataFrame, Column], DataFrame] | None = None
 
 
 def added_items(run: Column) -> Column:
@@ -76,11 +76,11 @@ def chat_model(chat: HostedChat, tools: Sequence[Tool]) -> AgentModel:
     """Let a hosted chat model choose between the tools and an answer; a refused request ends with an error."""
     chooser = HostedToolChooser(chat.endpoint, chat.max_tokens, chat.temperature, [tool.spec() for tool in tools])
 
-    def reply_or_error(call: Column) -> Column:
-        error = history.assistant_message(F.concat(F.lit(ERROR_PREFIX), call["error"]))
-        return F.coalesce(call["reply"], F.array(error))
+    def ask(runs: DataFrame, run: Column) -> DataFrame:
+        return with_call(runs, run["messages"], chooser, f"array<{ITEM}>")
 
-    def reply(run: Column) -> Column:
-        return bind(model_call(run["messages"], chooser, f"array<{ITEM}>"), reply_or_error)
+    def reply_or_error(_: Column) -> Column:
+        error = history.assistant_message(F.concat(F.lit(ERROR_PREFIX), "_call.error"))
+        return F.coalesce("_call.reply", F.array(error))
 
-    return AgentModel(reply, chat.concurrency)
+    return AgentModel(reply_or_error, ask)

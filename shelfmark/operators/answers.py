@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.binding import bind
 from shelfmark.functions.prompts import NO_ANSWER, scored_prompt
 from shelfmark.functions.text import sentences, strip, token_set, tokens
+from shelfmark.models.fingerprint import model_name
 from shelfmark.models.hosted import ChatModel
-from shelfmark.operators.generation import call_model, model_name
+from shelfmark.operators.generation import call_model
 
 
 def best_sentence(question: Column, sources: Column) -> Column:

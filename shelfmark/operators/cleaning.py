@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.prompts import cleaning_prompt
 from shelfmark.functions.text import PAGE_MARKER, WHITE_SPACE, has_text
+from shelfmark.models.fingerprint import model_name
 from shelfmark.models.hosted import ChatModel
-from shelfmark.operators.generation import call_model, model_name
+from shelfmark.operators.generation import call_model
 from shelfmark.operators.parsed import render
 
 

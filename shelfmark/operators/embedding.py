@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import Literal
 
 import numpy as np
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import is_a
 from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors, true_positions, unit_rows
-from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm
+from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm, unit
 from shelfmark.models.hashing import Embedder, HashingEmbedder
 from shelfmark.models.hosted import RequestRefused
-from shelfmark.operators.generation import model_name, within_limits
+from shelfmark.operators.packing import packed
+from shelfmark.operators.replies import CallReport, ReplyStore
 
 # Texts per embedder call for document chunks and for the shorter page chunks.
 DOCUMENT_BATCH_SIZE = 15
@@ -33,11 +34,6 @@ FORMS = {
 BROKEN_VECTORS = ("missing", "wrong_width", "not_finite")
 
 
-def embedder_name(embedder: Embedder | None) -> str:
-    """The name under which an index records this embedder; ``None`` is the built-in one."""
-    return model_name(embedder or HashingEmbedder)
-
-
 def embed(
     rows: DataFrame,
     text: Column | str = "chunk",
@@ -45,16 +41,47 @@ def embed(
     batch_size: int = DOCUMENT_BATCH_SIZE,
     form: Form = "raw",
     with_calls: bool = False,
+    on_paid: Callable[[CallReport], None] | None = None,
 ) -> DataFrame:
     """Set ``embedding`` to the vector of each row's text; a null text isn't sent and gets null.
 
-    Every task calls the embedder, by default the built-in one, with at most ``batch_size`` texts.
-    If it refuses a call, the texts are sent one by one, and only those that it refuses alone get null.
-    ``with_calls`` adds the ``batch_id`` and ``batch_size`` of the call that carried the row.
+    An embedder that offers ``as_column``, as the built-in default does, runs in the JVM. Any other is called with
+    at most ``batch_size`` texts. If it refuses a call, the texts are sent one by one, and only those that it
+    refuses alone get null. A paid one is asked through the store of its replies, and ``on_paid`` gets the report.
+    ``with_calls`` adds the ``batch_id`` and ``batch_size`` of the call that carried the row, if there was one.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1.")
-    model = embedder or HashingEmbedder()
+    model, text = embedder or HashingEmbedder(), F.col(text) if isinstance(text, str) else text
+    call = F.col("_call")
+    if store := ReplyStore.of(rows.sparkSession, model):
+        rows, report = store.ask(rows, text, model, "array<float>", batch_size)
+        vector = _in_form("_call.reply", form)
+        if on_paid:
+            on_paid(report)
+    elif hasattr(model, "as_column"):
+        # Behind a generator the vector is worked out once, however many filters and functions use it.
+        rows = rows.withColumn("_call", F.explode(F.array(F.when(text.isNotNull(), model.as_column(text)))))
+        vector, call = _in_form("_call", form), F.lit(None).cast("struct<batch_id:string,batch_size:int>")
+    else:
+        rows, vector = rows.withColumn("_call", _called_in_tasks(text, model, batch_size, form)), call["embedding"]
+    notes = {name: call[name] for name in ("batch_id", "batch_size") if with_calls}
+    return rows.withColumns({"embedding": vector, **notes}).drop("_call")
+
+
+def require_one_width(widths: Collection[int]) -> None:
+    """Refuse an embedder's vectors unless they are all equally wide."""
+    if len(set(widths)) > 1:
+        raise ValueError(f"The embedder returned vectors of uneven widths: {sorted(set(widths))}.")
+
+
+def _in_form(vector: str, form: Form) -> Column:
+    if form == "packed":
+        return packed(vector, width=None)
+    return unit(vector, "double") if form == "unit" else F.col(vector)
+
+
+def _called_in_tasks(text: Column, model: Embedder, batch_size: int, form: Form) -> Column:
     column_type, to_column = FORMS[form]
 
     @F.arrow_udf(f"struct<embedding:{column_type},batch_id:string,batch_size:int>")
@@ -76,10 +103,7 @@ def embed(
             yield scatter(results, true_positions(batch.is_valid()), len(batch))
 
     # Marked non-deterministic so that the optimizer never copies a paid call into a filter.
-    reply = embedded.asNondeterministic()(text)
-    called = within_limits(rows, model, lambda part: part.withColumn("_reply", reply), batch_size)
-    kept = ("embedding", "batch_id", "batch_size") if with_calls else ("embedding",)
-    return called.withColumns({name: F.col("_reply")[name] for name in kept}).drop("_reply")
+    return embedded.asNondeterministic()(text)
 
 
 def _vectors_for(model: Embedder, texts: list[str], widths: set[int]) -> list[np.ndarray | None]:
@@ -101,8 +125,7 @@ def _checked(vectors, n_texts: int, widths: set[int]) -> np.ndarray:
     if len(vectors) != n_texts:
         raise ValueError(f"The embedder returned {len(vectors)} vectors for {n_texts} texts.")
     widths.update(map(len, vectors))
-    if len(widths) > 1:
-        raise ValueError(f"The embedder returned vectors of uneven widths: {sorted(widths)}.")
+    require_one_width(widths)
     return np.asarray(vectors, np.float32)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,43 +12,22 @@ from pyspark.sql.types import DataType
 
 from shelfmark.functions.errors import is_a
 from shelfmark.models.hosted import NO_REPLY, RequestRefused
-from shelfmark.session import Limits, checkpoint_measured, scratch_folder
-
-
-def model_name(model: Callable) -> str:
-    """What to call a model in results and reports."""
-    return getattr(model, "name", None) or getattr(model, "__name__", type(model).__name__)
-
-
-def within_limits(
-    rows: DataFrame, model: object, call: Callable[[DataFrame], DataFrame], rows_per_call: int = 1
-) -> DataFrame:
-    """Apply ``call``, which asks the model about each row, so that it keeps to the model's ``concurrency``.
-
-    The rows are dealt into slices that run one after another, each in that many tasks of bounded size, and
-    each slice is saved when it is done. So a lost task costs few calls, and no call is paid twice because
-    the result is read twice. A model without a ``concurrency`` is simply called where the rows lie.
-    """
-    if not (concurrency := getattr(model, "concurrency", None)):
-        return call(rows)
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "model-calls")
-    rows, seen = checkpoint_measured(rows.withColumn("_slice", F.monotonically_increasing_id()), n_rows=F.count("*"))
-    n_slices = max(1, ceil(seen["n_rows"] / (concurrency * Limits.of(spark).task_calls * rows_per_call)))
-    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64("_slice"), F.lit(n_slices))).repartition("_slice")
-    dealt.write.partitionBy("_slice").parquet(f"{folder}/asked")
-    asked = spark.read.schema(dealt.schema).parquet(f"{folder}/asked")
-    for number in range(n_slices):
-        answered = call(asked.where(F.col("_slice") == number).drop("_slice").repartition(concurrency))
-        answered.write.mode("append").parquet(f"{folder}/answered")
-    return spark.read.schema(answered.schema).parquet(f"{folder}/answered")
+from shelfmark.operators.replies import ReplyStore
 
 
 def call_model(rows: DataFrame, request: Column, model: Callable, reply_type: str = "string") -> DataFrame:
-    """Add the columns ``reply`` and ``error`` of ``model_call``, keeping to the model's concurrency."""
-    called = within_limits(rows, model, lambda part: part.withColumn("_call", model_call(request, model, reply_type)))
+    """Add the fields of ``with_call`` as the columns ``reply`` and ``error``."""
+    called = with_call(rows, request, model, reply_type)
     return called.withColumns({"reply": F.col("_call.reply"), "error": F.col("_call.error")}).drop("_call")
 
 
+def with_call(rows: DataFrame, request: Column, model: Callable, reply_type: str = "string") -> DataFrame:
+    """Add the struct of ``model_call`` as ``_call``. A paid model is asked through the store of its replies."""
+    if store := ReplyStore.of(rows.sparkSession, model):
+        return store.ask(rows, request, model, reply_type)[0]
+    return rows.withColumn("_call", model_call(request, model, reply_type))
+
+
 def model_call(request: Column, model: Callable, reply_type: str = "string") -> Column:
     """A struct of the model's ``reply`` to a non-null request, or the ``error`` with which it refused.
 

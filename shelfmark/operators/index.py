@@ -13,10 +13,14 @@ from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import WIDTH, is_usable
+from shelfmark.models.fingerprint import Fingerprint
+from shelfmark.models.hashing import Embedder
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.packing import pack_usable, unit_array
 from shelfmark.operators.routing import CentreTree
@@ -38,10 +42,6 @@ MAX_SHELVES = 4096
 MAX_RANGES = 64
 
 
-class WrongEmbedder(ValueError):
-    """Vectors of different embedders can't be compared, even if they are equally wide."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """How entries are stored: neighbouring lists share a file, and files lie in a bounded number of folders.
@@ -59,20 +59,11 @@ class Layout:
         """The shelf of an entry's ``list_id``."""
         return F.pmod(self._file_group(), F.lit(MAX_SHELVES)).cast("int")
 
-    def covering(self, lists: DataFrame) -> Column:
-        """A filter that holds for all these lists, and lets the reader skip other folders and row groups.
-
-        It names their shelves and a few ranges of ids, so its size is bounded however many lists there are.
-        """
-        spans = lists.groupBy(self.shelf()).agg(F.min("list_id"), F.max("list_id")).collect()
-        if not spans:
-            return F.lit(False)
-        shelves, lows, highs = (sorted(column) for column in zip(*spans))
-        gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start > end + 1]
-        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-        edges = sorted([lows[0], *(edge for gap in widest for edge in gap), highs[-1]])
-        ranges = " OR ".join(f"list_id BETWEEN {low}L AND {high}L" for low, high in zip(edges[::2], edges[1::2]))
-        return F.expr(f"shelf IN ({','.join(map(str, shelves))})") & F.expr(ranges)
+    def holding(self, list_ids: np.ndarray) -> str:
+        """A filter for just these few lists, by which the reader skips all other folders and row groups."""
+        shelves = np.unique(list_ids // self.lists_per_file % MAX_SHELVES)
+        listed = f"shelf IN ({','.join(map(str, shelves))}) AND list_id IN ({'L,'.join(map(str, list_ids))}L)"
+        return listed if len(list_ids) else "false"
 
     def arrange(self, entries: DataFrame) -> DataFrame:
         """Gather each file's lists. Rebalancing splits a list that is too large for one task."""
@@ -87,16 +78,16 @@ class Layout:
 class VectorIndex:
     """The ``tree`` of centres, and ``entries``: the chunks' columns with their ``list_id``.
 
-    ``embedder`` names the model that made the vectors, if that is known. A ``reader`` stands in for
-    ``read_lists`` while lists are being kept.
+    The ``fingerprint`` is that of the embedder that made the vectors, as far as it is known. A ``reader``
+    stands in for ``read_lists`` while lists are being kept.
     """
 
     tree: CentreTree
     entries: DataFrame
     layout: Layout
-    embedder: str | None = None
+    fingerprint: Fingerprint = Fingerprint()
     folder: str | None = None
-    reader: Callable[[DataFrame], DataFrame] | None = None
+    reader: Callable[[DataFrame, np.ndarray | None], DataFrame] | None = None
 
     @classmethod
     def learn(
@@ -104,7 +95,7 @@ class VectorIndex:
         chunks: DataFrame,
         vectors_per_list: int = 10,
         width: int = WIDTH,
-        embedder: str | None = None,
+        embedder: Fingerprint | str = Fingerprint(),
         key: str = "id",
     ) -> VectorIndex:
         """Index the chunks with a usable ``embedding`` in lists learned from them.
@@ -114,7 +105,7 @@ class VectorIndex:
         lists = learn_lists(pack_usable(chunks.select("embedding"), width), vectors_per_list, width)
         n_files = max(chunks.sparkSession.sparkContext.defaultParallelism, lists.n_vectors / VECTORS_PER_FILE)
         layout = Layout(width, vectors_per_list, max(1, ceil(lists.n_lists / n_files)), key)
-        return cls(lists.tree, lists.assign(pack_usable(chunks.drop("unit"), width)), layout, embedder)
+        return cls(lists.tree, lists.assign(pack_usable(chunks.drop("unit"), width)), layout, Fingerprint.of(embedder))
 
     @classmethod
     def around(cls, centres: DataFrame, chunks: DataFrame | None = None, width: int = WIDTH) -> VectorIndex:
@@ -143,7 +134,7 @@ class VectorIndex:
         layout = Layout(**saved["layout"])
         tree = CentreTree.load(spark, f"{folder}/{saved['centres']}", saved["level_sizes"])
         entries = _entry_table(spark, folder, layout).read(commit)
-        return cls(tree, entries.withColumn("unit", unit_array()), layout, saved.get("embedder"), folder)
+        return cls(tree, entries.withColumn("unit", unit_array()), layout, Fingerprint(**saved["embedder"]), folder)
 
     def save(self, folder: str) -> VectorIndex:
         """Replace the index in ``folder``, centres, entries and embedder in one step, and open it."""
@@ -151,7 +142,7 @@ class VectorIndex:
         self.tree.save(f"{folder}/{centres}")
         properties = {
             "layout": asdict(self.layout),
-            "embedder": self.embedder,
+            "embedder": asdict(self.fingerprint),
             "centres": centres,
             "level_sizes": [level.size for level in self.tree.levels],
         }
@@ -186,19 +177,33 @@ class VectorIndex:
     def width(self) -> int:
         return self.layout.width
 
-    def require_embedder(self, name: str) -> None:
-        """Refuse vectors of the named embedder unless the index is known to hold vectors of the same one."""
-        if name != self.embedder:
-            maker = f'the embedder "{self.embedder}"' if self.embedder else "an unknown embedder"
-            raise WrongEmbedder(f'The index was made by {maker}, so it can\'t be used with "{name}".')
+    @property
+    def embedder(self) -> str | None:
+        return self.fingerprint.name
+
+    def require_embedder(self, embedder: Embedder | Fingerprint | str | None) -> None:
+        """Refuse an embedder, or the name of one, unless the index is known to hold its vectors."""
+        self.fingerprint.require(embedder, "index")
 
-    def read_lists(self, lists: DataFrame) -> DataFrame:
-        """The entries of the lists in a table of ``list_id``, each list's together. A saved index skips the others."""
-        wanted = broadcast_within_limit(lists.distinct(), self.n_lists * NARROW_ROW_BYTES)
-        if self.folder is not None:
-            return self.entries.where(self.layout.covering(lists)).join(wanted, "list_id", "left_semi")
-        scattered = self.entries.join(wanted, "list_id", "left_semi")
-        return scattered.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+    def read_lists(self, lists: DataFrame, list_ids: np.ndarray | None = None) -> DataFrame:
+        """The entries of the lists in a table of ``list_id``, each list's together.
+
+        A saved index joins on the shelf too, from which Spark works out the folders to open while the job runs.
+        It can't skip row groups that way, so pass the table's ``list_ids`` as well if they are at hand.
+        """
+        entries, n_bytes = self.entries, self.n_lists * NARROW_ROW_BYTES
+        if list_ids is not None:
+            entries = entries.where(_in_ranges(list_ids))
+        if list_ids is not None and len(list_ids) * NARROW_ROW_BYTES <= Limits.of(lists.sparkSession).broadcast_bytes:
+            n_bytes = len(list_ids) * NARROW_ROW_BYTES
+        else:
+            lists = lists.distinct()
+        if self.folder is None:
+            scattered = entries.join(broadcast_within_limit(lists, n_bytes), "list_id", "left_semi")
+            return scattered.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+        # Spark prunes by a join only if its other side is filtered.
+        shelved = lists.withColumn("shelf", self.layout.shelf()).where("shelf >= 0")
+        return entries.join(broadcast_within_limit(shelved, n_bytes), ["shelf", "list_id"], "left_semi")
 
     @contextmanager
     def keeping_lists(self) -> Iterator[VectorIndex]:
@@ -233,7 +238,7 @@ class VectorIndex:
             queries = routed.withColumn("lists", F.col("nearest.id"))
         lists_per_block = Limits.of(queries.sparkSession).task_vectors // (2 * self.layout.vectors_per_list)
         read = self.reader or self.read_lists
-        lists = ListAccess(lambda wanted: read(wanted).drop("score"), max(1, lists_per_block))
+        lists = ListAccess(lambda *wanted: read(*wanted).drop("score"), max(1, lists_per_block))
         return nearest(queries, self.entries.drop("score", "unit", "shelf"), lists)
 
     def _stored_form(self, entries: DataFrame) -> DataFrame:
@@ -243,29 +248,37 @@ class VectorIndex:
 
 
 class _KeptLists:
-    """The lists of an index that have been read so far, cached on the executors. A lost part is read again."""
+    """The lists of an index that have been read so far, cached on the executors. A lost part is read again.
+
+    A search beyond the broadcast limit wants too much of the index to keep, and reads it from storage.
+    """
 
     def __init__(self, index: VectorIndex):
-        self._index, self._n_lists = index, 0
-        self._ids: list[DataFrame] = []
+        self._index, self._ids = index, np.empty(0, np.int64)
         self._entries: list[DataFrame] = []
 
-    def read(self, lists: DataFrame) -> DataFrame:
-        if not self._entries or self._n_lists < self._index.n_lists:
-            self._load(reduce(lambda rest, known: rest.join(known, "list_id", "left_anti"), self._ids, lists))
-        wanted = broadcast_within_limit(lists.distinct(), self._n_lists * NARROW_ROW_BYTES)
-        return reduce(DataFrame.union, self._entries).join(wanted, "list_id", "left_semi")
+    def read(self, lists: DataFrame, list_ids: np.ndarray | None) -> DataFrame:
+        if list_ids is None or len(list_ids) == 0:
+            return self._index.read_lists(lists, list_ids)
+        if len(new := np.setdiff1d(list_ids, self._ids)):
+            wanted = lists.sparkSession.createDataFrame(pa.table({"list_ids": [new]}))
+            loaded = self._index.read_lists(wanted.select(F.explode("list_ids").alias("list_id")), new)
+            self._ids = np.union1d(self._ids, new)
+            self._entries.append(loaded.drop("unit").persist())
+        return reduce(DataFrame.union, self._entries).where(_in_ranges(list_ids))
 
     def release(self) -> None:
         for entries in self._entries:
             entries.unpersist()
 
-    def _load(self, lists: DataFrame) -> None:
-        lists, seen = checkpoint_measured(lists.distinct(), n_lists=F.count("*"))
-        if seen["n_lists"] or not self._entries:
-            self._n_lists += seen["n_lists"]
-            self._ids.append(broadcast_within_limit(lists, seen["n_lists"] * NARROW_ROW_BYTES))
-            self._entries.append(self._index.read_lists(lists).drop("unit").persist())
+
+def _in_ranges(list_ids: np.ndarray) -> str:
+    """A filter of bounded size that holds for all these lists, and leaves out the widest gaps between them."""
+    ids = np.unique(list_ids)
+    gaps = np.flatnonzero(np.diff(ids) > 1)
+    widest = np.sort(gaps[np.argsort(-np.diff(ids)[gaps])[: MAX_RANGES - 1]])
+    runs = (run for run in np.split(ids, widest + 1) if len(run))
+    return " OR ".join(f"list_id >= {run[0]}L AND list_id <= {run[-1]}L" for run in runs) or "false"
 
 
 def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:

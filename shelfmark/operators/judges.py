@@ -17,8 +17,9 @@ from pyspark.util import inheritable_thread_target
 from shelfmark.functions.json_values import json_boolean, json_number, json_string, with_json_object
 from shelfmark.functions.prompts import PASSAGE_PROMPT, judge_prompt
 from shelfmark.functions.text import fill, token_set, tokens
+from shelfmark.models.fingerprint import model_name
 from shelfmark.models.hosted import ChatModel
-from shelfmark.operators.generation import call_model, model_name
+from shelfmark.operators.generation import call_model
 from shelfmark.operators.quality import RELEVANT_GRADE
 from shelfmark.operators.scoring import groundedness, score, share_found
 from shelfmark.session import checkpoint_measured

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import has_text, strip
+from shelfmark.models.fingerprint import model_name
 from shelfmark.models.hosted import MEDIA_TYPES, LayoutModel
-from shelfmark.operators.generation import call_model, model_name
+from shelfmark.operators.generation import call_model
+from shelfmark.operators.images import image_address
 from shelfmark.operators.landing import parse_files
 
 PAGES = "array<struct<elements:array<struct<type:string,content:string>>,image:binary>>"
@@ -20,12 +22,15 @@ FORMAT_VERSION = "2.0"
 HEADING = r"\A[^\n]{0,79}[^\n.!?:;,]\z"
 
 
-def parse_layout(files: DataFrame, model: LayoutModel | None = None, fall_back: bool = True) -> DataFrame:
+def parse_layout(
+    files: DataFrame, model: LayoutModel | None = None, fall_back: bool = True, image_folder: str | None = None
+) -> DataFrame:
     """Replace ``content`` by ``parsed_content`` (JSON), ``parsed_by``, ``n_pages``, any ``problem`` and the ``images``.
 
     Every file goes to the model, or only PDFs and images if its ``reads_text_files`` is false. The others
     are read from their text layer by rules, and with ``fall_back`` so are those that the model refuses.
-    A scan then carries an error and no text.
+    A scan then carries an error and no text. A page's ``image_uri`` is its image's address in ``image_folder``
+    or, without one, the file's path and the page's number.
     """
     raw = F.col("_raw")
     starts = (start for start, media_type in MEDIA_TYPES.items() if media_type.startswith("image/"))
@@ -50,8 +55,12 @@ def parse_layout(files: DataFrame, model: LayoutModel | None = None, fall_back:
             }
         )
 
-    images = F.transform("pages", lambda page, i: F.struct(_image_uri(page, i), page["image"].alias("image")))
-    return read.select(
+    def addressed(page: Column, page_id: Column) -> Column:
+        by_page = F.when(page["image"].isNotNull(), F.format_string("%s#page=%d", "path", page_id + 1))
+        return page.withField("image_uri", image_address(image_folder, page["image"]) if image_folder else by_page)
+
+    images = F.transform("pages", lambda page: F.struct(*(page[name].alias(name) for name in ("image_uri", "image"))))
+    return read.withColumn("pages", F.transform("pages", addressed)).select(
         "path",
         "modification_time",
         "length",
@@ -79,16 +88,15 @@ def _page_by_rules(text: Column, page_id: Column) -> Column:
     return F.struct(F.transform(paragraphs, element).alias("elements"), F.lit(None).alias("image"))
 
 
-def _image_uri(page: Column, page_id: Column) -> Column:
-    return F.when(page["image"].isNotNull(), F.format_string("%s#page=%d", "path", page_id + 1)).alias("image_uri")
-
-
 def _as_json() -> Column:
     def on_page(page: Column, page_id: Column) -> Column:
         return F.transform(F.coalesce(page["elements"], F.array()), lambda one: one.withField("page_id", page_id))
 
+    def listed(page: Column, page_id: Column) -> Column:
+        return F.struct(page_id.alias("id"), page["image_uri"].alias("image_uri"))
+
     document = F.struct(
-        F.transform("pages", lambda page, i: F.struct(i.alias("id"), _image_uri(page, i))).alias("pages"),
+        F.transform("pages", listed).alias("pages"),
         F.transform(F.flatten(F.transform("pages", on_page)), lambda one, i: one.withField("id", i)).alias("elements"),
     )
     errors = F.array_compact(F.array(F.when(F.isnotnull("problem"), F.struct(F.col("problem").alias("error_message")))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,17 @@ def pack_usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     return rows.withColumn("embedding", packed("embedding", width)).where(F.isnotnull("embedding"))
 
 
-def packed(vector: str, width: int = WIDTH) -> Column:
-    """An array as a packed vector; null unless it has ``width`` finite entries."""
+def packed(vector: str, width: int | None = WIDTH) -> Column:
+    """An array as a packed vector; null unless it has ``width`` finite entries, or any number of them for ``None``."""
 
     @F.arrow_udf(PACKED)
     def pack(vectors: pa.Array) -> pa.Array:
-        usable, matrix = matrices.usable_matrix(vectors, width)
-        return matrices.scatter(matrices.to_packed(matrix), usable, len(vectors))
+        def of_width(wanted: int) -> pa.Array:
+            usable, matrix = matrices.usable_matrix(vectors, wanted)
+            return matrices.scatter(matrices.to_packed(matrix), usable, len(vectors))
+
+        widths = [width] if width else [one for one in vectors.value_lengths().unique().to_pylist() if one]
+        return pc.coalesce(*map(of_width, widths)) if len(widths) > 1 else of_width(max(widths, default=1))
 
     # Marked non-deterministic so that the optimizer doesn't pack once more for the filter.
     return pack.asNondeterministic()(F.col(vector).cast("array<float>"))

@@ -6,7 +6,7 @@ The centres form a tree whose upper levels are coarser centres. A vector descend
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import takewhile
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.matrices import to_vectors
 from shelfmark.functions.ranking import Candidates, Matches, Queries
 from shelfmark.operators.similarity import nearest_tagged, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
@@ -97,8 +98,23 @@ class CentreTree:
         a list, so the default, which is at least ``n_lists``, always leaves enough to choose from. With
         ``n_vectors``, a row takes further nodes and lists until they hold that many vectors.
         """
-        upper = [_Step(level, beam or max(DEFAULT_BEAM, n_lists)) for level in self.levels[:-1]]
-        return _descend(rows, key, [*upper, _Step(self.lists, n_lists)], n_vectors=n_vectors)
+        return _descend(rows, key, self._steps(n_lists, beam), n_vectors=n_vectors)
+
+    def router(self, n_lists: int) -> Callable[[np.ndarray, int], np.ndarray] | None:
+        """``route`` without a job, from a one-row matrix and its ``n_vectors`` to the ids of its lists.
+
+        There is none if a level is beyond the broadcast limit.
+        """
+        limit = Limits.of(self.lists.nodes.sparkSession).broadcast_vectors
+        if any(level.size > limit for level in self.levels):
+            return None
+        levels = [(Candidates(level.shared_candidates.value), least) for level, least in self._steps(n_lists)]
+
+        def route(matrix: np.ndarray, n_vectors: int) -> np.ndarray:
+            nearest = _descend_block(levels, to_vectors(matrix), pa.nulls(1, pa.list_(pa.int64())), np.array([n_vectors]))
+            return nearest.values.field("id").to_numpy()
+
+        return route
 
     def assign(self, rows: DataFrame, key: str, beam: int = DEFAULT_BEAM) -> DataFrame:
         """Add the ``list_id`` and ``score`` of each row's nearest centre; both are null if there is no centre."""
@@ -106,6 +122,10 @@ class CentreTree:
         routed = self.route(rows, key, 1, beam)
         return routed.withColumns({"list_id": best["id"], "score": best["score"]}).drop("nearest")
 
+    def _steps(self, n_lists: int, beam: int | None = None) -> list[_Step]:
+        upper = [_Step(level, beam or max(DEFAULT_BEAM, n_lists)) for level in self.levels[:-1]]
+        return [*upper, _Step(self.lists, n_lists)]
+
 
 class _Step(NamedTuple):
     """A level, and the least number of its nodes that a vector keeps."""
@@ -135,18 +155,24 @@ def _nearest_shared(steps: Sequence[_Step], parents: Column | None, n_vectors: C
         levels = [(Candidates(nodes.value), least) for nodes, least in shared]
         for batch in batches:
             embedding, lists, wanted = batch.flatten()
-            wanted, asked = wanted.to_numpy(), {"embedding": embedding, "threshold": np.full(len(batch), -np.inf)}
-            for nodes, least in levels:
-                most = np.maximum(np.minimum(wanted, len(nodes.ids)), least)
-                queries = Queries(pa.record_batch({**asked, "k": most, "lists": lists}))
-                nearest = queries.match_lists(_holding(queries.best_matches(nodes), wanted, least))
-                lists = pa.ListArray.from_arrays(nearest.offsets, nearest.values.field("id"))
-            yield nearest
+            yield _descend_block(levels, embedding, lists, wanted.to_numpy())
 
     lists, wanted = F.lit(parents).cast("array<bigint>"), F.coalesce(F.lit(n_vectors).cast("bigint"), F.lit(0))
     return nearest_nodes.asNondeterministic()(F.struct("embedding", lists, wanted))
 
 
+def _descend_block(
+    levels: Sequence[tuple[Candidates, int]], vectors: pa.Array, lists: pa.Array, n_vectors: np.ndarray
+) -> pa.ListArray:
+    asked = {"embedding": vectors, "threshold": np.full(len(vectors), -np.inf)}
+    for nodes, least in levels:
+        most = np.maximum(np.minimum(n_vectors, len(nodes.ids)), least)
+        queries = Queries(pa.record_batch({**asked, "k": most, "lists": lists}))
+        nearest = queries.match_lists(_holding(queries.best_matches(nodes), n_vectors, least))
+        lists = pa.ListArray.from_arrays(nearest.offsets, nearest.values.field("id"))
+    return nearest
+
+
 def _holding(matches: Matches, n_vectors: np.ndarray, least: int) -> Matches:
     """Each query's first ``least`` nodes, and as many more as it takes to hold its ``n_vectors``."""
     first, held = np.searchsorted(matches.rows, matches.rows), np.cumsum(matches.tags) - matches.tags

@@ -18,12 +18,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.matrices import scatter, usable_units
-from shelfmark.functions.ranking import NO_MATCHES, Candidates, Queries
+from shelfmark.functions.ranking import NO_MATCHES, Candidates, Matches, Queries
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
 from shelfmark.operators import tiling
@@ -53,11 +54,11 @@ MAX_HELD_MATCHES = 1 << 19
 class ListAccess:
     """How to get at the candidates' lists.
 
-    ``read`` takes a table of ``list_id`` and returns the candidates in those lists. ``per_block``
-    neighbouring lists share a tile.
+    ``read`` takes a table of ``list_id``, and the same ids as an array where they are at hand. It returns the
+    candidates of at least those lists. ``per_block`` neighbouring lists share a tile.
     """
 
-    read: Callable[[DataFrame], DataFrame] | None = None
+    read: Callable[[DataFrame, np.ndarray | None], DataFrame] | None = None
     per_block: int = 1
 
 
@@ -75,7 +76,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, lists: ListAccess = ListA
     by_list = lists.read is not None
     searched = candidates
     if by_list and demand.n_listed == demand.n_queries:
-        searched = lists.read(queries.select(F.explode("lists").alias("list_id")))
+        probed = queries.select(F.explode("lists").alias("list_id"))
+        if demand.fits_broadcast:
+            block = queries.toArrow()
+            entries = lists.read(probed, pc.list_flatten(block["lists"]).to_numpy()).select(candidates.columns)
+            return _rank_entries(block, dict(queries.dtypes)["query_id"], entries)
+        searched = lists.read(probed, None)
     place = F.col("list_id") if by_list else _file_tag(candidates)
     tagged = searched.withColumn("tag", place.cast("bigint"))
     if demand.fits_broadcast:
@@ -90,7 +96,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, lists: ListAccess = ListA
     # Python nor the ranking shuffle.
     if by_list:
         hits, seen = checkpoint_measured(hits, n_hits=F.count("*"))
-        holders = lists.read(hits.select(F.col("tag").alias("list_id"))).withColumn("tag", place)
+        holders = lists.read(hits.select(F.col("tag").alias("list_id")), None).withColumn("tag", place)
     else:
         hits, seen = checkpoint_measured(hits, n_hits=F.count("*"), files=F.collect_set("tag"))
         holders = tagged.where(f"tag IN ({','.join(f'{tag}L' for tag in seen['files'] or [-1])})")
@@ -175,10 +181,39 @@ def _rank(queries: DataFrame, demand: _Demand, candidates: DataFrame, lists_per_
         matches = _match_broadcast(queries.toArrow(), vectors, tiling.match_schema(queries))
     else:
         matches = _match_tiled(queries, demand, vectors, lists_per_block)
+    return _first_k(matches).select("query_id", "rank", "id", "score", "tag")
 
+
+def _first_k(matches: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(score_level(F.col("score")).desc(), "id")
-    ranked = matches.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "id", "score", "tag")
+    return matches.withColumn("rank", F.row_number().over(best_first)).where("rank <= k")
+
+
+def _rank_entries(queries: pa.Table, id_type: str, entries: DataFrame) -> DataFrame:
+    """Rank the entries of probed lists in one scan. Their texts wait in the JVM while their vectors are scored.
+
+    An entry is passed on for the queries among whose best it is when its task has read it.
+    """
+    shared = entries.sparkSession.sparkContext.broadcast(queries)
+
+    @F.arrow_udf(f"array<struct<query_id:{id_type},k:int,score:double>>")
+    def finders(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block, best, n_read = Queries(shared.value), NO_MATCHES, 0
+        for batch in batches:
+            places = np.arange(n_read, n_read + len(batch) + 1)
+            rows = pa.RecordBatch.from_struct_array(batch).append_column("tag", pa.array(places[:-1]))
+            best = block.best_matches(Candidates(rows), best if len(best.ids) <= MAX_HELD_MATCHES else NO_MATCHES)
+            new = np.flatnonzero(best.tags >= n_read)
+            new = new[np.argsort(best.tags[new])]
+            found = block.match_table(Matches(*(column[new] for column in best))).drop_columns(["id", "tag"])
+            fields = [column.combine_chunks() for column in found.columns]
+            offsets, n_read = np.searchsorted(best.tags[new], places).astype(np.int32), places[-1]
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, found.column_names))
+
+    details = [name for name in entries.columns if name not in ("id", "embedding")]
+    found = entries.withColumn("_finders", finders.asNondeterministic()(F.struct("id", "embedding", "list_id")))
+    matches = found.select("id", *details, F.inline("_finders"))
+    return _first_k(matches).select("query_id", "rank", "id", "score", *details)
 
 
 def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists_per_block: int) -> DataFrame:

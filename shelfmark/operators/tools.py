@@ -16,7 +16,7 @@ from shelfmark.functions.history import CALL_OUTPUT, SEARCH_TOOL, item
 from shelfmark.functions.json_values import json_boolean, json_integer, json_number, json_string, with_json_object
 from shelfmark.functions.prompts import search_output
 from shelfmark.models.hashing import Embedder
-from shelfmark.operators.embedding import embed, embedder_name
+from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, with_sources
 from shelfmark.schemas import SOURCES
@@ -25,6 +25,9 @@ from shelfmark.session import broadcast_within_limit, checkpoint_measured, sprea
 # What became of one call.
 RESULT = f"struct<status:string,output:string,sources:{SOURCES}>"
 
+# The size of a call's key in a broadcast.
+KEY_BYTES = 128
+
 # The output of a call that can't run is this prefix and the reason.
 ERROR_PREFIX = "Error: "
 UNKNOWN_TOOL = "unknown_tool"
@@ -86,7 +89,11 @@ def search_tool(
 ) -> Tool:
     """Document search over an index, or exactly over a table of chunks, whose vectors ``embedder`` has made."""
     if isinstance(library, VectorIndex):
-        library.require_embedder(embedder_name(embedder))
+        library.require_embedder(embedder)
+    return _search_tool(library, embedder, n_probes)
+
+
+def _search_tool(library: VectorIndex | DataFrame, embedder: Embedder | None, n_probes: int | None) -> Tool:
     settings = {"key": "call_key", "k": F.col("k"), "threshold": F.col("threshold")}
     output = search_output(F.col("sources"), F.col("threshold"))
 
@@ -101,7 +108,7 @@ def search_tool(
     @contextmanager
     def opened() -> Iterator[Tool]:
         with library.keeping_lists() as index:
-            yield search_tool(index, embedder, n_probes)
+            yield _search_tool(index, embedder, n_probes)
 
     description = "Find the passages of the library that best match a query."
     return Tool(SEARCH_TOOL, description, SEARCH_PARAMETERS, run, opened if isinstance(library, VectorIndex) else None)
@@ -163,8 +170,8 @@ class Toolbox(ExitStack):
     def __init__(self, tools: Sequence[Tool]):
         super().__init__()
         self._tools = [self.enter_context(tool.opened()) if tool.opened else tool for tool in tools]
-        self._results: DataFrame | None = None
-        self._n_bytes = 0
+        self._earlier: list[DataFrame] = []
+        self._n_earlier = 0
 
     def with_results(self, rows: DataFrame, call: Column, n_rows: int) -> DataFrame:
         """Add the ``result`` of each row's call item: its ``status``, ``output`` and ``sources``.
@@ -176,20 +183,29 @@ class Toolbox(ExitStack):
         unknown = F.expr(f"struct('{UNKNOWN_TOOL}', '{ERROR_PREFIX}{UNKNOWN_TOOL}', array())").cast(RESULT)
         if not self._tools:
             return rows.withColumn("result", unknown)
-        self._run_new(keyed.select("call_key", *identity).distinct(), n_rows)
+        results = self._results_for(keyed.select("call_key", *identity), n_rows)
         is_known = call["name"].isin([tool.name for tool in self._tools])
-        answered = keyed.join(broadcast_within_limit(self._results, self._n_bytes), "call_key", "left")
+        answered = keyed.join(results, "call_key", "left")
         return answered.select(*rows.columns, F.when(is_known, F.col("result")).otherwise(unknown).alias("result"))
 
-    def _run_new(self, calls: DataFrame, n_calls: int) -> None:
-        if self._results is not None:
-            calls = calls.join(broadcast_within_limit(self._results, self._n_bytes), "call_key", "left_anti")
-        served = reduce(DataFrame.union, (_serve(tool, spread(calls, n_calls, "call_key")) for tool in self._tools))
+    def _results_for(self, calls: DataFrame, n_calls: int) -> DataFrame:
+        """The results of just these calls. Those that were run before are looked up, and the others are run."""
+        new, reused = calls, []
+        if self._earlier:
+            earlier = reduce(DataFrame.union, self._earlier)
+            known = broadcast_within_limit(earlier.select("call_key"), self._n_earlier * KEY_BYTES)
+            asked = broadcast_within_limit(calls.select("call_key"), n_calls * KEY_BYTES)
+            new = calls.join(known, "call_key", "left_anti")
+            reused = [earlier.join(asked, "call_key", "left_semi").withColumn("is_new", F.lit(False))]
+        new = spread(new.distinct(), n_calls, "call_key")
+        served = (_serve(tool, new).withColumn("is_new", F.lit(True)) for tool in self._tools)
         # An output repeats the texts of its sources, so a result weighs about twice its output.
-        n_bytes = F.sum(2 * F.coalesce(F.octet_length("result.output"), F.lit(0)) + 256)
-        served, seen = checkpoint_measured(served, n_bytes=n_bytes)
-        self._results = served if self._results is None else self._results.union(served)
-        self._n_bytes += seen["n_bytes"] or 0
+        n_bytes = F.sum(2 * F.coalesce(F.octet_length("result.output"), F.lit(0)) + 2 * KEY_BYTES)
+        results = reduce(DataFrame.union, [*served, *reused])
+        results, seen = checkpoint_measured(results, n_bytes=n_bytes, n_new=F.count_if("is_new"))
+        self._earlier.append(results.where("is_new"))
+        self._n_earlier += seen["n_new"]
+        return broadcast_within_limit(results.drop("is_new"), seen["n_bytes"])
 
 
 def output_item(call: Column, result: Column) -> Column:

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, PAGE_SPLITTER, Splitter
 from shelfmark.functions.vectors import WIDTH, is_usable
+from shelfmark.models.fingerprint import Fingerprint
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.hosted import ChatModel, LayoutModel
 from shelfmark.operators import chunking, cleaning, embedding, landing, parsed, web
 from shelfmark.operators.index import VectorIndex
-from shelfmark.operators.layout import parse_layout
+from shelfmark.plans.documents import save_parses
 from shelfmark.plans.embed import Check, EmbeddingReport, embed_table
 from shelfmark.schemas import TABLES
 from shelfmark.session import checkpoint, checkpoint_measured
-from shelfmark.sources.files import read_files
+from shelfmark.sources.files import IMAGE_FOLDER, read_files
 from shelfmark.sources.pdf import PdfReader, page_texts
 from shelfmark.sources.tables import append_to_table, as_frame, no_rows, overwrite_table
 
@@ -32,16 +33,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BuildTables:
-    """The names of the tables that a build writes."""
+    """The names of the tables that a build writes, and the format of new ones if not the session's default."""
 
     parsed: str = "docs_parsed"
     chunked: str = "docs_chunked"
     embedded: str = "docs_with_embeddings"
     quarantine: str = "docs_quarantined"
+    table_format: str | None = None
 
     @classmethod
-    def in_database(cls, database: str) -> BuildTables:
-        return cls(*(f"{database}.{name}" for name in vars(cls()).values()))
+    def in_database(cls, database: str, table_format: str | None = None) -> BuildTables:
+        names = (cls.parsed, cls.chunked, cls.embedded, cls.quarantine)
+        return cls(*(f"{database}.{name}" for name in names), table_format)
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,7 @@ class Rebuild:
         """All three steps. The quarantine table gets the rows ``set_aside`` before, and any refused chunks."""
         if set_aside is None:
             set_aside = no_rows(self.spark, "path string, problem string")
-        n_set_aside = overwrite_table(set_aside, self.tables.quarantine)
+        n_set_aside = overwrite_table(set_aside, self.tables.quarantine, self.tables.table_format)
         n_chunks = self.write_chunks(documents)
         if self.write_vectors().n_refused:
             refused = embedding.refused_texts(self.spark.table(self.tables.embedded))
@@ -102,19 +105,19 @@ class Rebuild:
         return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), index.width, index.n_lists, n_set_aside))
 
     def write_chunks(self, documents: DataFrame, check: Check | None = None) -> int:
-        chunks = chunking.chunk(documents.select("path", chunking.TEXT), splitter=self.recipe.splitter)
+        chunks = chunking.locate_chunks(documents.select("path", chunking.TEXT), splitter=self.recipe.splitter)
         chunks = chunks.withColumn("id", F.monotonically_increasing_id())
-        return overwrite_table(check(chunks) if check else chunks, self.tables.chunked)
+        return overwrite_table(check(chunks) if check else chunks, self.tables.chunked, self.tables.table_format)
 
     def write_vectors(self, check: Check | None = None) -> EmbeddingReport:
         tables, recipe = self.tables, self.recipe
-        return embed_table(self.spark, tables.chunked, tables.embedded, recipe.embedder, recipe.batch_size, check=check)
+        options = {"check": check, "table_format": tables.table_format}
+        return embed_table(self.spark, tables.chunked, tables.embedded, recipe.embedder, recipe.batch_size, **options)
 
     def write_index(self, check: Check | None = None) -> VectorIndex:
         chunks = self.spark.table(self.tables.embedded)
         (width,) = chunks.where(F.isnotnull("embedding")).select(F.size("embedding")).first() or (WIDTH,)
-        name = embedding.embedder_name(self.recipe.embedder)
-        index = VectorIndex.learn(chunks, self.recipe.vectors_per_list, width, name)
+        index = VectorIndex.learn(chunks, self.recipe.vectors_per_list, width, Fingerprint.of(self.recipe.embedder))
         return (replace(index, entries=check(index.entries)) if check else index).save(self.index_folder)
 
 
@@ -126,21 +129,25 @@ def build_from_files(
     recipe: Recipe = Recipe(),
     layout: LayoutModel | None = None,
     chat: ChatModel | None = None,
+    image_folder: str | None = None,
 ) -> IndexReport:
     """Index a landing folder, or a table of files. Unreadable files are set aside with the reason.
 
     Without models the files' text layers are indexed. With a ``layout`` model, which can also read scans, or a
     ``chat`` model to clean with, each file is parsed into typed elements and rewritten as markdown first.
     Rules stand in for the model that isn't given. A file that either model refuses is set aside, with the
-    ``status`` ``not_parsed`` or ``not_cleaned``.
+    ``status`` ``not_parsed`` or ``not_cleaned``. The pages' images are kept in ``image_folder``: by default
+    ``parsed_images`` in the landing folder or, for a table of files, in the index folder.
     """
-    files, rebuild = read_files(spark, source), Rebuild(spark, tables, index_folder, recipe)
+    rebuild = Rebuild(spark, tables, index_folder, recipe)
     if layout is None and chat is None:
-        overwrite_table(landing.parse_files(files, recipe.pdf_reader), tables.parsed)
+        files = landing.parse_files(read_files(spark, source, image_folder), recipe.pdf_reader)
+        overwrite_table(files, tables.parsed, tables.table_format)
         files = spark.table(tables.parsed)
         return rebuild.run(files.withColumn(chunking.TEXT, landing.document_text()), landing.unreadable_files(files))
 
-    overwrite_table(parse_layout(files, layout, fall_back=False).drop("images"), tables.parsed)
+    image_folder = image_folder or f"{source if isinstance(source, str) else index_folder}/{IMAGE_FOLDER}"
+    save_parses(spark, source, tables.parsed, image_folder, layout, tables.table_format)
     files = spark.table(tables.parsed)
     cleaned = checkpoint(cleaning.clean_or_refuse(files.where(F.isnull("problem")), chat))
     not_parsed, not_cleaned = (
@@ -174,7 +181,7 @@ def build_from_web_pages(
     """Index a table of ``path`` and ``html``; the parsed table holds each page's markdown."""
     elements = F.transform("elements", lambda element: element.withField("page_id", F.lit(0)))
     documents = web.with_elements(as_frame(spark, pages)).select("path", parsed.markdown(elements).alias(chunking.TEXT))
-    overwrite_table(documents, tables.parsed)
+    overwrite_table(documents, tables.parsed, tables.table_format)
     return build_from_markdown(spark, tables.parsed, tables, index_folder, recipe)
 
 
@@ -215,17 +222,17 @@ def switch_embedder(
 ) -> IndexReport:
     """Embed a saved index's own texts with another embedder, by default the built-in one, and learn new lists.
 
-    Vectors, lists and the embedder's name change in one step, so a switch that stops leaves the old index
-    in service. Entries keep their ids. Those whose text the new embedder refuses are set aside.
+    Vectors, lists and the embedder's fingerprint change in one step, so a switch that stops leaves the old
+    index in service. Entries keep their ids. Those whose text the new embedder refuses are set aside.
     """
     old = VectorIndex.load(spark, index_folder)
     texts = old.entries.drop("embedding", "unit", "score", "list_id", "shelf")
-    embedded, seen = checkpoint_measured(
-        embedding.embed(texts, "chunk", embedder, batch_size, "packed"), n=F.count("*"), width=F.max("embedding.width")
-    )
+    embedded = embedding.embed(texts, "chunk", embedder, batch_size, "packed")
+    embedded, seen = checkpoint_measured(embedded, n=F.count("*"), widths=F.collect_set("embedding.width"))
+    embedding.require_one_width(seen["widths"])
     n_set_aside = overwrite_table(embedding.refused_texts(embedded), quarantine_table)
-    width, name = seen["width"] or old.width, embedding.embedder_name(embedder)
-    new = VectorIndex.learn(embedded, old.layout.vectors_per_list, width, name, old.layout.key).save(index_folder)
+    width, maker = min(seen["widths"], default=old.width), Fingerprint.of(embedder)
+    new = VectorIndex.learn(embedded, old.layout.vectors_per_list, width, maker, old.layout.key).save(index_folder)
     return _logged(IndexReport(seen["n"], new.table.n_stored_rows(), width, new.n_lists, n_set_aside))
 
 

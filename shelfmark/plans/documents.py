@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.splitting import DOCUMENT_SPLITTER, Splitter
 from shelfmark.models.hosted import ChatModel, LayoutModel
-from shelfmark.operators import chunking, cleaning, landing, layout
+from shelfmark.operators import chunking, cleaning, images, landing, layout
 from shelfmark.session import checkpoint
-from shelfmark.sources.files import read_files
+from shelfmark.sources.files import IMAGE_FOLDER, read_files
+from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import as_frame, overwrite_table
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,29 @@ def save_layouts(
     return n_files
 
 
+def save_parses(
+    spark: SparkSession,
+    source: DataFrame | str,
+    parsed_table: str = "docs_parsed",
+    image_folder: str | None = None,
+    model: LayoutModel | None = None,
+    table_format: str | None = None,
+) -> int:
+    """Save each file's layout as JSON in which every page leads to its image; return the number of files.
+
+    The images go to ``image_folder``, by default ``parsed_images`` in the landing folder, where they are not
+    taken for documents. They are saved first and never removed, so no stored page points at a missing one,
+    wherever the job stops. A file that the model refuses keeps its row, with the ``problem``.
+    """
+    if image_folder is None and not isinstance(source, str):
+        raise ValueError("Files that come as a table need an image_folder.")
+    image_folder = Location(spark, image_folder or f"{source}/{IMAGE_FOLDER}").qualified()
+    files = read_files(spark, source, image_folder)
+    layouts = checkpoint(layout.parse_layout(files, model, fall_back=False, image_folder=image_folder))
+    images.save_images(layouts.select(F.inline("images")), image_folder)
+    return overwrite_table(layouts.drop("images"), parsed_table, table_format)
+
+
 def save_markdown(
     spark: SparkSession, documents: DataFrame | str, clean_table: str, chat: ChatModel | None = None
 ) -> int:

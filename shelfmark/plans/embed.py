@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.latent import DEFAULT_WIDTH, LatentEmbedder
-from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, Form, embed, refused_texts
+from shelfmark.operators.embedding import DOCUMENT_BATCH_SIZE, Form, embed, refused_texts, require_one_width
 from shelfmark.operators.quality import RELEVANT_GRADE, score_pairs
+from shelfmark.operators.replies import CallReport
 from shelfmark.operators.scoring import area_under_curve
 from shelfmark.sources.tables import append_to_table, as_frame, overwrite_table
 
@@ -29,6 +30,7 @@ class EmbeddingReport:
     """``n_done`` of ``n_total`` chunks are saved; this run made ``n_calls`` embedder calls.
 
     ``n_refused`` of this run's chunks were refused by the embedder, and are saved without a vector.
+    ``n_reused`` needed no call of a paid embedder, since its reply to their text was saved.
     """
 
     n_done: int
@@ -37,6 +39,7 @@ class EmbeddingReport:
     width: int | None
     seconds: float
     n_refused: int = 0
+    n_reused: int = 0
 
 
 def embed_table(
@@ -49,11 +52,16 @@ def embed_table(
     form: Form = "raw",
     with_calls: bool = False,
     check: Check | None = None,
+    table_format: str | None = None,
 ) -> EmbeddingReport:
-    """Overwrite ``embedding_table`` with the chunks and their vectors; the options are those of ``embed``."""
-    started, meter = time.monotonic(), _Meter()
-    embedded = meter.watch(embed(as_frame(spark, chunks), text, embedder, batch_size, form, True), with_calls)
-    n_chunks = overwrite_table(check(embedded) if check else embedded, embedding_table)
+    """Overwrite ``embedding_table`` with the chunks and their vectors; the options are those of ``embed``.
+
+    Vectors of uneven widths are refused, and the table keeps its old rows.
+    """
+    started, meter = time.monotonic(), _Meter(text)
+    embedded = embed(as_frame(spark, chunks), text, embedder, batch_size, form, True, meter.paid.append)
+    embedded = meter.watch(embedded, with_calls)
+    n_chunks = overwrite_table(check(embedded) if check else embedded, embedding_table, table_format, meter.accept)
     return meter.report(n_chunks, n_chunks, started)
 
 
@@ -73,8 +81,9 @@ def resume_embedding(
     so a failure costs one slice at most. ``stop_after`` ends the run after that many slices, for
     a daily quota. What is saved decides what is missing, so no progress record can go stale.
     Chunks that the embedder refuses aren't tried again; ``quarantine_table`` lists them if it is named.
+    A slice whose vectors aren't as wide as the saved ones is refused before it is added.
     """
-    started, meter = time.monotonic(), _Meter()
+    started, meter = time.monotonic(), _Meter("chunk")
     missing, n_done, run = as_frame(spark, chunks).drop("embedding"), 0, 1
     if spark.catalog.tableExists(embedding_table):
         saved = spark.table(embedding_table)
@@ -92,8 +101,8 @@ def resume_embedding(
     for after, last in slices[:stop_after]:
         part = missing if after is None else missing.where(F.col("id") > after)
         part = part if last is None else part.where(F.col("id") <= last)
-        embedded = meter.watch(embed(part, "chunk", embedder, batch_size, with_calls=True))
-        n_done += append_to_table(embedded.withColumn("run", F.lit(run)), embedding_table)
+        embedded = meter.watch(embed(part, "chunk", embedder, batch_size, with_calls=True, on_paid=meter.paid.append))
+        n_done += append_to_table(embedded.withColumn("run", F.lit(run)), embedding_table, meter.accept)
         log.info("%d of %d chunks are embedded", n_done, n_total)
     if slices[:stop_after] == slices and n_done != n_total:
         raise RuntimeError(f"The run has ended with {n_done} of {n_total} chunks saved. Every chunk needs an id.")
@@ -122,8 +131,10 @@ def separation(labels: DataFrame, questions: DataFrame, chunks: DataFrame, width
 class _Meter:
     """Counts calls and checks widths across tasks while the vectors are being written."""
 
-    def __init__(self) -> None:
+    def __init__(self, text: str) -> None:
         self.widths: set[int] = set()
+        self.paid: list[CallReport] = []
+        self._text = text
         self._observations: list[Observation] = []
 
     def watch(self, embedded: DataFrame, with_calls: bool = False) -> DataFrame:
@@ -132,17 +143,20 @@ class _Meter:
             self._observations[-1],
             F.sum(1 / F.col("batch_size")).alias("n_calls"),
             F.collect_set(F.array_size("embedding")).alias("widths"),
-            F.count_if(F.isnotnull("batch_size") & F.isnull("embedding")).alias("n_refused"),
+            F.count_if(F.isnotnull(self._text) & F.isnull("embedding")).alias("n_refused"),
         )
         return watched if with_calls else watched.drop("batch_id", "batch_size")
 
+    def accept(self) -> None:
+        """Refuse the rows that were watched last unless all vectors so far are equally wide."""
+        self.widths.update(self._observations[-1].get["widths"])
+        require_one_width(self.widths)
+
     def report(self, n_done: int, n_total: int, started: float) -> EmbeddingReport:
         measured = [observation.get for observation in self._observations]
-        widths = self.widths.union(*(one["widths"] for one in measured))
-        if len(widths) > 1:
-            raise ValueError(f"The embedder returned vectors of uneven widths: {sorted(widths)}.")
-        n_calls = round(sum(one["n_calls"] or 0 for one in measured))
-        n_refused, seconds = sum(one["n_refused"] for one in measured), time.monotonic() - started
-        report = EmbeddingReport(n_done, n_total, n_calls, min(widths, default=None), seconds, n_refused)
+        n_calls = round(sum([one.n_calls for one in self.paid] or [one["n_calls"] or 0 for one in measured]))
+        n_refused, n_reused = sum(one["n_refused"] for one in measured), sum(one.n_reused for one in self.paid)
+        width, seconds = min(self.widths, default=None), time.monotonic() - started
+        report = EmbeddingReport(n_done, n_total, n_calls, width, seconds, n_refused, n_reused)
         log.info("%s", report)
         return report

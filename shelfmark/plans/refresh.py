@@ -6,7 +6,8 @@ beat it is ignored, so changes may arrive late, twice or in any order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import WIDTH
+from shelfmark.models.fingerprint import Fingerprint
 from shelfmark.operators.changes import as_versions, newer_versions, newest_versions
 from shelfmark.operators.chunking import TEXT
-from shelfmark.operators.embedding import embed, embedder_name
-from shelfmark.operators.index import VectorIndex, WrongEmbedder
+from shelfmark.operators.embedding import embed
+from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.packing import unit_array
 from shelfmark.plans.build import Recipe
 from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured, lookup_side
@@ -46,7 +48,7 @@ class DocumentStore:
         documents = as_frame(self.spark, documents)
         n_buckets = n_buckets or min(MOST_BUCKETS, max(FEWEST_BUCKETS, ceil(documents.count() / DOCUMENTS_PER_BUCKET)))
         rows = self._rows_for(as_versions(documents)).withColumn("bucket", _bucket(n_buckets))
-        self.table.overwrite(rows, {"n_buckets": n_buckets, "embedder": self.embedder})
+        self.table.overwrite(rows, {"n_buckets": n_buckets, "embedder": asdict(self.embedder)})
 
     def merge(self, changes: DataFrame | str, batch: Batch | None = None) -> None:
         """Apply the changes that are newer than what is stored, all in one step."""
@@ -54,8 +56,7 @@ class DocumentStore:
         if not self.table.exists():
             self.rebuild(changes.limit(0))
         saved = self.table.latest().properties
-        if saved["embedder"] != self.embedder:
-            raise WrongEmbedder(f"The store holds vectors of {saved['embedder']}, not of {self.embedder}.")
+        Fingerprint(**saved["embedder"]).require(self.embedder, "store")
         winners = newer_versions(changes, self._versions_in(self.rows_of(changes)))
         self.table.upsert(self._rows_for(winners).withColumn("bucket", _bucket(saved["n_buckets"])), batch)
 
@@ -70,9 +71,9 @@ class DocumentStore:
         return in_buckets.join(broadcast_within_limit(wanted.select("path"), seen["bytes"]), "path", "left_semi")
 
     @property
-    def embedder(self) -> str | None:
-        """The name of the model whose vectors the store holds, if it holds any."""
-        return None
+    def embedder(self) -> Fingerprint:
+        """That of the model whose vectors the store holds; an empty one if it holds none."""
+        return Fingerprint()
 
     def versions(self) -> DataFrame:
         """One row for every path ever seen, with its winning ``modification_time`` and ``change_id``."""
@@ -99,9 +100,9 @@ class ChunkStore(DocumentStore):
 
     recipe: Recipe = Recipe()
 
-    @property
-    def embedder(self) -> str:
-        return embedder_name(self.recipe.embedder)
+    @cached_property
+    def embedder(self) -> Fingerprint:
+        return Fingerprint.of(self.recipe.embedder)
 
     def read(self) -> DataFrame:
         """The chunks that exist now, ready to search or index. Their key is ``path`` and ``chunk_no``.

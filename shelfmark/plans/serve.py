@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.history import RUN_TOOL, last_item, next_action
 from shelfmark.models.hashing import Embedder
 from shelfmark.models.hosted import HostedChat
-from shelfmark.operators.agent import MAX_STEPS, Agent
+from shelfmark.operators.agent import MAX_STEPS, RESPONSE_COLUMNS, Agent
 from shelfmark.operators.agent_models import AgentModel, chat_model, keyword_model
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.requests import distinct_requests
 from shelfmark.operators.retrieval import Questions, question_table
 from shelfmark.operators.tools import Tool, Toolbox, output_item, search_tool
+from shelfmark.operators.tracing import run_spans
 from shelfmark.session import checkpoint_measured
 from shelfmark.sources.tables import as_frame, overwrite_table
 
@@ -47,11 +48,18 @@ def serve_requests(
     requests: DataFrame | str,
     response_table: str,
     max_steps: int = MAX_STEPS,
+    trace_table: str | None = None,
     **agent_options,
 ) -> DataFrame:
-    """Run the agent on each distinct request; save and return the responses. See ``open_agent`` for options."""
+    """Run the agent on each distinct request; save and return the responses. See ``open_agent`` for options.
+
+    ``trace_table``, if it is named, gets a timed span for every request, model call and tool call.
+    """
     agent = open_agent(spark, index_folder, max_steps, **agent_options)
-    overwrite_table(agent.respond(distinct_requests(as_frame(spark, requests))), response_table)
+    runs = agent.serve(distinct_requests(as_frame(spark, requests)))
+    overwrite_table(runs.select(*RESPONSE_COLUMNS), response_table)
+    if trace_table:
+        overwrite_table(run_spans(runs, "request_id", "session_id"), trace_table)
     return spark.table(response_table)
 
 

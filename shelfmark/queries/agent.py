@@ -77,6 +77,15 @@ def agent_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.withColumn("output", F.transform("output", briefly))
 
 
+def run_agent_with_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved spans of the agent's run on every request: the request itself, and each model and tool call."""
+    payloads, database = load(spark, data_dir, "agent_requests"), scratch_database(spark)
+    traces = f"{database}.traces"
+    serve_requests(spark, saved_text_index(spark, data_dir), payloads, f"{database}.responses", trace_table=traces)
+    described = ("span_type", "n_items", "output", "status", "started_at", "ended_at")
+    return spark.table(traces).select("request_id", "span_no", "session_id", *described)
+
+
 def agent_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent's answer to each standing question, by exact search: the best chunk, a refusal or the step limit."""
     questions, table = load(spark, data_dir, "questions"), f"{scratch_database(spark)}.agent_answers"

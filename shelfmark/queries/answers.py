@@ -12,6 +12,7 @@ from shelfmark.models.hosted import HostedChat
 from shelfmark.operators.answers import answer
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, with_sources
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
+from shelfmark.plans.interactive import LoadedIndex, replay_questions
 from shelfmark.queries.indexing import STORED_EMBEDDER, learned_index
 from shelfmark.queries.search import exact_top_k
 from shelfmark.session import checkpoint, scratch_database
@@ -26,6 +27,12 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("answered_by")
 
 
+def ask_loaded_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standing question put by itself to an index that is loaded once: its answer, sources and waiting time."""
+    index = LoadedIndex(spark, learned_index(spark, data_dir).folder, STORED_EMBEDDER)
+    return replay_questions(index, load(spark, data_dir, "questions"), f"{scratch_database(spark)}.replies")
+
+
 def answer_questions_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers straight from the PDFs, with no index stored."""
     return answer_from_pages(spark, load_spread(spark, data_dir, "landing_files"), load(spark, data_dir, "questions"))

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.vectors import unit
+from shelfmark.models.dry_run import ReceiptedEmbedder
 from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.models.hosted import HostedEmbedder
 from shelfmark.models.latent import DEFAULT_WIDTH
+from shelfmark.operators.chunking import TEXT, chunk
 from shelfmark.operators.embedding import embed, summarize_vector_checks, with_unit_vectors
+from shelfmark.operators.replies import ReplyStore, RunStopped
 from shelfmark.plans.documents import save_numbered_chunks
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding, separation
+from shelfmark.plans.replies import save_replies
 from shelfmark.plans.screening import screen_vectors
+from shelfmark.queries.chunks import chunk_documents, current_documents
 from shelfmark.session import checkpoint, scratch_database, scratch_folder, spread
 from shelfmark.sources.tables import load, load_spread
 
@@ -50,6 +57,24 @@ def resume_embedding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select("id", "path", "chunk", "embedding", "run")
 
 
+def reuse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rehearsal of two builds that share a reply store: each chunk's receipt, and the build that paid for it.
+
+    The first build runs out of budget half-way and is started afresh. The second follows the change feed.
+    """
+    database, folder, model = scratch_database(spark), scratch_folder(spark, "replies"), ReceiptedEmbedder()
+
+    def build(number: int, chunks: DataFrame, budget: int | None = None) -> DataFrame:
+        table, store = f"{database}.embeddings_{number}", ReplyStore(folder, label=str(number), budget=budget)
+        save_replies(spark, chunks, model, store, table, reply_type=model.reply_type)
+        return spark.table(table).selectExpr(f"{number} AS build", *chunks.columns, "reply.*", "int(paid_in) AS paid_in")
+
+    first = checkpoint(chunk_documents(spark, data_dir))
+    with suppress(RunStopped):
+        build(1, first, budget=first.select(F.xxhash64("chunk")).distinct().count() // 2)
+    return build(1, first).union(build(2, chunk(current_documents(spark, data_dir).select("path", TEXT))))
+
+
 def embed_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All document chunks embedded by the configured ``embedding`` model, or else by the built-in one."""
     database, hosted = scratch_database(spark), HostedEmbedder.configured(spark, "embedding")

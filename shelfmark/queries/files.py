@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.models.dry_run import illustrated_layout
 from shelfmark.models.hosted import HostedLayout
-from shelfmark.operators import landing, web
+from shelfmark.operators import images, landing, web
 from shelfmark.plans import documents, screening
-from shelfmark.session import scratch_database
+from shelfmark.session import scratch_database, scratch_folder
 from shelfmark.sources.files import list_files
 from shelfmark.sources.tables import load, load_spread
 
@@ -39,6 +41,17 @@ def parse_layout_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{database}.docs_parsed")
 
 
+def save_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored page of a rehearsed layout run, with the size and checksum of the image that it leads to."""
+    table, files = f"{scratch_database(spark)}.docs_parsed", load_spread(spark, data_dir, "landing_files")
+    documents.save_parses(spark, files, table, scratch_folder(spark, "images"), illustrated_layout)
+    listed = F.from_json("parsed_content", "document struct<pages:array<struct<id:int,image_uri:string>>>")
+    pages = spark.table(table).select("path", F.inline(listed["document"]["pages"])).withColumnRenamed("id", "page_id")
+    return images.with_images(pages).select(
+        *pages.columns, F.length("image").cast("bigint").alias("n_bytes"), F.sha2("image", 256).alias("sha256")
+    )
+
+
 def parse_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles, headings, paragraphs, tables and captions of each web page, in order."""
     return web.element_rows(load_spread(spark, data_dir, "pages"))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.models.dry_run import first_line_layout, rule_based_cleaner
+from shelfmark.models.fingerprint import Fingerprint, WrongEmbedder
+from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.operators import index_health
 from shelfmark.operators.centres import refine_centres
 from shelfmark.operators.clustering import learn_lists
-from shelfmark.operators.embedding import embed, embedder_name, vector_status
-from shelfmark.operators.index import VectorIndex, WrongEmbedder
+from shelfmark.operators.embedding import embed, vector_status
+from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.packing import pack_usable
 from shelfmark.operators.retrieval import index_search, with_sources
 from shelfmark.plans import build, refresh
@@ -45,7 +47,7 @@ def learned_index(spark: SparkSession, data_dir: str) -> VectorIndex:
 def saved_text_index(spark: SparkSession, data_dir: str) -> str:
     """Save an index of the chunk texts under the built-in embedder, for searching by text; return its folder."""
     embedded = checkpoint(embed(load_spread(spark, data_dir, "embedded_chunks"), form="packed"))
-    index = VectorIndex.learn(embedded, VECTORS_PER_SEARCH_LIST, embedder=embedder_name(None))
+    index = VectorIndex.learn(embedded, VECTORS_PER_SEARCH_LIST, embedder=Fingerprint.of(None))
     return index.save(scratch_folder(spark, "index")).folder
 
 
@@ -77,7 +79,7 @@ def switch_index_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     build.switch_embedder(spark, before.folder, quarantine_table=f"{scratch_database(spark)}.chunks_quarantined")
     stages = {"before": before, "after": VectorIndex.load(spark, before.folder)}
     questions = load(spark, data_dir, "questions")
-    askers = {STORED_EMBEDDER: questions, embedder_name(None): embed(questions, "question")}
+    askers = {STORED_EMBEDDER: questions, HashingEmbedder.name: embed(questions, "question")}
     outcomes = (
         _outcomes(asked, name, index).select("question_id", F.lit(stage).alias("stage"), "outcome.*")
         for stage, index in stages.items()

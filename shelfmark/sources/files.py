@@ -12,13 +12,16 @@ from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.schemas import TABLES
 from shelfmark.session import MAX_TASKS, checkpoint_measured, spread
 from shelfmark.sources.filesystem import Location, open_in_task
 
+# Where a landing folder keeps the page images that builds have made, unless they are told otherwise.
+IMAGE_FOLDER = "parsed_images"
+
 ENTRIES = "path string, modification_time timestamp, length bigint, is_folder boolean"
 
 BYTES_PER_TASK = 128 << 20
@@ -28,9 +31,20 @@ BYTES_PER_BATCH = 16 << 20
 OPENING_BYTES = 256 << 10
 
 
-def read_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Read every file of a folder and its subfolders, or pass on a table that already has this shape."""
-    return with_content(list_files(spark, source), source) if isinstance(source, str) else source
+def read_files(spark: SparkSession, source: DataFrame | str, image_folder: str | None = None) -> DataFrame:
+    """Read every file of a folder and its subfolders, or pass on a table that already has this shape.
+
+    Saved page images are no documents, so ``IMAGE_FOLDER`` and ``image_folder`` are left out.
+    """
+    if not isinstance(source, str):
+        return source
+    return with_content(list_files(spark, source).where(_is_document(spark, source, image_folder)), source)
+
+
+def _is_document(spark: SparkSession, folder: str, image_folder: str | None) -> Column:
+    root, path = Location(spark, folder).qualified(), F.col("path")
+    images = Location(spark, image_folder).qualified().removeprefix(f"{root}/") if image_folder else IMAGE_FOLDER
+    return ~path.startswith(f"{IMAGE_FOLDER}/") & ~path.startswith(f"{images}/")
 
 
 def list_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:

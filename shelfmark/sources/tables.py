@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from shelfmark.sources.filesystem import Location
 FILE_FORMATS = ("parquet", "orc")
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
+# Called once a write's rows are all computed, before any reader can see them. It refuses them by raising.
+Accept = Callable[[], None]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds a table of ``data_dir``."""
@@ -51,37 +55,48 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def overwrite_table(rows: DataFrame, name: str) -> int:
+def overwrite_table(rows: DataFrame, name: str, table_format: str | None = None, accept: Accept | None = None) -> int:
     """Replace a named table's rows and return how many were written.
 
+    A missing table is created in ``table_format``, by default the session's; an existing one keeps its own.
+
     New columns are accepted and columns that ``rows`` lack stay, filled with nulls. A changed
     type would break the table's readers, so it is refused before anything is touched.
 
-    A write that fails leaves the old rows and columns. A table of bare files is written to a new folder
-    beside it and then pointed there; earlier folders stay for their readers, until a retention job clears them.
-    Partitioned or bucketed ones can't be moved like that, so their rows are computed in full beforehand.
+    A write that fails or isn't accepted leaves the old rows and columns. A table of bare files is written to a
+    new folder beside it and then pointed there; earlier folders stay for their readers, until a retention job
+    clears them. Partitioned or bucketed ones can't be moved like that, so their rows are computed in full first.
     """
     spark, written = rows.sparkSession, Observation()
-    rows, added = _fitted(rows, name)
+    rows, added = _fitted(rows, name, table_format)
     table = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()}
     provider = table.get("Provider", "").lower()
     if provider in TRANSACTIONAL_FORMATS:
-        return _insert(rows, name, added, overwrite=True)
+        return _insert(_computed(rows, accept) if accept else rows, name, added, overwrite=True)
     if provider not in FILE_FORMATS or table.keys() & {"# Partition Information", "Num Buckets"}:
-        return _insert(checkpoint(rows), name, added, overwrite=True)
+        return _insert(_computed(rows, accept), name, added, overwrite=True)
 
     home = re.sub(r"\.versions/[0-9a-f]{32}$", "", table["Location"].rstrip("/"))
     folder = f"{home}.versions/{uuid.uuid4().hex}"
     rows.observe(written, F.count("*").alias("rows")).write.save(folder, provider)
+    if accept:
+        accept()
     _add_columns(spark, name, added)
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
     return written.get["rows"]
 
 
-def append_to_table(rows: DataFrame, name: str) -> int:
+def append_to_table(rows: DataFrame, name: str, accept: Accept | None = None) -> int:
     """Add rows to a named table, under the same rules, and return how many were written."""
-    rows, added = _fitted(rows, name)
-    return _insert(rows, name, added, overwrite=False)
+    rows, added = _fitted(rows, name, None)
+    return _insert(_computed(rows, accept) if accept else rows, name, added, overwrite=False)
+
+
+def _computed(rows: DataFrame, accept: Accept | None) -> DataFrame:
+    rows = checkpoint(rows)
+    if accept:
+        accept()
+    return rows
 
 
 def _insert(rows: DataFrame, name: str, added: list[StructField], overwrite: bool) -> int:
@@ -92,7 +107,7 @@ def _insert(rows: DataFrame, name: str, added: list[StructField], overwrite: boo
     return written.get["rows"]
 
 
-def _fitted(rows: DataFrame, name: str) -> tuple[DataFrame, list[StructField]]:
+def _fitted(rows: DataFrame, name: str, table_format: str | None) -> tuple[DataFrame, list[StructField]]:
     """The rows with the table's columns first, and the columns that the table still lacks.
 
     A missing table is created before any row is written. Otherwise a write that stops half-way would
@@ -101,7 +116,7 @@ def _fitted(rows: DataFrame, name: str) -> tuple[DataFrame, list[StructField]]:
     spark = rows.sparkSession
     offered = {field.name.lower(): field for field in rows.schema.toNullable()}
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, schema=StructType(list(offered.values())))
+        spark.catalog.createTable(name, source=table_format, schema=StructType(list(offered.values())))
         return rows, []
 
     columns = []

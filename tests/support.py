@@ -1,6 +1,8 @@
 """Reading and comparing results."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -83,3 +85,16 @@ def assert_same_rows(actual, expected):
 
 def _is_exact(value):
     return not isinstance(value, float | list | dict)
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Yields a list that afterwards holds the ids of the Spark jobs that ran meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))

@@ -1,6 +1,7 @@
 """Requests, tools and the agent loop. All chat turns and calls here are made up."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from shelfmark.operators.tools import (
     SEARCH_PARAMETERS,
     Parameter,
     Tool,
+    Toolbox,
     parse_arguments,
     python_tool,
     search_tool,
     sql_function_tool,
 )
+from shelfmark.operators.tracing import run_spans
 from shelfmark.plans.evaluate import evaluate
 from shelfmark.plans.screening import screen_requests
 from shelfmark.plans.serve import serve_pending_calls
+from shelfmark.session import broadcast_within_limit
 from tests import naive
 from tests.support import call, close, dicts, frame, item, tuples
 
@@ -153,6 +157,36 @@ def test_a_tool_sees_each_issued_call_once_and_no_other(spark):
     assert sorted(tuples(ended.select(F.size(history.calls_in("output"))))) == [(2,), (2,), (2,), (3,)]
 
 
+def test_a_pass_is_joined_only_with_the_results_that_it_asks_for(spark, monkeypatch):
+    joined = []
+
+    def recording(rows, n_bytes):
+        if "result" in rows.columns:
+            joined.append(sorted(text for (text,) in tuples(rows.select("result.output"))))
+        return broadcast_within_limit(rows, n_bytes)
+
+    monkeypatch.setattr("shelfmark.operators.tools.broadcast_within_limit", recording)
+    with Toolbox([sql_function_tool("upper", "Shouts.", {"text": Parameter("string", "What to shout.")})]) as toolbox:
+        for texts in ("abc", "cd"):
+            waiting = payloads(spark, [[call(json.dumps({"text": text}), "upper")] for text in texts])
+            toolbox.with_results(waiting, history.last_item("input"), len(texts))
+    assert joined == [["A", "B", "C"], ["C", "D"]]
+
+
+def test_a_tool_span_covers_the_moment_that_the_tool_ran_and_a_bad_call_keeps_its_span(spark):
+    clock = python_tool("clock", "Tells the time.", {"zone": Parameter("string", "Ignored.", "")}, lambda zone: time.time())
+    inputs = [[call("{}", "clock")], [call("{", "clock")], [item(role="assistant", content="Done.")]]
+    runs = Agent([clock], keyword_model(), max_steps=2).serve(payloads(spark, inputs))
+    spans = dicts(run_spans(runs, "request_id").orderBy("request_id", "span_no"))
+    assert [(span["span_type"], span["n_items"], len(span["input"]), span["status"]) for span in spans] == [
+        *[("AGENT", 2, 2, "ok"), ("TOOL", 2, 1, "ok"), ("LLM", 3, 3, "ok")],
+        *[("AGENT", 2, 2, "ok"), ("TOOL", 2, 1, "error"), ("LLM", 3, 3, "ok")],
+        ("AGENT", 2, 2, "ok"),
+    ]
+    assert spans[1]["started_at"].timestamp() < float(spans[1]["output"]) < spans[1]["ended_at"].timestamp()
+    assert spans[1]["input"] == inputs[0] and spans[-1]["output"] is None
+
+
 def test_sql_functions_serve_as_tools(spark, search, database):
     spark.sql(
         f"CREATE FUNCTION {database}.greet(name STRING, times INT) RETURNS STRING RETURN repeat('hi ', times) || name"

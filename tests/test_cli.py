@@ -1,9 +1,12 @@
 """The command line from end to end. The manuals and chat turns are made up."""
 
+import io
+
 import pytest
 
 from shelfmark.cli import main
-from shelfmark.operators.index import VectorIndex, WrongEmbedder
+from shelfmark.models.fingerprint import WrongEmbedder
+from shelfmark.operators.index import VectorIndex
 from shelfmark.sources.versioned import VersionedTable
 from tests import pdfs
 from tests.support import at, change, frame, item, tuples
@@ -47,6 +50,13 @@ def test_questions_are_answered_with_citations_until_their_source_is_pruned(run,
     assert "pump.pdf" not in run("ask", "Drain the pump weekly?", "--index", index)
 
 
+def test_a_chat_answers_line_by_line_and_cites_pages(run, index, monkeypatch):
+    monkeypatch.setattr("sys.stdin", io.StringIO("Wipe the lens?\n\nDrain the pump weekly?\n"))
+    printed = run("chat", "--index", index, "-k", 1).splitlines()
+    assert printed[0::3][:2] == ["Wipe the lens.", "Drain the pump weekly."]
+    assert printed[4] == "  1. pump.pdf, p. 1 (Score: 1.0000)"
+
+
 def test_the_agent_serves_tables_streams_and_evaluations(spark, run, saved, index, tmp_path):
     requests = saved("agent_requests", [{"request_id": 1, "input": [item(role="user", content="wipe lens")]}])
     expected = ["function_call", "function_call_output", "message"]

@@ -24,9 +24,16 @@ def test_tokens_are_exactly_the_letters_and_numbers_of_unicode():
     assert TOKEN.findall(everything) == naive.tokens(everything)
 
 
-def test_hashing_counts_tokens_by_slot():
+def test_hashing_counts_tokens_by_slot_in_python_and_in_the_jvm(spark):
     texts = ["Pump, pump; PUMP valve", "", "?!", "naïve 𝒜 m²", "ΟΔΟΣ ΟΔΟΣ.Α Σ İx\xa0a\x1fb", "long-" * 30]
-    np.testing.assert_array_equal(HashingEmbedder()(texts), [naive.hashed(text) for text in texts])
+    expected = [naive.hashed(text) for text in texts]
+    np.testing.assert_array_equal(HashingEmbedder()(texts), expected)
+    rows = spark.createDataFrame([(text,) for text in [*texts, None]], "chunk string")
+    assert tuples(embed(rows).select("embedding")) == [*((vector.tolist(),) for vector in expected), (None,)]
+    narrow = HashingEmbedder(3)
+    assert [row[1] for row in tuples(embed(rows, embedder=narrow))][:-1] == narrow(texts).tolist()
+    plan = plan_of(embed(rows).where("embedding[0] > 0"))
+    assert "Python" not in plan and "Exchange" not in plan and plan.count("md5(") == 1
 
 
 def test_each_vector_lands_next_to_its_own_text(spark):
@@ -42,7 +49,8 @@ def test_each_vector_lands_next_to_its_own_text(spark):
 
 
 def test_filtering_on_the_vector_does_not_call_the_model_again(spark):
-    assert plan_of(embed(numbers(spark, 5)).where("embedding[0] > 0")).count("ArrowEvalPython") == 1
+    embedded = embed(numbers(spark, 5), embedder=lambda texts: [[1.0]] * len(texts))
+    assert plan_of(embedded.where("embedding[0] > 0")).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize(
@@ -54,14 +62,26 @@ def test_filtering_on_the_vector_does_not_call_the_model_again(spark):
     ],
     ids=["count", "width within a call", "width across tasks"],
 )
-def test_a_misbehaving_model_fails_clearly(spark, database, model, complaint):
+def test_a_misbehaving_model_fails_clearly_and_the_old_rows_stay(spark, database, model, complaint):
+    table = f"{database}.vectors"
+    embed_table(spark, numbers(spark, 1), table, lambda texts: [[7.0]])
     with pytest.raises(Exception, match=complaint):
-        embed_table(spark, numbers(spark, 10), f"{database}.vectors", model)
+        embed_table(spark, numbers(spark, 10).selectExpr("*", "true AS new"), table, model)
+    assert tuples(spark.table(table)) == [(0, "0", [7.0])]
+
+
+def test_a_resumed_run_adds_no_vectors_of_another_width(spark, database):
+    chunks, table = numbers(spark, 10), f"{database}.vectors"
+    resume_embedding(spark, chunks, table, HashingEmbedder(2), n_slices=2, stop_after=1)
+    with pytest.raises(ValueError, match="uneven widths"):
+        resume_embedding(spark, chunks, table, HashingEmbedder(3), n_slices=1)
+    assert tuples(spark.table(table).selectExpr("size(embedding)")) == [(2,)] * 5
 
 
 def test_the_report_counts_chunks_and_calls(spark, database):
-    report = embed_table(spark, numbers(spark, 62), f"{database}.vectors")
-    assert (report.n_done, report.n_total, report.n_calls, report.width) == (62, 62, 6, 1024)
+    for embedder, n_calls in ((lambda texts: HashingEmbedder()(texts), 6), (None, 0)):
+        report = embed_table(spark, numbers(spark, 62), f"{database}.vectors", embedder)
+        assert (report.n_done, report.n_total, report.n_calls, report.width) == (62, 62, n_calls, 1024)
 
 
 def test_a_crashed_run_is_finished_without_embedding_saved_chunks_again(spark, database):

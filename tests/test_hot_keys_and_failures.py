@@ -103,9 +103,9 @@ def test_a_build_whose_tasks_fail_half_way_counts_and_stores_each_chunk_once(spa
 
     def unreliable(texts):
         calls.append(texts)
-        if len(calls) == 2 and TaskContext.get().attemptNumber() == 0:
+        if len(calls) == 2 and TaskContext.get() and TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("the machine went away")
-        return [[1.0, float(text)] for text in texts]
+        return [[1.0, float(text) if text.isdigit() else -1.0] for text in texts]
 
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     documents = spark.range(0, 60, 1, 3).selectExpr("string(id) AS path", "string(id) AS clean_markdown_text")

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.centres import refine_centres
 from shelfmark.operators.clustering import learn_lists
-from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.index import MAX_SHELVES, VectorIndex
 from shelfmark.operators.retrieval import index_search
+from shelfmark.plans.interactive import LoadedIndex
 from shelfmark.plans.refresh import prune
 from tests import naive
-from tests.support import assert_same_rows, at, dicts, frame, plan_of, tuples
-from tests.vectors import WIDTH, centre_rows, chunk_rows, question_rows
+from tests.support import assert_same_rows, at, close, counting_jobs, dicts, frame, plan_of, tuples
+from tests.vectors import FLAWED, WIDTH, centre_rows, chunk_rows, question_rows
 
 CORPUS = naive.Corpus(chunk_rows(), width=WIDTH)
 CENTRES = naive.Corpus([{"id": row["list_id"], "embedding": row["centre"]} for row in centre_rows()], width=WIDTH)
@@ -89,19 +90,50 @@ def test_probing_searches_exactly_the_nearest_lists(spark, saved, either_plan, n
 
 def test_one_list_is_read_without_the_others(spark, saved):
     for list_id in {list_of(chunk["embedding"]) for chunk in CORPUS.chunks}:
-        one = saved.read_lists(spark.sql(f"SELECT {list_id}L AS list_id")).select("id")
+        one = saved.read_lists(spark.range(list_id, list_id + 1).toDF("list_id")).select("id")
         assert sorted(tuples(one)) == sorted(
             (row["id"],) for row in CORPUS.chunks if list_of(row["embedding"]) == list_id
         )
-        assert "PartitionFilters: [isnotnull(shelf" in plan_of(one)
-
-
-def test_vectors_and_texts_are_read_only_from_the_probed_lists(spark, saved, checkpointed_plans):
-    hits = index_search(frame(spark, "questions", ASKED[:1]), saved, n_probes=1, fill=False)
-    for plan, column in ((checkpointed_plans[-1], "embedding#"), (plan_of(hits), "chunk#")):
-        (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "shelf#" in line]
-        assert "PartitionFilters: [isnotnull(shelf" in scan and "(list_id#" in scan
-        assert [name for name in ("embedding#", "chunk#") if name in scan] == [column]
+        assert "dynamicpruningexpression(shelf#" in plan_of(one)
+
+
+def test_vectors_and_texts_are_read_only_from_the_probed_lists(spark, saved, tmp_path):
+    probed = list_of(ASKED[0]["embedding"])
+    for file in tmp_path.glob("**/shelf=*/*.parquet"):
+        if file.parent.name != f"shelf={probed % MAX_SHELVES}":
+            file.write_bytes(b"made unreadable for the test")
+    # The first search also fetches the centres.
+    for most_jobs in (6, 5):
+        with counting_jobs(spark) as jobs:
+            hits = index_search(frame(spark, "questions", ASKED[:1]), saved, n_probes=1, fill=False)
+            assert [hit.list_id for hit in hits.collect()] == [probed] * 4
+        assert len(jobs) <= most_jobs
+    scan, *_ = [line for line in plan_of(hits).splitlines() if "FileScan" in line and "shelf#" in line]
+    assert "dynamicpruningexpression(shelf#" in scan and "OrEqual(list_id" in scan
+    assert not any("chunk#" in line for line in plan_of(hits).splitlines() if "ArrowEvalPython" in line)
+    assert "chunk#" not in plan_of(hits.select("id", "score"))
+
+
+def test_a_loaded_index_answers_one_question_with_one_job(spark, chunks, tmp_path, settings):
+    index = VectorIndex.learn(chunks, 10, WIDTH, "made up").save(str(tmp_path))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    together = dicts(index_search(frame(spark, "questions", ASKED[:3]), index, n_probes=2).orderBy("rank"))
+
+    def assert_same_sources(loaded, row):
+        expected = [(hit["id"], hit["score"]) for hit in together if hit["question_id"] == row["question_id"]]
+        reply = loaded.ask("chunk", row["embedding"])
+        assert close([(source["id"], source["score"]) for source in reply.sources], expected)
+        assert reply.answer == reply.sources[0]["chunk"]
+
+    loaded = LoadedIndex(spark, index.folder, "made up", n_probes=2)
+    with counting_jobs(spark) as jobs:
+        for row in ASKED[:3]:
+            assert_same_sources(loaded, row)
+        assert all(loaded.ask(None, vector).sources == [] for vector in FLAWED)
+    assert len(jobs) == 3
+    assert "Question:\nwhy" in LoadedIndex(spark, index.folder, "made up", chat=str).ask("why", [1.0] * WIDTH).answer
+    settings({"spark.shelfmark.maxBroadcastVectors": "6"})
+    assert_same_sources(LoadedIndex(spark, index.folder, "made up", n_probes=2), ASKED[0])
 
 
 def test_a_large_k_probes_more_lists_but_not_all(spark, chunks, either_plan):
@@ -130,9 +162,9 @@ def test_routing_takes_one_pass_and_agrees_with_joins_on_any_of_its_levels(spark
 def test_a_series_of_searches_loads_each_list_once(spark, saved, monkeypatch):
     loaded, read_lists = [], VectorIndex.read_lists
 
-    def recording(index, lists):
+    def recording(index, lists, list_ids):
         loaded.extend(tuples(lists))
-        return read_lists(index, lists)
+        return read_lists(index, lists, list_ids)
 
     def hits(index, n_questions):
         return tuples(index_search(frame(spark, "questions", ASKED[:n_questions]), index, n_probes=1, fill=False))

@@ -1,14 +1,19 @@
 """The batch jobs from end to end, on a made-up library of three manuals."""
 
+import json
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.prompts import NO_ANSWER
-from shelfmark.models.dry_run import first_line_layout, rule_based_cleaner
+from shelfmark.models.dry_run import PNG_SIGNATURE, first_line_layout, illustrated_layout, rule_based_cleaner
+from shelfmark.models.fingerprint import PROBE_TEXTS, WrongEmbedder
 from shelfmark.models.hashing import HashingEmbedder
 from shelfmark.models.hosted import RequestRefused
 from shelfmark.operators.answers import answer
-from shelfmark.operators.index import VectorIndex, WrongEmbedder
+from shelfmark.operators.images import open_image
+from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.answer import answer_from_index, answer_from_pages
 from shelfmark.plans.build import (
     BuildTables,
@@ -112,6 +117,32 @@ def test_an_index_takes_text_only_under_its_own_embedder_and_can_switch(spark, d
         open_agent(spark, folder)
 
 
+def test_unnamed_embedders_of_one_width_are_told_apart(spark, landing, database, tmp_path):
+    def counts(letters, texts, noise=0.0):
+        return [[text.count(letter) + noise for letter in letters] for text in texts]
+
+    folder, recipe = str(tmp_path / "index"), Recipe(embedder=partial(counts, "aeiou"))
+    build_from_files(spark, landing, BuildTables.in_database(database), folder, recipe)
+    open_agent(spark, folder, embedder=partial(counts, "aeiou", noise=1e-3))
+    with pytest.raises(WrongEmbedder, match="other vectors"):
+        open_agent(spark, folder, embedder=partial(counts, "lnrst"))
+    with pytest.raises(WrongEmbedder, match="other vectors"):
+        answer_from_index(spark, folder, ["pump"], f"{database}.answers", embedder=partial(counts, "uoiea"))
+
+
+def test_a_build_keeps_page_images_and_a_rerun_does_not_take_them_for_documents(spark, landing, database, tmp_path):
+    tables = BuildTables.in_database(database, "orc")
+    for _ in range(2):
+        report = build_from_files(spark, landing, tables, str(tmp_path / "index"), layout=illustrated_layout)
+        assert (report.n_chunks, report.n_set_aside, spark.table(tables.parsed).count()) == (3, 2, 5)
+    assert all(name.endswith(".orc") for table in (tables.parsed, tables.embedded) for name in spark.table(table).inputFiles())
+    parses = dict(tuples(spark.table(tables.parsed).select("path", "parsed_content")))
+    uris = [page["image_uri"] for page in json.loads(parses["pump.pdf"])["document"]["pages"]]
+    texts = [b"Read this first.", b"", b"Drain the pump weekly. Wear gloves."]
+    assert [open_image(spark, uri) for uri in uris] == [PNG_SIGNATURE + text for text in texts]
+    assert spark.read.parquet(f"{landing}/parsed_images").count() == 4
+
+
 def test_broken_json_is_set_aside(spark, database, tmp_path):
     contents = {
         "ok": '{"document": {"elements": [{"content": "text"}]}}',
@@ -197,7 +228,8 @@ def test_changes_may_come_twice_and_in_any_order(spark, tmp_path, batches):
 def test_refreshing_embeds_only_winning_changes(spark, tmp_path):
     def only(*allowed):
         def builtin(texts):
-            return [[allowed.index(text)] * 1024 for text in texts]
+            assert set(texts) <= {*allowed, *PROBE_TEXTS}
+            return HashingEmbedder()(texts)
 
         return Recipe(embedder=builtin)
 

@@ -2,11 +2,13 @@
 
 import json
 import time
+import uuid
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shelfmark.functions.prompts import CLEANING_PROMPT, NO_ANSWER
 from shelfmark.models.hosted import Endpoint, HostedChat, HostedEmbedder, HostedLayout, RequestRefused
@@ -16,6 +18,7 @@ from shelfmark.operators.agent_models import chat_model
 from shelfmark.operators.answers import answer
 from shelfmark.operators.cleaning import clean
 from shelfmark.operators.embedding import embed
+from shelfmark.operators.generation import call_model
 from shelfmark.operators.judges import judge_by_chat
 from shelfmark.operators.tools import Parameter, sql_function_tool
 from shelfmark.plans.documents import save_layouts
@@ -96,6 +99,15 @@ def test_hosted_embeddings_come_in_order_from_a_few_small_tasks_at_a_time(spark,
     assert sorted(Counter(stage for stage, _ in texts_by_task).values()) == [2, 2, 2, 2]
 
 
+def test_hosted_replies_are_kept_in_the_sessions_store_for_equal_settings(spark, settings, tmp_path):
+    def replies(**options):
+        chat = HostedChat(chatting(lambda payload: {"content": uuid.uuid4().hex}), **options)
+        return tuples(call_model(spark.range(1), F.lit("prompt"), chat).select("reply"))
+
+    settings({"spark.shelfmark.replyStore": str(tmp_path)})
+    assert replies() == replies() != replies(temperature=0.9)
+
+
 def test_a_null_reply_is_a_refusal():
     with pytest.raises(RequestRefused, match="no reply"):
         HostedLayout(chatting(lambda payload: {"content": None}))(pdfs.with_pages("text"))
