@@ -128,7 +128,7 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     """Keep a chunk store and its index in step with the document changes that arrive in a folder."""
     recipe = _recipe(spark, options)
     store = refresh.ChunkStore(spark, options.store, recipe)
-    if not store.table.exists():
+    if not store.exists():
         store.rebuild(_table(spark, options.documents))
     if not VectorIndex.exists(spark, options.index):
         store.learn_index(options.index)
@@ -141,9 +141,9 @@ def _prune(spark: SparkSession, options: Namespace) -> None:
     refresh.prune(spark, options.index, _table(spark, options.changes))
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite an index without its removed and replaced entries."""
-    VectorIndex.load(spark, options.index).table.compact()
+def _save_anew(spark: SparkSession, options: Namespace) -> None:
+    """Save an index anew, without its removed and replaced entries."""
+    VectorIndex.load(spark, options.index).save(options.index)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -211,7 +211,7 @@ def _parser() -> ArgumentParser:
     add("evaluate", _evaluate, stepping).add_argument("cases", metavar="TABLE")
     add("prune", _prune, indexed).add_argument("changes", metavar="TABLE")
     add("switch-embedder", _switch_embedder, indexed)
-    add("compact", _compact, indexed)
+    add("save-anew", _save_anew, indexed)
     return parser
 
 

@@ -45,6 +45,17 @@ def newer_versions(changes: DataFrame, stored: DataFrame, *carried: Column) -> D
     return compared.where(F.col("_stored").isNull() | (version_order() > F.col("_stored"))).drop("_stored")
 
 
+def with_updates(rows: DataFrame, updates: DataFrame, key: str, order: Column) -> DataFrame:
+    """Replace the rows of each updated key by its updates that are greatest in ``order``, of which there may be many.
+
+    No update may equal a row of its key in ``order``. Only the updates' keys are aggregated, so ``rows`` isn't
+    shuffled as long as Spark can broadcast those.
+    """
+    newest = updates.groupBy(key).agg(F.max(order).alias("_newest"))
+    compared = rows.unionByName(updates).join(newest, key, "left")
+    return compared.where(F.isnull("_newest") | (order == F.col("_newest"))).select(rows.columns)
+
+
 def chunk_changes(documents: DataFrame, changes: DataFrame, splitter: Splitter = DOCUMENT_SPLITTER) -> DataFrame:
     """For each changed path, say of every distinct chunk whether to ``keep``, ``embed`` or ``drop`` it."""
     changed = newer_versions(changes, as_versions(documents), F.col(TEXT).alias("old_text"))

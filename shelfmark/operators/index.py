@@ -2,6 +2,9 @@
 
 An entry has its chunk's id, path and text, and its unit vector packed in ``embedding``. Loaded
 entries also offer that vector as the plain array ``unit``.
+
+A saved version has three Parquet folders: ``centres``, ``entries`` and ``updates``. Rows are stamped with a
+``revision``, the number of updates made by then, and of each key only those of the highest revision count.
 """
 
 from __future__ import annotations
@@ -21,14 +24,15 @@ from pyspark.sql import functions as F
 from shelfmark.functions.vectors import WIDTH, is_usable
 from shelfmark.models.fingerprint import Fingerprint
 from shelfmark.models.hashing import Embedder
+from shelfmark.operators.changes import with_updates
 from shelfmark.operators.clustering import learn_lists
 from shelfmark.operators.packing import pack_usable, unit_array
 from shelfmark.operators.routing import CentreTree
 from shelfmark.operators.similarity import ListAccess, nearest
 from shelfmark.schemas import TABLES
 from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint_measured
+from shelfmark.sources import folders
 from shelfmark.sources.tables import no_rows
-from shelfmark.sources.versioned import Batch, VersionedTable
 
 DEFAULT_PROBES = 32
 
@@ -87,6 +91,7 @@ class VectorIndex:
     layout: Layout
     fingerprint: Fingerprint = Fingerprint()
     folder: str | None = None
+    version: folders.Version | None = None
     reader: Callable[[DataFrame, np.ndarray | None], DataFrame] | None = None
 
     @classmethod
@@ -122,47 +127,52 @@ class VectorIndex:
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
-        return "layout" in VersionedTable(spark, folder).latest().properties
+        return folders.current_version(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
         """Open the newest version saved in ``folder``; nothing is read until it is searched."""
-        commit = VersionedTable(spark, folder).latest()
-        saved = commit.properties
-        if "layout" not in saved:
+        if (version := folders.current_version(spark, folder)) is None:
             raise FileNotFoundError(f"There is no index in {folder}. Build one first.")
-        layout = Layout(**saved["layout"])
-        tree = CentreTree.load(spark, f"{folder}/{saved['centres']}", saved["level_sizes"])
-        entries = _entry_table(spark, folder, layout).read(commit)
-        return cls(tree, entries.withColumn("unit", unit_array()), layout, Fingerprint(**saved["embedder"]), folder)
+        home, saved = version
+        layout, tree = Layout(**saved["layout"]), CentreTree.load(spark, f"{home}/centres", saved["level_sizes"])
+        entries = folders.read_batches(spark, f"{home}/entries", saved["schema"])
+        if folders.complete_batches(spark, f"{home}/updates"):
+            updates = folders.read_batches(spark, f"{home}/updates", saved["schema"])
+            entries = with_updates(entries, updates, layout.key, F.col("revision")).where(F.isnotnull("list_id"))
+        entries = entries.drop("revision").withColumn("unit", unit_array())
+        return cls(tree, entries, layout, Fingerprint(**saved["embedder"]), folder, version)
 
     def save(self, folder: str) -> VectorIndex:
-        """Replace the index in ``folder``, centres, entries and embedder in one step, and open it."""
-        spark, centres = self.entries.sparkSession, f"centres/{uuid.uuid4().hex}"
-        self.tree.save(f"{folder}/{centres}")
+        """Replace the index in ``folder``, centres, entries and embedder in one step, and open it.
+
+        Saving a loaded index anew leaves its replaced entries and its many small batches behind.
+        """
+        spark, stored = self.entries.sparkSession, self._stored_form(self.entries, revision=0)
+        home = folders.next_version_folder(spark, folder)
+        self.tree.save(f"{home}/centres")
         properties = {
+            "n_entries": folders.write_batch(stored, f"{home}/entries", "build", ["shelf"]),
+            "schema": stored.schema.toNullable().toDDL(),
             "layout": asdict(self.layout),
-            "embedder": asdict(self.fingerprint),
-            "centres": centres,
             "level_sizes": [level.size for level in self.tree.levels],
+            "embedder": asdict(self.fingerprint),
         }
-        _entry_table(spark, folder, self.layout).overwrite(self._stored_form(self.entries), properties)
+        folders.Version(home, properties).switch_to(spark)
         return VectorIndex.load(spark, folder)
 
-    def add(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Append assigned entries to the saved index; they are visible from its next load."""
-        self.table.append(self._stored_form(entries), batch)
+    def add(self, entries: DataFrame, batch: str | None = None) -> None:
+        """Append assigned entries, unless this ``batch`` has been added. They are visible from the next load."""
+        self._write(entries, "entries", batch or str(uuid.uuid4()), self._n_updates())
 
     def update(self, entries: DataFrame) -> None:
-        """Replace saved entries by the layout's key, or remove those marked ``REMOVED``."""
-        self.table.upsert(self._stored_form(entries))
+        """Replace saved entries by the layout's key. A row without a ``list_id`` replaces them by none."""
+        self._write(entries, "updates", str(uuid.uuid4()), self._n_updates() + 1)
 
     @property
-    def table(self) -> VersionedTable:
-        """The table that holds the saved entries."""
-        if self.folder is None:
-            raise ValueError("This index has not been saved.")
-        return _entry_table(self.entries.sparkSession, self.folder, self.layout)
+    def n_saved(self) -> int:
+        """The entries that the loaded version was saved with, known without a scan."""
+        return self.version.properties["n_entries"]
 
     @property
     def centres(self) -> DataFrame:
@@ -241,10 +251,25 @@ class VectorIndex:
         lists = ListAccess(lambda *wanted: read(*wanted).drop("score"), max(1, lists_per_block))
         return nearest(queries, self.entries.drop("score", "unit", "shelf"), lists)
 
-    def _stored_form(self, entries: DataFrame) -> DataFrame:
+    def _n_updates(self) -> int:
+        if self.version is None:
+            raise ValueError("This index has not been saved.")
+        spark = self.entries.sparkSession
+        if folders.current_version(spark, self.folder).folder != self.version.folder:
+            raise RuntimeError(f"The index in {self.folder} has been replaced since it was loaded.")
+        return len(folders.complete_batches(spark, f"{self.version.folder}/updates"))
+
+    def _write(self, entries: DataFrame, part: str, batch: str, revision: int) -> None:
+        stored = self._stored_form(entries, revision)
+        if strange := set(stored.drop("revision").dtypes) - set(self.entries.dtypes):
+            raise ValueError(f"The index holds no column like {sorted(strange)}.")
+        folders.write_batch(stored, f"{self.version.folder}/{part}", batch, ["shelf"])
+
+    def _stored_form(self, entries: DataFrame, revision: int) -> DataFrame:
         unset = {"score": F.lit(None).cast("double"), "stale": F.lit(False)}
         filled = entries.withColumns({name: value for name, value in unset.items() if name not in entries.columns})
-        return filled.drop("unit").withColumn("shelf", self.layout.shelf())
+        placed = filled.drop("unit").withColumns({"shelf": self.layout.shelf(), "revision": F.lit(revision)})
+        return self.layout.arrange(placed)
 
 
 class _KeptLists:
@@ -279,7 +304,3 @@ def _in_ranges(list_ids: np.ndarray) -> str:
     widest = np.sort(gaps[np.argsort(-np.diff(ids)[gaps])[: MAX_RANGES - 1]])
     runs = (run for run in np.split(ids, widest + 1) if len(run))
     return " OR ".join(f"list_id >= {run[0]}L AND list_id <= {run[-1]}L" for run in runs) or "false"
-
-
-def _entry_table(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
-    return VersionedTable(spark, folder, key=[layout.key], partition_by=["shelf"], arrange=layout.arrange)

@@ -102,7 +102,7 @@ class Rebuild:
             refused = embedding.refused_texts(self.spark.table(self.tables.embedded))
             n_set_aside += append_to_table(refused.select("path", "problem", "chunk_no"), self.tables.quarantine)
         index = self.write_index()
-        return _logged(IndexReport(n_chunks, index.table.n_stored_rows(), index.width, index.n_lists, n_set_aside))
+        return _logged(IndexReport(n_chunks, index.n_saved, index.width, index.n_lists, n_set_aside))
 
     def write_chunks(self, documents: DataFrame, check: Check | None = None) -> int:
         chunks = chunking.locate_chunks(documents.select("path", chunking.TEXT), splitter=self.recipe.splitter)
@@ -209,7 +209,7 @@ def build_from_vectors(
     unusable = embedding.vector_checks(chunks.where(~is_usable("embedding", width)), width)
     n_set_aside = overwrite_table(unusable, quarantine_table)
     index = VectorIndex.learn(chunks, vectors_per_list, width, embedder).save(index_folder)
-    n_vectors = index.table.n_stored_rows()
+    n_vectors = index.n_saved
     return _logged(IndexReport(n_vectors + n_set_aside, n_vectors, width, index.n_lists, n_set_aside))
 
 
@@ -233,7 +233,7 @@ def switch_embedder(
     n_set_aside = overwrite_table(embedding.refused_texts(embedded), quarantine_table)
     width, maker = min(seen["widths"], default=old.width), Fingerprint.of(embedder)
     new = VectorIndex.learn(embedded, old.layout.vectors_per_list, width, maker, old.layout.key).save(index_folder)
-    return _logged(IndexReport(seen["n"], new.table.n_stored_rows(), width, new.n_lists, n_set_aside))
+    return _logged(IndexReport(seen["n"], new.n_saved, width, new.n_lists, n_set_aside))
 
 
 def build_page_table(

@@ -1,30 +1,33 @@
 """Merging document changes into what is stored. Only changed documents are shuffled, embedded and written.
 
 The stores remember the winning version of every path, deletions included. A change that doesn't
-beat it is ignored, so changes may arrive late, twice or in any order.
+beat it is ignored, so changes may arrive late, twice or in any order. A store is plain Parquet: the rows of
+the last full build in ``built``, and a batch of winning versions for each merge since in ``merged``.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import WIDTH
 from shelfmark.models.fingerprint import Fingerprint
-from shelfmark.operators.changes import as_versions, newer_versions, newest_versions
+from shelfmark.operators.changes import as_versions, newer_versions, newest_versions, version_order, with_updates
 from shelfmark.operators.chunking import TEXT
-from shelfmark.operators.embedding import embed
+from shelfmark.operators.embedding import embed, require_one_width
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.packing import unit_array
 from shelfmark.plans.build import Recipe
 from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured, lookup_side
+from shelfmark.sources import folders
 from shelfmark.sources.tables import as_frame
-from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
 
 # A store is partitioned by a hash of the path, so that a change reads about this many documents' rows.
 DOCUMENTS_PER_BUCKET = 4096
@@ -39,36 +42,40 @@ class DocumentStore:
     spark: SparkSession
     folder: str
 
-    @property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder, ["bucket", "path"], ["bucket"], _by_bucket)
+    def exists(self) -> bool:
+        return folders.current_version(self.spark, self.folder) is not None
 
     def rebuild(self, documents: DataFrame | str, n_buckets: int | None = None) -> None:
         """Start over from the documents of a full build. Give ``n_buckets`` if the store is to grow far beyond them."""
         documents = as_frame(self.spark, documents)
         n_buckets = n_buckets or min(MOST_BUCKETS, max(FEWEST_BUCKETS, ceil(documents.count() / DOCUMENTS_PER_BUCKET)))
         rows = self._rows_for(as_versions(documents)).withColumn("bucket", _bucket(n_buckets))
-        self.table.overwrite(rows, {"n_buckets": n_buckets, "embedder": asdict(self.embedder)})
+        self._start_from(rows, {"n_buckets": n_buckets, "embedder": asdict(self.embedder)})
+
+    def save_anew(self) -> None:
+        """Start over from the rows that count now, which leaves replaced ones and many small batches behind."""
+        self._start_from(self._rows(), self._version().properties)
 
-    def merge(self, changes: DataFrame | str, batch: Batch | None = None) -> None:
+    def merge(self, changes: DataFrame | str, batch: str | None = None) -> None:
         """Apply the changes that are newer than what is stored, all in one step."""
         changes = as_frame(self.spark, changes)
-        if not self.table.exists():
+        if not self.exists():
             self.rebuild(changes.limit(0))
-        saved = self.table.latest().properties
+        home, saved = self._version()
         Fingerprint(**saved["embedder"]).require(self.embedder, "store")
         winners = newer_versions(changes, self._versions_in(self.rows_of(changes)))
-        self.table.upsert(self._rows_for(winners).withColumn("bucket", _bucket(saved["n_buckets"])), batch)
+        rows = self._rows_for(winners).withColumn("bucket", _bucket(saved["n_buckets"]))
+        self._write(_by_bucket(rows), f"{home}/merged", batch or str(uuid.uuid4()))
 
     def rows_of(self, paths: DataFrame) -> DataFrame:
         """The stored rows of the paths that occur in a table. Only their buckets are read."""
-        commit = self.table.latest()
-        wanted = paths.select(_bucket(commit.properties["n_buckets"]).alias("bucket"), "path").distinct()
+        wanted = paths.select(_bucket(self._version().properties["n_buckets"]).alias("bucket"), "path").distinct()
         wanted, seen = checkpoint_measured(
             wanted, buckets=F.collect_set("bucket"), bytes=F.sum(F.octet_length("path") + NARROW_ROW_BYTES)
         )
-        in_buckets = self.table.read(commit).where(f"bucket IN ({','.join(map(str, seen['buckets'] or [-1]))})")
-        return in_buckets.join(broadcast_within_limit(wanted.select("path"), seen["bytes"]), "path", "left_semi")
+        in_buckets = f"bucket IN ({','.join(map(str, seen['buckets'] or [-1]))})"
+        wanted = broadcast_within_limit(wanted.select("path"), seen["bytes"])
+        return self._rows(lambda rows: rows.where(in_buckets).join(wanted, "path", "left_semi"))
 
     @property
     def embedder(self) -> Fingerprint:
@@ -77,11 +84,29 @@ class DocumentStore:
 
     def versions(self) -> DataFrame:
         """One row for every path ever seen, with its winning ``modification_time`` and ``change_id``."""
-        return self._versions_in(self.table.read())
+        return self._versions_in(self._rows())
 
     def read(self) -> DataFrame:
         """The documents that exist now."""
-        return self.table.read().where(~F.col("deleted")).select("path", "modification_time", TEXT, "change_id")
+        return self._rows().where(~F.col("deleted")).select("path", "modification_time", TEXT, "change_id")
+
+    def _version(self) -> folders.Version:
+        if (version := folders.current_version(self.spark, self.folder)) is None:
+            raise FileNotFoundError(f"There is no store in {self.folder}.")
+        return version
+
+    def _rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        home, saved = self._version()
+        parts = (folders.read_batches(self.spark, f"{home}/{part}", saved["schema"]) for part in ("built", "merged"))
+        return with_updates(*map(narrow, parts), "path", version_order())
+
+    def _start_from(self, rows: DataFrame, properties: dict) -> None:
+        home = folders.next_version_folder(self.spark, self.folder)
+        self._write(_by_bucket(rows), f"{home}/built", "build")
+        folders.Version(home, {**properties, "schema": rows.schema.toNullable().toDDL()}).switch_to(self.spark)
+
+    def _write(self, rows: DataFrame, folder: str, batch: str) -> None:
+        folders.write_batch(rows, folder, batch, ["bucket"])
 
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         return versions
@@ -110,7 +135,7 @@ class ChunkStore(DocumentStore):
         Each has its unit vector packed in ``embedding`` and as the plain array ``unit``, and a hash of its
         key as ``id``, by which equal scores are ranked.
         """
-        return _as_chunks(self.table.read()).withColumn("unit", unit_array())
+        return _as_chunks(self._rows()).withColumn("unit", unit_array())
 
     def learn_index(self, index_folder: str) -> VectorIndex:
         """Save a clustered index of the chunks that exist now, which ``align_index`` can keep up to date."""
@@ -119,6 +144,11 @@ class ChunkStore(DocumentStore):
         width = some_vector["width"] if some_vector else WIDTH
         return VectorIndex.learn(chunks, self.recipe.vectors_per_list, width, self.embedder, "path").save(index_folder)
 
+    def _write(self, rows: DataFrame, folder: str, batch: str) -> None:
+        seen, probed = Observation(), [len(vector) for vector in self.embedder.vectors if vector]
+        watched = rows.observe(seen, F.collect_set("embedding.width").alias("widths"))
+        folders.write_batch(watched, folder, batch, ["bucket"], lambda: require_one_width([*probed, *seen.get["widths"]]))
+
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")
         split = versions.select(*stamp, self.recipe.splitter.as_udf()(TEXT).alias("chunks"))
@@ -165,9 +195,9 @@ def align_index(store: ChunkStore, index_folder: str, paths: DataFrame | None =
         paths = stored.union(indexed).groupBy("path", "digest").count().where("count = 1")
 
     rows = store.rows_of(paths)
-    # A mark takes a path's earlier entries away, which matters for those that bring no new ones.
-    marks = rows.where(F.isnull("embedding")).select("path", F.lit(True).alias(REMOVED))
-    index.update(index.assign(_as_chunks(rows), "id").unionByName(marks, allowMissingColumns=True))
+    # A path that brings no new entries must lose its earlier ones all the same.
+    emptied = rows.where(F.isnull("embedding")).select("path")
+    index.update(index.assign(_as_chunks(rows), "id").unionByName(emptied, allowMissingColumns=True))
     return VectorIndex.load(store.spark, index_folder)
 
 
@@ -179,13 +209,13 @@ def prune(spark: SparkSession, index_folder: str, changes: DataFrame | str) -> V
     index = VectorIndex.load(spark, index_folder)
     stamps = as_frame(spark, changes).select("path", "modification_time", "change_id", "deleted")
     last = newest_versions(stamps.withColumn("path", local_path("path")))
-    last = last.select(F.col("path").alias("changed_path"), F.col("deleted").alias(REMOVED))
+    last = last.select(F.col("path").alias("changed_path"), "deleted")
     last = lookup_side(last, F.octet_length("changed_path"))
 
     affected = index.entries.join(last, local_path("path") == F.col("changed_path")).drop("changed_path")
-    # The row that marks a removal must not carry the deleted text and vector along.
-    payload = {name: F.when(~F.col(REMOVED), F.col(name)) for name in ("chunk", "embedding")}
-    index.update(affected.where(F.col(REMOVED) | ~F.col("stale")).withColumns({"stale": F.lit(True), **payload}))
+    # The row that stands for a deleted entry must not carry its text and vector along.
+    payload = {name: F.when(~F.col("deleted"), F.col(name)) for name in ("chunk", "embedding", "list_id")}
+    index.update(affected.where("deleted OR NOT stale").withColumns({"stale": F.lit(True), **payload}).drop("deleted"))
     return VectorIndex.load(spark, index_folder)
 
 

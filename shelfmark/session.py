@@ -30,6 +30,11 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Of repeated keys in JSON the last counts. Without this such a text is no JSON at all.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # No watermark bounds the streams' state, so it lies on disk and a batch saves only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # The size of a row of a few numbers in a broadcast table.

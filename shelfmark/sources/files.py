@@ -1,68 +1,86 @@
 """A landing folder of raw files as rows of ``path, modification_time, length, content``.
 
-Spark's own file source lists in one process, hides names that start with a dot or an underscore, and
-passes over empty files. Every landed file must be accounted for, so tasks list and read the folder.
+Files come through Spark's ``binaryFile`` source, in batch and stream. That source passes over empty files and
+names that start with a dot or an underscore. Every landed file must be accounted for, so tasks look for those.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.schemas import TABLES
-from shelfmark.session import MAX_TASKS, checkpoint_measured, spread
+from shelfmark.session import checkpoint_measured, spread
 from shelfmark.sources.filesystem import Location, open_in_task
 
 # Where a landing folder keeps the page images that builds have made, unless they are told otherwise.
 IMAGE_FOLDER = "parsed_images"
 
-ENTRIES = "path string, modification_time timestamp, length bigint, is_folder boolean"
-
-BYTES_PER_TASK = 128 << 20
-BYTES_PER_BATCH = 16 << 20
+# The paths that Spark's file sources hide or, for a colon, can't open.
+HIDDEN = r"(^|/)[._]|\._COPYING_(/|$)|:"
 
-# What opening a file costs, in bytes that could be read meanwhile.
-OPENING_BYTES = 256 << 10
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+ENTRIES = "path string, modification_time timestamp, length bigint, is_folder boolean"
 
 
 def read_files(spark: SparkSession, source: DataFrame | str, image_folder: str | None = None) -> DataFrame:
     """Read every file of a folder and its subfolders, or pass on a table that already has this shape.
 
-    Saved page images are no documents, so ``IMAGE_FOLDER`` and ``image_folder`` are left out.
+    Paths are relative to the folder. Saved page images are no documents, so ``IMAGE_FOLDER`` and
+    ``image_folder`` are left out.
     """
     if not isinstance(source, str):
         return source
-    return with_content(list_files(spark, source).where(_is_document(spark, source, image_folder)), source)
+    files = with_content(overlooked_files(spark, source), source).union(ordinary_files(spark, spark.read, source))
+    return files.where(is_document(spark, source, image_folder))
+
 
+def list_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """The same without ``content``; no file is opened."""
+    if not isinstance(source, str):
+        return source.drop("content")
+    files = overlooked_files(spark, source).union(ordinary_files(spark, spark.read, source).drop("content"))
+    return files.where(is_document(spark, source))
 
-def _is_document(spark: SparkSession, folder: str, image_folder: str | None) -> Column:
+
+def is_document(spark: SparkSession, folder: str, image_folder: str | None = None) -> Column:
+    """Whether a ``path`` of the folder lies outside the folders of page images."""
     root, path = Location(spark, folder).qualified(), F.col("path")
     images = Location(spark, image_folder).qualified().removeprefix(f"{root}/") if image_folder else IMAGE_FOLDER
     return ~path.startswith(f"{IMAGE_FOLDER}/") & ~path.startswith(f"{images}/")
 
 
-def list_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """The same without ``content``; no file is opened. Paths are relative to the folder.
+def ordinary_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files that aren't ``overlooked_files``, as a table or a stream. One that has gone meanwhile is skipped."""
+    root = Location(spark, folder)
+    reader = reader.format("binaryFile").schema(BINARY_FILES).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    path = F.substr("path", F.lit(len(root.qualified().rstrip("/")) + 2)).alias("path")
+    files = reader.load(root.pattern()).withColumnRenamed("modificationTime", "modification_time")
+    return files.withColumn("path", path).where((F.col("length") > 0) & ~F.col("path").rlike(HIDDEN))
 
-    The folders of one depth are listed side by side, and the listing is saved in the shared scratch space.
-    """
-    if not isinstance(source, str):
-        return source.drop("content")
-    if not (root := Location(spark, source)).exists():
-        raise FileNotFoundError(f"There is no folder {source}.")
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty and the hidden files, without ``content``. The folders of one depth are listed side by side."""
+    if not (root := Location(spark, folder)).exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
     address = root.uri()
 
     def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = open_in_task(address)
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = system.get_file_info(FileSelector(f"{top}/{folder}", allow_not_found=True))
-            entries = [entry for entry in entries if entry.type in (FileType.File, FileType.Directory)]
+        for listed in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                entry
+                for entry in system.get_file_info(FileSelector(f"{top}/{listed}", allow_not_found=True))
+                if entry.type == FileType.Directory
+                or (entry.is_file and (entry.size == 0 or re.search(HIDDEN, entry.path[len(top) :])))
+            ]
             yield pa.record_batch(
                 {
                     "path": pa.array([entry.path[len(top) + 1 :] for entry in entries], pa.string()),
@@ -74,38 +92,29 @@ def list_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
     depths, folders, n_folders = [], spark.sql("SELECT '' AS path"), 1
     while n_folders:
-        listed = spread(folders, n_folders, "path").mapInArrow(entries_of, ENTRIES)
-        listed, seen = checkpoint_measured(listed, n_folders=F.count_if("is_folder"))
-        depths.append(listed.where("NOT is_folder").drop("is_folder"))
-        folders, n_folders = listed.where("is_folder").select("path"), seen["n_folders"]
+        found = spread(folders, n_folders, "path").mapInArrow(entries_of, ENTRIES)
+        found, seen = checkpoint_measured(found, n_folders=F.count_if("is_folder"))
+        depths.append(found.where("NOT is_folder").drop("is_folder"))
+        folders, n_folders = found.where("is_folder").select("path"), seen["n_folders"]
     return reduce(DataFrame.union, depths)
 
 
-def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of the listed files, in tasks of even load. A file that has gone meanwhile gets null."""
-    spark = listing.sparkSession
-    address = Location(spark, folder).uri()
+def with_content(overlooked: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of overlooked files. A file that has gone meanwhile gets null."""
+    address = Location(overlooked.sparkSession, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = open_in_task(address)
         for batch in batches:
-            contents, n_bytes = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), 1):
-                contents.append(_content(system, f"{top}/{path}"))
-                n_bytes += len(contents[-1] or b"")
-                if n_bytes >= BYTES_PER_BATCH or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                    contents, n_bytes = [], 0
+            for row, path in enumerate(batch["path"].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", pa.array([_content(system, top, path)], pa.binary()))
 
-    n_files, cost = listing.agg(F.count("*"), F.sum(F.col("length") + OPENING_BYTES)).first()
-    n_tasks = max(1, min(spark.sparkContext.defaultParallelism, n_files), ceil((cost or 0) / BYTES_PER_TASK))
-    described = listing.select("path", "modification_time", "length")
-    return described.repartition(min(n_tasks, MAX_TASKS), "path").mapInArrow(read, TABLES["landing_files"])
+    return overlooked.mapInArrow(read, TABLES["landing_files"])
 
 
-def _content(system: FileSystem, path: str) -> bytes | None:
+def _content(system: FileSystem, folder: str, path: str) -> bytes | None:
     try:
-        with system.open_input_file(path) as file:
+        with system.open_input_file(f"{folder}/{path}") as file:
             return file.read()
     except FileNotFoundError:
         return None

@@ -32,6 +32,15 @@ class Location:
         """The same with special characters escaped."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def pattern(self) -> str:
+        """The same as a glob pattern that matches just this path."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.qualified())
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that a glob pattern matches."""
+        found = self._system.globStatus(self._jvm.org.apache.hadoop.fs.Path(f"{self.pattern()}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that resume from their checkpoints without repeating a write.
 
-No row is ever too late for them, so no watermark could clear Spark's state store, and it would
-grow with the whole history. They keep no such state: what they must remember lies in tables, of
-which a batch reads only the part that it touches.
+What they must remember is Spark's own state. No row is ever too late for them, so they set no watermark, and
+that state grows with the keys seen; it lies in RocksDB, not on the executors' heaps. Each batch is written as
+plain Parquet under its own name.
 """

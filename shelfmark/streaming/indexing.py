@@ -13,7 +13,7 @@ from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.build import Recipe
 from shelfmark.plans.refresh import ChunkStore, align_index
 from shelfmark.session import checkpoint
-from shelfmark.sources.versioned import Batch, VersionedTable
+from shelfmark.sources.folders import write_batch
 from shelfmark.streaming.feeds import follow_files, read_feed, start
 
 
@@ -26,12 +26,11 @@ def ingest_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Parse each file of a landing folder, or of a stream of file rows, exactly once into the page table."""
-    pages, quarantine = VersionedTable(spark, page_folder), VersionedTable(spark, quarantine_folder)
 
-    def write(files: DataFrame, batch: Batch) -> None:
+    def write(files: DataFrame, batch: str) -> None:
         parsed = checkpoint(landing.parse_files(files))
-        pages.append(landing.file_pages(parsed, "modification_time", "kind"), batch)
-        quarantine.append(landing.unreadable_files(parsed), batch)
+        write_batch(landing.file_pages(parsed, "modification_time", "kind"), page_folder, batch)
+        write_batch(landing.unreadable_files(parsed), quarantine_folder, batch)
 
     if isinstance(source, str):
         return follow_files(spark, source, write, checkpoint_folder, every)
@@ -54,7 +53,7 @@ def sync_chunks(
     """
     store = ChunkStore(spark, store_folder, recipe)
 
-    def write(changes: DataFrame, batch: Batch) -> None:
+    def write(changes: DataFrame, batch: str) -> None:
         store.merge(changes, batch)
         if index_folder:
             align_index(store, index_folder, changes)
@@ -70,14 +69,17 @@ def add_vectors(
     checkpoint_folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append newly embedded chunks to the lists of a saved index, whose centres stay as they are."""
-    index, quarantine = VectorIndex.load(spark, index_folder), VersionedTable(spark, quarantine_folder)
+    """Append newly embedded chunks to the lists of a saved index, whose centres stay as they are.
+
+    Stop the stream while the index is saved anew; it refuses to add to a version that has been replaced.
+    """
+    index = VectorIndex.load(spark, index_folder)
     usable = is_usable("embedding", index.width)
     accepted = usable & F.lit(index.n_lists > 0)
     reason = F.when(usable, "no_centre").otherwise(vector_status(index.width)).alias("reason")
 
-    def write(chunks: DataFrame, batch: Batch) -> None:
+    def write(chunks: DataFrame, batch: str) -> None:
         index.add(index.assign(chunks.where(accepted), "id"), batch)
-        quarantine.append(chunks.where(~accepted).select("id", "path", reason), batch)
+        write_batch(chunks.where(~accepted).select("id", "path", reason), quarantine_folder, batch)
 
     return start(read_feed(spark, feed, "embedded_chunks"), write, checkpoint_folder, every)

@@ -1,7 +1,7 @@
-"""Live tables over the agent's event log.
+"""Live tables over the agent's event log, as streaming aggregations in update mode.
 
-A batch is aggregated, combined with the stored rows of the keys that it touches, and upserted. An
-event that comes days late therefore corrects its row like any other.
+Each batch writes the rows that it has changed, and a reader takes the newest row of each key. An event that
+comes days late therefore corrects its row like any other.
 """
 
 from __future__ import annotations
@@ -13,81 +13,73 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.history import CALL, CALL_OUTPUT, ERROR
 from shelfmark.functions.time import millis_between, utc_hour
 from shelfmark.operators.events import is_done
-from shelfmark.sources.versioned import Batch, VersionedTable
+from shelfmark.sources.folders import BATCH, read_named_batches, write_batch
 from shelfmark.streaming.feeds import read_feed, start
-from shelfmark.streaming.repeats import without_repeats
 
 LATE_AFTER_MS = 10 * 60 * 1000
 
 CALL_KEY = ("request_id", "call_id")
-PAIR_COLUMNS = (*CALL_KEY, "status", "name", "tool_ms")
-TRAFFIC_COUNTS = ("n_events", "n_requests", "n_tool_calls", "n_errors", "n_late")
 
 
 def track_tool_calls(
     spark: SparkSession, feed: DataFrame | str, pair_folder: str, checkpoint_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of calls and their outputs up to date; an unmatched one waits there for its partner.
+    """Keep the ``tool_call_pairs`` up to date. An unmatched call or output waits in the state for its partner.
 
-    Besides ``PAIR_COLUMNS`` a row holds the ``call`` and the ``output`` event that it rests on.
+    Of several calls or outputs with one id the lowest event id counts; a minimum is blind to copies and order.
     """
-    pairs = VersionedTable(spark, pair_folder, key=CALL_KEY)
 
-    def write(halves: DataFrame, batch: Batch) -> None:
-        if pairs.exists():
-            halves = halves.unionByName(pairs.lookup(halves).select(halves.columns))
-        pairs.upsert(_pair_up(halves), batch)
+    def first(item_type: str) -> Column:
+        return F.min(F.when(is_done("type", item_type), F.struct("event_id", "emitted_at", "item.name")))
 
-    return start(_call_halves(read_feed(spark, feed, "agent_events")), write, checkpoint_folder, every)
-
-
-def _call_halves(events: DataFrame) -> DataFrame:
-    """A row for each finished call or output, with the event in ``call`` or in ``output``."""
-
-    def half(item_type: str) -> Column:
-        return F.when(is_done("type", item_type), F.struct("event_id", "emitted_at", "item.name"))
-
-    halves = events.select("request_id", "item.call_id", half(CALL).alias("call"), half(CALL_OUTPUT).alias("output"))
-    return halves.where(F.isnotnull("call_id") & (F.isnotnull("call") | F.isnotnull("output")))
-
-
-def _pair_up(halves: DataFrame) -> DataFrame:
-    """Of several calls or outputs with one id the lowest event id counts; a minimum is blind to copies and order."""
-    pairs = halves.groupBy(*CALL_KEY).agg(F.min("call").alias("call"), F.min("output").alias("output"))
+    events = read_feed(spark, feed, "agent_events").withColumn("call_id", F.col("item.call_id"))
+    halves = events.where(F.isnotnull("call_id") & (is_done("type", CALL) | is_done("type", CALL_OUTPUT)))
+    pairs = halves.groupBy(*CALL_KEY).agg(first(CALL).alias("call"), first(CALL_OUTPUT).alias("output"))
     status = F.when(F.isnull("call"), "no_call").when(F.isnull("output"), "no_output").otherwise("paired")
     tool_ms = millis_between("call.emitted_at", "output.emitted_at")
-    return pairs.select(*CALL_KEY, status.alias("status"), "call.name", tool_ms.alias("tool_ms"), "call", "output")
+    described = pairs.select(*CALL_KEY, status.alias("status"), "call.name", tool_ms.alias("tool_ms"))
+    return _write_updates(described, pair_folder, checkpoint_folder, every)
+
+
+def tool_call_pairs(spark: SparkSession, pair_folder: str) -> DataFrame:
+    """Each call's ``status``, ``name`` and ``tool_ms`` as they stand now."""
+    return _newest(spark, pair_folder, *CALL_KEY)
 
 
 def track_traffic(
     spark: SparkSession, feed: DataFrame | str, hour_folder: str, checkpoint_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the counts of events, requests, tool calls, errors and late events of each UTC hour up to date."""
-    hours = VersionedTable(spark, hour_folder, key=["hour_start"])
-
-    def add_up(facts: DataFrame, batch: Batch) -> None:
-        counts = facts.select("hour_start", *TRAFFIC_COUNTS)
-        if hours.exists():
-            counts = counts.unionByName(hours.lookup(facts))
-        hours.upsert(counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in TRAFFIC_COUNTS)), batch)
+    """Keep the ``hourly_traffic`` up to date.
 
-    write = without_repeats(add_up, ["hour_start", "is_event", "fact_id"], "hour_start", checkpoint_folder)
-    return start(_traffic_facts(read_feed(spark, feed, "agent_events")), write, checkpoint_folder, every)
-
-
-def _traffic_facts(events: DataFrame) -> DataFrame:
-    """Two rows per event, with what each adds to its hour's counts: the event, and that its request was active.
-
-    Distinct counts can't be added up across batches, but facts whose repeats have been dropped can.
+    A stream can't count distinct values, but it can count facts whose repeats it has dropped. So each event
+    states two: that it happened, and that its request was active in that hour.
     """
     is_event = F.col("is_event")
-    adds_to = {
+    counted = {
         "n_events": is_event,
         "n_requests": ~is_event,
         "n_tool_calls": is_event & is_done("type", CALL),
         "n_errors": is_event & (F.col("event_type") == ERROR),
         "n_late": is_event & (millis_between("emitted_at", "logged_at") > LATE_AFTER_MS),
     }
+    events = read_feed(spark, feed, "agent_events").withColumn("hour_start", utc_hour("emitted_at"))
     facts = events.select("*", F.expr("stack(2, true, event_id, false, request_id)").alias("is_event", "fact_id"))
-    ones = (applies.cast("bigint").alias(name) for name, applies in adds_to.items())
-    return facts.select(utc_hour("emitted_at").alias("hour_start"), "is_event", "fact_id", *ones)
+    identity = ["hour_start", "is_event", "fact_id"]
+    once = facts.withColumns(counted).select(*identity, *counted).dropDuplicates(identity)
+    hours = once.groupBy("hour_start").agg(*(F.count_if(name).alias(name) for name in counted))
+    return _write_updates(hours, hour_folder, checkpoint_folder, every)
+
+
+def hourly_traffic(spark: SparkSession, hour_folder: str) -> DataFrame:
+    """The counts of events, requests, tool calls, errors and late events of each UTC hour, as they stand now."""
+    return _newest(spark, hour_folder, "hour_start")
+
+
+def _write_updates(totals: DataFrame, folder: str, checkpoint_folder: str, every: str | None) -> StreamingQuery:
+    return start(totals, lambda rows, batch: write_batch(rows, folder, batch), checkpoint_folder, every, "update")
+
+
+def _newest(spark: SparkSession, folder: str, *key: str) -> DataFrame:
+    rows = read_named_batches(spark, folder)
+    newest = F.max_by(F.struct(*rows.drop(*key, BATCH).columns), BATCH)
+    return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")

@@ -7,7 +7,7 @@ import pytest
 from shelfmark.cli import main
 from shelfmark.models.fingerprint import WrongEmbedder
 from shelfmark.operators.index import VectorIndex
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.folders import read_batches
 from tests import pdfs
 from tests.support import at, change, frame, item, tuples
 
@@ -46,7 +46,7 @@ def test_questions_are_answered_with_citations_until_their_source_is_pruned(run,
     printed = run("ask", "Drain the pump weekly?", "--index", index, "-k", 1)
     assert "Drain the pump weekly." in printed and "[1. pump.pdf (Score: 1.0000)]" in printed
     run("prune", saved("doc_changes", [change(1, "pump.pdf", 1, deleted=True)]), "--index", index)
-    run("compact", "--index", index)
+    run("save-anew", "--index", index)
     assert "pump.pdf" not in run("ask", "Drain the pump weekly?", "--index", index)
 
 
@@ -64,7 +64,7 @@ def test_the_agent_serves_tables_streams_and_evaluations(spark, run, saved, inde
     assert tuples(spark.read.parquet(str(tmp_path / "responses")).select("output.type")) == [(expected,)]
 
     run("serve-stream", requests, "--index", index, "--events", tmp_path / "events", "--checkpoint", tmp_path / "done")
-    events = VersionedTable(spark, str(tmp_path / "events")).read().orderBy("item_no")
+    events = read_batches(spark, str(tmp_path / "events")).orderBy("item_no")
     assert [kind for (kind,) in tuples(events.select("type"))] == expected
 
     cases = saved("eval_cases", [{"case_id": 1, "inputs": {"input": [{"role": "user", "content": "wipe lens"}]}}])

@@ -41,7 +41,7 @@ def test_a_huge_list_is_written_by_several_tasks(spark, small_partitions, tmp_pa
     chunks = spark.range(0, 6000, 1, 8).selectExpr("id", "array(float(id), 9F) AS embedding")
     index = VectorIndex.around(centres, chunks, width=2).save(str(tmp_path))
     assert index.entries.count() == 6000
-    assert len(list(tmp_path.glob("data/*/shelf=0/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("**/shelf=0/*.parquet"))) > 1
 
 
 def test_tiles_stay_bounded_when_one_list_holds_a_third_of_both_sides(spark, tiny_limits, monkeypatch):

@@ -184,6 +184,18 @@ def test_saving_again_replaces_the_index_and_spares_open_readers(spark, chunks,
     assert (saved.entries.count(), saved.centres.count()) == (len(CORPUS.chunks), len(CENTRES.chunks))
 
 
+def test_an_entry_can_return_after_its_removal_but_not_to_a_replaced_version(spark, saved):
+    one = saved.entries.where(F.col("id") == CORPUS.chunks[0]["id"])
+    saved.update(one.selectExpr("id", "bigint(NULL) AS list_id"))
+    assert VectorIndex.load(spark, saved.folder).entries.count() == len(CORPUS.chunks) - 1
+    saved.add(one)
+    assert VectorIndex.load(spark, saved.folder).save(saved.folder).n_saved == len(CORPUS.chunks)
+    with pytest.raises(RuntimeError, match="has been replaced"):
+        saved.add(one)
+    with pytest.raises(ValueError, match="holds no column"):
+        VectorIndex.load(spark, saved.folder).add(one.withColumn("path", F.lit(1)))
+
+
 def test_a_missing_index_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no index"):
         VectorIndex.load(spark, str(tmp_path))
@@ -222,8 +234,9 @@ def test_pruning_follows_the_last_change_and_can_be_repeated(spark, saved):
         if row["path"] != "/a/0"
     ]
     once, twice = prune(spark, saved.folder, changes), prune(spark, saved.folder, changes)
-    assert len(twice.table.live_folders()) == 2
-    twice.table.compact()
+    n_affected = sum(row["path"] in ("/a/0", "dbfs:/a/b/1") for row in CORPUS.chunks)
+    assert spark.read.parquet(f"{twice.version.folder}/updates").count() == n_affected
+    assert twice.save(saved.folder).n_saved == len(expected)
     for pruned in (once, twice, VectorIndex.load(spark, saved.folder)):
         assert_same_rows(tuples(pruned.entries.select("id", "list_id", "stale")), expected)
         assert_same_rows(tuples(pruned.centres), tuples(saved.centres))

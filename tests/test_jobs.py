@@ -221,6 +221,7 @@ def test_changes_may_come_twice_and_in_any_order(spark, tmp_path, batches):
     store = DocumentStore(spark, str(tmp_path))
     store.rebuild(starting_documents(spark))
     for batch in batches:
+        store.save_anew()
         store.merge(frame(spark, "doc_changes", batch))
     assert {row["path"]: row["clean_markdown_text"].strip() for row in dicts(store.read())} == CURRENT
 
@@ -260,7 +261,8 @@ def test_an_aligned_index_holds_the_current_chunks_and_rewrites_only_what_change
     for _ in range(2):
         aligned = align_index(store, folder)
         assert sorted(tuples(aligned.entries.select("path", "chunk"))) == sorted(CURRENT.items())
-        assert aligned.table.n_stored_rows() == n_built + n_entering + n_paths_leaving
+        n_written = spark.read.parquet(f"{aligned.version.folder}/updates").count()
+        assert (aligned.n_saved, n_written) == (n_built, n_entering + n_paths_leaving)
     assert sorted(tuples(aligned.centres)) == sorted(tuples(learned.centres))
 
 
@@ -271,11 +273,12 @@ def test_a_change_of_one_path_reads_one_bucket_and_no_entry(spark, tmp_path):
     store.learn_index(folder)
     changes = frame(spark, "doc_changes", [change(2, "edited", 9, "new")])
     scans = [line for line in plan_of(store.rows_of(changes)).splitlines() if "FileScan" in line]
-    assert len(scans) == 2 and all("(bucket#" in scan.split("PartitionFilters")[1] for scan in scans)
+    assert len(scans) == 3 and all("(bucket#" in scan.split("PartitionFilters")[1] for scan in scans)
 
     (bucket,) = store.rows_of(changes).select("bucket").first()
-    stored = tmp_path.glob("*/data/*/*/*.parquet")
+    stored = tmp_path.glob("**/attempt=*/*/*.parquet")
     others = {file: file.read_bytes() for file in stored if file.parent.name != f"bucket={bucket}"}
+    assert others
     for file in others:
         file.write_bytes(b"made unreadable for the test")
     store.merge(changes)

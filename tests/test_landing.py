@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from shelfmark.operators import landing
 from shelfmark.plans.screening import screen_files
-from shelfmark.sources.files import list_files, read_files
+from shelfmark.sources.files import list_files, overlooked_files, read_files
 from shelfmark.sources.pdf import UnreadablePdf, page_texts
 from tests import pdfs
 from tests.support import dicts, plan_of, tuples
@@ -28,9 +28,9 @@ FILES = {
 @pytest.fixture
 def folder(tmp_path):
     for path, content in FILES.items():
-        (tmp_path / "land ing" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "land ing" / path).write_bytes(content)
-    return str(tmp_path / "land ing")
+        (tmp_path / "land [ing]" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "land [ing]" / path).write_bytes(content)
+    return str(tmp_path / "land [ing]")
 
 
 @pytest.mark.parametrize("compress", [False, True])
@@ -107,7 +107,14 @@ def test_listing_includes_subfolders_hidden_and_empty_files_and_reads_no_content
     assert all(row["modification_time"] for row in rows.values())
     assert list(rows["sub folder/notes (2) 100%+[x].MD"].values())[1:4] == ["sub folder", "notes (2) 100%+[x].MD", "md"]
     assert list(rows["latin"].values())[1:4] == ["", "latin", None]
-    assert "content" not in plan_of(listing)
+    assert "content" not in plan_of(listing) and "FileScan binaryFile" in plan_of(listing)
+
+
+def test_only_hidden_and_empty_files_bypass_sparks_source(spark, folder, tmp_path):
+    (tmp_path / "land [ing]/_a=b.txt").write_text("Spark would read this one too.")
+    hidden = ["_a=b.txt", "_index.md", "_old/.b.txt", "sub folder/deep/empty 1+1%.pdf"]
+    assert sorted(row[0] for row in tuples(overlooked_files(spark, folder))) == hidden
+    assert read_files(spark, folder).count() == len(FILES) + 1
 
 
 def test_bytes_decide_and_a_damaged_file_fails_no_other(spark, folder):

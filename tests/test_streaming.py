@@ -8,7 +8,7 @@ from shelfmark.operators.agent import Agent
 from shelfmark.operators.agent_models import keyword_model
 from shelfmark.operators.index import VectorIndex
 from shelfmark.plans.refresh import ChunkStore
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.folders import read_batches, write_batch
 from shelfmark.streaming import indexing, monitoring, serving
 from tests import pdfs
 from tests.support import at, call, change, frame, item, tuples
@@ -36,7 +36,7 @@ def deliver(spark, folders, tmp_path):
 
 
 def written(spark, folder, *columns):
-    return sorted(tuples(VersionedTable(spark, folder).read().select(*columns or "*")))
+    return sorted(tuples(read_batches(spark, folder).select(*columns or "*")))
 
 
 def event(event_id, request_id, minute, finished=None, late=0, kind="response.output_item.done"):
@@ -54,9 +54,9 @@ def test_files_are_ingested_once_however_old(spark, folders, tmp_path):
     ]:
         (tmp_path / "feed" / name).write_bytes(content)
         os.utime(tmp_path / "feed" / name, (age, age))
-        indexing.ingest_files(
-            spark, folders["feed"], folders["out"], folders["quarantine"], folders["checkpoint"]
-        ).awaitTermination()
+        stream = indexing.ingest_files(spark, *(folders[name] for name in ("feed", "out", "quarantine", "checkpoint")))
+        stream.awaitTermination()
+        assert all(source.description.startswith("FileStreamSource") for source in stream.lastProgress.sources)
     assert written(spark, folders["out"], "path", "page_num", "text") == [
         ("_old/b.txt", 1, "two"),
         ("a.pdf", 1, "one"),
@@ -107,7 +107,7 @@ def test_vectors_join_a_learned_index_once(spark, folders, deliver):
             spark, folders["feed"], folders["index"], folders["quarantine"], folders["checkpoint"]
         ),
     )
-    assert written(spark, folders["index"], "id", "list_id") == [
+    assert sorted(tuples(VectorIndex.load(spark, folders["index"]).entries.select("id", "list_id"))) == [
         (1, lists[1]),
         (2, lists[2]),
         (3, lists[1]),
@@ -157,7 +157,7 @@ def test_an_unmatched_call_waits_across_restarts(spark, folders, deliver):
         [first, later],
         lambda: monitoring.track_tool_calls(spark, folders["feed"], folders["out"], folders["checkpoint"]),
     )
-    assert written(spark, folders["out"], *monitoring.PAIR_COLUMNS) == [
+    assert sorted(tuples(monitoring.tool_call_pairs(spark, folders["out"]))) == [
         (1, "c1", "paired", "first", -60_000),
         (2, "c1", "no_output", "search_documents", None),
         (3, "c1", "no_call", None, None),
@@ -172,20 +172,22 @@ def test_late_events_correct_their_hour(spark, folders, deliver):
         [first, later],
         lambda: monitoring.track_traffic(spark, folders["feed"], folders["out"], folders["checkpoint"]),
     )
-    assert written(spark, folders["out"]) == [(at(0), 3, 2, 1, 1, 2), (at(4980), 1, 1, 0, 0, 0)]
+    hours = sorted(tuples(monitoring.hourly_traffic(spark, folders["out"])))
+    assert hours == [(at(0), 3, 2, 1, 1, 2), (at(4980), 1, 1, 0, 0, 0)]
 
 
 def test_a_stop_between_counting_and_remembering_counts_nothing_twice(spark, folders, deliver, monkeypatch):
     def start():
         return monitoring.track_traffic(spark, folders["feed"], folders["out"], folders["checkpoint"])
 
-    def stop(*_):
+    def stop(*arguments):
+        write_batch(*arguments)
         raise ConnectionError("stopped")
 
     first = [event(1, 1, 0), event(2, 1, 100_000)]
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(VersionedTable, "append", stop)
+        patched.setattr(monitoring, "write_batch", stop)
         deliver("agent_events", [first], start)
     deliver("agent_events", [[*first, event(3, 1, 1)]], start)
-    assert written(spark, folders["out"], "n_events", "n_requests") == [(1, 1), (2, 1)]
-    assert not os.path.exists(f"{folders['checkpoint']}/state/0")
+    hours = monitoring.hourly_traffic(spark, folders["out"])
+    assert sorted(tuples(hours.select("n_events", "n_requests"))) == [(1, 1), (2, 1)]

@@ -1,26 +1,17 @@
-"""Named tables and versioned tables: overwrites, upserts, replays and stops."""
+"""Named tables, and folders of versions and batches: overwrites, replays and stops."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.sources import versioned
+from shelfmark.operators.changes import with_updates
 from shelfmark.sources.filesystem import Location
+from shelfmark.sources.folders import Version, current_version, next_version_folder, read_batches, write_batch
 from shelfmark.sources.tables import overwrite_table
-from shelfmark.sources.versioned import REMOVED, Batch, VersionedTable
 from tests.support import dicts, tuples
 
 
-def rows(spark, *pairs):
-    """Rows of key and value, where a null value removes the key."""
-    given = spark.createDataFrame(list(pairs), "key string, value int").coalesce(1)
-    return given.withColumn(REMOVED, F.isnull("value"))
-
-
-@pytest.fixture
-def stored(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "table"), key=["key"])
-    table.overwrite(rows(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    return table
+def refuse():
+    raise ValueError("not accepted")
 
 
 def test_overwriting_accepts_new_columns_and_keeps_old_ones(spark, database):
@@ -59,67 +50,62 @@ def test_a_failed_overwrite_keeps_the_old_rows_and_columns(spark, database, tmp_
     assert {path.name for path in tmp_path.iterdir()} <= {"a b%", "a b%.versions"}
 
 
-def test_a_lookup_sees_only_the_newest_rows_of_the_wanted_keys(spark, stored, either_plan):
-    stored.upsert(rows(spark, ("b", None), ("c", 6), ("d", 7)))
-    wanted = rows(spark, ("a", 0), ("a", 0), ("b", 0), ("c", 0), ("unknown", 0))
-    assert sorted(tuples(stored.lookup(wanted))) == [("a", 1), ("a", 2), ("c", 6)]
-    assert stored.lookup(wanted.where("value > 0")).count() == 0
-
-
-def test_upserts_replace_all_rows_of_a_key(spark, stored, either_plan):
-    before = stored.read()
-    stored.upsert(rows(spark, ("a", 5), ("b", None), ("c", None), ("unknown", None)))
-    stored.upsert(rows(spark, ("c", 6), ("d", 7)))
-    assert sorted(tuples(VersionedTable(spark, stored.folder).read())) == [("a", 5), ("c", 6), ("d", 7)]
-    assert before.count() == 4
-
-
-def test_compaction_drops_replaced_rows(spark, stored):
-    stored.upsert(rows(spark, ("a", 5), ("b", None)))
-    stored.compact()
-    assert (stored.n_stored_rows(), len(stored.live_folders())) == (2, 1)
-    assert sorted(tuples(stored.read())) == [("a", 5), ("c", 4)]
+@pytest.mark.parametrize("transactional", [False, True])
+def test_a_table_takes_the_given_format_and_keeps_it(spark, database, monkeypatch, transactional):
+    monkeypatch.setattr("shelfmark.sources.tables.TRANSACTIONAL_FORMATS", ["orc"] * transactional)
+    name = f"{database}.t"
+    overwrite_table(spark.range(1), name, "orc")
+    assert overwrite_table(spark.range(5, 7), name) == 2
+    with pytest.raises(ValueError, match="not accepted"):
+        overwrite_table(spark.range(9), name, accept=refuse)
+    assert sorted(tuples(spark.table(name))) == [(5,), (6,)]
+    assert all(file.endswith(".orc") for file in spark.table(name).inputFiles())
 
 
-def test_small_segments_are_folded_without_reviving_removed_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
-    table, expected = VersionedTable(spark, str(tmp_path), key=["key"]), {str(n): n for n in range(30)}
-    table.overwrite(rows(spark, *expected.items()))
-    base = table.live_folders()[0]
-    for key, value in [("1", None), ("2", 20), ("2", None), ("3", 30), ("1", 10), ("4", None)]:
-        table.upsert(rows(spark, (key, value)))
-        expected[key] = value
-    assert dict(tuples(table.read())) == {key: value for key, value in expected.items() if value is not None}
-    assert len(table.live_folders()) <= 3 and table.live_folders()[0] == base
+def test_updates_replace_all_rows_of_a_key(spark, either_plan):
+    built = spark.sql("VALUES ('a', 0, 1), ('a', 0, 2), ('b', 0, 3), ('c', 5, 4) AS rows(key, age, value)")
+    updates = spark.sql("VALUES ('a', 1, 5), ('a', 2, 6), ('a', 2, 7), ('c', 1, 8), ('d', 1, 9) AS rows(key, age, value)")
+    current = with_updates(built, updates, "key", F.col("age"))
+    assert sorted(value for _, _, value in tuples(current)) == [3, 6, 7, 8, 9]
 
 
-def test_a_replayed_batch_changes_nothing(spark, stored):
-    for batch in (Batch("one", 0), Batch("one", 0), Batch("two", 0), Batch("one", 1), Batch("two", 0)):
-        stored.append(rows(spark, (batch.stream_id, batch.number)), batch)
-    assert sorted(tuples(stored.read()))[4:] == [("one", 0), ("one", 1), ("two", 0)]
+def test_a_replayed_batch_changes_nothing_and_any_parquet_reader_sees_the_rows(spark, tmp_path):
+    for number, batch in enumerate(("one", "one", "two", "one")):
+        write_batch(spark.range(number, number + 1), str(tmp_path), batch)
+    for rows in (read_batches(spark, str(tmp_path)), spark.read.parquet(str(tmp_path)).select("id")):
+        assert sorted(tuples(rows)) == [(0,), (2,)]
 
 
-@pytest.mark.parametrize("write", ["overwrite", "append", "upsert"])
-def test_a_write_that_fails_half_way_leaves_the_old_state(spark, stored, write):
-    failing = spark.range(0, 8, 1, 4).selectExpr("'a' AS key", "int(if(id < 7, id, raise_error('stop'))) AS value")
+def test_a_batch_that_fails_or_is_refused_does_not_count_and_can_be_written_again(spark, tmp_path):
+    folder, failing = str(tmp_path), spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id")
     with pytest.raises(Exception, match="stop"):
-        getattr(stored, write)(failing)
-    assert sorted(tuples(stored.read())) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
+        write_batch(failing, folder, "batch")
+    with pytest.raises(ValueError, match="not accepted"):
+        write_batch(spark.range(8), folder, "batch", accept=refuse)
+    before = read_batches(spark, folder, "id bigint")
+    assert write_batch(spark.range(1), folder, "batch") == 1
+    assert (tuples(before), tuples(read_batches(spark, folder, "id bigint, new int"))) == ([], [(0, None)])
 
 
-def test_rows_of_another_shape_are_refused(spark, stored):
-    with pytest.raises(ValueError, match="holds"):
-        stored.append(spark.sql("SELECT 'a' AS key, 'text' AS value"))
+def test_only_the_newest_complete_version_counts(spark, tmp_path):
+    folder = str(tmp_path / "a [b]")
+    assert current_version(spark, folder) is None
+    for number in range(11):
+        Version(next_version_folder(spark, folder), {"number": number}).switch_to(spark)
+    unfinished = next_version_folder(spark, folder)
+    spark.range(1).write.parquet(unfinished)
+    assert current_version(spark, folder).properties == {"number": 10}
+    assert next_version_folder(spark, folder) > unfinished
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="No table"):
-        VersionedTable(spark, str(tmp_path)).read()
+    with pytest.raises(FileNotFoundError, match="No rows"):
+        read_batches(spark, str(tmp_path))
 
 
-def test_a_commit_file_is_never_replaced(spark, tmp_path):
-    commit = Location(spark, str(tmp_path / "1.json"))
-    commit.publish_text("first")
+def test_a_marker_is_never_replaced(spark, tmp_path):
+    marker = Location(spark, str(tmp_path / "1.json"))
+    marker.publish_text("first")
     with pytest.raises(FileExistsError):
-        commit.publish_text("second")
-    assert commit.read_text() == "first"
+        marker.publish_text("second")
+    assert marker.read_text() == "first"
