@@ -4,6 +4,9 @@ A window is the shortest stretch from or up to a line that is long enough to cou
 hash is its fingerprint. Equal windows choose the same line, so every repeated run is certain to share
 fingerprints with its earlier copy. Positions are joined on fingerprints, and each match is extended both
 ways over the line hashes that the two positions carry.
+
+Winnowing guarantees nothing for a run shorter than its window. Where such runs count, as a one-line footer does
+by default, a second pass gives shorter windows to just the lines that no found run covers.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -21,6 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shelfmark.functions.binding import bind
 from shelfmark.llm.corpus import ROW_KEY, doc_id, row_key, save, summary_by, text_or_empty, whole_row
 
+# The least number of lines in a window of the first pass, unless fewer have ``min_words``.
+WINDOW_LINES = 3
+
+# The 128-bit hashes of a row's non-blank lines end to end, and the words of each.
+LINES = "doc long, variant long, digests binary, n_words array<int>"
+
 # ``ahead`` holds the hashes of the chosen line and those after it, ``behind`` those before it, nearest first.
 POSITION = pa.struct(
     {
@@ -74,17 +84,57 @@ def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run must have at least one line and one word.")
 
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = hashed_lines(docs, min_words)
+    runs = matched_runs(winnow(lines, max(min_lines, WINDOW_LINES), min_words))
+    if min_lines < WINDOW_LINES:
+        runs = save(runs, "line-runs")
+        runs = runs.union(matched_runs(winnow(lines, min_lines, min_words, _by_row(runs))))
+    return _by_row(runs)
+
+
+def _by_row(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*ROW_KEY).agg(F.collect_set("run").alias("runs"))
+
+
+def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Read the texts once, and save their ``LINES``. Words are counted only until there are ``min_words``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, n_words = [], []
+            for text in batch["text"]:
+                lines = [line for line in map(bytes.strip, text.as_py().split(b"\n")) if line]
+                digests.append(b"".join(map(xxhash.xxh3_128_digest, lines)))
+                n_words.append([len(line.split(None, min_words)) for line in lines])
+            described = [pa.array(digests, pa.binary()), pa.array(n_words, pa.list_(pa.int32()))]
+            yield pa.record_batch([batch["doc"], batch["variant"], *described], [*ROW_KEY, "digests", "n_words"])
+
+    texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
+    return save(texts.mapInArrow(hashed, LINES), "line-hashes")
+
+
+def winnow(lines: DataFrame, min_lines: int, min_words: int, known: DataFrame | None = None) -> DataFrame:
+    """Save the ``POSITION`` of each line that some window chooses. Windows within ``known`` runs are left out.
+
+    Such a window has an earlier copy, so no other needs it as a partner.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (fingerprint, doc, variant, *place)
-                for doc, variant, text in zip(*batch.to_pydict().values())
-                for fingerprint, *place in _fingerprints(text, min_lines, min_words)
+                for doc, variant, digests, n_words, runs in zip(*batch.to_pydict().values())
+                for fingerprint, *place in _fingerprints(digests, n_words, runs or [], min_lines, min_words)
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, POSITION))
 
-    texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
-    positions = save(texts.mapInArrow(winnow, from_arrow_type(POSITION)), "line-fingerprints")
+    no_runs = F.array().cast("array<int>")
+    rows = lines.withColumn("runs", no_runs) if known is None else lines.join(known, ROW_KEY, "left")
+    return save(rows.mapInArrow(choose, from_arrow_type(POSITION)), "line-fingerprints")
+
+
+def matched_runs(positions: DataFrame) -> DataFrame:
+    """The row key and ``run`` of each match with an earlier position, extended both ways."""
     repeated = summary_by(positions, ["fingerprint"], n=F.count("*")).where("n > 1")
     place = F.struct(*ROW_KEY, "line", "behind", "ahead")
     candidates = positions.join(repeated, "fingerprint", "left_semi").select(
@@ -97,24 +147,27 @@ def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         (F.col("here.line") - _common_prefix("here.behind", "there.behind")).alias("first"),
         (F.col("here.line") + _common_prefix("here.ahead", "there.ahead") - 1).alias("last"),
     )
-    return matches.groupBy("here.doc", "here.variant").agg(F.collect_set(run).alias("runs"))
+    return matches.select("here.doc", "here.variant", run.alias("run"))
 
 
-def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple]:
+def _fingerprints(
+    digests: bytes, n_words: list[int], known: list[dict], min_lines: int, min_words: int
+) -> Iterator[tuple]:
     """Each chosen line's fingerprint and number, its neighbours' hashes, and the windows that chose it.
 
     One half of a line's 128-bit hash chooses and joins, the other compares. Neighbours reach as far as a
     window can, so the matches of a long run overlap and together cover it.
     """
-    lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
-    n_words = [len(line.split(None, min_words)) for line in lines]
-    halves = array("q", b"".join(map(xxhash.xxh3_128_digest, lines)))
+    halves = array("q", digests)
     keys, hashes = halves[::2], halves[1::2]
-    n_lines, windows = len(lines), defaultdict(list)
+    n_lines, windows = len(n_words), defaultdict(list)
+    ends = {run["first"]: run["last"] + 1 for run in sorted(known, key=lambda run: run["last"])}
+    covered_to = list(accumulate((ends.get(line, 0) for line in range(n_lines)), max))
     backwards = {(n_lines - end, n_lines - start) for start, end in _windows(n_words[::-1], min_lines, min_words)}
     for start, end in backwards.union(_windows(n_words, min_lines, min_words)):
-        chosen = min(range(start, end), key=keys.__getitem__)
-        windows[chosen].append(xxhash.xxh3_64_intdigest(hashes[start:end]) >> 1)
+        if end > covered_to[start]:
+            chosen = min(range(start, end), key=keys.__getitem__)
+            windows[chosen].append(xxhash.xxh3_64_intdigest(hashes[start:end]) >> 1)
     for line, choosers in windows.items():
         behind, ahead = hashes[max(0, line - min_lines) : line][::-1], hashes[line : line + min_lines + 1]
         yield keys[line], line, behind.tolist(), ahead.tolist(), choosers

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from corpus_pipeline import dedup_lines
-from shelfmark.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from shelfmark.llm import line_dedup
+from shelfmark.llm.line_dedup import drop_repeated_lines, hashed_lines, matched_runs, remove_repeated_lines, winnow
 from shelfmark.llm.queries import repeated_line_removal
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
@@ -17,7 +18,7 @@ def expected(rows, min_lines=1, min_words=50):
         yield doc, kept, len(lines), len(removed), removed
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 50), (3, 50), (6, 8)])
+@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 50), (2, 8), (3, 50), (6, 8)])
 def test_random_runs_match_brute_force(spark, min_lines, min_words):
     draw = random.Random(min_lines)
     lines = ["a", "b", "c", " a\r", "", " ", "d e f", "g h i j k l m n"]
@@ -40,6 +41,23 @@ def test_a_one_line_footer_stays_only_where_it_first_occurs(spark):
         assert sorted(tuples(found.select("doc_id", "text"))) == wanted
 
 
+def test_a_passage_is_found_by_few_fingerprints_and_their_extension(spark, monkeypatch):
+    passes = []
+
+    def recording(*arguments):
+        passes.append(winnow(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(line_dedup, "winnow", recording)
+    passage = prose(0, 300, words_per_line=3)
+    docs = documents(spark, [f"footer\n{passage}", f"head\n{passage}\nfooter"])
+    assert sorted(tuples(remove_repeated_lines(docs)))[1][1] == "head"
+    chosen, single = (sorted(line for (line,) in tuples(found.where("doc = 1").select("line"))) for found in passes)
+    assert len(chosen) < 65 and single == [0, 101]
+    runs = tuples(matched_runs(winnow(hashed_lines(docs, 50), 3, 50)).select("run.*"))
+    assert {line for first, last in runs for line in range(first, last + 1)} == set(range(1, 101))
+
+
 def test_a_run_is_found_although_its_lines_first_occurred_apart(spark):
     found = remove_repeated_lines(documents(spark, ["c\nx\nb\ny\na", "a\nb\nc", "z\na\nb\nc"]), min_lines=3)
     assert [row[1] for row in sorted(tuples(found))] == ["c\nx\nb\ny\na", "a\nb\nc", "z"]
