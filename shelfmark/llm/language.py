@@ -16,7 +16,6 @@ from shelfmark.llm.corpus import doc_id, text_or_empty, whole_row
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
-MAX_LANGUAGES = 256
 
 # Besides twice the wanted sample, about this many more rows enter the final draw, so that it never falls short.
 SPARE_DRAWS = 32
@@ -34,19 +33,21 @@ IGNORED = (string.punctuation + string.digits).encode()
 VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
-def learn_dictionaries(docs: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 1000) -> dict[str, bytes]:
+def learn_dictionaries(
+    docs: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 1000, max_languages: int = 256
+) -> dict[str, bytes]:
     """A raw-content dictionary for each value of ``lang``, the commonest first, from a bounded sample.
 
     The sample holds ``docs_per_language`` rows, drawn by hash, and ``excerpt_chars`` from the middle of
     each, where headers and footers are least likely. Only draws that stand a chance are shuffled, so a
     dominant language is no hot key. Rows without a language or without a letter teach nothing, and equal
-    excerpts count once. More than ``MAX_LANGUAGES`` languages are refused.
+    excerpts count once. Each language costs every text one more encoding, so more than ``max_languages`` are refused.
     """
     text, lang = text_or_empty(), F.col("lang").cast("string").alias("lang")
     labelled = docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-    languages = labelled.groupBy(lang).count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
+    languages = labelled.groupBy(lang).count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang holds more than {max_languages} languages. Raise max_languages.")
 
     sizes = F.create_map(*(F.lit(value) for language in languages for value in language)).cast("map<string,bigint>")
     draw = F.xxhash64(doc_id(), text) / 2.0**64 + 0.5

@@ -22,8 +22,7 @@ from shelfmark.llm.corpus import doc_id, shuffle_partitions, text_or_empty, whol
 from shelfmark.llm.pfair import Schedule, Turn
 from shelfmark.session import MAX_TASKS, checkpoint
 
-MAX_SOURCES = 50_000
-TURN = pa.struct(dict.fromkeys(Turn._fields, pa.int64()))
+TURN = pa.struct({**dict.fromkeys(Turn._fields, pa.int64()), "weight_in_force": pa.float64()})
 
 Source = str | None
 
@@ -40,7 +39,8 @@ class Mixture:
     go on in their proportions, so all text is placed and the surplus of a large source comes last.
     A ``budget`` below 1 ends this mix after that part of all blocks.
 
-    Weights are not rounded, and ``slots_per_task`` has no effect on the result.
+    Weights are not rounded, and ``slots_per_task`` has no effect on the result. Every task holds a few numbers
+    for each source, so a table with more than ``max_sources`` of them is refused.
     """
 
     weights: Mapping[Source, float] | None = None
@@ -49,6 +49,7 @@ class Mixture:
     block_chars: int = 8192
     slots_per_task: int = 1 << 16
     seed: int = 0
+    max_sources: int = 50_000
 
     def __post_init__(self):
         if not (0 < self.budget <= 1 and self.block_chars > 0 and self.slots_per_task > 0):
@@ -62,14 +63,14 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     The columns are ``doc_id``, ``source``, its ``weight``, ``start`` and ``length`` (characters of the text),
     ``block`` (within the source), ``offset`` (within the block), and the block's ``release``, ``deadline``
-    and ``slot``. Reading by ``slot`` and ``offset`` gives the mix, and ``weight`` is the source's share of it until
-    the first source is used up. Text that given weights or a budget leave out is listed with null for release,
-    deadline and slot. No text is shuffled, and a hot source is numbered by many tasks.
+    and ``slot``. Reading by ``slot`` and ``offset`` gives the mix. ``weight`` is the source's share at the start,
+    and ``weight_in_force`` its share when the block is released, which rises as other sources are used up. Text
+    that given weights or a budget leave out has nulls for that share, release, deadline and slot. No text is
+    shuffled, and a hot source is numbered by many tasks.
 
     A null source is a source like any other. A null or empty text is one stretch of length 0. Rows with
     null or repeated ids are placed each by itself. Equal deadlines go to the first source by name, and an
     empty table gives an empty result. A very long text spans many blocks, and other columns are ignored.
-    More than ``MAX_SOURCES`` sources are refused.
     """
     rows, buckets, sizes = _in_buckets(docs, doc_id(), mixture)
     size, begin, end = mixture.block_chars, F.col("chars_before"), F.col("chars_before") + F.col("n_chars")
@@ -86,6 +87,7 @@ def schedule_blocks(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         "release",
         "deadline",
         "slot",
+        "weight_in_force",
     )
 
 
@@ -127,9 +129,9 @@ def _in_buckets(docs: DataFrame, carried: Column, mixture: Mixture) -> tuple[Dat
     ).withColumn("bucket", F.struct("source", F.shiftright("draw", 64 - bucket_bits).alias("number")))
 
     buckets = checkpoint(rows.groupBy("bucket").agg(F.sum("n_chars").alias("n_chars")))
-    totals = buckets.groupBy("bucket.source").agg(F.sum("n_chars")).orderBy("source").take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"The column source holds more than {MAX_SOURCES} sources.")
+    totals = buckets.groupBy("bucket.source").agg(F.sum("n_chars")).orderBy("source").take(mixture.max_sources + 1)
+    if len(totals) > mixture.max_sources:
+        raise ValueError(f"The column source holds more than {mixture.max_sources} sources. Raise max_sources.")
 
     start = _earlier("bucket.source", "bucket.number")
     ranges = buckets.select("bucket", start.alias("bucket_start"), (start + F.col("n_chars")).alias("bucket_end"))
@@ -164,7 +166,8 @@ def _with_slots(blocks: DataFrame, sizes: dict[Source, int], mixture: Mixture) -
 
     def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in (first for batch in batches for first in batch["id"].to_pylist()):
-            own = list(islice(schedule.turns(first), min(step, n_slots - first)))
+            turns = islice(schedule.turns(first), min(step, n_slots - first))
+            own = [(*turn, schedule.weight_at(turn.number, turn.release)) for turn in turns]
             yield pa.RecordBatch.from_struct_array(pa.array(own, TURN))
 
     spark = blocks.sparkSession

@@ -71,6 +71,14 @@ class Schedule:
             if served[number] < self.sizes[number]:
                 heapq.heappush(waiting, (next_release, number))
 
+    def weight_at(self, number: int, slot: int) -> float:
+        """A source's part of the flow at the start of a slot, if it isn't used up by then."""
+
+        def lasts(one: _Phase) -> bool:
+            return one.size * one.flowing > (slot - one.spent) * one.share
+
+        return self.shares[number] / self.phases[bisect_left(self.phases, True, key=lasts)].flowing
+
     def _reached(self, number: int, block: int) -> tuple[int, int]:
         """When the flow reaches the start of a block, in slots, rounded down and up."""
         share = self.shares[number]

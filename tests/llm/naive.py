@@ -145,9 +145,34 @@ def ranked_documents(docs, items, k=10, k1=8, b=75):
     for item, text in items:
         asked = terms(text)
         scores = [
-            (sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + k1 * m)) for term in asked if term in bag), doc)
+            (sum(weights[t] * (10**9 * bag[t] // (1000 * bag[t] + k1 * m)) for t in asked if t in bag), doc)
             for (doc, bag), m in zip(bags, factors)
         ]
         best = sorted((hit for hit in scores if hit[0] > 0), key=lambda hit: (-hit[0], nulls_last(hit[1])))
         for rank, (score, doc) in enumerate(best[:k], 1):
             yield item, rank, doc, score
+
+
+def fair_schedule(shares, sizes):
+    """Follow the ideal flow from block to block, then fill each slot by looking at all blocks.
+
+    Gives each block's source, number, release, deadline and slot, and its source's part of the flow at release.
+    """
+    flowed, now, reached = [Fraction(0)] * len(shares), Fraction(0), [[0] for _ in shares]
+    while live := [one for one, size in enumerate(sizes) if flowed[one] < size]:
+        rates = {one: Fraction(shares[one], sum(shares[other] for other in live)) for one in live}
+        step = min((len(reached[one]) - flowed[one]) / rates[one] for one in live)
+        now += step
+        for one in live:
+            flowed[one] += step * rates[one]
+            reached[one] += [now] * (flowed[one] == len(reached[one]))
+    blocks = [
+        (math.ceil(end), one, block, math.floor(start))
+        for one, times in enumerate(reached)
+        for block, (start, end) in enumerate(pairwise(times))
+    ]
+    for slot in range(sum(sizes)):
+        blocks.remove(chosen := min(block for block in blocks if block[3] <= slot))
+        deadline, one, block, release = chosen
+        flowing = sum(share for share, times in zip(shares, reached) if times[-1] > release)
+        yield one, block, release, deadline, slot, shares[one] / flowing

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 
 from shelfmark.llm.mixing import Mixture, schedule_blocks
 from shelfmark.llm.pfair import Schedule
+from tests.llm import naive
 from tests.llm.samples import bag, documents
 from tests.support import tuples
 
@@ -46,3 +48,12 @@ def test_many_tasks_give_the_schedule_of_one(spark):
     docs = documents(spark, [(size, "x" * size, None, str(size)) for size in (1, 7, 30, 200)])
     one, many = (schedule_blocks(docs, Mixture(block_chars=1, slots_per_task=n_slots)) for n_slots in (1000, 37))
     assert bag(tuples(one)) == bag(tuples(many))
+
+
+def test_the_schedule_and_the_weights_in_force_match_brute_force():
+    draw = random.Random(0)
+    for n_sources in [1, 2, 3, 7] * 25:
+        shares, sizes = ([draw.randint(1, 12) for _ in range(n_sources)] for _ in range(2))
+        schedule = Schedule(shares, sizes)
+        found = [(*turn, schedule.weight_at(turn.number, turn.release)) for turn in schedule.turns()]
+        assert found == list(naive.fair_schedule(shares, sizes))
