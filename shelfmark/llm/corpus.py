@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,15 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """Rows of a file table by file name and row, since Spark reads the largest files first. Others stay as they are."""
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows
+    return rows.orderBy(source["file_path"], source["row_index"])
+
+
 def summary_by(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """The named aggregates for each key, to be joined back to rows among which a key may be hot.
 

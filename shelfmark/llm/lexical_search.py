@@ -184,7 +184,8 @@ def _score(shared: Broadcast, k1: int, k: int, batches: Iterator[pa.RecordBatch]
         if len(classes) > k:
             floors = np.maximum(floors, np.partition(scores, -k, axis=0)[-k])
         rows, places = np.nonzero(scores >= floors)
-        found = pa.record_batch({"item": places, "score": scores[rows, places], "members": classes["members"].take(rows)})
+        members = classes["members"].take(rows)
+        found = pa.record_batch({"item": places, "score": scores[rows, places], "members": members})
         best = found if best is None else pa.concat_batches([best, found])
 
         places, scores = best["item"].to_numpy(), best["score"].to_numpy()

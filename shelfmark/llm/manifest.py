@@ -192,7 +192,8 @@ def _hand_down(tiers: list[DataFrame], tops: DataFrame, shape: _Shape) -> DataFr
         heads = tops.join(blocks.where("n_blocks = 1").select("tree", "block"), "tree")
         if placed is not None:
             child = (F.col("block") * shape.block_size + F.col("slot")).alias("block")
-            heads = heads.unionByName(_inputs(placed, "tree", "block", *carried).select("tree", child, "above", *carried))
+            children = _inputs(placed, "tree", "block", *carried).select("tree", child, "above", *carried)
+            heads = heads.unionByName(children)
         placed = blocks.join(heads.hint("merge"), ["tree", "block"])
     return placed
 
@@ -208,7 +209,8 @@ def _inputs(blocks: DataFrame, *carried: str, edits: Column | None = None) -> Da
     def described(digest: Column, slot: Column) -> Column:
         def ancestor(level: Column, height: Column) -> Column:
             at = F.floor(slot / F.pow(fanout, height)).cast("int")
-            return F.struct(F.slice(level, at - at % fanout + 1, fanout).alias("children"), (at % fanout).alias("place"))
+            children = F.slice(level, at - at % fanout + 1, fanout)
+            return F.struct(children.alias("children"), (at % fanout).alias("place"))
 
         within = F.transform(F.slice(levels, 1, F.size(levels) - 1), ancestor)
         fields = {"slot": slot, "label": F.col("labels")[slot], "digest": digest, "above": F.concat(within, "above")}

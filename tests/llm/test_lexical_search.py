@@ -24,7 +24,7 @@ def odd_tables():
     return [*docs, docs[-1]], [*enumerate(asked), (None, "𝒜"), (50, "b"), (50, "b"), (50, "é")]
 
 
-@pytest.mark.parametrize(("k", "k1", "b", "block_bytes"), [(10, 8, 75, 1 << 20), (3, 12, 100, 500), (1000, 0, 0, 1 << 20)])
+@pytest.mark.parametrize(("k", "k1", "b", "block_bytes"), [(10, 8, 75, 9999), (3, 12, 100, 500), (1000, 0, 0, 9999)])
 def test_odd_rows_match_brute_force_in_any_blocks(spark, monkeypatch, k, k1, b, block_bytes):
     monkeypatch.setattr(lexical_search, "SCORES_PER_SLICE", 300)
     docs, asked = odd_tables()
@@ -55,7 +55,9 @@ def test_the_query_matches_brute_force(spark, data_dir):
     assert bag(tuples(benchmark_matches(spark, data_dir))) == bag(naive.ranked_documents(docs, asked))
 
 
-@pytest.mark.parametrize(("texts", "asked"), [([], [(1, "a")]), (["a"], []), ([None, "?"], [(1, "a")]), (["a"], [(1, "")])])
+@pytest.mark.parametrize(
+    ("texts", "asked"), [([], [(1, "a")]), (["a"], []), ([None, "?"], [(1, "a")]), (["a"], [(1, "")])]
+)
 def test_a_side_without_rows_or_terms_gives_no_hits(spark, texts, asked):
     found = rank_documents(documents(spark, texts), items(spark, asked))
     assert found.isEmpty() and found.columns == ["item_id", "rank", "doc_id", "score"]

@@ -25,8 +25,8 @@ def corpus():
         (n * 7919 % 1009 - 500, source, [None, "en", ""][n % 3], [n, None][n % 2], texts[n % len(texts)])
         for n, source in enumerate(sources)
     ]
-    repeated = (2000, "a", "en", 1, "twice\nover")
-    return [*rows, repeated, repeated, (2000, "a", "en", 1, "other"), (None, "c", None, None, prose(0, 90_000, "ab", 9))]
+    repeated, long = (2000, "a", "en", 1, "twice\nover"), prose(0, 90_000, "ab", 9)
+    return [*rows, repeated, repeated, (2000, "a", "en", 1, "other"), (None, "c", None, None, long)]
 
 
 def joined_lines(row):
