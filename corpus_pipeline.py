@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.corpus import save
+from shelfmark.llm.corpus import in_written_order, save
 from shelfmark.llm.language import drop_unidentified, learn_dictionaries
 from shelfmark.llm.line_dedup import drop_repeated_lines
 from shelfmark.llm.mixing import mix_documents
@@ -62,20 +62,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave all documents with the large sources damped, so that the surplus of those comes last.
 
     Rows without a source form one source. A null or empty text takes no room, and repeated rows are
-    placed one after the other.
+    placed one after the other. Equal deadlines go to the first source by name.
     """
     tune(spark)
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack neighbouring documents of the mix into sequences of 4096 tokens.
+    """Pack neighbouring documents of the mix into sequences of 4096 tokens, whose ids ascend with the mix.
 
     Every row is packed, also a repeated one. A null or empty text is just the end token, and only a text
-    longer than a sequence is cut.
+    longer than a sequence is cut. Pieces of equal length are placed in the order of the mix.
     """
     tune(spark)
-    return pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS, keep_order=True)
+    return pack_pieces(standard_pieces(in_written_order(docs)), SEQUENCE_TOKENS, keep_order=True)
 
 
 STAGES = [
