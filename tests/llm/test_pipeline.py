@@ -55,6 +55,22 @@ def test_near_dedup_keeps_exactly_the_first_of_each_group(staged):
     assert texts(staged["near_dedup"]).keys() - {None} == firsts
 
 
+def test_sequence_ids_follow_the_written_order_across_files(spark):
+    # Made-up texts that each fill more than half a sequence. The later files are the larger ones.
+    texts = [prose(number, 1300 + 20 * number) for number in range(12)]
+    mixed = save(documents(spark, texts).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"), "mix")
+    assert tuples(mixed.select("doc_id")) != [(number,) for number in range(12)]
+    firsts = corpus_pipeline.pack_sequences(spark, mixed, "").where("piece = 0").orderBy("sequence_id")
+    assert tuples(firsts.select("doc_id", "offset")) == [(number, 0) for number in range(12)]
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "source_mixing", "packing"])
+def test_each_later_stage_takes_nulls_empty_texts_and_ties(spark, name):
+    rows = [(1, None), (2, ""), (None, None), (3, "ab"), (4, "cd")]
+    passed = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "")
+    assert bag(tuples(passed.select("doc_id"))) == bag(row[:1] for row in rows)
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
