@@ -11,13 +11,14 @@ equal anchors, and neighbouring windows mostly do. The job runs in four steps:
    repeats if a neighbour in that order starts with it.
 4. Send the findings back to the documents and cut.
 
-An anchor in very many fragments is spread over all shards, whose findings are then merged by window.
+A shard with too many distinct fragments is cut again under longer anchors, which equal windows still share,
+until every shard is small. That ends at the latest when the anchor is the whole window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -27,11 +28,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import each_group, flat_bytes, owners, ranges, text_slices
+from shelfmark.llm.arrays import each_group, flat_bytes, offsets_of, owners, ranges, text_slices
 from shelfmark.llm.corpus import ROW_KEY, doc_id, grouped_by, row_key, save, text_or_empty
 from shelfmark.llm.prefix_free import RollingHash, suffix_array
+from shelfmark.session import NARROW_ROW_BYTES, broadcast_within_limit, checkpoint_measured, lookup_side
 
 SLICE_BYTES = 2 << 20
+SPLIT_SLICE_BYTES = 256 << 10
 STRETCH_WINDOWS = 1 << 15
 MAX_FRAGMENT_WINDOWS = 256
 
@@ -39,8 +42,8 @@ MAX_FRAGMENT_WINDOWS = 256
 FRAGMENTS_PER_ARRAY = 256
 
 FRAGMENTS = "doc long, variant long, start int, n_windows int, anchor long, digest long, periodic boolean"
-FETCHED = "shard long, crowded boolean, copied boolean, doc long, variant long, start int, text binary"
-FINDINGS = "high long, low long, lone boolean, doc long, variant long, start int, n_windows int"
+FETCHED = "shard long, copied boolean, doc long, variant long, start int, text binary"
+RUNS = "doc long, variant long, start int, n_windows int"
 CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
@@ -52,7 +55,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor:
     documents. ``spans`` are the maximal removed runs, as ``start`` and exclusive ``end``. A cut may fall
     inside a character, so decode ``kept`` leniently.
 
-    ``max_per_anchor`` bounds the fragments that one suffix array must hold, and changes no result.
+    ``max_per_anchor`` bounds the distinct fragments that one suffix array must hold, and changes no result.
 
     A null text is the empty one, and a text shorter than ``length`` is kept whole. Every row is a document
     of its own, also with a null or repeated id, so a repeated row is a copy. An empty table gives an empty
@@ -61,49 +64,79 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, max_per_anchor:
     if length < 1:
         raise ValueError("A repeated string must have at least one byte.")
     texts = docs.select(doc_id(), *row_key(), text_or_empty().cast("binary").alias("text"))
-    suspects = _suspects(texts, length, max_per_anchor)
-
-    place = F.struct(*ROW_KEY, "start", "n_windows")
-    distinct = suspects.groupBy("anchor", "digest", "crowded").agg(F.min(place).alias("at"), F.count("*").alias("n"))
-    wanted = F.struct(
-        F.when(F.col("crowded"), F.col("digest")).otherwise(F.col("anchor")).alias("shard"),
-        "crowded",
-        (F.col("n") > 1).alias("copied"),
-        "at.start",
-        "at.n_windows",
-    )
-    by_row = distinct.groupBy("at.doc", "at.variant").agg(F.collect_list(wanted).alias("wanted"))
-    # Both joins with the texts are the same outer join, so that they share one shuffle of them.
-    fragments = texts.join(by_row, ROW_KEY, "left").mapInArrow(partial(_fetch, length), FETCHED)
-    findings = grouped_by(fragments, "shard").mapInArrow(partial(_search_shards, length), FINDINGS)
-    lone = (
-        findings.groupBy("high", "low")
-        .agg(
-            (F.bool_and("lone") & (F.count("*") == 1)).alias("lone"),
-            *(F.min(column).alias(column) for column in (*ROW_KEY, "start", "n_windows")),
-        )
-        .where("lone")
-    )
-    marks = (
-        suspects.withColumn("lone", F.lit(False))
-        .unionByName(lone, allowMissingColumns=True)
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "n_windows", "lone")).alias("marks"))
-    )
+    suspects = suspect_fragments(texts, length)
+    lone = lone_runs(shard_fragments(texts, suspects, length, max_per_anchor), length)
+    runs = suspects.select(lone.columns).withColumn("lone", F.lit(False)).union(lone.withColumn("lone", F.lit(True)))
+    marks = runs.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "n_windows", "lone")).alias("marks"))
     return texts.join(marks, ROW_KEY, "left").mapInArrow(partial(_cut, length), CUT)
 
 
-def _suspects(texts: DataFrame, length: int, max_per_anchor: int) -> DataFrame:
-    """The fragments that could hold a repeated window, and whether their anchor is ``crowded``."""
-    fragments = save(texts.drop("doc_id").mapInArrow(partial(_fragments, length), FRAGMENTS), "fragments")
-    anchors = fragments.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("n")).where("n > 1")
-    shared = save(anchors.select("anchor", (F.col("n") > max_per_anchor).alias("crowded")), "anchors")
+def suspect_fragments(texts: DataFrame, length: int) -> DataFrame:
+    """The fragments that could hold a repeated window. ``texts`` has the ``ROW_KEY`` and a binary ``text``."""
+    fragments = save(texts.select(*ROW_KEY, "text").mapInArrow(partial(_fragments, length), FRAGMENTS), "fragments")
+    anchors = fragments.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("n"))
+    shared = save(anchors.where("n > 1").select("anchor"), "anchors")
     return save(fragments.drop("periodic").join(shared, "anchor"), "suspects")
 
 
+def shard_fragments(texts: DataFrame, suspects: DataFrame, length: int, max_per_anchor: int) -> DataFrame:
+    """The bytes of the distinct suspects, in shards of bounded size that keep equal windows together.
+
+    A ``copied`` fragment stands for several equal ones, so all its windows repeat.
+    """
+    place = F.min(F.struct(*ROW_KEY, "start", "n_windows")).alias("at")
+    distinct = suspects.groupBy("anchor", "digest").agg(place, (F.count("*") > 1).alias("copied"))
+    roomy, crowded = _by_room(distinct.select(F.col("anchor").alias("shard"), "copied", "at.*"), max_per_anchor)
+    fetch, gram = partial(_fetch, length), _first_gram(length)
+    # The findings meet the texts in the same outer join, so that the two share one shuffle of them.
+    shards = [texts.join(_wanted_by_row(roomy), ROW_KEY, "left").mapInArrow(fetch, FETCHED)]
+    if crowded is not None:
+        wanted = lookup_side(_wanted_by_row(crowded), F.size("wanted") * NARROW_ROW_BYTES)
+        crowded = texts.join(wanted, ROW_KEY).mapInArrow(fetch, FETCHED)
+    while crowded is not None and gram < length:
+        # The first pass cuts a fragment in two, the next each part in four, and so on.
+        gram = length - (length - gram) // 2 ** len(shards)
+        roomy, crowded = _by_room(_under_longer_anchors(crowded, length, gram), max_per_anchor)
+        shards.append(roomy)
+    # What is left holds one window per shard, in runs of at most MAX_FRAGMENT_WINDOWS different lengths.
+    return reduce(DataFrame.unionByName, shards if crowded is None else [*shards, crowded])
+
+
+def lone_runs(shards: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that no neighbour in their shard's suffix order starts with."""
+    return grouped_by(shards, "shard").mapInArrow(partial(_search_shards, length), RUNS)
+
+
+def _first_gram(length: int) -> int:
+    return (length + 2) // 3
+
+
+def _by_room(fragments: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The fragments of the shards that hold up to ``limit``, and those of the others if there are any."""
+    fragments = save(fragments, "shards")
+    oversized = fragments.groupBy("shard").count().where(F.col("count") > limit).select("shard")
+    oversized, seen = checkpoint_measured(oversized, n=F.count("*"))
+    if not seen["n"]:
+        return fragments, None
+    oversized = broadcast_within_limit(oversized, seen["n"] * NARROW_ROW_BYTES)
+    return fragments.join(oversized, "shard", "left_anti"), fragments.join(oversized, "shard", "left_semi")
+
+
+def _wanted_by_row(fragments: DataFrame) -> DataFrame:
+    wanted = F.collect_list(F.struct("shard", "copied", "start", "n_windows"))
+    return fragments.groupBy(*ROW_KEY).agg(wanted.alias("wanted"))
+
+
+def _under_longer_anchors(fragments: DataFrame, length: int, gram: int) -> DataFrame:
+    """The distinct parts of the fragments under anchors of ``gram`` bytes. Only a lone part's place matters."""
+    parts = fragments.mapInArrow(partial(_split, length, gram), FETCHED)
+    copied = (F.bool_or("copied") | (F.count("*") > 1)).alias("copied")
+    return parts.groupBy("shard", "text").agg(copied, *(F.min(name).alias(name) for name in (*ROW_KEY, "start")))
+
+
 def _fragments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each text's windows into fragments. A ``periodic`` one holds its anchor twice, so it may repeat itself."""
-    gram = (length + 2) // 3
+    gram = _first_gram(length)
     hash_grams = RollingHash(gram)
     for batch in text_slices(batches, SLICE_BYTES):
         data, offsets = flat_bytes(batch["text"])
@@ -161,46 +194,64 @@ def _fetch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         batch, previous = batch.filter([key != before for before, key in pairwise(keys)]), keys[-1]
         data, offsets = flat_bytes(batch["text"])
         rows, wanted = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten()
-        shard, crowded, copied, start, n_windows = wanted.flatten()
+        shard, copied, start, n_windows = wanted.flatten()
         starts = offsets[rows] + start.to_numpy()
         texts = pa.array(_views(data, starts, starts + n_windows.to_numpy() + length - 1), pa.binary())
         yield pa.record_batch(
-            [shard, crowded, copied, batch["doc"].take(rows), batch["variant"].take(rows), start, texts],
-            ["shard", "crowded", "copied", *ROW_KEY, "start", "text"],
+            [shard, copied, batch["doc"].take(rows), batch["variant"].take(rows), start, texts],
+            ["shard", "copied", *ROW_KEY, "start", "text"],
         )
 
 
-def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Report the runs of windows that occur once, each under the 128-bit hash of its first window.
+def _split(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut fetched fragments into the runs of windows that share an anchor of ``gram`` bytes.
 
-    Under a crowded anchor another shard may hold a twin, so there every distinct window is reported singly.
+    Such anchors start on a grid through the first anchor, so spaced that just one of them fits into a window.
+    Equal windows hold their first anchor at the same place, and therefore the same longer one.
     """
+    first_gram, spacing = _first_gram(length), length - gram + 1
+    hash_first, hash_longer = RollingHash(first_gram), RollingHash(gram)
+    for batch in text_slices(batches, SPLIT_SLICE_BYTES):
+        data, offsets = flat_bytes(batch["text"])
+        n_grams, n_windows = np.diff(offsets) - first_gram + 1, np.diff(offsets) - length + 1
+        grams, windows = ranges(offsets[:-1], n_grams), ranges(offsets[:-1], n_windows)
+        hashes = hash_first(data)[grams]
+        places = grams[hashes == np.repeat(np.minimum.reduceat(hashes, offsets_of(n_grams)[:-1]), n_grams)]
+        anchors = hash_longer(data)[windows + (places[np.searchsorted(places, windows)] - windows) % spacing]
+
+        rows = owners(offsets_of(n_windows))
+        cuts = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])))
+        starts, rows = windows[cuts], rows[cuts]
+        ends = starts + np.diff(cuts, append=len(windows)) + length - 1
+        yield pa.record_batch(
+            {
+                "shard": anchors[cuts].view(np.int64),
+                **{name: batch[name].take(rows) for name in ("copied", *ROW_KEY)},
+                "start": (batch["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
+                "text": pa.array(_views(data, starts, ends), pa.binary()),
+            }
+        )
+
+
+def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Report the runs of windows that occur once."""
     for batch in each_group(batches, "shard", FRAGMENTS_PER_ARRAY):
         data, offsets = flat_bytes(batch["text"])
         fragment_of = owners(offsets)
-        copied, crowded = (batch[name].to_numpy(zero_copy_only=False)[fragment_of] for name in ("copied", "crowded"))
         order = suffix_array(data, offsets, length)
         opens = np.append(True, ~_same_windows(data, order[:-1], order[1:], length))
-        lone = np.zeros(len(data), bool)
-        lone[order[opens & np.append(opens[1:], True)]] = True
-        lone &= ~copied
-
-        settled = np.flatnonzero(lone & ~crowded)
-        breaks = np.flatnonzero(np.diff(settled + fragment_of[settled], prepend=-2) != 1)
-        unsettled = order[opens & crowded[order]]
-        starts = np.append(settled[breaks], unsettled)
-        n_windows = np.append(np.diff(breaks, append=len(settled)), np.ones_like(unsettled))
-        rows = fragment_of[starts]
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, _views(data, starts, starts + length))), np.int64)
+        is_lone = np.zeros(len(data), bool)
+        is_lone[order[opens & np.append(opens[1:], True)]] = True
+        lone = np.flatnonzero(is_lone & ~batch["copied"].to_numpy(zero_copy_only=False)[fragment_of])
+
+        breaks = np.flatnonzero(np.diff(lone + fragment_of[lone], prepend=-2) != 1)
+        rows = fragment_of[lone[breaks]]
         yield pa.record_batch(
             {
-                "high": hashes[::2],
-                "low": hashes[1::2],
-                "lone": lone[starts],
                 "doc": batch["doc"].take(rows),
                 "variant": batch["variant"].take(rows),
-                "start": (batch["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
-                "n_windows": n_windows.astype(np.int32),
+                "start": (batch["start"].to_numpy()[rows] + lone[breaks] - offsets[rows]).astype(np.int32),
+                "n_windows": np.diff(breaks, append=len(lone)).astype(np.int32),
             }
         )
 

@@ -5,11 +5,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import flat_bytes
+from shelfmark.llm.corpus import row_key
 from shelfmark.llm.prefix_free import suffix_array
 from shelfmark.llm.queries import repeated_string_removal
-from shelfmark.llm.substring_dedup import remove_repeated_strings
+from shelfmark.llm.substring_dedup import lone_runs, remove_repeated_strings, shard_fragments, suspect_fragments
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
 from tests.support import plan_of, table, tuples
@@ -42,6 +44,27 @@ def test_random_strings_match_brute_force_also_under_crowded_anchors(spark, leng
     assert_matches_brute_force(spark, list(enumerate([*texts, "xyz"])), length, max_per_anchor=max_per_anchor)
 
 
+def near_copies(n_copies):
+    """Made-up copies of one text, each with one word of its own."""
+    words, draw = prose(3, 120).split(), random.Random(3)
+    places = (draw.randrange(len(words)) for _ in range(n_copies))
+    return [" ".join([*words[:at], f"{number}x{number}", *words[at + 1 :]]) for number, at in enumerate(places)]
+
+
+def test_shards_stay_small_and_findings_grow_with_a_group_of_near_copies(spark):
+    n_findings = []
+    for n_copies in (800, 4000):
+        texts = documents(spark, near_copies(n_copies)).select(*row_key(), F.col("text").cast("binary"))
+        shards = shard_fragments(texts, suspect_fragments(texts, 200), 200, max_per_anchor=1024)
+        assert shards.groupBy("shard").count().agg(F.max("count")).first()[0] <= 1024
+        n_findings.append(lone_runs(shards, 200).count())
+    assert n_findings[1] < 10 * n_findings[0] and n_findings[1] < 10 * 4000
+
+
+def test_near_copies_match_brute_force_however_often_their_shards_are_split(spark):
+    assert_matches_brute_force(spark, list(enumerate(near_copies(1500))), 200, max_per_anchor=16)
+
+
 def test_edges_overlaps_and_odd_rows(spark):
     exact, short, split, twice = (prose(seed, 60)[:size] for seed, size in enumerate([200, 199, 200, 230]))
     texts = [*ODD_TEXTS, f"1{exact}2", exact, f"3{short}4", f"5{short}6", split[:100], split[100:], split]
