@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfmark.functions.binding import bind
-from shelfmark.llm.corpus import ROW_KEY, doc_id, row_key, save, summary_by, text_or_empty, whole_row
+from shelfmark.llm.corpus import ROW_KEY, doc_id, id_and_text, row_key, save, summary_by, text_or_empty, whole_row
 
 # The least number of lines in a window of the first pass, unless fewer have ``min_words``.
 WINDOW_LINES = 3
@@ -79,6 +79,18 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_words: int = 50
     return shortened.where((F.size("removed_lines") == 0) | F.col("row.text").rlike(NOT_BLANK)).select("row.*")
 
 
+def texts_before_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the originals that ``docs`` holds with some of their lines deleted.
+
+    A text that is unchanged, or that has a line which the original lacks, gives no row. Nor does a null id, and
+    of several texts under one id just one is looked up.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    rests = summary_by(id_and_text(docs), ["doc_id"], rest=F.min(lines))
+    shortened = (F.size("rest") < F.size(lines)) & (F.size(F.array_except("rest", lines)) == 0)
+    return save(id_and_text(originals).join(rests, "doc_id").where(shortened).drop("rest"), "earlier-texts")
+
+
 def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """For each row that has any, the ``runs`` to delete, as first and last number among its non-blank lines."""
     if min_lines < 1 or min_words < 1:

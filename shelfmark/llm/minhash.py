@@ -51,6 +51,11 @@ class MinHash:
         if self.bits not in (1, 2, 4, 8) or self.n_hashes < 1 or self.n_hashes * self.bits % 64:
             raise ValueError("Signatures must fill whole 64-bit words with 1, 2, 4 or 8 bits for each minimum.")
 
+    @cached_property
+    def fraction(self) -> Fraction:
+        """The threshold for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @cached_property
     def band_rows(self) -> int:
         """The most minima that a band can have, for the fewest chance candidates."""
@@ -64,9 +69,20 @@ class MinHash:
         tails = accumulate(comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in range(n + 1))
         return self._corrected(n - next(k for k, tail in enumerate(tails) if tail > self.max_miss) + 0.5)
 
+    def shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set as ascending 64-bit hashes."""
+        vocabulary, ids, offsets = split_words(pc.ascii_lower(texts))
+        spelled = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        words, starts, offsets = self._windows(hashed[ids], offsets)
+        hashes = words[starts]
+        for shift in range(1, self.shingle_words):
+            hashes = scramble(hashes) + words[starts + shift]
+        return [_distinct(own) for own in np.split(scramble(hashes), offsets[1:-1])]
+
     def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The ``SKETCH`` columns: each set's size and 128-bit digest, its packed signature and its bands' keys."""
-        sets = self._shingle_hashes(texts)
+        sets = self.shingle_hashes(texts)
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
         minima = np.zeros((len(sets), self.n_hashes), np.uint64)
         minima[sizes > 0] = self._minima(np.concatenate(sets), offsets_of(sizes[sizes > 0]))
@@ -118,7 +134,7 @@ class MinHash:
             held = np.zeros((len(texts), min(BLOCK_COLUMNS, n_columns - first)), np.float32)
             held[holders[block], columns[block] - first] = 1
             shared += (held @ held.T).astype(np.int64)
-        least = Fraction(self.threshold).limit_denominator(10**6)
+        least = self.fraction
         return (shared > 0) & (shared * least.denominator >= least.numerator * (sizes[:, None] + sizes - shared))
 
     @cached_property
@@ -139,17 +155,6 @@ class MinHash:
         starts = ranges(offsets[:-1] + padding * np.arange(len(n_words)), n_shingles)
         return np.insert(words, np.repeat(offsets[1:], padding), 0), starts, offsets_of(n_shingles)
 
-    def _shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's set as ascending 64-bit hashes."""
-        vocabulary, ids, offsets = split_words(pc.ascii_lower(texts))
-        spelled = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-        words, starts, offsets = self._windows(hashed[ids], offsets)
-        hashes = words[starts]
-        for shift in range(1, self.shingle_words):
-            hashes = scramble(hashes) + words[starts + shift]
-        return [_distinct(own) for own in np.split(scramble(hashes), offsets[1:-1])]
-
     def _minima(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each run of hashes, its minimum under each permutation: a product with an odd number modulo 2**32."""
         factors = (scramble(np.arange(1, self.n_hashes + 1, dtype=np.uint64)) | 1).astype(np.uint32)

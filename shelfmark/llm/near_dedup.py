@@ -7,7 +7,9 @@ Documents with equal sets are merged first. Then two passes settle the buckets w
 2. Where a bucket still holds several components, the pairs that lie in different ones are compared in
    tiles of bounded size. A task returns only a spanning forest of the links that it confirms.
 
-So every pair that shares a bucket is either connected or has been looked at.
+Texts on one template fill large buckets without being similar enough. The members of such buckets are dealt
+again by their rarest shingles, which parts only those that can't be linked. So every pair that shares a band
+is connected, has been looked at or is proven dissimilar.
 """
 
 from __future__ import annotations
@@ -22,14 +24,31 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import each_group, text_slices
 from shelfmark.llm.components import connected_components
-from shelfmark.llm.corpus import doc_id, grouped_by, id_and_text, save, whole_row
+from shelfmark.llm.corpus import doc_id, grouped_by, id_and_text, save, variant, whole_row
 from shelfmark.llm.minhash import SKETCH, MinHash
+from shelfmark.llm.prefix_filter import rare_shingle_buckets
 
 SLICE_BYTES = 2 << 20
 
 # A document takes one more place in a block for each so many shingles, which bounds a tile's texts.
 SHINGLES_PER_PLACE = 2048
 
+# Up to this many blocks of unlinked members, comparing a bucket's signatures costs less than counting its shingles.
+MAX_OPEN_BLOCKS = 4
+
+# A member is settled if it lies in its bucket's largest component, and open otherwise. Two members are compared
+# if one of them is open and one of them leads. In a band's bucket all lead.
+OPEN_LEADER, OPEN_FOLLOWER, SETTLED_LEADER, SETTLED_FOLLOWER = KINDS = range(4)
+PARTNERS = {
+    OPEN_LEADER: KINDS,
+    OPEN_FOLLOWER: (OPEN_LEADER, SETTLED_LEADER),
+    SETTLED_LEADER: (OPEN_LEADER, OPEN_FOLLOWER),
+    SETTLED_FOLLOWER: (OPEN_LEADER,),
+}
+
+# One text of a document.
+VERSION = ["node", "variant"]
+
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
@@ -42,16 +61,18 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size:
     kept, with a null component. Rows that share an id are one document with the links of all its texts.
     An empty table gives an empty result. A very long text counts whole, and other columns are ignored.
     """
-    texts = id_and_text(docs)
-    sketches = save(texts.mapInArrow(partial(_sketch, minhash), f"doc_id long, {SKETCH}"), "sketches")
+    texts = id_and_text(docs).select("*", variant())
+    sketches = save(texts.mapInArrow(partial(_sketch, minhash), f"doc_id long, variant long, {SKETCH}"), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = linkable.groupBy("digest", "n_shingles", "signature", "buckets")
-    nodes = save(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct-sets")
+    first = F.min("doc_id").alias("node"), F.min_by("variant", "doc_id").alias("variant")
+    nodes = save(sets.agg(*first, F.count("*").alias("n")), "distinct-sets")
     copies = linkable.join(nodes.where("n > 1"), "digest").select("doc_id", "node")
 
     members, candidates = _candidates(nodes, texts)
     near_pivots = connected_components(_pivot_links(members, candidates, minhash))
-    remaining = _tile_links(_tiles(members, near_pivots, block_size), candidates, minhash)
+    tiles = _tiles(_unsettled(members, near_pivots, candidates, minhash, block_size))
+    remaining = _tile_links(tiles, candidates, minhash)
     components = connected_components(near_pivots.union(remaining).union(copies))
 
     component = F.coalesce("component", "doc_id")
@@ -60,16 +81,20 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_size:
     )
 
 
-def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``find_near_copies`` keeps. Of rows with the same id and text, one stays."""
-    copies = find_near_copies(docs, minhash).where("NOT kept").select("doc_id")
+def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), earlier: DataFrame | None = None) -> DataFrame:
+    """The rows that ``find_near_copies`` keeps. Of rows with the same id and text, one stays.
+
+    ``earlier`` holds the ``doc_id`` and ``text`` of earlier versions of these documents, which link them too.
+    """
+    versions = docs if earlier is None else id_and_text(docs).union(id_and_text(earlier))
+    copies = find_near_copies(versions, minhash).where("NOT kept").select("doc_id")
     rows = docs.select(whole_row(), doc_id(), F.xxhash64("text").alias("variant"))
     return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "variant"]).select("row.*")
 
 
 def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
-        yield pa.record_batch({"doc_id": batch["doc_id"], **minhash.sketch(batch["text"])})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "variant": batch["variant"], **minhash.sketch(batch["text"])})
 
 
 def _candidates(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,9 +105,9 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFram
     pivots = save(extremes.where("pivot < last").drop("last"), "pivots")
     members = save(banded.join(pivots, "bucket"), "bucket-members")
     candidates = (
-        nodes.select("node", "signature")
+        nodes.select(*VERSION, "signature")
         .join(members, "node", "left_semi")
-        .join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .join(texts.withColumnRenamed("doc_id", "node"), VERSION)
         .distinct()
     )
     return members, save(candidates, "candidates")
@@ -97,48 +122,82 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, minhash: MinHash) ->
             linked = [minhash.links(pa.array(pair))[0, 1] for pair in pairs]
             yield batch.select(["node", "pivot"]).filter(pa.array(linked, pa.bool_()))
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        values = candidates.select("node", column)
-        return pairs.join(values, "node").join(values.toDF("pivot", f"pivot_{column}"), "pivot")
+    def with_both(pairs: DataFrame, keys: list[str], column: str) -> DataFrame:
+        values = candidates.select(*VERSION, column)
+        of_pivots = values.toDF("pivot", "pivot_variant", f"pivot_{column}")
+        return pairs.join(values, keys).join(of_pivots, of_pivots.columns[: len(keys)])
 
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
     estimate = minhash.estimate(F.col("signature"), F.col("pivot_signature"))
-    likely = with_both(pairs, "signature").where(estimate >= minhash.min_estimate).select("node", "pivot")
-    return with_both(likely, "text").mapInArrow(confirm, "node long, pivot long")
+    likely = with_both(pairs, ["node"], "signature").where(estimate >= minhash.min_estimate)
+    with_texts = with_both(likely.drop("signature", "pivot_signature"), VERSION, "text")
+    return with_texts.mapInArrow(confirm, "node long, pivot long")
 
 
-def _tiles(members: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
-    """Rows of ``tile``, ``node``, ``component`` and ``side`` that bring together all pairs still to be looked at.
-
-    A bucket's members are dealt into blocks, with those of its largest component in blocks of their own. A
-    tile is a pair of blocks, or one block with itself (side 0). No tile pairs the largest component with
-    itself. A tile that several bands give is listed once.
-    """
+def _unsettled(
+    members: DataFrame, components: DataFrame, candidates: DataFrame, minhash: MinHash, block_size: int
+) -> DataFrame:
+    """The members of the buckets that hold pairs still to be looked at, each with its bucket's layout."""
     labelled = members.join(components, "node", "left").select(
-        "bucket", "node", "places", F.coalesce("component", "node").alias("component")
+        "bucket", "node", "places", F.coalesce("component", "node").alias("component"), F.lit(True).alias("leads")
+    )
+    layouts, is_crowded = _layouts(labelled, block_size), F.col("n_blocks")[OPEN_LEADER] > MAX_OPEN_BLOCKS
+    if n_crowded_tiles := _n_tiles(layouts.where(is_crowded)):
+        crowd = labelled.join(layouts.where(is_crowded), "bucket", "left_semi").select("node", "places", "component")
+        crowd = save(crowd.groupBy("node", "component").agg(F.max("places").alias("places")), "crowd")
+        by_shingle = rare_shingle_buckets(candidates.drop("signature").join(crowd, "node", "left_semi"), minhash)
+        dealt = save(by_shingle.join(crowd, "node"), "shingle-members")
+        finer = _layouts(dealt, block_size)
+        if _n_tiles(finer.where(F.array_max("n_blocks") > 1)) < n_crowded_tiles:
+            return labelled.join(layouts.where(~is_crowded), "bucket").unionByName(dealt.join(finer, "bucket"))
+    return labelled.join(layouts, "bucket")
+
+
+def _layouts(members: DataFrame, block_size: int) -> DataFrame:
+    """The buckets with pairs to compare: each one's ``largest`` component, and its ``n_blocks`` of each kind."""
+    sizes = members.groupBy("bucket", "component").agg(
+        F.sum("places").alias("size"), F.sum(F.col("places") * F.col("leads").cast("int")).alias("leading")
     )
-    sizes = labelled.groupBy("bucket", "component").agg(F.sum("places").alias("size"))
-    mixed = (
-        sizes.groupBy("bucket")
-        .agg(
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
-            F.ceil(F.max("size") / block_size).alias("n_settled"),
-            F.ceil((F.sum("size") - F.max("size")) / block_size).alias("n_open"),
-        )
-        .where("n_open > 0")
+    largest = F.max(F.struct("size", "component", "leading"))
+    open_leaders = F.sum("leading") - largest["leading"]
+    places = {
+        OPEN_LEADER: open_leaders,
+        OPEN_FOLLOWER: F.sum("size") - largest["size"] - open_leaders,
+        SETTLED_LEADER: largest["leading"],
+        SETTLED_FOLLOWER: largest["size"] - largest["leading"],
+    }
+    layouts = sizes.groupBy("bucket").agg(
+        largest["component"].alias("largest"),
+        F.array(*(F.ceil(places[kind] / block_size) for kind in KINDS)).alias("n_blocks"),
+        ((F.count("*") > 1) & (F.sum("leading") > 0)).alias("mixed"),
     )
+    return save(layouts.where("mixed").drop("mixed"), "mixed-buckets")
 
-    def draw(n_blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(n_blocks))
 
-    settled, n_open = F.col("component") == F.col("largest"), F.col("n_open")
-    blocks = labelled.join(save(mixed, "mixed-buckets"), "bucket").select(
-        "bucket",
-        "node",
-        "component",
-        F.when(settled, n_open + draw("n_settled")).otherwise(draw("n_open")).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_open - 1 + F.when(settled, 0).otherwise(F.col("n_settled")))).alias("partner"),
-    )
+def _n_tiles(layouts: DataFrame) -> int:
+    """How often a block of these buckets has to meet one."""
+    n_blocks = F.col("n_blocks")
+    meetings = sum(n_blocks[kind] * n_blocks[partner] for kind in KINDS for partner in PARTNERS[kind])
+    return layouts.agg(F.sum(meetings)).first()[0] or 0
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Rows of ``tile``, ``node``, ``component`` and ``side`` that bring together all pairs still to be looked at.
+
+    A bucket's members are dealt into blocks of one kind each. A tile is a pair of blocks whose kinds are
+    partners, or one block with itself (side 0). A tile that several buckets give is listed once.
+    """
+    n_blocks = F.col("n_blocks")
+    firsts = F.array(*(sum((n_blocks[before] for before in range(kind)), F.lit(0).cast("long")) for kind in KINDS))
+
+    def blocks_of(kind: int) -> Column:
+        numbers = F.sequence(firsts[kind], firsts[kind] + n_blocks[kind] - 1)
+        return F.when(n_blocks[kind] > 0, numbers).otherwise(F.array())
+
+    own = 2 * (F.col("component") == F.col("largest")).cast("int") + (~F.col("leads")).cast("int")
+    partners = F.coalesce(*(F.when(own == kind, F.concat(*map(blocks_of, PARTNERS[kind]))) for kind in KINDS))
+    block = (firsts[own] + F.pmod(F.xxhash64("node"), n_blocks[own])).alias("block")
+    blocks = members.select("bucket", "node", "component", block, F.explode(partners).alias("partner"))
     side = F.signum(F.col("block") - F.col("partner")).cast("int").alias("side")
     tiles = blocks.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner")).agg(
         F.array_sort(F.collect_set(F.struct("node", "component", side))).alias("members")
@@ -164,9 +223,9 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> Da
             if links:
                 yield pa.record_batch(list(np.array(links).T), ["node", "other"])
 
-    signed = tiles.join(candidates.select("node", "signature"), "node")
+    signed = tiles.join(candidates.select(*VERSION, "signature"), "node")
     shortlisted = grouped_by(signed, "tile").mapInArrow(shortlist, signed.schema)
-    with_texts = shortlisted.join(candidates.select("node", "text"), "node")
+    with_texts = shortlisted.join(candidates.select(*VERSION, "text"), VERSION)
     return grouped_by(with_texts, "tile", "node").mapInArrow(confirm, "node long, other long")
 
 

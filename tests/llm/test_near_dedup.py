@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from shelfmark.llm import near_dedup
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.minhash import MinHash
 from shelfmark.llm.near_dedup import drop_near_copies, find_near_copies
+from shelfmark.llm.prefix_filter import rare_shingle_buckets
 from shelfmark.llm.queries import near_copy_groups
 from shelfmark.llm.queries_sql import NEAR_COPY_GROUPS
 from tests.llm import naive
@@ -65,6 +67,44 @@ def test_the_tiles_alone_find_every_link(spark, monkeypatch):
     assert sorted(tuples(find_near_copies(documents(spark, texts), block_size=5))) == expected(texts, MinHash())
 
 
+def test_similar_texts_share_a_rare_shingle_that_one_of_them_leads(spark):
+    words = prose(9, 22).split()
+    texts, minhash = [*family(4, 80), " ".join(words), " ".join(words[:19]), "a", "A", ""], MinHash(3, 0.85)
+    rows = spark.createDataFrame([(node, 0, text) for node, text in enumerate(texts)], ["node", "variant", "text"])
+    held, led = defaultdict(set), defaultdict(set)
+    for bucket, node, leads in tuples(rare_shingle_buckets(rows, minhash)):
+        held[node].add(bucket)
+        if leads:
+            led[node].add(bucket)
+    links = np.argwhere(np.triu(minhash.links(pa.array(texts)), 1)).tolist()
+    assert len(links) > 20 and all(led[one] & held[other] or held[one] & led[other] for one, other in links)
+
+
+def test_texts_on_one_template_make_few_tiles_and_lose_no_link(spark, monkeypatch):
+    n_rows, tiles = [], near_dedup._tiles
+
+    def counted(members):
+        n_rows.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    for n_texts in (120, 480):
+        texts = [f"{prose(0, 100)} {prose(number + 1, 21)}" for number in range(n_texts)]
+        # A few texts get a partner that shares only a part of their own words.
+        texts += [" ".join([*text.split()[:110], prose(-1000 - at, 8)]) for at, text in enumerate(texts[-10:])]
+        wanted = expected(texts, MinHash())
+        assert sum(not kept for *_, kept in wanted) == 10
+        assert sorted(tuples(find_near_copies(documents(spark, texts), block_size=4))) == wanted
+    assert n_rows[1] <= 4 * n_rows[0] and n_rows[1] < 10 * 480
+
+
+def test_earlier_versions_link_documents_too(spark):
+    text = prose(1, 200)
+    docs = documents(spark, [(1, text), (2, "what is left"), (3, "another rest")])
+    earlier = documents(spark, [(2, f"{text} what is left"), (3, prose(2, 200))])
+    assert bag(tuples(drop_near_copies(docs, earlier=earlier).select("doc_id"))) == [(1,), (3,)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other = prose(1, 300), prose(2, 300)
     rows = [(-5, text), (-5, text), (None, text), (3, None), (4, None), (7, other), (7, f"{text} x")]
