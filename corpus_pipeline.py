@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import in_written_order, save
 from shelfmark.llm.language import drop_unidentified, learn_dictionaries
-from shelfmark.llm.line_dedup import drop_repeated_lines
+from shelfmark.llm.line_dedup import drop_repeated_lines, texts_before_removal
 from shelfmark.llm.mixing import mix_documents
 from shelfmark.llm.near_dedup import drop_near_copies
 from shelfmark.llm.packing import pack_pieces
 from shelfmark.llm.queries import SEQUENCE_TOKENS, standard_pieces
 from shelfmark.llm.stages import run_stages
 from shelfmark.session import get_session, tune
-from shelfmark.sources.tables import load_spread
+from shelfmark.sources.tables import load, load_spread
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +52,12 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose five-word shingles have a similarity of 0.8 or more.
 
-    Texts without words and rows without an id belong to no group and stay. Of repeated rows one stays.
+    Line removal strips a near copy of what it shares, so a shortened document is also compared as it stands
+    in ``sf_dir``. Texts without words and rows without an id belong to no group and stay. Of repeated rows
+    one stays.
     """
     tune(spark)
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, earlier=texts_before_removal(docs, load(spark, sf_dir, "documents")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
