@@ -1,8 +1,10 @@
+import string
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm.language import drop_unidentified, identify_languages, learn_dictionaries
+from shelfmark.llm.language import _encoder, drop_unidentified, identify_languages, learn_dictionaries
 from shelfmark.llm.queries import language_predictions
 from shelfmark.sources.tables import load
 from tests.llm.samples import bag, documents, prose, with_clashes
@@ -24,6 +26,33 @@ def test_held_out_accuracy_and_clean_documents_are_kept(spark, data_dir):
     assert sum(row["rejected"] for row in held_out if row["doc_id"] in good) <= 0.005 * len(held_out)
 
 
+def plain_verdict(text, dictionaries):
+    """Encode the text frame by frame under each language, and compare the two smallest sizes."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0.0, True
+    data = "".join(char for char in text.lower() if char not in string.punctuation + string.digits).encode()
+    frames = [b" " + data[at : at + 2048] + b" " + bytes(32) for at in range(0, len(data), 2048)]
+    sizes = {lang: sum(len(_encoder(known).compress(one)) for one in frames) for lang, known in dictionaries.items()}
+    best, second = sorted(sizes.values())[:2]
+    return min(sizes, key=sizes.get), 1 - best / second, 1 - best / second < 0.02
+
+
+def test_verdicts_match_encoding_each_text_alone(spark):
+    dictionaries = {**DICTIONARIES, "east": prose(3, 600, "éüsvaz").lower().encode()}
+    texts = [None, "", "42!", "漢字", *(f"{NORTH[:cut]} 7, {SOUTH[cut:]}" for cut in range(0, 3000, 150))]
+    texts += [prose(seed, 3**seed, letters) for seed in range(8) for letters in ("kthrn", "éüsvaz", "kaéh")]
+    found = tuples(identify_languages(documents(spark, texts), dictionaries))
+    assert sorted(found) == [(doc, *plain_verdict(text, dictionaries)) for doc, text in enumerate(texts)]
+    assert {row[1] for row in found} == {"und", *dictionaries} and any(row[3] and row[2] for row in found)
+
+
+def test_more_languages_than_allowed_are_refused(spark):
+    docs = documents(spark, [(number, NORTH, f"lang{number}") for number in range(3)])
+    assert len(learn_dictionaries(docs, max_languages=3)) == 3
+    with pytest.raises(ValueError, match="max_languages"):
+        learn_dictionaries(docs, max_languages=2)
+
+
 def test_held_out_languages_are_never_seen(spark, data_dir, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = load(spark, data_dir, "documents").withColumn("lang", F.when(held_out, "secret").otherwise(F.col("lang")))

@@ -10,15 +10,16 @@ from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
 from tests.support import dicts, tuples
 
 
-def outputs(spark, docs):
+def outputs(spark, docs, folder):
+    docs.write.parquet(f"{folder}/documents.parquet")
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
-        docs = results[name] = save(stage(spark, docs, ""), name)
+        docs = results[name] = save(stage(spark, docs, str(folder)), name)
     return results
 
 
 @pytest.fixture(scope="module")
-def staged(spark, data_dir):
+def staged(spark, data_dir, tmp_path_factory):
     stored = load(spark, data_dir, "documents")
     clean = stored.join(load(spark, data_dir, "labels").where("quality = 1"), "doc_id").where("lang = 'en'")
     words = clean.where("length(text) > 3000").orderBy("doc_id").first().text.split()[::-1]
@@ -26,7 +27,10 @@ def staged(spark, data_dir):
     text, near, own = " ".join(words[:200]), " ".join(words[:199]), " ".join(words[200:])
     planted = [(-4, text), (-3, text), (-2, near), (-1, f"{own}\n{text}"), (None, own[::-1]), *[(-5, own[:900])] * 2]
     planted += [(-100 - number, odd) for number, odd in enumerate([*ODD_TEXTS, prose(1, 30_000, "漢字かな")])]
-    return outputs(spark, with_clashes(stored.union(documents(spark, planted))))
+    # A text of ten lines, and a near copy of which line removal leaves only the edited one.
+    lines = [" ".join(words[start::10]) for start in range(10)]
+    planted += [(-7, "\n".join(lines)), (-6, "\n".join([*lines[:9], f"{lines[9]} and more"]))]
+    return outputs(spark, with_clashes(stored.union(documents(spark, planted))), tmp_path_factory.mktemp("planted"))
 
 
 def texts(table):
@@ -49,10 +53,20 @@ def test_planted_cases_are_caught_by_their_stages(staged):
     assert -2 in shortened and -2 not in distinct and staged["near_dedup"].where("doc_id = -5").count() == 1
 
 
+def test_a_near_copy_goes_although_line_removal_took_what_it_shared(staged):
+    shortened, distinct = texts(staged["line_dedup"]), texts(staged["near_dedup"])
+    assert shortened[-7].count("\n") == 9 and shortened[-6].count("\n") == 0
+    assert -7 in distinct and -6 not in distinct
+
+
 def test_near_dedup_keeps_exactly_the_first_of_each_group(staged):
-    given = sorted(row for row in texts(staged["line_dedup"]).items() if row[0] is not None)
-    firsts = {given[first][0] for _, first in naive.near_copies([text for _, text in given], 5, 0.8)}
-    assert texts(staged["near_dedup"]).keys() - {None} == firsts
+    given, originals = texts(staged["line_dedup"]), texts(staged["input"])
+    versions = sorted({(doc, text) for doc in given.keys() - {None} for text in (given[doc], originals[doc])})
+    groups = {doc: {doc} for doc, _ in versions}
+    for (doc, _), (_, first) in zip(versions, naive.near_copies([text for _, text in versions], 5, 0.8)):
+        joined = groups[doc] | groups[versions[first][0]]
+        groups.update(dict.fromkeys(joined, joined))
+    assert texts(staged["near_dedup"]).keys() - {None} == set(map(min, groups.values()))
 
 
 def test_sequence_ids_follow_the_written_order_across_files(spark):
@@ -65,9 +79,9 @@ def test_sequence_ids_follow_the_written_order_across_files(spark):
 
 
 @pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "source_mixing", "packing"])
-def test_each_later_stage_takes_nulls_empty_texts_and_ties(spark, name):
+def test_each_later_stage_takes_nulls_empty_texts_and_ties(spark, data_dir, name):
     rows = [(1, None), (2, ""), (None, None), (3, "ab"), (4, "cd")]
-    passed = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "")
+    passed = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), data_dir)
     assert bag(tuples(passed.select("doc_id"))) == bag(row[:1] for row in rows)
 
 

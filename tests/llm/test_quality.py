@@ -1,10 +1,13 @@
+import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfmark.llm.crf import ChainModel
-from shelfmark.llm.quality import PRIOR, judge_quality, learn_line_model
+from shelfmark.llm.line_features import Lines
+from shelfmark.llm.quality import PRIOR, PRIOR_WEIGHTS, judge_quality, learn_line_model
 from shelfmark.llm.queries import quality_verdicts
 from shelfmark.sources.tables import load
 from tests.llm import naive
@@ -58,6 +61,27 @@ def test_the_share_of_content_decides(spark):
     assert found == [(False, True, [0, 1, 2, 3, 4, 5]), (False, False, [0, 1, 2, 3, 4, 5])]
 
 
+def test_verdicts_match_trying_every_labelling(spark):
+    draw, junk = random.Random(0), ["Home | Shop | Cart", "BUY NOW!!! FREE!!!", "12 345 6789", "go go go go", "Read on"]
+    pools = ([*junk, *(prose(9 * seed + n_words, n_words) for n_words in (2, 5, 9, 14))] for seed in range(60))
+    texts, expected = ["\n".join(draw.choices(pool, k=draw.randint(1, 9))) for pool in pools], []
+    for doc, text in enumerate(texts):
+        features = Lines(pa.array([text])).features()
+        paths, odds = labellings(PRIOR, np.column_stack([features[name] for name in PRIOR_WEIGHTS]))
+        best, sizes = paths[odds.argmax()], [len("".join(line.split())) for line in text.split("\n")]
+        share, failed = best @ sizes / sum(sizes), naive.quality_counts(text)[-1]
+        expected.append((doc, failed, not failed and share >= 0.5, share, np.flatnonzero(best == 0).tolist()))
+    judged = judge_quality(documents(spark, texts))
+    assert sorted(tuples(judged.select("doc_id", *judged.columns[-4:]))) == expected
+    assert {row[1:3] for row in expected} == {(True, False), (False, False), (False, True)}
+
+
+def test_equally_good_labellings_go_to_content(spark):
+    indifferent = ChainModel(np.zeros(len(PRIOR_WEIGHTS)), np.zeros((2, 2)))
+    judged = judge_quality(documents(spark, [prose(1, 40, words_per_line=8)]), indifferent)
+    assert tuples(judged.select("kept", "content_share", "boilerplate_lines")) == [(True, 1.0, [])]
+
+
 def test_the_query_counts_like_brute_force(spark, data_dir):
     found = tuples(quality_verdicts(spark, data_dir))
     expected = ((row["doc_id"], *naive.quality_counts(row["text"])) for row in table(data_dir, "documents"))
