@@ -208,7 +208,7 @@ def build_from_vectors(
     chunks = as_frame(spark, chunks)
     unusable = embedding.vector_checks(chunks.where(~is_usable("embedding", width)), width)
     n_set_aside = overwrite_table(unusable, quarantine_table)
-    index = VectorIndex.learn(chunks, vectors_per_list, width, embedder).save(index_folder)
+    index = VectorIndex.learn(chunks, vectors_per_list, width, Fingerprint(embedder)).save(index_folder)
     n_vectors = index.n_saved
     return _logged(IndexReport(n_vectors + n_set_aside, n_vectors, width, index.n_lists, n_set_aside))
 
