@@ -12,6 +12,7 @@ and those are merged by clustering them in turn. A vector with millions of copie
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,40 +84,52 @@ def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -
     while cells.largest_unsplit is not None:
         cells = cells.split(n_points, capacity)
 
-    learned, members = _learn_in_cells(cells.planned_points(), n_points, capacity)
+    learned, members = _learn_in_cells(cells.planned(cells.points, *cells.set_aside), n_points, capacity)
     tree = CentreTree([*cells.levels, _with_empty_lists(learned, n_lists, width)])
     return Lists(tree, broadcast_within_limit(members, n_points * NARROW_ROW_BYTES), n_vectors)
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """The ``points`` with their ``cell``, each cell's ``plan``, and the ``levels`` of centres that lead there."""
+    """Each cell's ``plan``, the ``levels`` of centres that lead there, and the points with their ``cell``.
+
+    ``points`` are those that the last split has placed. The others have been ``set_aside`` where they lie.
+    """
 
     points: DataFrame
     plan: DataFrame
     n_cells: int
     largest_unsplit: int | None
     levels: tuple[Level, ...] = ()
+    set_aside: tuple[DataFrame, ...] = ()
 
-    def planned_points(self) -> DataFrame:
-        return self.points.join(broadcast_within_limit(self.plan, self.n_cells * NARROW_ROW_BYTES), "cell")
+    def planned(self, *points: DataFrame) -> DataFrame:
+        plan = broadcast_within_limit(self.plan, self.n_cells * NARROW_ROW_BYTES)
+        return reduce(DataFrame.unionByName, points).join(plan, "cell")
 
     def split(self, n_points: int, capacity: int) -> _Cells:
-        """One level more. A final cell becomes its own only child, so that all lists lie equally deep."""
-        splitting = self.planned_points().where(F.isnotnull("fanout"))
-        nodes = _child_centres(splitting, n_points, self.largest_unsplit, capacity)
+        """One level more. A final cell becomes its own only child, so that all lists lie equally deep.
+
+        That child is named after the cell's first list on this level and all later ones, so its points are
+        neither routed nor written again.
+        """
+        planned, is_final = self.planned(self.points), F.isnull("fanout")
+        nodes = _child_centres(planned.where(~is_final), n_points, self.largest_unsplit, capacity)
         if self.levels:
-            final = self.plan.where(F.isnull("fanout")).join(self.levels[-1].nodes, F.col("cell") == F.col("list_id"))
-            nodes = nodes.union(final.select("first_list", "cell", "centre", "n_vectors"))
+            carried = self.plan.where(is_final).join(self.levels[-1].nodes, F.col("cell") == F.col("list_id"))
+            nodes = nodes.union(carried.select("first_list", "cell", "centre", "n_vectors"))
         nodes, made = checkpoint_measured(nodes, n_cells=F.count("*"))
 
-        placed = Level(nodes, made["n_cells"]).attach_nearest(self.points, "point", 1, F.array("cell"))
+        placed = Level(nodes, made["n_cells"]).attach_nearest(planned.where(~is_final), "point", 1, F.array("cell"))
         points = checkpoint(placed.selectExpr(*POINT_COLUMNS, "cell AS parent", "nearest[0].id AS cell"))
-        unsplit_size = F.when(F.isnotnull("fanout"), F.col("size"))
-        plan, seen = checkpoint_measured(_child_cells(points, self.plan, capacity), largest=F.max(unsplit_size))
+        plan, set_aside = _child_cells(points, self.plan, capacity), self.set_aside
+        if self.levels:
+            plan = plan.unionByName(carried.withColumn("cell", F.col("first_list")).select(plan.columns))
+            set_aside += (planned.where(is_final).selectExpr(*POINT_COLUMNS, "first_list AS cell"),)
+        plan, seen = checkpoint_measured(plan, largest=F.max(F.when(~is_final, F.col("size"))))
         occupied = nodes.drop("n_vectors").join(plan.selectExpr("cell AS list_id", "n_vectors"), "list_id")
-        levels = (*self.levels, Level(occupied, made["n_cells"]))
-        return _Cells(points, plan.drop("n_vectors"), made["n_cells"], seen["largest"], levels)
+        n_cells, levels = made["n_cells"], (*self.levels, Level(occupied, made["n_cells"]))
+        return _Cells(points.drop("parent"), plan.drop("n_vectors"), n_cells, seen["largest"], levels, set_aside)
 
 
 def _point() -> Column:
