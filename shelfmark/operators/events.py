@@ -17,6 +17,9 @@ from shelfmark.operators.requests import distinct_requests, session_id
 # A line of search output that names a source; the groups are its score and its file.
 CITATION_LINE = r"(?s)\A\[Source [0-9]+\] \(Score: (-?[0-9]+\.[0-9]{4})\) - (.+)\z"
 
+# A response is traced in stretches of this many positions, so that a runaway one is no hot key.
+EVENTS_PER_STRETCH = 4096
+
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -136,16 +139,13 @@ def trace_spans(requests: DataFrame, events: DataFrame) -> DataFrame:
     """
     kind, item_type = F.col("event_type"), F.col("item.type").alias("item")
     once = events.select("request_id", "seq", "event_id", kind, "emitted_at", item_type).distinct()
-    earlier = Window.partitionBy("request_id").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
-        once.withColumn("span_no", F.count_if(kind.isin(ITEM_DONE, ERROR)).over(earlier).cast("int"))
-        .groupBy("request_id", "span_no")
-        .agg(
-            F.max_by(F.struct(kind, "emitted_at", "item"), _event_order()).alias("last"),
-            F.min_by("emitted_at", F.when(kind == TEXT_DELTA, _event_order())).alias("first_token_at"),
-        )
-        .withColumn("before", F.lag("last").over(Window.partitionBy("request_id").orderBy("span_no")))
+    spans = _with_span_numbers(once).groupBy("request_id", "span_no").agg(
+        F.max_by(F.struct(kind, "emitted_at", "item"), _event_order()).alias("last"),
+        F.min_by("emitted_at", F.when(kind == TEXT_DELTA, _event_order())).alias("first_token_at"),
     )
+    following = F.struct("request_id", (F.col("span_no") + 1).alias("span_no"))
+    before = spans.select(following.alias("span"), F.col("last").alias("before"))
+    spans = spans.withColumn("span", F.struct("request_id", "span_no")).join(before, "span", "left")
     received = distinct_requests(requests.select("request_id", session_id().alias("session_id"), "received_at"))
 
     is_ok, started_at = F.col("last.event_type") == ITEM_DONE, F.coalesce("before.emitted_at", "received_at")
@@ -163,6 +163,18 @@ def trace_spans(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _with_span_numbers(events: DataFrame) -> DataFrame:
+    """Add ``span_no``: how many of the request's earlier events end a span. Events without a request form one."""
+    # As a struct, a stretch is a join key even where its request or position is null.
+    stretch = F.struct("request_id", F.floor(F.col("seq") / EVENTS_PER_STRETCH).alias("number"))
+    events, n_ends = events.withColumn("stretch", stretch), F.count_if(F.col("event_type").isin(ITEM_DONE, ERROR))
+    in_request = Window.partitionBy("stretch.request_id").orderBy("stretch.number")
+    offset = (F.sum("n_ends").over(in_request) - F.col("n_ends")).alias("offset")
+    offsets = events.groupBy("stretch").agg(n_ends.alias("n_ends")).select("stretch", offset)
+    earlier = Window.partitionBy("stretch").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    return events.join(offsets, "stretch").withColumn("span_no", (F.col("offset") + n_ends.over(earlier)).cast("int"))
+
+
 def latency_by_caller(requests: DataFrame, events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the time from request to last answer; their rank is off by at most ``1 / accuracy``."""
     answers = (

@@ -7,13 +7,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from shelfmark.operators import clustering, tiling
+from shelfmark.operators import clustering, events, tiling
 from shelfmark.operators.catalog import path_catalog
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.similarity import nearest
 from shelfmark.plans.build import BuildTables, IndexReport, Recipe, build_from_markdown
 from shelfmark.session import Limits, shared_folder, tune
-from tests.support import plan_of, tuples
+from tests.support import at, call, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -36,6 +36,24 @@ def test_a_file_name_that_a_third_of_the_library_shares_is_split_across_tasks(sp
     assert "skew=true" in plan_of(catalog)
 
 
+def test_a_runaway_response_is_traced_in_stretches(spark, monkeypatch):
+    # Made-up events, of which every seventh finishes a call. One has no position, and some have no request.
+    kinds = ["response.output_text.delta"] * 6 + ["response.output_item.done"]
+    rows = [
+        {"event_id": n, "request_id": request, "seq": n or None, "emitted_at": at(n), "event_type": kinds[n % 7]}
+        for request in (1, None)
+        for n in range(40)
+    ]
+    log = frame(spark, "agent_events", [row | {"item": call("{}")} for row in rows] * 2)
+    monkeypatch.setattr(events, "EVENTS_PER_STRETCH", 3)
+    spans = events.trace_spans(frame(spark, "agent_requests", []), log)
+    assert set(tuples(spans.select("request_id", "span_no", "status", "started_at", "ended_at"))) == {
+        (request, n, "ok" if n < 5 else "open", at(7 * n - 1) if n else None, at(min(7 * n + 6, 39)))
+        for request in (1, None)
+        for n in range(6)
+    }
+
+
 def test_a_huge_list_is_written_by_several_tasks(spark, small_partitions, tmp_path):
     centres = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "list_id bigint, centre array<float>")
     chunks = spark.range(0, 6000, 1, 8).selectExpr("id", "array(float(id), 9F) AS embedding")
