@@ -56,7 +56,9 @@ class Splitter:
         first = 0
         while first < len(edges) - 1:
             if edges[first + 1] - edges[first] >= self.size:
-                yield from self._cut(text[edges[first] : edges[first + 1]], offset + edges[first], separators[level + 1 :])
+                yield from self._cut(
+                    text[edges[first] : edges[first + 1]], offset + edges[first], separators[level + 1 :]
+                )
                 first += 1
                 continue
             end = bisect_right(edges, edges[first] + self.size) - 1

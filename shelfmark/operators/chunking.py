@@ -54,7 +54,9 @@ def locate_chunks(rows: DataFrame, text: str = TEXT, splitter: Splitter = DOCUME
 
     kept = rows.drop(text).columns
     split = rows.select(*kept, located.asNondeterministic()(text).alias("_chunks"))
-    return split.select(*kept, F.posexplode("_chunks").alias("chunk_no", "_chunk")).select(*kept, "chunk_no", "_chunk.*")
+    return split.select(*kept, F.posexplode("_chunks").alias("chunk_no", "_chunk")).select(
+        *kept, "chunk_no", "_chunk.*"
+    )
 
 
 def _located(text: str, splitter: Splitter) -> list[tuple]:

@@ -34,7 +34,9 @@ def with_images(pages: DataFrame) -> DataFrame:
     spark, uri = pages.sparkSession, F.col("image_uri")
     folders = pages.select(F.regexp_extract(uri, r"(?s)\A(.+)#[0-9a-f]{64}\z", 1)).distinct().collect()
     addressed = (
-        _saved(spark, folder).select(F.concat(F.lit(f"{folder}#"), "sha256"), "image") for (folder,) in folders if folder
+        _saved(spark, folder).select(F.concat(F.lit(f"{folder}#"), "sha256"), "image")
+        for (folder,) in folders
+        if folder
     )
     images = reduce(DataFrame.union, addressed, no_rows(spark, "image_uri string, image binary"))
     return pages.join(images.hint("merge"), "image_uri", "left").select(*pages.columns, "image")

@@ -125,7 +125,9 @@ class ReplyStore:
         outcomes = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), refusals, saved)
         # Two runs at the same time may both have paid for a reply. The first one counts for all.
         call = F.min_by(F.struct(*saved.drop("key", "saved_at").columns), F.struct("saved_at", "batch_id"))
-        calls = lookup_side(outcomes.groupBy(F.col("key").alias("_key")).agg(call.alias("_call")), F.col("_call.n_bytes"))
+        calls = lookup_side(
+            outcomes.groupBy(F.col("key").alias("_key")).agg(call.alias("_call")), F.col("_call.n_bytes")
+        )
         return keyed.join(calls, "_key", "left").drop("_key", "_request"), report
 
     def _send(

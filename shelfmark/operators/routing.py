@@ -111,7 +111,9 @@ class CentreTree:
         levels = [(Candidates(level.shared_candidates.value), least) for level, least in self._steps(n_lists)]
 
         def route(matrix: np.ndarray, n_vectors: int) -> np.ndarray:
-            nearest = _descend_block(levels, to_vectors(matrix), pa.nulls(1, pa.list_(pa.int64())), np.array([n_vectors]))
+            nearest = _descend_block(
+                levels, to_vectors(matrix), pa.nulls(1, pa.list_(pa.int64())), np.array([n_vectors])
+            )
             return nearest.values.field("id").to_numpy()
 
         return route

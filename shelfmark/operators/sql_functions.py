@@ -169,7 +169,9 @@ def _stripe_matcher():
                     calls = Queries(_from_bytes(payload.as_buffer()))
                     found = calls.match_table(calls.best_matches(self.stripe))
                     paths = self.stripe.rows["path"].take(found["tag"])
-                    yield found.drop_columns("tag").append_column("path", paths).rename_columns({"query_id": "question_id"})
+                    yield found.drop_columns("tag").append_column("path", paths).rename_columns(
+                        {"query_id": "question_id"}
+                    )
 
     return StripeMatcher
 

@@ -147,7 +147,9 @@ class ChunkStore(DocumentStore):
     def _write(self, rows: DataFrame, folder: str, batch: str) -> None:
         seen, probed = Observation(), [len(vector) for vector in self.embedder.vectors if vector]
         watched = rows.observe(seen, F.collect_set("embedding.width").alias("widths"))
-        folders.write_batch(watched, folder, batch, ["bucket"], lambda: require_one_width([*probed, *seen.get["widths"]]))
+        folders.write_batch(
+            watched, folder, batch, ["bucket"], lambda: require_one_width([*probed, *seen.get["widths"]])
+        )
 
     def _rows_for(self, versions: DataFrame) -> DataFrame:
         stamp = ("path", "modification_time", "change_id")

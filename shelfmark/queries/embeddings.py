@@ -67,7 +67,9 @@ def reuse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     def build(number: int, chunks: DataFrame, budget: int | None = None) -> DataFrame:
         table, store = f"{database}.embeddings_{number}", ReplyStore(folder, label=str(number), budget=budget)
         save_replies(spark, chunks, model, store, table, reply_type=model.reply_type)
-        return spark.table(table).selectExpr(f"{number} AS build", *chunks.columns, "reply.*", "int(paid_in) AS paid_in")
+        return spark.table(table).selectExpr(
+            f"{number} AS build", *chunks.columns, "reply.*", "int(paid_in) AS paid_in"
+        )
 
     first = checkpoint(chunk_documents(spark, data_dir))
     with suppress(RunStopped):

@@ -78,7 +78,9 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     batches = complete_batches(spark, folder)
     if not batches:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*batches).select(StructType.fromDDL(schema).names)
+    return (
+        spark.read.schema(schema).option("basePath", folder).parquet(*batches).select(StructType.fromDDL(schema).names)
+    )
 
 
 def read_named_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,7 +174,9 @@ def test_a_pass_is_joined_only_with_the_results_that_it_asks_for(spark, monkeypa
 
 
 def test_a_tool_span_covers_the_moment_that_the_tool_ran_and_a_bad_call_keeps_its_span(spark):
-    clock = python_tool("clock", "Tells the time.", {"zone": Parameter("string", "Ignored.", "")}, lambda zone: time.time())
+    clock = python_tool(
+        "clock", "Tells the time.", {"zone": Parameter("string", "Ignored.", "")}, lambda zone: time.time()
+    )
     inputs = [[call("{}", "clock")], [call("{", "clock")], [item(role="assistant", content="Done.")]]
     runs = Agent([clock], keyword_model(), max_steps=2).serve(payloads(spark, inputs))
     spans = dicts(run_spans(runs, "request_id").orderBy("request_id", "span_no"))

@@ -135,7 +135,9 @@ def test_a_build_keeps_page_images_and_a_rerun_does_not_take_them_for_documents(
     for _ in range(2):
         report = build_from_files(spark, landing, tables, str(tmp_path / "index"), layout=illustrated_layout)
         assert (report.n_chunks, report.n_set_aside, spark.table(tables.parsed).count()) == (3, 2, 5)
-    assert all(name.endswith(".orc") for table in (tables.parsed, tables.embedded) for name in spark.table(table).inputFiles())
+    assert all(
+        name.endswith(".orc") for table in (tables.parsed, tables.embedded) for name in spark.table(table).inputFiles()
+    )
     parses = dict(tuples(spark.table(tables.parsed).select("path", "parsed_content")))
     uris = [page["image_uri"] for page in json.loads(parses["pump.pdf"])["document"]["pages"]]
     texts = [b"Read this first.", b"", b"Drain the pump weekly. Wear gloves."]

@@ -64,7 +64,9 @@ def test_a_table_takes_the_given_format_and_keeps_it(spark, database, monkeypatc
 
 def test_updates_replace_all_rows_of_a_key(spark, either_plan):
     built = spark.sql("VALUES ('a', 0, 1), ('a', 0, 2), ('b', 0, 3), ('c', 5, 4) AS rows(key, age, value)")
-    updates = spark.sql("VALUES ('a', 1, 5), ('a', 2, 6), ('a', 2, 7), ('c', 1, 8), ('d', 1, 9) AS rows(key, age, value)")
+    updates = spark.sql(
+        "VALUES ('a', 1, 5), ('a', 2, 6), ('a', 2, 7), ('c', 1, 8), ('d', 1, 9) AS rows(key, age, value)"
+    )
     current = with_updates(built, updates, "key", F.col("age"))
     assert sorted(value for _, _, value in tuples(current)) == [3, 6, 7, 8, 9]
 
