@@ -145,6 +145,11 @@ def python_tool(name: str, description: str, parameters: Mapping[str, Parameter]
 
 def parse_arguments(calls: DataFrame, tool_name: str, parameters: Mapping[str, Parameter]) -> DataFrame:
     """Replace ``name`` and ``arguments`` by a ``status`` and a typed column per parameter, null unless ``ok``."""
+    return argument_parser(tool_name, parameters)(calls)
+
+
+def argument_parser(tool_name: str, parameters: Mapping[str, Parameter]) -> Callable[[DataFrame], DataFrame]:
+    """``parse_arguments`` for many tables of calls, with its expressions built once."""
     given = F.col("_given")
     values, valid = {}, F.size(F.array_except(F.map_keys(given), F.array(*map(F.lit, parameters)))) == 0
     for name, parameter in parameters.items():
@@ -157,11 +162,15 @@ def parse_arguments(calls: DataFrame, tool_name: str, parameters: Mapping[str, P
         .when(valid, "ok")
         .otherwise("bad_arguments")
     )
-    # The call's own columns move out of the way first, since a parameter may be called "name" too.
-    parsed = with_json_object(calls, "_given", F.col("arguments"), "map<string,variant>")
-    typed = parsed.withColumnRenamed("name", "_tool").drop("arguments").withColumns(values)
     only_if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in parameters}
-    return typed.withColumn("status", status).withColumns(only_if_ok).drop("_given", "_tool")
+
+    def parse(calls: DataFrame) -> DataFrame:
+        # The call's own columns move out of the way first, since a parameter may be called "name" too.
+        parsed = with_json_object(calls, "_given", F.col("arguments"), "map<string,variant>")
+        typed = parsed.withColumnRenamed("name", "_tool").drop("arguments").withColumns(values)
+        return typed.withColumn("status", status).withColumns(only_if_ok).drop("_given", "_tool")
+
+    return parse
 
 
 class Toolbox(ExitStack):
@@ -169,43 +178,22 @@ class Toolbox(ExitStack):
 
     def __init__(self, tools: Sequence[Tool]):
         super().__init__()
-        self._tools = [self.enter_context(tool.opened()) if tool.opened else tool for tool in tools]
-        self._earlier: list[DataFrame] = []
-        self._n_earlier = 0
+        self._desks = {tool.name: _Desk(self.enter_context(tool.opened()) if tool.opened else tool) for tool in tools}
 
-    def with_results(self, rows: DataFrame, call: Column, n_rows: int) -> DataFrame:
+    def with_results(self, rows: DataFrame, call: Column, n_calls: int) -> DataFrame:
         """Add the ``result`` of each row's call item: its ``status``, ``output`` and ``sources``.
 
-        A call that can't run gets an error text as its output and disturbs no other call.
+        ``n_calls`` counts the rows that have a call. One that can't run gets an error text as its output and
+        disturbs no other call.
         """
         identity = call["name"].alias("name"), call["arguments"].alias("arguments")
         keyed = rows.withColumn("call_key", F.sha2(F.to_json(F.struct(*identity)), 256))
-        unknown = F.expr(f"struct('{UNKNOWN_TOOL}', '{ERROR_PREFIX}{UNKNOWN_TOOL}', array())").cast(RESULT)
-        if not self._tools:
-            return rows.withColumn("result", unknown)
-        results = self._results_for(keyed.select("call_key", *identity), n_rows)
-        is_known = call["name"].isin([tool.name for tool in self._tools])
-        answered = keyed.join(results, "call_key", "left")
-        return answered.select(*rows.columns, F.when(is_known, F.col("result")).otherwise(unknown).alias("result"))
-
-    def _results_for(self, calls: DataFrame, n_calls: int) -> DataFrame:
-        """The results of just these calls. Those that were run before are looked up, and the others are run."""
-        new, reused = calls, []
-        if self._earlier:
-            earlier = reduce(DataFrame.union, self._earlier)
-            known = broadcast_within_limit(earlier.select("call_key"), self._n_earlier * KEY_BYTES)
-            asked = broadcast_within_limit(calls.select("call_key"), n_calls * KEY_BYTES)
-            new = calls.join(known, "call_key", "left_anti")
-            reused = [earlier.join(asked, "call_key", "left_semi").withColumn("is_new", F.lit(False))]
-        new = spread(new.distinct(), n_calls, "call_key")
-        served = (_serve(tool, new).withColumn("is_new", F.lit(True)) for tool in self._tools)
-        # An output repeats the texts of its sources, so a result weighs about twice its output.
-        n_bytes = F.sum(2 * F.coalesce(F.octet_length("result.output"), F.lit(0)) + 2 * KEY_BYTES)
-        results = reduce(DataFrame.union, [*served, *reused])
-        results, seen = checkpoint_measured(results, n_bytes=n_bytes, n_new=F.count_if("is_new"))
-        self._earlier.append(results.where("is_new"))
-        self._n_earlier += seen["n_new"]
-        return broadcast_within_limit(results.drop("is_new"), seen["n_bytes"])
+        calls = keyed.select("call_key", *identity)
+        if parts := [part for desk in self._desks.values() if n_calls for part in desk.serve(calls, n_calls)]:
+            results = reduce(DataFrame.union, (part.rows for part in parts))
+            keyed = keyed.join(broadcast_within_limit(results, sum(part.n_bytes for part in parts)), "call_key", "left")
+        known = F.when(call["name"].isin(list(self._desks)), F.col("result") if parts else None)
+        return keyed.select(*rows.columns, known.otherwise(_error(f"'{UNKNOWN_TOOL}'")).alias("result"))
 
 
 def output_item(call: Column, result: Column) -> Column:
@@ -213,18 +201,68 @@ def output_item(call: Column, result: Column) -> Column:
     return item(type=CALL_OUTPUT, call_id=call["call_id"], output=result["output"])
 
 
-def _serve(tool: Tool, pending: DataFrame) -> DataFrame:
-    """``call_key`` and ``result`` of each pending call that names this tool."""
-    is_ok = F.col("status") == "ok"
-    parsed = parse_arguments(pending.where(F.col("name") == tool.name), tool.name, tool.parameters)
-    parsed, seen = checkpoint_measured(parsed, n_valid=F.count_if(is_ok))
-    refused = parsed.where(~is_ok).withColumn("output", F.concat(F.lit(ERROR_PREFIX), "status"))
+class _Results(NamedTuple):
+    """Rows of ``call_key`` and ``result``, with their measured size."""
+
+    rows: DataFrame
+    n_bytes: int
 
-    def as_results(calls: DataFrame) -> DataFrame:
-        sources = F.col("sources") if "sources" in set(calls.columns) - set(parsed.columns) else F.array()
-        result = F.struct("status", "output", sources).cast(RESULT)
-        return calls.select("call_key", result.alias("result"))
 
-    if not seen["n_valid"]:
-        return as_results(refused)
-    return as_results(tool.run(parsed.where(is_ok))).union(as_results(refused))
+class _Desk:
+    """One tool, with the results that it has given so far. Each is saved once, by the pass that ran its call."""
+
+    def __init__(self, tool: Tool):
+        self._tool, self._parse = tool, argument_parser(tool.name, tool.parameters)
+        self._saved: DataFrame | None = None
+        self._n_saved = 0
+
+    def serve(self, calls: DataFrame, n_calls: int) -> Iterator[_Results]:
+        """The results of just those calls that name this tool: the refused, the repeated and the new ones.
+
+        One job parses the calls, tells the three kinds apart and sizes them. A kind without calls costs nothing.
+        """
+        is_ok, is_saved = F.col("status") == "ok", F.isnotnull("_n_bytes")
+        parsed, seen = checkpoint_measured(
+            self._parse(self._distinct(calls, n_calls)),
+            n_refused=F.count_if(~is_ok),
+            n_new=F.count_if(is_ok & ~is_saved),
+            n_repeated=F.count_if(is_saved),
+            repeated_bytes=F.sum("_n_bytes"),
+        )
+        if seen["n_refused"]:
+            refused = parsed.where(~is_ok).select("call_key", _error("status").alias("result"))
+            yield _Results(refused, seen["n_refused"] * 2 * KEY_BYTES)
+        if seen["n_repeated"]:
+            asked = broadcast_within_limit(parsed.where(is_saved).select("call_key"), seen["n_repeated"] * KEY_BYTES)
+            yield _Results(self._saved.join(asked, "call_key", "left_semi").drop("_n_bytes"), seen["repeated_bytes"])
+        if seen["n_new"]:
+            yield self._run(parsed.where(is_ok & ~is_saved).drop("_n_bytes"))
+
+    def _distinct(self, calls: DataFrame, n_calls: int) -> DataFrame:
+        """This tool's distinct calls, with the ``_n_bytes`` of the saved result where there is one."""
+        own = calls.where(F.col("name") == self._tool.name).distinct()
+        if self._saved is None:
+            own = own.withColumn("_n_bytes", F.lit(None).cast("bigint"))
+        else:
+            sizes = broadcast_within_limit(self._saved.drop("result"), self._n_saved * KEY_BYTES)
+            own = own.join(sizes, "call_key", "left")
+        return spread(own, n_calls, "call_key")
+
+    def _run(self, calls: DataFrame) -> _Results:
+        served = self._tool.run(calls)
+        sources = "sources" if "sources" in set(served.columns) - set(calls.columns) else "array()"
+        results = served.selectExpr(
+            "call_key",
+            f"cast(struct(status, output, {sources}) AS {RESULT}) AS result",
+            # An output repeats the texts of its sources, so a result weighs about twice its output.
+            f"2L * coalesce(octet_length(output), 0) + {2 * KEY_BYTES} AS _n_bytes",
+        )
+        results, seen = checkpoint_measured(results, n_rows=F.count("*"), n_bytes=F.sum("_n_bytes"))
+        self._saved = results if self._saved is None else self._saved.union(results)
+        self._n_saved += seen["n_rows"] or 0
+        return _Results(results.drop("_n_bytes"), seen["n_bytes"] or 0)
+
+
+def _error(status: str) -> Column:
+    """The result of a call that can't run, from SQL for its status."""
+    return F.expr(f"cast(struct({status}, concat('{ERROR_PREFIX}', {status}), array()) AS {RESULT})")

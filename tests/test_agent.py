@@ -29,7 +29,7 @@ from shelfmark.plans.screening import screen_requests
 from shelfmark.plans.serve import serve_pending_calls
 from shelfmark.session import broadcast_within_limit
 from tests import naive
-from tests.support import call, close, dicts, frame, item, tuples
+from tests.support import call, close, counting_jobs, dicts, frame, item, tuples
 
 CHUNKS = [
     {"id": n, "path": f"/library/{n}.pdf", "chunk": text}
@@ -173,6 +173,26 @@ def test_a_pass_is_joined_only_with_the_results_that_it_asks_for(spark, monkeypa
     assert joined == [["A", "B", "C"], ["C", "D"]]
 
 
+def test_a_long_run_saves_each_result_once_and_its_tasks_do_not_multiply(spark):
+    n_run, n_tasks, tracker = [], [], spark.sparkContext.statusTracker()
+
+    def shout(calls):
+        n_run.append(calls.count())
+        return calls.withColumn("output", F.upper("text"))
+
+    with Toolbox([Tool("shout", "Shouts.", {"text": Parameter("string", "What to shout.")}, shout)]) as toolbox:
+        for text in "abcdeff":
+            calls = [call(json.dumps({"text": asked}), "shout") for asked in ("a", text, 5)]
+            waiting = payloads(spark, [[one] for one in [*calls, call("{}", None)]])
+            with counting_jobs(spark) as jobs:
+                served = tuples(toolbox.with_results(waiting, history.last_item("input"), 4).select("result.output"))
+            assert sorted(served) == sorted(zip(["A", text.upper(), "Error: bad_arguments", "Error: unknown_tool"]))
+            stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+            n_tasks.append(sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages))
+    assert n_run == [1] * 6
+    assert n_tasks[5] - n_tasks[1] <= 2 * 4
+
+
 def test_a_tool_span_covers_the_moment_that_the_tool_ran_and_a_bad_call_keeps_its_span(spark):
     clock = python_tool(
         "clock", "Tells the time.", {"zone": Parameter("string", "Ignored.", "")}, lambda zone: time.time()
