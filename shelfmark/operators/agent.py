@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import history
 from shelfmark.functions.prompts import STEP_LIMIT_REACHED
-from shelfmark.operators.agent_models import RUN, AgentModel, added_items
+from shelfmark.operators.agent_models import RUN, AgentModel
 from shelfmark.operators.requests import session_id
 from shelfmark.operators.tools import Tool, Toolbox, output_item
 from shelfmark.operators.tracing import LLM, TOOL
@@ -30,11 +30,9 @@ MAX_STEPS = 10
 
 RESPONSE_COLUMNS = ("request_id", "session_id", "output", "custom_outputs")
 
-# Notes the item that a phase has added to a run, if any. The model takes the even phases and the tools the odd.
-NOTE_STEP = """
-if(size(_run.messages) - _run.n_given > size(_steps),
-   concat(_steps, array(named_struct('phase', {phase}, 'failed', {failed}))), _steps)
-"""
+# A row's progress while it runs: the fields of ``RUN``, the current phase, and the phase in which each item was
+# added. The model takes the even phases and the tools the odd.
+PROGRESS = ("_messages", "_n_given", "_sources", "_queued", "_phase", "_steps")
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,6 @@ class Agent:
     """Every item added to a history, by the ``model`` or by one of the ``tools``, takes one step.
 
     The calls of one reply are added and answered in turn, before the model is asked again.
-    While it runs, each row carries its progress in the struct column ``_run``, of the type ``RUN``.
     """
 
     tools: Sequence[Tool]
@@ -55,30 +52,28 @@ class Agent:
         A history that uses up all steps ends with the step-limit message. A row also gets ``started_at`` and
         ``ended_at``, and ``steps`` tells when the call behind each item ran, for ``tracing.run_spans``.
         """
-        run, messages = F.col("_run"), history.with_system_message("input")
-        start = F.struct(messages, F.size(messages), F.array(), F.array()).cast(RUN)
-        no_steps = F.array().cast("array<struct<phase:int,failed:boolean>>")
-        state, stopped, clock = requests.withColumns({"_run": start, "_steps": no_steps}).drop("input"), [], _Clock()
+        state, stopped, clock = _started(requests), [], _Clock()
+        is_open = F.col("_next") != history.STOP
+        counts = {"n_open": F.count_if(is_open), "n_calls": F.count("_pending")}
         with Toolbox(self.tools) as toolbox:
             for _ in range(self.max_steps + 1):
-                state, seen = checkpoint_measured(self._ask_model(state, clock.phase), n_open=F.count_if("_open"))
+                state, seen = checkpoint_measured(self._ask_model(state), **counts)
                 clock.end_phase()
-                stopped.append(state.where("NOT _open"))
+                stopped.append(state.where(~is_open))
                 log.info("%d histories are still open", seen["n_open"])
                 if seen["n_open"] == 0:
                     break
-                answered = toolbox.with_results(state.where("_open"), self._pending_call, seen["n_open"])
-                noted = F.expr(NOTE_STEP.format(phase=clock.phase, failed="result.status != 'ok'"))
-                state = answered.withColumn("_run", self._after_tool).withColumn("_steps", noted).drop("result")
+                answered = toolbox.with_results(state.where(is_open), F.col("_pending"), seen["n_calls"])
+                state = answered.withColumns(self._after_tool).drop("result", "_next", "_pending")
                 clock.end_phase()
             else:
                 raise RuntimeError("Some calls never got an output. A tool must keep all the rows that it is given.")
 
-        cut_off = _appended(run, history.assistant_message(STEP_LIMIT_REACHED))
-        closed = F.when(self._is_out_of_steps(run), cut_off).otherwise(run)
-        ended = reduce(DataFrame.unionByName, stopped).withColumns({"_run": closed, **clock.timings()})
-        results = ended.select("*", "_run.messages", "_run.sources", added_items(run).alias("output"))
-        return results.drop("_run", "_steps", "_open")
+        messages = _appended("_messages", history.assistant_message(STEP_LIMIT_REACHED), self._is_out_of_steps)
+        ended = reduce(DataFrame.unionByName, stopped)
+        ended = ended.withColumns({**clock.timings(), "messages": messages, "sources": F.col("_sources")})
+        output = F.slice("messages", F.col("_n_given") + 1, F.size("messages"))
+        return ended.withColumn("output", output).drop(*PROGRESS, "_next", "_pending")
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """``run`` distinct requests, and keep their ``request_id``, ``session_id`` and ``custom_outputs``."""
@@ -108,52 +103,61 @@ class Agent:
             "messages",
         )
 
-    def _ask_model(self, state: DataFrame, phase: int) -> DataFrame:
-        waiting = state.withColumn("_waiting", self._waiting)
+    def _ask_model(self, state: DataFrame) -> DataFrame:
+        """Let the model move where it is its turn; add the ``_next`` action and, for a tool, the ``_pending`` call."""
+        waiting = state.withColumns(self._before_model)
         if self.model.ask:
             waiting = self.model.ask(waiting, F.col("_waiting"))
-        replied = waiting.withColumn("_reply", self._reply).withColumn("_run", self._after_model)
-        progress = {"_steps": F.expr(NOTE_STEP.format(phase=phase, failed="false")), "_open": self._is_open}
-        return replied.withColumns(progress).drop("_waiting", "_call", "_reply")
+        moved = waiting.withColumn("_items", self._items).withColumns(self._after_model)
+        return moved.withColumns(self._outlook).drop("_is_due", "_waiting", "_call", "_items")
 
-    # The steps are large expressions, so each is built once for all passes and all batches of a stream.
+    # Each step is built once, for all passes and all batches of a stream. Since the phase is a column and not a
+    # literal, the passes also share the code that Spark generates.
 
     @cached_property
-    def _waiting(self) -> Column:
+    def _before_model(self) -> dict[str, Column]:
         """Spark calls an outside model for every row whatever the branch, so it is shown only the runs that wait."""
-        run = F.col("_run")
-        return F.when((self._action(run) == history.CALL_MODEL) & (F.size(run["queued"]) == 0), run)
+        is_due = self._action == history.CALL_MODEL
+        run = F.struct(*(F.col(f"_{field}").alias(field) for field in RUN))
+        return {"_is_due": is_due, "_waiting": F.when(is_due & (F.size("_queued") == 0), run)}
 
     @cached_property
-    def _is_open(self) -> Column:
-        return self._action(F.col("_run")) != history.STOP
+    def _items(self) -> Column:
+        return F.when(F.size("_queued") > 0, F.col("_queued")).otherwise(self.model.reply(F.col("_waiting")))
 
     @cached_property
-    def _reply(self) -> Column:
-        return self.model.reply(F.col("_waiting"))
+    def _after_model(self) -> dict[str, Column]:
+        is_due = F.col("_is_due")
+        return {
+            "_messages": _appended("_messages", F.get("_items", 0), is_due),
+            "_queued": F.when(is_due, F.slice("_items", 2, F.size("_items"))).otherwise(F.col("_queued")),
+            "_steps": _appended("_steps", F.expr("struct(_phase AS phase, false AS failed)"), is_due),
+        }
 
     @cached_property
-    def _after_model(self) -> Column:
-        run = F.col("_run")
-        items = F.when(F.size(run["queued"]) > 0, run["queued"]).otherwise(F.col("_reply"))
-        continued = _appended(run, F.get(items, 0)).withField("queued", F.slice(items, 2, F.size(items)))
-        return F.when(self._action(run) == history.CALL_MODEL, continued).otherwise(run)
+    def _outlook(self) -> dict[str, Column]:
+        pending = F.when(self._action == history.RUN_TOOL, history.last_item("_messages"))
+        return {"_next": self._action, "_pending": pending}
 
     @cached_property
-    def _pending_call(self) -> Column:
-        return F.when(self._action(F.col("_run")) == history.RUN_TOOL, history.last_item("_run.messages"))
+    def _after_tool(self) -> dict[str, Column]:
+        call, result = F.col("_pending"), F.col("result")
+        is_answered = call.isNotNull() & result.isNotNull()
+        step = F.expr("struct(_phase + 1 AS phase, result.status != 'ok' AS failed)")
+        return {
+            "_messages": _appended("_messages", output_item(call, result), is_answered),
+            "_sources": F.when(is_answered, result["sources"]).otherwise(F.col("_sources")),
+            "_steps": _appended("_steps", step, is_answered),
+            "_phase": F.col("_phase") + 2,
+        }
 
     @cached_property
-    def _after_tool(self) -> Column:
-        run, result = F.col("_run"), F.col("result")
-        answered = _appended(run, output_item(self._pending_call, result)).withField("sources", result["sources"])
-        return F.when(self._pending_call.isNotNull() & result.isNotNull(), answered).otherwise(run)
-
-    def _action(self, run: Column) -> Column:
-        return F.when(self._is_out_of_steps(run), history.STOP).otherwise(history.next_action(run["messages"]))
+    def _action(self) -> Column:
+        return F.when(self._is_out_of_steps, history.STOP).otherwise(history.next_action("_messages"))
 
-    def _is_out_of_steps(self, run: Column) -> Column:
-        return F.size(run["messages"]) - run["n_given"] >= self.max_steps
+    @cached_property
+    def _is_out_of_steps(self) -> Column:
+        return F.size("_messages") - F.col("_n_given") >= self.max_steps
 
 
 class _Clock:
@@ -201,5 +205,18 @@ def as_events(responses: DataFrame) -> DataFrame:
     )
 
 
-def _appended(run: Column, item: Column) -> Column:
-    return run.withField("messages", F.concat(run["messages"], F.array(item)))
+def _started(requests: DataFrame) -> DataFrame:
+    """The requests with their ``PROGRESS`` before the first step."""
+    start = {
+        "_n_given": F.size("_messages"),
+        "_sources": F.array().cast(RUN["sources"]),
+        "_queued": F.array().cast(RUN["queued"]),
+        "_phase": F.lit(0),
+        "_steps": F.array().cast("array<struct<phase:int,failed:boolean>>"),
+    }
+    messages = history.with_system_message("input").cast(RUN["messages"])
+    return requests.withColumn("_messages", messages).withColumns(start).drop("input")
+
+
+def _appended(entries: str, entry: Column, condition: Column) -> Column:
+    return F.when(condition, F.concat(entries, F.array(entry))).otherwise(F.col(entries))

@@ -17,9 +17,9 @@ from shelfmark.operators.generation import with_call
 from shelfmark.operators.tools import ERROR_PREFIX, Tool
 from shelfmark.schemas import ITEM, SOURCES
 
-# What a model sees of one request: the history so far, its length at the start and the last search's hits.
+# The struct that a model sees of one request: the history so far, its length at the start and the last search's hits.
 # The items of its last reply that are still to be added wait in ``queued``.
-RUN = f"struct<messages:array<{ITEM}>,n_given:int,sources:{SOURCES},queued:array<{ITEM}>>"
+RUN = {"messages": f"array<{ITEM}>", "n_given": "int", "sources": SOURCES, "queued": f"array<{ITEM}>"}
 
 # How the output of a search with hits begins.
 HITS_START = "\n[Source"
