@@ -52,7 +52,7 @@ class TokenSlots(dict):
 class HashingEmbedder:
     """Entry ``i`` of a text's vector counts its tokens with slot ``i``.
 
-    Jobs use ``as_column``, which runs in the JVM. Calling the embedder serves texts that are at hand in Python.
+    Jobs use its columns, which run in the JVM. Calling the embedder serves texts that are at hand in Python.
     """
 
     name = "builtin"
@@ -64,6 +64,14 @@ class HashingEmbedder:
     def __call__(self, texts: list[str]) -> np.ndarray:
         return np.array([np.bincount(self._slots.of_text(text), minlength=self.width) for text in texts], np.float32)
 
+    def slot_column(self, text: Column | str) -> Column:
+        """The slot of each of a text's tokens; a null text has none."""
+
+        def slot(token: Column) -> Column:
+            return (F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % self.width).cast("int")
+
+        return F.transform(tokens(text), slot)
+
     def as_column(self, text: Column | str) -> Column:
         """The vector of each text, within its row; a null text counts as empty.
 
@@ -71,9 +79,6 @@ class HashingEmbedder:
         more slot past the end brings the last zeros.
         """
 
-        def slot(token: Column) -> Column:
-            return (F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % self.width).cast("int")
-
         def counted(slots: Column) -> Column:
             def entries(ends: Column) -> Column:
                 def of_run(end: Column, number: Column) -> Column:
@@ -86,5 +91,5 @@ class HashingEmbedder:
             places = F.sequence(F.lit(0), F.size(slots) - 1)
             return bind(F.filter(places, lambda at: ~slots[at].eqNullSafe(F.get(slots, at + 1))), entries)
 
-        slots = F.sort_array(F.concat(F.transform(tokens(text), slot), F.array(F.lit(self.width))))
+        slots = F.sort_array(F.concat(self.slot_column(text), F.array(F.lit(self.width))))
         return F.slice(bind(slots, counted), 1, self.width)

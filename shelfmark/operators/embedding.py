@@ -16,7 +16,7 @@ from shelfmark.functions.matrices import PACKED, scatter, to_packed, to_vectors,
 from shelfmark.functions.vectors import WIDTH, divide_by_norm, is_finite, norm, unit
 from shelfmark.models.hashing import Embedder, HashingEmbedder
 from shelfmark.models.hosted import RequestRefused
-from shelfmark.operators.packing import packed
+from shelfmark.operators.packing import packed, packed_counts
 from shelfmark.operators.replies import CallReport, ReplyStore
 
 # Texts per embedder call for document chunks and for the shorter page chunks.
@@ -53,16 +53,19 @@ def embed(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1.")
     model, text = embedder or HashingEmbedder(), F.col(text) if isinstance(text, str) else text
-    call = F.col("_call")
+    call, no_call = F.col("_call"), F.lit(None).cast("struct<batch_id:string,batch_size:int>")
     if store := ReplyStore.of(rows.sparkSession, model):
         rows, report = store.ask(rows, text, model, "array<float>", batch_size)
         vector = _in_form("_call.reply", form)
         if on_paid:
             on_paid(report)
+    elif form == "packed" and hasattr(model, "slot_column"):
+        # A packed vector holds no zeros, so the JVM needn't spell them out first.
+        vector, call = packed_counts(F.when(text.isNotNull(), model.slot_column(text)), model.width), no_call
     elif hasattr(model, "as_column"):
         # Behind a generator the vector is worked out once, however many filters and functions use it.
         rows = rows.withColumn("_call", F.explode(F.array(F.when(text.isNotNull(), model.as_column(text)))))
-        vector, call = _in_form("_call", form), F.lit(None).cast("struct<batch_id:string,batch_size:int>")
+        vector, call = _in_form("_call", form), no_call
     else:
         rows, vector = rows.withColumn("_call", _called_in_tasks(text, model, batch_size, form)), call["embedding"]
     notes = {name: call[name] for name in ("batch_id", "batch_size") if with_calls}

@@ -36,6 +36,20 @@ def packed(vector: str, width: int | None = WIDTH) -> Column:
     return pack.asNondeterministic()(F.col(vector).cast("array<float>"))
 
 
+def packed_counts(slots: Column, width: int) -> Column:
+    """The packed vector that counts how often each slot below ``width`` occurs in an array; null stays null."""
+
+    @F.arrow_udf(PACKED)
+    def pack(arrays: pa.Array) -> pa.Array:
+        given = arrays.drop_null()
+        starts = np.repeat(np.arange(len(given)) * width, given.value_lengths().to_numpy())
+        counts = np.bincount(starts + given.flatten().to_numpy(), minlength=len(given) * width)
+        vectors = matrices.to_packed(counts.astype(np.float32).reshape(len(given), width))
+        return matrices.scatter(vectors, matrices.true_positions(arrays.is_valid()), len(arrays))
+
+    return pack.asNondeterministic()(slots)
+
+
 def unit_array(vector: Column | str = "embedding") -> Column:
     """A packed vector as a float32 array of length 1; zeros stay zeros and null stays null."""
 

@@ -9,6 +9,7 @@ from shelfmark.models.hashing import TOKEN, HashingEmbedder
 from shelfmark.models.hosted import RequestRefused
 from shelfmark.models.latent import LatentEmbedder
 from shelfmark.operators.embedding import embed, with_unit_vectors
+from shelfmark.operators.packing import packed
 from shelfmark.plans.embed import embed_table, fit_embedder, resume_embedding
 from shelfmark.plans.screening import screen_vectors
 from tests import naive
@@ -36,6 +37,13 @@ def test_hashing_counts_tokens_by_slot_in_python_and_in_the_jvm(spark):
     assert "Python" not in plan and "Exchange" not in plan and plan.count("md5(") == 1
 
 
+@pytest.mark.parametrize("texts", [["Pump, pump valve", None, "", "?!", "naïve 𝒜 m²", "long-" * 3000], [None], [""]])
+def test_vectors_packed_from_slots_equal_those_packed_from_arrays(spark, texts):
+    rows, model = spark.createDataFrame(zip(texts), "chunk string").coalesce(1), HashingEmbedder(11)
+    from_arrays = embed(rows, embedder=model).withColumn("embedding", packed("embedding", 11))
+    assert tuples(embed(rows, embedder=model, form="packed")) == tuples(from_arrays)
+
+
 def test_each_vector_lands_next_to_its_own_text(spark):
     def lengths(texts):
         assert 1 <= len(texts) <= 2 and None not in texts
