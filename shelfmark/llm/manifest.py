@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.binding import bind
-from shelfmark.llm.corpus import LAST_ID, doc_id, save, summary_by
+from shelfmark.llm.corpus import LAST_ID, doc_id, save, summary_by, whole_row
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A node's ancestors, lowest first. ``place`` says, from 0, which of the children lies on the way.
 PATH = "array<struct<children:array<string>,place:int>>"
 NODES = "array<struct<digest:string,children:array<string>>>"
+DIGEST = r"\A[0-9a-f]{64}\z"
 
 
 class _Shape(NamedTuple):
@@ -89,6 +90,34 @@ def inclusion_proofs(manifest: DataFrame) -> DataFrame:
     return _proofs(manifest).drop("slot")
 
 
+def with_proofs(manifest: DataFrame, docs: DataFrame, column: str = "proof") -> DataFrame:
+    """Set ``column`` to each row's path to the root, so that any part of a release can be handed on with proof.
+
+    It is null for a row that the manifest doesn't hold exactly so. Repeated rows all stay, and share the least
+    of their paths. An empty table gives an empty result, and other columns pass as they are.
+    """
+    paths = summary_by(inclusion_proofs(manifest), ["leaf"], path=F.min("path"))
+    rows = docs.select(whole_row(), leaf_digest().alias("leaf")).join(paths, "leaf", "left")
+    others = (F.col("row")[name].alias(name) for name in docs.drop(column).columns)
+    return rows.select(*others, F.col("path").alias(column))
+
+
+def is_proven(root: str, column: str = "proof") -> Column:
+    """Whether the path in ``column`` leads from a row of documents to a published ``root``; never null.
+
+    This needs neither the manifest nor a shuffle, and trusts nothing in the path. A step must have a place for
+    the node below it, or any row would pass. It must consist of digests, or a document that quotes a digest
+    could pose as that digest's parent.
+    """
+
+    def is_sound(step: Column) -> Column:
+        has_place = step["place"].between(0, F.size(step["children"]) - 1)
+        return has_place & F.forall(step["children"], lambda child: child.rlike(DIGEST))
+
+    folded = bind(leaf_digest(), lambda leaf: _top_of(_copy_path(F.col(column), leaf), leaf))
+    return (F.forall(column, is_sound) & (folded == root)).eqNullSafe(True)
+
+
 def verify_documents(manifest: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to the ``inclusion_proofs`` the version of the tree in which just that leaf is as ``docs`` has it now.
 

@@ -1,15 +1,19 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm.manifest import (
+    PATH,
     build_manifest,
     inclusion_proofs,
+    is_proven,
     manifest_nodes,
     unlisted_documents,
     verify_documents,
+    with_proofs,
 )
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, prose, with_clashes
-from tests.support import dicts, tuples
+from tests.support import dicts, plan_of, tuples
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 CHECKED = ("doc_id", "leaf", "subroot", "root", "siblings", "folded_root")
@@ -87,6 +91,32 @@ def test_lost_moved_and_added_documents_are_reported(spark, manifest):
     assert [row[0] for row in tuples(unlisted_documents(manifest, docs))] == [5000]
 
 
+def test_a_part_of_a_release_is_proven_by_the_root_alone(spark, manifest):
+    root, part = next(naive.merkle_checks(corpus(), joined_lines))[3], [*corpus()[:40], *corpus()[-4:]]
+    docs = frame(spark, [*part, (5000, "a", None, None, "new")]).withColumn("proof", F.lit("stale"))
+    proved = with_proofs(manifest, docs)
+    assert proved.columns == docs.columns
+    received = spark.createDataFrame(proved.toArrow())
+    checked = received.select("doc_id", is_proven(root), is_proven("0" * 64))
+    assert bag(checked.collect()) == bag([*((row[0], True, False) for row in part), (5000, False, False)])
+    assert "Exchange" not in plan_of(checked)
+    intact = received.withColumn("text", F.replace("text", F.lit("\n"))).where(is_proven(root))
+    assert bag(tuples(intact.select("doc_id"))) == bag(row[:1] for row in part if joined_lines(row) == row)
+
+
+def test_forged_paths_prove_nothing(spark):
+    # The forgeries are made up for the test. The only true document quotes the forged one's leaf.
+    forged = (2, None, None, None, "forged")
+    true = (1, None, None, None, naive.merkle_leaf(forged))
+    leaf = naive.merkle_leaf(true)
+    quoting = [(["1:1---64:", true[4]], 1), ([leaf], 0)]
+    assert naive.sha256(*quoting[0][0]) == leaf
+    paths = [quoting, *([([leaf], place)] for place in (0, 1, -1, None)), [([None], 0)], [(None, 0)], [None], [], None]
+    rows = [(*true, [([leaf], 0)]), *((*forged, path) for path in paths)]
+    checked = spark.createDataFrame(rows, f"{SCHEMA}, proof {PATH}").select(is_proven(naive.sha256(leaf)))
+    assert [proven for (proven,) in checked.collect()] == [True] + [False] * len(paths)
+
+
 def test_a_lone_leaf_is_its_own_root(spark):
     row = (None,) * 5
     docs, leaf = frame(spark, [row]), naive.sha256("-----")
