@@ -40,3 +40,37 @@ reachable(doc_id, reached) AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n
 """
+
+EXACT_COPY_GROUPS = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents),
+grouped AS (
+    SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY text_sha256) AS group_size
+    FROM digests)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM grouped
+"""
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark),
+terms AS (
+    SELECT is_doc, id,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+asked AS (SELECT id AS item_id, term, count(*) AS repeats FROM terms WHERE NOT is_doc GROUP BY ALL),
+held AS MATERIALIZED (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE is_doc GROUP BY ALL),
+factors AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m FROM held GROUP BY doc_id),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM factors) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM held GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, sum(repeats * w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN held USING (term) JOIN weights USING (term) JOIN factors USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -4,9 +4,10 @@ import pytest
 
 from shelfmark.llm.exact_dedup import DigestIndex, digest_texts, drop_exact_copies, find_exact_copies
 from shelfmark.llm.queries import exact_copy_groups
+from shelfmark.llm.queries_sql import EXACT_COPY_GROUPS
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
-from tests.support import plan_of, table, tuples
+from tests.support import plan_of, run_sql, table, tuples
 
 
 @pytest.fixture
@@ -27,10 +28,11 @@ def test_odd_rows_match_brute_force_in_any_number_of_deliveries(spark, index, n_
     assert bag(tuples(found)) == bag(naive.exact_copies(odd_rows()))
 
 
-def test_the_query_matches_brute_force_without_python(spark, data_dir):
+def test_the_query_matches_brute_force_and_its_sql_without_python(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in table(data_dir, "documents")]
     found = exact_copy_groups(spark, data_dir)
-    assert bag(tuples(found)) == bag(naive.exact_copies(rows))
+    stated = (row.values() for row in run_sql(data_dir, EXACT_COPY_GROUPS).to_pylist())
+    assert bag(tuples(found)) == bag(naive.exact_copies(rows)) == bag(stated)
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "ExistingRDD"))
 
 

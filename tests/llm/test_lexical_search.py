@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfmark.llm import lexical_search
 from shelfmark.llm.lexical_search import Bm25, bag_classes, rank_documents
 from shelfmark.llm.queries import benchmark_matches
+from shelfmark.llm.queries_sql import BENCHMARK_MATCHES
 from tests.llm import naive
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashes
-from tests.support import plan_of, table, tuples
+from tests.support import plan_of, run_sql, table, tuples
 
 
 def items(spark, rows):
@@ -49,10 +50,11 @@ def test_a_class_of_a_third_of_the_corpus_is_cut_to_its_first_ids_before_the_shu
     assert plan.count("Exchange") == 1 and "Partial" in plan.split("Exchange")[1]
 
 
-def test_the_query_matches_brute_force(spark, data_dir):
+def test_the_query_matches_brute_force_and_its_sql(spark, data_dir):
     docs = [(row["doc_id"], row["text"]) for row in table(data_dir, "documents")]
     asked = [(row["item_id"], row["text"]) for row in table(data_dir, "benchmark")]
-    assert bag(tuples(benchmark_matches(spark, data_dir))) == bag(naive.ranked_documents(docs, asked))
+    stated = (row.values() for row in run_sql(data_dir, BENCHMARK_MATCHES).to_pylist())
+    assert bag(tuples(benchmark_matches(spark, data_dir))) == bag(naive.ranked_documents(docs, asked)) == bag(stated)
 
 
 @pytest.mark.parametrize(

@@ -3,14 +3,40 @@
 import pytest
 from pyspark import TaskContext
 
+from shelfmark.llm.exact_dedup import DigestIndex, find_exact_copies
+from shelfmark.llm.lexical_search import rank_documents
 from shelfmark.llm.line_dedup import remove_repeated_lines
+from shelfmark.llm.manifest import build_manifest, inclusion_proofs
 from shelfmark.llm.mixing import schedule_blocks
 from shelfmark.llm.near_dedup import find_near_copies
 from shelfmark.llm.substring_dedup import remove_repeated_strings
+from shelfmark.session import scratch_folder
 from tests.llm.samples import bag, documents, prose
 from tests.support import tuples
 
-OPERATORS = [remove_repeated_lines, remove_repeated_strings, find_near_copies, schedule_blocks]
+
+def equal_first_lines(docs):
+    index = DigestIndex.open(docs.sparkSession, scratch_folder(docs.sparkSession, "digest-index"))
+    return find_exact_copies(docs.selectExpr("doc_id", "substring_index(text, '\\n', 1) AS text"), index)
+
+
+def manifest_proofs(docs):
+    return inclusion_proofs(build_manifest(docs))
+
+
+def matches_among_themselves(docs):
+    return rank_documents(docs, docs.withColumnRenamed("doc_id", "item_id"))
+
+
+OPERATORS = [
+    remove_repeated_lines,
+    remove_repeated_strings,
+    find_near_copies,
+    schedule_blocks,
+    equal_first_lines,
+    manifest_proofs,
+    matches_among_themselves,
+]
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
