@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import scratch_folder
@@ -16,6 +19,8 @@ LAST_ID = 2**63 - 1
 # The ASCII white space.
 BLANKS = " \t\n\x0b\x0c\r"
 
+CLEAR_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as the empty one."""
@@ -58,6 +63,21 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def clearing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, for a chain of steps that ``save`` their results.
+
+    Otherwise the files stay until the driver happens to collect garbage, and the chain may need disk for all its
+    shuffles at once. The setting holds for the whole session meanwhile, and is then put back.
+    """
+    before = spark.conf.get(CLEAR_SHUFFLES)
+    spark.conf.set(CLEAR_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAR_SHUFFLES, before)
+
+
 def in_written_order(rows: DataFrame) -> DataFrame:
     """Rows of a file table by file name and row, since Spark reads the largest files first. Others stay as they are."""
     try:
