@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.corpus import in_written_order, save
+from shelfmark.llm.corpus import clearing_shuffles, in_written_order, save
 from shelfmark.llm.language import drop_unidentified, learn_dictionaries
 from shelfmark.llm.line_dedup import drop_repeated_lines, texts_before_removal
 from shelfmark.llm.mixing import mix_documents
@@ -57,7 +57,8 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     one stays.
     """
     tune(spark)
-    return drop_near_copies(docs, earlier=texts_before_removal(docs, load(spark, sf_dir, "documents")))
+    with clearing_shuffles(spark):
+        return drop_near_copies(docs, earlier=texts_before_removal(docs, load(spark, sf_dir, "documents")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
