@@ -40,8 +40,8 @@ PLAIN_WORD = f"^[{LETTERS}]*[{re.escape(MARKS)}]*$"
 UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLING = "".join(chr(0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
-# What one worker remembers between batches: about 50 MB.
-MAX_REMEMBERED = 340_000
+# What one worker remembers between batches: over a million pre-tokens of usual length.
+MAX_REMEMBERED_BYTES = 40 << 20
 LONGEST_REMEMBERED = 64
 
 
@@ -89,21 +89,34 @@ class PreTokenizer:
     def n_pieces(self, pretoken: str) -> int:
         return 1 if pretoken in self._added else len(self._tokenize(pretoken))
 
-    def encode(self, texts: pa.Array, remembered: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and the texts' offsets. ``remembered`` carries ids from call to call."""
+    def encode(self, texts: pa.Array, remembered: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and the texts' offsets.
+
+        ``remembered`` starts empty, and carries columns of pre-tokens and their ids from call to call.
+        """
         pretokens = self.split(texts)
-        vocabulary = pretokens.vocabulary.to_numpy(zero_copy_only=False)
-        packed = [remembered.get(pretoken) or self._packed_ids(pretoken, remembered) for pretoken in vocabulary]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return substitute(pretokens, np.frombuffer(b"".join(packed), np.uint32), offsets_of(lengths))
+        vocabulary = pretokens.vocabulary.cast(pa.string())
+        known, known_ids = remembered.get("pretokens", vocabulary[:0]), remembered.get("ids", pa.array([], pa.binary()))
+        # The batch's vocabulary is the smaller side, so it is the one that is hashed.
+        matches = pc.index_in(known, value_set=vocabulary)
+        found = matches.drop_null().to_numpy()
+        is_new = np.ones(len(vocabulary), bool)
+        is_new[found] = False
+        new = vocabulary.filter(is_new)
+        new_ids = pa.array([self._packed_ids(pretoken) for pretoken in new.to_pylist()], pa.binary())
 
-    def _packed_ids(self, pretoken: str, remembered: dict[str, bytes]) -> bytes:
-        ids = [self._added[pretoken]] if pretoken in self._added else [piece.id for piece in self._tokenize(pretoken)]
-        packed = array("I", ids).tobytes()
         # Frequent pre-tokens turn up early, so those that come after the memory is full are mostly rare.
-        if len(remembered) < MAX_REMEMBERED and len(pretoken) <= LONGEST_REMEMBERED:
-            remembered[pretoken] = packed
-        return packed
+        if known.nbytes + known_ids.nbytes < MAX_REMEMBERED_BYTES:
+            short = pc.less_equal(pc.utf8_length(new), LONGEST_REMEMBERED)
+            remembered["pretokens"] = pa.concat_arrays([known, new.filter(short)])
+            remembered["ids"] = pa.concat_arrays([known_ids, new_ids.filter(short)])
+        packed = pa.concat_arrays([known_ids.filter(matches.is_valid()), new_ids])
+        data, offsets = flat_bytes(packed.take(np.argsort(np.append(found, np.flatnonzero(is_new)))))
+        return substitute(pretokens, data.view(np.uint32), offsets // 4)
+
+    def _packed_ids(self, pretoken: str) -> bytes:
+        ids = [self._added[pretoken]] if pretoken in self._added else [piece.id for piece in self._tokenize(pretoken)]
+        return array("I", ids).tobytes()
 
     def _spaced(self, words: pa.Array) -> pa.Array:
         """Each word as its pre-tokens with spaces between. Only words that aren't plain go to the library."""

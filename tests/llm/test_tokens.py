@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -51,3 +54,13 @@ def test_the_query_matches_the_tokenizer(spark, data_dir):
 
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(TOKENIZER)).isEmpty()
+
+
+def test_a_large_vocabulary_is_encoded_only_once(monkeypatch):
+    # Made-up words, all different.
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvwxy", repeat=4)]
+    encoder, remembered = PreTokenizer(load_tokenizer(tokenizer_file(TOKENIZER))), {}
+    first, _ = encoder.encode(pa.array([" ".join(words)]), remembered)
+    monkeypatch.setattr(encoder, "_tokenize", lambda pretoken: pytest.fail(f"{pretoken} was encoded again"))
+    again, offsets = encoder.encode(pa.array([" ".join(words[1000:]), " ".join(words[:1000])]), remembered)
+    assert np.array_equal(np.roll(again, -offsets[1]), first)
