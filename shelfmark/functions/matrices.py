@@ -8,6 +8,8 @@ rounded, so packed vectors give true cosines and equal scores stay equal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,43 @@ PACKED = "struct<width:int,norm:double,present:binary,values:binary>"
 
 Vectors = pa.Array | pa.ChunkedArray
 
+# How many vectors are spelled out at a time while a larger block is worked through.
+STRETCH_ROWS = 256
+
+
+class Units:
+    """A block of vectors of one width, held in their own precision.
+
+    ``units[rows]`` gives just those rows as ``to_units`` would, so the block never exists in double precision.
+    """
+
+    def __init__(self, vectors: Vectors | np.ndarray):
+        if isinstance(vectors, np.ndarray) or not pa.types.is_struct(vectors.type):
+            self.unscaled = vectors if isinstance(vectors, np.ndarray) else to_matrix(vectors)
+            norms = np.empty(len(vectors))
+            for rows in stretches(len(vectors)):
+                norms[rows] = row_norms(self.unscaled[rows].astype(np.float64))
+        else:
+            self.unscaled = np.zeros((len(vectors), vectors[0]["width"].as_py() if len(vectors) else 0), np.float32)
+            for rows in stretches(len(vectors)):
+                _unpack(vectors[rows], self.unscaled[rows])
+            norms = pc.struct_field(vectors, "norm").to_numpy()
+        self.width, self._divisors = self.unscaled.shape[1], _divisors(norms)
+
+    @classmethod
+    def usable(cls, vectors: Vectors, width: int) -> tuple[np.ndarray, Units]:
+        """The positions of the vectors with ``width`` finite entries, and those as a block."""
+        positions, usable = (_usable_packed if pa.types.is_struct(vectors.type) else usable_matrix)(vectors, width)
+        return positions, cls(usable)
+
+    def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self.unscaled[rows] / self._divisors[rows]
+
+
+def stretches(length: int, step: int = STRETCH_ROWS) -> Iterator[slice]:
+    """Slices of ``step`` places that together cover ``length`` of them."""
+    return (slice(start, start + step) for start in range(0, length, step))
+
 
 def to_matrix(vectors: Vectors) -> np.ndarray:
     """One row per array; all arrays must exist and have one width."""
@@ -52,12 +91,7 @@ def to_units(vectors: Vectors) -> np.ndarray:
         return unit_rows(to_matrix(vectors))
     if len(vectors) == 0:
         return np.empty((0, 0))
-    widths, norms, bitmaps, values = vectors.flatten()
-    bits = _from_binary(bitmaps, np.uint8).reshape(len(vectors), -1)
-    present = np.unpackbits(bits, axis=1, count=widths[0].as_py()).view(bool)
-    matrix = np.zeros(present.shape, np.float32)
-    matrix[present] = _from_binary(values, np.float32)
-    return matrix / _divisors(norms.to_numpy())
+    return Units(vectors)[:]
 
 
 def usable_matrix(arrays: Vectors, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +112,7 @@ def usable_units(vectors: Vectors, width: int) -> tuple[np.ndarray, np.ndarray]:
     if not pa.types.is_struct(vectors.type):
         positions, matrix = usable_matrix(vectors, width)
         return positions, unit_rows(matrix)
-    positions = np.flatnonzero(pc.struct_field(vectors, "width").to_numpy(zero_copy_only=False) == width)
-    usable = vectors if len(positions) == len(vectors) else vectors.take(positions)
+    positions, usable = _usable_packed(vectors, width)
     return positions, to_units(usable).reshape(-1, width)
 
 
@@ -124,6 +157,18 @@ def sum_by_group(matrix: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nd
     return sums
 
 
+def _usable_packed(vectors: Vectors, width: int) -> tuple[np.ndarray, Vectors]:
+    positions = np.flatnonzero(pc.struct_field(vectors, "width").to_numpy(zero_copy_only=False) == width)
+    return positions, vectors if len(positions) == len(vectors) else vectors.take(positions)
+
+
+def _unpack(vectors: Vectors, zeros: np.ndarray) -> None:
+    """Fill in the non-zero entries of packed vectors."""
+    _, _, bitmaps, values = vectors.flatten()
+    bits = _from_binary(bitmaps, np.uint8).reshape(len(vectors), -1)
+    zeros[np.unpackbits(bits, axis=1, count=zeros.shape[1]).view(bool)] = _from_binary(values, np.float32)
+
+
 def _divisors(norms: np.ndarray) -> np.ndarray:
     return np.where(norms == 0, TINY_NORM, norms)[:, None]
 

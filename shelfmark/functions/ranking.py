@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmark.functions.matrices import positions_by_value, to_units, true_positions, usable_units
+from shelfmark.functions.matrices import Units, positions_by_value, stretches, true_positions
 from shelfmark.functions.vectors import SCORE_SCALE
 
-# The size of the largest score matrix that is computed at once.
-SCORES_PER_PRODUCT = 1 << 20
+# The most queries, and the most candidates, that are scored at once.
+VECTORS_PER_PRODUCT = 512
+
+# Shortlists are cut down to each query's best once this many matches have gathered, or as many as are kept.
+MATCHES_PER_MERGE = 1 << 16
 
 # From this many queries on, looking for copies among the candidates costs less than scoring them.
 MANY_QUERIES = 256
@@ -43,9 +47,9 @@ class Candidates:
 
     def __init__(self, rows: Rows, width: int | None = None):
         if width is None:
-            self.units = to_units(rows["embedding"])
+            self.units = Units(rows["embedding"])
         else:
-            usable, self.units = usable_units(rows["embedding"], width)
+            usable, self.units = Units.usable(rows["embedding"], width)
             rows = rows.drop_columns("embedding").take(usable)
         self.rows = rows
         self.ids = rows["id"].to_numpy()
@@ -62,8 +66,8 @@ class Queries:
 
     def __init__(self, rows: Rows):
         self.rows = rows
-        self.units = to_units(rows["embedding"])
-        self.width = self.units.shape[1]
+        self.units = Units(rows["embedding"])
+        self.width = self.units.width
         self.k = rows["k"].to_numpy()
         self._least_level = np.rint(np.clip(rows["threshold"].to_numpy(), -2, 2) * SCORE_SCALE)
 
@@ -82,15 +86,12 @@ class Queries:
 
         The result is ordered by query, then best first, then by lower id.
         """
-        found = [earlier]
-        for rows, among in self._scopes(candidates):
-            if len(rows) >= MANY_QUERIES:
-                among = _without_spare_copies(candidates, among, self.k[rows].max())
-            chosen = candidates.ids[among], candidates.units[among], candidates.tags[among]
-            # A product is shortlisted to its largest k, so queries with a like k go together.
-            rows = rows[np.argsort(self.k[rows], kind="stable")]
-            step = max(1, SCORES_PER_PRODUCT // max(1, len(among)))
-            found += [self._shortlist(rows[start : start + step], *chosen) for start in range(0, len(rows), step)]
+        found, n_gathered = [earlier], 0
+        for shortlist in self._shortlists(candidates):
+            found.append(shortlist)
+            n_gathered += len(shortlist.ids)
+            if n_gathered > max(MATCHES_PER_MERGE, len(found[0].ids)):
+                found, n_gathered = [self._best_of(Matches(*map(np.concatenate, zip(*found))))], 0
         return self._best_of(Matches(*map(np.concatenate, zip(*found))))
 
     def match_lists(self, matches: Matches) -> pa.ListArray:
@@ -114,6 +115,17 @@ class Queries:
         for list_id in self._by_list.keys() & candidates.by_list.keys():
             yield self._by_list[list_id], candidates.by_list[list_id]
 
+    def _shortlists(self, candidates: Candidates) -> Iterator[Matches]:
+        """The best matches of each product."""
+        for rows, among in self._scopes(candidates):
+            if len(rows) >= MANY_QUERIES:
+                among = _without_spare_copies(candidates, among, self.k[rows].max())
+            # A product is shortlisted to its largest k, so queries with a like k go together.
+            rows = rows[np.argsort(self.k[rows], kind="stable")]
+            for columns in stretches(len(among), VECTORS_PER_PRODUCT):
+                chosen = [values[among[columns]] for values in (candidates.ids, candidates.units, candidates.tags)]
+                yield from (self._shortlist(rows[part], *chosen) for part in stretches(len(rows), VECTORS_PER_PRODUCT))
+
     def _shortlist(self, rows: np.ndarray, ids: np.ndarray, units: np.ndarray, tags: np.ndarray) -> Matches:
         scores = self.units[rows] @ units.T
         levels = np.rint(scores * SCORE_SCALE)
@@ -143,7 +155,7 @@ def _without_spare_copies(candidates: Candidates, among: np.ndarray, depth: int)
     """Of equal vectors only the ``depth`` with the lowest ids can be among anyone's best ``depth``."""
     n_copies, kept = Counter(), []
     for place in among[np.argsort(candidates.ids[among])]:
-        vector = candidates.units[place].tobytes()
+        vector = sha256(candidates.units.unscaled[place]).digest()
         n_copies[vector] += 1
         if n_copies[vector] <= depth:
             kept.append(place)

@@ -60,7 +60,7 @@ class Level:
     @cached_property
     def shared_candidates(self) -> Broadcast:
         """For a level within the broadcast limit. It is sent once and then serves any number of tables."""
-        return self.nodes.sparkSession.sparkContext.broadcast(self.candidates().toArrow())
+        return self.nodes.sparkSession.sparkContext.broadcast(self.candidates().toArrow().combine_chunks())
 
 
 @dataclass(frozen=True)
