@@ -22,14 +22,13 @@ def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np
 
     The result depends on nothing but the arguments, so a retried task repeats it.
     """
-    units = units.astype(np.float32)
-    weighted = units * weights[:, None].astype(np.float32)
+    units = units.astype(np.float32, copy=False)
     centres = units[_draw_seeds(units, weights, k)]
     centres[row_norms(centres) == 0, 0] = 1
     groups = np.full(len(units), -1)
     for _ in range(MAX_PASSES):
         previous, groups = groups, (units @ centres.T).argmax(axis=1)
-        sums = sum_by_group(weighted, groups, k)
+        sums = sum_by_group(units, weights, groups, k)
         moved = row_norms(sums) > 0
         centres[moved] = unit_rows(sums[moved])
         if np.mean(previous != groups) < SETTLED_SHARE:

@@ -149,11 +149,11 @@ def positions_by_value(values: np.ndarray) -> dict:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def sum_by_group(matrix: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """Row ``g`` of the result is the sum of the rows whose group is ``g``."""
+def sum_by_group(matrix: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """Row ``g`` of the result is the weighted sum of the rows whose group is ``g``."""
     sums = np.zeros((n_groups, matrix.shape[1]), matrix.dtype)
     for group, rows in positions_by_value(groups).items():
-        sums[group] = matrix[rows].sum(axis=0)
+        sums[group] = (matrix[rows] * weights[rows, None].astype(matrix.dtype)).sum(axis=0)
     return sums
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.kmeans import spherical_kmeans
-from shelfmark.functions.matrices import row_norms, sum_by_group, to_units, to_vectors
+from shelfmark.functions.matrices import row_norms, stretches, to_units, to_vectors
 from shelfmark.functions.vectors import TINY_NORM, WIDTH
 from shelfmark.operators.routing import NODE_SCHEMA, ROOT, CentreTree, Level
 from shelfmark.session import NARROW_ROW_BYTES, Limits, broadcast_within_limit, checkpoint, checkpoint_measured, spread
@@ -175,9 +175,21 @@ def _child_centres(points: DataFrame, n_points: int, largest: int, capacity: int
 def _partial_sums(points: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Cluster weighted points, and return each cluster's sum as a direction and a length."""
     points = points.sort_by("point")
-    units, weights, k = to_units(points["embedding"]), points["weight"].to_numpy(), min(k, len(points))
-    centres, groups = spherical_kmeans(units, weights, k)
-    return centres, np.maximum(row_norms(sum_by_group(units * weights[:, None], groups, k)), TINY_NORM)
+    vectors, weights, k = points["embedding"], points["weight"].to_numpy(), min(k, len(points))
+    centres, groups = spherical_kmeans(_single_units(vectors), weights, k)
+    sums = np.zeros(centres.shape)
+    for rows in stretches(len(points)):
+        for group, weighted in zip(groups[rows], to_units(vectors[rows]) * weights[rows, None]):
+            sums[group] += weighted
+    return centres, np.maximum(row_norms(sums), TINY_NORM)
+
+
+def _single_units(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The unit vectors in single precision. Only a stretch of them is ever held in double precision."""
+    units = np.empty((len(vectors), to_units(vectors[:1]).shape[1]), np.float32)
+    for rows in stretches(len(vectors)):
+        units[rows] = to_units(vectors[rows])
+    return units
 
 
 def _child_cells(points: DataFrame, parents: DataFrame, capacity: int) -> DataFrame:
@@ -218,7 +230,7 @@ def _learn_in_cells(points: DataFrame, n_points: int, capacity: int) -> tuple[Le
             plan["n_lists"] * plan["part"] // plan["n_parts"], plan["n_lists"] * (plan["part"] + 1) // plan["n_parts"]
         )
         k, weights = min(len(list_ids), len(part)), part["weight"].to_numpy()
-        centres, groups = spherical_kmeans(to_units(part["embedding"]), weights, k)
+        centres, groups = spherical_kmeans(_single_units(part["embedding"]), weights, k)
         order = np.argsort(groups, kind="stable")
         starts = np.searchsorted(groups[order], np.arange(k + 1)).astype(np.int32)
         return pa.table(
