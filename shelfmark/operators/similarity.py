@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import scatter, usable_units
+from shelfmark.functions.matrices import scatter, stretches, usable_units
 from shelfmark.functions.ranking import NO_MATCHES, Candidates, Matches, Queries
 from shelfmark.functions.text import local_path
 from shelfmark.functions.vectors import score_level
@@ -118,13 +118,18 @@ def ranked_list(*fields: str) -> Column:
 def cosine_udf(width: int):
     """A column function for the cosine of two vectors: 0 if one is zero, null unless both are usable."""
 
-    @F.arrow_udf("double")
-    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    def of_stretch(left: pa.Array, right: pa.Array) -> pa.Array:
         (left_rows, left_units), (right_rows, right_units) = usable_units(left, width), usable_units(right, width)
         rows, in_left, in_right = np.intersect1d(left_rows, right_rows, return_indices=True)
-        scores = np.einsum("ij,ij->i", left_units[in_left], right_units[in_right])
+        left_units = left_units[in_left]
+        scores = np.einsum("ij,ij->i", left_units, right_units[in_right])
         return scatter(pa.array(scores), rows, len(left))
 
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        scores = [of_stretch(left[rows], right[rows]) for rows in stretches(len(left))]
+        return pa.chunked_array(scores, pa.float64()).combine_chunks()
+
     return cosine
 
 
