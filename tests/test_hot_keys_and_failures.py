@@ -143,3 +143,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
 def test_tuning_leaves_a_users_setting_alone(spark, settings):
     settings({"spark.sql.parquet.columnarReaderBatchSize": "7"})
     assert tune(spark).conf.get("spark.sql.parquet.columnarReaderBatchSize") == "7"
+
+
+def test_a_list_is_not_copied_for_every_task_full_of_its_queries(spark, tiny_limits, monkeypatch):
+    n_held, original = spark.sparkContext.accumulator(0), tiling.Candidates
+
+    class CountedCandidates(original):
+        def __init__(self, rows, width):
+            n_held.add(len(rows))
+            original.__init__(self, rows, width)
+
+    monkeypatch.setattr(tiling, "Candidates", CountedCandidates)
+    rows = spark.range(300).selectExpr("id", "0L AS list_id", "array(float(cos(id)), float(sin(id))) AS embedding")
+    hits = nearest(rows.selectExpr("id AS query_id", "embedding", "array(list_id) AS lists"), rows)
+    assert sorted(tuples(hits.select("query_id", "id"))) == [(n, n) for n in range(300)]
+    assert n_held.value == 300
