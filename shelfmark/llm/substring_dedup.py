@@ -92,7 +92,9 @@ def shard_fragments(texts: DataFrame, suspects: DataFrame, length: int, max_per_
     shards = [texts.join(_wanted_by_row(roomy), ROW_KEY, "left").mapInArrow(fetch, FETCHED)]
     if crowded is not None:
         wanted = lookup_side(_wanted_by_row(crowded), F.size("wanted") * NARROW_ROW_BYTES)
-        crowded = texts.join(wanted, ROW_KEY).mapInArrow(fetch, FETCHED)
+        crowded = texts.join(wanted, ROW_KEY)
+        if gram == length:
+            crowded = crowded.mapInArrow(fetch, FETCHED)
     while crowded is not None and gram < length:
         # The first pass cuts a fragment in two, the next each part in four, and so on.
         gram = length - (length - gram) // 2 ** len(shards)
@@ -128,8 +130,13 @@ def _wanted_by_row(fragments: DataFrame) -> DataFrame:
 
 
 def _under_longer_anchors(fragments: DataFrame, length: int, gram: int) -> DataFrame:
-    """The distinct parts of the fragments under anchors of ``gram`` bytes. Only a lone part's place matters."""
-    parts = fragments.mapInArrow(partial(_split, length, gram), FETCHED)
+    """The distinct parts of the fragments under anchors of ``gram`` bytes. Only a lone part's place matters.
+
+    Fragments that are still ``wanted`` from their texts are fetched in the same step, since each further Python
+    step of a task takes a worker process of its own.
+    """
+    read = partial(_fetch, length) if "wanted" in fragments.columns else iter
+    parts = fragments.mapInArrow(lambda batches: _split(length, gram, read(batches)), FETCHED)
     copied = (F.bool_or("copied") | (F.count("*") > 1)).alias("copied")
     return parts.groupBy("shard", "text").agg(copied, *(F.min(name).alias(name) for name in (*ROW_KEY, "start")))
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfmark.llm import substring_dedup
 from shelfmark.llm.arrays import flat_bytes
 from shelfmark.llm.corpus import row_key
 from shelfmark.llm.prefix_free import suffix_array
@@ -93,3 +94,15 @@ def test_the_texts_are_shuffled_once(spark, data_dir, settings):
 
 def test_an_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).isEmpty()
+
+
+def test_crowded_shards_take_one_python_worker_per_task(spark, monkeypatch):
+    plans, save = [], substring_dedup.save
+
+    def recording(rows, purpose):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return save(rows, purpose)
+
+    monkeypatch.setattr(substring_dedup, "save", recording)
+    assert_matches_brute_force(spark, list(enumerate(near_copies(60))), 200, max_per_anchor=16)
+    assert len(plans) > 4 and max(plan.count("MapInArrow") for plan in plans) == 1
