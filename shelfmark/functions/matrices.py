@@ -24,6 +24,9 @@ Vectors = pa.Array | pa.ChunkedArray
 # How many vectors are spelled out at a time while a larger block is worked through.
 STRETCH_ROWS = 256
 
+# A block of more packed vectors than this stays packed, and its rows are spelled out whenever they are used.
+MAX_UNPACKED_ROWS = 2048
+
 
 class Units:
     """A block of vectors of one width, held in their own precision.
@@ -33,16 +36,15 @@ class Units:
 
     def __init__(self, vectors: Vectors | np.ndarray):
         if isinstance(vectors, np.ndarray) or not pa.types.is_struct(vectors.type):
-            self.unscaled = vectors if isinstance(vectors, np.ndarray) else to_matrix(vectors)
-            norms = np.empty(len(vectors))
+            self._held = vectors if isinstance(vectors, np.ndarray) else to_matrix(vectors)
+            self.width, norms = self._held.shape[1], np.empty(len(vectors))
             for rows in stretches(len(vectors)):
-                norms[rows] = row_norms(self.unscaled[rows].astype(np.float64))
+                norms[rows] = row_norms(self._held[rows].astype(np.float64))
         else:
-            self.unscaled = np.zeros((len(vectors), vectors[0]["width"].as_py() if len(vectors) else 0), np.float32)
-            for rows in stretches(len(vectors)):
-                _unpack(vectors[rows], self.unscaled[rows])
+            self.width = vectors[0]["width"].as_py() if len(vectors) else 0
+            self._held = _in_one_piece(vectors) if len(vectors) > MAX_UNPACKED_ROWS else _unpacked(vectors, self.width)
             norms = pc.struct_field(vectors, "norm").to_numpy()
-        self.width, self._divisors = self.unscaled.shape[1], _divisors(norms)
+        self._divisors = _divisors(norms)
 
     @classmethod
     def usable(cls, vectors: Vectors, width: int) -> tuple[np.ndarray, Units]:
@@ -50,8 +52,14 @@ class Units:
         positions, usable = (_usable_packed if pa.types.is_struct(vectors.type) else usable_matrix)(vectors, width)
         return positions, cls(usable)
 
+    def unscaled(self, rows: np.ndarray | slice) -> np.ndarray:
+        """Those rows with the entries that they were given with."""
+        if isinstance(self._held, np.ndarray):
+            return self._held[rows]
+        return _unpacked(self._held[rows] if isinstance(rows, slice) else self._held.take(rows), self.width)
+
     def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
-        return self.unscaled[rows] / self._divisors[rows]
+        return self.unscaled(rows) / self._divisors[rows]
 
 
 def stretches(length: int, step: int = STRETCH_ROWS) -> Iterator[slice]:
@@ -162,11 +170,21 @@ def _usable_packed(vectors: Vectors, width: int) -> tuple[np.ndarray, Vectors]:
     return positions, vectors if len(positions) == len(vectors) else vectors.take(positions)
 
 
-def _unpack(vectors: Vectors, zeros: np.ndarray) -> None:
-    """Fill in the non-zero entries of packed vectors."""
-    _, _, bitmaps, values = vectors.flatten()
-    bits = _from_binary(bitmaps, np.uint8).reshape(len(vectors), -1)
-    zeros[np.unpackbits(bits, axis=1, count=zeros.shape[1]).view(bool)] = _from_binary(values, np.float32)
+def _unpacked(vectors: Vectors, width: int) -> np.ndarray:
+    """Packed vectors as float32 rows, not divided by their norms."""
+    matrix = np.zeros((len(vectors), width), np.float32)
+    for rows in stretches(len(vectors)):
+        _, _, bitmaps, values = vectors[rows].flatten()
+        bits = _from_binary(bitmaps, np.uint8).reshape(len(bitmaps), -1)
+        matrix[rows][np.unpackbits(bits, axis=1, count=width).view(bool)] = _from_binary(values, np.float32)
+    return matrix
+
+
+def _in_one_piece(vectors: Vectors) -> pa.Array:
+    """Arrow would join the chunks of a column anew each time that rows are taken from it."""
+    if isinstance(vectors, pa.Array):
+        return vectors
+    return vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
 
 
 def _divisors(norms: np.ndarray) -> np.ndarray:

@@ -153,10 +153,11 @@ class Queries:
 
 def _without_spare_copies(candidates: Candidates, among: np.ndarray, depth: int) -> np.ndarray:
     """Of equal vectors only the ``depth`` with the lowest ids can be among anyone's best ``depth``."""
-    n_copies, kept = Counter(), []
-    for place in among[np.argsort(candidates.ids[among])]:
-        vector = sha256(candidates.units.unscaled[place]).digest()
-        n_copies[vector] += 1
-        if n_copies[vector] <= depth:
-            kept.append(place)
+    n_copies, kept, by_id = Counter(), [], among[np.argsort(candidates.ids[among])]
+    for part in stretches(len(by_id)):
+        for place, entries in zip(by_id[part], candidates.units.unscaled(by_id[part])):
+            vector = sha256(entries).digest()
+            n_copies[vector] += 1
+            if n_copies[vector] <= depth:
+                kept.append(place)
     return np.array(kept, np.int64)

@@ -199,7 +199,7 @@ def _rank_entries(queries: pa.Table, id_type: str, entries: DataFrame) -> DataFr
 
     An entry is passed on for the queries among whose best it is when its task has read it.
     """
-    shared = entries.sparkSession.sparkContext.broadcast(queries)
+    shared = entries.sparkSession.sparkContext.broadcast(queries.combine_chunks())
 
     @F.arrow_udf(f"array<struct<query_id:{id_type},k:int,score:double>>")
     def finders(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -233,7 +233,7 @@ def _rank_copies_once(queries: DataFrame, candidates: DataFrame, lists_per_block
 
 
 def _match_broadcast(queries: pa.Table, vectors: DataFrame, schema: str) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(queries)
+    shared = vectors.sparkSession.sparkContext.broadcast(queries.combine_chunks())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, best = Queries(shared.value), NO_MATCHES

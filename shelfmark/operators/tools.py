@@ -20,7 +20,7 @@ from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.retrieval import SEARCH_K, SEARCH_THRESHOLD, exact_search, index_search, with_sources
 from shelfmark.schemas import SOURCES
-from shelfmark.session import broadcast_within_limit, checkpoint_measured, spread
+from shelfmark.session import broadcast_within_limit, checkpoint, checkpoint_measured, spread
 
 # What became of one call.
 RESULT = f"struct<status:string,output:string,sources:{SOURCES}>"
@@ -100,7 +100,8 @@ def _search_tool(library: VectorIndex | DataFrame, embedder: Embedder | None, n_
     def run(calls: DataFrame) -> DataFrame:
         queries = embed(calls.select("call_key", *SEARCH_PARAMETERS), "query", embedder, form="packed")
         if isinstance(library, VectorIndex):
-            hits = index_search(queries, library, n_probes=n_probes, **settings)
+            # Saved first, or each task would hold one Python worker to embed and another to find the lists.
+            hits = index_search(checkpoint(queries), library, n_probes=n_probes, **settings)
         else:
             hits = exact_search(queries, library, width=None, **settings)
         return with_sources(calls, hits, "call_key").withColumn("output", output)

@@ -52,3 +52,12 @@ def test_the_shortlists_of_many_lists_do_not_pile_up():
     found, peak = with_peak_bytes(lambda: Queries(queries).best_matches(Candidates(candidates)))
     assert found.ids.tolist() == best_ids(asked, stored, 40)
     assert peak < 30 << 20
+
+
+@pytest.mark.parametrize("n_chunks", [1, 4])
+def test_a_large_block_of_packed_queries_is_never_spelled_out_whole(n_chunks):
+    asked, stored = random_vectors(16_384), random_vectors(20)
+    queries = query_rows(pa.chunked_array(map(to_packed, np.split(asked, n_chunks))), 3)
+    found, peak = with_peak_bytes(lambda: Queries(queries).best_matches(Candidates(candidate_rows(to_packed(stored)))))
+    assert found.ids.tolist() == best_ids(asked, stored, 3)
+    assert peak < asked.nbytes / 4
