@@ -18,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.matrices import to_vectors
-from shelfmark.functions.ranking import Candidates, Matches, Queries
+from shelfmark.functions.matrices import stretches, to_vectors
+from shelfmark.functions.ranking import VECTORS_PER_PRODUCT, Candidates, Matches, Queries
 from shelfmark.operators.similarity import nearest_tagged, query_settings, ranked_list
 from shelfmark.session import Limits, checkpoint
 
@@ -156,8 +156,10 @@ def _nearest_shared(steps: Sequence[_Step], parents: Column | None, n_vectors: C
     def nearest_nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         levels = [(Candidates(nodes.value), least) for nodes, least in shared]
         for batch in batches:
-            embedding, lists, wanted = batch.flatten()
-            yield _descend_block(levels, embedding, lists, wanted.to_numpy())
+            # A vector may keep hundreds of nodes on its way down, so only part of a batch descends at a time.
+            for rows in stretches(len(batch), VECTORS_PER_PRODUCT):
+                embedding, lists, wanted = batch[rows].flatten()
+                yield _descend_block(levels, embedding, lists, wanted.to_numpy())
 
     lists, wanted = F.lit(parents).cast("array<bigint>"), F.coalesce(F.lit(n_vectors).cast("bigint"), F.lit(0))
     return nearest_nodes.asNondeterministic()(F.struct("embedding", lists, wanted))
