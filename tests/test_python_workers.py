@@ -5,6 +5,7 @@ import pytest
 from shelfmark.models.fingerprint import Fingerprint
 from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
+from shelfmark.operators.retrieval import index_search
 from shelfmark.operators.tools import search_tool
 from shelfmark.session import checkpoint
 from tests.support import tuples
@@ -26,3 +27,11 @@ def test_the_search_tool_embeds_and_routes_in_separate_tasks(spark, text_index,
     served = search_tool(text_index).run(calls)
     assert sorted(tuples(served.selectExpr("call_key", "sources[0].id"))) == [(0, 0), (1, 1), (2, 2)]
     assert most_python_steps(checkpointed_plans) == 1
+
+
+def test_a_search_packs_and_routes_in_one_worker(spark, text_index, checkpointed_plans):
+    # The last two partitions hold no usable vector at all.
+    questions = spark.range(0, 5, 1, 5).selectExpr("id AS question_id", "if(id < 3, 'valve v' || id, NULL) AS text")
+    hits = index_search(embed(questions, "text"), text_index, k=1)
+    assert sorted(tuples(hits.select("question_id", "id"))) == [(0, 0), (1, 1), (2, 2)]
+    assert most_python_steps(checkpointed_plans) == 1
