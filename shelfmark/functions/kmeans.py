@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from shelfmark.functions.matrices import row_norms, sum_by_group, unit_rows
+from shelfmark.functions.matrices import row_norms, stretches, sum_by_group, unit_rows
 
 MAX_PASSES = 8
 
@@ -13,6 +13,9 @@ SETTLED_SHARE = 0.02
 
 SEEDING_STEPS = 8
 
+# How many vectors are scored against all centres at a time.
+SCORED_ROWS = 1024
+
 # The least distance that a vector counts as having from the seeds, so that it can still be drawn.
 LEAST_DISTANCE = 1e-9
 
@@ -27,7 +30,8 @@ def spherical_kmeans(units: np.ndarray, weights: np.ndarray, k: int) -> tuple[np
     centres[row_norms(centres) == 0, 0] = 1
     groups = np.full(len(units), -1)
     for _ in range(MAX_PASSES):
-        previous, groups = groups, (units @ centres.T).argmax(axis=1)
+        nearest = [(units[rows] @ centres.T).argmax(axis=1) for rows in stretches(len(units), SCORED_ROWS)]
+        previous, groups = groups, np.concatenate(nearest)
         sums = sum_by_group(units, weights, groups, k)
         moved = row_norms(sums) > 0
         centres[moved] = unit_rows(sums[moved])

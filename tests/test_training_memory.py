@@ -3,7 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from shelfmark.functions.matrices import to_packed
+from shelfmark.functions.kmeans import spherical_kmeans
+from shelfmark.functions.matrices import to_packed, unit_rows
+from shelfmark.operators import clustering
 from shelfmark.operators.clustering import _partial_sums
 from tests.test_search_memory import random_vectors, with_peak_bytes
 
@@ -14,3 +16,26 @@ def test_a_full_part_is_summed_up_without_a_copy_in_double_precision():
     (centres, weights), peak = with_peak_bytes(lambda: _partial_sums(points, 64))
     assert centres.shape == (64, 1024) and (weights > 0).all()
     assert peak < 2 * vectors.nbytes
+
+
+def test_a_full_cell_is_never_scored_against_all_its_centres_at_once():
+    units = unit_rows(random_vectors(8192, 32)).astype(np.float32)
+    (centres, groups), peak = with_peak_bytes(lambda: spherical_kmeans(units, np.ones(8192), 1024))
+    assert np.mean((units @ centres.T).argmax(axis=1) == groups) > 0.98
+    assert peak < 8192 * 1024 * units.itemsize / 4
+
+
+def test_a_part_is_put_in_order_without_a_copy_of_its_vectors(monkeypatch):
+    vectors, original, held = random_vectors(4096), clustering.spherical_kmeans, []
+
+    def watched(units, weights, k):
+        held.append(pa.total_allocated_bytes())
+        return original(units, weights, k)
+
+    monkeypatch.setattr(clustering, "spherical_kmeans", watched)
+    in_order = pa.table({"point": np.arange(4096), "embedding": to_packed(vectors), "weight": np.arange(4096) + 1.0})
+    shuffled = pa.Table.from_batches(in_order.take(np.random.default_rng(0).permutation(4096)).to_batches(1000))
+    before = pa.total_allocated_bytes()
+    for found, expected in zip(_partial_sums(shuffled, 8), _partial_sums(in_order, 8)):
+        np.testing.assert_array_equal(found, expected)
+    assert max(held) - before < vectors.nbytes / 8
