@@ -93,6 +93,19 @@ def to_packed(matrix: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~np.isfinite(norms)))
 
 
+def counts_to_packed(slots: pa.Array, width: int) -> pa.StructArray:
+    """For each array the packed vector that counts its slots, which lie below ``width``; null stays null."""
+
+    def of_stretch(given: pa.Array) -> pa.StructArray:
+        starts = np.repeat(np.arange(len(given)) * width, given.value_lengths().to_numpy())
+        counts = np.bincount(starts + given.flatten().to_numpy(), minlength=len(given) * width)
+        return to_packed(counts.astype(np.float32).reshape(len(given), width))
+
+    given = slots.drop_null()
+    vectors = pa.concat_arrays([of_stretch(given[rows]) for rows in stretches(max(len(given), 1))])
+    return scatter(vectors, true_positions(slots.is_valid()), len(slots))
+
+
 def to_units(vectors: Vectors) -> np.ndarray:
     """Arrays or packed vectors of one width as double-precision rows of length 1; zeros stay zeros."""
     if not pa.types.is_struct(vectors.type):

@@ -41,11 +41,7 @@ def packed_counts(slots: Column, width: int) -> Column:
 
     @F.arrow_udf(PACKED)
     def pack(arrays: pa.Array) -> pa.Array:
-        given = arrays.drop_null()
-        starts = np.repeat(np.arange(len(given)) * width, given.value_lengths().to_numpy())
-        counts = np.bincount(starts + given.flatten().to_numpy(), minlength=len(given) * width)
-        vectors = matrices.to_packed(counts.astype(np.float32).reshape(len(given), width))
-        return matrices.scatter(vectors, matrices.true_positions(arrays.is_valid()), len(arrays))
+        return matrices.counts_to_packed(arrays, width)
 
     return pack.asNondeterministic()(slots)
 
