@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import cache
 from itertools import groupby
 from math import ceil
 
@@ -76,8 +77,9 @@ def register_helpers(spark: SparkSession, width: int = WIDTH) -> None:
 
     @F.arrow_udf("array<string>")
     def chunk_text(texts: pa.Array, sizes: pa.Array, overlaps: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), sizes.to_pylist(), overlaps.to_pylist())
-        chunks = [replace(DOCUMENT_SPLITTER, size=size, overlap=overlap).split(text) for text, size, overlap in rows]
+        # After a join many rows hold the same text, which is split once per batch.
+        split = cache(lambda text, size, overlap: replace(DOCUMENT_SPLITTER, size=size, overlap=overlap).split(text))
+        chunks = list(map(split, texts.to_pylist(), sizes.to_pylist(), overlaps.to_pylist()))
         return pa.array(chunks, pa.list_(pa.string()))
 
     spark.udf.register("chunk_text", chunk_text)

@@ -7,8 +7,10 @@ from shelfmark.operators.embedding import embed
 from shelfmark.operators.index import VectorIndex
 from shelfmark.operators.retrieval import index_search
 from shelfmark.operators.tools import search_tool
+from shelfmark.queries.search import sql_helper_functions
 from shelfmark.session import checkpoint
-from tests.support import tuples
+from shelfmark.sources.tables import table_path
+from tests.support import plan_of, tuples
 
 
 def most_python_steps(plans):
@@ -35,3 +37,17 @@ def test_a_search_packs_and_routes_in_one_worker(spark, text_index, checkpointed
     hits = index_search(embed(questions, "text"), text_index, k=1)
     assert sorted(tuples(hits.select("question_id", "id"))) == [(0, 0), (1, 1), (2, 2)]
     assert most_python_steps(checkpointed_plans) == 1
+
+
+def test_graded_pairs_are_scored_and_split_in_one_worker(spark, tmp_path):
+    rows, labels, vector = spark.range(2), spark.range(4), "array_repeat(1F, 1024) AS embedding"
+    tables = {
+        "embedded_chunks": rows.selectExpr("id", "'/b.pdf' AS path", "repeat('word ', 1 + id * 400) AS chunk", vector),
+        "questions": rows.selectExpr("id AS question_id", vector),
+        "relevance_labels": labels.selectExpr("id AS label_id", "id div 2 AS question_id", "id % 2 AS chunk_id"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(table_path(str(tmp_path), name))
+    inspected = sql_helper_functions(spark, str(tmp_path))
+    assert most_python_steps([plan_of(inspected)]) == 1
+    assert sorted(tuples(inspected)) == [(n, "b.pdf", 1.0, 1 + n % 2) for n in range(4)]
