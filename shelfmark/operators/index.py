@@ -122,7 +122,7 @@ class VectorIndex:
             chunks = no_rows(centres.sparkSession, TABLES["embedded_chunks"])
         usable, seen = checkpoint_measured(centres.where(is_usable("centre", width)), n_centres=F.count("*"))
         tree = CentreTree.flat(usable, seen["n_centres"])
-        entries = tree.assign(pack_usable(chunks, width), "id").where(F.isnotnull("list_id"))
+        entries = tree.assign(chunks, "id", width=width).where(F.isnotnull("list_id"))
         return cls(tree, entries, Layout(width, VECTORS_PER_FILE, lists_per_file=1))
 
     @staticmethod
@@ -226,7 +226,7 @@ class VectorIndex:
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with a usable embedding, with the ``list_id`` and ``score`` of their nearest centre."""
-        return self.tree.assign(pack_usable(rows, self.width), key)
+        return self.tree.assign(rows, key, width=self.width)
 
     def route(self, rows: DataFrame, key: str, n_probes: int) -> DataFrame:
         """The rows with a usable embedding, with their ``nearest`` lists. Lists built empty are passed over."""

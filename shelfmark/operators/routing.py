@@ -127,10 +127,10 @@ class CentreTree:
 
         return route
 
-    def assign(self, rows: DataFrame, key: str, beam: int = DEFAULT_BEAM) -> DataFrame:
+    def assign(self, rows: DataFrame, key: str, beam: int = DEFAULT_BEAM, width: int | None = None) -> DataFrame:
         """Add the ``list_id`` and ``score`` of each row's nearest centre; both are null if there is no centre."""
         best = F.get("nearest", 0)
-        routed = self.route(rows, key, 1, beam)
+        routed = self.route(rows, key, 1, beam, width=width)
         return routed.withColumns({"list_id": best["id"], "score": best["score"]}).drop("nearest")
 
     def _steps(self, n_lists: int, beam: int | None = None) -> list[_Step]:

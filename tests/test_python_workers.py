@@ -51,3 +51,13 @@ def test_graded_pairs_are_scored_and_split_in_one_worker(spark, tmp_path):
     inspected = sql_helper_functions(spark, str(tmp_path))
     assert most_python_steps([plan_of(inspected)]) == 1
     assert sorted(tuples(inspected)) == [(n, "b.pdf", 1.0, 1 + n % 2) for n in range(4)]
+
+
+def test_chunks_are_packed_and_assigned_in_one_worker(spark):
+    centres = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "list_id bigint, centre array<float>")
+    vectors = [[2.0, 1.0], None, [1.0], [1.0, 3.0], [float("nan"), 1.0], [0.0, 0.0]]
+    chunks = spark.createDataFrame(enumerate(vectors), "id bigint, embedding array<double>")
+    index = VectorIndex.around(centres, chunks, width=2)
+    for entries in (index.entries, index.assign(chunks, "id")):
+        assert most_python_steps([plan_of(entries)]) == 1
+        assert sorted(tuples(entries.select("id", "list_id"))) == [(0, 0), (3, 1), (5, 0)]
