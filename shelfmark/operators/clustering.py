@@ -70,11 +70,7 @@ def learn_lists(vectors: DataFrame, vectors_per_list: int, width: int = WIDTH) -
     """Cluster the usable ``embedding`` column into ``max(1, n // vectors_per_list)`` lists, none for no rows."""
     if vectors_per_list < 1:
         raise ValueError("vectors_per_list must be at least 1.")
-    distinct = vectors.groupBy(_point().alias("point")).agg(
-        F.first("embedding").alias("embedding"), F.count("*").alias("weight")
-    )
-    points, seen = checkpoint_measured(distinct, n_points=F.count("*"), n_vectors=F.sum("weight"))
-    n_points, n_vectors = seen["n_points"], seen["n_vectors"] or 0
+    points, n_points, n_vectors = _weighted_points(vectors)
     n_lists = max(1, n_vectors // vectors_per_list) if n_vectors else 0
 
     spark = vectors.sparkSession
@@ -133,6 +129,27 @@ class _Cells:
         return _Cells(points.drop("parent"), plan.drop("n_vectors"), n_cells, seen["largest"], levels, set_aside)
 
 
+def _weighted_points(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct vectors with their number of rows as ``weight``, how many they are, and the number of all rows.
+
+    Copies are found by shuffling just the hashes, and are dropped where they lie. The vectors themselves are
+    shuffled only if more of them have copies than can be broadcast.
+    """
+    numbered = vectors.select(_point().alias("point"), "embedding", F.monotonically_increasing_id().alias("row"))
+    rows, seen = checkpoint_measured(numbered, n_vectors=F.count("*"))
+    counted = rows.groupBy("point").agg(F.min("row").alias("first_row"), F.count("*").alias("n_rows"))
+    copied, found = checkpoint_measured(counted.where("n_rows > 1"), n_copied=F.count("*"), n_rows=F.sum("n_rows"))
+    n_vectors, n_copied = seen["n_vectors"] or 0, found["n_copied"] or 0
+
+    if n_copied * NARROW_ROW_BYTES <= Limits.of(vectors.sparkSession).broadcast_bytes:
+        firsts = rows.join(F.broadcast(copied), "point", "left").where("first_row IS NULL OR first_row = row")
+        points = firsts.selectExpr("point", "embedding", "coalesce(n_rows, 1L) AS weight")
+    else:
+        merged = F.first("embedding").alias("embedding"), F.count("*").alias("weight")
+        points = checkpoint(rows.groupBy("point").agg(*merged))
+    return points, n_vectors - (found["n_rows"] or 0) + n_copied, n_vectors
+
+
 def _point() -> Column:
     """A number that equal vectors share. Two others that happen to share it merely share a list too."""
     return F.xxhash64("embedding")
