@@ -14,7 +14,15 @@ from shelfmark.operators.embedding import PAGE_BATCH_SIZE, embed
 from shelfmark.operators.index import DEFAULT_PROBES, VectorIndex
 from shelfmark.operators.numbering import with_running_totals
 from shelfmark.operators.packing import packed
-from shelfmark.operators.retrieval import ANSWER_K, Questions, index_search, question_table, text_search, with_sources
+from shelfmark.operators.retrieval import (
+    ANSWER_K,
+    SOURCE_FIELDS,
+    Questions,
+    index_search,
+    question_table,
+    text_search,
+    with_sources,
+)
 from shelfmark.session import checkpoint, checkpoint_measured, spread
 from shelfmark.sources.files import read_files
 from shelfmark.sources.tables import overwrite_table
@@ -58,8 +66,10 @@ def answer_from_index(
     if width and width != index.width:
         raise ValueError(f"The questions' vectors are {width} wide, but the index's are {index.width}.")
 
-    sourced = with_sources(asked.select(key, "question"), index_search(asked, index, key, k, n_probes=n_probes), key)
-    answered = answer(spread(sourced, seen["n_questions"], key), chat)
+    # Both sides are dealt out alike, so that gathering, joining and answering share one shuffle of the texts.
+    hits = index_search(asked, index, key, k, n_probes=n_probes).select(key, "rank", *SOURCE_FIELDS)
+    asked, hits = (spread(rows, seen["n_questions"], key) for rows in (asked.select(key, "question"), hits))
+    answered = answer(with_sources(asked, hits, key), chat)
     overwrite_table(answered.select(key, "question", "answer", "sources", "answered_by"), answer_table)
     return spark.table(answer_table)
 

@@ -1,7 +1,9 @@
 """Vectors and texts are wide, so building and answering shuffle them no more often than they must."""
 
 from shelfmark.operators.clustering import learn_lists
-from tests.support import tuples
+from shelfmark.operators.index import VectorIndex
+from shelfmark.plans import answer
+from tests.support import plan_of, tuples
 
 
 def on_circle(spark, n_rows, n_distinct):
@@ -18,3 +20,20 @@ def test_copies_are_merged_without_shuffling_vectors(spark, settings, checkpoint
     assert "first(embedding" not in "".join(checkpointed_plans)
     settings({"spark.shelfmark.maxBroadcastBytes": "1"})
     assert centres() == in_place
+
+
+def test_gathered_sources_are_not_shuffled_again(spark, settings, database, tmp_path, monkeypatch):
+    plans, overwrite_table = [], answer.overwrite_table
+
+    def recording(rows, name):
+        plans.append(plan_of(rows))
+        return overwrite_table(rows, name)
+
+    monkeypatch.setattr(answer, "overwrite_table", recording)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chunks = on_circle(spark, 20, 20).selectExpr("*", "'/manual' AS path", "concat('valve v', id) AS chunk")
+    VectorIndex.learn(chunks, 10, width=2).save(str(tmp_path))
+    questions = on_circle(spark, 600, 20).selectExpr("id AS question_id", "'valve' AS question", "embedding")
+    answers = answer.answer_from_index(spark, str(tmp_path), questions, f"{database}.answers")
+    assert sorted(tuples(answers.select("question_id", "answer"))) == [(n, f"valve v{n % 20}") for n in range(600)]
+    assert plans[0].count("Exchange hashpartitioning(question_id") == 2
